@@ -14,7 +14,7 @@ from padron.farms.rules import AREAS, CORRECTED_RULES, MEASURES, PUBLISHED_RULES
 from padron.functions.numbers import coerce_numeric, decimal_comma, quotient_up, total
 from padron.functions.text import tenure_code
 from padron.functions.units import HECTARES, halves_as_decimals, parse_quantity, quantity_token
-from padron.operators.filters import ILLEGIBLE, holds, is_blank
+from padron.operators.filters import ILLEGIBLE, holds, is_blank, pin
 from padron.operators.joins import attach
 from padron.operators.ordered import holds_place, rank_values
 from padron.sources.tables import CROPS, FARM_CELLS
@@ -48,7 +48,8 @@ def rejected_returns(returns: DataFrame, rules: FarmRules = PUBLISHED_RULES) ->
         .when(F.col("hectares").isNull(), "unparsed_area")
         .when(F.col("hectares") < 0, "negative_area")
     )
-    return judged.select("source", "row_pos", reason.alias("reason"), "field", *FARM_CELLS).where("reason IS NOT NULL")
+    explained = judged.select("source", "row_pos", reason.alias("reason"), "field", *FARM_CELLS)
+    return pin(explained, "reason").where("reason IS NOT NULL")
 
 
 def unit_audit(returns: DataFrame, rules: FarmRules = PUBLISHED_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.farms.rules import FUNNEL_SHEETS, NO_DESCRIPTION, PUBLISHED_RULES, TENURES, FarmRules
 from padron.functions.sizes import FARM_SIZES, SizeScheme
-from padron.operators.filters import filter_funnel, reaches_any
+from padron.operators.filters import filter_funnel, pin, reaches_any
 
 
 def has_tenure() -> Column:
@@ -33,7 +33,7 @@ def is_counted() -> Column:
 
 def counted_farms(farms: DataFrame, sizes: SizeScheme = FARM_SIZES) -> DataFrame:
     """The normalised farms that reach the reports, with their ``class_no``."""
-    return farms.where(is_counted()).withColumn("class_no", sizes.classify(F.col("area")))
+    return pin(farms, "area").where(is_counted()).withColumn("class_no", sizes.classify(F.col("area")))
 
 
 def describe_sheet(sheet: Column) -> Column:

@@ -19,6 +19,7 @@ from padron.farms.funnel import has_tenure
 from padron.farms.normalize import convert_cells, keep_raw, legible_returns
 from padron.farms.rules import PUBLISHED_RULES, TENURES, FarmRules
 from padron.functions.learning import linear_score, role
+from padron.operators.filters import pin
 from padron.session import settle_measured, stash
 from padron.sources.tables import CROPS, MACHINES
 
@@ -59,7 +60,7 @@ def impute_tenure(farms: DataFrame) -> DataFrame:
         **{machine: F.rint(_clamp(F.col(machine), 0, 2)) for machine in MACHINES},
     }
     tenure = F.when(has_tenure(), F.col("tenure"))
-    rows = stash(farms.where("holder IS NOT NULL AND area >= 0").select(
+    rows = stash(pin(farms, "area").where("holder IS NOT NULL AND area >= 0").select(
         "source", "row_pos", role(tenure).alias("role"), tenure.alias("tenure"),
         *(value.alias(name) for name, value in features.items()),
     ))

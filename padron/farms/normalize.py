@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.farms.rules import MEASURES, PUBLISHED_RULES, FarmRules
-from padron.functions.numbers import coerce_numeric, decimal_comma
+from padron.functions.numbers import coerce_numeric, compiled_apart, decimal_comma
 from padron.functions.text import tenure_code
 from padron.functions.units import HECTARES, parse_quantity, to_hectares
 from padron.operators.filters import drop_blank_rows, drop_illegible_rows
@@ -34,8 +34,8 @@ def _normalized_columns(rules: FarmRules) -> tuple[Column, ...]:
         area.alias("area"),
         F.when(area.isNull(), decimal_comma(area_cell)).alias("area_text"),
         F.when(row_unit.isNotNull(), HECTARES).otherwise(unit).alias("unit"),
-        *(cell_hectares(F.col(crop), row_unit, rules).alias(crop) for crop in CROPS),
-        *(coerce_numeric(F.col(machine)).alias(machine) for machine in MACHINES),
+        *(compiled_apart(cell_hectares(F.col(crop), row_unit, rules)).alias(crop) for crop in CROPS),
+        *(compiled_apart(coerce_numeric(F.col(machine))).alias(machine) for machine in MACHINES),
     )
 
 

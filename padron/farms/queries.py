@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from padron.farms import analysis, audits, deliveries, models, reports
 from padron.farms.funnel import counted_farms
-from padron.farms.normalize import normalize_farms
 from padron.farms.rules import MEASURES
 from padron.folders import Location
-from padron.plans.farm_stages import CurrentCensus, Districts
+from padron.plans.farm_stages import CurrentCensus
 from padron.session import output_folder
 from padron.sinks.tables import store
-from padron.sources.tables import read_table, sources_of
+from padron.sources.tables import read_table
 
 _CENSUS = CurrentCensus()
 
@@ -25,46 +24,52 @@ def _returns(spark: SparkSession, data_dir: Location) -> DataFrame:
     return read_table(spark, data_dir, "farm_returns")
 
 
-def _raw(spark: SparkSession, data_dir: Location) -> Districts:
-    returns = _returns(spark, data_dir)
-    return Districts(sources_of(returns), returns)
-
-
-def _funnel(spark: SparkSession, data_dir: Location) -> Districts:
-    return _CENSUS.filter(_CENSUS.normalize(_raw(spark, data_dir)))
+def _farms(spark: SparkSession, data_dir: Location) -> DataFrame:
+    return _CENSUS.farms_in(spark, data_dir).rows
 
 
 def _counted(spark: SparkSession, data_dir: Location) -> DataFrame:
-    return counted_farms(normalize_farms(_returns(spark, data_dir)))
+    return counted_farms(_farms(spark, data_dir))
 
 
 def farm_normalize(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Stage 1: drop blank and illegible returns, code the tenure and turn every area into hectares."""
-    return _CENSUS.normalize_stage(_raw(spark, data_dir), output_folder(spark, output_dir, "farm_normalize")).rows
+    folder = output_folder(spark, output_dir, "farm_normalize")
+    return _CENSUS.normalize_stage(_CENSUS.read_raw(spark, data_dir), folder)
 
 
 def farm_filter_funnel(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Stage 2: pass the normalised farms through five nested filters, and keep every population on the way."""
-    farms = _CENSUS.normalize(_raw(spark, data_dir))
-    funnel, _ = _CENSUS.filter_stage(farms, output_folder(spark, output_dir, "farm_filter_funnel"))
-    return funnel.rows
+    """Stage 2: pass the normalised farms through five nested filters, and keep every population on the way.
+
+    ``data_dir`` may also be the output of stage 1.
+    """
+    folder = output_folder(spark, output_dir, "farm_filter_funnel")
+    funnel, _ = _CENSUS.filter_stage(_CENSUS.farms_in(spark, data_dir), folder)
+    return funnel
 
 
 def farm_district_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Stage 3: farms by tenure, land, crops and machines per district and size class, with and without crops."""
-    summary = _CENSUS.district_stage(_funnel(spark, data_dir), output_folder(spark, output_dir, "farm_district_report"))
+    """Stage 3: farms by tenure, land, crops and machines per district and size class, with and without crops.
+
+    ``data_dir`` may also be the output of stage 1 or 2.
+    """
+    folder = output_folder(spark, output_dir, "farm_district_report")
+    summary = _CENSUS.district_stage(_CENSUS.funnel_in(spark, data_dir), folder)
     return summary.select("source", "population", "class_no", "farms", *reports.tenure_names("farms"), *MEASURES)
 
 
 def farm_regional_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Stage 4: farms, land, crops and tenure by size class over all districts."""
-    summary = _CENSUS.summary_of(_raw(spark, data_dir))
-    return _CENSUS.regional_stage(summary, output_folder(spark, output_dir, "farm_regional_report"))
+    """Stage 4: farms, land, crops and tenure by size class over all districts.
+
+    ``data_dir`` may also be the output of stage 1, 2 or 3.
+    """
+    folder = output_folder(spark, output_dir, "farm_regional_report")
+    return _CENSUS.regional_stage(_CENSUS.summary_in(spark, data_dir), folder)
 
 
 def farm_funnel_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each district's audit sheet: the rows left after every filter, with the step's name and description."""
-    return _CENSUS.audit(_funnel(spark, data_dir))
+    return _CENSUS.audit(_CENSUS.funnel_in(spark, data_dir))
 
 
 def farm_size_classes(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -74,12 +79,12 @@ def farm_size_classes(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def farm_tenure_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Size class by tenure in each district, beside the class's area, for the classes that occur."""
-    return reports.tenure_table(_CENSUS.summary_of(_raw(spark, data_dir)))
+    return reports.tenure_table(_CENSUS.summary_in(spark, data_dir))
 
 
 def farm_area_shares(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each size class's percentage of its district's land, beside its percentage of all land."""
-    return reports.area_shares(_CENSUS.summary_of(_raw(spark, data_dir)))
+    return reports.area_shares(_CENSUS.summary_in(spark, data_dir))
 
 
 def farm_cell_quantities(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -136,7 +141,7 @@ def farm_area_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def farm_incomplete_allocation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Size class by tenure per district, estimated with the farms that the filters drop for lacking either."""
-    return analysis.allocate_incomplete(normalize_farms(_returns(spark, data_dir)))
+    return analysis.allocate_incomplete(_farms(spark, data_dir))
 
 
 def farm_delivery_diff(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -162,7 +167,7 @@ def farm_report_refresh(spark: SparkSession, data_dir: Location, output_dir: Loc
 
 def farm_tenure_imputation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Predict tenure from land, crops and machines, for the farms that the tenure filter would drop."""
-    return models.impute_tenure(normalize_farms(_returns(spark, data_dir)))
+    return models.impute_tenure(_farms(spark, data_dir))
 
 
 def farm_area_imputation(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -39,6 +39,10 @@ SHARE_HEADING = "% extensión total de las tierras dedicadas a labranza"
 AUDIT_HEADINGS = ("Nombre de hoja", "Descripción", "Número de filas")
 TENURE_HEADINGS = ("propietario_A", "extension_A", "propietario_M", "extension_M", "propietario_P", "extension_P")
 
+# What every wording of the area and tenure headings contains, in lower case.
+AREA_FRAGMENT = "extensi"
+TENURE_FRAGMENT = "explota"
+
 # The names of the published files and sheets. A district has a size sheet and a tenure sheet per population.
 DATA_SHEET = "Sheet1"
 FUNNEL_SUFFIX = "_tabla_final"

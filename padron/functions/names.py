@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from padron.functions.text import fold
+from padron.functions.text import fold, unaccented
 
-# In folded text: transcribers' notes and nicknames, and the words that turn a person into a firm or estate.
+# Transcribers' notes and nicknames, and the words that turn a person into a firm or an estate.
 _NOTES = r'\[[^\]]*+\]?|<[^>]*+>?|\([^)]*+\)?|"[^"]*+"'
-_TITLES = r"(?:[&y] )?\b(?:cia|hnos|hermanos|e hijos)\b\.?|\b(?:sucesion|viuda|vda)\b\.?(?: de\b)?"
+_FIRMS = "c[ií]a|hnos|hermanos|e hijos"
+_ESTATES = "sucesi[oó]n|viuda|vda"
+
+_EXTRAS = rf"{_NOTES}|(?:\by )?\b(?:{_FIRMS})\b\.?|\b(?:{_ESTATES})\b\.?(?: de\b)?"
+_ONLY_WORDS = rf"\A(?:(?!(?iu:{_FIRMS}|{_ESTATES}))\p{{L}}++ ?)++\z"
 
 
 def plain_name(name: Column) -> Column:
     """The folded words of a name, without notes, titles or punctuation. 'Paz, Ana' becomes 'ana paz'."""
-    bare = F.regexp_replace(fold(name), f"{_NOTES}|{_TITLES}", " ")
+    bare = F.regexp_replace(fold(name), _EXTRAS, " ")
     in_order = F.regexp_replace(bare, r"\A([^,]*+),(.*+)", "$2 $1")
-    return F.trim(F.regexp_replace(in_order, r"\P{L}++", " "))
+    words = F.regexp_replace(in_order, r"[^\p{L}\d]++", " ")
+    return F.trim(F.when(name.rlike(_ONLY_WORDS), unaccented(name)).otherwise(words))
 
 
 def first_word(words: Column) -> Column:

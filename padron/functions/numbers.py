@@ -22,6 +22,14 @@ def decimal_comma(cell: Column) -> Column:
     return F.replace(cell, F.lit(","), F.lit("."))
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, in a form that Spark compiles into a method of its own, as it does whatever occurs twice.
+
+    Several long expressions in one method would make it too large for the JVM to optimise, and three times as slow.
+    """
+    return F.least(value, value)
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -20,10 +20,14 @@ def _decomposed(text: Column) -> Column:
     return F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
 
 
+def unaccented(text: Column) -> Column:
+    """The text in lower case and without combining marks."""
+    return F.lower(F.when(_beyond_ascii(text), F.regexp_replace(_decomposed(text), r"\p{M}", "")).otherwise(text))
+
+
 def fold(text: Column) -> Column:
     """The text without accents, case or extra white space, for matching what was typed in several ways."""
-    bare = F.when(_beyond_ascii(text), F.regexp_replace(_decomposed(text), r"\p{M}+", "")).otherwise(text)
-    return F.trim(F.regexp_replace(F.lower(bare), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(unaccented(text), r"(?U)\s+", " "))
 
 
 def caseless(text: Column) -> Column:

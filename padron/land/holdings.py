@@ -14,7 +14,7 @@ from padron.functions.numbers import coerce_numeric
 from padron.functions.sizes import HOLDING_SIZES, SizeScheme
 from padron.functions.text import NO_NAME, fold, owner_key
 from padron.functions.units import ares_to_hectares, sqm_to_ares
-from padron.operators.filters import holds
+from padron.operators.filters import holds, pin
 from padron.sinks.tables import store
 from padron.sinks.workbooks import Grid, Sheet, write_report_by
 
@@ -34,17 +34,14 @@ def clean_parcels(parcels: DataFrame, min_hectares: float = 1, excluded_class: s
     Rounding comes before the test, so 10,040 square metres is one hectare and is left out. A parcel
     without a property class is kept.
     """
-    return (
-        parcels.fillna(NO_NAME, ["photo"])
-        .withColumns({
-            "owner": owner_key(F.col("last_name"), F.col("first_name")),
-            "ares": sqm_to_ares(coerce_numeric(F.col("surface_m2"))),
-        })
-        .withColumns({
-            "hectares": hectares(),
-            "kept": ~F.col("prop").eqNullSafe(excluded_class) & holds(hectares() > min_hectares),
-        })
-    )
+    measured = parcels.fillna(NO_NAME, ["photo"]).withColumns({
+        "owner": owner_key(F.col("last_name"), F.col("first_name")),
+        "ares": sqm_to_ares(coerce_numeric(F.col("surface_m2"))),
+    })
+    return pin(measured, "ares").withColumns({
+        "hectares": hectares(),
+        "kept": ~F.col("prop").eqNullSafe(excluded_class) & holds(hectares() > min_hectares),
+    })
 
 
 def kept_parcels(parcels: DataFrame) -> DataFrame:

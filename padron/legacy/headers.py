@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from padron.farms.workbooks import AREA_FRAGMENT, TENURE_FRAGMENT
 from padron.operators.headings import (
     lower_headings,
     missing_headings,
@@ -21,10 +22,8 @@ from padron.sources.tables import CROPS
 # Column numbers, from 0, once the ward is set aside. Everything from FIRST_MEASURE on is a figure.
 HOLDER, TENURE, AREA, UNIT, FIRST_MEASURE = range(5)
 
-# Headings in lower case: that of the ward, parts of those of area and tenure, and those of named measures.
+# Headings in lower case: that of the ward, and those of named measures.
 WARD_HEADING = "cuartel"
-AREA_FRAGMENT = "extensi"
-TENURE_FRAGMENT = "explota"
 MEASURE_HEADINGS = {
     "wheat": "trigo",
     "maize": "maíz",

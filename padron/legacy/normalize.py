@@ -99,7 +99,7 @@ def apply_legacy_funnel(farms: DataFrame, rules: LegacyRules = LEGACY_RULES) ->
 
 def parse_errors(aligned: DataFrame, rules: LegacyRules = LEGACY_RULES) -> DataFrame:
     """The area cells that are no number as written, under their headings."""
-    cells = aligned.select("source", "row_pos", "headings", F.posexplode("cells").alias("column_no", "raw"))
+    cells = aligned.select("source", "row_pos", "headings", F.posexplode_outer("cells").alias("column_no", "raw"))
     column_no, raw = F.col("column_no"), F.col("raw")
     unreadable = cells.where(column_no.isin(*rules.area_columns) & raw.isNotNull() & coerce_numeric(raw).isNull())
     return unreadable.select("source", "row_pos", column_no, F.get("headings", column_no).alias("heading"), raw)

@@ -1,7 +1,8 @@
 """Jobs on the farm sheets of the older layout, and on both layouts together.
 
 Each reads the tables in ``data_dir``. A job that writes does so in ``output_dir``, by default a new
-scratch folder. ``versions`` chooses among the two older rule sets.
+scratch folder. ``versions`` chooses among the two older rule sets. A stage may also be given the
+output of an earlier stage as its ``data_dir``.
 """
 
 from __future__ import annotations
@@ -16,23 +17,17 @@ from padron.farms.normalize import normalize_farms
 from padron.farms.reports import tenure_pivot
 from padron.folders import Location
 from padron.functions.sizes import FARM_SIZES
-from padron.legacy.headers import MEASURE_HEADINGS, named_measures, resolve_headers, sheet_layouts
+from padron.legacy.headers import MEASURE_HEADINGS, named_measures, resolve_headers
 from padron.legacy.normalize import VERSIONS, align_cells, compare_versions, normalize_lines, parse_errors, under_versions
 from padron.legacy.reports import by_column
 from padron.operators.tables import densify, single_group, stack_tables
-from padron.plans.farm_stages import Districts
 from padron.plans.legacy_stages import LegacyCensus
 from padron.session import output_folder
 from padron.sources.tables import CROPS, read_table
 
 
-def _raw(spark: SparkSession, data_dir: Location) -> Districts:
-    layouts = sheet_layouts(read_table(spark, data_dir, "legacy_headers"))
-    return Districts(layouts, read_table(spark, data_dir, "legacy_rows"))
-
-
 def _aligned(spark: SparkSession, data_dir: Location) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = LegacyCensus().read_raw(spark, data_dir)
     return align_cells(raw.rows, raw.sources)
 
 
@@ -44,7 +39,7 @@ def _both_layouts(spark: SparkSession, data_dir: Location) -> tuple[DataFrame, D
 
 def legacy_header_resolution(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each older sheet's cleaned headings, where its area and tenure stand, and the crops that it lacks."""
-    return resolve_headers(_raw(spark, data_dir).sources)
+    return resolve_headers(LegacyCensus().read_raw(spark, data_dir).sources)
 
 
 def legacy_parse_errors(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -56,17 +51,16 @@ def legacy_normalize(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS
 ) -> DataFrame:
     """Stage 1 for the older sheets: typed farms, written under each sheet's own headings."""
-    folder = output_folder(spark, output_dir, "legacy_normalize")
-    return LegacyCensus(tuple(versions)).normalize_stage(_raw(spark, data_dir), folder).rows
+    census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_normalize")
+    return census.normalize_stage(census.read_raw(spark, data_dir), folder)
 
 
 def legacy_filter_funnel(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS
 ) -> DataFrame:
     """Stage 2 for the older sheets: write the six populations, and return how many rows each keeps."""
-    census = LegacyCensus(tuple(versions))
-    folder = output_folder(spark, output_dir, "legacy_filter_funnel")
-    _, counts = census.filter_stage(census.normalize(_raw(spark, data_dir)), folder)
+    census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_filter_funnel")
+    _, counts = census.filter_stage(census.farms_in(spark, data_dir), folder)
     return counts.select("version", "source", "step", "n_rows")
 
 
@@ -74,18 +68,16 @@ def legacy_district_report(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS
 ) -> DataFrame:
     """Stage 3 for the older sheets: per district and size class, the sum of every measure that its sheet has."""
-    census = LegacyCensus(tuple(versions))
-    funnel = census.filter(census.normalize(_raw(spark, data_dir)))
-    return by_column(census.district_stage(funnel, output_folder(spark, output_dir, "legacy_district_report")))
+    census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_district_report")
+    return by_column(census.district_stage(census.funnel_in(spark, data_dir), folder))
 
 
 def legacy_regional_report(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS
 ) -> DataFrame:
     """All four stages for the older sheets as one plan, which writes only each version's regional workbook."""
-    census = LegacyCensus(tuple(versions))
-    summary = census.summary_of(_raw(spark, data_dir))
-    return census.regional_stage(summary, output_folder(spark, output_dir, "legacy_regional_report"))
+    census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_regional_report")
+    return census.regional_stage(census.summary_in(spark, data_dir), folder)
 
 
 def farm_version_comparison(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -20,8 +20,8 @@ def tally_columns(funnel: DataFrame, sizes: SizeScheme = FARM_SIZES) -> DataFram
     figures = F.concat(F.array("area", F.lit(None).cast("double")), "measures")
     is_area = F.col("column_no") == AREA
     return (
-        funnel.select(*BY_SHEET, *tally_keys(sizes), figures.alias("figures"))
-        .select("*", F.posexplode("figures").alias("place", "figure"))
+        funnel.select(*BY_SHEET, *tally_keys(sizes), "area", "measures")
+        .select("*", F.posexplode(figures).alias("place", "figure"))
         .withColumn("column_no", F.col("place") + AREA)
         .where(is_area | F.col("figure").isNotNull())
         .groupBy(*BY_SHEET, "last_step", "class_no", "tenure", "column_no")

@@ -82,6 +82,8 @@ REGIONAL_REPORT_SQL = f"WITH lines AS ({_FARMS}) " + each(
     f"SELECT {{0}} AS version, * FROM ({regional(counted('SELECT * FROM lines WHERE version = {0}'))})", "12", " UNION ALL "
 )
 
+LATEST_REGIONAL_REPORT_SQL = f"SELECT * FROM ({REGIONAL_REPORT_SQL}) WHERE version = 2"
+
 
 def _class_if(test: str, area: str) -> str:
     return f"coalesce(CASE WHEN holder IS NOT NULL AND tenure IN ('A', 'M', 'P') AND {test} THEN {size_class(area)} END, 0)"

@@ -23,7 +23,7 @@ from padron.operators.spelling import standard_spellings
 from padron.operators.tables import spread_over, stack_tables
 from padron.rolls.families import FEMALE
 from padron.rolls.kinship import DITTO_MARKS, lenient_age
-from padron.session import settle, settle_measured, stash
+from padron.session import settle, settle_measured, share_out, stash
 
 ORIGINS = ("farm", "roll")
 AGREEMENTS = ("exact", "respelled", "initial")
@@ -37,10 +37,10 @@ WOMAN_WEIGHT = 0.2
 HALF_SURVIVAL_AGE = 50
 SURVIVAL_SCALE = 10
 
-# A district's own surnames outweigh those of the whole register once it has more owners than this.
+# A district's own surnames outweigh those of the whole census once it has more names than this.
 _LOCAL_EVIDENCE = 500
 
-# How often a word that no other owner bears is taken to occur.
+# How often a word that nobody else bears is taken to occur.
 _UNSEEN = 0.1
 
 # Ratios are tallied by their rounded natural logarithm within this range, which bounds the tally's size.
@@ -49,7 +49,6 @@ _ITERATIONS = 200
 
 _PARTS = ("given", "surname")
 _OWNER = ["district", "last_name", "first_name"]
-_POOL = ["origin", "agreement", "local", "key"]
 _EXPLANATION = ["origin", "agreement", "local"]
 
 
@@ -65,7 +64,8 @@ def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
     survival = 1 / (1 + F.exp((lenient_age(F.col("age")) - HALF_SURVIVAL_AGE) / SURVIVAL_SCALE))
     weight = F.when(F.col("sex") == FEMALE, WOMAN_WEIGHT).otherwise(1.0) * F.coalesce(survival, F.lit(0.5))
     words = plain_name(F.col("name"))
-    listed = _named(roll_lines.select(F.lit("roll").alias("origin"), "source", "row_pos", "name", weight.alias("weight")), words)
+    lines = share_out(roll_lines.select("source", "row_pos", "name", "sex", "age"))
+    listed = _named(lines.select(F.lit("roll").alias("origin"), "source", "row_pos", "name", weight.alias("weight")), words)
     holders = (
         _named(returns.select(F.lit("farm").alias("origin"), "source", "row_pos", F.col("holder").alias("name")), words)
         .groupBy("origin", "source", *_PARTS)
@@ -103,19 +103,29 @@ def _respell(people: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame
     return respell(people, "person"), respell(owners, "owner")
 
 
-def _with_chance(owners: DataFrame) -> DataFrame:
-    """Add the ``chance`` of the usual spelling of each owner's name on a newcomer, going by the other owners."""
-    names, size = settle_measured(owners.select("place", "usual_given", "usual_surname").distinct(), n=F.count("*"))
-    groups = {
-        "same_given": ["usual_given"],
-        "same_surname": ["usual_surname"],
-        "same_place": ["place"],
-        "local_kin": ["place", "usual_surname"],
+def _with_chance(owners: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the ``chance`` of the usual spelling of each owner's name on a newcomer, going by everyone else.
+
+    Given names are counted among owners only, who are mostly men. Surnames are far more varied, and are
+    counted in both censuses.
+    """
+    name = ["place", "usual_given", "usual_surname"]
+    both = stack_tables(owners.select(*name, F.lit(True).alias("owns")), people.select(*name))
+    names, size = settle_measured(
+        both.groupBy(*name).agg(F.max("owns").alias("owns")), everyone=F.count("*") + 1, owners=F.count("owns") + 1
+    )
+    tallies = {
+        "same_given": names.where("owns").groupBy("usual_given"),
+        "same_surname": names.groupBy("usual_surname"),
+        "same_place": names.groupBy("place"),
+        "local_kin": names.groupBy("place", "usual_surname"),
     }
     counted = owners
-    for name, keys in groups.items():
-        counted = attach(counted, names.groupBy(*keys).agg((F.count("*") - 1).alias(name)), keys, spread_by=["owner"])
-    given, surname = ((F.col(name) + _UNSEEN) / max(size["n"], 1) for name in ("same_given", "same_surname"))
+    for others, groups in tallies.items():
+        tally = groups.agg((F.count("*") - 1).alias(others))
+        counted = attach(counted, tally, tally.columns[:-1], spread_by=["owner"])
+    given = (F.col("same_given") + _UNSEEN) / size["owners"]
+    surname = (F.col("same_surname") + _UNSEEN) / size["everyone"]
     local_surname = (F.col("local_kin") + surname * _LOCAL_EVIDENCE) / (F.col("same_place") + _LOCAL_EVIDENCE)
     return counted.select(*owners.columns, (given * local_surname).alias("chance"))
 
@@ -125,7 +135,7 @@ def _abbreviated() -> Column:
 
 
 def _keyed(names: DataFrame) -> DataFrame:
-    """Each name under every degree of ``agreement``, within its district (``local``) and anywhere."""
+    """Each name's ``pool`` under every degree of ``agreement``, within its district (``local``) and anywhere."""
     initial = F.substring("given", 1, 1)
     spelling = (
         F.when(F.col("agreement") == "exact", F.concat_ws(" ", *_PARTS))
@@ -133,25 +143,25 @@ def _keyed(names: DataFrame) -> DataFrame:
         .otherwise(F.concat_ws(" ", initial, "usual_surname"))
     )
     views = spread_over(names, agreement=AGREEMENTS, local=(True, False))
-    return views.withColumn("key", F.concat_ws(" ", spelling, F.when(F.col("local"), F.col("place"))))
+    return views.withColumn("pool", F.xxhash64(*_EXPLANATION, spelling, F.when(F.col("local"), F.col("place"))))
 
 
 def _candidates(people: DataFrame, owners: DataFrame) -> DataFrame:
     """For each owner and explanation that fits someone: its likelihood ``ratio`` and its likeliest ``person``."""
     # A trace of a hash settles ties between namesakes in the same way on every run.
     preference = F.col("weight") * (1 + F.xxhash64("source", "row_pos") / 2.0**90)
-    pools = _keyed(people).groupBy(*_POOL).agg(
+    pools = _keyed(people).groupBy("pool").agg(
         F.count("*").alias("namesakes"),
         F.sum("weight").alias("pool_weight"),
         F.max("weight").alias("best_weight"),
         F.max_by("person", preference).alias("person"),
     )
-    wanted = spread_over(_keyed(owners).where(_abbreviated() == (F.col("agreement") == "initial")), origin=ORIGINS)
+    wanted = _keyed(spread_over(owners, origin=ORIGINS)).where(_abbreviated() == (F.col("agreement") == "initial"))
     scope = F.when(F.col("local"), F.col("place")).otherwise("")
     places = people.groupBy("origin", "place").agg(F.sum("weight").alias("weight"))
     scopes = spread_over(places, local=(True, False)).groupBy("origin", "local", scope.alias("scope"))
     matches = attach(
-        wanted.select("owner", "chance", "given_share", "surname_share", scope.alias("scope"), *_POOL).join(pools, _POOL),
+        wanted.withColumn("scope", scope).join(pools, "pool"),
         scopes.agg(F.sum("weight").alias("scope_weight")),
         ["origin", "local", "scope"],
         spread_by=["owner"],
@@ -207,7 +217,7 @@ def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -
     """
     people, owners = _people(roll_lines, returns), _owners(parcels)
     respelt_people, respelt_owners = _respell(people, owners)
-    candidates = _candidates(respelt_people, _with_chance(respelt_owners))
+    candidates = _candidates(respelt_people, _with_chance(respelt_owners, respelt_people))
 
     rivals = Window.partitionBy("owner", "origin")
     posterior = F.col("odds") * F.col("person_share") / (1 + F.sum("odds").over(rivals))

@@ -32,6 +32,11 @@ def reaches_any(thresholds: Iterable[tuple[Column, float]]) -> Column:
     return holds(reduce(or_, (value >= least for value, least in thresholds)))
 
 
+def pin(df: DataFrame, column: str) -> DataFrame:
+    """Compute a derived column once. Otherwise Spark copies its whole expression into every filter on it."""
+    return df.withColumn(column, F.explode(F.array(column)))
+
+
 def drop_blank_rows(df: DataFrame, cells: Sequence[str]) -> DataFrame:
     return df.where(~is_blank(cells))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
@@ -88,6 +88,15 @@ def holds_place(place: Column) -> Column:
     return (F.col("n_before") < place) & (place <= F.col("n_before") + F.col("n"))
 
 
+def _neighbour(offset: int) -> str:
+    return f"_ahead{offset}" if offset > 0 else f"_back{-offset}"
+
+
+def at(column: str, offset: int) -> Column:
+    """The column on the line so many places further on, after :meth:`Blocks.with_neighbours`; null beyond the ends."""
+    return F.col(f"{_neighbour(offset)}.{column}" if offset else column)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """How the ordered lines of each group are cut into blocks of at most ``size`` lines.
@@ -120,11 +129,6 @@ class Blocks:
         """Whether every group fits in one block."""
         return self.longest <= self.size
 
-    @property
-    def window(self) -> WindowSpec:
-        """The lines of one block in order, for ``lag`` and ``lead`` in :meth:`with_neighbours`."""
-        return Window.partitionBy(*self.by, "block").orderBy("line_no")
-
     def bandings(self, span: int) -> list[Banding]:
         """Enough levels of bands over ``span`` whole numbers for none to have more than ``size`` members."""
         levels = []
@@ -141,17 +145,19 @@ class Blocks:
         counted = accumulate(ones, ["lines"], self.by, [self.position], self.bandings(self.span))
         return counted.select(*lines.columns, F.col("lines_before").alias("line_no"))
 
-    def with_neighbours(self, numbered: DataFrame, reach: int, **columns: Column) -> DataFrame:
-        """Add ``block``, and columns that look up to ``reach`` lines back or ahead over :attr:`window`.
+    def with_neighbours(self, numbered: DataFrame, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+        """Add ``block``, and bring the columns of the lines at those offsets within reach of :func:`at`.
 
         Lines near the edge of a block are lent to the next one, so that its own lines find their neighbours.
         """
-        line_no = F.col("line_no")
+        line_no, order = F.col("line_no"), Window.partitionBy(*self.by, "block").orderBy("line_no")
         home = quotient(line_no, self.size)
-        if self.single:
-            return numbered.withColumn("block", home).withColumns(columns)
+        neighbours = {_neighbour(offset): F.lead("_line", offset).over(order) for offset in offsets}
+        reach = max(map(abs, offsets))
         near = F.sequence(quotient(line_no - reach, self.size), quotient(line_no + reach, self.size))
-        return numbered.withColumn("block", F.explode(near)).withColumns(columns).where(F.col("block") == home)
+        placed = numbered.withColumn("block", home if self.single else F.explode(near))
+        related = placed.withColumn("_line", F.struct(*columns)).withColumns(neighbours).drop("_line")
+        return related if self.single else related.where(F.col("block") == home)
 
     def carry_forward(self, numbered: DataFrame, column: str) -> DataFrame:
         """Fill the nulls of a column with its last value on an earlier line, however far back that is."""

@@ -1,7 +1,8 @@
 """The four stages of the farm census: normalise, filter, tabulate by district, add up.
 
-Each stage stores its table and writes its workbooks in a folder of its own. The next stage takes either
-what the previous one returned, or what :func:`load_stage` finds in that folder, so any stage can run alone.
+Each stage stores its table and writes its workbooks in a folder of its own. Given that folder as its
+input, the next stage runs alone on what is stored there. Given raw tables instead, it does the earlier
+stages' work within its own plan, and writes none of their output.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from padron.farms.workbooks import FarmWorkbooks, current_workbooks
 from padron.folders import Folder, Location
 from padron.plans.editions import Edition
 from padron.session import settle
-from padron.sinks.tables import load, store
+from padron.sinks.tables import StoredTable, load, store
 from padron.sinks.workbooks import MANIFEST
+from padron.sources.tables import read_table, sources_of
 
-# The subfolders of a whole run.
+# The subfolder of each stage within a whole run, and the table that the stage stores there.
 NORMALIZED, FILTERED, DISTRICTS, REGION = "1_normalized", "2_filtered", "3_districts", "4_region"
-
-_RESULT = "result"
+FARMS, FUNNEL, SUMMARY, REPORT = "farms", "funnel", "summary", "report"
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,19 +38,17 @@ class Districts:
     rows: DataFrame
 
 
-def load_stage(spark: SparkSession, stage_dir: Location) -> Districts:
-    """The stored output of stage 1, 2 or 3."""
-    folder = Folder.at(spark, stage_dir)
-    sources = load(spark, folder, MANIFEST).where("volume = 0").drop("volume", "file")
-    return Districts(sources, load(spark, folder, _RESULT))
-
-
 class FarmCensus(ABC):
     """The stages for one layout of the farm sheets. Subclasses supply what differs between layouts."""
 
     @property
     @abstractmethod
-    def workbooks(self) -> FarmWorkbooks: ...
+    def workbooks(self) -> FarmWorkbooks:
+        """How this layout's tables are shown in workbooks."""
+
+    @abstractmethod
+    def read_raw(self, spark: SparkSession, data_dir: Location) -> Districts:
+        """The lines as typed, from the tables in a folder."""
 
     @abstractmethod
     def normalize(self, raw: Districts) -> Districts:
@@ -71,6 +70,28 @@ class FarmCensus(ABC):
     def add_up(self, summary: DataFrame) -> DataFrame:
         """The regional report."""
 
+    def _stored(self, spark: SparkSession, input_dir: Location, name: str) -> Districts | None:
+        """A stage's output, if the folder holds it. The manifest of its workbooks lists its sources."""
+        folder = Folder.at(spark, input_dir)
+        if not StoredTable(spark, folder, name).versions():
+            return None
+        return Districts(load(spark, folder, MANIFEST).where("volume = 0").drop("volume", "file"), load(spark, folder, name))
+
+    def farms_in(self, spark: SparkSession, input_dir: Location) -> Districts:
+        """Normalised farms, from the output of stage 1 or from raw tables."""
+        return self._stored(spark, input_dir, FARMS) or self.normalize(self.read_raw(spark, input_dir))
+
+    def funnel_in(self, spark: SparkSession, input_dir: Location) -> Districts:
+        """Filtered farms, from the output of stage 2 or from anything earlier."""
+        return self._stored(spark, input_dir, FUNNEL) or self.filter(self.farms_in(spark, input_dir))
+
+    def summary_in(self, spark: SparkSession, input_dir: Location) -> DataFrame:
+        """District summaries, from the output of stage 3 or from anything earlier."""
+        if stored := self._stored(spark, input_dir, SUMMARY):
+            return stored.rows
+        funnel = self.funnel_in(spark, input_dir)
+        return self.summarize(self.tally(funnel.rows), funnel.sources)
+
     def _audit(self, tally: DataFrame, sources: DataFrame) -> DataFrame:
         return funnel_report(tally, sources.select(*self.workbooks.regions, "source"))
 
@@ -78,35 +99,30 @@ class FarmCensus(ABC):
         """The rows that every source has left after each step."""
         return self._audit(count_steps(funnel.rows, [*self.workbooks.regions, "source"]), funnel.sources)
 
-    def summary_of(self, raw: Districts) -> DataFrame:
-        """The district summaries straight from raw lines, as one plan that writes nothing."""
-        funnel = self.filter(self.normalize(raw))
-        return self.summarize(self.tally(funnel.rows), funnel.sources)
-
-    def normalize_stage(self, raw: Districts, folder: Folder) -> Districts:
+    def normalize_stage(self, raw: Districts, folder: Folder) -> DataFrame:
         """Stage 1: store the normalised farms and write ``<source>.xlsx``."""
         farms = self.normalize(raw)
-        stored = store(farms.rows, folder, _RESULT)
+        stored = store(farms.rows, folder, FARMS)
         self.workbooks.write_farms(stored, farms.sources, folder)
-        return Districts(farms.sources, stored)
+        return stored
 
-    def filter_stage(self, farms: Districts, folder: Folder) -> tuple[Districts, DataFrame]:
-        """Stage 2: store the funnel and the size of each population, and write ``<source>_tabla_final.xlsx``."""
-        funnel = Districts(farms.sources, store(self.filter(farms).rows, folder, _RESULT))
-        counts = store(self.audit(funnel), folder, "population_counts")
-        self.workbooks.write_funnel(funnel.rows, funnel.sources, folder)
+    def filter_stage(self, farms: Districts, folder: Folder) -> tuple[DataFrame, DataFrame]:
+        """Stage 2: store and return the funnel and the populations' sizes, and write ``<source>_tabla_final.xlsx``."""
+        funnel = store(self.filter(farms).rows, folder, FUNNEL)
+        counts = store(self.audit(Districts(farms.sources, funnel)), folder, "population_counts")
+        self.workbooks.write_funnel(funnel, farms.sources, folder)
         return funnel, counts
 
     def district_stage(self, funnel: Districts, folder: Folder) -> DataFrame:
         """Stage 3: store the district summaries and write ``<source>_tabla_final_calculos.xlsx``."""
         tally = settle(self.tally(funnel.rows))
-        summary = store(self.summarize(tally, funnel.sources), folder, _RESULT)
+        summary = store(self.summarize(tally, funnel.sources), folder, SUMMARY)
         self.workbooks.write_districts(self._audit(tally, funnel.sources), summary, funnel.sources, folder)
         return summary
 
     def regional_stage(self, summary: DataFrame, folder: Folder) -> DataFrame:
         """Stage 4: store the regional report and write ``suma_de_partidos.xlsx``."""
-        report = store(self.add_up(summary), folder, _RESULT)
+        report = store(self.add_up(summary), folder, REPORT)
         self.workbooks.write_regional(report, folder)
         return self._in_order(report)
 
@@ -116,12 +132,12 @@ class FarmCensus(ABC):
 
     def run(self, spark: SparkSession, read_raw: Callable[[Folder], Districts], edition: Edition) -> DataFrame:
         """All four stages, each on the stored output of the one before, resuming at the first unfinished one."""
-        farms = edition.run_stage(NORMALIZED, lambda folder: self.normalize_stage(read_raw(folder), folder))
-        funnel = edition.run_stage(FILTERED, lambda folder: self.filter_stage(load_stage(spark, farms), folder))
-        summary = edition.run_stage(DISTRICTS, lambda folder: self.district_stage(load_stage(spark, funnel), folder))
-        report = edition.run_stage(REGION, lambda folder: self.regional_stage(load(spark, summary, _RESULT), folder))
+        farms = edition.run_stage(NORMALIZED, lambda to: self.normalize_stage(read_raw(to), to))
+        funnel = edition.run_stage(FILTERED, lambda to: self.filter_stage(self.farms_in(spark, farms), to))
+        summary = edition.run_stage(DISTRICTS, lambda to: self.district_stage(self.funnel_in(spark, funnel), to))
+        report = edition.run_stage(REGION, lambda to: self.regional_stage(self.summary_in(spark, summary), to))
         edition.publish()
-        return self._in_order(load(spark, report, _RESULT))
+        return self._in_order(load(spark, report, REPORT))
 
 
 @dataclass(frozen=True)
@@ -134,6 +150,10 @@ class CurrentCensus(FarmCensus):
     def workbooks(self) -> FarmWorkbooks:
         return current_workbooks()
 
+    def read_raw(self, spark: SparkSession, data_dir: Location) -> Districts:
+        returns = read_table(spark, data_dir, "farm_returns")
+        return Districts(sources_of(returns), returns)
+
     def normalize(self, raw: Districts) -> Districts:
         return Districts(raw.sources, normalize_farms(raw.rows, self.rules))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.farms.reports import regional_report
 from padron.farms.workbooks import FARM_HEADINGS, FarmWorkbooks
-from padron.legacy.headers import AREA, HOLDER, measures_part, named_measures
+from padron.folders import Location
+from padron.legacy.headers import AREA, HOLDER, measures_part, named_measures, sheet_layouts
 from padron.legacy.normalize import (
     LEGACY_RULES,
     VERSIONS,
@@ -23,7 +24,7 @@ from padron.legacy.normalize import (
 from padron.legacy.reports import BY_SHEET, legacy_summary, tally_columns
 from padron.operators.tables import single_group, spread_over
 from padron.plans.farm_stages import Districts, FarmCensus
-from padron.sources.tables import CROPS
+from padron.sources.tables import CROPS, read_table
 
 _LINE = ("holder", "tenure", "area", "unit", "measures")
 
@@ -49,6 +50,14 @@ class LegacyCensus(FarmCensus):
             subfolder=F.format_string("v%d", "version"),
         )
 
+    def _stored(self, spark: SparkSession, input_dir: Location, name: str) -> Districts | None:
+        stored, chosen = super()._stored(spark, input_dir, name), F.col("version").isin(*self.versions)
+        return stored and Districts(stored.sources.where(chosen), stored.rows.where(chosen))
+
+    def read_raw(self, spark: SparkSession, data_dir: Location) -> Districts:
+        layouts = sheet_layouts(read_table(spark, data_dir, "legacy_headers"))
+        return Districts(layouts, read_table(spark, data_dir, "legacy_rows"))
+
     def normalize(self, raw: Districts) -> Districts:
         farms = under_versions(normalize_lines(align_cells(raw.rows, raw.sources), self.rules), self.versions)
         sheets = spread_over(raw.sources.select("source", "headings", "places"), version=self.versions)

@@ -11,9 +11,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron.farms.reread import summary_from_workbooks
 from padron.farms.rules import PUBLISHED_RULES, FarmRules
+from padron.farms.workbooks import DISTRICT_SUFFIX, FUNNEL_SUFFIX
 from padron.folders import Folder, Location
-from padron.inbox.layouts import FARMS, PARCEL_VARIANTS, PARCELS, PERSON_HEADINGS, POPULATION, land_workbooks
+from padron.inbox.layouts import (
+    FARMS,
+    PARCEL_VARIANTS,
+    PARCELS,
+    PERSON_HEADINGS,
+    POPULATION,
+    decoded_status,
+    land_workbooks,
+    report_rejected,
+)
 from padron.land.holdings import publish_landholding
 from padron.legacy.headers import sheet_layouts
 from padron.legacy.normalize import VERSIONS
@@ -25,9 +36,9 @@ from padron.rolls.families import Rolls, family_sizes
 from padron.rolls.queries import roll_csv_scan
 from padron.session import output_folder, settle, stash
 from padron.sinks.tables import store
-from padron.sources.files import read_inbox
-from padron.sources.tables import FARM_CELLS, read_table
-from padron.sources.workbooks import conform_variants, lines_by_position
+from padron.sources.files import read_files, read_inbox
+from padron.sources.tables import FARM_CELLS
+from padron.sources.workbooks import conform_variants, decode_sheets, headers_and_lines, lines_by_position, workbook_files
 
 
 def farm_census_run(
@@ -47,11 +58,34 @@ def farm_census_run(
 def legacy_census_run(
     spark: SparkSession, input_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS[-1:]
 ) -> DataFrame:
-    """Take the tables of the older sheets through all four stages, with every workbook, resuming after a stop."""
-    headers, lines = (read_table(spark, input_dir, name) for name in ("legacy_headers", "legacy_rows"))
-    census = LegacyCensus(tuple(versions))
-    edition = Edition.of(output_folder(spark, output_dir, "legacy_census"), headers, lines, settings=census)
-    return census.run(spark, lambda _: Districts(sheet_layouts(headers), lines), edition)
+    """Take farm sheets of the older layout through all four stages, with every workbook, resuming after a stop.
+
+    The sheets are the tables ``legacy_headers`` and ``legacy_rows`` or, without those, raw workbooks.
+    """
+    census, output = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_census")
+    if Folder.at(spark, input_dir).has("legacy_rows.parquet"):
+        raw = census.read_raw(spark, input_dir)
+        return census.run(spark, lambda _: raw, Edition.of(output, raw.sources, raw.rows, settings=census))
+
+    files = workbook_files(read_inbox(spark, input_dir, "workbooks", FARMS))
+
+    def read_raw(folder: Folder) -> Districts:
+        pages = store(decode_sheets(files), folder, "pages")
+        report_rejected(decoded_status(pages).where("status = 'unreadable'"), folder)
+        headers, lines = headers_and_lines(pages)
+        return Districts(sheet_layouts(headers), lines)
+
+    return census.run(spark, read_raw, Edition.of_files(output, files, census))
+
+
+def farm_workbook_totals(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:
+    """Rebuild the regional report from finished funnel and district workbooks, wherever they lie below a folder."""
+
+    def finished(suffix: str) -> DataFrame:
+        return read_files(spark, input_dir, rf"(?:.*/)?(?!~\$)[^/]*{suffix}(?:~part\d+)?\.xlsx")
+
+    summary = summary_from_workbooks(finished(DISTRICT_SUFFIX), finished(FUNNEL_SUFFIX))
+    return CurrentCensus().regional_stage(summary, output_folder(spark, output_dir, "farm_workbook_totals"))
 
 
 def landholding_workbook_run(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import round_down, totals
 from padron.functions.text import fold
+from padron.operators.filters import pin
 from padron.operators.joins import attach
 from padron.operators.spelling import standard_spellings
 from padron.population.reports import ADULT_AGE, MAN, NO, WOMAN, YES, is_farmer
@@ -21,7 +22,8 @@ WHIPPLE_AGES = (23, 62)
 def age_pyramid(rural: DataFrame, last_band: int = 80) -> DataFrame:
     """Women and men in five-year bands per district and, with null district, overall."""
     bands = (
-        rural.where(F.col("age").between(0, OLDEST_AGE))
+        pin(rural, "age")
+        .where(F.col("age").between(0, OLDEST_AGE))
         .groupBy("district", F.least(round_down(F.col("age"), 5), F.lit(last_band)).alias("age_from"))
         .agg(
             F.count("*").alias("people"),
@@ -40,7 +42,8 @@ def age_heaping(typed: DataFrame) -> DataFrame:
     """Whipple's index per district and literacy: 100 if no age is rounded to a multiple of five, 500 if all are."""
     age, literate = F.col("age"), F.col("literate")
     return (
-        typed.where(F.col("district").isNotNull() & age.isin(*map(float, range(WHIPPLE_AGES[0], WHIPPLE_AGES[1] + 1))))
+        pin(typed, "age")
+        .where(F.col("district").isNotNull() & age.between(*WHIPPLE_AGES) & (age == F.rint(age)))
         .groupBy("district", F.when(literate.isin(YES, NO), literate).otherwise("other").alias("literacy"))
         .agg(F.count("*").alias("people"), F.count_if(age % 5 == 0).alias("heaped"))
         .withColumn("whipple_index", F.col("heaped") * 500 / F.col("people"))
@@ -51,7 +54,8 @@ def literacy_by_birthplace(rural: DataFrame) -> DataFrame:
     """Literacy and farming of adults by birthplace, beside the literacy of their peers in district and decade."""
     peer_keys = ["district", "decade"]
     cells = settle(
-        rural.where(F.col("birthplace").isNotNull() & F.col("age").between(ADULT_AGE, OLDEST_AGE))
+        pin(rural, "age")
+        .where(F.col("birthplace").isNotNull() & F.col("age").between(ADULT_AGE, OLDEST_AGE))
         .groupBy("district", round_down(F.col("age"), 10).alias("decade"), "birthplace")
         .agg(
             F.count("*").alias("people"),

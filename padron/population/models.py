@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import total
+from padron.operators.filters import pin
 from padron.operators.tables import single_group
 from padron.population.reports import MAN, NO, RURAL, WOMAN, YES, is_minor
 from padron.session import settle_measured
@@ -52,7 +53,8 @@ def literacy_model(typed: DataFrame) -> DataFrame:
         "rural": F.col("setting").eqNullSafe(RURAL),
     }
     tally, size = settle_measured(
-        typed.where(answered & (F.col("age") >= SCHOOL_AGE) & is_minor())
+        pin(typed, "age")
+        .where(answered & (F.col("age") >= SCHOOL_AGE) & is_minor())
         .groupBy("age", *(test.cast("double").alias(name) for name, test in tests.items()))
         .count(),
         children=total("count"),
@@ -65,7 +67,7 @@ def literacy_model(typed: DataFrame) -> DataFrame:
     coefficients = [None] * (len(_TERMS) + 1)
     if has_unique_fit(points[:, 1:], points[:, 0]):
         examples = VectorAssembler(inputCols=list(_TERMS), outputCol="features").transform(tally)
-        model = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-10, maxIter=100).fit(examples)
+        model = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-8, maxIter=50).fit(examples)
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     by_term = F.map_from_arrays(F.lit(["intercept", *_TERMS]), F.lit(coefficients).cast("array<double>"))
     return (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from padron.functions.numbers import coerce_numeric, round_down
 from padron.functions.text import given_name, surname
 from padron.operators.filters import holds
-from padron.operators.ordered import Blocks
+from padron.operators.ordered import Blocks, at
 from padron.operators.runs import find_run_ends, mark_runs
 
 # Answers as the rolls spell them.
@@ -87,23 +87,18 @@ def _relate(rolls: Rolls, *cells: str) -> DataFrame:
         *cells,
     )
 
-    def at(column: str, offset: int) -> Column:
-        return F.lead(column, offset).over(rolls.blocks.window) if offset else F.col(column)
-
     def child_follows(offset: int) -> Column:
         return (at("surname", offset + 1) == at("surname", offset - 1)) & (at("age", offset + 1) < at("age", offset))
 
     has_child = at("maternal", 0) & child_follows(0)
     names_next_family = at("maternal", 1) & (at("husband", 0) | child_follows(1))
-    return rolls.blocks.with_neighbours(
-        people,
-        reach=2,
-        family_name=at("surname", -1),
-        near_label=F.coalesce(F.when(names_next_family, at("surname", 0)), F.when(has_child, at("surname", -1))),
-        before_wife=holds(at("husband", 0) & at("maternal", 1)),
-        level=F.coalesce(F.when(at("surname", 1) == at("surname", 0), at("age", 1)), F.lit(math.inf)),
-        limit=F.when(has_child, at("age", 0)),
-    )
+    return rolls.blocks.with_neighbours(people, ["surname", "age", "maternal"], (-1, 1, 2)).withColumns({
+        "family_name": at("surname", -1),
+        "near_label": F.coalesce(F.when(names_next_family, at("surname", 0)), F.when(has_child, at("surname", -1))),
+        "before_wife": holds(at("husband", 0) & at("maternal", 1)),
+        "level": F.coalesce(F.when(at("surname", 1) == at("surname", 0), at("age", 1)), F.lit(math.inf)),
+        "limit": F.when(has_child, at("age", 0)),
+    })
 
 
 def label_families(rolls: Rolls, *keep: str) -> DataFrame:
@@ -116,15 +111,14 @@ def label_families(rolls: Rolls, *keep: str) -> DataFrame:
 
 def child_spans(rolls: Rolls) -> DataFrame:
     """Each mother with her ``family`` name, the children found after her, and the children she ``declared``."""
-    mother = F.col("maternal") & (F.col("line_no") > 0)
-    about = F.struct(F.col("family_name").alias("family"), "age", coerce_numeric(F.col("children")).alias("declared"))
-    related = _relate(rolls, "children").select(
-        *rolls.blocks.by, "row_pos", "line_no", "block", "level", "limit", F.when(mother, about).alias("mother")
-    )
-    return find_run_ends(related, rolls.blocks).where("mother IS NOT NULL").select(
-        *rolls.blocks.by,
-        "row_pos",
-        "mother.*",
+    keys = [*rolls.blocks.by, "row_pos"]
+    about = (F.col("family_name").alias("family"), "age", coerce_numeric(F.col("children")).alias("declared"))
+    related = _relate(rolls, "children").select(*keys, "line_no", "block", "level", "limit", "maternal", *about)
+    return find_run_ends(related, rolls.blocks).where("maternal AND line_no > 0").select(
+        *keys,
+        "family",
+        "age",
+        "declared",
         F.coalesce(F.col("end_line") - F.col("line_no"), F.lit(0)).alias("children_found"),
         F.col("end_pos").alias("last_child_pos"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient_up
 from padron.operators.joins import attach
-from padron.operators.ordered import accumulate
+from padron.operators.ordered import accumulate, at
 from padron.population.reports import is_minor
 from padron.rolls.families import UNLABELLED, Rolls, label_families
 from padron.session import stash
@@ -21,9 +21,10 @@ def household_members(rolls: Rolls) -> DataFrame:
     A household starts where the label changes, and also at a married man right before a mother.
     """
     blocks, family = rolls.blocks, F.col("family")
-    starts = F.col("before_wife") | ~family.eqNullSafe(F.lag(family).over(blocks.window))
-    marked = blocks.with_neighbours(
-        label_families(rolls, "name", "age", "before_wife"), reach=1, first_pos=F.when(starts, F.col("row_pos"))
+    labelled = label_families(rolls, "name", "age", "before_wife")
+    starts = F.col("before_wife") | ~family.eqNullSafe(at("family", -1))
+    marked = blocks.with_neighbours(labelled, ["family"], [-1]).select(
+        *labelled.columns, F.when(starts, F.col("row_pos")).alias("first_pos")
     )
     return blocks.carry_forward(marked.where(family != UNLABELLED), "first_pos")
 

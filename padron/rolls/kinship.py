@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from padron.functions.names import last_word, plain_name
 from padron.functions.numbers import decimal_comma
 from padron.operators.filters import holds
+from padron.operators.ordered import at
 from padron.population.analysis import OLDEST_AGE
 from padron.rolls.families import Rolls
+from padron.session import share_out
 from padron.sources.tables import ROLL_CELLS
 
 # How transcribers write "the same surname as above", once punctuation is gone.
@@ -44,7 +46,7 @@ def _read_people(rolls: Rolls) -> DataFrame:
         return F.when(letter.isin(*codes), letter).otherwise("")
 
     own_name = F.regexp_replace(plain_name(F.col("name")), r"\A(\S++ .+?) de \S++\z", "$1")
-    people = rolls.numbered(
+    people = Rolls(share_out(rolls.lines), rolls.blocks).numbered(
         last_word(own_name).alias("written"),
         initial("sex", "fm").alias("sex"),
         initial("marital_status", "msw").alias("status"),
@@ -64,9 +66,6 @@ def _read_people(rolls: Rolls) -> DataFrame:
 def _find_heads(rolls: Rolls, people: DataFrame) -> DataFrame:
     """Add what the neighbours tell, and on each line that opens a household, the ``home`` that it heads."""
 
-    def at(column: str, offset: int) -> Column:
-        return F.lead(column, offset).over(rolls.blocks.window) if offset else F.col(column)
-
     def couple(man: int) -> Column:
         statuses = F.concat(at("status", man), at("status", man + 1))
         grown_up = at("adult", man) & at("adult", man + 1)
@@ -95,18 +94,19 @@ def _find_heads(rolls: Rolls, people: DataFrame) -> DataFrame:
         hers("surname").alias("mother_surname"),
         hers("age").alias("mother_age"),
     )
-    return rolls.blocks.with_neighbours(
-        people,
-        reach=2,
-        home=F.when((F.col("line_no") == 0) | couple(0) | lone_parent, home),
-        wife=couple(-1),
-        repeated=holds(at("cells", 0) == at("cells", -1)) & F.col("surname").isNotNull(),
-        after_single_mother=holds(
-            at("asked_children", -1)
-            & (at("status", -1) == "s")
-            & (at("surname", -1) == at("surname", -2))
-            & (at("age", -1) - at("age", 0) >= GENERATION)
-        ),
+    after_single_mother = (
+        at("asked_children", -1)
+        & (at("status", -1) == "s")
+        & (at("surname", -1) == at("surname", -2))
+        & (at("age", -1) - at("age", 0) >= GENERATION)
+    )
+    telling = ["surname", "status", "age", "woman", "adult", "asked_children", "cells"]
+    return rolls.blocks.with_neighbours(people, telling, (-2, -1, 1, 2)).select(
+        *people.columns,
+        F.when((F.col("line_no") == 0) | couple(0) | lone_parent, home).alias("home"),
+        couple(-1).alias("wife"),
+        (holds(at("cells", 0) == at("cells", -1)) & F.col("surname").isNotNull()).alias("repeated"),
+        holds(after_single_mother).alias("after_single_mother"),
     )
 
 

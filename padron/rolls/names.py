@@ -11,8 +11,9 @@ from padron.functions.numbers import total, totals
 from padron.functions.text import fold, surname
 from padron.operators.graphs import page_rank
 from padron.operators.joins import attach
+from padron.operators.ordered import at
 from padron.rolls.families import FEMALE, MALE, Rolls, is_married
-from padron.session import settle_measured, stash
+from padron.session import settle_measured, share_out, stash
 
 # The letters at the end of a given name that hint at the sex of its bearers.
 _ENDING_LENGTH = 3
@@ -38,12 +39,15 @@ def frequent_surnames(lines: DataFrame, one_in: int = 500) -> DataFrame:
 def couples(rolls: Rolls) -> DataFrame:
     """The folded surnames, as ``src`` and ``dst``, of each married man and the married woman right after him."""
     name = F.col("name")
-    spouses = rolls.numbered(
-        F.when(is_married(MALE), surname(name)).alias("his"), F.when(is_married(FEMALE), surname(name)).alias("wife")
+    married = rolls.numbered(F.when(is_married(MALE), name).alias("man"), F.when(is_married(FEMALE), name).alias("woman"))
+    husband, wife = at("man", 0), at("woman", 1)
+    return (
+        rolls.blocks.with_neighbours(married, ["woman"], [1])
+        .where(husband.isNotNull() & wife.isNotNull())
+        .select(surname(husband).alias("src"), surname(wife).alias("dst"))
+        .withColumns({end: fold(F.col(end)) for end in ("src", "dst")})
+        .where("src != '' AND dst != '' AND src != dst")
     )
-    pairs = rolls.blocks.with_neighbours(spouses, reach=1, hers=F.lead("wife").over(rolls.blocks.window))
-    folded = pairs.dropna(subset=["his", "hers"]).select(fold(F.col("his")).alias("src"), fold(F.col("hers")).alias("dst"))
-    return folded.where("src != '' AND dst != '' AND src != dst")
 
 
 def marriage_rank(rolls: Rolls, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -62,7 +66,8 @@ def impute_sex(lines: DataFrame) -> DataFrame:
     A rare or unseen given name leans on the names with the same ending, and those on all names.
     """
     sex = F.when(F.col("sex").isin(MALE, FEMALE), F.col("sex"))
-    people = stash(lines.where(F.col("name").rlike(r"(?U)\S")).select(
+    named = lines.where(F.col("name").rlike(r"(?U)\S")).select("source", "row_pos", "name", "sex")
+    people = stash(share_out(named).select(
         "source", "row_pos", role(sex).alias("role"), sex.alias("sex"), first_word(plain_name(F.col("name"))).alias("given")
     ))
     trained = F.col("role") == "train"

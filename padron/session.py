@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
 
@@ -89,6 +90,12 @@ def stash(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def share_out(scan: DataFrame) -> DataFrame:
+    """Give every core a part of a scan whose rows are costly. Spark splits by stored size, and may use too few."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, F.xxhash64(*scan.columns))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application."""
     context = spark.sparkContext

@@ -35,26 +35,20 @@ def source_name(ending: str) -> Column:
     return F.regexp_extract("path", rf"([^/]*){re.escape(ending)}\z", 1)
 
 
-def share_out(files: DataFrame) -> DataFrame:
-    """Give every core some files. They are small when stored and slow to decode, so Spark packs too many."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "path")
-
-
-def fetch_content(listing: DataFrame, folder: Folder, name: str = "path") -> DataFrame:
-    """Add ``content``: the bytes of the file in ``folder`` that each row names, read on the executors."""
+def _with_content(listing: DataFrame, folder: Folder) -> DataFrame:
+    """Add the bytes of the file that each row names, read on the executors."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, file_name in enumerate(batch[name].to_pylist()):
-                yield batch.slice(index, 1).append_column("content", pa.array([folder.read(file_name)], pa.binary()))
+            for index, path in enumerate(batch["path"].to_pylist()):
+                yield batch.slice(index, 1).append_column("content", pa.array([folder.read(path)], pa.binary()))
 
     ship_package(listing.sparkSession)
     return listing.mapInArrow(fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
-def read_files(spark: SparkSession, location: Location) -> DataFrame:
-    """Every file below a folder, with ``path`` relative to it.
+def read_files(spark: SparkSession, location: Location, pattern: str = ".*") -> DataFrame:
+    """Every file below a folder whose ``path``, relative to it, matches the regular expression.
 
     Spark's own binary source silently skips empty files and names that start with '_' or '.'. An inbox
     has to account for those as well.
@@ -62,13 +56,13 @@ def read_files(spark: SparkSession, location: Location) -> DataFrame:
     folder = Folder.at(spark, location)
     if not folder.has():
         raise FileNotFoundError(f"There is no folder {folder.uri}")
-    found = folder.files(recursive=True)
+    found = {path: info for path, info in folder.files(recursive=True).items() if re.fullmatch(pattern, path, re.DOTALL)}
     listing = spark.createDataFrame(pa.table({
         "path": pa.array(list(found), pa.string()),
         "modified_at": pa.array([info.mtime for info in found.values()], pa.timestamp("us", "UTC")),
     }))
     tasks = max(spark.sparkContext.defaultParallelism, sum(info.size for info in found.values()) // _BYTES_PER_TASK)
-    return fetch_content(listing.repartition(tasks, "path"), folder)
+    return _with_content(listing.repartition(tasks, "path"), folder)
 
 
 def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from padron.folders import Folder, Location
 from padron.operators.headings import missing_headings, place_of
 from padron.operators.joins import attach
 from padron.operators.ordered import accumulate
-from padron.session import stash
-from padron.sources.files import MISSING_MARKS, directly_in, share_out, source_name
+from padron.session import share_out, stash
+from padron.sources.files import MISSING_MARKS, directly_in, source_name
 from padron.sources.tables import literal_path
 
 FOLDER = "rolls"

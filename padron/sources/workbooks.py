@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from padron.folders import Folder
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
-from padron.session import ship_package
-from padron.sources.files import MISSING_MARKS, directly_in, share_out, source_name
+from padron.session import share_out, ship_package
+from padron.sources.files import MISSING_MARKS, directly_in, source_name
 from padron.sources.xlsx import Workbook
 
 ENDING = ".xlsx"
@@ -86,12 +86,16 @@ def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, wi
     return _decode(files.select("path", "content"), bytes, sheet, first, with_rows)
 
 
-def read_written(manifest: DataFrame, folder: Folder, key: str, sheet: str | None = None) -> DataFrame:
-    """The pages of the workbooks that a manifest lists, each under its ``key``. Damage here is an error."""
-    pages = _decode(manifest.select(F.col(key).alias("path"), "file"), folder.read, sheet)
-    damaged = F.raise_error(F.format_string("The workbook of %s cannot be read back: %s", "path", "error"))
-    intact = pages.withColumn("rows", F.when(F.col("error").isNull(), F.col("rows")).otherwise(damaged))
-    return intact.withColumnRenamed("path", key)
+def intact(pages: DataFrame) -> DataFrame:
+    """The same pages, for files that must not be skipped: reading the rows of a damaged one is an error."""
+    damaged = F.raise_error(F.format_string("The workbook %s cannot be read: %s", "path", "error"))
+    return pages.where(F.when(F.col("error").isNull(), True).otherwise(damaged))
+
+
+def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
+    """The pages of the first sheets of the workbooks that a manifest lists, each under its ``key``."""
+    pages = _decode(manifest.select(F.col(key).alias("path"), "file"), folder.read)
+    return intact(pages).withColumnRenamed("path", key)
 
 
 def workbook_files(files: DataFrame, folder: str | None = None) -> DataFrame:
@@ -123,6 +127,12 @@ def lines_by_position(pages: DataFrame, names: Sequence[str]) -> DataFrame:
     return page_rows(fitting, "source").select("source", "row_pos", *assign_columns(F.col("cells"), names))
 
 
+def headers_and_lines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheets of no fixed layout as two tables: each source's ``header``, and the ``cells`` of its lines."""
+    sheets = pages.where("error IS NULL").withColumn("source", source_name(ENDING))
+    return sheets.where("first_pos = 0").select("source", "header"), page_rows(sheets, "source")
+
+
 def conform_variants(pages: DataFrame, variants: Sequence[HeadingSet]) -> DataFrame:
     """Name the cells by the first complete heading set. Sheets that match none give no rows."""
     matched = variant_places(pages, variants).withColumn("source", source_name(ENDING))

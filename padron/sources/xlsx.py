@@ -9,11 +9,14 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import chain, repeat
 from xml.etree import ElementTree
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_CHUNK_BYTES = 16_384
+
 # How the format spells a character that XML cannot hold. Halves of surrogate pairs are no characters.
 _ESCAPE = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
@@ -45,8 +48,10 @@ def _unescape(text: str) -> str:
 
 def _rich_text(item: ElementTree.Element, space: str) -> str:
     """The plain text of a string item, followed by that of its formatted pieces."""
-    pieces = (item, *item.findall(f"{space}r"))
-    return _unescape("".join(piece.findtext(f"{space}t", "") for piece in pieces))
+    text = item.findtext(f"{space}t", "")
+    if not text or len(item) > 1:
+        text += "".join(piece.findtext(f"{space}t", "") for piece in item.findall(f"{space}r"))
+    return _unescape(text)
 
 
 class Workbook:
@@ -77,27 +82,35 @@ class Workbook:
             for link in links
         }
 
-    def _stream(self, part: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-        """Each element of that tag with its namespace, without holding the part's whole tree."""
-        ending = "}" + tag
+    def _stream(self, part: str, parent_path: str) -> Iterator[tuple[ElementTree.Element, str]]:
+        """Each child of one element of a part, with its namespace, without holding the part's whole tree."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(ending):
-                    yield element, element.tag[:-len(tag)]
-                    element.clear()
+            for chunk in chain(iter(lambda: stream.read(_CHUNK_BYTES), b""), [b""]):
+                if chunk:
+                    parser.feed(chunk)
+                else:
+                    parser.close()
+                if (parent := document.find(parent_path)) is not None:
+                    # Until the part ends, the last child may still be incomplete.
+                    children = parent[:-1] if chunk else parent[:]
+                    del parent[:len(children)]
+                    yield from zip(children, repeat(parent.tag[:parent.tag.find("}") + 1]))
 
     @cached_property
     def _shared_strings(self) -> list[str]:
         parts = [part for kind, part in self._parts.values() if kind == "sharedStrings"]
-        return [_rich_text(item, space) for part in parts for item, space in self._stream(part, "si")]
+        return [_rich_text(item, space) for part in parts for item, space in self._stream(part, "{*}sst")]
 
     def _stored_cells(self, row: ElementTree.Element, space: str) -> dict[int, str | None]:
         """The cells of a row that store something. An error counts as stored, but has no value."""
-        cells, column = {}, -1
+        cells, column, value_tag = {}, -1, f"{space}v"
         for cell in row.findall(f"{space}c"):
             address, kind = cell.get("r"), cell.get("t")
             column = _column_index(address.rstrip("0123456789")) if address else column + 1
-            value = cell.findtext(f"{space}v")
+            value = cell.findtext(value_tag)
             if kind == "inlineStr" and (item := cell.find(f"{space}is")) is not None:
                 value = _rich_text(item, space)
             elif value and kind == "s":
@@ -112,7 +125,7 @@ class Workbook:
 
     def read(self, sheet: str) -> SheetCells:
         values, number = {}, -1
-        for row, space in self._stream(self.sheets[sheet], "row"):
+        for row, space in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 2)) - 1
             if cells := self._stored_cells(row, space):
                 values.setdefault(number, {}).update(cells)

@@ -12,16 +12,39 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.driver.memory": "6g",
+        # Hundreds of tiny plans gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", settings)
     if session.conf.get(CHECKPOINT_DIR, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A session in which small tables take the paths for huge ones: no broadcast lookups, and groups cut up.
+
+    Its time zone is not UTC, on which no job may rely.
+    """
+
+    def session(task_rows):
+        strained = spark.newSession()
+        strained.conf.set(TASK_ROWS, task_rows)
+        strained.conf.set(BROADCAST_BYTES, -1)
+        strained.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        strained.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+        return strained
+
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several scales."""
@@ -38,34 +61,6 @@ def sample(data_root):
     return data_root / "sf0.01"
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_huge(configure):
-    """Make small tables take the paths meant for huge ones: no broadcast lookups, and groups cut into pieces."""
-
-    def shrink(task_rows):
-        configure({TASK_ROWS: task_rows, BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
-
-    return shrink
-
-
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """Tables with odd cells, gaps, repeats, and one source that holds much of each table."""

@@ -8,6 +8,7 @@ from padron.legacy import queries as legacy
 from padron.legacy import sql as legacy_sql
 from padron.linkage import queries as linkage
 from padron.linkage import sql as linkage_sql
+from padron.plans import queries as plans
 from padron.population import queries as population
 from padron.population import sql as population_sql
 from padron.rolls import queries as rolls
@@ -36,6 +37,7 @@ STATEMENTS = {
     farms.farm_delivery_diff: farms_sql.DELIVERY_DIFF_SQL,
     farms.farm_delivery_upsert: farms_sql.UPDATED_RETURNS_SQL,
     farms.farm_report_refresh: farms_sql.REFRESHED_REPORT_SQL,
+    plans.legacy_census_run: legacy_sql.LATEST_REGIONAL_REPORT_SQL,
     legacy.legacy_header_resolution: legacy_sql.HEADER_RESOLUTION_SQL,
     legacy.legacy_parse_errors: legacy_sql.PARSE_ERRORS_SQL,
     legacy.legacy_normalize: legacy_sql.NORMALIZED_LINES_SQL,

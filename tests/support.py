@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from padron.folders import Folder
+from padron.sinks.tables import load
 from padron.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -95,3 +97,18 @@ def one_edit_apart(left, right):
         return False
     same = next((place for place, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), len(left))
     return left[same + (len(left) == len(right)):] == right[same + 1:]
+
+
+def components_of(edges):
+    """Each node's set of connected nodes."""
+    members = {}
+    for left, right in edges:
+        small, large = sorted((members.setdefault(left, {left}), members.setdefault(right, {right})), key=len)
+        large |= small
+        members.update(dict.fromkeys(small, large))
+    return members
+
+
+def stored(spark, folder, name):
+    """The rows of a table that a job stored in its output folder."""
+    return rows_of(load(spark, Folder.at(spark, folder), name))
