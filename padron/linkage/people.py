@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.names import first_word, last_word, plain_name
+from padron.functions.numbers import total
 from padron.functions.text import fold
 from padron.operators.joins import attach
 from padron.operators.spelling import standard_spellings
@@ -37,14 +38,8 @@ WOMAN_WEIGHT = 0.2
 HALF_SURVIVAL_AGE = 50
 SURVIVAL_SCALE = 10
 
-# A district's own surnames outweigh those of the whole census once it has more names than this.
-_LOCAL_EVIDENCE = 500
-
-# How often a word that nobody else bears is taken to occur.
-_UNSEEN = 0.1
-
-# Ratios are tallied by their rounded natural logarithm within this range, which bounds the tally's size.
-_LOG_RATIO_RANGE = (-3, 12)
+# Ratios are tallied by their nearest power of two within this range, which bounds the tally's size.
+_LOG_RATIO_RANGE = (-2, 12)
 _ITERATIONS = 200
 
 _PARTS = ("given", "surname")
@@ -103,35 +98,44 @@ def _respell(people: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame
     return respell(people, "person"), respell(owners, "owner")
 
 
+def _abbreviated(given: str = "given") -> Column:
+    return F.length(given) == 1
+
+
 def _with_chance(owners: DataFrame, people: DataFrame) -> DataFrame:
-    """Add the ``chance`` of the usual spelling of each owner's name on a newcomer, going by everyone else.
+    """Add the ``chance`` of the usual spelling of each owner's name on a newcomer.
 
     Given names are counted among owners only, who are mostly men. Surnames are far more varied, and are
-    counted in both censuses.
+    counted in both censuses. A district's own surnames count as far as surnames are seen to cluster: by
+    how much more often two names of one district share a surname than any two names do.
     """
     name = ["place", "usual_given", "usual_surname"]
     both = stack_tables(owners.select(*name, F.lit(True).alias("owns")), people.select(*name))
     names, size = settle_measured(
-        both.groupBy(*name).agg(F.max("owns").alias("owns")), everyone=F.count("*") + 1, owners=F.count("owns") + 1
+        both.groupBy(*name).agg(F.max("owns").alias("owns")),
+        everyone=F.count("*"),
+        owners=F.count("owns"),
+        initials=F.count_if(F.col("owns") & _abbreviated("usual_given")),
     )
-    tallies = {
+    groupings = {
         "same_given": names.where("owns").groupBy("usual_given"),
         "same_surname": names.groupBy("usual_surname"),
         "same_place": names.groupBy("place"),
         "local_kin": names.groupBy("place", "usual_surname"),
     }
-    counted = owners
-    for others, groups in tallies.items():
-        tally = groups.agg((F.count("*") - 1).alias(others))
-        counted = attach(counted, tally, tally.columns[:-1], spread_by=["owner"])
-    given = (F.col("same_given") + _UNSEEN) / size["owners"]
-    surname = (F.col("same_surname") + _UNSEEN) / size["everyone"]
-    local_surname = (F.col("local_kin") + surname * _LOCAL_EVIDENCE) / (F.col("same_place") + _LOCAL_EVIDENCE)
-    return counted.select(*owners.columns, (given * local_surname).alias("chance"))
-
-
-def _abbreviated() -> Column:
-    return F.length("given") == 1
+    counted, pairs = owners, {}
+    for alike, groups in groupings.items():
+        n = F.col(alike).cast("double")
+        tally, measured = settle_measured(groups.agg(F.count("*").alias(alike)), pairs=total(n * (n - 1)))
+        counted, pairs[alike] = attach(counted, tally, tally.columns[:-1], spread_by=["owner"]), measured["pairs"]
+
+    anywhere = pairs["same_surname"] / max(size["everyone"] * (size["everyone"] - 1), 1)
+    clustering = max(pairs["local_kin"] / (pairs["same_place"] + 1) - anywhere, 0.0)
+    given = F.col("same_given") / F.when(_abbreviated(), size["initials"]).otherwise(size["owners"] - size["initials"])
+    surname = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / size["everyone"] * (1 - clustering)) / (
+        (F.col("same_place") - 1) * clustering + (1 - clustering)
+    )
+    return counted.select(*owners.columns, (given * surname).alias("chance"))
 
 
 def _keyed(names: DataFrame) -> DataFrame:
@@ -189,24 +193,28 @@ def _mixture_weights(ratios: np.ndarray, counts: np.ndarray, n_owners: int) -> n
 
 
 def _prior_odds(candidates: DataFrame, owners: DataFrame) -> Column:
-    """The odds of a candidate's explanation against that of a newcomer, learnt from a tally of the ratios."""
-    kinds = list(product(AGREEMENTS, (True, False)))
+    """The odds of a candidate's explanation against that of a newcomer, learnt from a tally of the ratios.
+
+    An initial and a surname fit someone somewhere whether or not the owner moved, so they teach nothing.
+    Owners with an initial are taken to stay and move as often as those with a full name.
+    """
+    kinds = list(product(("exact", "respelled"), (True, False)))
     is_kind = [(F.col("agreement") == agreement) & (F.col("local") == local) for agreement, local in kinds]
     low, high = map(F.lit, _LOG_RATIO_RANGE)
-    rounded = F.exp(F.least(F.greatest(F.rint(F.log("ratio")), low), high))
+    rounded = F.pow(2, F.least(F.greatest(F.rint(F.log2("ratio")), low), high))
     ratios = F.array(*(F.max(F.when(test, rounded).otherwise(0.0)) for test in is_kind))
-    tally = candidates.groupBy("owner", "origin").agg(ratios.alias("ratios")).groupBy("origin", "ratios").count().collect()
-    sizes = dict(owners.groupBy(_abbreviated()).count().collect())
-
-    odds = F.when(F.lit(False), 0.0)
-    for origin, abbreviated in product(ORIGINS, sizes):
-        open_to = [n for n, (agreement, _) in enumerate(kinds) if (agreement == "initial") == abbreviated]
-        rows = sorted(row for row in tally if row["origin"] == origin)
-        table = np.array([row["ratios"] for row in rows]).reshape(-1, len(kinds))[:, open_to]
-        weights = _mixture_weights(table, np.array([row["count"] for row in rows]), sizes[abbreviated])
-        for n, weight in zip(open_to, weights):
-            odds = odds.when((F.col("origin") == origin) & is_kind[n], float(weight / (1 - weights.sum())))
-    return odds
+    tally = candidates.groupBy("owner", "origin").agg(ratios.alias("ratios")).groupBy("origin", "ratios").count()
+    rows, n_owners = sorted(tally.collect()), owners.where(~_abbreviated()).count()
+
+    terms = []
+    for origin in ORIGINS:
+        table = np.array([[row["count"], *row["ratios"]] for row in rows if row["origin"] == origin])
+        table = table.reshape(-1, len(kinds) + 1)
+        weights = _mixture_weights(table[:, 1:], table[:, 0], n_owners)
+        for (agreement, local), odds in zip(kinds, weights / (1 - weights.sum())):
+            applies = (F.col("origin") == origin) & (F.col("local") == local)
+            terms.append(F.when(applies & F.col("agreement").isin(agreement, "initial"), float(odds)).otherwise(0.0))
+    return sum(terms)
 
 
 def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -> DataFrame:
