@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -103,39 +103,40 @@ def allocate_incomplete(farms: DataFrame, iterations: int = 50, sizes: SizeSchem
     This is expectation-maximisation for a partly classified table. It needs only a district's few dozen
     counts, so all iterations run within one row per district, after a single pass over the farms.
     """
-    n_classes, n_tenures = len(sizes.numbers), len(TENURES)
+    tenure_nos, counts = range(1, len(TENURES) + 1), F.col("counts")
 
-    def code(class_no: Column | int, tenure_no: Column | int) -> Column:
-        """One number for a class and a tenure, both counted from 1, with 0 for unknown."""
-        return F.lit(class_no * (n_tenures + 1) + tenure_no).cast("int")
+    def improve(table: Column, _: Column) -> Column:
+        def per_farm(partly_known: Column, estimates: Iterable[Column]) -> Column:
+            return F.when(partly_known > 0, partly_known / reduce(add, estimates)).otherwise(0.0)
 
-    def count(class_no: Column | int, tenure_no: Column | int) -> Column:
-        return F.coalesce(F.try_element_at("counts", code(class_no, tenure_no)), F.lit(0))
+        def new_row(row: Column, seen: Column, by_tenure: Column) -> Column:
+            by_class = per_farm(seen[0], (row[n - 1] for n in tenure_nos))
+            return F.array(*(seen[n] + row[n - 1] * (by_class + by_tenure[n - 1]) for n in tenure_nos))
 
-    def improve(table: Column, _: Column) -> Column:
-        def cell(row: Column, row_no: Column, estimate: Column, column_no: Column) -> Column:
-            of_class = F.try_divide(estimate, reduce(add, (row[n] for n in range(n_tenures))))
-            of_tenure = F.try_divide(estimate, reduce(add, (table[n][column_no] for n in range(n_classes))))
-            return (
-                count(row_no + 1, column_no + 1)
-                + count(row_no + 1, 0) * F.coalesce(of_class, F.lit(0.0))
-                + count(0, column_no + 1) * F.coalesce(of_tenure, F.lit(0.0))
-            )
-
-        return F.transform(table, lambda row, i: F.transform(row, lambda estimate, j: cell(row, i, estimate, j)))
-
-    known = code(
-        F.coalesce(sizes.classify(F.col("area")), F.lit(0)), F.array_position(F.lit(list(TENURES)), F.col("tenure"))
+        def new_table(by_tenure: Column) -> Column:
+            return F.transform(table, lambda row, place: new_row(row, counts[place + 1], by_tenure))
+
+        by_tenure = F.transform(table[0], lambda _, j: per_farm(counts[0][j + 1], (table[n - 1][j] for n in sizes.numbers)))
+        # Passing the tenures' factors through an array works them out once, and not again for every class.
+        return F.transform(F.array(by_tenure), new_table)[0]
+
+    # Row 0 and column 0 of the counts are for farms of unknown class and of unknown tenure.
+    classed = farms.where("holder IS NOT NULL").select(
+        "source",
+        F.coalesce(sizes.classify(F.col("area")), F.lit(0)).alias("class_no"),
+        F.array_position(F.lit(list(TENURES)), F.col("tenure")).alias("tenure_no"),
     )
+    no_farms = F.array_repeat(F.lit(0), len(TENURES) + 1)
     districts = (
-        farms.where("holder IS NOT NULL")
-        .groupBy("source", known.alias("code"))
-        .count()
+        classed.groupBy("source", "class_no")
+        .agg(F.array(*(F.count_if(F.col("tenure_no") == n) for n in (0, *tenure_nos))).alias("row"))
+        .where("class_no > 0 OR array_max(slice(row, 2, size(row))) > 0")
+        .repartition(farms.sparkSession.sparkContext.defaultParallelism, "source")
         .groupBy("source")
-        .agg(F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("counts"), F.max("code").alias("top"))
-        .where("top > 0")
+        .agg(F.map_from_entries(F.collect_list(F.struct("class_no", "row"))).alias("rows"))
+        .withColumn("counts", F.transform(F.lit([0, *sizes.numbers]), lambda n: F.coalesce(F.try_element_at("rows", n), no_farms)))
     )
-    uniform = F.array_repeat(F.array_repeat(F.lit(1.0), n_tenures), n_classes)
+    uniform = F.array_repeat(F.array_repeat(F.lit(1.0), len(TENURES)), len(sizes.numbers))
     fitted = F.aggregate(F.array_repeat(F.lit(0), iterations), uniform, improve)
     class_no, tenure_no = F.col("i") + 1, F.col("j") + 1
     return (
@@ -145,7 +146,7 @@ def allocate_incomplete(farms: DataFrame, iterations: int = 50, sizes: SizeSchem
             "source",
             class_no.alias("class_no"),
             F.element_at(F.lit(list(TENURES)), tenure_no).alias("tenure"),
-            count(class_no, tenure_no).alias("observed"),
+            counts[class_no][tenure_no].alias("observed"),
             "estimate",
         )
     )

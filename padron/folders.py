@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass
@@ -50,6 +51,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}")
 
+    @property
+    def path(self) -> str:
+        """The folder's place within its file system."""
+        return posixpath.normpath(_URI.fullmatch(self.uri)["path"] or "/").rstrip("/")
+
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         system, root = _connect(self.uri)
         return system, f"{root}/{name}" if name else root

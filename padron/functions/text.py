@@ -47,7 +47,8 @@ def owner_key(last_name: Column, first_name: Column) -> Column:
 
 def given_name(name: Column) -> Column:
     """Everything before the last plain space, or the whole name if it has none."""
-    return F.regexp_replace(name, r" [^ ]*+\z", "")
+    last_space = F.length(name) - F.length(F.substring_index(name, " ", -1))
+    return F.when(name.contains(" "), F.substring(name, 1, last_space - 1)).otherwise(name)
 
 
 def surname(name: Column) -> Column:

@@ -20,7 +20,7 @@ from padron.sinks.tables import store
 from padron.sinks.workbooks import Grid, Sheet, name_files, write_workbooks
 from padron.sources.files import read_inbox
 from padron.sources.tables import FARM_CELLS, read_table, sources_of
-from padron.sources.workbooks import conform_variants, page_rows, read_sheet, read_written, sheet_catalog
+from padron.sources.workbooks import conform_variants, read_sheet, read_written, sheet_catalog
 
 
 def workbook_scan(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
@@ -64,5 +64,5 @@ def workbook_export_roundtrip(spark: SparkSession, data_dir: Location, output_di
     returns = read_table(spark, data_dir, "farm_returns")
     sheet = Sheet(DATA_SHEET, FARM_CELLS, Grid(returns, FARM_CELLS, "row_pos"))
     manifest = write_workbooks(name_files(sources_of(returns), "source"), ["source"], [sheet], folder, split=False)
-    lines = page_rows(read_written(manifest, folder, "source"), "source")
+    lines = read_written(manifest, folder, "source")
     return lines.select("source", F.col("row_pos").alias("line_no"), *assign_columns(F.col("cells"), FARM_CELLS))

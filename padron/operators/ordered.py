@@ -23,15 +23,18 @@ _BANDS_PER_DOUBLING = 64
 
 @dataclass(frozen=True)
 class Accumulation:
-    """An aggregate, with the way to merge two of its results and its value over no rows."""
+    """An aggregate, the way to merge two of its results, and a last step that makes a result of its value."""
 
     aggregate: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
-    empty: int | None
+    finish: Callable[[Column], Column]
 
+    def total(self, column: str) -> Column:
+        return self.finish(self.aggregate(column))
 
-SUM = Accumulation(F.sum, lambda left, right: left + right, 0)
-MAX = Accumulation(F.max, F.greatest, None)
+
+SUM = Accumulation(F.sum, lambda left, right: left + right, lambda value: F.coalesce(value, F.lit(0)))
+MAX = Accumulation(F.max, F.greatest, lambda value: value)
 
 
 def accumulate(
@@ -53,14 +56,14 @@ def accumulate(
             "all": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
         }
         return df.withColumns({
-            f"{name}_{part}": F.coalesce(how.aggregate(name).over(frame), F.lit(how.empty))
+            f"{name}_{part}": how.finish(how.aggregate(name).over(frame))
             for name in columns
             for part, frame in frames.items()
         })
 
     band = f"_band{len(bandings)}"
     banded = df.withColumn(band, bandings[0](F.col(order_by[0])))
-    summaries = banded.groupBy(*by, band).agg(*(how.aggregate(name).alias(f"_{name}") for name in columns))
+    summaries = banded.groupBy(*by, band).agg(*(how.total(name).alias(f"_{name}") for name in columns))
     carried = accumulate(summaries, [f"_{name}" for name in columns], by, [band], bandings[1:], how)
     local = accumulate(banded.join(carried, [*by, band]), columns, [*by, band], order_by, (), how)
     return local.select(
@@ -129,12 +132,17 @@ class Blocks:
         """Whether every group fits in one block."""
         return self.longest <= self.size
 
-    def bandings(self, span: int) -> list[Banding]:
-        """Enough levels of bands over ``span`` whole numbers for none to have more than ``size`` members."""
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that tell blocks apart after :meth:`with_neighbours`."""
+        return self.by if self.single else (*self.by, "block")
+
+    def bandings(self, span: int, width: int) -> list[Banding]:
+        """Enough levels of bands over ``span`` whole numbers for none to have more than ``width`` members."""
         levels = []
-        while not self.single and span > self.size:
-            levels.append(lambda key: quotient(key, self.size))
-            span = -(-span // self.size)
+        while not self.single and span > width:
+            levels.append(lambda key: quotient(key, width))
+            span = -(-span // width)
         return levels
 
     def number(self, lines: DataFrame) -> DataFrame:
@@ -142,26 +150,26 @@ class Blocks:
         if self.gap_free:
             return lines.withColumn("line_no", F.col(self.position))
         ones = lines.withColumn("lines", F.lit(1))
-        counted = accumulate(ones, ["lines"], self.by, [self.position], self.bandings(self.span))
+        counted = accumulate(ones, ["lines"], self.by, [self.position], self.bandings(self.span, self.size))
         return counted.select(*lines.columns, F.col("lines_before").alias("line_no"))
 
     def with_neighbours(self, numbered: DataFrame, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-        """Add ``block``, and bring the columns of the lines at those offsets within reach of :func:`at`.
+        """Partition the lines by block, and bring the columns of those at the offsets within reach of :func:`at`.
 
         Lines near the edge of a block are lent to the next one, so that its own lines find their neighbours.
         """
-        line_no, order = F.col("line_no"), Window.partitionBy(*self.by, "block").orderBy("line_no")
-        home = quotient(line_no, self.size)
+        order = Window.partitionBy(*self.keys).orderBy("line_no")
         neighbours = {_neighbour(offset): F.lead("_line", offset).over(order) for offset in offsets}
-        reach = max(map(abs, offsets))
-        near = F.sequence(quotient(line_no - reach, self.size), quotient(line_no + reach, self.size))
-        placed = numbered.withColumn("block", home if self.single else F.explode(near))
-        related = placed.withColumn("_line", F.struct(*columns)).withColumns(neighbours).drop("_line")
-        return related if self.single else related.where(F.col("block") == home)
+        line_no, reach = F.col("line_no"), max(map(abs, offsets))
+        if not self.single:
+            near = F.sequence(quotient(line_no - reach, self.size), quotient(line_no + reach, self.size))
+            numbered = numbered.withColumn("block", F.explode(near))
+        related = numbered.withColumn("_line", F.struct(*columns)).withColumns(neighbours).drop("_line")
+        return related if self.single else related.where(F.col("block") == quotient(line_no, self.size))
 
     def carry_forward(self, numbered: DataFrame, column: str) -> DataFrame:
         """Fill the nulls of a column with its last value on an earlier line, however far back that is."""
         numbered = numbered if self.single else stash(numbered)
         marked = numbered.withColumn("_mark", F.when(F.col(column).isNotNull(), F.struct("line_no", column)))
-        carried = accumulate(marked, ["_mark"], self.by, ["line_no"], self.bandings(self.longest), MAX)
+        carried = accumulate(marked, ["_mark"], self.by, ["line_no"], self.bandings(self.longest, self.size), MAX)
         return carried.withColumn(column, F.coalesce(column, F.col("_mark_before")[column])).select(*numbered.columns)

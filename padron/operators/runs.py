@@ -2,107 +2,134 @@
 
 The lines have a ``level``, never null and infinite on a group's last line. A line with a non-null
 ``limit`` opens a run: the lines after it, up to and including the first whose level is at least the limit.
-Runs may overlap and have any length. Joining each opening line to the lines after it would be quadratic,
-so each block is searched on its own, and only runs that leave their block are searched again.
+Runs may overlap and have any length, so joining each opening line to the lines after it would be quadratic.
+
+Instead, lines are packed into short chunks. All that a chunk means to other chunks fits in a small
+summary, and summaries of neighbouring stretches merge into one. Scanning them tells every chunk what it
+needs to know of the whole group.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from padron.functions.numbers import quotient
 from padron.operators.filters import holds
-from padron.operators.ordered import MAX, Blocks, accumulate
-from padron.session import ship_package, stash
-
-_FINDINGS = "end_line long, end_pos long, in_run boolean, _peak boolean"
-_UNFINISHED = "`limit` IS NOT NULL AND end_line IS NULL"
-
-# Each further search covers so many of the previous one's blocks.
-_FAN_IN = 512
-
-
-def first_reaching(levels: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each start, the first index from there whose level is at least the limit, or ``len(levels)``."""
-    highest = [np.append(levels, np.inf)]
-    while np.isfinite(highest[-1]).any():
-        stride, previous = 1 << (len(highest) - 1), highest[-1]
-        highest.append(np.maximum(previous, np.append(previous[stride:], np.full(stride, np.inf))))
-    found = starts.copy()
-    for power in reversed(range(len(highest))):
-        found[highest[power][found] < limits] += 1 << power
-    return found
-
-
-def _search(lines: DataFrame, blocks: Blocks) -> DataFrame:
-    """Follow the runs within each ``block``, and mark the peaks: lines higher than all before them."""
-
-    def search_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("line_no")
-        count = block.num_rows
-        levels, limits = block["level"].to_numpy(), block["limit"].to_numpy()
-        openers = np.flatnonzero(~np.isnan(limits))
-        ends = np.full(count, -1)
-        ends[openers] = first_reaching(levels, openers + 1, limits[openers])
-        found = pa.array(ends, mask=(ends < 0) | (ends == count))
-        in_run = np.append(False, np.maximum.accumulate(ends)[:-1] >= np.arange(1, count))
-        peak = np.append(True, levels[1:] > np.maximum.accumulate(levels)[:-1])
-        return (
-            block.append_column("end_line", block["line_no"].take(found))
-            .append_column("end_pos", block[blocks.position].take(found))
-            .append_column("in_run", pa.array(in_run))
-            .append_column("_peak", pa.array(peak))
-        )
-
-    ship_package(lines.sparkSession)
-    schema = StructType([*lines.schema, *StructType.fromDDL(_FINDINGS)])
-    return lines.groupBy(*blocks.by, "block").applyInArrow(search_block, schema)
-
-
-def _finish(searched: DataFrame, blocks: Blocks, covered: int) -> DataFrame:
-    """The opening lines whose runs left their block of ``covered`` lines, now with their ends.
-
-    Such a run can only end on a peak of a later block. A block has at most one peak per distinct level,
-    so the next search is over a handful of lines per block.
+from padron.operators.joins import attach
+from padron.operators.ordered import Accumulation, Blocks, accumulate
+from padron.session import settle
+
+# The most lines in a chunk, and the most summaries of blocks that are merged in one step.
+_CHUNK_LINES = 256
+
+# Nearly every run ends within so many lines, which are searched first.
+_NEARBY = 12
+
+_STOPS = "array<struct<level: double, line_no: long, position: long>>"
+
+
+def _chunks(lines: DataFrame, blocks: Blocks) -> DataFrame:
+    """Consecutive lines as one ``lines`` array each. Blocks are partitioned already, so nothing is shuffled."""
+    fields = ["line_no", *(name for name in lines.columns if name not in (*blocks.keys, "line_no"))]
+    chunk = quotient(F.col("line_no"), min(_CHUNK_LINES, blocks.size)).alias("chunk")
+    return lines.groupBy(*blocks.keys, chunk).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("lines"))
+
+
+def _scan(
+    chunks: DataFrame, blocks: Blocks, summary: Column, merge: Callable[[Column, Column], Column], empty: Column, step: int
+) -> DataFrame:
+    """Add ``carried``: the merged summaries of all the group's earlier chunks or, with ``step`` -1, later ones."""
+
+    def then(first: Column, second: Column) -> Column:
+        return F.struct(second["place"].alias("place"), merge(first["value"], second["value"]).alias("value"))
+
+    nothing = F.struct(F.lit(None).cast("long").alias("place"), empty.alias("value"))
+    in_order = Accumulation(F.collect_list, then, lambda summaries: F.aggregate(F.sort_array(summaries), nothing, then))
+    placed = chunks.withColumn("place", F.col("chunk") * step).withColumn("near", F.struct("place", summary.alias("value")))
+    local = accumulate(placed, ["near"], blocks.keys, ["place"], (), in_order).drop("near_all")
+    if blocks.single:
+        return local.withColumn("carried", F.col("near_before.value"))
+
+    local = settle(local)
+    whole_blocks = local.groupBy(*blocks.keys).agg((F.col("block") * step).alias("place"), in_order.total("near").alias("far"))
+    bandings = blocks.bandings(blocks.longest // blocks.size + 1, min(_CHUNK_LINES, blocks.size))
+    beyond = accumulate(settle(whole_blocks), ["far"], blocks.by, ["place"], bandings, in_order)
+    joined = attach(local, beyond.select(*blocks.keys, "far_before"), blocks.keys, spread_by=["chunk"])
+    return joined.withColumn("carried", merge(F.col("far_before.value"), F.col("near_before.value")))
+
+
+def _outlasting(first: Column, second: Column) -> Column:
+    """The highest limit of any run that is still open after two stretches, each given as a level and a limit."""
+    return F.greatest(second["limit"], F.when(first["limit"] > second["level"], first["limit"])).alias("limit")
+
+
+def mark_runs(lines: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add ``in_run``: whether the line lies in a run that an earlier line opened.
+
+    Of all open runs, the one with the highest limit ends last. So a stretch of lines acts like a single
+    line, with its highest level and the highest limit that it leaves open.
     """
-    unfinished = F.expr(_UNFINISHED)
-    seams = (
-        searched.where(unfinished | F.col("_peak"))
-        .withColumns({"limit": F.when(unfinished, F.col("limit")), "block": quotient(F.col("block"), _FAN_IN)})
-        .drop("end_line", "end_pos", "in_run", "_peak")
+
+    def walk(state: Column, line: Column) -> Column:
+        mark = F.when(state["limit"].isNotNull(), F.lit(b"+")).otherwise(F.lit(b"-"))
+        return F.struct(_outlasting(state, line), F.concat(state["marks"], mark).alias("marks"))
+
+    def merge(first: Column, second: Column) -> Column:
+        return F.struct(F.greatest(first["level"], second["level"]).alias("level"), _outlasting(first, second))
+
+    unset = F.lit(None).cast("double")
+    start = F.struct(unset.alias("limit"), F.lit(b"").alias("marks"))
+    chunks = _chunks(lines, blocks).withColumn("walked", F.aggregate("lines", start, walk))
+    summary = F.struct(F.array_max("lines.level").alias("level"), "walked.limit")
+    no_lines = F.struct(F.lit(-math.inf).alias("level"), unset.alias("limit"))
+    scanned = _scan(chunks, blocks, summary, merge, no_lines, step=1)
+
+    entering = F.col("carried.limit")
+    ends_it = F.array_append(F.transform("lines.level", lambda level: level >= entering), True)
+    covered = F.when(entering.isNotNull(), F.array_position(ends_it, True))
+    offset = F.col("offset")
+    in_run = holds(offset < F.col("covered")) | (F.substring("marks", offset + 1, 1) == F.lit(b"+"))
+    return (
+        scanned.select(*blocks.by, "lines", "walked.marks", covered.alias("covered"))
+        .select(*blocks.by, "marks", "covered", F.posexplode_outer("lines").alias("offset", "line"))
+        .select(*blocks.by, "line.*", in_run.alias("in_run"))
     )
-    wider = _search(seams, blocks)
-    if covered * _FAN_IN >= blocks.longest:
-        return wider.where("end_line IS NOT NULL")
-    wider = stash(wider)
-    return wider.where("end_line IS NOT NULL").unionByName(_finish(wider, blocks, covered * _FAN_IN))
 
 
-def find_run_ends(lines: DataFrame, blocks: Blocks) -> DataFrame:
-    """Add ``end_line`` and ``end_pos``: the number and position of the last line of the run a line opens."""
-    searched = _search(lines, blocks)
-    if not blocks.single:
-        searched = stash(searched)
-        searched = searched.where(f"NOT ({_UNFINISHED})").unionByName(_finish(searched, blocks, blocks.size))
-    return searched.drop("in_run", "_peak", "block")
+def find_run_ends(lines: DataFrame, blocks: Blocks, wanted: str) -> DataFrame:
+    """The lines whose ``wanted`` column is true, with the ``end_line`` and ``end_pos`` of any run that they open.
 
+    A run from before a stretch can only end on a line that is higher than all before it in the stretch.
+    Those stops are its summary, and there is at most one for each distinct level.
+    """
 
-def mark_runs(lines: DataFrame, blocks: Blocks) -> DataFrame:
-    """Add ``in_run``: whether the line lies in a run that an earlier line opened."""
-    searched = _search(lines, blocks)
-    if not blocks.single:
-        searched = stash(searched)
-        keys = [*blocks.by, "block"]
-        leaving = _finish(searched, blocks, blocks.size).withColumn("block", quotient(F.col("line_no"), blocks.size))
-        every_block = searched.where("_peak")
-        furthest = leaving.unionByName(every_block).groupBy(*keys).agg(F.max("end_line").alias("reach"))
-        bandings = blocks.bandings(blocks.longest // blocks.size + 1)
-        entering = accumulate(furthest, ["reach"], blocks.by, ["block"], bandings, MAX)
-        searched = searched.join(entering, keys).withColumn(
-            "in_run", F.col("in_run") | holds(F.col("line_no") <= F.col("reach_before"))
-        )
-    return searched.select(*lines.columns, "in_run").drop("block")
+    def stop(line: Column) -> Column:
+        return F.struct(line["level"].alias("level"), line["line_no"].alias("line_no"), line[blocks.position].alias("position"))
+
+    def is_higher(line: Column, stops: Column) -> Column:
+        return ~holds(line["level"] <= F.try_element_at(stops, F.lit(-1))["level"])
+
+    def extend(stops: Column, line: Column) -> Column:
+        return F.when(is_higher(line, stops), F.array_append(stops, stop(line))).otherwise(stops)
+
+    def merge(later: Column, earlier: Column) -> Column:
+        return F.concat(earlier, F.filter(later, lambda line: is_higher(line, earlier)))
+
+    def with_end(line: Column, offset: Column) -> Column:
+        def first_reaching(candidates: Column | str) -> Column:
+            return F.slice(F.filter(candidates, lambda other: other["level"] >= line["limit"]), 1, 1)
+
+        following = (F.transform(first_reaching(F.slice("lines", offset + 2, n)), stop) for n in (_NEARBY, _CHUNK_LINES))
+        end = F.coalesce(*(F.get(found, 0) for found in (*following, first_reaching("carried"))))
+        return F.when(line[wanted], F.struct(line.alias("line"), F.when(line["limit"].isNotNull(), end).alias("end")))
+
+    no_stops = F.array().cast(_STOPS)
+    up_to_a_break = F.slice("lines", 1, F.array_position(F.array_append("lines.level", math.inf), math.inf))
+    scanned = _scan(_chunks(lines, blocks), blocks, F.aggregate(up_to_a_break, no_stops, extend), merge, no_stops, step=-1)
+    return scanned.select(*blocks.by, F.inline(F.array_compact(F.transform("lines", with_end)))).select(
+        *blocks.by, "line.*", F.col("end.line_no").alias("end_line"), F.col("end.position").alias("end_pos")
+    )

@@ -82,7 +82,8 @@ def farm_workbook_totals(spark: SparkSession, input_dir: Location, output_dir: L
     """Rebuild the regional report from finished funnel and district workbooks, wherever they lie below a folder."""
 
     def finished(suffix: str) -> DataFrame:
-        return read_files(spark, input_dir, rf"(?:.*/)?(?!~\$)[^/]*{suffix}(?:~part\d+)?\.xlsx")
+        """The workbooks with that suffix and their further parts, but not the lock files of open ones."""
+        return read_files(spark, input_dir, f"[!~]*{suffix}[.~]*xlsx")
 
     summary = summary_from_workbooks(finished(DISTRICT_SUFFIX), finished(FUNNEL_SUFFIX))
     return CurrentCensus().regional_stage(summary, output_folder(spark, output_dir, "farm_workbook_totals"))

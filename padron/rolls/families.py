@@ -30,6 +30,8 @@ MARRIED, SINGLE = "Married", "Single"
 
 UNLABELLED = ""
 
+_RUN_COLUMNS = ("row_pos", "line_no", "level", "limit")
+
 # What is believable of a mother: her age, and the children that she declares.
 MOTHER_AGES = (15, 110)
 DECLARED_CHILDREN = (0, 30)
@@ -103,19 +105,25 @@ def _relate(rolls: Rolls, *cells: str) -> DataFrame:
 
 def label_families(rolls: Rolls, *keep: str) -> DataFrame:
     """Each line's ``family``. ``keep`` may name 'name', the numeric 'age' and the flag 'before_wife'."""
-    keys = [*rolls.blocks.by, "row_pos", "line_no"]
-    related = _relate(rolls, "name").select(*keys, "block", "surname", "near_label", "level", "limit", *keep)
+    blocks = rolls.blocks
+    related = _relate(rolls, "name").select(*blocks.keys, *_RUN_COLUMNS, "surname", "near_label", *keep)
     family = F.coalesce("near_label", F.when(F.col("in_run"), F.col("surname")), F.lit(UNLABELLED))
-    return mark_runs(related, rolls.blocks).select(*keys, family.alias("family"), *keep)
+    return mark_runs(related, blocks).select(*blocks.by, "row_pos", "line_no", family.alias("family"), *keep)
 
 
 def child_spans(rolls: Rolls) -> DataFrame:
     """Each mother with her ``family`` name, the children found after her, and the children she ``declared``."""
-    keys = [*rolls.blocks.by, "row_pos"]
-    about = (F.col("family_name").alias("family"), "age", coerce_numeric(F.col("children")).alias("declared"))
-    related = _relate(rolls, "children").select(*keys, "line_no", "block", "level", "limit", "maternal", *about)
-    return find_run_ends(related, rolls.blocks).where("maternal AND line_no > 0").select(
-        *keys,
+    related = _relate(rolls, "children").select(
+        *rolls.blocks.keys,
+        *_RUN_COLUMNS,
+        F.expr("maternal AND line_no > 0").alias("mother"),
+        F.col("family_name").alias("family"),
+        "age",
+        coerce_numeric(F.col("children")).alias("declared"),
+    )
+    return find_run_ends(related, rolls.blocks, wanted="mother").select(
+        *rolls.blocks.by,
+        "row_pos",
         "family",
         "age",
         "declared",

@@ -1,31 +1,32 @@
 """Reports as spreadsheet files, written by the executors.
 
-Spark brings the rows of each workbook together in order, and a task streams them into the file. A sheet
-holds about a million rows, which also bounds a task's work: a larger source continues in further files.
+Spark sorts the rows of each workbook, and tasks render and compress them. A long source is cut into
+pages for many tasks, and only the compressed pages meet in the task that writes the file. A sheet holds
+about a million rows, which bounds that file: a still longer source continues in further files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from padron.folders import Folder
 from padron.functions.numbers import quotient
 from padron.functions.text import caseless
-from padron.operators.ordered import Blocks
+from padron.operators.ordered import accumulate
 from padron.operators.tables import single_group, stack_tables
-from padron.session import ship_package, stash
+from padron.session import settle, ship_package, stash, task_rows
 from padron.sinks.tables import store
-from padron.sinks.xlsx import pack_workbook, render_rows
+from padron.sinks.xlsx import Piece, compress, pack_workbook, render_rows
 from padron.sources.xlsx import MAX_ROWS
 
 MANIFEST = "manifest"
@@ -38,6 +39,11 @@ _UNSAFE = r'[\p{Cntrl}\\/:*?"<>|~]|\A\.|\A\z|\A(?i:con|prn|aux|nul|com\d|lpt\d)(
 _LONGEST_NAME_BYTES = 180
 _SHORTENED_NAME_CHARS = 40
 
+# A row may be rendered for several sheets, so a page has a fraction of the rows that a task may hold.
+_PAGES_PER_TASK = 4
+_BAND_BITS = 17
+_PIECE = "_number long, _data binary, _crc long, _size long"
+
 
 class SheetOverflowError(ValueError):
     """A workbook that has to stay in one file has more rows than a sheet holds."""
@@ -112,59 +118,121 @@ def _cell_arrays(grid: Grid) -> list[Column]:
     ]
 
 
-def _in_volumes(grid: Grid, by: Sequence[str], capacity: int) -> DataFrame:
-    """The grid's rows with ``volume``, which cuts each workbook's rows, in order, into sheets that fit."""
+def _count_rows(grid: Grid, by: Sequence[str]) -> tuple[int, int, dict]:
+    """The grid's rows in all, those of its largest workbook, and that workbook's key."""
+    counts = grid.rows.groupBy(*by).count()
+    rows, largest = counts.agg(F.sum("count"), F.max(F.struct("count", *by))).first()
+    return (rows, largest[0], dict(zip(by, largest[1:]))) if rows else (0, 0, {})
+
+
+def _paginate(
+    grid: Grid, by: Sequence[str], shown: dict[int, Column], page_bits: int, capacity: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The grid's rows with their ``_page``, and a marker for each page on each sheet that shows it.
+
+    A marker has the page's ``volume`` and the ``_number`` of the sheet row above it. With a ``capacity``,
+    a workbook that has more rows than that is cut into volumes between pages.
+    """
     rows, position = grid.rows, grid.order_by
     if _is_text(grid, position):
-        rows = stash(rows.orderBy(*by, position).withColumn("_place", F.monotonically_increasing_id()))
-        position = "_place"
-    numbered = Blocks.measure(rows, by, position).number(rows)
-    return numbered.withColumn("volume", quotient(F.col("line_no"), capacity))
-
+        rows, position = stash(rows.orderBy(*by, position).withColumn("_place", F.monotonically_increasing_id())), "_place"
+    rows = rows.withColumn("_page", F.shiftright(F.col(position).cast("long"), page_bits))
+    counts = {f"on{number}": F.count_if(test) for number, test in shown.items()}
+    pages = rows.groupBy(*by, "_page").agg(F.count("*").alias("n"), *(count.alias(name) for name, count in counts.items()))
+    volume = F.lit(0)
+    if capacity:
+        pages = accumulate(settle(pages), ["n"], by, ["_page"], [lambda page: F.shiftright(page, _BAND_BITS)] * 2)
+        volume = F.when(F.col("n_all") > capacity, quotient(F.col("n_before"), capacity - 2**page_bits + 1)).otherwise(0)
+    placed = accumulate(pages.withColumn("volume", volume), list(counts), [*by, "volume"], ["_page"], ())
+    on_sheets = (F.struct(F.lit([number]).alias("_sheets"), (F.col(f"on{number}_before") + 1).alias("_number")) for number in shown)
+    return rows, settle(placed.select(*by, "volume", "_page", F.inline(F.array(*on_sheets))))
+
+
+def _volumes(books: DataFrame, by: Sequence[str], markers: Sequence[DataFrame]) -> DataFrame:
+    """One row per file to write, with its ``volume`` and ``file``."""
+    last = F.max("volume").alias("_last")
+    if not markers:
+        books = books.withColumn("_last", F.lit(0))
+    elif by:
+        books = books.join(stack_tables(*markers).groupBy(*by).agg(last), list(by), "left")
+    else:
+        books = books.withColumn("_last", stack_tables(*markers).agg(last).scalar())
+    volume = F.col("volume")
+    name = F.concat(F.concat_ws("~part", "stem", F.when(volume > 0, volume + 1)), F.lit(".xlsx"))
+    numbers = F.sequence(F.lit(0), F.coalesce("_last", F.lit(0)).cast("long"))
+    return books.withColumn("volume", F.explode(numbers)).withColumn("file", name).drop("_last", "stem")
 
-class _Piece(NamedTuple):
-    """Consecutive rendered rows of one sheet."""
 
-    book_no: int
-    book: pa.RecordBatch
-    sheet_no: int
-    xml: pa.Buffer
+def _heading_rows(volumes: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """Row 1 of every sheet of every file. It is also the marker of the rows that are not cut into pages."""
+    texts = (sheet.headings if isinstance(sheet.headings, Column) else F.lit(list(sheet.headings)) for sheet in sheets)
+    return volumes.select("*", F.posexplode(F.array(*texts)).alias("_sheets", "_texts")).withColumns(
+        {"_sheets": F.array("_sheets"), "_number": F.lit(1).cast("long"), "_page": F.lit(None).cast("long")}
+    )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], book_columns: list[str]) -> Iterator[_Piece]:
-    """Render sorted rows. Only a heading row has a ``file``, so that is where a sheet starts."""
-    book_no, book, last_number = 0, None, 0
+def _render(batches: Iterator[pa.RecordBatch], labels: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn sorted rows into compressed pieces. Only a marker has a ``_number``, and labels the rows after it."""
+    marker, last_number = None, 0
     for batch in filter(len, batches):
-        index = np.arange(len(batch))
-        heading = batch["file"].is_valid().to_numpy(zero_copy_only=False)
-        numbers = index + 1 - np.maximum.accumulate(np.where(heading, index, -last_number))
-        last_number = numbers[-1]
-        starts = np.flatnonzero(heading | (index == 0))
-        rows = render_rows(numbers, batch["_texts"], batch["_numbers"])
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(batch)).astype(np.int32), rows), "")
-        for start, xml in zip(starts, joined):
-            sheet_no = batch["_sheet"][start].as_py()
-            if heading[start] and sheet_no == 0:
-                book_no, book = book_no + 1, batch.select(book_columns).take([start])
-            yield _Piece(book_no, book, sheet_no, xml.as_buffer())
+        index, stated = np.arange(len(batch)), batch["_number"].fill_null(0).to_numpy()
+        starts = np.flatnonzero((stated > 0) | (index == 0))
+        bounds = np.append(starts, len(batch)).astype(np.int32)
+        first_numbers = np.where(stated[starts] > 0, stated[starts], last_number + 1)
+        numbers = index + np.repeat(first_numbers - starts, np.diff(bounds))
+        markers = pa.Table.from_batches([batch.select(labels).take(starts)])
+        if not stated[0]:
+            markers = pa.concat_tables([marker, markers[1:]])
+        marker, last_number = markers[-1:], numbers[-1]
+
+        rows = pa.ListArray.from_arrays(bounds, render_rows(numbers, batch["_texts"], batch["_numbers"]))
+        pieces = [compress(xml.as_buffer()) for xml in pc.binary_join(rows, "")]
+        for name, values in zip(("number", *Piece._fields), (first_numbers, *zip(*pieces))):
+            markers = markers.append_column(f"_{name}", pa.array(values))
+        yield from markers.combine_chunks().to_batches()
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: Folder, sheet_names: list[str], book_columns: list[str]
+    batches: Iterator[pa.RecordBatch], folder: Folder, sheet_names: Sequence[str], book_columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    for _, pieces in groupby(_pieces(batches, book_columns), key=lambda piece: piece.book_no):
-        first = next(pieces)
-        sheets = groupby(chain([first], pieces), key=lambda piece: piece.sheet_no)
-        content = pack_workbook(sheet_names, ((piece.xml for piece in sheet) for _, sheet in sheets))
-        folder.publish(first.book["file"][0].as_py(), content)
-        yield first.book
-
-
-def _count_rows(grid: Grid, by: Sequence[str]) -> tuple[int, int, dict]:
-    """The grid's rows in all, those of its largest workbook, and that workbook's key."""
-    counts = grid.rows.groupBy(*by).count()
-    rows, largest = counts.agg(F.sum("count"), F.max(F.struct("count", *by))).first()
-    return (rows, largest[0], dict(zip(by, largest[1:]))) if rows else (0, 0, {})
+    """Join sorted pieces into files. Each file starts with a heading, which carries its name and manifest row."""
+
+    def labelled() -> Iterator[tuple[str, int, Piece, pa.RecordBatch]]:
+        file = None
+        for batch in batches:
+            books = batch.select(book_columns)
+            for index, row in enumerate(batch.select(["file", "_sheet", "_data", "_crc", "_size"]).to_pylist()):
+                file = row["file"] or file
+                yield file, row["_sheet"], Piece(row["_data"], row["_crc"], row["_size"]), books.slice(index, 1)
+
+    for file, entries in groupby(labelled(), key=lambda entry: entry[0]):
+        first = next(entries)
+        sheets = groupby(chain([first], entries), key=lambda entry: entry[1])
+        content = pack_workbook(sheet_names, ((piece for _, _, piece, _ in sheet) for _, sheet in sheets))
+        folder.publish(file, content)
+        yield first[-1].append_column("bytes", pa.array([len(content)]))
+
+
+def _encode(lines: DataFrame, by: Sequence[str], volumes: DataFrame, write: partial, tasks: int, paged: bool) -> DataFrame:
+    """Sort, render and write the lines, and return the manifest. Without pages, one task does it all for a file."""
+    order = [name for name in ("_position", "_label") if name in lines.columns]
+    # Rows that are not on a page follow the heading of the first volume, so that heading is sorted last.
+    ordered = (
+        lines.repartition(tasks, *by, "_page")
+        .withColumn("_sheet", F.explode_outer("_sheets"))
+        .where("_sheet IS NOT NULL")
+        .drop("_sheets")
+        .sortWithinPartitions(*by, "_page", "_sheet", F.col("volume").desc_nulls_last(), *order)
+        .drop(*order)
+    )
+    labels = [*volumes.columns, "_page", "_sheet"]
+    render = partial(_render, labels=labels)
+    manifest = StructType([*ordered.select(*volumes.columns).schema]).add("bytes", "long")
+    if not paged:
+        return ordered.mapInArrow(lambda batches: write(render(batches)), manifest)
+    pieces = ordered.mapInArrow(render, StructType([*ordered.select(*labels).schema, *StructType.fromDDL(_PIECE)]))
+    by_file = pieces.repartition(tasks, *by, "volume").sortWithinPartitions(*by, "volume", "_sheet", "_page", "_number")
+    return by_file.mapInArrow(write, manifest)
 
 
 def write_workbooks(
@@ -177,66 +245,35 @@ def write_workbooks(
 ) -> DataFrame:
     """Write ``<stem>.xlsx`` for each row of ``books``, from the grid rows that agree with it on ``by``.
 
-    Every workbook has all the sheets, with headings even where it has no rows. Rows beyond ``capacity``
-    continue in ``<stem>~part2.xlsx`` and so on; without ``split`` they raise :class:`SheetOverflowError`
-    before anything is written. Returns the manifest, which is also stored in the folder: the rows of
-    ``books`` with each ``volume`` (from 0) and ``file``.
+    Every workbook has all the sheets, with headings even where it has no rows. One with more rows than
+    ``capacity`` continues in ``<stem>~part2.xlsx`` and so on; without ``split`` it raises
+    :class:`SheetOverflowError` before anything is written. Returns the manifest, which is also stored in
+    the folder: the rows of ``books`` with each file's ``volume`` (from 0), ``file`` name and ``bytes``.
     """
     spark = books.sparkSession
-    bodies, overflow, all_rows = [], [], 0
+    page_bits = max(min(task_rows(spark), capacity) // _PAGES_PER_TASK, 1).bit_length() - 1
+    bodies, markers, all_rows = [], [], 0
     for grid in dict.fromkeys(sheet.grid for sheet in sheets):
+        shown = {number: F.lit(sheet.where) for number, sheet in enumerate(sheets) if sheet.grid is grid}
         n_rows, largest, key = (0, 0, {}) if grid.small else _count_rows(grid, by)
-        if largest <= capacity:
-            rows = grid.rows.withColumn("volume", F.lit(0))
-        elif split:
-            rows = _in_volumes(grid, by, capacity)
-            overflow.append(grid.rows.groupBy(*by).agg(quotient(F.count("*") - 1, capacity).alias("_last")))
-        else:
-            raise SheetOverflowError(
-                f"{key} has {largest:,} rows, but a sheet holds {capacity + 1:,} rows including its headings"
-            )
-        shown_on = [F.when(F.lit(sheet.where), number) for number, sheet in enumerate(sheets) if sheet.grid is grid]
-        all_rows += n_rows * len(shown_on)
+        all_rows += n_rows * len(shown)
+        if largest > capacity and not split:
+            raise SheetOverflowError(f"{key} has {largest:,} rows, but a sheet holds {capacity + 1:,} with its headings")
+        rows, keys = grid.rows, by
+        if largest > 2**page_bits:
+            rows, page_markers = _paginate(grid, by, shown, page_bits, capacity if largest > capacity else None)
+            keys = [*by, "_page"]
+            markers.append(page_markers)
         order = F.col(grid.order_by).alias("_label" if _is_text(grid, grid.order_by) else "_position")
-        bodies.append(rows.select(*by, "volume", order, F.array(*shown_on).alias("_sheets"), *_cell_arrays(grid)))
-
-    volumes = _volumes(books, by, overflow)
-    headings = volumes.select("*", F.posexplode(F.array(*map(_headings, sheets))).alias("_sheets", "_texts"))
-    tasks = max(spark.sparkContext.defaultParallelism if by else 1, all_rows // SHEET_CAPACITY + 1)
-    lines = stack_tables(headings.withColumn("_sheets", F.array("_sheets")), *bodies)
-    order = [name for name in ("_position", "_label") if name in lines.columns]
-    ordered = (
-        lines.repartition(tasks, *by, "volume")
-        .withColumn("_sheet", F.explode("_sheets"))
-        .where("_sheet IS NOT NULL")
-        .drop("_sheets")
-        .sortWithinPartitions(*by, "volume", "_sheet", F.col("file").isNull(), *order)
-    )
+        on_sheets = F.array(*(F.when(test, number) for number, test in shown.items())).alias("_sheets")
+        bodies.append(rows.select(*keys, order, on_sheets, *_cell_arrays(grid)))
 
     ship_package(spark)
-    sheet_names, book_columns = [sheet.name for sheet in sheets], volumes.columns
-    manifest = ordered.mapInArrow(
-        lambda batches: _write_files(batches, folder, sheet_names, book_columns), ordered.select(*book_columns).schema
-    )
-    return store(manifest.drop("stem"), folder, MANIFEST)
-
-
-def _headings(sheet: Sheet) -> Column:
-    return sheet.headings if isinstance(sheet.headings, Column) else F.lit(list(sheet.headings))
-
-
-def _volumes(books: DataFrame, by: Sequence[str], overflow: Sequence[DataFrame]) -> DataFrame:
-    """One row per file to write. ``overflow`` gives the ``_last`` volume that each oversize grid needs."""
-    if not overflow:
-        books = books.withColumn("_last", F.lit(0))
-    elif by:
-        books = books.join(stack_tables(*overflow).groupBy(*by).agg(F.max("_last").alias("_last")), list(by), "left")
-    else:
-        books = books.withColumn("_last", stack_tables(*overflow).agg(F.max("_last")).scalar())
-    volume = F.col("volume")
-    name = F.concat(F.concat_ws("~part", "stem", F.when(volume > 0, volume + 1)), F.lit(".xlsx"))
-    numbers = F.sequence(F.lit(0), F.coalesce("_last", F.lit(0)).cast("long"))
-    return books.withColumn("volume", F.explode(numbers)).withColumn("file", name).drop("_last")
+    volumes = _volumes(books, by, markers)
+    lines = stack_tables(_heading_rows(volumes, sheets), *markers, *bodies)
+    write = partial(_write_files, folder=folder, sheet_names=[sheet.name for sheet in sheets], book_columns=volumes.columns)
+    tasks = max(spark.sparkContext.defaultParallelism, all_rows // SHEET_CAPACITY) if by or markers else 1
+    return store(_encode(lines, by, volumes, write, tasks, paged=bool(markers)), folder, MANIFEST)
 
 
 def write_report_by(groups: DataFrame, key: str, sheets: Sequence[Sheet], folder: Folder, suffix: str = "") -> DataFrame:

@@ -1,12 +1,17 @@
-"""Encoding of one .xlsx file inside a Spark task. Cells are rendered a whole Arrow batch at a time."""
+"""Encoding of .xlsx files inside Spark tasks.
+
+Rows are rendered a whole Arrow batch at a time and compressed in pieces. The pieces can be joined as they
+are, so that several tasks can share the work of one large sheet.
+"""
 
 from __future__ import annotations
 
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Sequence
-from itertools import chain, islice
+from typing import NamedTuple
 from xml.sax.saxutils import quoteattr
 
 import numpy as np
@@ -23,8 +28,22 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _SPECIAL = "[&<>\\x00-\\x08\\x0b-\\x1f\ufffe\uffff]"
 _NEEDS_ESCAPE = re.compile(f"{_SPECIAL}|_(?=x[0-9a-fA-F]{{4}})")
 
-# A sheet that arrives in this many batches may pass 2 GiB, which its zip entry has to announce up front.
-_LARGE_SHEET_BATCHES = 4
+# The empty block that ends a deflate stream, and the size from which a zip entry needs its long header.
+_END_OF_STREAM = b"\x03\x00"
+_LARGE_PART_BYTES = 2**31 - 1
+
+
+class Piece(NamedTuple):
+    """A compressed stretch of XML, with the checksum and the size of the original."""
+
+    data: bytes
+    crc: int
+    size: int
+
+
+def compress(xml: bytes) -> Piece:
+    deflate = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
+    return Piece(deflate.compress(xml) + deflate.flush(zlib.Z_SYNC_FLUSH), zlib.crc32(xml), len(xml))
 
 
 def _column_letters(index: int) -> str:
@@ -50,7 +69,7 @@ def _filled(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def render_rows(row_numbers: np.ndarray, texts: pa.ListArray, numbers: pa.ListArray) -> pa.StringArray:
-    """The XML of sheet rows. A cell's value is at its column's place in either ``texts`` or ``numbers``."""
+    """The XML of each row, or nothing for a blank one. A cell is at its column's place in one of the two lists."""
     text_rows, text_columns, words = _filled(texts)
     number_rows, number_columns, figures = _filled(numbers)
     special = pc.match_substring_regex(words, f"{_SPECIAL}|_x")
@@ -70,7 +89,8 @@ def render_rows(row_numbers: np.ndarray, texts: pa.ListArray, numbers: pa.ListAr
     openings = pa.array([f'<c r="{_column_letters(index)}' for index in range(width)])
     cells = _concat(openings.take(columns[order]), labels.take(rows[order]), bodies.take(order))
     offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=len(labels)))).astype(np.int32)
-    return _concat('<row r="', labels, '">', pc.binary_join(pa.ListArray.from_arrays(offsets, cells), ""), "</row>")
+    filled = _concat('<row r="', labels, '">', pc.binary_join(pa.ListArray.from_arrays(offsets, cells), ""), "</row>")
+    return pc.if_else(np.diff(offsets) > 0, filled, "")
 
 
 def _index_parts(sheet_names: Sequence[str]) -> dict[str, str]:
@@ -100,19 +120,31 @@ def _index_parts(sheet_names: Sequence[str]) -> dict[str, str]:
     }
 
 
-def pack_workbook(sheet_names: Sequence[str], sheets: Iterable[Iterable[bytes]]) -> bytes:
-    """A workbook from each sheet's batches of rendered rows. The same rows always give the same bytes."""
+def _joined_crc(pieces: Iterable[Piece]) -> int:
+    """A checksum is linear: that of two texts is the first's, run on over zeros, added to the second's."""
+    crc, ones = 0, 0xFFFFFFFF
+    for piece in pieces:
+        crc = zlib.crc32(bytes(piece.size), crc ^ ones) ^ ones ^ piece.crc
+    return crc
+
+
+def pack_workbook(sheet_names: Sequence[str], sheets: Iterable[Iterable[Piece]]) -> bytes:
+    """A workbook from each sheet's compressed rows, in order."""
+    opening = compress(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+    closing = compress(b"</sheetData></worksheet>")
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+    with zipfile.ZipFile(content, "w") as archive:
         for name, xml in _index_parts(sheet_names).items():
-            with archive.open(name, "w") as part:
-                part.write((_PROLOG + xml).encode())
-        for number, batches in enumerate(map(iter, sheets), start=1):
-            first = list(islice(batches, _LARGE_SHEET_BATCHES))
-            large = len(first) == _LARGE_SHEET_BATCHES
-            with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=large) as part:
-                part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for rows in chain(first, batches):
-                    part.write(rows)
-                part.write(b"</sheetData></worksheet>")
+            archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml, zipfile.ZIP_DEFLATED)
+        for number, rows in enumerate(sheets, start=1):
+            entry, pieces = zipfile.ZipInfo(f"xl/worksheets/sheet{number}.xml"), [opening, *rows, closing]
+            size = sum(piece.size for piece in pieces)
+            large = size > _LARGE_PART_BYTES
+            with archive.open(entry, "w", force_zip64=large) as part:
+                part.writelines([*(piece.data for piece in pieces), _END_OF_STREAM])
+            # The archive took the bytes as they were. Now its headers are told that they are compressed.
+            entry.compress_type, entry.CRC, entry.file_size = zipfile.ZIP_DEFLATED, _joined_crc(pieces), size
+            content.seek(entry.header_offset)
+            content.write(entry.FileHeader(large))
+            content.seek(0, io.SEEK_END)
     return content.getvalue()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ MISSING_MARKS = frozenset({
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 })
 
-_BYTES_PER_TASK = 32 * 1024 * 1024
+# The paths that Spark's file sources may leave out.
+_HIDDEN = r"(?:^|/)[_.]|\._COPYING_(?:/|$)"
 
 
 def directly_in(folder: str | None, ending: str) -> Column:
@@ -47,22 +49,31 @@ def _with_content(listing: DataFrame, folder: Folder) -> DataFrame:
     return listing.mapInArrow(fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
-def read_files(spark: SparkSession, location: Location, pattern: str = ".*") -> DataFrame:
-    """Every file below a folder whose ``path``, relative to it, matches the regular expression.
+def read_files(spark: SparkSession, location: Location, names: str = "*") -> DataFrame:
+    """Every file below a folder whose name matches the wildcards in ``names``, with ``path`` relative to it.
 
-    Spark's own binary source silently skips empty files and names that start with '_' or '.'. An inbox
-    has to account for those as well.
+    Spark's binary source silently skips empty files and names that start with '_' or '.'. An inbox has
+    to account for those as well, so they are listed and read separately.
     """
     folder = Folder.at(spark, location)
     if not folder.has():
         raise FileNotFoundError(f"There is no folder {folder.uri}")
-    found = {path: info for path, info in folder.files(recursive=True).items() if re.fullmatch(pattern, path, re.DOTALL)}
-    listing = spark.createDataFrame(pa.table({
-        "path": pa.array(list(found), pa.string()),
-        "modified_at": pa.array([info.mtime for info in found.values()], pa.timestamp("us", "UTC")),
-    }))
-    tasks = max(spark.sparkContext.defaultParallelism, sum(info.size for info in found.values()) // _BYTES_PER_TASK)
-    return _with_content(listing.repartition(tasks, "path"), folder)
+    relative = F.regexp_replace("path", rf"\A[^:]+:(?://[^/]*)?\Q{folder.path}/\E", "")
+    plain = (
+        spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+        .where("length > 0")
+        .select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+        .where(~F.col("path").rlike(_HIDDEN))
+    )
+    skipped = {
+        path: info.mtime
+        for path, info in folder.files(recursive=True).items()
+        if fnmatchcase(info.base_name, names) and (info.size == 0 or re.search(_HIDDEN, path))
+    }
+    if not skipped:
+        return plain
+    listing = pa.table({"path": list(skipped), "modified_at": pa.array(skipped.values(), pa.timestamp("us", "UTC"))})
+    return plain.unionByName(_with_content(spark.createDataFrame(listing), folder))
 
 
 def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import islice
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from padron.folders import Folder
+from padron.functions.numbers import quotient_up, total
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
-from padron.session import share_out, ship_package
+from padron.session import share_out, ship_package, task_rows
 from padron.sources.files import MISSING_MARKS, directly_in, source_name
-from padron.sources.xlsx import Workbook
+from padron.sources.xlsx import SheetCells, Workbook
 
 ENDING = ".xlsx"
 
@@ -30,10 +31,19 @@ _PAGE = pa.schema([
     ("rows", pa.list_(pa.list_(pa.string()))),
 ])
 _PAGE_CELLS = 8_192
-_PAGES_PER_BATCH = 64
+_PAGES_PER_BATCH = 16
+_STORED_BYTES_PER_ROW = 32
 
 
-def _pages(path: str, content: bytes, sheet: str | None, first: int, with_rows: bool) -> Iterator[dict]:
+def _sheet_pages(path: str, number: int, name: str, cells: SheetCells, with_rows: bool = True) -> Iterator[dict]:
+    about = {"path": path, "sheet_no": number, "sheet": name, "header": cells.row(0), "n_rows": len(cells.lines)}
+    wanted, step = cells.lines if with_rows else (), _PAGE_CELLS // (cells.width + 1) + 1
+    for start in range(0, max(len(wanted), 1), step):
+        rows = [cells.row(line, MISSING_MARKS) for line in wanted[start:start + step]]
+        yield {**about, "first_pos": cells.lines.start - 1 + start, "rows": rows}
+
+
+def _file_pages(path: str, content: bytes, sheet: str | None, first: int, with_rows: bool) -> Iterator[dict]:
     try:
         book = Workbook(content)
         chosen = [
@@ -48,32 +58,20 @@ def _pages(path: str, content: bytes, sheet: str | None, first: int, with_rows:
         yield {"path": path, "error": f"{type(error).__name__}: {error}", "first_pos": 0}
         return
     for number, name, cells in chosen:
-        n_rows = max(cells.height - 1, 0)
-        about = {"path": path, "sheet_no": number, "sheet": name, "header": cells.row(0), "n_rows": n_rows}
-        wanted = n_rows if with_rows else 0
-        step = _PAGE_CELLS // (cells.width + 1) + 1
-        for start in range(0, max(wanted, 1), step):
-            rows = [cells.row(pos + 1, MISSING_MARKS) for pos in range(start, min(start + step, wanted))]
-            yield {**about, "first_pos": start, "rows": rows}
+        yield from _sheet_pages(path, number, name, cells, with_rows)
 
 
-def _decode(
-    files: DataFrame, fetch: Callable[[Any], bytes], sheet: str | None = None, first: int = 1, with_rows: bool = True
-) -> DataFrame:
-    """Decode a table of two columns: a file's label, and what ``fetch`` turns into its bytes."""
+def _decode(files: DataFrame, pages_of: Callable[..., Iterator[dict]]) -> DataFrame:
+    """The pages that ``pages_of`` makes of the values in each row."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (
-            page
-            for batch in batches
-            for label, file in zip(*batch.columns)
-            for page in _pages(label.as_py(), fetch(file.as_py()), sheet, first, with_rows)
-        )
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        pages = (page for row in rows for page in pages_of(*(value.as_py() for value in row)))
         while pending := list(islice(pages, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(pending, _PAGE)
 
     ship_package(files.sparkSession)
-    return share_out(files).mapInArrow(decode, from_arrow_schema(_PAGE))
+    return files.mapInArrow(decode, from_arrow_schema(_PAGE))
 
 
 def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, with_rows: bool = True) -> DataFrame:
@@ -83,7 +81,8 @@ def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, wi
     headings cross into the JVM and are matched once per page. Every sheet has a page at ``first_pos`` 0.
     A file that cannot be read has only that page, with an ``error``, and does not stop the others.
     """
-    return _decode(files.select("path", "content"), bytes, sheet, first, with_rows)
+    pages_of = partial(_file_pages, sheet=sheet, first=first, with_rows=with_rows)
+    return _decode(share_out(files.select("path", "content")), pages_of)
 
 
 def intact(pages: DataFrame) -> DataFrame:
@@ -93,9 +92,23 @@ def intact(pages: DataFrame) -> DataFrame:
 
 
 def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
-    """The pages of the first sheets of the workbooks that a manifest lists, each under its ``key``."""
-    pages = _decode(manifest.select(F.col(key).alias("path"), "file"), folder.read)
-    return intact(pages).withColumnRenamed("path", key)
+    """The ``row_pos`` and ``cells`` in the single-sheet workbooks that a manifest lists, each under its ``key``.
+
+    Several tasks share a large file. These files were just written, so damage is an error.
+    """
+
+    def share_pages(label: str, file: str, share: int, shares: int) -> Iterator[dict]:
+        book = Workbook(folder.read(file))
+        (name,) = book.sheets
+        return _sheet_pages(label, 0, name, book.read(name, share / shares, (share + 1) / shares))
+
+    spark = manifest.sparkSession
+    share_bytes = task_rows(spark) * _STORED_BYTES_PER_ROW
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.agg(total("bytes")).first()[0] // share_bytes)
+    shares = quotient_up(F.col("bytes"), share_bytes)
+    work = manifest.select(key, "file", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), shares.alias("shares"))
+    pages = _decode(work.repartition(tasks, "file", "share"), share_pages)
+    return page_rows(pages.withColumnRenamed("path", key), key)
 
 
 def workbook_files(files: DataFrame, folder: str | None = None) -> DataFrame:

@@ -9,13 +9,15 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import chain, repeat
+from itertools import repeat
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 _CHUNK_BYTES = 16_384
+_UP_TO_LAST_ITEM = re.compile(rb".*</(?:\w+:)?(?:row|si)>", re.DOTALL)
 
 # How the format spells a character that XML cannot hold. Halves of surrogate pairs are no characters.
 _ESCAPE = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
@@ -23,10 +25,10 @@ _ESCAPE = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 @dataclass(frozen=True)
 class SheetCells:
-    """The stored values of a sheet by row and column, both from 0, and the extent that they fill."""
+    """The stored values of a sheet by row and column, both from 0. ``lines`` are the rows below the header."""
 
     values: dict[int, dict[int, str | None]]
-    height: int
+    lines: range
     width: int
 
     def row(self, number: int, missing: frozenset[str] = frozenset()) -> list[str | None]:
@@ -54,6 +56,17 @@ def _rich_text(item: ElementTree.Element, space: str) -> str:
     return _unescape(text)
 
 
+def _whole_items(stream: BinaryIO) -> Iterator[bytes]:
+    """The stream in chunks that never end inside a row or a shared string."""
+    pending = []
+    while chunk := stream.read(_CHUNK_BYTES):
+        if whole := _UP_TO_LAST_ITEM.match(chunk):
+            yield b"".join([*pending, whole[0]])
+            pending, chunk = [], chunk[whole.end():]
+        pending.append(chunk)
+    yield b"".join(pending)
+
+
 class Workbook:
     """A workbook whose sheets are decoded on demand. Any method may raise on a damaged file."""
 
@@ -82,27 +95,31 @@ class Workbook:
             for link in links
         }
 
-    def _stream(self, part: str, parent_path: str) -> Iterator[tuple[ElementTree.Element, str]]:
-        """Each child of one element of a part, with its namespace, without holding the part's whole tree."""
+    def _stream(self, part: str, parent_path: str, start: float = 0) -> Iterator[tuple[ElementTree.Element, str, float]]:
+        """Each child of one element of a part, with its namespace and about how far into the part it lies.
+
+        The part's whole tree is never held. Most children that lie before ``start`` are not even parsed.
+        """
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
+        size, offset = self._archive.getinfo(part).file_size, 0
         with self._archive.open(part) as stream:
-            for chunk in chain(iter(lambda: stream.read(_CHUNK_BYTES), b""), [b""]):
-                if chunk:
-                    parser.feed(chunk)
-                else:
-                    parser.close()
+            for chunk in _whole_items(stream):
+                place, offset = offset / size, offset + len(chunk)
+                if 0 < place < start and offset < size:
+                    continue
+                parser.feed(chunk)
                 if (parent := document.find(parent_path)) is not None:
-                    # Until the part ends, the last child may still be incomplete.
-                    children = parent[:-1] if chunk else parent[:]
-                    del parent[:len(children)]
-                    yield from zip(children, repeat(parent.tag[:parent.tag.find("}") + 1]))
+                    children = parent[:]
+                    del parent[:]
+                    yield from zip(children, repeat(parent.tag[:parent.tag.find("}") + 1]), repeat(place))
+        parser.close()
 
     @cached_property
     def _shared_strings(self) -> list[str]:
         parts = [part for kind, part in self._parts.values() if kind == "sharedStrings"]
-        return [_rich_text(item, space) for part in parts for item, space in self._stream(part, "{*}sst")]
+        return [_rich_text(item, space) for part in parts for item, space, _ in self._stream(part, "{*}sst")]
 
     def _stored_cells(self, row: ElementTree.Element, space: str) -> dict[int, str | None]:
         """The cells of a row that store something. An error counts as stored, but has no value."""
@@ -123,14 +140,21 @@ class Workbook:
                 cells[column] = value
         return cells
 
-    def read(self, sheet: str) -> SheetCells:
-        values, number = {}, -1
-        for row, space in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData"):
+    def read(self, sheet: str, start: float = 0, stop: float = 1) -> SheetCells:
+        """The sheet, or the share of it between two fractions of its stored size.
+
+        Like a split of a text file, a share runs from its first filled row up to that of the next share.
+        """
+        values, number, end = {}, -1, None
+        for row, space, place in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData", start):
             number = int(row.get("r", number + 2)) - 1
-            if cells := self._stored_cells(row, space):
+            if place >= start and (cells := self._stored_cells(row, space)):
+                if place >= stop:
+                    end = number
+                    break
                 values.setdefault(number, {}).update(cells)
-        height = max(values, default=-1) + 1
+        end = max(values, default=-1) + 1 if end is None else end
         width = max(map(max, values.values()), default=-1) + 1
-        if height > MAX_ROWS or width > MAX_COLUMNS:
+        if end > MAX_ROWS or width > MAX_COLUMNS:
             raise ValueError(f"sheet {sheet!r} has cells outside the range of a sheet")
-        return SheetCells(values, height, width)
+        return SheetCells(values, range(min(values, default=end) if start else 1, end), width)

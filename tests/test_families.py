@@ -5,7 +5,6 @@ from collections import Counter
 
 import pytest
 
-from padron.operators import runs
 from padron.rolls import queries as rolls
 from padron.rolls import sql
 from padron.rolls.families import Rolls, child_spans, label_families
@@ -69,8 +68,7 @@ def test_labels_do_not_depend_on_where_blocks_end(as_if_huge, task_rows):
     assert dict(labels.select("row_pos", "family").collect()) == {row["row_pos"]: row["expected"] for row in LABELLED}
 
 
-def test_runs_are_followed_through_several_levels_of_blocks(as_if_huge, tmp_path, monkeypatch):
-    monkeypatch.setattr(runs, "_FAN_IN", 6)
+def test_runs_are_followed_through_several_levels_of_blocks(as_if_huge, tmp_path):
     session = as_if_huge(task_rows=4)
     write_tables(tmp_path, roll_lines=roll(random.Random(0), "norte", 600, stay=0.997, gaps=False))
     expected = run_sql(tmp_path, sql.CHILD_SPANS_SQL)

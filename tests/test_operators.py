@@ -1,20 +1,18 @@
 """The shared operators against brute force, on groups far larger than a task may hold."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from padron.operators.graphs import connected_components
 from padron.operators.joins import attach, hot_keys
 from padron.operators.ordered import Blocks, at, rank_values
-from padron.operators.runs import first_reaching
+from padron.operators.runs import find_run_ends, mark_runs
 from padron.operators.spelling import one_edit_patterns
 from padron.operators.tables import add_tables
 from tests.support import components_of, one_edit_apart
@@ -24,12 +22,35 @@ def table(session, **columns):
     return session.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([0.0, 1.0, 2.0, 3.0, np.inf]), max_size=40), st.integers(0, 4))
-def test_the_search_finds_the_first_level_that_reaches_the_limit(levels, limit):
-    starts = np.arange(len(levels) + 1)
-    expected = [next((n for n in range(start, len(levels)) if levels[n] >= limit), len(levels)) for start in starts]
-    assert first_reaching(np.array(levels), starts, np.full(len(starts), limit)).tolist() == expected
+@pytest.mark.parametrize("task_rows", [11, 700, 100_000])
+def test_runs_end_where_a_search_line_by_line_ends(as_if_huge, task_rows):
+    rng = random.Random(0)
+    shapes = {
+        "random": [rng.choice([*range(30), math.inf]) for _ in range(1500)],
+        "falling": range(1500, 0, -1),
+        "valley": [abs(n - 800) for n in range(1500)],
+        "wandering": accumulate(rng.randint(-3, 3) for _ in range(1500)),
+        "lone": [],
+    }
+    rows, ends, covered = [], {}, set()
+    for source, shape in shapes.items():
+        levels = [*map(float, shape), math.inf]
+        for n, level in enumerate(levels):
+            limit = level + rng.randrange(3) if level < math.inf and rng.random() < 0.3 else None
+            rows.append((source, n * 2, level, limit))
+            if limit is not None:
+                end = next(later for later in range(n + 1, len(levels)) if levels[later] >= limit)
+                ends[source, n] = end, end * 2
+                covered.update((source, inside) for inside in range(n + 1, end + 1))
+
+    lines = table(as_if_huge(task_rows), **dict(zip(("source", "row_pos", "level", "limit"), zip(*rows))))
+    blocks = Blocks.measure(lines)
+    numbered = lines.withColumns({"line_no": F.expr("row_pos div 2"), "opens": F.col("limit").isNotNull()})
+    placed = blocks.with_neighbours(numbered, ["level"], [1])
+    found = find_run_ends(placed, blocks, "opens").collect()
+    assert {(row.source, row.line_no): (row.end_line, row.end_pos) for row in found} == ends
+    marked = mark_runs(placed, blocks).collect()
+    assert len(marked) == len(rows) and {(row.source, row.line_no) for row in marked if row.in_run} == covered
 
 
 def test_lines_are_numbered_and_meet_their_neighbours_across_any_gaps(as_if_huge):

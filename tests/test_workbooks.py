@@ -107,7 +107,8 @@ def test_the_first_heading_style_wins_and_the_leftmost_heading_counts(spark, tmp
     assert [row["path"] for row in stored(spark, tmp_path / "out", "rejected_files")] == ["parcels/mixed.xlsx"]
 
 
-def test_exported_cells_come_back_unchanged(spark, awkward, tmp_path):
+@pytest.mark.parametrize("task_rows", [40, 100_000])
+def test_exported_cells_come_back_unchanged(as_if_huge, awkward, tmp_path, task_rows):
     texts = [" a ", "a\r\nb\r", "\t", "<b>&amp;]]>\"'", "\x00\x0b\x1f￿", "_x0041_", "_x005F_x0041_x0041_", "_x0041\x01", "é😀", "007", "n" * 40_000]
     returns = [
         *read_rows(awkward, "farm_returns"),
@@ -123,7 +124,7 @@ def test_exported_cells_come_back_unchanged(spark, awkward, tmp_path):
             expected.append({"source": source, "line_no": line_no, **cells})
 
     data = write_tables(tmp_path / "in", farm_returns=returns)
-    assert_same_rows(inbox.workbook_export_roundtrip(spark, data, tmp_path / "out"), expected)
+    assert_same_rows(inbox.workbook_export_roundtrip(as_if_huge(task_rows), data, tmp_path / "out"), expected)
     names = workbook_names(tmp_path / "out")
     assert len({name.lower() for name in names}) == len({row["source"] for row in returns})
     assert {"Ñandú.xlsx", "_Oeste [50%].xlsx", "En blanco.xlsx"} < names and "con.xlsx" not in names
@@ -144,8 +145,19 @@ def test_a_source_larger_than_a_sheet_continues_in_further_files(numbers, tmp_pa
     manifest = write_workbooks(books, ["book"], sheets, Folder.at(numbers.sparkSession, tmp_path), capacity=10)
     files = [row.file for row in sorted(manifest.collect())]
     assert files == ["big.xlsx", "big~part2.xlsx", "big~part3.xlsx", "small.xlsx"]
-    for file, expected in zip(files, (range(10), range(10, 20), range(20, 25), [25])):
-        assert read_workbook(tmp_path / file) == {"all": [["n"], *([n * 1000] for n in expected)], "none": [["n"]]}
+    books = [read_workbook(tmp_path / file) for file in files]
+    assert all(book["all"][:1] == book["none"] == [["n"]] and 1 < len(book["all"]) <= 11 for book in books)
+    assert [row for book in books for row in book["all"][1:]] == [[n * 1000] for n in range(26)]
+    assert books[-1]["all"][1:] == [[25_000]]
+
+
+def test_a_source_that_just_fills_a_sheet_stays_in_one_file(numbers, tmp_path):
+    grid = Grid(numbers, ["n"], "n")
+    sheets = [Sheet("all", ["n"], grid), Sheet("some", ["n"], grid, F.col("n") % 3000 == 0)]
+    books = name_files(numbers.select("book").distinct(), "book")
+    write_workbooks(books, ["book"], sheets, Folder.at(numbers.sparkSession, tmp_path), capacity=25)
+    expected = {name: [["n"], *([n] for n in range(0, 25_000, step))] for name, step in (("all", 1000), ("some", 3000))}
+    assert workbook_names(tmp_path) == {"big.xlsx", "small.xlsx"} and read_workbook(tmp_path / "big.xlsx") == expected
 
 
 def test_a_single_report_sorted_by_text_continues_in_order(numbers, tmp_path):
@@ -153,7 +165,7 @@ def test_a_single_report_sorted_by_text_continues_in_order(numbers, tmp_path):
     sheet = Sheet("all", ["letter"], Grid(numbers, ["letter"], "letter"))
     write_workbooks(single_group(session).withColumn("stem", F.lit("r")), [], [sheet], Folder.at(session, tmp_path), capacity=20)
     letters = ["".join(row[0] for row in read_workbook(tmp_path / file)["all"][1:]) for file in ("r.xlsx", "r~part2.xlsx")]
-    assert letters == ["abcdefghijklmnopqrst", "uvwxyz"]
+    assert "".join(letters) == "abcdefghijklmnopqrstuvwxyz" and max(map(len, letters)) <= 20
 
 
 def test_a_source_that_must_stay_whole_is_refused_before_anything_is_written(spark, tmp_path):
