@@ -37,13 +37,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("input", help="the folder with the tables or the raw files")
-        command.add_argument("--output", dest="output_dir", metavar="DIR", help="where to keep the result and workbooks")
+        command.add_argument("--output", dest="output_dir", metavar="DIR", help="where to keep what the job makes")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         for option in inspect.signature(job).parameters.values():
-            if isinstance(option.default, int | str):
-                command.add_argument(f"--{option.name}", type=type(option.default), default=option.default)
-            elif isinstance(option.default, tuple):
-                command.add_argument(f"--{option.name}", type=type(option.default[0]), nargs="+", default=option.default)
+            flag, default = f"--{option.name}", option.default
+            if isinstance(default, int | str):
+                command.add_argument(flag, type=type(default), default=default)
+            elif isinstance(default, tuple):
+                command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
     return parser
 
 
@@ -53,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("padron").setLevel(logging.INFO)
     spark = build_session()
     accepted = inspect.signature(arguments.job).parameters
-    result = arguments.job(spark, arguments.input, **{name: value for name, value in vars(arguments).items() if name in accepted})
+    options = {name: value for name, value in vars(arguments).items() if name in accepted}
+    result = arguments.job(spark, arguments.input, **options)
     if arguments.output_dir:
         result = store(result, Folder.at(spark, arguments.output_dir), "result")
     result.show(arguments.show, truncate=40)

@@ -97,50 +97,61 @@ def area_quantiles(counted: DataFrame, percents: Sequence[int] = PERCENTS, accur
     return sketched.select("source", "farms", by_percent).select("source", "percent", "farms", "area")
 
 
-def allocate_incomplete(farms: DataFrame, iterations: int = 50, sizes: SizeScheme = FARM_SIZES) -> DataFrame:
-    """Each district's table of size class by tenure, including the farms for which only one of the two is known.
-
-    This is expectation-maximisation for a partly classified table. It needs only a district's few dozen
-    counts, so all iterations run within one row per district, after a single pass over the farms.
-    """
-    tenure_nos, counts = range(1, len(TENURES) + 1), F.col("counts")
-
-    def improve(table: Column, _: Column) -> Column:
-        def per_farm(partly_known: Column, estimates: Iterable[Column]) -> Column:
-            return F.when(partly_known > 0, partly_known / reduce(add, estimates)).otherwise(0.0)
-
-        def new_row(row: Column, seen: Column, by_tenure: Column) -> Column:
-            by_class = per_farm(seen[0], (row[n - 1] for n in tenure_nos))
-            return F.array(*(seen[n] + row[n - 1] * (by_class + by_tenure[n - 1]) for n in tenure_nos))
-
-        def new_table(by_tenure: Column) -> Column:
-            return F.transform(table, lambda row, place: new_row(row, counts[place + 1], by_tenure))
-
-        by_tenure = F.transform(table[0], lambda _, j: per_farm(counts[0][j + 1], (table[n - 1][j] for n in sizes.numbers)))
-        # Passing the tenures' factors through an array works them out once, and not again for every class.
-        return F.transform(F.array(by_tenure), new_table)[0]
-
-    # Row 0 and column 0 of the counts are for farms of unknown class and of unknown tenure.
+def _partial_counts(farms: DataFrame, sizes: SizeScheme) -> DataFrame:
+    """Each district's farms as a table of ``counts`` by class and tenure, with row 0 and column 0 for unknown."""
     classed = farms.where("holder IS NOT NULL").select(
         "source",
         F.coalesce(sizes.classify(F.col("area")), F.lit(0)).alias("class_no"),
         F.array_position(F.lit(list(TENURES)), F.col("tenure")).alias("tenure_no"),
     )
     no_farms = F.array_repeat(F.lit(0), len(TENURES) + 1)
-    districts = (
+    table = F.transform(F.lit([0, *sizes.numbers]), lambda n: F.coalesce(F.try_element_at("rows", n), no_farms))
+    return (
         classed.groupBy("source", "class_no")
-        .agg(F.array(*(F.count_if(F.col("tenure_no") == n) for n in (0, *tenure_nos))).alias("row"))
+        .agg(F.array(*(F.count_if(F.col("tenure_no") == n) for n in range(len(TENURES) + 1))).alias("row"))
         .where("class_no > 0 OR array_max(slice(row, 2, size(row))) > 0")
         .repartition(farms.sparkSession.sparkContext.defaultParallelism, "source")
         .groupBy("source")
         .agg(F.map_from_entries(F.collect_list(F.struct("class_no", "row"))).alias("rows"))
-        .withColumn("counts", F.transform(F.lit([0, *sizes.numbers]), lambda n: F.coalesce(F.try_element_at("rows", n), no_farms)))
+        .select("source", table.alias("counts"))
     )
+
+
+def _reallocate(table: Column, counts: Column, n_classes: int) -> Column:
+    """The next table of estimates: partly known farms are split in proportion to the present ones."""
+    tenures = range(len(TENURES))
+
+    def per_farm(partly_known: Column, estimates: Iterable[Column]) -> Column:
+        return F.when(partly_known > 0, partly_known / reduce(add, estimates)).otherwise(0.0)
+
+    def tenure_factor(_: Column, j: Column) -> Column:
+        return per_farm(counts[0][j + 1], (table[i][j] for i in range(n_classes)))
+
+    def new_row(row: Column, seen: Column, by_tenure: Column) -> Column:
+        by_class = per_farm(seen[0], (row[j] for j in tenures))
+        return F.array(*(seen[j + 1] + row[j] * (by_class + by_tenure[j]) for j in tenures))
+
+    def new_table(by_tenure: Column) -> Column:
+        return F.transform(table, lambda row, i: new_row(row, counts[i + 1], by_tenure))
+
+    # Passing the tenures' factors through an array works them out once, and not again for every class.
+    return F.transform(F.array(F.transform(table[0], tenure_factor)), new_table)[0]
+
+
+def allocate_incomplete(farms: DataFrame, iterations: int = 50, sizes: SizeScheme = FARM_SIZES) -> DataFrame:
+    """Each district's table of size class by tenure, including the farms for which only one of the two is known.
+
+    This is expectation-maximisation for a partly classified table. It needs only a district's few dozen
+    counts, so all iterations run within one row per district, after a single pass over the farms.
+    """
+    counts = F.col("counts")
     uniform = F.array_repeat(F.array_repeat(F.lit(1.0), len(TENURES)), len(sizes.numbers))
-    fitted = F.aggregate(F.array_repeat(F.lit(0), iterations), uniform, improve)
+    steps = F.array_repeat(F.lit(0), iterations)
+    fitted = F.aggregate(steps, uniform, lambda table, _: _reallocate(table, counts, len(sizes.numbers)))
     class_no, tenure_no = F.col("i") + 1, F.col("j") + 1
     return (
-        districts.select("source", "counts", F.posexplode(fitted).alias("i", "row"))
+        _partial_counts(farms, sizes)
+        .select("source", "counts", F.posexplode(fitted).alias("i", "row"))
         .select("source", "counts", "i", F.posexplode("row").alias("j", "estimate"))
         .select(
             "source",

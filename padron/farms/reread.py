@@ -27,7 +27,9 @@ def _columns(files: DataFrame, sheet: str, places: dict[str, Column | int]) -> D
     return page_rows(pages, "path", "places").select(F.col("path").alias("source"), *cells)
 
 
-def summary_from_workbooks(district_files: DataFrame, funnel_files: DataFrame, sizes: SizeScheme = FARM_SIZES) -> DataFrame:
+def summary_from_workbooks(
+    district_files: DataFrame, funnel_files: DataFrame, sizes: SizeScheme = FARM_SIZES
+) -> DataFrame:
     """Rows that the regional report can add up, from workbooks of either layout.
 
     Farms, land and crops come from the district workbooks. Those do not split land by tenure, so that

@@ -16,7 +16,8 @@ POPULATIONS = "(VALUES (4), (5)) populations(population)"
 CLASS_LABEL = """(['Hasta 10', '11 a 100', '101 a 200', '201 a 300', '301 a 500', '501 a 1000', '1001 a 1250',
     '1250 a 2500', 'más de 2500'][class_no] || ' hectáreas')"""
 BY_TENURE = each(
-    "count(*) FILTER (lower(tenure) = '{0}') AS farms_{0}, coalesce(sum(area) FILTER (lower(tenure) = '{0}'), 0) AS area_{0}",
+    "count(*) FILTER (lower(tenure) = '{0}') AS farms_{0}, "
+    "coalesce(sum(area) FILTER (lower(tenure) = '{0}'), 0) AS area_{0}",
     "amp",
 )
 
@@ -66,7 +67,8 @@ FROM ({NORMALIZED_FARMS_SQL})"""
 
 FUNNEL_COUNTS_SQL = f"""
 WITH steps(step, sheet, description) AS (VALUES
-    (0, '0_tabla_original', 'Tabla original, con todas las EAPs incluyendo las que no tienen tipo de tenencia y extensión'),
+    (0, '0_tabla_original',
+        'Tabla original, con todas las EAPs incluyendo las que no tienen tipo de tenencia y extensión'),
     (1, '1_filtro_titular_(nonulo)', 'Tabla con EAPs con titular no nulo'),
     (2, '2_filtro_extension_(nonulo)', 'Tabla con extension no nula'),
     (3, '3_filtro_tipo_(nonulos)', 'Tabla con EAPs con tipo de tenencia no nulo'),
@@ -115,7 +117,8 @@ SELECT source, row_pos, CASE
         WHEN hectares < 0 THEN 'negative_area' END AS reason,
     CASE {each("WHEN {0} = '?' THEN '{0}'", _FIGURES, " ")} END AS field
 FROM farm_returns
-LEFT JOIN (SELECT source, row_pos, tenure AS code, area AS hectares FROM ({NORMALIZED_FARMS_SQL})) USING (source, row_pos)
+LEFT JOIN (SELECT source, row_pos, tenure AS code, area AS hectares FROM ({NORMALIZED_FARMS_SQL}))
+    USING (source, row_pos)
 WHERE reason IS NOT NULL"""
 
 _RAW_AREAS = "(SELECT source, row_pos, area AS raw_area, unit AS raw_unit FROM farm_returns)"
@@ -164,7 +167,8 @@ WITH judged AS (
     CROSS JOIN (VALUES (false), (true)) a(with_alfalfa) CROSS JOIN (VALUES ('A'), ('M'), ('P')) t(tenure)
     LEFT JOIN ({COUNTED_FARMS_SQL}) USING (tenure))
 SELECT grain_min, barley_min, with_alfalfa, tenure, count(*) FILTER (cultivated) AS farms,
-    coalesce(sum(area) FILTER (cultivated), 0) AS area, count(*) FILTER (cultivated) / nullif(count(row_pos), 0) AS share
+    coalesce(sum(area) FILTER (cultivated), 0) AS area,
+    count(*) FILTER (cultivated) / nullif(count(row_pos), 0) AS share
 FROM judged GROUP BY ALL"""
 
 MECHANIZATION_CUBE_SQL = f"""
@@ -190,11 +194,13 @@ QUALIFY delivery_id = first(delivery_id) OVER (PARTITION BY source ORDER BY save
 
 UPDATED_RETURNS_SQL = f"""
 SELECT source, row_pos, delivery_id, {_CELLS} FROM ({CURRENT_DELIVERIES_SQL})
-UNION ALL SELECT source, row_pos, NULL, {_CELLS} FROM farm_returns WHERE source NOT IN (SELECT source FROM farm_deliveries)"""
+UNION ALL SELECT source, row_pos, NULL, {_CELLS} FROM farm_returns
+    WHERE source NOT IN (SELECT source FROM farm_deliveries)"""
 
 REFRESHED_REPORT_SQL = f"""
 SELECT now.*, earlier.farms AS farms_before, earlier.area AS area_before
-FROM ({regional(counted(normalized(f"({UPDATED_RETURNS_SQL})")))}) now JOIN ({REGIONAL_REPORT_SQL}) earlier USING (class_no)"""
+FROM ({regional(counted(normalized(f"({UPDATED_RETURNS_SQL})")))}) now
+    JOIN ({REGIONAL_REPORT_SQL}) earlier USING (class_no)"""
 
 DELIVERY_DIFF_SQL = f"""
 WITH latest AS ({CURRENT_DELIVERIES_SQL}),
@@ -203,6 +209,7 @@ compared AS (
         CASE WHEN r.row_pos IS NULL THEN 'added' WHEN d.row_pos IS NULL THEN 'removed' ELSE 'changed' END AS change,
         [{each("CASE WHEN r.{0} IS DISTINCT FROM d.{0} THEN '{0}' END", FARM_CELLS)}] AS marks
     FROM farm_returns r FULL JOIN latest d USING (source, row_pos))
-SELECT source, row_pos, delivery_id, change, [mark FOR mark IN marks IF mark IS NOT NULL AND change = 'changed'] AS fields
+SELECT source, row_pos, delivery_id, change,
+    [mark FOR mark IN marks IF mark IS NOT NULL AND change = 'changed'] AS fields
 FROM compared JOIN (SELECT DISTINCT source, delivery_id FROM latest) USING (source)
 WHERE change <> 'changed' OR list_count(marks) > 0"""

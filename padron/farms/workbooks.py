@@ -92,11 +92,12 @@ class FarmWorkbooks:
 
     def write_districts(self, audit: DataFrame, summary: DataFrame, sources: DataFrame, folder: Folder) -> DataFrame:
         """Five sheets per source: the audit, then sizes and tenures with and without the crop filter."""
+        steps = Grid(audit, ["sheet", "description", "n_rows"], "step", small=True)
         sizes = Grid(summary, ["size_class", "farms", *self.measures], "class_no", small=True)
         tenures = Grid(summary, ["size_class", *tenure_names("farms"), "area"], "class_no", small=True)
         size_headings = F.array_prepend(self.summary_headings, CLASS_HEADING)
         tenure_headings = F.array_append(F.lit([CLASS_HEADING, *TENURES]), F.get(self.summary_headings, 1))
-        sheets = [Sheet(AUDIT_SHEET, AUDIT_HEADINGS, Grid(audit, ["sheet", "description", "n_rows"], "step", small=True))]
+        sheets = [Sheet(AUDIT_SHEET, AUDIT_HEADINGS, steps)]
         for population, (size_sheet, tenure_sheet) in DISTRICT_SHEETS.items():
             chosen = F.col("population") == population
             sheets.append(Sheet(size_sheet, size_headings, sizes, chosen))

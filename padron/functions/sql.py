@@ -45,12 +45,12 @@ def token(text: str) -> str:
 
 
 def quantity(text: str, square_metres: int = 1000) -> str:
-    branches = (
-        f"WHEN regexp_matches({text}, {_amount_of(name)}) THEN "
-        + hectares.format(x=f"try_cast(regexp_extract({text}, {_amount_of(name)}, 1) AS DOUBLE)", square_metres=square_metres)
-        for name, hectares in _TOKENS.items()
-    )
-    return f"(CASE {' '.join(branches)} END)"
+    def branch(name: str, rule: str) -> str:
+        amount = f"try_cast(regexp_extract({text}, {_amount_of(name)}, 1) AS DOUBLE)"
+        hectares = rule.format(x=amount, square_metres=square_metres)
+        return f"WHEN regexp_matches({text}, {_amount_of(name)}) THEN {hectares}"
+
+    return f"(CASE {' '.join(branch(name, rule) for name, rule in _TOKENS.items())} END)"
 
 
 def tenure(cell: str) -> str:

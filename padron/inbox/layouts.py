@@ -22,9 +22,12 @@ log = logging.getLogger(__name__)
 FARMS, PARCELS, POPULATION = FOLDERS = ("farms", "parcels", "population")
 
 # The exact headings of the files. The 1914 register comes in two styles, and the first takes priority.
-PARCEL_VARIANTS = (
-    dict(zip(PARCEL_CELLS, ("foto ", "N° registro", "partido", "Apellido", "Nombre", "Sup.", "prop"))),
-    dict(zip(PARCEL_CELLS, ("foto ", "N° registro", "partido", "Propietario Apellido", "Nombre", "Superficie", "prop"))),
+PARCEL_VARIANTS = tuple(
+    dict(zip(PARCEL_CELLS, headings))
+    for headings in (
+        ("foto ", "N° registro", "partido", "Apellido", "Nombre", "Sup.", "prop"),
+        ("foto ", "N° registro", "partido", "Propietario Apellido", "Nombre", "Superficie", "prop"),
+    )
 )
 PERSON_HEADINGS = dict(zip(
     PERSON_CELLS,
@@ -66,8 +69,8 @@ def decoded_status(pages: DataFrame) -> DataFrame:
 
 def _status(files: DataFrame, pages: DataFrame) -> DataFrame:
     reason = f"not a {ENDING} file directly in one of the folders {', '.join(FOLDERS)}"
-    ignored = files.where(~_is_expected()).select("path", F.lit("ignored").alias("status"), F.lit(reason).alias("reason"))
-    return stack_tables(decoded_status(pages), ignored)
+    verdict = {"status": F.lit("ignored"), "reason": F.lit(reason)}
+    return stack_tables(decoded_status(pages), files.where(~_is_expected()).select("path").withColumns(verdict))
 
 
 def ingest_status(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient, quotient_up
 from padron.functions.units import ares_to_hectares
-from padron.land.holdings import NAMELESS_OWNER, hectares
+from padron.land.holdings import NAMELESS_OWNER, hectares, owner_totals
 from padron.operators.ordered import holds_place, rank_values
 
 
@@ -56,14 +56,15 @@ def lorenz_curve(totals: DataFrame) -> DataFrame:
     )
 
 
-def largest_owners(totals: DataFrame, places: int = 10) -> DataFrame:
+def largest_owners(kept: DataFrame, places: int = 10) -> DataFrame:
     """The largest owners of each source, with their share of all its land, that of the nameless owner included.
 
     Spark cuts each partition down to its own largest owners before the shuffle, so no task ranks a whole source.
     """
     order = Window.partitionBy("source").orderBy(F.desc("ares"), "owner")
-    largest = _named(totals).withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
-    all_land = totals.groupBy("source").agg(F.sum("ares").alias("source_ares"))
+    ranked = _named(owner_totals(kept)).withColumn("place", F.row_number().over(order))
+    largest = ranked.where(F.col("place") <= places)
+    all_land = kept.groupBy("source").agg(F.sum("ares").alias("source_ares"))
     return largest.join(all_land, "source").select(
         "source", "place", "owner", "parcels", "hectares", (F.col("ares") / F.col("source_ares")).alias("land_share")
     )

@@ -58,7 +58,7 @@ def land_lorenz_curve(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def top_landowners(spark: SparkSession, data_dir: Location, places: int = 10) -> DataFrame:
     """The largest landowners of every register file."""
-    return inequality.largest_owners(_totals(spark, data_dir), places)
+    return inequality.largest_owners(_kept(spark, data_dir), places)
 
 
 def owners_across_files(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -17,7 +17,8 @@ SELECT source, row_pos, coalesce(photo, '-') AS photo, owner, hundredths / 100 A
 
 OWNER_TOTALS_SQL = f"""
 SELECT *, {size_class("hectares", HOLDING_EDGES)} AS class_no
-FROM (SELECT source, owner, count(*) AS parcels, sum(hundredths) / 100 AS hectares FROM ({KEPT_PARCELS_SQL}) GROUP BY ALL)"""
+FROM (SELECT source, owner, count(*) AS parcels, sum(hundredths) / 100 AS hectares FROM ({KEPT_PARCELS_SQL})
+    GROUP BY ALL)"""
 
 _NAMED = f"SELECT * FROM ({OWNER_TOTALS_SQL}) WHERE owner <> '- -'"
 
@@ -32,12 +33,14 @@ FROM ({KEPT_PARCELS_SQL}) WHERE district IS NOT NULL GROUP BY ALL"""
 
 DISTRICT_LANDHOLDING_SQL = f"""
 SELECT *, hectares / sum(hectares) OVER (PARTITION BY district) AS land_share FROM (
-    SELECT district, {size_class("hectares", HOLDING_EDGES)} AS class_no, count(*) AS owners, round(sum(hectares), 2) AS hectares
+    SELECT district, {size_class("hectares", HOLDING_EDGES)} AS class_no, count(*) AS owners,
+    round(sum(hectares), 2) AS hectares
     FROM ({DISTRICT_TOTALS_SQL}) GROUP BY ALL)"""
 
 CONCENTRATION_SQL = f"""
 WITH named AS ({_NAMED}),
-gaps AS (SELECT source, sum(abs(a.hectares - b.hectares)) AS gaps FROM named a JOIN named b USING (source) GROUP BY source),
+gaps AS (SELECT source, sum(abs(a.hectares - b.hectares)) AS gaps FROM named a JOIN named b USING (source)
+    GROUP BY source),
 files AS (
     SELECT source, count(*) AS owners, round(sum(hectares), 2) AS hectares, median(hectares) AS median_hectares,
         list(hectares ORDER BY hectares DESC) AS falling
@@ -48,7 +51,8 @@ FROM files JOIN gaps USING (source)"""
 
 LORENZ_CURVE_SQL = f"""
 WITH ranked AS (
-    SELECT hectares AS holding, row_number() OVER (ORDER BY hectares) AS place, count(*) OVER () AS n, sum(hectares) OVER () AS land
+    SELECT hectares AS holding, row_number() OVER (ORDER BY hectares) AS place, count(*) OVER () AS n,
+    sum(hectares) OVER () AS land
     FROM ({_NAMED}))
 SELECT range::INT AS percent, count(*) AS owners, round(sum(holding), 2) AS hectares, max(holding) AS largest_holding,
     sum(holding) / max(land) AS land_share

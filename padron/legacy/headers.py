@@ -44,10 +44,11 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
     """
     lowered = lower_headings(F.col("header"))
     measures = trim_headings(measures_part(F.col("headings")))
+    places = (place_of(measures, heading).alias(name) for name, heading in MEASURE_HEADINGS.items())
     return (
         headers.withColumn("kept", places_without(lowered, WARD_HEADING))
         .withColumns({"headings": take_places(lowered, F.col("kept")), "had_ward": F.size("kept") < F.size("header")})
-        .withColumn("places", F.struct(*(place_of(measures, text).alias(name) for name, text in MEASURE_HEADINGS.items())))
+        .withColumn("places", F.struct(*places))
         .drop("header")
     )
 

@@ -18,7 +18,14 @@ from padron.farms.reports import tenure_pivot
 from padron.folders import Location
 from padron.functions.sizes import FARM_SIZES
 from padron.legacy.headers import MEASURE_HEADINGS, named_measures, resolve_headers
-from padron.legacy.normalize import VERSIONS, align_cells, compare_versions, normalize_lines, parse_errors, under_versions
+from padron.legacy.normalize import (
+    VERSIONS,
+    align_cells,
+    compare_versions,
+    normalize_lines,
+    parse_errors,
+    under_versions,
+)
 from padron.legacy.reports import by_column
 from padron.operators.tables import densify, single_group, stack_tables
 from padron.plans.legacy_stages import LegacyCensus
@@ -88,10 +95,11 @@ def farm_version_comparison(spark: SparkSession, data_dir: Location) -> DataFram
 def farm_layouts_stacked(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The normalised farms of both layouts in one table, matched by column name."""
     current, legacy = _both_layouts(spark, data_dir)
+    named = legacy.withColumns(named_measures(MEASURE_HEADINGS))
     shared = ("source", "row_pos", "holder", "tenure", "area", *CROPS, "ploughs")
     return stack_tables(
         current.select(F.lit("current").alias("layout"), *shared, "steam_threshers"),
-        legacy.withColumns(named_measures(MEASURE_HEADINGS)).select(F.lit("legacy").alias("layout"), *shared, "potatoes"),
+        named.select(F.lit("legacy").alias("layout"), *shared, "potatoes"),
     )
 
 

@@ -30,11 +30,13 @@ WITH cells AS (
     FROM ({_CELLS})),
 figures AS (
     SELECT *, coalesce(
-        CASE scale WHEN 'CC' THEN written * 1.68 WHEN 'M' THEN written / 1000 WHEN 'MC' THEN written / 10000 ELSE written END,
+        CASE scale WHEN 'CC' THEN written * 1.68 WHEN 'M' THEN written / 1000 WHEN 'MC' THEN written / 10000
+        ELSE written END,
         CASE WHEN column_no BETWEEN 5 AND 18 THEN {quantity(points("raw"))} END,
         CASE WHEN {_AREA_COLUMN} THEN {number(points("raw"))} END) AS figure
     FROM cells)
-SELECT source, row_pos, max(raw) FILTER (column_no = 0) AS holder, {tenure("max(raw) FILTER (column_no = 1)")} AS tenure,
+SELECT source, row_pos, max(raw) FILTER (column_no = 0) AS holder,
+    {tenure("max(raw) FILTER (column_no = 1)")} AS tenure,
     max(figure) FILTER (column_no = 2) AS area, max(raw) FILTER (column_no = 2) AS raw_area,
     max(raw) FILTER (column_no = 3) AS raw_unit,
     coalesce(list(figure ORDER BY column_no) FILTER (column_no >= 4), []) AS measures,
@@ -54,7 +56,8 @@ SELECT source, len(names) < len(header) AS had_ward, names,
     list_position([contains(name, 'extensi') FOR name IN names], true) - 1 AS area_column,
     list_position([contains(name, 'explota') FOR name IN names], true) - 1 AS tenure_column,
     [crop FOR crop IN ['trigo', 'maíz', 'lino', 'cebada', 'alfalfa'] IF NOT list_contains(names, crop)] AS missing_crops
-FROM (SELECT *, [trim(lower(h), ' ') FOR h IN header IF lower(h) IS DISTINCT FROM 'cuartel'] AS names FROM legacy_headers)"""
+FROM (SELECT *, [trim(lower(h), ' ') FOR h IN header IF lower(h) IS DISTINCT FROM 'cuartel'] AS names
+    FROM legacy_headers)"""
 
 PARSE_ERRORS_SQL = f"SELECT * FROM ({_CELLS}) WHERE {_AREA_COLUMN} AND raw IS NOT NULL AND {number('raw')} IS NULL"
 
@@ -79,14 +82,17 @@ WHERE column_no = 2 OR column_no >= 4
 GROUP BY ALL"""
 
 REGIONAL_REPORT_SQL = f"WITH lines AS ({_FARMS}) " + each(
-    f"SELECT {{0}} AS version, * FROM ({regional(counted('SELECT * FROM lines WHERE version = {0}'))})", "12", " UNION ALL "
+    f"SELECT {{0}} AS version, * FROM ({regional(counted('SELECT * FROM lines WHERE version = {0}'))})",
+    ("1", "2"),
+    " UNION ALL ",
 )
 
 LATEST_REGIONAL_REPORT_SQL = f"SELECT * FROM ({REGIONAL_REPORT_SQL}) WHERE version = 2"
 
 
 def _class_if(test: str, area: str) -> str:
-    return f"coalesce(CASE WHEN holder IS NOT NULL AND tenure IN ('A', 'M', 'P') AND {test} THEN {size_class(area)} END, 0)"
+    eligible = "holder IS NOT NULL AND tenure IN ('A', 'M', 'P')"
+    return f"coalesce(CASE WHEN {eligible} AND {test} THEN {size_class(area)} END, 0)"
 
 
 VERSION_COMPARISON_SQL = f"""
@@ -102,4 +108,5 @@ SELECT 'legacy' AS layout, source, row_pos, holder, tenure, area, {each("{0}", C
 FROM ({_FARMS}) WHERE version = 2"""
 
 ADDED_TENURE_TABLES_SQL = f"""
-SELECT class_no, {BY_TENURE} FROM {CLASSES} LEFT JOIN ({counted(STACKED_LAYOUTS_SQL)}) USING (class_no) GROUP BY class_no"""
+SELECT class_no, {BY_TENURE} FROM {CLASSES} LEFT JOIN ({counted(STACKED_LAYOUTS_SQL)}) USING (class_no)
+    GROUP BY class_no"""

@@ -60,11 +60,12 @@ def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
     weight = F.when(F.col("sex") == FEMALE, WOMAN_WEIGHT).otherwise(1.0) * F.coalesce(survival, F.lit(0.5))
     words = plain_name(F.col("name"))
     lines = share_out(roll_lines.select("source", "row_pos", "name", "sex", "age"))
-    listed = _named(lines.select(F.lit("roll").alias("origin"), "source", "row_pos", "name", weight.alias("weight")), words)
+    listed = _named(lines.withColumn("weight", weight).drop("sex", "age"), words).withColumn("origin", F.lit("roll"))
     holders = (
-        _named(returns.select(F.lit("farm").alias("origin"), "source", "row_pos", F.col("holder").alias("name")), words)
-        .groupBy("origin", "source", *_PARTS)
-        .agg(F.min("row_pos").alias("row_pos"), F.min_by("name", "row_pos").alias("name"), F.lit(1.0).alias("weight"))
+        _named(returns.select("source", "row_pos", F.col("holder").alias("name")), words)
+        .groupBy("source", *_PARTS)
+        .agg(F.min("row_pos").alias("row_pos"), F.min_by("name", "row_pos").alias("name"))
+        .withColumns({"weight": F.lit(1.0), "origin": F.lit("farm")})
     )
     people = stack_tables(listed, holders).withColumn("place", fold(F.col("source")))
     return stash(people.withColumn("person", F.monotonically_increasing_id()))
@@ -81,10 +82,10 @@ def _owners(parcels: DataFrame) -> DataFrame:
 def _respell(people: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add each part's ``usual_`` spelling, and the ``_share`` of that word's bearers who spell it this way."""
     names = stack_tables(people.select(*_PARTS), owners.select(*_PARTS))
-    words = settle(names.unpivot([], list(_PARTS), "part", "word").where("length(word) > 1").groupBy("part", "word").count())
-    spellings = settle(standard_spellings(words, "word", "count", SLIP_RATIO, ["part"]).withColumn(
-        "share", F.col("count") / F.sum("count").over(Window.partitionBy("part", "standard"))
-    ))
+    in_full = names.unpivot([], list(_PARTS), "part", "word").where("length(word) > 1")
+    words = settle(in_full.groupBy("part", "word").count())
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("part", "standard"))
+    spellings = settle(standard_spellings(words, "word", "count", SLIP_RATIO, ["part"]).withColumn("share", share))
 
     def respell(rows: DataFrame, identity: str) -> DataFrame:
         for part in _PARTS:

@@ -45,4 +45,5 @@ def farm_holder_households(spark: SparkSession, data_dir: Location) -> DataFrame
 
 def census_record_linkage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """People of 1895 linked to 1914 owners despite slips, initials, namesakes and moves, each with a probability."""
-    return people.link_owners(*(read_table(spark, data_dir, name) for name in ("roll_lines", "farm_returns", "parcels")))
+    tables = (read_table(spark, data_dir, name) for name in ("roll_lines", "farm_returns", "parcels"))
+    return people.link_owners(*tables)

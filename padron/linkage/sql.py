@@ -48,6 +48,7 @@ WITH homes AS (SELECT *, nullif({folded("head_name")}, '') AS name FROM ({HOUSEH
 matched AS (
     SELECT class_no, tenure, count(first_pos) AS homes, sum(people) AS people, sum(minors) AS minors
     FROM ({_FARMS}) LEFT JOIN homes USING (source, name) GROUP BY source, row_pos, class_no, tenure)
-SELECT class_no, tenure, count(*) AS farms, count(*) FILTER (homes = 1) AS linked, count(*) FILTER (homes > 1) AS ambiguous,
+SELECT class_no, tenure, count(*) AS farms, count(*) FILTER (homes = 1) AS linked,
+    count(*) FILTER (homes > 1) AS ambiguous,
     avg(people) FILTER (homes = 1) AS mean_people, avg(minors) FILTER (homes = 1) AS mean_minors
 FROM matched GROUP BY ALL"""

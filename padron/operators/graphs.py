@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.operators.joins import attach, hot_keys, salted_join, settle_sized
@@ -48,10 +48,11 @@ def connected_components(edges: DataFrame, by: Sequence[str], seed: int = 0) ->
         schema = edges.withColumnsRenamed({"src": "node", "dst": "component"}).schema.toNullable()
         return edges.groupBy(*by).applyInArrow(_label_group, schema)
 
-    src, dst = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node")) for end in ("src", "dst"))
-    leaders = settle(
-        both_ways(edges).groupBy(*by, F.col("src").alias("node")).agg(F.min(F.least(src, dst))["node"].alias("leader"))
-    )
+    def in_random_order(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
+
+    leader = F.min(F.least(in_random_order("src"), in_random_order("dst")))["node"]
+    leaders = settle(both_ways(edges).groupBy(*by, F.col("src").alias("node")).agg(leader.alias("leader")))
     for end, other in (("src", "dst"), ("dst", "src")):
         renamed = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
         edges = attach(edges, renamed, [*by, end], spread_by=[other])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
-from padron.session import stash, task_rows
+from padron.session import settle, stash, task_rows
 
 # Maps a sort key to its band. It must never fall as the key rises.
 Banding = Callable[[Column], Column]
@@ -80,10 +80,9 @@ def rank_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     total, over the smaller values, and its ``_all`` total. Equal values merge before the shuffle, and
     a task sees only the distinct values within about one percent of each other.
     """
-    tallies = df.groupBy(*by, value).agg(F.count("*").alias("n")).withColumn("amount", F.col(value) * F.col("n"))
-    return accumulate(
-        tallies, ["n", "amount"], by, [value], [lambda key: F.floor(F.log2(key) * _BANDS_PER_DOUBLING)]
-    )
+    counts = settle(df.groupBy(*by, value).agg(F.count("*").alias("n")))
+    tallies = counts.withColumn("amount", F.col(value) * F.col("n"))
+    return accumulate(tallies, ["n", "amount"], by, [value], [lambda key: F.floor(F.log2(key) * _BANDS_PER_DOUBLING)])
 
 
 def holds_place(place: Column) -> Column:

@@ -40,7 +40,12 @@ def _chunks(lines: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def _scan(
-    chunks: DataFrame, blocks: Blocks, summary: Column, merge: Callable[[Column, Column], Column], empty: Column, step: int
+    chunks: DataFrame,
+    blocks: Blocks,
+    summary: Column,
+    merge: Callable[[Column, Column], Column],
+    empty: Column,
+    step: int,
 ) -> DataFrame:
     """Add ``carried``: the merged summaries of all the group's earlier chunks or, with ``step`` -1, later ones."""
 
@@ -49,13 +54,16 @@ def _scan(
 
     nothing = F.struct(F.lit(None).cast("long").alias("place"), empty.alias("value"))
     in_order = Accumulation(F.collect_list, then, lambda summaries: F.aggregate(F.sort_array(summaries), nothing, then))
-    placed = chunks.withColumn("place", F.col("chunk") * step).withColumn("near", F.struct("place", summary.alias("value")))
+    near = F.struct("place", summary.alias("value"))
+    placed = chunks.withColumn("place", F.col("chunk") * step).withColumn("near", near)
     local = accumulate(placed, ["near"], blocks.keys, ["place"], (), in_order).drop("near_all")
     if blocks.single:
         return local.withColumn("carried", F.col("near_before.value"))
 
     local = settle(local)
-    whole_blocks = local.groupBy(*blocks.keys).agg((F.col("block") * step).alias("place"), in_order.total("near").alias("far"))
+    whole_blocks = local.groupBy(*blocks.keys).agg(
+        (F.col("block") * step).alias("place"), in_order.total("near").alias("far")
+    )
     bandings = blocks.bandings(blocks.longest // blocks.size + 1, min(_CHUNK_LINES, blocks.size))
     beyond = accumulate(settle(whole_blocks), ["far"], blocks.by, ["place"], bandings, in_order)
     joined = attach(local, beyond.select(*blocks.keys, "far_before"), blocks.keys, spread_by=["chunk"])
@@ -108,7 +116,9 @@ def find_run_ends(lines: DataFrame, blocks: Blocks, wanted: str) -> DataFrame:
     """
 
     def stop(line: Column) -> Column:
-        return F.struct(line["level"].alias("level"), line["line_no"].alias("line_no"), line[blocks.position].alias("position"))
+        return F.struct(
+            line["level"].alias("level"), line["line_no"].alias("line_no"), line[blocks.position].alias("position")
+        )
 
     def is_higher(line: Column, stops: Column) -> Column:
         return ~holds(line["level"] <= F.try_element_at(stops, F.lit(-1))["level"])
@@ -123,13 +133,15 @@ def find_run_ends(lines: DataFrame, blocks: Blocks, wanted: str) -> DataFrame:
         def first_reaching(candidates: Column | str) -> Column:
             return F.slice(F.filter(candidates, lambda other: other["level"] >= line["limit"]), 1, 1)
 
-        following = (F.transform(first_reaching(F.slice("lines", offset + 2, n)), stop) for n in (_NEARBY, _CHUNK_LINES))
-        end = F.coalesce(*(F.get(found, 0) for found in (*following, first_reaching("carried"))))
+        following = (F.slice("lines", offset + 2, length) for length in (_NEARBY, _CHUNK_LINES))
+        searches = [*(F.transform(first_reaching(part), stop) for part in following), first_reaching("carried")]
+        end = F.coalesce(*(F.get(found, 0) for found in searches))
         return F.when(line[wanted], F.struct(line.alias("line"), F.when(line["limit"].isNotNull(), end).alias("end")))
 
     no_stops = F.array().cast(_STOPS)
     up_to_a_break = F.slice("lines", 1, F.array_position(F.array_append("lines.level", math.inf), math.inf))
-    scanned = _scan(_chunks(lines, blocks), blocks, F.aggregate(up_to_a_break, no_stops, extend), merge, no_stops, step=-1)
+    summary = F.aggregate(up_to_a_break, no_stops, extend)
+    scanned = _scan(_chunks(lines, blocks), blocks, summary, merge, no_stops, step=-1)
     return scanned.select(*blocks.by, F.inline(F.array_compact(F.transform("lines", with_end)))).select(
         *blocks.by, "line.*", F.col("end.line_no").alias("end_line"), F.col("end.position").alias("end_pos")
     )

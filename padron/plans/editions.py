@@ -52,7 +52,7 @@ class Edition:
         return self.output / self.name
 
     def run_stage(self, stage: str, work: Callable[[Folder], object]) -> Folder:
-        """Do ``work`` in the stage's folder, unless an earlier run finished it. A failure is logged and ends the run."""
+        """Do ``work`` in the stage's folder, unless it was finished before. A failure is logged and ends the run."""
         folder = self.folder / stage
         if folder.has(_FINISHED):
             log.info("Stage %s was finished earlier", stage)

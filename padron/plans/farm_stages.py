@@ -75,7 +75,8 @@ class FarmCensus(ABC):
         folder = Folder.at(spark, input_dir)
         if not StoredTable(spark, folder, name).versions():
             return None
-        return Districts(load(spark, folder, MANIFEST).where("volume = 0").drop("volume", "file", "bytes"), load(spark, folder, name))
+        sources = load(spark, folder, MANIFEST).where("volume = 0").drop("volume", "file", "bytes")
+        return Districts(sources, load(spark, folder, name))
 
     def farms_in(self, spark: SparkSession, input_dir: Location) -> Districts:
         """Normalised farms, from the output of stage 1 or from raw tables."""

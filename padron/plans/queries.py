@@ -38,7 +38,13 @@ from padron.session import output_folder, settle, stash
 from padron.sinks.tables import store
 from padron.sources.files import read_files, read_inbox
 from padron.sources.tables import FARM_CELLS
-from padron.sources.workbooks import conform_variants, decode_sheets, headers_and_lines, lines_by_position, workbook_files
+from padron.sources.workbooks import (
+    conform_variants,
+    decode_sheets,
+    headers_and_lines,
+    lines_by_position,
+    workbook_files,
+)
 
 
 def farm_census_run(
@@ -56,7 +62,10 @@ def farm_census_run(
 
 
 def legacy_census_run(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None, versions: Sequence[int] = VERSIONS[-1:]
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    versions: Sequence[int] = VERSIONS[-1:],
 ) -> DataFrame:
     """Take farm sheets of the older layout through all four stages, with every workbook, resuming after a stop.
 

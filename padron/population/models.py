@@ -67,7 +67,9 @@ def literacy_model(typed: DataFrame) -> DataFrame:
     coefficients = [None] * (len(_TERMS) + 1)
     if has_unique_fit(points[:, 1:], points[:, 0]):
         examples = VectorAssembler(inputCols=list(_TERMS), outputCol="features").transform(tally)
-        model = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-8, maxIter=50).fit(examples)
+        # The solver's first guess grows with the weights, and it diverges from the one that large counts give.
+        weighted = examples.withColumn("weight", F.col("count") / size["children"])
+        model = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8, maxIter=50).fit(weighted)
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     by_term = F.map_from_arrays(F.lit(["intercept", *_TERMS]), F.lit(coefficients).cast("array<double>"))
     return (

@@ -27,7 +27,9 @@ def rural_minors_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     return reports.minors_profile(_rural(spark, data_dir))
 
 
-def demography_district_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
+def demography_district_report(
+    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+) -> DataFrame:
     """Each district's rural people by profession and birthplace, and its farmers by birthplace, with its workbook."""
     rural = _rural(spark, data_dir)
     counts = settle(reports.frequencies(rural))

@@ -110,7 +110,8 @@ def _sheets(names: tuple[str, ...], minors: Grid, counts: DataFrame) -> list[She
 def write_district_workbooks(minors: DataFrame, district_counts: DataFrame, folder: Folder) -> DataFrame:
     """Write ``<district>.xlsx`` for each district that has rural people."""
     own_row = Grid(minors, list(MINORS_HEADINGS), "district", small=True)
-    return write_report_by(minors.select("district"), "district", _sheets(DISTRICT_SHEETS, own_row, district_counts), folder)
+    sheets = _sheets(DISTRICT_SHEETS, own_row, district_counts)
+    return write_report_by(minors.select("district"), "district", sheets, folder)
 
 
 def write_overall_workbook(minors: DataFrame, overall_counts: DataFrame, folder: Folder) -> DataFrame:

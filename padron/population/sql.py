@@ -5,7 +5,8 @@ from __future__ import annotations
 from padron.functions.sql import number
 
 TYPED_PERSONS_SQL = f"""
-SELECT *, {number("age")} AS years, lower(profession) IN ('chacarero', 'agricultor', 'estanciero') AS farmer FROM persons"""
+SELECT *, {number("age")} AS years, lower(profession) IN ('chacarero', 'agricultor', 'estanciero') AS farmer
+    FROM persons"""
 
 RURAL_PEOPLE_SQL = f"{TYPED_PERSONS_SQL} WHERE setting = 'Rural' AND district IS NOT NULL"
 
@@ -28,9 +29,11 @@ FROM ({RURAL_PEOPLE_SQL}) GROUP BY district"""
 
 AGE_PYRAMID_SQL = f"""
 WITH aged AS (
-    SELECT district, sex, least(floor(years / 5) * 5, 80)::INT AS age_from FROM ({RURAL_PEOPLE_SQL}) WHERE years BETWEEN 0 AND 110),
+    SELECT district, sex, least(floor(years / 5) * 5, 80)::INT AS age_from FROM ({RURAL_PEOPLE_SQL})
+    WHERE years BETWEEN 0 AND 110),
 bands AS (
-    SELECT district, age_from, count(*) AS people, count(*) FILTER (sex = 'Mujer') AS women, count(*) FILTER (sex = 'Varón') AS men
+    SELECT district, age_from, count(*) AS people, count(*) FILTER (sex = 'Mujer') AS women,
+    count(*) FILTER (sex = 'Varón') AS men
     FROM (SELECT * FROM aged UNION ALL SELECT NULL, sex, age_from FROM aged) GROUP BY ALL)
 SELECT *, 100 * men / nullif(women, 0) AS men_per_100_women, people / sum(people) OVER (PARTITION BY district) AS share
 FROM bands"""
@@ -39,7 +42,8 @@ AGE_HEAPING_SQL = f"""
 SELECT *, 500 * heaped / people AS whipple_index FROM (
     SELECT district, CASE WHEN literate IN ('si', 'no') THEN literate ELSE 'other' END AS literacy,
         count(*) AS people, count(*) FILTER (years % 5 = 0) AS heaped
-    FROM ({TYPED_PERSONS_SQL}) WHERE district IS NOT NULL AND years = floor(years) AND years BETWEEN 23 AND 62 GROUP BY ALL)"""
+    FROM ({TYPED_PERSONS_SQL}) WHERE district IS NOT NULL AND years = floor(years) AND years BETWEEN 23 AND 62
+    GROUP BY ALL)"""
 
 LITERACY_BY_BIRTHPLACE_SQL = f"""
 WITH adults AS (

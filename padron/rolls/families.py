@@ -141,7 +141,8 @@ def family_sizes(rolls: Rolls) -> DataFrame:
 
 def fertility(rolls: Rolls, last_band: int = 50) -> DataFrame:
     """Children declared against children found, by source and the mother's five-year age band."""
-    mothers = child_spans(rolls).where(F.col("age").between(*MOTHER_AGES) & F.col("declared").between(*DECLARED_CHILDREN))
+    believable = F.col("age").between(*MOTHER_AGES) & F.col("declared").between(*DECLARED_CHILDREN)
+    mothers = child_spans(rolls).where(believable)
     return mothers.groupBy("source", F.least(round_down(F.col("age"), 5), F.lit(last_band)).alias("age_from")).agg(
         F.count("*").alias("mothers"),
         F.avg("declared").alias("mean_declared"),

@@ -120,13 +120,15 @@ def _relation() -> Column:
         return F.when(is_younger, younger).when(gap <= -GENERATION, older).otherwise(alike)
 
     descendant = F.when((below_mother > LAST_BIRTH) | F.col("after_single_mother"), "grandchild").otherwise("child")
+    of_the_head = by_generation(below_head, descendant, "sibling", "parent")
+    of_the_wife = by_generation(below_mother, "stepchild", "sibling_in_law", "parent_in_law")
     return (
         F.when(F.col("row_pos") == home["head_pos"], "head")
         .when(F.col("wife"), "spouse")
         .when(F.col("repeated"), "repeated_line")
         .when(name.isNull(), "unknown")
-        .when(name.isin(home["head_surname"], home["child_surname"]), by_generation(below_head, descendant, "sibling", "parent"))
-        .when(name == home["mother_surname"], by_generation(below_mother, "stepchild", "sibling_in_law", "parent_in_law"))
+        .when(name.isin(home["head_surname"], home["child_surname"]), of_the_head)
+        .when(name == home["mother_surname"], of_the_wife)
         .when(F.col("woman") & (F.col("status") == "w") & (below_head <= -GENERATION), "parent")
         .when((age < SERVANT_AGES[0]) & below_mother.between(GENERATION, LAST_BIRTH), "stepchild")
         .when(age < SERVANT_AGES[0], "foster_child")

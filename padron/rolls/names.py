@@ -39,7 +39,9 @@ def frequent_surnames(lines: DataFrame, one_in: int = 500) -> DataFrame:
 def couples(rolls: Rolls) -> DataFrame:
     """The folded surnames, as ``src`` and ``dst``, of each married man and the married woman right after him."""
     name = F.col("name")
-    married = rolls.numbered(F.when(is_married(MALE), name).alias("man"), F.when(is_married(FEMALE), name).alias("woman"))
+    married = rolls.numbered(
+        F.when(is_married(MALE), name).alias("man"), F.when(is_married(FEMALE), name).alias("woman")
+    )
     husband, wife = at("man", 0), at("woman", 1)
     return (
         rolls.blocks.with_neighbours(married, ["woman"], [1])
@@ -67,9 +69,8 @@ def impute_sex(lines: DataFrame) -> DataFrame:
     """
     sex = F.when(F.col("sex").isin(MALE, FEMALE), F.col("sex"))
     named = lines.where(F.col("name").rlike(r"(?U)\S")).select("source", "row_pos", "name", "sex")
-    people = stash(share_out(named).select(
-        "source", "row_pos", role(sex).alias("role"), sex.alias("sex"), first_word(plain_name(F.col("name"))).alias("given")
-    ))
+    given = first_word(plain_name(F.col("name"))).alias("given")
+    people = stash(share_out(named).select("source", "row_pos", role(sex).alias("role"), sex.alias("sex"), given))
     trained = F.col("role") == "train"
     names, overall = settle_measured(
         people.groupBy("given", F.right("given", F.lit(_ENDING_LENGTH)).alias("ending")).agg(

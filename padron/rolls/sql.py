@@ -17,7 +17,8 @@ FROM roll_lines r"""
 
 _FAMILIES = f"""
 WITH RECURSIVE people AS (
-    SELECT *, {_SURNAME} AS surname, {number("age")} AS years, row_number() OVER (PARTITION BY source ORDER BY row_pos) AS n
+    SELECT *, {_SURNAME} AS surname, {number("age")} AS years,
+    row_number() OVER (PARTITION BY source ORDER BY row_pos) AS n
     FROM roll_lines),
 mothers AS (
     SELECT m.*, p.surname AS family, p.sex = 'Male' AND p.marital_status = 'Married' AS after_husband
@@ -35,7 +36,8 @@ spans AS (
 writes AS (
     SELECT source, n, mother, family FROM walk WHERE n > mother
     UNION ALL SELECT source, n, n, family FROM spans WHERE children_found > 0
-    UNION ALL SELECT source, n - 1, n, family FROM spans WHERE children_found > 0 OR (after_husband AND family IS NOT NULL)),
+    UNION ALL SELECT source, n - 1, n, family FROM spans
+    WHERE children_found > 0 OR (after_husband AND family IS NOT NULL)),
 labelled AS (
     SELECT people.*, coalesce(family, '') AS family FROM people
     LEFT JOIN (SELECT source, n, arg_max(family, mother) AS family FROM writes GROUP BY ALL) USING (source, n))"""
@@ -45,7 +47,8 @@ CHILD_SPANS_SQL = f"{_FAMILIES} SELECT source, row_pos, family, years AS age, ch
 FAMILY_LABELS_SQL = f"{_FAMILIES} SELECT source, row_pos, family FROM labelled"
 
 FAMILY_REPORT_SQL = f"""{_FAMILIES}
-SELECT source, family, count(*) AS people, count(years) AS ages_counted, avg(years) AS mean_age FROM labelled GROUP BY ALL"""
+SELECT source, family, count(*) AS people, count(years) AS ages_counted, avg(years) AS mean_age FROM labelled
+    GROUP BY ALL"""
 
 FERTILITY_SQL = f"""{_FAMILIES}
 SELECT source, least(floor(years / 5) * 5, 50)::INT AS age_from, count(*) AS mothers, avg(declared) AS mean_declared,

@@ -7,7 +7,7 @@ about a million rows, which bounds that file: a still longer source continues in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -135,17 +135,24 @@ def _paginate(
     """
     rows, position = grid.rows, grid.order_by
     if _is_text(grid, position):
-        rows, position = stash(rows.orderBy(*by, position).withColumn("_place", F.monotonically_increasing_id())), "_place"
+        rows = stash(rows.orderBy(*by, position).withColumn("_place", F.monotonically_increasing_id()))
+        position = "_place"
     rows = rows.withColumn("_page", F.shiftright(F.col(position).cast("long"), page_bits))
-    counts = {f"on{number}": F.count_if(test) for number, test in shown.items()}
-    pages = rows.groupBy(*by, "_page").agg(F.count("*").alias("n"), *(count.alias(name) for name, count in counts.items()))
+    on_sheet = (F.count_if(test).alias(f"on{number}") for number, test in shown.items())
+    pages = rows.groupBy(*by, "_page").agg(F.count("*").alias("n"), *on_sheet)
+
     volume = F.lit(0)
     if capacity:
         pages = accumulate(settle(pages), ["n"], by, ["_page"], [lambda page: F.shiftright(page, _BAND_BITS)] * 2)
-        volume = F.when(F.col("n_all") > capacity, quotient(F.col("n_before"), capacity - 2**page_bits + 1)).otherwise(0)
-    placed = accumulate(pages.withColumn("volume", volume), list(counts), [*by, "volume"], ["_page"], ())
-    on_sheets = (F.struct(F.lit([number]).alias("_sheets"), (F.col(f"on{number}_before") + 1).alias("_number")) for number in shown)
-    return rows, settle(placed.select(*by, "volume", "_page", F.inline(F.array(*on_sheets))))
+        room_for_a_page = capacity - 2**page_bits + 1
+        volume = F.when(F.col("n_all") > capacity, quotient(F.col("n_before"), room_for_a_page)).otherwise(0)
+    counts = [f"on{number}" for number in shown]
+    placed = accumulate(pages.withColumn("volume", volume), counts, [*by, "volume"], ["_page"], ())
+
+    def marker(number: int) -> Column:
+        return F.struct(F.lit([number]).alias("_sheets"), (F.col(f"on{number}_before") + 1).alias("_number"))
+
+    return rows, settle(placed.select(*by, "volume", "_page", F.inline(F.array(*map(marker, shown)))))
 
 
 def _volumes(books: DataFrame, by: Sequence[str], markers: Sequence[DataFrame]) -> DataFrame:
@@ -213,7 +220,9 @@ def _write_files(
         yield first[-1].append_column("bytes", pa.array([len(content)]))
 
 
-def _encode(lines: DataFrame, by: Sequence[str], volumes: DataFrame, write: partial, tasks: int, paged: bool) -> DataFrame:
+def _encode(
+    lines: DataFrame, by: Sequence[str], volumes: DataFrame, write: Callable, tasks: int, paged: bool
+) -> DataFrame:
     """Sort, render and write the lines, and return the manifest. Without pages, one task does it all for a file."""
     order = [name for name in ("_position", "_label") if name in lines.columns]
     # Rows that are not on a page follow the heading of the first volume, so that heading is sorted last.
@@ -258,7 +267,9 @@ def write_workbooks(
         n_rows, largest, key = (0, 0, {}) if grid.small else _count_rows(grid, by)
         all_rows += n_rows * len(shown)
         if largest > capacity and not split:
-            raise SheetOverflowError(f"{key} has {largest:,} rows, but a sheet holds {capacity + 1:,} with its headings")
+            raise SheetOverflowError(
+                f"{key} has {largest:,} rows, but a sheet holds {capacity + 1:,} with its headings"
+            )
         rows, keys = grid.rows, by
         if largest > 2**page_bits:
             rows, page_markers = _paginate(grid, by, shown, page_bits, capacity if largest > capacity else None)
@@ -271,14 +282,15 @@ def write_workbooks(
     ship_package(spark)
     volumes = _volumes(books, by, markers)
     lines = stack_tables(_heading_rows(volumes, sheets), *markers, *bodies)
-    write = partial(_write_files, folder=folder, sheet_names=[sheet.name for sheet in sheets], book_columns=volumes.columns)
+    sheet_names = [sheet.name for sheet in sheets]
+    write = partial(_write_files, folder=folder, sheet_names=sheet_names, book_columns=volumes.columns)
     tasks = max(spark.sparkContext.defaultParallelism, all_rows // SHEET_CAPACITY) if by or markers else 1
     return store(_encode(lines, by, volumes, write, tasks, paged=bool(markers)), folder, MANIFEST)
 
 
-def write_report_by(groups: DataFrame, key: str, sheets: Sequence[Sheet], folder: Folder, suffix: str = "") -> DataFrame:
-    """Write ``<key><suffix>.xlsx`` for each row of ``groups``."""
-    return write_workbooks(name_files(groups, key, suffix), [key], sheets, folder)
+def write_report_by(groups: DataFrame, key: str, sheets: Sequence[Sheet], folder: Folder) -> DataFrame:
+    """Write ``<key>.xlsx`` for each row of ``groups``."""
+    return write_workbooks(name_files(groups, key), [key], sheets, folder)
 
 
 def write_report(stem: str, sheets: Sequence[Sheet], folder: Folder) -> DataFrame:

@@ -99,7 +99,8 @@ def _index_parts(sheet_names: Sequence[str]) -> dict[str, str]:
 
     def links(kind: str, targets: Iterable[str]) -> str:
         entries = (
-            f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{target}"/>' for n, target in enumerate(targets, 1)
+            f'<Relationship Id="rId{n}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for n, target in enumerate(targets, 1)
         )
         return f'<Relationships xmlns="{_PACKAGE}/relationships">{"".join(entries)}</Relationships>'
 

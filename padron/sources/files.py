@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from padron.folders import Folder, Location
 from padron.session import ship_package
-from padron.sources.tables import read_table
+from padron.sources.tables import literal_path, read_table
 
 # Whole-cell values that mean "missing" in spreadsheet and CSV files.
 MISSING_MARKS = frozenset({

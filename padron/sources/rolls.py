@@ -25,6 +25,8 @@ ROLL_HEADINGS = {
     "children": "Hijos",
 }
 
+_BYTE_ORDER_MARK = r"\A\uFEFF"
+
 # A field is quoted, with any stray text after the closing quote, or does not start with a quote.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
@@ -50,8 +52,9 @@ def _inspect(files: DataFrame) -> DataFrame:
     """Add each file's ``text``, its ``header``, and the ``reason`` why it cannot be loaded, if any."""
     header = F.col("header")
     missing = missing_headings(header, list(ROLL_HEADINGS.values()))
+    decoded = F.try_validate_utf8(F.col("content").cast("string"))
     return (
-        files.withColumn("text", F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", ""))
+        files.withColumn("text", F.regexp_replace(decoded, _BYTE_ORDER_MARK, ""))
         .withColumn("header", F.transform(_fields(F.regexp_extract("text", _NEXT_RECORD, 1)), _unquote))
         .withColumn(
             "reason",

@@ -86,7 +86,7 @@ def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, wi
 
 
 def intact(pages: DataFrame) -> DataFrame:
-    """The same pages, for files that must not be skipped: reading the rows of a damaged one is an error."""
+    """The same pages, for files that must not be skipped: a damaged one is an error."""
     damaged = F.raise_error(F.format_string("The workbook %s cannot be read: %s", "path", "error"))
     return pages.where(F.when(F.col("error").isNull(), True).otherwise(damaged))
 
@@ -97,7 +97,7 @@ def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
     Several tasks share a large file. These files were just written, so damage is an error.
     """
 
-    def share_pages(label: str, file: str, share: int, shares: int) -> Iterator[dict]:
+    def share_pages(label: str, file: str, shares: int, share: int) -> Iterator[dict]:
         book = Workbook(folder.read(file))
         (name,) = book.sheets
         return _sheet_pages(label, 0, name, book.read(name, share / shares, (share + 1) / shares))
@@ -105,8 +105,8 @@ def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
     spark = manifest.sparkSession
     share_bytes = task_rows(spark) * _STORED_BYTES_PER_ROW
     tasks = max(spark.sparkContext.defaultParallelism, manifest.agg(total("bytes")).first()[0] // share_bytes)
-    shares = quotient_up(F.col("bytes"), share_bytes)
-    work = manifest.select(key, "file", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), shares.alias("shares"))
+    files = manifest.select(key, "file", quotient_up(F.col("bytes"), share_bytes).alias("shares"))
+    work = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     pages = _decode(work.repartition(tasks, "file", "share"), share_pages)
     return page_rows(pages.withColumnRenamed("path", key), key)
 

@@ -95,7 +95,9 @@ class Workbook:
             for link in links
         }
 
-    def _stream(self, part: str, parent_path: str, start: float = 0) -> Iterator[tuple[ElementTree.Element, str, float]]:
+    def _stream(
+        self, part: str, parent_path: str, start: float = 0
+    ) -> Iterator[tuple[ElementTree.Element, str, float]]:
         """Each child of one element of a part, with its namespace and about how far into the part it lies.
 
         The part's whole tree is never held. Most children that lie before ``start`` are not even parsed.

@@ -32,7 +32,8 @@ def _first_cuts(paged: DataFrame) -> DataFrame:
     name, maternal = F.col("surname"), F.col("maternal")
     after_cut = ~maternal & ~F.lag(maternal).over(order) & ~holds(name == F.lag(name).over(order))
     people = paged.withColumns({"surname": surname(F.col("name")), "maternal": may_be_mother()})
-    return people.withColumn("after_cut", after_cut).where("after_cut").groupBy(*_PAGE).agg(F.min("row_pos").alias("cut"))
+    cuts = people.withColumn("after_cut", after_cut).where("after_cut")
+    return cuts.groupBy(*_PAGE).agg(F.min("row_pos").alias("cut"))
 
 
 def sections_around(lines: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -48,12 +49,14 @@ def sections_around(lines: DataFrame, arrived: DataFrame) -> DataFrame:
     near = spread_over(touched, step=(-1, 0, 1)).select("source", (F.col("page") + F.col("step")).alias("page"))
     cuts = _first_cuts(attach(paged, near.distinct(), _PAGE, "left_semi"))
 
+    # A section is named by the cut that starts it. A page has the section that enters it, and perhaps a new one.
     pages = paged.select(*_PAGE).distinct().join(cuts, _PAGE, "left")
     entered = accumulate(settle(pages), ["cut"], ["source"], ["page"], [lambda key: quotient(key, page_lines)], MAX)
     on_page = F.array_compact(F.array(F.coalesce("cut_before", F.lit(_START_OF_ROLL)), "cut"))
     sections = settle(entered.select(*_PAGE, "cut", F.explode(on_page).alias("section")))
     changed = sections.join(touched, _PAGE, "left_semi").select("source", "section").distinct()
-    wanted = attach(sections, changed, ["source", "section"], "left_semi", spread_by=["page"]).groupBy(*_PAGE, "cut").agg(
+    redone = attach(sections, changed, ["source", "section"], "left_semi", spread_by=["page"])
+    wanted = redone.groupBy(*_PAGE, "cut").agg(
         F.max(F.when(~F.col("section").eqNullSafe(F.col("cut")), F.col("section"))).alias("ending"),
         F.max(F.when(F.col("section") == F.col("cut"), F.col("section"))).alias("starting"),
     )

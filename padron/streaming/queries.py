@@ -40,7 +40,9 @@ def stream_delivery_progress(spark: SparkSession, data_dir: Location, output_dir
     return days.read()
 
 
-def stream_current_farm_summary(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
+def stream_current_farm_summary(
+    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+) -> DataFrame:
     """Keep each district's size table current while corrected sheets stream in, withdrawing replaced versions."""
     folder = output_folder(spark, output_dir, "stream_current_farm_summary")
     summary = StoredTable(spark, folder, "summary", key=["source"])

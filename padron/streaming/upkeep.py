@@ -41,7 +41,9 @@ def upsert_into(table: StoredTable) -> BatchHandler:
     return lambda changed, batch_no: table.upsert(settle(changed), batch_no)
 
 
-def summarize_into(summary: StoredTable, parts: StoredTable, summarize: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+def summarize_into(
+    summary: StoredTable, parts: StoredTable, summarize: Callable[[DataFrame], DataFrame]
+) -> BatchHandler:
     """Store the changed groups in ``parts``, and redo the summary of only those keys that they belong to."""
 
     def handle(changed: DataFrame, batch_no: int) -> None:

@@ -9,13 +9,15 @@ from padron.sources.tables import CROPS, MACHINES
 DISTRICTS = ["Norte"] * 5 + ["NORTE", "Nórte ", "Sur/Este", "_Oeste [50%]", "", "con", "Ñandú"]
 FIGURES = [
     *[None] * 12, *map(str, (0, 1, 2, 5, 10, 10, 12, 100, 250, 1250, 2500, 9000, 100000, 2000000)),
-    "-0", "-3", "10.5", "2,5", " 12 ", "\t7\n", "7 ", ".5", "5.", "1e2", "+4", "1e999", "5d", "inf", "NaN", "1_000",
-    "٣", "", " ", "-", "? ", "12?", "10 CC", "10cc", "3 1/2", "31/2", "1/2", "1/2 H", "8 1/2 CC", "2 CC 3 H", "-5 has",
-    "1.234,5 H", "500 MC", "500 METROS", "500 mt", "5 m\n2.H", "3 cuadras", "4 H",
+    "-0", "-3", "10.5", "2,5", " 12 ", "\t7\n", "7\u2028", ".5", "5.", "1e2", "+4", "1e999", "5d", "inf", "NaN",
+    "1_000", "٣", "", " ", "-", "? ", "12?", "10 CC", "10cc", "3 1/2", "31/2", "1/2", "1/2 H", "8 1/2 CC", "2 CC 3 H",
+    "-5 has", "1.234,5 H", "500 MC", "500 METROS", "500 mt", "5 m\n2.H", "3 cuadras", "4\u00a0H",
 ]
 UNITS = [None, "H", "H", "CC", "CC", "M", "MC", "cc", " mc ", "", "cuadras"]
-TENURES = [None, "", " P", "propietario", "P", "arrendatario", "a", "mediero", "M", "dueño", "ámbos", "ámbos", "?"]
-SURNAMES = ["Paz"] * 4 + ["PAZ", "Páz", "Páz", "Pez", "Paez", "Sosa", "id.", "한글", "😀"]
+TENURES = [
+    None, "", " P", "propietario", "P", "arrendatario", "a", "mediero", "M", "dueño", "ámbos", "a\u0301mbos", "?"
+]
+SURNAMES = ["Paz"] * 4 + ["PAZ", "Páz", "Pa\u0301z", "Pez", "Paez", "Sosa", "id.", "한글", "😀"]
 GIVEN_NAMES = ["Ana", "Ana", "Juan", "Juana", "José María", "J."]
 AGES = [*map(str, range(0, 70, 3)), "14", "25", "30.0", "30.5", " 6", "110", "-1", "999", "3 meses", "7,5", "", None]
 
@@ -31,8 +33,8 @@ def _table(rng, count, cells):
 
 def _name(rng, surname=None):
     if rng.random() < 0.06:
-        return rng.choice([None, "", " ", " ", "Paz", "́"])
-    gap, end = rng.choice([" "] * 6 + ["  ", "\t", " ", "\n"]), rng.choice([""] * 8 + [" ", " ", "\n"])
+        return rng.choice([None, "", " ", "\u00a0", "Paz", "\u0301"])
+    gap, end = rng.choice([" "] * 6 + ["  ", "\t", "\u00a0", "\n"]), rng.choice([""] * 8 + [" ", "\u00a0", "\n"])
     return f"{rng.choice(GIVEN_NAMES)}{gap}{surname or rng.choice(SURNAMES)}{end}"
 
 
@@ -83,7 +85,9 @@ def _legacy_headers(rng):
 
 
 def _legacy_rows(rng, headers):
-    wards = {row["source"]: [n for n, text in enumerate(row["header"]) if "cuartel" in str(text).lower()] for row in headers}
+    wards = {
+        row["source"]: [n for n, text in enumerate(row["header"]) if "cuartel" in str(text).lower()] for row in headers
+    }
     rows = _table(rng, 400, lambda _: {})
     for row in rows:
         cells = [_name(rng), rng.choice(TENURES), _figure(rng), rng.choice(UNITS), *(_figure(rng) for _ in range(20))]
@@ -112,7 +116,9 @@ def _person(rng):
     return {
         "district": rng.choice([None, "aggregated_counts", *DISTRICTS]),
         "setting": rng.choice([None, "Rural", "Rural", "Rural", "rural", "Urbana"]),
-        "profession": rng.choice([None, None, "", " ", "Agricultor", "CHACARERO", "estanciero ", "PEÓN", "peón", "peon"]),
+        "profession": rng.choice(
+            [None, None, "", " ", "Agricultor", "CHACARERO", "estanciero ", "PEÓN", "peón", "peon"]
+        ),
         "birthplace": rng.choice([None, "", "Italia", "italia", "España", "Argentina"]),
         "age": rng.choice(AGES),
         "sex": rng.choice([None, "Mujer", "Mujer", "Varón", "Varón", "varón"]),

@@ -9,6 +9,9 @@ from padron.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Hundreds of tiny plans gain nothing from the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.driver.memory": "6g",
-        # Hundreds of tiny plans gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     if session.conf.get(CHECKPOINT_DIR, None) is None:

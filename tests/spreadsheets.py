@@ -10,12 +10,15 @@ from xml.sax.saxutils import escape
 from padron.sources.files import MISSING_MARKS
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _links(*links):
-    entries = "".join(f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>' for name, kind, target in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    entries = "".join(
+        f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>' for name, kind, target in links
+    )
+    return f'<Relationships {_PACKAGE}>{entries}</Relationships>'
 
 
 def _rows_xml(rows):
@@ -41,7 +44,10 @@ def workbook(sheets, shared=""):
         archive.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{shared}</sst>")
         for name, rows in sheets.items():
             data = rows if isinstance(rows, str) else _rows_xml(rows)
-            archive.writestr(f"xl/worksheets/sheet{numbers[name]}.xml", f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>")
+            archive.writestr(
+                f"xl/worksheets/sheet{numbers[name]}.xml",
+                f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>",
+            )
     return content.getvalue()
 
 
@@ -57,7 +63,10 @@ def read_workbook(file, number=float):
     def elements(part, tag):
         return minidom.parseString(archive.read(part)).getElementsByTagName(tag)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     has_shared = "xl/sharedStrings.xml" in archive.namelist()
     shared = [_text(item, "t") for item in elements("xl/sharedStrings.xml", "si")] if has_shared else []
     sheets = {}
@@ -89,7 +98,12 @@ def readable_workbooks(files):
 
 def scanned_rows(path, sheet):
     return [
-        {"path": path, "row_pos": pos, "header": sheet[0], "cells": [None if cell in MISSING_MARKS else cell for cell in row]}
+        {
+            "path": path,
+            "row_pos": pos,
+            "header": sheet[0],
+            "cells": [None if cell in MISSING_MARKS else cell for cell in row],
+        }
         for pos, row in enumerate(sheet[1:])
     ]
 

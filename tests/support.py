@@ -78,7 +78,9 @@ def _equal(left, right, tolerance):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same columns in the same order and the same rows in any order, up to rounding in doubles."""
-    actual, expected = (sorted(rows_of(rows), key=lambda row: _sort_key(list(row.values()))) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows_of(rows), key=lambda row: _sort_key(list(row.values()))) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
         assert _equal(list(got.values()), list(wanted.values()), tolerance), f"{got} != {wanted}"

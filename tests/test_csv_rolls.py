@@ -23,7 +23,11 @@ def parse(source, content):
         return []
     cells = ({name: dict(enumerate(record)).get(place) or None for name, place in places.items()} for record in records)
     return [
-        {"source": source, "row_pos": pos, **{name: None if cell in MISSING_MARKS else cell for name, cell in row.items()}}
+        {
+            "source": source,
+            "row_pos": pos,
+            **{name: None if cell in MISSING_MARKS else cell for name, cell in row.items()},
+        }
         for pos, row in enumerate(cells)
     ]
 
@@ -32,13 +36,16 @@ def test_sample_rolls_are_read_and_reported(spark, sample, tmp_path):
     files = [file for file in read_rows(sample, "roll_files") if file["path"].endswith(".csv")]
     expected = [row for file in files for row in parse(file["path"][len("rolls/"):-len(".csv")], file["content"])]
     assert_same_rows(roll_csv_scan(spark, sample), expected)
-    assert_same_rows(family_csv_run(spark, sample), run_sql(write_tables(tmp_path, roll_lines=expected), FAMILY_REPORT_SQL))
+    assert_same_rows(
+        family_csv_run(spark, sample), run_sql(write_tables(tmp_path, roll_lines=expected), FAMILY_REPORT_SQL)
+    )
 
 
 def test_odd_files_are_read_or_reported(spark, tmp_path):
     quotes = '""' * 20_000
     good = {
-        "_a.b.csv": f'﻿\r\n\n{HEADER}\r\n"Paz, ""La""\r\n\r\nAna", F ,"NA","",2,extra\r\n\r\n\n""\n \nO"Brien,,n/a\n,,,,\nfin',
+        "_a.b.csv": f'\ufeff\r\n\n{HEADER}\r\n"Paz, ""La""\r\n\r\nAna", F ,"NA","",2,extra\r\n'
+        '\r\n\n""\n \nO"Brien,,n/a\n,,,,\nfin',
         "turned.csv": f'Hijos,x,"Edad",Nombre,Estado Civil,Sexo,Nombre\n1,2,3,"{quotes}",5,6,7\n\n\n',
         "only headings.csv": HEADER,
     }
@@ -53,12 +60,15 @@ def test_odd_files_are_read_or_reported(spark, tmp_path):
     expected = [row for name, text in good.items() for row in parse(name.removesuffix(".csv"), text.encode())]
     assert len(expected) == 7
     assert_same_rows(roll_csv_scan(spark, tmp_path / "in", tmp_path / "out"), expected)
-    assert {row["path"] for row in stored(spark, tmp_path / "out", "rejected_files")} == {f"rolls/{name}" for name in bad}
+    rejected = stored(spark, tmp_path / "out", "rejected_files")
+    assert {row["path"] for row in rejected} == {f"rolls/{name}" for name in bad}
 
 
 def test_one_large_roll_keeps_its_order_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
-    content = "\n".join(["Edad,Nombre,Sexo,Estado Civil,Hijos", *(f'{n},"Paz, ""A""", F ,NA' for n in range(5000))]).encode()
+    content = "\n".join(
+        ["Edad,Nombre,Sexo,Estado Civil,Hijos", *(f'{n},"Paz, ""A""", F ,NA' for n in range(5000))]
+    ).encode()
     write_files(tmp_path, {"Gran año.csv": content})
     assert_same_rows(roll_csv_scan(session, tmp_path / "Gran año.csv"), parse("Gran año", content))

@@ -84,7 +84,9 @@ def test_a_roll_of_nothing_but_nested_mothers_takes_no_pairs(spark):
         f"string({count} - id) AS age", "'1' AS children",
     )
     spans = child_spans(Rolls.of(falling))
-    assert spans.selectExpr("count(*)", f"count_if(children_found = {count - 1} - row_pos)").first() == (count - 1, count - 1)
+    assert spans.selectExpr(
+        "count(*)", f"count_if(children_found = {count - 1} - row_pos)"
+    ).first() == (count - 1, count - 1)
 
 
 @pytest.mark.parametrize("task_rows", [3, 100])
@@ -106,4 +108,6 @@ def test_the_sample_draws_whole_households_whatever_the_split(spark, as_if_huge,
     assert all(row["weight"] == per_source[row["source"]] / wanted[row["source"]] for row in drawn)
     assert sum(row["weight"] for row in drawn) == pytest.approx(sum(homes.values()), rel=0.15)
     assert_same_rows(rolls.household_sample(as_if_huge(task_rows=500), sample, seed=7), drawn)
-    assert {(row.source, row.first_pos) for row in rolls.household_sample(spark, sample, seed=8).collect()} != set(sizes)
+    assert {
+        (row.source, row.first_pos) for row in rolls.household_sample(spark, sample, seed=8).collect()
+    } != set(sizes)

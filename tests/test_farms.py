@@ -56,7 +56,9 @@ def stages(spark, tmp_path_factory):
     """The output of the four stages, each run alone on what the one before stored."""
     root = tmp_path_factory.mktemp("stages")
     write_tables(root / "0", farm_returns=RETURNS[::-1])
-    for number, stage in enumerate((farms.farm_normalize, farms.farm_filter_funnel, farms.farm_district_report, farms.farm_regional_report)):
+    for number, stage in enumerate(
+        (farms.farm_normalize, farms.farm_filter_funnel, farms.farm_district_report, farms.farm_regional_report)
+    ):
         stage(spark, root / str(number), root / str(number + 1))
     return root
 
@@ -86,7 +88,9 @@ def test_funnel_workbooks_hold_the_nested_populations(spark, stages):
     assert [(name, len(rows) - 1) for name, rows in north.items()] == list(zip(FUNNEL_SHEETS, (8, 7, 6, 6, 5, 3)))
     assert [row[0] for row in north["5_filtro_cultivo_(_1)"]] == ["Titular", "Ana", "Beto", "Dora"]
     assert read_workbook(stages / "2" / "ilegible_tabla_final.xlsx") == dict.fromkeys(FUNNEL_SHEETS, [HEADINGS])
-    counts = {row["step"]: row["n_rows"] for row in stored(spark, stages / "2", "population_counts") if row["source"] == "sur"}
+    counts = {
+        row["step"]: row["n_rows"] for row in stored(spark, stages / "2", "population_counts") if row["source"] == "sur"
+    }
     assert counts == dict(enumerate((4, 4, 4, 4, 4, 2)))
 
 
@@ -111,7 +115,9 @@ def test_district_workbooks_have_five_sheets(stages):
 
 def test_the_regional_workbook_has_the_mean_of_the_districts_shares(stages):
     book = read_workbook(stages / "4" / "suma_de_partidos.xlsx")
-    assert [(name, len(rows[0])) for name, rows in book.items()] == [("Cuadro inicial", 4), ("Cuadro con cultivos", 9), ("Cuadro por tenencia", 7)]
+    assert [(name, len(rows[0])) for name, rows in book.items()] == [
+        ("Cuadro inicial", 4), ("Cuadro con cultivos", 9), ("Cuadro por tenencia", 7)
+    ]
     expected = {
         1: (3, 19.2, 4.705882, 0, 0, 1, 4.2, 2, 15),
         2: (2, 116.8, 5.367647, 1, 16.8, 1, 100, 0, 0),
@@ -135,7 +141,18 @@ def test_rules_can_be_changed(spark):
 
 
 def test_older_sheets_keep_their_own_headings_in_each_version(spark, tmp_path):
-    header = ["Titular", "Cuartel", "Explota", "Extensión", "Medida", "Rastrillos", "Arados", "Frutales", "Trigo ", "Huerta de consumo"]
+    header = [
+        "Titular",
+        "Cuartel",
+        "Explota",
+        "Extensión",
+        "Medida",
+        "Rastrillos",
+        "Arados",
+        "Frutales",
+        "Trigo ",
+        "Huerta de consumo",
+    ]
     rows = lines(
         "viejo",
         "cells",
@@ -143,8 +160,14 @@ def test_older_sheets_keep_their_own_headings_in_each_version(spark, tmp_path):
         (["Beto", "1", "a", "10 CC", "leguas"],),
         (["Cruz", "1", "p", "5000", "M", None, None, None, "?"],),
     )
-    write_tables(tmp_path / "0", legacy_headers=[{"source": name, "header": header} for name in ("viejo", "vacío")], legacy_rows=rows)
-    for number, stage in enumerate((legacy.legacy_normalize, legacy.legacy_filter_funnel, legacy.legacy_district_report)):
+    write_tables(
+        tmp_path / "0",
+        legacy_headers=[{"source": name, "header": header} for name in ("viejo", "vacío")],
+        legacy_rows=rows,
+    )
+    for number, stage in enumerate(
+        (legacy.legacy_normalize, legacy.legacy_filter_funnel, legacy.legacy_district_report)
+    ):
         stage(spark, tmp_path / str(number), tmp_path / str(number + 1))
     legacy.legacy_regional_report(spark, tmp_path / "3", tmp_path / "4", versions=[1])
 
@@ -212,7 +235,13 @@ def test_incomplete_farms_are_allocated_as_by_hand(spark, awkward):
                     improved[cell] += count * estimates[cell] / sum(map(estimates.get, fitting))
             estimates = improved
         expected += [
-            {"source": source, "class_no": cell[0], "tenure": cell[1], "observed": counts[cell], "estimate": estimates[cell]}
+            {
+                "source": source,
+                "class_no": cell[0],
+                "tenure": cell[1],
+                "observed": counts[cell],
+                "estimate": estimates[cell],
+            }
             for cell in cells
         ]
     assert_same_rows(farms.farm_incomplete_allocation(spark, awkward), expected)

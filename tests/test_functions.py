@@ -12,7 +12,14 @@ from padron.functions.names import plain_name
 from padron.functions.numbers import coerce_numeric, decimal_comma
 from padron.functions.sizes import FARM_SIZES, HOLDING_SIZES, SizeScheme, shared_scheme
 from padron.functions.text import fold, given_name, surname, tenure_code
-from padron.functions.units import CELL_UNITS, ares_to_hectares, halves_as_decimals, parse_quantity, quantity_token, sqm_to_ares
+from padron.functions.units import (
+    CELL_UNITS,
+    ares_to_hectares,
+    halves_as_decimals,
+    parse_quantity,
+    quantity_token,
+    sqm_to_ares,
+)
 from padron.rolls.kinship import lenient_age
 from tests.support import folded
 
@@ -20,7 +27,9 @@ from tests.support import folded
 @pytest.fixture
 def apply(spark):
     def evaluate(expression, values, kind="string"):
-        cells = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias("cell"))
+        cells = spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias("cell")
+        )
         return dict(cells.select("cell", expression(F.col("cell"))).collect())
 
     return evaluate
@@ -62,17 +71,19 @@ def test_only_finite_numbers_as_written_are_numbers(apply):
         written = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text, re.ASCII)
         return float(text) if written and math.isfinite(float(text)) else None
 
-    texts = random_texts([*"0199..eE+- \t\x0b\n,d_", " ", "\x85", "٣"]) | {"inf", "NaN", "1e999", "5f", "0x10"}
+    texts = random_texts(
+        [*"0199..eE+- \t\x0b\n,d_", "\u00a0", "\u2028", "\x85", "٣"]
+    ) | {"inf", "NaN", "1e999", "5f", "0x10"}
     assert apply(coerce_numeric, texts) == {text: number(text) for text in texts}
 
 
 def test_folding_follows_unicode(apply):
-    texts = random_texts([*"aAñÑáÜçßİΣςǅŁøﬁ½ \t\n한が😀", "́", "⃝", " ", " ", "​", "\x1f"])
+    texts = random_texts([*"aAñÑáÜçßİΣςǅŁøﬁ½ \t\n한が😀", "\u0301", "\u20dd", "\u00a0", "\u2003", "\u200b", "\x1f"])
     assert apply(fold, [*texts, None]) == {None: None, **{text: folded(text) for text in texts}}
 
 
 def test_names_split_at_the_last_space_and_the_last_word(apply):
-    texts = random_texts(["Ana", "é", " ", " ", "\t", "\n", " ", " "])
+    texts = random_texts(["Ana", "é", " ", " ", "\t", "\n", "\u00a0", "\u2028"])
     expected = {text: (text.rsplit(" ", 1)[0], (text.split() or [None])[-1]) for text in texts}
     assert apply(lambda name: F.struct(given_name(name), surname(name)), texts) == expected
 
@@ -97,7 +108,17 @@ def test_halves_become_decimals(apply):
 
 
 def test_ages_are_read_leniently(apply):
-    cases = {"6 meses": 0.5, "73 días": 0.2, "40 años": 40, "7,5": 7.5, " 4": 4, "23d": 23, "999": None, "-1": None, "?": None}
+    cases = {
+        "6 meses": 0.5,
+        "73 días": 0.2,
+        "40 años": 40,
+        "7,5": 7.5,
+        " 4": 4,
+        "23d": 23,
+        "999": None,
+        "-1": None,
+        "?": None,
+    }
     assert apply(lenient_age, cases) == cases
 
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from statistics import mean, median
+from statistics import mean, median, mode
 
 import numpy as np
 import pytest
@@ -31,7 +31,7 @@ def keys(rows):
 
 def test_tenure_is_predicted_well_and_with_honest_confidence(spark, sample):
     rows = farms.farm_tenure_imputation(spark, sample).collect()
-    test, ((commonest, _),) = by_role(rows, "test"), Counter(row.tenure for row in by_role(rows, "train")).most_common(1)
+    test, commonest = by_role(rows, "test"), mode(row.tenure for row in by_role(rows, "train"))
     accuracy = mean(row.predicted == row.tenure for row in test)
     assert len(test) >= 500 and accuracy >= mean(row.tenure == commonest for row in test) + 0.3
     assert mean(row.probability for row in test) == pytest.approx(accuracy, abs=0.05)
@@ -42,7 +42,9 @@ def test_area_is_predicted_far_better_than_by_the_median(spark, sample):
     test, middle = by_role(rows, "test"), median(row.area for row in by_role(rows, "train"))
     error = mean(abs(math.log(row.predicted_area / row.area)) for row in test)
     assert len(test) >= 500 and error <= 0.4 * mean(abs(math.log(middle / row.area)) for row in test)
-    assert mean(math.log(row.predicted_area) for row in by_role(rows, "unknown")) == pytest.approx(math.log(middle), abs=0.3)
+    assert mean(
+        math.log(row.predicted_area) for row in by_role(rows, "unknown")
+    ) == pytest.approx(math.log(middle), abs=0.3)
 
 
 def test_five_types_explain_most_of_the_crop_mix(spark, sample):
@@ -62,7 +64,13 @@ def test_sex_is_predicted_from_the_name(spark, sample):
 @pytest.mark.parametrize(
     ("job", "table", "cell", "swaps", "prediction"),
     [
-        (farms.farm_tenure_imputation, "farm_returns", "tenure", {"P": "M", "propietario": "M", "a": "P"}, "probability"),
+        (
+            farms.farm_tenure_imputation,
+            "farm_returns",
+            "tenure",
+            {"P": "M", "propietario": "M", "a": "P"},
+            "probability",
+        ),
         (farms.farm_area_imputation, "farm_returns", "area", {"10": "77777", "100": "3", "250": "1"}, "predicted_area"),
         (roll_sex_imputation, "roll_lines", "sex", {"Female": "Male"}, "predicted"),
     ],
@@ -96,26 +104,33 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
     returns = lines("norte", "holder tenure area wheat", ("Ana", "A", "10", "5"), ("Eva", "P", "20", "5"))
     write_tables(tmp_path, farm_returns=returns)
     assert [row.predicted for row in farms.farm_tenure_imputation(spark, tmp_path).collect()] == ["P", "P"]
-    assert [row.predicted_area for row in farms.farm_area_imputation(spark, tmp_path).collect()] == pytest.approx([20, 20])
+    assert [
+        row.predicted_area for row in farms.farm_area_imputation(spark, tmp_path).collect()
+    ] == pytest.approx([20, 20])
     assert [row.farm_type for row in farms.farm_typology(spark, tmp_path).collect()] == [1, 1]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_the_literacy_model_is_the_maximum_likelihood_fit(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "awkward"])
+def test_the_literacy_model_is_the_maximum_likelihood_fit(spark, data_root, awkward, tables):
+    folder = awkward if tables == "awkward" else data_root / tables
     children = run_sql(folder, f"""
         SELECT literate = 'si' AS y, 1 AS intercept, years AS age, in_school = 'si' AS in_school, sex = 'Mujer' AS girl,
             setting IS NOT DISTINCT FROM 'Rural' AS rural
         FROM ({TYPED_PERSONS_SQL}) p
-        WHERE years >= 6 AND years < 14 AND literate IN ('si', 'no') AND p.in_school IN ('si', 'no') AND sex IN ('Mujer', 'Varón')""")
+        WHERE years >= 6 AND years < 14 AND literate IN ('si', 'no') AND p.in_school IN ('si', 'no')
+        AND sex IN ('Mujer', 'Varón')""")
     outcome, design = np.hsplit(np.array([list(child.values()) for child in children], dtype=float), [1])
     fit = np.zeros((5, 1))
     for _ in range(25):
         chance = 1 / (1 + np.exp(-design @ fit))
         fit += np.linalg.solve(design.T @ (design * chance * (1 - chance)), design.T @ (outcome - chance))
     rows = minor_literacy_model(spark, folder).collect()
-    assert {row.term: row.coefficient for row in rows} == pytest.approx(dict(zip(list(children[0])[1:], fit.ravel())), abs=1e-9)
-    assert all(row.children == len(children) and row.odds_ratio == pytest.approx(math.exp(row.coefficient)) for row in rows)
+    assert {row.term: row.coefficient for row in rows} == pytest.approx(
+        dict(zip(list(children[0])[1:], fit.ravel())), abs=1e-9
+    )
+    assert all(
+        row.children == len(children) and row.odds_ratio == pytest.approx(math.exp(row.coefficient)) for row in rows
+    )
 
 
 @pytest.mark.parametrize(
@@ -136,7 +151,9 @@ def test_a_fit_exists_only_if_the_outcomes_overlap(ages, outcomes, expected):
 def test_the_literacy_model_has_no_coefficients_if_every_pupil_reads(spark, tiny, tmp_path):
     persons = [row | {"literate": "si"} if row["in_school"] == "si" else row for row in read_rows(tiny, "persons")]
     rows = minor_literacy_model(spark, write_tables(tmp_path, persons=persons)).collect()
-    assert len(rows) == 5 and all(row.coefficient is None and row.odds_ratio is None and row.children > 0 for row in rows)
+    assert len(rows) == 5 and all(
+        row.coefficient is None and row.odds_ratio is None and row.children > 0 for row in rows
+    )
 
 
 def test_planted_owners_are_linked_with_calibrated_probabilities(spark, tmp_path):
@@ -144,12 +161,15 @@ def test_planted_owners_are_linked_with_calibrated_probabilities(spark, tmp_path
     rng = random.Random(0)
 
     def words(count):
-        return ["".join(rng.choice("bcdfglmnprstvz") + rng.choice("aeiou") for _ in range(4)).title() for _ in range(count)]
+        return [
+            "".join(rng.choice("bcdfglmnprstvz") + rng.choice("aeiou") for _ in range(4)).title() for _ in range(count)
+        ]
 
     given_names, surnames, districts = words(40), words(250), words(8)
 
     def somebody():
-        return rng.choice(districts), rng.choices(given_names, range(40, 0, -1))[0], rng.choices(surnames, range(300, 50, -1))[0]
+        district, (given,) = rng.choice(districts), rng.choices(given_names, range(40, 0, -1))
+        return district, given, rng.choices(surnames, range(300, 50, -1))[0]
 
     people = [somebody() for _ in range(4000)]
     owners = {somebody(): (None, "newcomer") for _ in range(700)}
@@ -157,13 +177,23 @@ def test_planted_owners_are_linked_with_calibrated_probabilities(spark, tmp_path
         district, given, last = people[pos]
         kind = rng.choices(["same", "misspelt", "initial", "moved"], [7, 1, 1, 1])[0]
         district = rng.choice([other for other in districts if other != district]) if kind == "moved" else district
-        owners[district, f"{given[0]}." if kind == "initial" else given, last[:2] + last[3:] if kind == "misspelt" else last] = pos, kind
+        given = f"{given[0]}." if kind == "initial" else given
+        last = last[:2] + last[3:] if kind == "misspelt" else last
+        owners[district, given, last] = pos, kind
 
     write_tables(
         tmp_path,
-        roll_lines=[{"source": d, "row_pos": n, "name": f"{g} {s}", "sex": "Male", "age": "30"} for n, (d, g, s) in enumerate(people)],
-        farm_returns=[{"source": d, "row_pos": n, "holder": f"{g} {s} y Hnos."} for n, (d, g, s) in enumerate(people[:2000])],
-        parcels=[{"source": "f", "row_pos": n, "district": d, "first_name": g, "last_name": s} for n, (d, g, s) in enumerate(owners)],
+        roll_lines=[
+            {"source": d, "row_pos": n, "name": f"{g} {s}", "sex": "Male", "age": "30"}
+            for n, (d, g, s) in enumerate(people)
+        ],
+        farm_returns=[
+            {"source": d, "row_pos": n, "holder": f"{g} {s} y Hnos."} for n, (d, g, s) in enumerate(people[:2000])
+        ],
+        parcels=[
+            {"source": "f", "row_pos": n, "district": d, "first_name": g, "last_name": s}
+            for n, (d, g, s) in enumerate(owners)
+        ],
     )
     links = census_record_linkage(spark, tmp_path).collect()
 
@@ -173,7 +203,9 @@ def test_planted_owners_are_linked_with_calibrated_probabilities(spark, tmp_path
     for origin in ("roll", "farm"):
         own = [link for link in links if link.origin == origin]
         assert len({(link.district, link.first_name, link.last_name) for link in own}) == len(own)
-        for group in ([link for link in own if link.probability >= 0.5], [link for link in own if link.probability < 0.5]):
+        for group in (
+            [link for link in own if link.probability >= 0.5], [link for link in own if link.probability < 0.5]
+        ):
             precision = mean(planted(link)[0] == link.row_pos for link in group)
             assert mean(link.probability for link in group) == pytest.approx(precision, abs=0.07)
     found = Counter(planted(link)[1] for link in links if link.origin == "roll" and planted(link)[0] == link.row_pos)

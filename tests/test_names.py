@@ -60,7 +60,9 @@ def test_frequent_surnames_are_counted_exactly(case):
     session, folder = case
     counts = Counter(filter(None, map(folded_surname, read_rows(folder, "roll_lines"))))
     total = counts.total()
-    expected = [{"surname": name, "people_estimate": n, "total": total} for name, n in counts.items() if n * 500 >= total]
+    expected = [
+        {"surname": name, "people_estimate": n, "total": total} for name, n in counts.items() if n * 500 >= total
+    ]
     assert_same_rows(rolls.frequent_surnames(session, folder), expected)
 
 
@@ -71,7 +73,8 @@ def test_surnames_are_ranked_by_their_marriages(case):
         (folded_surname(man), folded_surname(woman))
         for man, woman in pairwise(ordered)
         if man["source"] == woman["source"]
-        and (man["sex"], woman["sex"], man["marital_status"], woman["marital_status"]) == ("Male", "Female", "Married", "Married")
+        and (man["sex"], woman["sex"]) == ("Male", "Female")
+        and man["marital_status"] == woman["marital_status"] == "Married"
     ]
     links = [link for pair in couples if all(pair) and pair[0] != pair[1] for link in (pair, pair[::-1])]
     degree = Counter(giver for giver, _ in links)

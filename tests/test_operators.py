@@ -62,7 +62,9 @@ def test_lines_are_numbered_and_meet_their_neighbours_across_any_gaps(as_if_huge
     related = blocks.with_neighbours(blocks.carry_forward(blocks.number(lines), "mark"), ["row_pos"], (-1, 2))
     found = sorted(related.select("line_no", "row_pos", at("row_pos", -1), at("row_pos", 2), "mark").collect())
     carried = accumulate(marks, lambda last, mark: last if mark is None else mark)
-    assert found == list(zip(range(len(positions)), positions, [None, *positions], [*positions[2:], None, None], carried))
+    assert found == list(
+        zip(range(len(positions)), positions, [None, *positions], [*positions[2:], None, None], carried)
+    )
 
 
 def test_ranks_count_and_sum_the_smaller_values(spark):
@@ -78,7 +80,8 @@ def test_ranks_count_and_sum_the_smaller_values(spark):
 def test_a_salted_join_equals_a_plain_one(as_if_huge, how):
     session = as_if_huge(task_rows=10)
     keys = ["hot"] * 95 + ["unmatched"] * 30 + [None] * 20 + list("abcde")
-    rows, lookup = table(session, key=keys, row_pos=range(len(keys))), table(session, key=["hot", "a", "z"], value=[1, 2, 3])
+    rows = table(session, key=keys, row_pos=range(len(keys)))
+    lookup = table(session, key=["hot", "a", "z"], value=[1, 2, 3])
     assert Counter(attach(rows, lookup, ["key"], how).collect()) == Counter(rows.join(lookup, "key", how).collect())
 
 
@@ -108,7 +111,8 @@ def test_components_are_found_in_long_chains_and_stars(as_if_huge):
     ]
     session = as_if_huge(task_rows=400)
     found = defaultdict(set)
-    for row in connected_components(table(session, **dict(zip(("group", "src", "dst"), zip(*edges)))), ["group"]).collect():
+    graph = table(session, **dict(zip(("group", "src", "dst"), zip(*edges))))
+    for row in connected_components(graph, ["group"]).collect():
         found[row.group, row.component].add((row.group, row.node))
     expected = components_of(((group, src), (group, dst)) for group, src, dst in edges)
     assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))

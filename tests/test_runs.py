@@ -13,7 +13,15 @@ from padron.plans import queries as runs
 from padron.plans.editions import current_edition
 from padron.population.sql import MINORS_PROFILE_SQL
 from padron.sources.tables import FARM_CELLS
-from tests.spreadsheets import local, read_workbook, readable_workbooks, scanned_rows, workbook, workbook_names, write_files
+from tests.spreadsheets import (
+    local,
+    read_workbook,
+    readable_workbooks,
+    scanned_rows,
+    workbook,
+    workbook_names,
+    write_files,
+)
 from tests.support import assert_same_rows, read_rows, run_sql, stored, write_tables
 
 
@@ -30,7 +38,9 @@ def unpacked(sample, tmp_path_factory):
             elif folder != "farms":
                 table, styles = ("parcels", PARCEL_VARIANTS) if folder == "parcels" else ("persons", [PERSON_HEADINGS])
                 if style := next((style for style in styles if set(style.values()) <= set(header)), None):
-                    tables[table].append(line | {name: row["cells"][header.index(text)] for name, text in style.items()})
+                    tables[table].append(
+                        line | {name: row["cells"][header.index(text)] for name, text in style.items()}
+                    )
     return write_tables(tmp_path_factory.mktemp("unpacked"), **tables)
 
 
@@ -66,7 +76,9 @@ def test_the_farm_census_logs_a_failure_and_resumes_there(spark, tmp_path, monke
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(FarmWorkbooks, "write_districts", fail)
         runs.farm_census_run(spark, raw, output)
-    assert re.fullmatch(r"\d{4}-\d\d-\d\dT\S+ .*3_districts failed: OSError: disk full\n", (output / "failures.log").read_text())
+    assert re.fullmatch(
+        r"\d{4}-\d\d-\d\dT\S+ .*3_districts failed: OSError: disk full\n", (output / "failures.log").read_text()
+    )
     assert not (output / "CURRENT").exists()
     finished = {path: path.stat().st_mtime_ns for path in output.rglob("*.xlsx")}
 
@@ -74,25 +86,37 @@ def test_the_farm_census_logs_a_failure_and_resumes_there(spark, tmp_path, monke
     assert [row.farms for row in report] == [0, 1, 0, 0, 0, 0, 0, 0, 0]
     assert len(finished) == 4 and all(path.stat().st_mtime_ns == written for path, written in finished.items())
     edition = local(current_edition(spark, output))
-    for stage, suffix in {"1_normalized": "", "2_filtered": "_tabla_final", "3_districts": "_tabla_final_calculos"}.items():
+    for stage, suffix in {
+        "1_normalized": "", "2_filtered": "_tabla_final", "3_districts": "_tabla_final_calculos"
+    }.items():
         assert workbook_names(edition / stage) == {f"norte{suffix}.xlsx", f"sin líneas{suffix}.xlsx"}
     assert workbook_names(edition / "4_region") == {"suma_de_partidos.xlsx"}
     rejected = stored(spark, edition / "1_normalized", "rejected_files")
-    assert {row["path"]: row["status"] for row in rejected} == {"farms/ancha.xlsx": "bad_layout", "farms/rota.xlsx": "unreadable"}
+    assert {row["path"]: row["status"] for row in rejected} == {
+        "farms/ancha.xlsx": "bad_layout", "farms/rota.xlsx": "unreadable"
+    }
 
 
 def test_the_older_census_runs_from_raw_workbooks(spark, tmp_path):
     header = ["Cuartel", "Titular", "Explota", "Extensión", "Medida", *"abc", "Trigo", *"defghijklmno"]
-    files = {"viejo.xlsx": sheet(header, ["1", "Ana", "P", "50", "CC", *"000", "10"], ["1", "Beto", "P", "50", "H", *"000", "?"])}
+    files = {
+        "viejo.xlsx": sheet(
+            header, ["1", "Ana", "P", "50", "CC", *"000", "10"], ["1", "Beto", "P", "50", "H", *"000", "?"]
+        )
+    }
     report = runs.legacy_census_run(spark, write_files(tmp_path / "in", files), tmp_path / "out", versions=[2])
-    assert report.where("farms > 0").select("version", "class_no", "farms", "area", "wheat").collect() == [(2, 2, 1, 84, 16.8)]
+    assert report.where("farms > 0").select(
+        "version", "class_no", "farms", "area", "wheat"
+    ).collect() == [(2, 2, 1, 84, 16.8)]
     assert len(list(local(current_edition(spark, tmp_path / "out")).glob("*/v2/*.xlsx"))) == 4
 
 
 def test_a_rerun_replaces_the_landholding_workbooks(spark, tmp_path):
     headings = list(PARCEL_VARIANTS[0].values())
     parcel = ["f", "1", "X", "Perez", "Juan", "60000", "P"]
-    first = write_files(tmp_path / "first", {"a.xlsx": sheet(headings, parcel), "withdrawn.xlsx": sheet(headings, parcel)})
+    first = write_files(
+        tmp_path / "first", {"a.xlsx": sheet(headings, parcel), "withdrawn.xlsx": sheet(headings, parcel)}
+    )
     second = write_files(tmp_path / "second", {"a.xlsx": sheet(headings, parcel, parcel), "b.xlsx": sheet(headings)})
     for raw in (first, second, second):
         runs.landholding_workbook_run(spark, raw, tmp_path / "out")

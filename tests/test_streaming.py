@@ -61,7 +61,9 @@ def test_order_batches_and_crashes_do_not_matter(spark, awkward, tmp_path, monke
 
 def test_each_workbook_is_loaded_once(spark, sample, tmp_path, monkeypatch):
     files = read_rows(sample, "workbooks")
-    result = feed_in_pieces(spark, streaming.stream_workbook_ingest, "workbooks", shuffled_pieces(files, 2), tmp_path, monkeypatch)
+    result = feed_in_pieces(
+        spark, streaming.stream_workbook_ingest, "workbooks", shuffled_pieces(files, 2), tmp_path, monkeypatch
+    )
 
     files = [file for file in files if file["path"].startswith("farms/")]
     sheets = {path: next(iter(book.values())) for path, book in readable_workbooks(files).items()}
@@ -89,7 +91,9 @@ def test_a_few_late_lines_correct_the_labels_around_them(as_if_huge, tmp_path, m
     rows = [*roll(rng, "norte", 1500, gaps=False), *roll(rng, "sur", 500, stay=0.99), *roll(rng, "este", 300)]
     rng.shuffle(rows)
     session = as_if_huge(task_rows=20)
-    result = feed_in_pieces(session, streaming.stream_family_labels, "roll_lines", [rows[40:], rows[:40]], tmp_path, monkeypatch)
+    result = feed_in_pieces(
+        session, streaming.stream_family_labels, "roll_lines", [rows[40:], rows[:40]], tmp_path, monkeypatch
+    )
     assert_same_rows(result, run_sql(write_tables(tmp_path / "all", roll_lines=rows), FAMILY_LABELS_SQL))
 
 

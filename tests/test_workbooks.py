@@ -36,7 +36,10 @@ def test_a_sheet_is_found_by_name(spark, sample, sample_books):
 
 
 def test_every_kind_of_cell_is_read(spark, tmp_path):
-    shared = "<si><t>NA</t></si><si><r><t>Ma</t></r><r><t xml:space='preserve'>íz </t></r><rPh><t>x</t></rPh></si><si><t/></si>"
+    shared = """
+        <si><t>NA</t></si>
+        <si><r><t>Ma</t></r><r><t xml:space="preserve">íz </t></r><rPh><t>x</t></rPh></si>
+        <si><t/></si>"""
     rows = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>
         <row><c><v>1.50</v></c><c t="b"><v>1</v></c><c t="str"><f>A2</f><v>a_x000D_&amp;_x005F_x0041_</v></c></row>
@@ -45,7 +48,9 @@ def test_every_kind_of_cell_is_read(spark, tmp_path):
         <row r="9"><c r="F9" t="s"><v>2</v></c><c r="AB9"/></row>"""
     write_files(tmp_path, {"any/_año 50% [a].xlsx": workbook({"Datos": rows, "Otra": [["x"], ["y"]]}, shared)})
     scanned = sorted(inbox.workbook_scan(spark, tmp_path).collect())
-    assert {(row.path, tuple(row.header)) for row in scanned} == {("any/_año 50% [a].xlsx", ("NA", None, "Maíz ", None))}
+    assert {(row.path, tuple(row.header)) for row in scanned} == {
+        ("any/_año 50% [a].xlsx", ("NA", None, "Maíz ", None))
+    }
     assert [(row.row_pos, row.cells) for row in scanned] == [
         (0, ["1.50", "1", "a\r&_x0041_", None]),
         (1, [None] * 4),
@@ -55,7 +60,12 @@ def test_every_kind_of_cell_is_read(spark, tmp_path):
 
 
 def test_the_catalog_lists_six_sheets_in_tab_order(spark, tmp_path):
-    sheets = {"4_filtro_tipo_AMP": [["a"], [], ["b"]], "vacía": [], "títulos": [["a"]], **dict.fromkeys("wxyz", [["a"], ["b"]])}
+    sheets = {
+        "4_filtro_tipo_AMP": [["a"], [], ["b"]],
+        "vacía": [],
+        "títulos": [["a"]],
+        **dict.fromkeys("wxyz", [["a"], ["b"]]),
+    }
     catalog = inbox.workbook_sheet_catalog(spark, write_files(tmp_path, {"farms/a.xlsx": workbook(sheets)}))
     unknown = "No description available"
     assert [row[1:] for row in sorted(catalog.collect())] == [
@@ -103,13 +113,27 @@ def test_the_first_heading_style_wins_and_the_leftmost_heading_counts(spark, tmp
         "mixed.xlsx": workbook({"Datos": [[*FIRST_STYLE[:5], *SECOND_STYLE[5:]], list("abcdefg")]}),
     }
     conformed = inbox.parcel_header_conformance(spark, write_files(tmp_path / "in", files), tmp_path / "out")
-    assert sorted(conformed.collect()) == [("both", 0, 1, *[None] * 7), ("both", 1, 1, *"abcDeFg"), ("second v1.2", 0, 2, *"abcdefg")]
+    assert sorted(conformed.collect()) == [
+        ("both", 0, 1, *[None] * 7), ("both", 1, 1, *"abcDeFg"), ("second v1.2", 0, 2, *"abcdefg")
+    ]
     assert [row["path"] for row in stored(spark, tmp_path / "out", "rejected_files")] == ["parcels/mixed.xlsx"]
 
 
 @pytest.mark.parametrize("task_rows", [40, 100_000])
 def test_exported_cells_come_back_unchanged(as_if_huge, awkward, tmp_path, task_rows):
-    texts = [" a ", "a\r\nb\r", "\t", "<b>&amp;]]>\"'", "\x00\x0b\x1f￿", "_x0041_", "_x005F_x0041_x0041_", "_x0041\x01", "é😀", "007", "n" * 40_000]
+    texts = [
+        " a ",
+        "a\r\nb\r",
+        "\t",
+        "<b>&amp;]]>\"'",
+        "\x00\x0b\x1f\uffff",
+        "_x0041_",
+        "_x005F_x0041_x0041_",
+        "_x0041\x01",
+        "é😀",
+        "007",
+        "n" * 40_000,
+    ]
     returns = [
         *read_rows(awkward, "farm_returns"),
         *lines("../" + "ñ" * 200, "holder", *((text,) for text in texts), (), ("NA",), ("",), ()),
@@ -135,7 +159,9 @@ def numbers(spark):
     """Rows 0 to 24 in workbook 'big' and row 25 in 'small', in a session that sends Python two rows at a time."""
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    return session.range(26).selectExpr("if(id < 25, 'big', 'small') AS book", "id * 1000 AS n", "char(122 - id) AS letter")
+    return session.range(26).selectExpr(
+        "if(id < 25, 'big', 'small') AS book", "id * 1000 AS n", "char(122 - id) AS letter"
+    )
 
 
 def test_a_source_larger_than_a_sheet_continues_in_further_files(numbers, tmp_path):
@@ -163,13 +189,19 @@ def test_a_source_that_just_fills_a_sheet_stays_in_one_file(numbers, tmp_path):
 def test_a_single_report_sorted_by_text_continues_in_order(numbers, tmp_path):
     session = numbers.sparkSession
     sheet = Sheet("all", ["letter"], Grid(numbers, ["letter"], "letter"))
-    write_workbooks(single_group(session).withColumn("stem", F.lit("r")), [], [sheet], Folder.at(session, tmp_path), capacity=20)
-    letters = ["".join(row[0] for row in read_workbook(tmp_path / file)["all"][1:]) for file in ("r.xlsx", "r~part2.xlsx")]
+    write_workbooks(
+        single_group(session).withColumn("stem", F.lit("r")), [], [sheet], Folder.at(session, tmp_path), capacity=20
+    )
+    letters = [
+        "".join(row[0] for row in read_workbook(tmp_path / file)["all"][1:]) for file in ("r.xlsx", "r~part2.xlsx")
+    ]
     assert "".join(letters) == "abcdefghijklmnopqrstuvwxyz" and max(map(len, letters)) <= 20
 
 
 def test_a_source_that_must_stay_whole_is_refused_before_anything_is_written(spark, tmp_path):
-    spark.range(1_048_576).selectExpr("'Grande' AS source", "id AS row_pos").write.parquet(str(tmp_path / "farm_returns.parquet"))
+    spark.range(1_048_576).selectExpr("'Grande' AS source", "id AS row_pos").write.parquet(
+        str(tmp_path / "farm_returns.parquet")
+    )
     with pytest.raises(SheetOverflowError, match="Grande.* 1,048,576 rows"):
         inbox.workbook_export_roundtrip(spark, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()
