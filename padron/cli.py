@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", dest="output_dir", metavar="DIR", help="where to keep what the job makes")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         for option in inspect.signature(job).parameters.values():
-            flag, default = f"--{option.name}", option.default
+            flag, default = f"--{option.name.replace('_', '-')}", option.default
             if isinstance(default, int | str):
                 command.add_argument(flag, type=type(default), default=default)
             elif isinstance(default, tuple):

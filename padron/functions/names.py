@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.text import fold, unaccented
+from padron.functions.text import unaccented
 
-# Transcribers' notes and nicknames, and the words that turn a person into a firm or an estate.
+# Transcribers' notes and nicknames, and the folded words that turn a person into a firm or an estate.
 _NOTES = r'\[[^\]]*+\]?|<[^>]*+>?|\([^)]*+\)?|"[^"]*+"'
-_FIRMS = "c[ií]a|hnos|hermanos|e hijos"
-_ESTATES = "sucesi[oó]n|viuda|vda"
+_FIRMS = "cia|hnos|hermanos|e hijos"
+_ESTATES = "sucesion|viuda|vda"
 
 _EXTRAS = rf"{_NOTES}|(?:\by )?\b(?:{_FIRMS})\b\.?|\b(?:{_ESTATES})\b\.?(?: de\b)?"
-_ONLY_WORDS = rf"\A(?:(?!(?iu:{_FIRMS}|{_ESTATES}))\p{{L}}++ ?)++\z"
+_ONLY_WORDS = rf"\A(?:(?!{_FIRMS}|{_ESTATES})[a-z]++ ?)++\z"
 
 
-def plain_name(name: Column) -> Column:
-    """The folded words of a name, without notes, titles or punctuation. 'Paz, Ana' becomes 'ana paz'."""
-    bare = F.regexp_replace(fold(name), _EXTRAS, " ")
+def with_plain_name(df: DataFrame, column: str, name: Column) -> DataFrame:
+    """Add a column with the name's folded words, without notes, titles or punctuation. 'Paz, Ana' is 'ana paz'."""
+    text = F.col(column)
+    bare = F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), _EXTRAS, " ")
     in_order = F.regexp_replace(bare, r"\A([^,]*+),(.*+)", "$2 $1")
-    words = F.regexp_replace(in_order, r"[^\p{L}\d]++", " ")
-    return F.trim(F.when(name.rlike(_ONLY_WORDS), unaccented(name)).otherwise(words))
+    words = F.when(text.rlike(_ONLY_WORDS), text).otherwise(F.regexp_replace(in_order, r"[^\p{L}\d]++", " "))
+    return df.withColumn(column, unaccented(name)).withColumn(column, F.trim(words))
 
 
 def first_word(words: Column) -> Column:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.functions.names import first_word, last_word, plain_name
+from padron.functions.names import first_word, last_word, with_plain_name
 from padron.functions.numbers import total
 from padron.functions.text import fold
 from padron.operators.joins import attach
@@ -47,9 +47,9 @@ _OWNER = ["district", "last_name", "first_name"]
 _EXPLANATION = ["origin", "agreement", "local"]
 
 
-def _named(rows: DataFrame, words: Column) -> DataFrame:
-    """The rows with both a ``given`` name, or its initial, and a ``surname``."""
-    parsed = rows.withColumn("words", words).where(F.col("words").contains(" "))
+def _named(rows: DataFrame) -> DataFrame:
+    """The rows whose ``words`` hold both a ``given`` name, or its initial, and a ``surname``."""
+    parsed = rows.where(F.col("words").contains(" "))
     parts = {"given": first_word(F.col("words")), "surname": last_word(F.col("words"))}
     return parsed.withColumns(parts).where(~F.col("surname").isin(*DITTO_MARKS)).drop("words")
 
@@ -58,11 +58,12 @@ def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per roll line, and one per district and holder, since a holder of several farms is one person."""
     survival = 1 / (1 + F.exp((lenient_age(F.col("age")) - HALF_SURVIVAL_AGE) / SURVIVAL_SCALE))
     weight = F.when(F.col("sex") == FEMALE, WOMAN_WEIGHT).otherwise(1.0) * F.coalesce(survival, F.lit(0.5))
-    words = plain_name(F.col("name"))
     lines = share_out(roll_lines.select("source", "row_pos", "name", "sex", "age"))
-    listed = _named(lines.withColumn("weight", weight).drop("sex", "age"), words).withColumn("origin", F.lit("roll"))
+    weighed = lines.withColumns({"weight": weight, "origin": F.lit("roll")}).drop("sex", "age")
+    listed = _named(with_plain_name(weighed, "words", F.col("name")))
+    farms = returns.select("source", "row_pos", F.col("holder").alias("name"))
     holders = (
-        _named(returns.select("source", "row_pos", F.col("holder").alias("name")), words)
+        _named(with_plain_name(farms, "words", F.col("name")))
         .groupBy("source", *_PARTS)
         .agg(F.min("row_pos").alias("row_pos"), F.min_by("name", "row_pos").alias("name"))
         .withColumns({"weight": F.lit(1.0), "origin": F.lit("farm")})
@@ -74,8 +75,10 @@ def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
 def _owners(parcels: DataFrame) -> DataFrame:
     """One row per district and owner, both as typed."""
     typed = parcels.dropna(subset=["last_name", "first_name"]).select(*_OWNER).distinct()
-    words = F.concat_ws(" ", first_word(plain_name(F.col("first_name"))), last_word(plain_name(F.col("last_name"))))
-    owners = _named(typed, F.trim(words)).withColumn("place", F.coalesce(fold(F.col("district")), F.lit("")))
+    plain = with_plain_name(with_plain_name(typed, "given", F.col("first_name")), "surname", F.col("last_name"))
+    words = F.trim(F.concat_ws(" ", first_word(F.col("given")), last_word(F.col("surname"))))
+    place = F.coalesce(fold(F.col("district")), F.lit(""))
+    owners = _named(plain.withColumn("words", words)).withColumn("place", place)
     return stash(owners.withColumn("owner", F.monotonically_increasing_id()))
 
 

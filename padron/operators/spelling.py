@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.operators.joins import attach
+from padron.session import share_out
 
 
 def _digest(*parts: Column | str) -> Column:
@@ -24,12 +25,13 @@ def one_edit_patterns(texts: DataFrame, column: str, by: Sequence[str] = ()) ->
 
     A pattern of length n is first located only to a stretch of about sqrt(n) characters. Most texts share
     the rest of it with no other text and drop out there, and even a very long one is never written out
-    once per character.
+    once per character. ``texts`` is read more than once, so it should be stored or settled.
     """
     text, length, start, width, short = map(F.col, (column, "_length", "_start", "_width", "_short"))
     taken = F.least(width, length - start) - short
     stretches = (
-        texts.withColumn("_short", F.explode(F.lit([0, 1])))
+        share_out(texts)
+        .withColumn("_short", F.explode(F.lit([0, 1])))
         .withColumn("_length", F.length(text) + short)
         .where(length > 0)
         .withColumn("_width", F.ceil(F.sqrt(length)).cast("int"))

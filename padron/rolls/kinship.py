@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.names import last_word, plain_name
+from padron.functions.names import last_word, with_plain_name
 from padron.functions.numbers import decimal_comma
 from padron.operators.filters import holds
 from padron.operators.ordered import at
@@ -45,8 +45,9 @@ def _read_people(rolls: Rolls) -> DataFrame:
         letter = F.lower(F.substring(F.trim(cell), 1, 1))
         return F.when(letter.isin(*codes), letter).otherwise("")
 
-    own_name = F.regexp_replace(plain_name(F.col("name")), r"\A(\S++ .+?) de \S++\z", "$1")
-    people = Rolls(share_out(rolls.lines), rolls.blocks).numbered(
+    plain = with_plain_name(share_out(rolls.lines), "words", F.col("name"))
+    own_name = F.regexp_replace("words", r"\A(\S++ .+?) de \S++\z", "$1")
+    people = Rolls(plain, rolls.blocks).numbered(
         last_word(own_name).alias("written"),
         initial("sex", "fm").alias("sex"),
         initial("marital_status", "msw").alias("status"),
@@ -100,12 +101,14 @@ def _find_heads(rolls: Rolls, people: DataFrame) -> DataFrame:
         & (at("surname", -1) == at("surname", -2))
         & (at("age", -1) - at("age", 0) >= GENERATION)
     )
+    # Of two equal lines the second is the repeat, unless it is a husband's, who has to stand next to his wife.
+    repeated = (at("cells", 0) == at("cells", -1)) | ((at("cells", 0) == at("cells", 1)) & couple(1))
     telling = ["surname", "status", "age", "woman", "adult", "asked_children", "cells"]
     return rolls.blocks.with_neighbours(people, telling, (-2, -1, 1, 2)).select(
         *people.columns,
         F.when((F.col("line_no") == 0) | couple(0) | lone_parent, home).alias("home"),
         couple(-1).alias("wife"),
-        (holds(at("cells", 0) == at("cells", -1)) & F.col("surname").isNotNull()).alias("repeated"),
+        (holds(repeated) & F.col("surname").isNotNull()).alias("repeated"),
         holds(after_single_mother).alias("after_single_mother"),
     )
 

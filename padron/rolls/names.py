@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.learning import role
-from padron.functions.names import first_word, plain_name
+from padron.functions.names import first_word, with_plain_name
 from padron.functions.numbers import total, totals
 from padron.functions.text import fold, surname
 from padron.operators.graphs import page_rank
@@ -69,8 +69,9 @@ def impute_sex(lines: DataFrame) -> DataFrame:
     """
     sex = F.when(F.col("sex").isin(MALE, FEMALE), F.col("sex"))
     named = lines.where(F.col("name").rlike(r"(?U)\S")).select("source", "row_pos", "name", "sex")
-    given = first_word(plain_name(F.col("name"))).alias("given")
-    people = stash(share_out(named).select("source", "row_pos", role(sex).alias("role"), sex.alias("sex"), given))
+    plain = with_plain_name(share_out(named), "words", F.col("name"))
+    given = first_word(F.col("words")).alias("given")
+    people = stash(plain.select("source", "row_pos", role(sex).alias("role"), sex.alias("sex"), given))
     trained = F.col("role") == "train"
     names, overall = settle_measured(
         people.groupBy("given", F.right("given", F.lit(_ENDING_LENGTH)).alias("ending")).agg(

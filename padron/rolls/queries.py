@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from padron.folders import Folder, Location
 from padron.inbox.layouts import report_rejected
-from padron.rolls import families, households, kinship, names
+from padron.rolls import families, households, kinship, names, repeats
 from padron.session import output_folder
 from padron.sources.files import read_inbox
 from padron.sources.rolls import ENDING, FOLDER, read_roll, rejected_rolls, scan_rolls
@@ -69,6 +69,11 @@ def household_sample(spark: SparkSession, data_dir: Location, seed: int = 0) ->
     return households.sample_households(_rolls(spark, data_dir), seed=seed)
 
 
+def roll_repeated_pages(spark: SparkSession, data_dir: Location, least_lines: int = 5) -> DataFrame:
+    """Stretches of a roll that were typed twice, and so double their families, each with where it first stands."""
+    return repeats.repeated_pages(_rolls(spark, data_dir), least_lines)
+
+
 def frequent_surnames(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The commonest surnames, which are those whose unrelated families the family report merges most."""
     return names.frequent_surnames(_lines(spark, data_dir))

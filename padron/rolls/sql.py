@@ -65,3 +65,16 @@ SELECT source, min(row_pos) AS first_pos, max(row_pos) AS last_pos, family, firs
     count(*) AS people, count(*) FILTER (years < 14) AS minors, avg(years) AS mean_age
 FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY source ORDER BY n) AS household FROM marked)
 WHERE family <> '' GROUP BY source, household, family"""
+
+REPEATED_PAGES_SQL = """
+WITH windows AS (
+    SELECT source, row_pos, row_number() OVER roll AS n, lead(row_pos, 4) OVER roll AS last_pos,
+        list([name, sex, marital_status, age, children]) OVER (roll ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS cells
+    FROM roll_lines WINDOW roll AS (PARTITION BY source ORDER BY row_pos)),
+copies AS (
+    SELECT *, n - min(n) OVER alike AS back, min(row_pos) OVER alike AS original
+    FROM windows WHERE last_pos IS NOT NULL WINDOW alike AS (PARTITION BY source, cells) QUALIFY back >= 5)
+SELECT source, min(row_pos) AS first_pos, max(last_pos) AS last_pos, min(original) AS original_pos,
+    count(*) + 4 AS n_lines
+FROM (SELECT *, n - row_number() OVER (PARTITION BY source, back ORDER BY n) AS stretch FROM copies)
+GROUP BY source, back, stretch"""

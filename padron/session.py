@@ -21,12 +21,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.padron.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share long cell expressions, whose compiled code is worth keeping from one plan to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The delivery streams remember every line, which is more than the default store can keep in memory.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
 }
 
 _shipped_to: set[str] = set()

@@ -7,10 +7,9 @@ about a million rows, which bounds that file: a still longer source continues in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ _SHORTENED_NAME_CHARS = 40
 # A row may be rendered for several sheets, so a page has a fraction of the rows that a task may hold.
 _PAGES_PER_TASK = 4
 _BAND_BITS = 17
-_PIECE = "_number long, _data binary, _crc long, _size long"
+_PIECE = {"_sheet": "long", "_number": "long", "_data": "binary", "_crc": "long", "_size": "long"}
 
 
 class SheetOverflowError(ValueError):
@@ -178,25 +177,49 @@ def _heading_rows(volumes: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     )
 
 
-def _render(batches: Iterator[pa.RecordBatch], labels: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn sorted rows into compressed pieces. Only a marker has a ``_number``, and labels the rows after it."""
-    marker, last_number = None, 0
-    for batch in filter(len, batches):
-        index, stated = np.arange(len(batch)), batch["_number"].fill_null(0).to_numpy()
+class _SheetRenderer:
+    """Turns the sorted rows of one sheet, batch by batch, into compressed pieces.
+
+    Only a marker has a ``_number``. It labels the rows after it, which may go on into later batches.
+    """
+
+    def __init__(self, sheet_no: int, labels: Sequence[str]):
+        self._sheet_no, self._labels = sheet_no, labels
+        self._marker, self._last_number = None, 0
+
+    def render(self, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.Table]:
+        """The index of each piece's first row, and the labelled pieces."""
+        index, stated = np.arange(len(rows)), rows["_number"].fill_null(0).to_numpy()
         starts = np.flatnonzero((stated > 0) | (index == 0))
-        bounds = np.append(starts, len(batch)).astype(np.int32)
-        first_numbers = np.where(stated[starts] > 0, stated[starts], last_number + 1)
+        bounds = np.append(starts, len(rows)).astype(np.int32)
+        first_numbers = np.where(stated[starts] > 0, stated[starts], self._last_number + 1)
         numbers = index + np.repeat(first_numbers - starts, np.diff(bounds))
-        markers = pa.Table.from_batches([batch.select(labels).take(starts)])
+        pieces = pa.Table.from_batches([rows.select(self._labels).take(starts)])
         if not stated[0]:
-            markers = pa.concat_tables([marker, markers[1:]])
-        marker, last_number = markers[-1:], numbers[-1]
-
-        rows = pa.ListArray.from_arrays(bounds, render_rows(numbers, batch["_texts"], batch["_numbers"]))
-        pieces = [compress(xml.as_buffer()) for xml in pc.binary_join(rows, "")]
-        for name, values in zip(("number", *Piece._fields), (first_numbers, *zip(*pieces))):
-            markers = markers.append_column(f"_{name}", pa.array(values))
-        yield from markers.combine_chunks().to_batches()
+            pieces = pa.concat_tables([self._marker, pieces[1:]])
+        self._marker, self._last_number = pieces[-1:], numbers[-1]
+
+        rendered = pa.ListArray.from_arrays(bounds, render_rows(numbers, rows["_texts"], rows["_numbers"]))
+        compressed = zip(*(compress(xml.as_buffer()) for xml in pc.binary_join(rendered, "")))
+        for name, values in zip(_PIECE, (np.full(len(starts), self._sheet_no), first_numbers, *compressed)):
+            pieces = pieces.append_column(name, pa.array(values))
+        return starts, pieces
+
+
+def _render(batches: Iterator[pa.RecordBatch], n_sheets: int, labels: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Deal each row out to the ``_sheets`` that show it, so that it is shuffled and sent to Python only once."""
+    renderers = [_SheetRenderer(sheet_no, labels) for sheet_no in range(n_sheets)]
+    for batch in batches:
+        owners = pc.list_parent_indices(batch["_sheets"]).to_numpy()
+        shown_on = batch["_sheets"].flatten().fill_null(-1).to_numpy()
+        places, tables = [], []
+        for sheet_no in np.unique(shown_on[shown_on >= 0]):
+            chosen = owners[shown_on == sheet_no]
+            starts, pieces = renderers[sheet_no].render(batch.take(chosen))
+            places.append(chosen[starts])
+            tables.append(pieces)
+        if tables:
+            yield from pa.concat_tables(tables).take(np.argsort(np.concatenate(places))).combine_chunks().to_batches()
 
 
 def _write_files(
@@ -204,44 +227,53 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     """Join sorted pieces into files. Each file starts with a heading, which carries its name and manifest row."""
 
-    def labelled() -> Iterator[tuple[str, int, Piece, pa.RecordBatch]]:
-        file = None
-        for batch in batches:
-            books = batch.select(book_columns)
-            for index, row in enumerate(batch.select(["file", "_sheet", "_data", "_crc", "_size"]).to_pylist()):
-                file = row["file"] or file
-                yield file, row["_sheet"], Piece(row["_data"], row["_crc"], row["_size"]), books.slice(index, 1)
+    def publish(book: pa.RecordBatch, sheets: list[list[Piece]]) -> pa.RecordBatch:
+        content = pack_workbook(sheet_names, sheets)
+        folder.publish(book["file"][0].as_py(), content)
+        return book.append_column("bytes", pa.array([len(content)]))
 
-    for file, entries in groupby(labelled(), key=lambda entry: entry[0]):
-        first = next(entries)
-        sheets = groupby(chain([first], entries), key=lambda entry: entry[1])
-        content = pack_workbook(sheet_names, ((piece for _, _, piece, _ in sheet) for _, sheet in sheets))
-        folder.publish(file, content)
-        yield first[-1].append_column("bytes", pa.array([len(content)]))
+    file, book, sheets = None, None, []
+    for batch in batches:
+        for index, row in enumerate(batch.select(["file", *_PIECE]).to_pylist()):
+            if row["file"] not in (None, file):
+                if file:
+                    yield publish(book, sheets)
+                file, book, sheets = row["file"], batch.select(book_columns).slice(index, 1), [[] for _ in sheet_names]
+            sheets[row["_sheet"]].append(Piece(row["_data"], row["_crc"], row["_size"]))
+    if file:
+        yield publish(book, sheets)
 
 
 def _encode(
-    lines: DataFrame, by: Sequence[str], volumes: DataFrame, write: Callable, tasks: int, paged: bool
+    lines: DataFrame,
+    by: Sequence[str],
+    book_columns: Sequence[str],
+    sheet_names: Sequence[str],
+    folder: Folder,
+    tasks: int,
+    paged: bool,
 ) -> DataFrame:
     """Sort, render and write the lines, and return the manifest. Without pages, one task does it all for a file."""
     order = [name for name in ("_position", "_label") if name in lines.columns]
-    # Rows that are not on a page follow the heading of the first volume, so that heading is sorted last.
+    # Markers sort first. Rows that are on no page belong under the first volume's headings, so those come last.
     ordered = (
         lines.repartition(tasks, *by, "_page")
-        .withColumn("_sheet", F.explode_outer("_sheets"))
-        .where("_sheet IS NOT NULL")
-        .drop("_sheets")
-        .sortWithinPartitions(*by, "_page", "_sheet", F.col("volume").desc_nulls_last(), *order)
+        .sortWithinPartitions(*by, "_page", F.col("volume").desc_nulls_last(), *order)
         .drop(*order)
     )
-    labels = [*volumes.columns, "_page", "_sheet"]
-    render = partial(_render, labels=labels)
-    manifest = StructType([*ordered.select(*volumes.columns).schema]).add("bytes", "long")
+    labels = [*book_columns, "_page"]
+    render = partial(_render, n_sheets=len(sheet_names), labels=labels)
+    write = partial(_write_files, folder=folder, sheet_names=sheet_names, book_columns=book_columns)
+    manifest = StructType([*ordered.select(*book_columns).schema]).add("bytes", "long")
     if not paged:
         return ordered.mapInArrow(lambda batches: write(render(batches)), manifest)
-    pieces = ordered.mapInArrow(render, StructType([*ordered.select(*labels).schema, *StructType.fromDDL(_PIECE)]))
-    by_file = pieces.repartition(tasks, *by, "volume").sortWithinPartitions(*by, "volume", "_sheet", "_page", "_number")
-    return by_file.mapInArrow(write, manifest)
+    pieces = ordered.select(*labels, *(F.lit(None).cast(kind).alias(name) for name, kind in _PIECE.items())).schema
+    return (
+        ordered.mapInArrow(render, pieces)
+        .repartition(tasks, *by, "volume")
+        .sortWithinPartitions(*by, "volume", "_page", "_number")
+        .mapInArrow(write, manifest)
+    )
 
 
 def write_workbooks(
@@ -283,9 +315,9 @@ def write_workbooks(
     volumes = _volumes(books, by, markers)
     lines = stack_tables(_heading_rows(volumes, sheets), *markers, *bodies)
     sheet_names = [sheet.name for sheet in sheets]
-    write = partial(_write_files, folder=folder, sheet_names=sheet_names, book_columns=volumes.columns)
     tasks = max(spark.sparkContext.defaultParallelism, all_rows // SHEET_CAPACITY) if by or markers else 1
-    return store(_encode(lines, by, volumes, write, tasks, paged=bool(markers)), folder, MANIFEST)
+    manifest = _encode(lines, by, volumes.columns, sheet_names, folder, tasks, paged=bool(markers))
+    return store(manifest, folder, MANIFEST)
 
 
 def write_report_by(groups: DataFrame, key: str, sheets: Sequence[Sheet], folder: Folder) -> DataFrame:

@@ -145,6 +145,13 @@ def roll(rng, source, count, stay=0.8, gaps=True):
     return rows
 
 
+def _retyped(rng, source):
+    """A roll on which a long page is typed twice, a short one three times, and one line over and over."""
+    page = roll(rng, source, 90)
+    rows = [*page, *page[10:80], {}, *page[:5], {}, *page[:6], *page[85:89], *[page[3]] * 14]
+    return [{**row, "source": source, "row_pos": pos} for row, pos in zip(rows, _positions(rng, len(rows)))]
+
+
 def awkward_tables(seed=1):
     rng = random.Random(seed)
     headers = _legacy_headers(rng)
@@ -173,5 +180,6 @@ def awkward_tables(seed=1):
             *roll(rng, "Sur/Este", 300, stay=0.99),
             *roll(rng, "Ñandú", 50, gaps=False),
             *roll(rng, "con", 1),
+            *_retyped(rng, "Repetido"),
         ],
     }

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }

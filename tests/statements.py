@@ -67,6 +67,7 @@ STATEMENTS = {
     rolls.family_report: rolls_sql.FAMILY_REPORT_SQL,
     rolls.mother_fertility: rolls_sql.FERTILITY_SQL,
     rolls.household_reconstruction: rolls_sql.HOUSEHOLDS_SQL,
+    rolls.roll_repeated_pages: rolls_sql.REPEATED_PAGES_SQL,
     linkage.census_size_shift: linkage_sql.SIZE_SHIFT_SQL,
     linkage.district_profile: linkage_sql.DISTRICT_PROFILE_SQL,
     linkage.holder_owner_links: linkage_sql.HOLDER_OWNER_LINKS_SQL,

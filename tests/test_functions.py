@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from padron.functions.names import plain_name
+from padron.functions.names import with_plain_name
 from padron.functions.numbers import coerce_numeric, decimal_comma
 from padron.functions.sizes import FARM_SIZES, HOLDING_SIZES, SizeScheme, shared_scheme
 from padron.functions.text import fold, given_name, surname, tenure_code
@@ -88,13 +88,14 @@ def test_names_split_at_the_last_space_and_the_last_word(apply):
     assert apply(lambda name: F.struct(given_name(name), surname(name)), texts) == expected
 
 
-def test_plain_names_lose_notes_titles_and_reversal(apply):
+def test_plain_names_lose_notes_titles_and_reversal(spark):
     cases = {
         "José PÉREZ": "jose perez", "Pérez, José María": "jose maria perez", " Ana Paz [ver dorso, roto]": "ana paz",
         "Juan Godoy y Hnos.": "juan godoy", "Juan Godoy Hnos.": "juan godoy", "Juan García & Cía.": "juan garcia",
         "Viuda de Luis Sosa": "luis sosa", 'J. Luna "el chico"': "j luna", "?": "", None: None,
     }
-    assert apply(plain_name, cases) == cases
+    names = spark.range(1).select(F.explode(F.lit(list(cases))).alias("name"))
+    assert dict(with_plain_name(names, "words", F.col("name")).collect()) == cases
 
 
 def test_tenure_is_the_first_character(apply):
