@@ -13,8 +13,8 @@ NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def coerce_numeric(cell: Column) -> Column:
     """The cell as a finite double, or null if it is no number as written."""
-    value = cell.try_cast("double")
-    return F.when(cell.rlike(NUMBER) & (F.abs(value) < math.inf), value)
+    # Modulo infinity, a finite number is itself and an overflowed one is NaN, so the text is parsed only once.
+    return F.when(cell.rlike(NUMBER), F.nanvl(cell.try_cast("double") % math.inf, F.lit(None)))
 
 
 def decimal_comma(cell: Column) -> Column:

@@ -7,13 +7,10 @@ about a million rows, which bounds that file: a still longer source continues in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -24,8 +21,8 @@ from padron.functions.text import caseless
 from padron.operators.ordered import accumulate
 from padron.operators.tables import single_group, stack_tables
 from padron.session import settle, ship_package, stash, task_rows
+from padron.sinks.pieces import PIECE_COLUMNS, render_pieces, write_files
 from padron.sinks.tables import store
-from padron.sinks.xlsx import Piece, compress, pack_workbook, render_rows
 from padron.sources.xlsx import MAX_ROWS
 
 MANIFEST = "manifest"
@@ -40,8 +37,9 @@ _SHORTENED_NAME_CHARS = 40
 
 # A row may be rendered for several sheets, so a page has a fraction of the rows that a task may hold.
 _PAGES_PER_TASK = 4
+
+# The pages of a workbook are counted up in bands of 2 ** 17.
 _BAND_BITS = 17
-_PIECE = {"_sheet": "long", "_number": "long", "_data": "binary", "_crc": "long", "_size": "long"}
 
 
 class SheetOverflowError(ValueError):
@@ -177,73 +175,6 @@ def _heading_rows(volumes: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     )
 
 
-class _SheetRenderer:
-    """Turns the sorted rows of one sheet, batch by batch, into compressed pieces.
-
-    Only a marker has a ``_number``. It labels the rows after it, which may go on into later batches.
-    """
-
-    def __init__(self, sheet_no: int, labels: Sequence[str]):
-        self._sheet_no, self._labels = sheet_no, labels
-        self._marker, self._last_number = None, 0
-
-    def render(self, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.Table]:
-        """The index of each piece's first row, and the labelled pieces."""
-        index, stated = np.arange(len(rows)), rows["_number"].fill_null(0).to_numpy()
-        starts = np.flatnonzero((stated > 0) | (index == 0))
-        bounds = np.append(starts, len(rows)).astype(np.int32)
-        first_numbers = np.where(stated[starts] > 0, stated[starts], self._last_number + 1)
-        numbers = index + np.repeat(first_numbers - starts, np.diff(bounds))
-        pieces = pa.Table.from_batches([rows.select(self._labels).take(starts)])
-        if not stated[0]:
-            pieces = pa.concat_tables([self._marker, pieces[1:]])
-        self._marker, self._last_number = pieces[-1:], numbers[-1]
-
-        rendered = pa.ListArray.from_arrays(bounds, render_rows(numbers, rows["_texts"], rows["_numbers"]))
-        compressed = zip(*(compress(xml.as_buffer()) for xml in pc.binary_join(rendered, "")))
-        for name, values in zip(_PIECE, (np.full(len(starts), self._sheet_no), first_numbers, *compressed)):
-            pieces = pieces.append_column(name, pa.array(values))
-        return starts, pieces
-
-
-def _render(batches: Iterator[pa.RecordBatch], n_sheets: int, labels: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Deal each row out to the ``_sheets`` that show it, so that it is shuffled and sent to Python only once."""
-    renderers = [_SheetRenderer(sheet_no, labels) for sheet_no in range(n_sheets)]
-    for batch in batches:
-        owners = pc.list_parent_indices(batch["_sheets"]).to_numpy()
-        shown_on = batch["_sheets"].flatten().fill_null(-1).to_numpy()
-        places, tables = [], []
-        for sheet_no in np.unique(shown_on[shown_on >= 0]):
-            chosen = owners[shown_on == sheet_no]
-            starts, pieces = renderers[sheet_no].render(batch.take(chosen))
-            places.append(chosen[starts])
-            tables.append(pieces)
-        if tables:
-            yield from pa.concat_tables(tables).take(np.argsort(np.concatenate(places))).combine_chunks().to_batches()
-
-
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: Folder, sheet_names: Sequence[str], book_columns: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Join sorted pieces into files. Each file starts with a heading, which carries its name and manifest row."""
-
-    def publish(book: pa.RecordBatch, sheets: list[list[Piece]]) -> pa.RecordBatch:
-        content = pack_workbook(sheet_names, sheets)
-        folder.publish(book["file"][0].as_py(), content)
-        return book.append_column("bytes", pa.array([len(content)]))
-
-    file, book, sheets = None, None, []
-    for batch in batches:
-        for index, row in enumerate(batch.select(["file", *_PIECE]).to_pylist()):
-            if row["file"] not in (None, file):
-                if file:
-                    yield publish(book, sheets)
-                file, book, sheets = row["file"], batch.select(book_columns).slice(index, 1), [[] for _ in sheet_names]
-            sheets[row["_sheet"]].append(Piece(row["_data"], row["_crc"], row["_size"]))
-    if file:
-        yield publish(book, sheets)
-
-
 def _encode(
     lines: DataFrame,
     by: Sequence[str],
@@ -262,12 +193,13 @@ def _encode(
         .drop(*order)
     )
     labels = [*book_columns, "_page"]
-    render = partial(_render, n_sheets=len(sheet_names), labels=labels)
-    write = partial(_write_files, folder=folder, sheet_names=sheet_names, book_columns=book_columns)
+    render = partial(render_pieces, n_sheets=len(sheet_names), by=by, labels=labels)
+    write = partial(write_files, folder=folder, sheet_names=sheet_names, book_columns=book_columns)
     manifest = StructType([*ordered.select(*book_columns).schema]).add("bytes", "long")
     if not paged:
         return ordered.mapInArrow(lambda batches: write(render(batches)), manifest)
-    pieces = ordered.select(*labels, *(F.lit(None).cast(kind).alias(name) for name, kind in _PIECE.items())).schema
+    added = (F.lit(None).cast(kind).alias(name) for name, kind in PIECE_COLUMNS.items())
+    pieces = ordered.select(*labels, *added).schema
     return (
         ordered.mapInArrow(render, pieces)
         .repartition(tasks, *by, "volume")

@@ -7,12 +7,26 @@ from padron.operators.joins import BROADCAST_BYTES
 from padron.session import CHECKPOINT_DIR, TASK_ROWS, build_session
 from padron.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
+from tests.side_by_side import run_with_siblings
 from tests.support import write_tables
 
 # Hundreds of tiny plans gain nothing from the JVM's optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if pyfuncitem.get_closest_marker("side_by_side"):
+        run_with_siblings(pyfuncitem, pyfuncitem.funcargs["own_request"])
+        return True
+    return None
+
+
+@pytest.fixture(autouse=True)
+def own_request(request):
+    return request
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -3,6 +3,8 @@
 import csv
 import io
 
+import pytest
+
 from padron.plans.queries import family_csv_run
 from padron.rolls.queries import roll_csv_scan
 from padron.rolls.sql import FAMILY_REPORT_SQL
@@ -11,6 +13,8 @@ from padron.sources.rolls import ROLL_HEADINGS
 from tests.spreadsheets import write_files
 from tests.support import assert_same_rows, read_rows, run_sql, stored, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 HEADER = "Nombre,Sexo,Estado Civil,Edad,Hijos"
 
 

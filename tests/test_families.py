@@ -12,6 +12,8 @@ from padron.rolls.kinship import infer_kinship
 from tests.awkward import roll
 from tests.support import assert_same_rows, frame, lines, rows_of, run_sql, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 COLUMNS = "name sex marital_status age children expected"
 
 LABELLED = lines(

@@ -22,6 +22,8 @@ from padron.plans.queries import farm_workbook_totals
 from tests.spreadsheets import read_workbook, workbook_names
 from tests.support import assert_same_rows, frame, lines, read_rows, run_sql, stored, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 COLUMNS = "holder tenure area unit wheat maize flax barley alfalfa"
 RETURNS = [
     *lines(
@@ -202,8 +204,8 @@ def test_deliveries_may_come_in_pieces_and_twice(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_quantiles_are_within_one_point_of_their_rank(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_quantiles_are_within_one_point_of_their_rank(spark, sample, awkward, tables):
+    folder = sample if tables == "sample" else awkward
     areas = defaultdict(list)
     for farm in run_sql(folder, sql.COUNTED_FARMS_SQL):
         areas[farm["source"]].append(farm["area"])

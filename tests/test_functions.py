@@ -23,8 +23,10 @@ from padron.functions.units import (
 from padron.rolls.kinship import lenient_age
 from tests.support import folded
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
+
+@pytest.fixture(scope="module")
 def apply(spark):
     def evaluate(expression, values, kind="string"):
         cells = spark.range(1, numPartitions=1).select(

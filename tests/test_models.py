@@ -18,6 +18,8 @@ from padron.rolls.queries import roll_sex_imputation
 from padron.sources.tables import CROPS
 from tests.support import lines, read_rows, run_sql, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 HAS_CROP = f"greatest({', '.join(CROPS)}) > 0"
 
 

@@ -12,19 +12,23 @@ from padron.population.queries import profession_spelling_map
 from padron.rolls import queries as rolls
 from tests.support import assert_same_rows, components_of, folded, one_edit_apart, read_rows, run_sql
 
+pytestmark = pytest.mark.side_by_side
+for_both = pytest.mark.parametrize("tables", ["sample", "awkward"])
 
-@pytest.fixture(params=["sample", "awkward"])
-def case(request, spark, as_if_huge):
+
+@pytest.fixture(scope="module")
+def cases(spark, sample, as_if_huge, awkward):
     """The sample tables as they are, and the awkward ones by the paths for huge tables."""
-    return spark if request.param == "sample" else as_if_huge(task_rows=30), request.getfixturevalue(request.param)
+    return {"sample": (spark, sample), "awkward": (as_if_huge(task_rows=30), awkward)}
 
 
 def folded_surname(line):
     return folded(((line["name"] or "").split() or [""])[-1])
 
 
-def test_owner_spellings_are_joined_by_chains_of_edits(case):
-    session, folder = case
+@for_both
+def test_owner_spellings_are_joined_by_chains_of_edits(cases, tables):
+    session, folder = cases[tables]
     ares = defaultdict(dict)
     for row in run_sql(folder, sql.NAME_TOTALS_SQL):
         ares[row["source"]][row["name"]] = row["hundredths"]
@@ -41,8 +45,9 @@ def test_owner_spellings_are_joined_by_chains_of_edits(case):
     assert_same_rows(land.owner_spelling_clusters(session, folder), expected)
 
 
-def test_professions_map_to_a_much_commoner_neighbour(case):
-    session, folder = case
+@for_both
+def test_professions_map_to_a_much_commoner_neighbour(cases, tables):
+    session, folder = cases[tables]
     people = Counter(filter(None, (folded(row["profession"] or "") for row in read_rows(folder, "persons"))))
     standards, pooled = {}, Counter()
     for spelling, count in people.items():
@@ -56,8 +61,9 @@ def test_professions_map_to_a_much_commoner_neighbour(case):
     assert_same_rows(profession_spelling_map(session, folder), expected)
 
 
-def test_frequent_surnames_are_counted_exactly(case):
-    session, folder = case
+@for_both
+def test_frequent_surnames_are_counted_exactly(cases, tables):
+    session, folder = cases[tables]
     counts = Counter(filter(None, map(folded_surname, read_rows(folder, "roll_lines"))))
     total = counts.total()
     expected = [
@@ -66,8 +72,9 @@ def test_frequent_surnames_are_counted_exactly(case):
     assert_same_rows(rolls.frequent_surnames(session, folder), expected)
 
 
-def test_surnames_are_ranked_by_their_marriages(case):
-    session, folder = case
+@for_both
+def test_surnames_are_ranked_by_their_marriages(cases, tables):
+    session, folder = cases[tables]
     ordered = sorted(read_rows(folder, "roll_lines"), key=lambda line: (line["source"], line["row_pos"]))
     couples = [
         (folded_surname(man), folded_surname(woman))
@@ -88,8 +95,9 @@ def test_surnames_are_ranked_by_their_marriages(case):
     assert_same_rows(rolls.marriage_network_rank(session, folder), expected)
 
 
-def test_few_owners_are_counted_exactly(case):
-    session, folder = case
+@for_both
+def test_few_owners_are_counted_exactly(cases, tables):
+    session, folder = cases[tables]
     exact = f"""
         SELECT source, count(*) AS parcels, count(DISTINCT owner) AS owners_estimate
         FROM ({sql.KEPT_PARCELS_SQL}) WHERE owner <> '- -' GROUP BY ROLLUP (source)"""

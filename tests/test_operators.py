@@ -17,6 +17,8 @@ from padron.operators.spelling import one_edit_patterns
 from padron.operators.tables import add_tables
 from tests.support import components_of, one_edit_apart
 
+pytestmark = pytest.mark.side_by_side
+
 
 def table(session, **columns):
     return session.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))

@@ -24,6 +24,8 @@ from tests.spreadsheets import (
 )
 from tests.support import assert_same_rows, read_rows, run_sql, stored, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def unpacked(sample, tmp_path_factory):
@@ -61,7 +63,7 @@ def sheet(*rows):
     return workbook({"Datos": list(rows)})
 
 
-def test_the_farm_census_logs_a_failure_and_resumes_there(spark, tmp_path, monkeypatch):
+def test_the_farm_census_logs_a_failure_and_resumes_there(spark, tmp_path):
     files = {
         "norte.xlsx": sheet(list("abcd"), ["1", "Ana", "P", "50"]),
         "sin líneas.xlsx": sheet(list("abcd")),
@@ -70,11 +72,15 @@ def test_the_farm_census_logs_a_failure_and_resumes_there(spark, tmp_path, monke
     }
     raw, output = write_files(tmp_path / "in", files), tmp_path / "out"
 
-    def fail(*_):
-        raise OSError("disk full")
+    write_districts = FarmWorkbooks.write_districts
+
+    def fail_in_output(*arguments):
+        if local(arguments[-1]).is_relative_to(output):
+            raise OSError("disk full")
+        return write_districts(*arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(FarmWorkbooks, "write_districts", fail)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FarmWorkbooks, "write_districts", fail_in_output)
         runs.farm_census_run(spark, raw, output)
     assert re.fullmatch(
         r"\d{4}-\d\d-\d\dT\S+ .*3_districts failed: OSError: disk full\n", (output / "failures.log").read_text()

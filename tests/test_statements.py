@@ -1,61 +1,36 @@
 """Every job that SQL can state returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from padron.cli import all_jobs
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 def for_each(jobs):
     return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
 
 
-def run_selected(request, session, folder):
-    """Run the jobs of the selected tests side by side, since on small tables each keeps only one core busy."""
-    jobs = [item.callspec.params["job"] for item in request.session.items if getattr(item, "cls", None) is request.cls]
-    with ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(lambda job=job: rows_of(job(session, folder))) for job in jobs}
-
-
-class TestSampleTables:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def results(cls, request, spark, sample):
-        return run_selected(request, spark, sample)
-
-    @for_each(STATEMENTS)
-    def test_job_matches_its_statement(self, results, sample, job):
-        expected = run_sql(sample, STATEMENTS[job])
-        assert expected
-        assert_same_rows(results[job].result(), expected)
-
-
-class TestAwkwardTablesByThePathsForHugeOnes:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def results(cls, request, as_if_huge, awkward):
-        return run_selected(request, as_if_huge(task_rows=50), awkward)
-
-    @for_each(STATEMENTS)
-    def test_job_matches_its_statement(self, results, awkward, job):
-        expected = run_sql(awkward, STATEMENTS[job])
-        assert expected
-        assert_same_rows(results[job].result(), expected)
-
-
-class TestEmptyTables:
-    @pytest.fixture(scope="class")
-    @classmethod
-    def results(cls, request, spark, empty):
-        return run_selected(request, spark, empty)
-
-    @for_each(all_jobs().values())
-    def test_job_returns_no_rows_or_its_fixed_ones(self, results, empty, job):
-        rows = results[job].result()
-        if job in STATEMENTS:
-            assert_same_rows(rows, run_sql(empty, STATEMENTS[job]))
-        else:
-            assert all(row.get("farms", row.get("children")) == 0 for row in rows)
+@for_each(STATEMENTS)
+def test_on_sample_tables(spark, sample, job):
+    expected = run_sql(sample, STATEMENTS[job])
+    assert expected
+    assert_same_rows(job(spark, sample), expected)
+
+
+@for_each(STATEMENTS)
+def test_on_awkward_tables_by_the_paths_for_huge_ones(as_if_huge, awkward, job):
+    expected = run_sql(awkward, STATEMENTS[job])
+    assert expected
+    assert_same_rows(job(as_if_huge(task_rows=50), awkward), expected)
+
+
+@for_each(all_jobs().values())
+def test_empty_tables_give_no_rows_or_the_fixed_ones(spark, empty, job):
+    rows = rows_of(job(spark, empty))
+    if job in STATEMENTS:
+        assert_same_rows(rows, run_sql(empty, STATEMENTS[job]))
+    else:
+        assert all(row.get("farms", row.get("children")) == 0 for row in rows)

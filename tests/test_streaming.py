@@ -13,29 +13,39 @@ from padron.sources.tables import FARM_CELLS
 from padron.streaming import queries as streaming
 from padron.streaming.families import sections_around
 from tests.awkward import roll
-from tests.spreadsheets import readable_workbooks, scanned_rows
+from tests.spreadsheets import local, readable_workbooks, scanned_rows
 from tests.statements import STATEMENTS
 from tests.support import arrow_table, assert_same_rows, frame, read_rows, run_sql, stored, write_tables
 
+pytestmark = pytest.mark.side_by_side
 
-def feed_in_pieces(session, job, table, pieces, root, monkeypatch):
-    """Run the job after each piece arrives. The last piece's batch crashes once, right after its first commit."""
-    inbox = root / "in" / f"{table}.parquet"
-    inbox.mkdir(parents=True)
-    commit = StoredTable._commit
 
-    def commit_and_crash(*arguments, **options):
-        commit(*arguments, **options)
-        raise OSError("executor lost")
+@pytest.fixture(scope="module")
+def feed_in_pieces():
+    """Runs a job after each piece arrives. The last piece's batch crashes once, right after its first commit."""
+    commit, doomed = StoredTable._commit, set()
 
-    for number, piece in enumerate(pieces):
-        pq.write_table(arrow_table(table, piece), inbox / f"{number}.parquet")
-        if piece is pieces[-1]:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="executor lost"):
-                patch.setattr(StoredTable, "_commit", commit_and_crash)
-                job(session, root / "in", root / "out")
-        result = job(session, root / "in", root / "out")
-    return result
+    def commit_and_crash(table, *arguments, **options):
+        commit(table, *arguments, **options)
+        if local(table.output) in doomed:
+            doomed.remove(local(table.output))
+            raise OSError("executor lost")
+
+    def feed(session, job, table, pieces, root):
+        inbox = root / "in" / f"{table}.parquet"
+        inbox.mkdir(parents=True)
+        for number, piece in enumerate(pieces):
+            pq.write_table(arrow_table(table, piece), inbox / f"{number}.parquet")
+            if piece is pieces[-1]:
+                doomed.add(root / "out")
+                with pytest.raises(StreamingQueryException, match="executor lost"):
+                    job(session, root / "in", root / "out")
+            result = job(session, root / "in", root / "out")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_commit", commit_and_crash)
+        yield feed
 
 
 def shuffled_pieces(rows, count):
@@ -54,15 +64,15 @@ def shuffled_pieces(rows, count):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_order_batches_and_crashes_do_not_matter(spark, awkward, tmp_path, monkeypatch, job, table):
-    result = feed_in_pieces(spark, job, table, shuffled_pieces(read_rows(awkward, table), 3), tmp_path, monkeypatch)
+def test_order_batches_and_crashes_do_not_matter(spark, awkward, tmp_path, feed_in_pieces, job, table):
+    result = feed_in_pieces(spark, job, table, shuffled_pieces(read_rows(awkward, table), 3), tmp_path)
     assert_same_rows(result, run_sql(awkward, STATEMENTS[job]))
 
 
-def test_each_workbook_is_loaded_once(spark, sample, tmp_path, monkeypatch):
+def test_each_workbook_is_loaded_once(spark, sample, tmp_path, feed_in_pieces):
     files = read_rows(sample, "workbooks")
     result = feed_in_pieces(
-        spark, streaming.stream_workbook_ingest, "workbooks", shuffled_pieces(files, 2), tmp_path, monkeypatch
+        spark, streaming.stream_workbook_ingest, "workbooks", shuffled_pieces(files, 2), tmp_path
     )
 
     files = [file for file in files if file["path"].startswith("farms/")]
@@ -86,13 +96,13 @@ def test_each_workbook_is_loaded_once(spark, sample, tmp_path, monkeypatch):
     assert sorted(result.collect()) == sorted(map(verdict, paths))
 
 
-def test_a_few_late_lines_correct_the_labels_around_them(as_if_huge, tmp_path, monkeypatch):
+def test_a_few_late_lines_correct_the_labels_around_them(as_if_huge, tmp_path, feed_in_pieces):
     rng = random.Random(0)
     rows = [*roll(rng, "norte", 1500, gaps=False), *roll(rng, "sur", 500, stay=0.99), *roll(rng, "este", 300)]
     rng.shuffle(rows)
     session = as_if_huge(task_rows=20)
     result = feed_in_pieces(
-        session, streaming.stream_family_labels, "roll_lines", [rows[40:], rows[:40]], tmp_path, monkeypatch
+        session, streaming.stream_family_labels, "roll_lines", [rows[40:], rows[:40]], tmp_path
     )
     assert_same_rows(result, run_sql(write_tables(tmp_path / "all", roll_lines=rows), FAMILY_LABELS_SQL))
 

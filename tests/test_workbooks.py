@@ -4,6 +4,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from padron.folders import Folder
@@ -16,6 +17,8 @@ from padron.sources.tables import FARM_CELLS
 from tests.spreadsheets import read_workbook, readable_workbooks, scanned_rows, workbook, workbook_names, write_files
 from tests.support import assert_same_rows, lines, read_rows, stored, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 FIRST_STYLE, SECOND_STYLE = (list(variant.values()) for variant in PARCEL_VARIANTS)
 
 
@@ -154,7 +157,7 @@ def test_exported_cells_come_back_unchanged(as_if_huge, awkward, tmp_path, task_
     assert {"Ñandú.xlsx", "_Oeste [50%].xlsx", "En blanco.xlsx"} < names and "con.xlsx" not in names
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def numbers(spark):
     """Rows 0 to 24 in workbook 'big' and row 25 in 'small', in a session that sends Python two rows at a time."""
     session = spark.newSession()
@@ -186,6 +189,13 @@ def test_a_source_that_just_fills_a_sheet_stays_in_one_file(numbers, tmp_path):
     assert workbook_names(tmp_path) == {"big.xlsx", "small.xlsx"} and read_workbook(tmp_path / "big.xlsx") == expected
 
 
+def test_rows_without_a_workbook_are_not_slipped_into_another(numbers, tmp_path):
+    books = name_files(numbers.select("book").distinct().where("book = 'big'"), "book")
+    sheets = [Sheet("all", ["n"], Grid(numbers, ["n"], "n"))]
+    with pytest.raises(PythonException, match="match no workbook"):
+        write_workbooks(books, ["book"], sheets, Folder.at(numbers.sparkSession, tmp_path))
+
+
 def test_a_single_report_sorted_by_text_continues_in_order(numbers, tmp_path):
     session = numbers.sparkSession
     sheet = Sheet("all", ["letter"], Grid(numbers, ["letter"], "letter"))
