@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,6 @@ MISSING_MARKS = frozenset({
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 })
 
-# The paths that Spark's file sources may leave out.
-_HIDDEN = r"(?:^|/)[_.]|\._COPYING_(?:/|$)"
-
 
 def directly_in(folder: str | None, ending: str) -> Column:
     """Whether ``path`` is one folder (that one, if named), a slash and a name with exactly that ending."""
@@ -52,28 +50,25 @@ def _with_content(listing: DataFrame, folder: Folder) -> DataFrame:
 def read_files(spark: SparkSession, location: Location, names: str = "*") -> DataFrame:
     """Every file below a folder whose name matches the wildcards in ``names``, with ``path`` relative to it.
 
-    Spark's binary source silently skips empty files and names that start with '_' or '.'. An inbox has
-    to account for those as well, so they are listed and read separately.
+    Spark's binary source silently skips empty files, names that start with '_' or '.', and, if the JVM's
+    locale is not UTF-8, names with accents. An inbox has to account for those too, so they are read separately.
     """
     folder = Folder.at(spark, location)
     if not folder.has():
         raise FileNotFoundError(f"There is no folder {folder.uri}")
-    relative = F.regexp_replace("path", rf"\A[^:]+:(?://[^/]*)?\Q{folder.path}/\E", "")
-    plain = (
-        spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-        .where("length > 0")
-        .select(relative.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-        .where(~F.col("path").rlike(_HIDDEN))
-    )
+    scan = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    relative = F.regexp_replace("path", rf"\A[^:]+:(?://[^/]*)?\Q{folder.path}/\E", "").alias("path")
+    scanned = scan.where("length > 0").select(relative, F.col("modificationTime").alias("modified_at"), "content")
+    seen = {unquote(urlsplit(uri).path) for uri in scan.inputFiles()}
     skipped = {
         path: info.mtime
         for path, info in folder.files(recursive=True).items()
-        if fnmatchcase(info.base_name, names) and (info.size == 0 or re.search(_HIDDEN, path))
+        if fnmatchcase(info.base_name, names) and (info.size == 0 or f"{folder.path}/{path}" not in seen)
     }
     if not skipped:
-        return plain
+        return scanned
     listing = pa.table({"path": list(skipped), "modified_at": pa.array(skipped.values(), pa.timestamp("us", "UTC"))})
-    return plain.unionByName(_with_content(spark.createDataFrame(listing), folder))
+    return scanned.unionByName(_with_content(spark.createDataFrame(listing), folder))
 
 
 def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None) -> DataFrame:
