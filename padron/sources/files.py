@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from padron.folders import Folder, Location
-from padron.session import ship_package
+from padron.functions.numbers import quotient_up, total
+from padron.session import ship_package, task_rows
 from padron.sources.tables import literal_path, read_table
 
 # Whole-cell values that mean "missing" in spreadsheet and CSV files.
@@ -22,6 +23,8 @@ MISSING_MARKS = frozenset({
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 })
 
+_STORED_BYTES_PER_ROW = 32
+
 
 def directly_in(folder: str | None, ending: str) -> Column:
     """Whether ``path`` is one folder (that one, if named), a slash and a name with exactly that ending."""
@@ -35,6 +38,17 @@ def source_name(ending: str) -> Column:
     return F.regexp_extract("path", rf"([^/]*){re.escape(ending)}\z", 1)
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The stored size above which a file is worked on by several tasks."""
+    return task_rows(spark) * _STORED_BYTES_PER_ROW
+
+
+def oversize_shares(files: DataFrame) -> int:
+    """How many tasks it takes to share out the files above :func:`task_bytes`. Reading costs little beside decoding."""
+    shares = quotient_up(F.octet_length("content").cast("long"), task_bytes(files.sparkSession))
+    return files.agg(total(F.when(shares > 1, shares))).first()[0]
+
+
 def _with_content(listing: DataFrame, folder: Folder) -> DataFrame:
     """Add the bytes of the file that each row names, read on the executors."""
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
+from padron.functions.numbers import quotient
 from padron.operators.headings import missing_headings, place_of
 from padron.operators.joins import attach
 from padron.operators.ordered import accumulate
 from padron.session import share_out, stash
-from padron.sources.files import MISSING_MARKS, directly_in, source_name
+from padron.sources.files import MISSING_MARKS, directly_in, oversize_shares, source_name
 from padron.sources.tables import literal_path
 
 FOLDER = "rolls"
@@ -25,6 +26,7 @@ ROLL_HEADINGS = {
     "children": "Hijos",
 }
 
+_RECORDS_TOGETHER = 10_000
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 
 # A field is quoted, with any stray text after the closing quote, or does not start with a quote.
@@ -73,7 +75,8 @@ def rejected_rolls(files: DataFrame) -> DataFrame:
 
 def scan_rolls(files: DataFrame) -> DataFrame:
     """The lines of every loadable CSV file of the rolls folder. Each file may order its columns its own way."""
-    rolls = _inspect(share_out(files.where(directly_in(FOLDER, ENDING))))
+    wanted = files.where(directly_in(FOLDER, ENDING))
+    rolls = _inspect(share_out(wanted))
     split = rolls.select(
         source_name(ENDING).alias("source"),
         *(place_of(F.col("header"), heading).alias(name) for name, heading in ROLL_HEADINGS.items()),
@@ -82,6 +85,9 @@ def scan_rolls(files: DataFrame) -> DataFrame:
     )
     records = F.when(F.col("reason").isNull(), F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1))
     lines = split.select("source", *ROLL_HEADINGS, F.posexplode(records).alias("record_no", "record"))
+    if oversize_shares(wanted):
+        # Splitting a file into records is quick. Splitting those into fields is not, so that is shared out.
+        lines = lines.repartition("source", quotient(F.col("record_no"), _RECORDS_TOGETHER))
     return (
         lines.where("record_no > 0")
         .withColumns({"row_pos": F.col("record_no").cast("long") - 1, "fields": _fields(F.col("record"))})

@@ -7,15 +7,17 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from padron.folders import Folder
 from padron.functions.numbers import quotient_up, total
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
-from padron.session import share_out, ship_package, task_rows
-from padron.sources.files import MISSING_MARKS, directly_in, source_name
+from padron.operators.joins import attach
+from padron.operators.tables import stack_tables
+from padron.session import settle, share_out, ship_package, stash
+from padron.sources.files import MISSING_MARKS, directly_in, oversize_shares, source_name, task_bytes
 from padron.sources.xlsx import SheetCells, Workbook
 
 ENDING = ".xlsx"
@@ -32,22 +34,24 @@ _PAGE = pa.schema([
 ])
 _PAGE_CELLS = 8_192
 _PAGES_PER_BATCH = 16
-_STORED_BYTES_PER_ROW = 32
 
 
 def _sheet_pages(path: str, number: int, name: str, cells: SheetCells, with_rows: bool = True) -> Iterator[dict]:
-    about = {"path": path, "sheet_no": number, "sheet": name, "header": cells.row(0), "n_rows": len(cells.lines)}
+    n_rows = max(cells.lines.stop - 1, 0)
+    about = {"path": path, "sheet_no": number, "sheet": name, "header": cells.row(0), "n_rows": n_rows}
     wanted, step = cells.lines if with_rows else (), _PAGE_CELLS // (cells.width + 1) + 1
     for start in range(0, max(len(wanted), 1), step):
         rows = [cells.row(line, MISSING_MARKS) for line in wanted[start:start + step]]
         yield {**about, "first_pos": cells.lines.start - 1 + start, "rows": rows}
 
 
-def _file_pages(path: str, content: bytes, sheet: str | None, first: int, with_rows: bool) -> Iterator[dict]:
+def _file_pages(
+    path: str, content: bytes, shares: int = 1, share: int = 0, *, sheet: str | None, first: int, with_rows: bool
+) -> Iterator[dict]:
     try:
         book = Workbook(content)
         chosen = [
-            (number, name, book.read(name))
+            (number, name, book.read(name, share / shares, (share + 1) / shares))
             for number, name in enumerate(book.sheets)
             if (number < first if sheet is None else name == sheet)
         ]
@@ -74,15 +78,59 @@ def _decode(files: DataFrame, pages_of: Callable[..., Iterator[dict]]) -> DataFr
     return files.mapInArrow(decode, from_arrow_schema(_PAGE))
 
 
+def _in_shares(files: DataFrame, size: Column, tasks: int) -> DataFrame:
+    """Each file once for every ``share`` of the ``shares`` that its size calls for. The first column names the file."""
+    spark = files.sparkSession
+    return (
+        files.withColumn("shares", quotient_up(size.cast("long"), task_bytes(spark)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism), files.columns[0], "share")
+    )
+
+
+def _reconcile(pages: DataFrame) -> DataFrame:
+    """Make pages that were decoded in shares agree on their sheet's header and extent, and on their file's error."""
+
+    def padded(cells: Column) -> Column:
+        return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size(cells)))
+
+    has_rows = F.size("rows") > 0
+    extents = settle(
+        pages.groupBy("path", "sheet_no", "sheet")
+        .agg(
+            F.max(F.max("error")).over(Window.partitionBy("path")).alias("error"),
+            F.max(F.size("header")).alias("width"),
+            F.max_by("header", F.size(F.array_compact("header"))).alias("header"),
+            F.max("n_rows").alias("n_rows"),
+            F.count_if(has_rows).alias("filled"),
+        )
+        .withColumn("header", padded(F.col("header")))
+    )
+    readable = extents.where("error IS NULL")
+    filled = pages.where(has_rows).select("path", "sheet_no", "first_pos", "rows")
+    return stack_tables(
+        attach(filled, readable, ["path", "sheet_no"], spread_by=["first_pos"]),
+        readable.where("filled = 0"),
+        extents.where("sheet_no IS NULL"),
+    ).fillna(0, ["first_pos"]).withColumn("rows", F.transform("rows", padded)).select(*pages.columns)
+
+
 def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, with_rows: bool = True) -> DataFrame:
     """Decode the ``first`` sheets of each file, or the one named ``sheet``, into pages of rows.
 
     A page has the sheet's ``header`` and ``n_rows``, and some of its ``rows`` from ``first_pos`` on, so
     headings cross into the JVM and are matched once per page. Every sheet has a page at ``first_pos`` 0.
     A file that cannot be read has only that page, with an ``error``, and does not stop the others.
+    Several tasks share a large file.
     """
+    files = files.select("path", "content")
     pages_of = partial(_file_pages, sheet=sheet, first=first, with_rows=with_rows)
-    return _decode(share_out(files.select("path", "content")), pages_of)
+    if not (tasks := oversize_shares(files)):
+        return _decode(share_out(files), pages_of)
+    size = F.octet_length("content")
+    large = size > task_bytes(files.sparkSession)
+    shared = stash(_decode(_in_shares(files.where(large), size, tasks), pages_of))
+    return _decode(share_out(files.where(~large)), pages_of).unionByName(_reconcile(shared))
 
 
 def intact(pages: DataFrame) -> DataFrame:
@@ -97,17 +145,13 @@ def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
     Several tasks share a large file. These files were just written, so damage is an error.
     """
 
-    def share_pages(label: str, file: str, shares: int, share: int) -> Iterator[dict]:
+    def share_pages(file: str, label: str, _: int, shares: int, share: int) -> Iterator[dict]:
         book = Workbook(folder.read(file))
         (name,) = book.sheets
         return _sheet_pages(label, 0, name, book.read(name, share / shares, (share + 1) / shares))
 
-    spark = manifest.sparkSession
-    share_bytes = task_rows(spark) * _STORED_BYTES_PER_ROW
-    tasks = max(spark.sparkContext.defaultParallelism, manifest.agg(total("bytes")).first()[0] // share_bytes)
-    files = manifest.select(key, "file", quotient_up(F.col("bytes"), share_bytes).alias("shares"))
-    work = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    pages = _decode(work.repartition(tasks, "file", "share"), share_pages)
+    tasks = manifest.agg(total("bytes")).first()[0] // task_bytes(manifest.sparkSession)
+    pages = _decode(_in_shares(manifest.select("file", key, "bytes"), F.col("bytes"), tasks), share_pages)
     return page_rows(pages.withColumnRenamed("path", key), key)
 
 

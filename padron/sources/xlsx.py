@@ -17,6 +17,7 @@ MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 _CHUNK_BYTES = 16_384
+_END_OF_ROWS = re.compile(rb"</(?:\w+:)?sheetData|sheetData\s*/>")
 _UP_TO_LAST_ITEM = re.compile(rb".*</(?:\w+:)?(?:row|si)>", re.DOTALL)
 
 # How the format spells a character that XML cannot hold. Halves of surrogate pairs are no characters.
@@ -109,7 +110,10 @@ class Workbook:
         with self._archive.open(part) as stream:
             for chunk in _whole_items(stream):
                 place, offset = offset / size, offset + len(chunk)
-                if 0 < place < start and offset < size:
+                if start and b"sheetData" in chunk and _END_OF_ROWS.search(chunk):
+                    # The rows end here, and the markup after them cannot be skipped piecemeal.
+                    start = 0
+                if 0 < place < start:
                     continue
                 parser.feed(chunk)
                 if (parent := document.find(parent_path)) is not None:
@@ -142,14 +146,25 @@ class Workbook:
                 cells[column] = value
         return cells
 
+    def _numbered_rows(self, sheet: str, start: float) -> Iterator[tuple[int, ElementTree.Element, str, float]]:
+        """The sheet's rows from about ``start`` on, each with its number from 0."""
+        number, lost_count = -1, False
+        for row, space, place in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData", start):
+            stated = row.get("r")
+            if stated is None and lost_count and place >= start:
+                # A row may leave its number to be counted, and then nothing before it can be skipped.
+                yield from self._numbered_rows(sheet, 0)
+                return
+            number, lost_count = number + 1 if stated is None else int(stated) - 1, place < start
+            yield number, row, space, place
+
     def read(self, sheet: str, start: float = 0, stop: float = 1) -> SheetCells:
         """The sheet, or the share of it between two fractions of its stored size.
 
         Like a split of a text file, a share runs from its first filled row up to that of the next share.
         """
-        values, number, end = {}, -1, None
-        for row, space, place in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData", start):
-            number = int(row.get("r", number + 2)) - 1
+        values, end = {}, None
+        for number, row, space, place in self._numbered_rows(sheet, start):
             if place >= start and (cells := self._stored_cells(row, space)):
                 if place >= stop:
                     end = number

@@ -45,7 +45,9 @@ def test_sample_rolls_are_read_and_reported(spark, sample, tmp_path):
     )
 
 
-def test_odd_files_are_read_or_reported(spark, tmp_path):
+@pytest.mark.parametrize("task_rows", [10, 100_000])
+def test_odd_files_are_read_or_reported(as_if_huge, tmp_path, task_rows):
+    spark = as_if_huge(task_rows)
     quotes = '""' * 20_000
     good = {
         "_a.b.csv": f'\ufeff\r\n\n{HEADER}\r\n"Paz, ""La""\r\n\r\nAna", F ,"NA","",2,extra\r\n'

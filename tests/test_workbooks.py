@@ -38,6 +38,23 @@ def test_a_sheet_is_found_by_name(spark, sample, sample_books):
     assert_same_rows(inbox.workbook_named_sheet(spark, sample), expected)
 
 
+def test_large_files_read_in_shares_come_out_as_if_read_whole(spark, as_if_huge, tmp_path):
+    rows = [["a", "b"], *([f"línea {n}"] if n % 400 < 250 else [] for n in range(1500))]
+    rows[1300] = [*[None] * 18, "far"]
+    unnumbered = "<row><c><v>1</v></c></row><row/>" * 2000
+    files = {
+        "farms/ragged.xlsx": workbook({"Datos": rows, "vacía": [], "títulos": [["a"]]}),
+        "farms/unnumbered.xlsx": workbook({"Datos": unnumbered}),
+        "farms/torn.xlsx": workbook({"Datos": f"{unnumbered}<row><c></row>{unnumbered}"}),
+        "farms/noise.xlsx": bytes(50_000),
+        "farms/small.xlsx": workbook({"Datos": rows[:3]}),
+    }
+    write_files(tmp_path, files)
+    for job in (inbox.workbook_scan, inbox.workbook_sheet_catalog, inbox.workbook_ingest_status):
+        whole, shared = (job(session, tmp_path).drop("reason") for session in (spark, as_if_huge(task_rows=400)))
+        assert_same_rows(shared, whole)
+
+
 def test_every_kind_of_cell_is_read(spark, tmp_path):
     shared = """
         <si><t>NA</t></si>
