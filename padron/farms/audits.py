@@ -73,7 +73,7 @@ def unit_audit(returns: DataFrame, rules: FarmRules = PUBLISHED_RULES) -> DataFr
 
 def consistency_issues(returns: DataFrame, rules: FarmRules = PUBLISHED_RULES) -> DataFrame:
     """One row per legible return and ``issue``. A repeated entry points to the ``first_pos`` of its copies."""
-    entries = legible_returns(returns).withColumn("entry", F.to_json(F.array(*FARM_CELLS)))
+    entries = legible_returns(returns).withColumn("entry", F.array(*FARM_CELLS))
     repeated = (
         entries.where("holder IS NOT NULL")
         .groupBy("source", "entry")

@@ -65,6 +65,12 @@ class Folder:
         system, path = self._locate(name)
         return system.get_file_info(path).type != fs.FileType.NotFound
 
+    def as_file(self) -> tuple[Folder, str] | None:
+        """The parent folder and the name, if this path is really that of a file."""
+        system, path = self._locate("")
+        parent, _, name = self.uri.rpartition("/")
+        return (Folder(parent), name) if system.get_file_info(path).is_file else None
+
     def files(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
         """The files here by relative name. Unlike Spark's listing, it has the empty and the ``_`` ones."""
         system, root = self._locate("")

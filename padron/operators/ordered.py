@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
+from padron.operators.joins import attach
 from padron.session import settle, stash, task_rows
 
 # Maps a sort key to its band. It must never fall as the key rises.
 Banding = Callable[[Column], Column]
 
 _BANDS_PER_DOUBLING = 64
+_BLOCKS_PER_BAND = 256
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,7 @@ class Blocks:
         """The columns that tell blocks apart after :meth:`with_neighbours`."""
         return self.by if self.single else (*self.by, "block")
 
-    def bandings(self, span: int, width: int) -> list[Banding]:
+    def _bandings(self, span: int, width: int) -> list[Banding]:
         """Enough levels of bands over ``span`` whole numbers for none to have more than ``width`` members."""
         levels = []
         while not self.single and span > width:
@@ -149,7 +151,7 @@ class Blocks:
         if self.gap_free:
             return lines.withColumn("line_no", F.col(self.position))
         ones = lines.withColumn("lines", F.lit(1))
-        counted = accumulate(ones, ["lines"], self.by, [self.position], self.bandings(self.span, self.size))
+        counted = accumulate(ones, ["lines"], self.by, [self.position], self._bandings(self.span, self.size))
         return counted.select(*lines.columns, F.col("lines_before").alias("line_no"))
 
     def with_neighbours(self, numbered: DataFrame, columns: Sequence[str], offsets: Sequence[int]) -> DataFrame:
@@ -166,9 +168,37 @@ class Blocks:
         related = numbered.withColumn("_line", F.struct(*columns)).withColumns(neighbours).drop("_line")
         return related if self.single else related.where(F.col("block") == quotient(line_no, self.size))
 
+    def scan(
+        self,
+        rows: DataFrame,
+        column: str,
+        order_by: str,
+        how: Accumulation,
+        step: int = 1,
+        keep: Callable[[DataFrame], DataFrame] = stash,
+    ) -> DataFrame:
+        """Add ``<column>_before`` over the whole group, without moving rows that are partitioned by block.
+
+        Each block is scanned where it lies and kept, and then receives what the blocks before it add up
+        to. With ``step`` -1, and an ``order_by`` column that falls, the scan runs backwards.
+        """
+        before = f"{column}_before"
+        local = accumulate(rows, [column], self.keys, [order_by], (), how).select(*rows.columns, before)
+        if self.single:
+            return local
+        local = keep(local)
+        place = (F.col("block") * step).alias("_place")
+        totals = settle(local.groupBy(*self.keys).agg(place, how.total(column).alias("_blocks")))
+        bandings = self._bandings(self.longest // self.size + 1, min(_BLOCKS_PER_BAND, self.size))
+        carried = accumulate(totals, ["_blocks"], self.by, ["_place"], bandings, how)
+        joined = attach(local, carried.select(*self.keys, "_blocks_before"), self.keys, spread_by=[order_by])
+        return joined.withColumn(before, how.merge(F.col("_blocks_before"), F.col(before))).select(*local.columns)
+
     def carry_forward(self, numbered: DataFrame, column: str) -> DataFrame:
         """Fill the nulls of a column with its last value on an earlier line, however far back that is."""
-        numbered = numbered if self.single else stash(numbered)
-        marked = numbered.withColumn("_mark", F.when(F.col(column).isNotNull(), F.struct("line_no", column)))
-        carried = accumulate(marked, ["_mark"], self.by, ["line_no"], self.bandings(self.longest, self.size), MAX)
-        return carried.withColumn(column, F.coalesce(column, F.col("_mark_before")[column])).select(*numbered.columns)
+        mark = F.when(F.col(column).isNotNull(), F.struct("line_no", column))
+        marked = numbered.withColumn("_mark", mark).drop(column)
+        if not self.single and "block" not in marked.columns:
+            marked = marked.withColumn("block", quotient(F.col("line_no"), self.size))
+        scanned = self.scan(marked, "_mark", "line_no", MAX)
+        return scanned.withColumn(column, F.coalesce("_mark", "_mark_before")[column]).select(*numbered.columns)

@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
 from padron.operators.filters import holds
-from padron.operators.joins import attach
-from padron.operators.ordered import Accumulation, Blocks, accumulate
+from padron.operators.ordered import Accumulation, Blocks
 from padron.session import settle
 
-# The most lines in a chunk, and the most summaries of blocks that are merged in one step.
 _CHUNK_LINES = 256
 
 # Nearly every run ends within so many lines, which are searched first.
@@ -54,20 +52,10 @@ def _scan(
 
     nothing = F.struct(F.lit(None).cast("long").alias("place"), empty.alias("value"))
     in_order = Accumulation(F.collect_list, then, lambda summaries: F.aggregate(F.sort_array(summaries), nothing, then))
-    near = F.struct("place", summary.alias("value"))
-    placed = chunks.withColumn("place", F.col("chunk") * step).withColumn("near", near)
-    local = accumulate(placed, ["near"], blocks.keys, ["place"], (), in_order).drop("near_all")
-    if blocks.single:
-        return local.withColumn("carried", F.col("near_before.value"))
-
-    local = settle(local)
-    whole_blocks = local.groupBy(*blocks.keys).agg(
-        (F.col("block") * step).alias("place"), in_order.total("near").alias("far")
-    )
-    bandings = blocks.bandings(blocks.longest // blocks.size + 1, min(_CHUNK_LINES, blocks.size))
-    beyond = accumulate(settle(whole_blocks), ["far"], blocks.by, ["place"], bandings, in_order)
-    joined = attach(local, beyond.select(*blocks.keys, "far_before"), blocks.keys, spread_by=["chunk"])
-    return joined.withColumn("carried", merge(F.col("far_before.value"), F.col("near_before.value")))
+    entry = F.struct("place", summary.alias("value"))
+    placed = chunks.withColumn("place", F.col("chunk") * step).withColumn("entry", entry)
+    scanned = blocks.scan(placed, "entry", "place", in_order, step, keep=settle)
+    return scanned.withColumn("carried", F.col("entry_before.value"))
 
 
 def _outlasting(first: Column, second: Column) -> Column:

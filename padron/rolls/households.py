@@ -24,7 +24,7 @@ def household_members(rolls: Rolls) -> DataFrame:
     labelled = label_families(rolls, "name", "age", "before_wife")
     starts = F.col("before_wife") | ~family.eqNullSafe(at("family", -1))
     marked = blocks.with_neighbours(labelled, ["family"], [-1]).select(
-        *labelled.columns, F.when(starts, F.col("row_pos")).alias("first_pos")
+        *blocks.keys, "row_pos", "line_no", "family", "name", "age", F.when(starts, F.col("row_pos")).alias("first_pos")
     )
     return blocks.carry_forward(marked.where(family != UNLABELLED), "first_pos")
 

@@ -105,7 +105,8 @@ def _find_heads(rolls: Rolls, people: DataFrame) -> DataFrame:
     repeated = (at("cells", 0) == at("cells", -1)) | ((at("cells", 0) == at("cells", 1)) & couple(1))
     telling = ["surname", "status", "age", "woman", "adult", "asked_children", "cells"]
     return rolls.blocks.with_neighbours(people, telling, (-2, -1, 1, 2)).select(
-        *people.columns,
+        *rolls.blocks.keys,
+        *("row_pos", "line_no", "surname", "status", "age", "woman"),
         F.when((F.col("line_no") == 0) | couple(0) | lone_parent, home).alias("home"),
         couple(-1).alias("wife"),
         (holds(repeated) & F.col("surname").isNotNull()).alias("repeated"),

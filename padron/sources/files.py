@@ -14,6 +14,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from padron.folders import Folder, Location
 from padron.functions.numbers import quotient_up, total
+from padron.operators.tables import single_group
 from padron.session import ship_package, task_rows
 from padron.sources.tables import literal_path, read_table
 
@@ -89,13 +90,18 @@ def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder:
     """The files of an inbox, or only those of one subfolder, with paths such as 'farms/Norte.xlsx'.
 
     ``input_dir`` holds either the files packed into the Parquet table ``table``, or the loose files in
-    their subfolders, or just the files of ``subfolder`` themselves.
+    their subfolders, or just the files of ``subfolder`` themselves. It may also be a single file. Without
+    a ``subfolder``, loose files that lie in none are put in '.'.
     """
     root = Folder.at(spark, input_dir)
-    if root.has(f"{table}.parquet"):
+    if lone := root.as_file():
+        parent, name = lone
+        listing = single_group(spark).withColumns({"path": F.lit(name), "modified_at": F.lit(None).cast("timestamp")})
+        files = _with_content(listing, parent)
+    elif root.has(f"{table}.parquet"):
         files = read_table(spark, root, table)
         return files if subfolder is None else files.where(F.col("path").startswith(f"{subfolder}/"))
-    if subfolder is None:
-        return read_files(spark, root)
-    files = read_files(spark, root / subfolder if root.has(subfolder) else root)
-    return files.withColumn("path", F.concat(F.lit(f"{subfolder}/"), "path"))
+    else:
+        files = read_files(spark, root / subfolder if subfolder and root.has(subfolder) else root)
+    place = F.lit(subfolder) if subfolder else F.when(~F.col("path").contains("/"), ".")
+    return files.withColumn("path", F.concat_ws("/", place, "path"))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from padron.farms import queries as farms
 from padron.land import queries as land
@@ -16,12 +17,17 @@ HUGE_METHOD = 8000
 
 
 @pytest.fixture
-def explain(capsys):
-    def plan(df, mode="formatted"):
+def explain(capsys, monkeypatch):
+    """The plan of a result, after those of everything that was checkpointed or written on the way to it."""
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: df.explain("formatted") or checkpoint(df))
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: df.explain("formatted") or write(df)))
+
+    def plans(df, mode="formatted"):
         df.explain(mode)
         return capsys.readouterr().out
 
-    return plan
+    return plans
 
 
 @pytest.mark.parametrize(
@@ -34,6 +40,8 @@ def explain(capsys):
         legacy.farm_tenure_tables_added,
         linkage.holder_owner_links,
         rolls.roll_csv_scan,
+        rolls.family_report,
+        rolls.roll_child_spans,
     ],
     ids=lambda job: job.__name__,
 )

@@ -1,9 +1,11 @@
 """Reading and writing spreadsheet files. The damaged files and the odd text here are made up for the tests."""
 
 import io
+import os
 import zipfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -79,14 +81,15 @@ def test_every_kind_of_cell_is_read(spark, tmp_path):
     ]
 
 
-def test_the_catalog_lists_six_sheets_in_tab_order(spark, tmp_path):
+@pytest.mark.parametrize("place", ["", "farms", "farms/a.xlsx"], ids=["inbox", "flat folder", "one file"])
+def test_the_catalog_lists_six_sheets_in_tab_order(spark, tmp_path, place):
     sheets = {
         "4_filtro_tipo_AMP": [["a"], [], ["b"]],
         "vacía": [],
         "títulos": [["a"]],
         **dict.fromkeys("wxyz", [["a"], ["b"]]),
     }
-    catalog = inbox.workbook_sheet_catalog(spark, write_files(tmp_path, {"farms/a.xlsx": workbook(sheets)}))
+    catalog = inbox.workbook_sheet_catalog(spark, write_files(tmp_path, {"farms/a.xlsx": workbook(sheets)}) / place)
     unknown = "No description available"
     assert [row[1:] for row in sorted(catalog.collect())] == [
         (0, "4_filtro_tipo_AMP", 2, "Tabla con EAPs con tenencia A, M o P"),
@@ -112,7 +115,7 @@ def test_every_file_gets_a_verdict(spark, tmp_path):
         "farms/upper.XLSX": (good, "ignored", None),
         "farms/old/good.xlsx": (good, "ignored", None),
         "other/good.xlsx": (good, "ignored", None),
-        "good.xlsx": (good, "ignored", None),
+        "./good.xlsx": (good, "ignored", None),
         "parcels/second.xlsx": (workbook({"Datos": [SECOND_STYLE[::-1]]}), "ok", 0),
         "parcels/no space.xlsx": (workbook({"Datos": [["foto", *FIRST_STYLE[1:]]]}), "bad_layout", 0),
         "population/all.xlsx": (workbook({"Datos": [[None, *PERSON_HEADINGS.values()]]}), "ok", 0),
@@ -206,6 +209,20 @@ def test_a_source_that_just_fills_a_sheet_stays_in_one_file(numbers, tmp_path):
     assert workbook_names(tmp_path) == {"big.xlsx", "small.xlsx"} and read_workbook(tmp_path / "big.xlsx") == expected
 
 
+def test_a_task_that_dies_after_writing_a_file_is_simply_run_again(numbers, tmp_path):
+    class DyingFolder(Folder):
+        def publish(self, name, content):
+            super().publish(name, content)
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    books = name_files(numbers.select("book").distinct(), "book")
+    sheets = [Sheet("all", ["n"], Grid(numbers, ["n"], "n"))]
+    manifest = write_workbooks(books, ["book"], sheets, DyingFolder(f"file://{tmp_path}"))
+    assert sorted(row.file for row in manifest.collect()) == sorted(workbook_names(tmp_path))
+    assert [len(read_workbook(tmp_path / name)["all"]) for name in ("big.xlsx", "small.xlsx")] == [26, 2]
+
+
 def test_rows_without_a_workbook_are_not_slipped_into_another(numbers, tmp_path):
     books = name_files(numbers.select("book").distinct().where("book = 'big'"), "book")
     sheets = [Sheet("all", ["n"], Grid(numbers, ["n"], "n"))]
