@@ -16,6 +16,7 @@ from padron.farms.rules import AREAS, PUBLISHED_RULES, TENURED, FarmRules
 from padron.folders import Folder
 from padron.functions.numbers import total
 from padron.operators.joins import attach
+from padron.session import settle
 from padron.sinks.tables import StoredTable
 from padron.sources.tables import FARM_CELLS, sources_of
 
@@ -35,7 +36,7 @@ def delivered_lines(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def delivery_diff(returns: DataFrame, feed: DataFrame) -> DataFrame:
     """The lines that each source's current delivery adds, removes or changes, with the changed ``fields``."""
-    current = current_deliveries(feed)
+    current = settle(current_deliveries(feed))
     keys = ["source", "row_pos", "delivery_id"]
     first = attach(returns, current, ["source"]).select(*keys, F.array(*FARM_CELLS).alias("old"))
     latest = delivered_lines(feed, current).select(*keys, F.array(*FARM_CELLS).alias("new"))

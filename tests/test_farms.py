@@ -136,6 +136,19 @@ def test_the_written_workbooks_add_up_to_the_same_report(spark, stages):
     assert_same_rows(farm_workbook_totals(spark, stages), stored(spark, stages / "4", "report"))
 
 
+def test_rejected_returns_are_quarantined_with_their_raw_cells(spark, stages, tmp_path):
+    farms.farm_rejected_rows(spark, stages / "0", tmp_path)
+    assert {(row["holder"], row["area"]): row["reason"] for row in stored(spark, tmp_path, "quarantine")} == {
+        (None, None): "blank",
+        ("Eloy", "?"): "illegible",
+        ("Nora", "?"): "illegible",
+        (None, "20"): "no_holder",
+        ("Fina", None): "no_area",
+        ("Gil", "30"): "other_tenure",
+        ("Mora", "poco, nada"): "unparsed_area",
+    }
+
+
 def test_rules_can_be_changed(spark):
     rules = replace(PUBLISHED_RULES, row_units=(Unit("CC", times=2),), crop_thresholds=(("alfalfa", 1),))
     funnel = apply_funnel(normalize_farms(frame(spark, "farm_returns", RETURNS), rules), rules)
