@@ -17,7 +17,7 @@ from padron.folders import Folder
 from padron.functions.numbers import total
 from padron.operators.joins import attach
 from padron.session import settle
-from padron.sinks.tables import StoredTable
+from padron.sinks.tables import StoredTable, near_sources
 from padron.sources.tables import FARM_CELLS, sources_of
 
 _LINE = ("source", "row_pos", "delivery_id", *FARM_CELLS)
@@ -65,8 +65,9 @@ class _DeliveredTable:
 
     def merge(self, feed: DataFrame) -> None:
         """Replace the sources that occur in ``feed``, all in one commit. No other source is rewritten."""
+        near = near_sources(feed) if self._received.versions() else True
         self._received.upsert(feed)
-        received = self._received.read()
+        received = self._received.read(where=near)
         current = current_deliveries(received).join(sources_of(feed), "source", "left_semi")
         self.table.upsert(self._derive(delivered_lines(received, current)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.names import last_word, with_plain_name
-from padron.functions.numbers import decimal_comma
+from padron.functions.numbers import decimal_comma, totals
 from padron.operators.filters import holds
 from padron.operators.ordered import at
 from padron.population.analysis import OLDEST_AGE
@@ -152,3 +152,25 @@ def infer_kinship(rolls: Rolls) -> DataFrame:
         "age",
         (F.col("status") == "w").alias("widowed"),
     )
+
+
+def household_types(related: DataFrame) -> DataFrame:
+    """Count each source's inferred households by who lives with the head, with their people and servants."""
+
+    def members(*relations: str) -> Column:
+        return F.count_if(F.col("relation").isin(*relations))
+
+    has_spouse, has_children = members("spouse") > 0, members("child", "stepchild") > 0
+    household_type = (
+        F.when(members("grandchild", "parent", "parent_in_law", "sibling", "sibling_in_law") > 0, "extended")
+        .when(has_spouse & has_children, "couple_with_children")
+        .when(has_spouse, "couple")
+        .when(has_children, "lone_parent")
+        .otherwise("no_family")
+    )
+    homes = related.where("relation != 'repeated_line'").groupBy("source", "head_pos").agg(
+        household_type.alias("household_type"), F.count("*").alias("people"), members("servant").alias("servants")
+    )
+    return homes.groupBy("source", "household_type").agg(
+        F.count("*").alias("households"), *totals("people", "servants")
+    )

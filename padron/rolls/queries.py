@@ -92,3 +92,8 @@ def roll_sex_imputation(spark: SparkSession, data_dir: Location) -> DataFrame:
 def roll_kinship_inference(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each person's relation to the household head, including the widows, infants, stepchildren and servants."""
     return kinship.infer_kinship(_rolls(spark, data_dir))
+
+
+def household_types(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each district's households by type, including the widows' and extended ones that the family rules miss."""
+    return kinship.household_types(roll_kinship_inference(spark, data_dir))

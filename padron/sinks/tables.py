@@ -12,19 +12,21 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from padron.folders import Folder
 from padron.operators.joins import attach
-from padron.sources.tables import literal_path
+from padron.sources.tables import literal_path, sources_of
 
 _VERSION = "_version"
 
 # After so many partial versions, an upsert writes the whole table, which keeps reading cheap.
 _COMPACT_AFTER = 16
 
+_MAX_LISTED_SOURCES = 1_000
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -75,14 +77,18 @@ class StoredTable:
         paths = [literal_path(self._folder / commit["data"]) for commit in commits]
         return self.spark.read.schema(StructType.fromJson(commits[0]["schema"])).parquet(*paths)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before that version."""
-        commits = self._live_commits(before)
+    def read(self, before: int | None = None, where: Column | bool = True) -> DataFrame:
+        """The table as it stands, or as it stood before that version.
+
+        ``where`` is a test on key columns. It reaches the files, so that other keys are not even read.
+        """
+        commits, wanted = self._live_commits(before), F.lit(where)
         if not commits:
             raise FileNotFoundError(f"No table has been stored in {self._folder.uri}")
-        rows = self._scan(commits)
+        rows = self._scan(commits).where(wanted)
         if self.key and len(commits) > 1:
-            replaced = self._scan(commits[:-1]).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
+            later = self._scan(commits[:-1]).where(wanted)
+            replaced = later.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
             marked = attach(rows, replaced, self.key, "left", spread_by=rows.columns)
             rows = marked.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION)).select(*rows.columns)
         return rows.drop(_VERSION)
@@ -110,6 +116,12 @@ class StoredTable:
         self._commit(rows, version, whole=compact)
 
 
+def near_sources(changed: DataFrame) -> Column | bool:
+    """A test for :meth:`StoredTable.read` that passes the changed rows' sources, and all others if those are many."""
+    listed = [row["source"] for row in sources_of(changed).take(_MAX_LISTED_SOURCES + 1)]
+    return F.col("source").isin(listed) if len(listed) <= _MAX_LISTED_SOURCES else True
+
+
 def store(rows: DataFrame, output: Folder, name: str) -> DataFrame:
     """Replace the table ``name`` in an output folder, and return it as stored."""
     return StoredTable(rows.sparkSession, output, name).replace(rows)

@@ -18,7 +18,7 @@ from padron.operators.ordered import MAX, accumulate
 from padron.operators.tables import spread_over
 from padron.rolls.families import Rolls, label_families, may_be_mother
 from padron.session import settle, stash, task_rows
-from padron.sinks.tables import StoredTable
+from padron.sinks.tables import StoredTable, near_sources
 from padron.streaming.upkeep import BatchHandler
 
 _PAGE = ["source", "page"]
@@ -70,7 +70,9 @@ def labels_into(labels: StoredTable, lines: StoredTable) -> BatchHandler:
     def handle(arrived: DataFrame, batch_no: int) -> None:
         lines.upsert(arrived, batch_no)
         if lines.versions(before=batch_no):
-            rolls = Rolls.of(stash(sections_around(lines.read(), lines.written_in(batch_no))), ["source", "section"])
+            new = lines.written_in(batch_no)
+            sections = sections_around(lines.read(where=near_sources(new)), new)
+            rolls = Rolls.of(stash(sections), ["source", "section"])
         else:
             rolls = Rolls.of(lines.read())
         labels.upsert(label_families(rolls).select("source", "row_pos", "family"), batch_no)

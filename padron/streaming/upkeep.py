@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from padron.folders import Folder
 from padron.operators.joins import attach
 from padron.session import settle
-from padron.sinks.tables import StoredTable
+from padron.sinks.tables import StoredTable, near_sources
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -51,7 +51,8 @@ def summarize_into(
         parts.upsert(affected, batch_no)
         if parts.versions(before=batch_no):
             touched = affected.select(*summary.key).distinct()
-            affected = attach(parts.read(), touched, summary.key, "left_semi", spread_by=parts.key)
+            stored = parts.read(where=near_sources(affected))
+            affected = attach(stored, touched, summary.key, "left_semi", spread_by=parts.key)
         summary.upsert(summarize(affected), batch_no)
 
     return handle

@@ -99,6 +99,18 @@ def test_everyone_is_related_to_a_head(as_if_huge, task_rows):
     assert (found[4].age, found[14].widowed) == (0.25, True)
 
 
+def test_households_are_typed_by_who_lives_with_the_head(spark, tmp_path):
+    young = lines("sur", COLUMNS, ("Leo Sosa", "Male", "Single", "50"), *[("Juan Paz", "Male", "Married", "25")] * 2)
+    wife = {**RELATED[1], "source": "sur", "row_pos": 9}
+    found = rolls.household_types(spark, write_tables(tmp_path, roll_lines=[*RELATED, *young, wife]))
+    assert sorted(found.collect()) == [
+        ("norte", "extended", 1, 13, 1),
+        ("norte", "lone_parent", 2, 5, 0),
+        ("sur", "couple", 1, 2, 0),
+        ("sur", "no_family", 1, 1, 0),
+    ]
+
+
 def test_the_sample_draws_whole_households_whatever_the_split(spark, as_if_huge, sample):
     homes = {(home["source"], home["first_pos"]): home["people"] for home in run_sql(sample, sql.HOUSEHOLDS_SQL)}
     per_source = Counter(source for source, _ in homes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from padron.folders import Folder
 from padron.session import CHECKPOINT_DIR, scratch_folder
 from padron.sinks import tables
-from padron.sinks.tables import StoredTable
+from padron.sinks.tables import StoredTable, near_sources
 
 
 def cluster(checkpoint_dir):
@@ -49,6 +49,19 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path, monk
     assert sorted(table.read(before=2).collect()) == [(1, 12), (2, 20), (3, 30)]
 
 
+def test_reading_around_a_change_skips_other_sources_in_the_files(spark, tmp_path, capsys, monkeypatch):
+    table = StoredTable(spark, Folder.at(spark, tmp_path), "t", key=["source"])
+    for rows in ([("a", 1), ("b", 2), ("c", 3)], [("a", 4), ("c", 5)]):
+        table.upsert(pairs(spark, *rows).toDF("source", "value"))
+    changed = pairs(spark, ("a", 0), ("b", 0)).toDF("source", "value")
+    near = table.read(where=near_sources(changed))
+    near.explain("formatted")
+    assert "In(source, [a,b])" in capsys.readouterr().out
+    assert sorted(near.collect()) == [("a", 4), ("b", 2)]
+    monkeypatch.setattr(tables, "_MAX_LISTED_SOURCES", 1)
+    assert table.read(where=near_sources(changed)).count() == 3
+
+
 def test_failed_and_repeated_writes_change_nothing(spark, tmp_path):
     table = StoredTable(spark, Folder.at(spark, tmp_path), "t")
     with pytest.raises(FileNotFoundError):
