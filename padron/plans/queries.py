@@ -7,7 +7,9 @@ into an edition of ``output_dir``, by default a new scratch folder; see :mod:`pa
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,7 @@ from padron.inbox.layouts import (
 from padron.land.holdings import publish_landholding
 from padron.legacy.headers import sheet_layouts
 from padron.legacy.normalize import VERSIONS
-from padron.plans.editions import Edition
+from padron.plans.editions import CURRENT, Edition, current_edition
 from padron.plans.farm_stages import CurrentCensus, Districts
 from padron.plans.legacy_stages import LegacyCensus
 from padron.population import reports as demography
@@ -88,11 +90,20 @@ def legacy_census_run(
 
 
 def farm_workbook_totals(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Rebuild the regional report from finished funnel and district workbooks, wherever they lie below a folder."""
+    """Rebuild the regional report from finished funnel and district workbooks, wherever they lie below a folder.
+
+    Given the output of a whole run, it reads the current edition. Two workbooks of one name are refused.
+    """
+    folder = Folder.at(spark, input_dir)
+    folder = current_edition(spark, folder) if folder.has(CURRENT) else folder
+    names = Counter(file.base_name for file in folder.files(recursive=True).values())
 
     def finished(suffix: str) -> DataFrame:
         """The workbooks with that suffix and their further parts, but not the lock files of open ones."""
-        return read_files(spark, input_dir, f"[!~]*{suffix}[.~]*xlsx")
+        pattern = f"[!~]*{suffix}[.~]*xlsx"
+        if twice := next((name for name, count in names.items() if count > 1 and fnmatchcase(name, pattern)), None):
+            raise ValueError(f"{twice} lies more than once below {folder.uri}, and would be counted twice")
+        return read_files(spark, folder, pattern)
 
     summary = summary_from_workbooks(finished(DISTRICT_SUFFIX), finished(FUNNEL_SUFFIX))
     return CurrentCensus().regional_stage(summary, output_folder(spark, output_dir, "farm_workbook_totals"))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
 from padron.cli import main
 from padron.farms.sql import REGIONAL_REPORT_SQL
@@ -115,6 +116,16 @@ def test_the_older_census_runs_from_raw_workbooks(spark, tmp_path):
         "version", "class_no", "farms", "area", "wheat"
     ).collect() == [(2, 2, 1, 84, 16.8)]
     assert len(list(local(current_edition(spark, tmp_path / "out")).glob("*/v2/*.xlsx"))) == 4
+    write_files(tmp_path / "out", {"edition-earlier/viejo_tabla_final_calculos.xlsx": b""})
+    assert_same_rows(runs.farm_workbook_totals(spark, tmp_path / "out"), report.drop("version"))
+
+
+def test_totals_refuse_a_workbook_that_is_there_twice_or_damaged(spark, tmp_path):
+    write_files(tmp_path, dict.fromkeys(["v1/a_tabla_final.xlsx", "v2/a_tabla_final.xlsx"], b"PK"))
+    with pytest.raises(ValueError, match="counted twice"):
+        runs.farm_workbook_totals(spark, tmp_path)
+    with pytest.raises(PySparkException, match="a_tabla_final.xlsx cannot be read"):
+        runs.farm_workbook_totals(spark, tmp_path / "v1")
 
 
 def test_a_rerun_replaces_the_landholding_workbooks(spark, tmp_path):
