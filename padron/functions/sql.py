@@ -1,4 +1,7 @@
-"""The cell rules as DuckDB expressions, for the ``sql`` modules that state each job's result independently."""
+"""The cell rules as DuckDB expressions, for the ``sql`` modules that state each job's result independently.
+
+Those statements serve only the tests. They are written for plainness, and never run on Spark.
+"""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient_up, total
-from padron.session import settle, settle_measured, task_rows
+from padron.session import MAX_TASKS, settle, settle_measured, task_rows
 
 # The largest lookup table, in measured bytes, that is sent whole to every executor.
 BROADCAST_BYTES = "spark.padron.broadcastBytes"
@@ -32,7 +32,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The busiest keys that overfill a task, each with the number of ``_shards`` that it needs."""
     capacity = task_rows(rows.sparkSession)
     busiest = rows.groupBy(*on).count().where(F.col("count") > capacity).orderBy(F.desc("count"))
-    return settle(busiest.limit(MAX_HOT_KEYS).select(*on, quotient_up(F.col("count"), capacity).alias("_shards")))
+    shards = F.least(quotient_up(F.col("count"), capacity), F.lit(MAX_TASKS))
+    return settle(busiest.limit(MAX_HOT_KEYS).select(*on, shards.alias("_shards")))
 
 
 def salted_join(

@@ -21,6 +21,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.padron.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+# Cutting one piece of work finer than this costs more in scheduling than it gains.
+MAX_TASKS = 100_000
+
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,6 +55,11 @@ def task_rows(spark: SparkSession) -> int:
     return rows
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """A number of partitions near ``wanted`` that keeps every core busy without swamping the scheduler."""
+    return max(spark.sparkContext.defaultParallelism, min(wanted, MAX_TASKS))
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -20,7 +20,7 @@ from padron.functions.numbers import quotient
 from padron.functions.text import caseless
 from padron.operators.ordered import accumulate
 from padron.operators.tables import single_group, stack_tables
-from padron.session import settle, ship_package, stash, task_rows
+from padron.session import settle, ship_package, stash, task_count, task_rows
 from padron.sinks.pieces import PIECE_COLUMNS, render_pieces, write_files
 from padron.sinks.tables import store
 from padron.sources.xlsx import MAX_ROWS
@@ -247,7 +247,7 @@ def write_workbooks(
     volumes = _volumes(books, by, markers)
     lines = stack_tables(_heading_rows(volumes, sheets), *markers, *bodies)
     sheet_names = [sheet.name for sheet in sheets]
-    tasks = max(spark.sparkContext.defaultParallelism, all_rows // SHEET_CAPACITY) if by or markers else 1
+    tasks = task_count(spark, all_rows // SHEET_CAPACITY) if by or markers else 1
     manifest = _encode(lines, by, volumes.columns, sheet_names, folder, tasks, paged=bool(markers))
     return store(manifest, folder, MANIFEST)
 

@@ -16,7 +16,7 @@ from padron.functions.numbers import quotient_up, total
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
 from padron.operators.joins import attach
 from padron.operators.tables import stack_tables
-from padron.session import settle, share_out, ship_package, stash
+from padron.session import settle, share_out, ship_package, stash, task_count
 from padron.sources.files import MISSING_MARKS, directly_in, oversize_shares, source_name, task_bytes
 from padron.sources.xlsx import SheetCells, Workbook
 
@@ -84,7 +84,7 @@ def _in_shares(files: DataFrame, size: Column, tasks: int) -> DataFrame:
     return (
         files.withColumn("shares", quotient_up(size.cast("long"), task_bytes(spark)))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism), files.columns[0], "share")
+        .repartition(task_count(spark, tasks), files.columns[0], "share")
     )
 
 
