@@ -21,15 +21,19 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(*(name for name in edges.columns if name not in ("src", "dst")), F.inline(ends))
 
 
-def _label_group(edges: pa.Table) -> pa.Table:
-    """The components of one group's edges, by hooking roots onto lower roots and shortening the paths."""
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    src, dst = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+def join_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Each node's root once the edges are added, by hooking roots onto lower roots and shortening the paths."""
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _label_group(edges: pa.Table) -> pa.Table:
+    """The components of one group's edges."""
+    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
+    root = join_roots(np.arange(len(ends.dictionary)), *np.split(ends.indices.to_numpy(), 2))
     keys = edges.drop_columns(["src", "dst"]).take(np.zeros_like(root))
     return keys.append_column("node", ends.dictionary).append_column("component", ends.dictionary.take(root))
 
