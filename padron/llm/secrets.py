@@ -1,0 +1,85 @@
+"""Credentials in texts: those of a known shape, and random strings that a tokenizer cannot compress.
+
+A vocabulary learnt from language covers three to five characters of prose or code with a token, and
+under two of a random string. Digests and identifiers are set aside first: they are no secrets, however random.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from padron.llm.batches import by_bytes
+from padron.llm.vocabularies import LengthCounter, length_counter, vocabulary_path
+from padron.session import ship_package
+
+KINDS = ("assign", "access", "hex", "random")
+
+# Each known shape, whose last group is the secret, and the fewest characters that the secret has.
+_SHAPES = {
+    "assign": (
+        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 6
+    ),
+    "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
+    "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
+}
+
+# Hexadecimal and labelled digests, UUIDs and ULIDs, numbers and dates, and names or paths that are made of words.
+_DIGEST = r"(?:0x)?(?:[0-9a-f]++|[0-9A-F]++)|(?i:md5|sha-?\d++)[-_].+"
+_UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|0[0-9A-HJKMNP-TV-Z]{25}"
+_WORDS = r"\d*+(?:[a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+|At|By|Id|If|In|Is|Of|On|Or|To|Up)*+[A-Z]*+)\d*+"
+_PART = rf"(?>(?:{_UUID}|{_DIGEST}|{_WORDS})(?![A-Za-z0-9]))"
+_HARMLESS = re.compile(rf"{_PART}(?:[-_/+=]{_PART})*+", re.ASCII)
+
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+Span = tuple[str, int, int]
+
+
+def known_secrets(text: str) -> Iterator[Span]:
+    """The leftmost matches of each known shape that do not overlap and are long enough."""
+    for kind, (shape, min_chars) in _SHAPES.items():
+        spans = (match.span(shape.groups) for match in shape.finditer(text))
+        yield from ((kind, start, end) for start, end in spans if end - start >= min_chars)
+
+
+def secret_spans(text: str, count: LengthCounter, min_chars: int, max_chars_per_token: float) -> list[Span]:
+    """All secrets of a text, by start and then by kind."""
+    spans = list(known_secrets(text))
+    known = bytearray(len(text))
+    for _, start, end in spans:
+        known[start:end] = b"\1" * (end - start)
+    candidates = [
+        match
+        for match in re.finditer(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}", text)
+        if known.find(0, *match.span()) >= 0 and not _HARMLESS.fullmatch(match[0])
+    ]
+    for match, n_tokens in zip(candidates, count([match[0] for match in candidates])):
+        if len(match[0]) <= max_chars_per_token * n_tokens:
+            spans.append(("random", *match.span()))
+    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+
+def scan_secrets(
+    docs: DataFrame, vocabulary: str | os.PathLike, min_chars: int = 16, max_chars_per_token: float = 2.0
+) -> DataFrame:
+    """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
+
+    A run of at least ``min_chars`` key characters is ``random`` if its characters per token do not exceed
+    the limit, unless a known shape already covers it. Null and empty texts have no secrets. Each row is
+    scanned by its text alone, so null ids and repeated rows make no difference.
+    """
+    path = vocabulary_path(vocabulary)
+
+    def scan(texts: pa.Array) -> pa.Array:
+        count = length_counter(path)
+        each = (text for _, batch in by_bytes(texts) for text in batch.to_pylist())
+        return pa.array([secret_spans(text, count, min_chars, max_chars_per_token) for text in each], _SPANS)
+
+    ship_package(docs.sparkSession)
+    return docs.withColumn("secrets", F.arrow_udf(scan, "array<struct<kind string, start long, end long>>")("text"))
