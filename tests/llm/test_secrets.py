@@ -1,0 +1,57 @@
+"""Every credential here is made up."""
+
+import hashlib
+import random
+import string
+
+import pyarrow.parquet as pq
+import pytest
+
+from padron.llm.queries import secret_report
+from padron.llm.secrets import scan_secrets
+from tests.llm.corpora import collected, documents, documents_table, odd_rows
+
+pytestmark = pytest.mark.side_by_side
+
+VOCABULARY = "byte_bpe_50k.tiktoken"
+HEX = "0123456789abcdef01234567"
+
+
+def test_known_shapes_by_hand(spark, tmp_path):
+    cases = {
+        f'😀 TOKEN" : "{HEX}"': "assign:12:36,hex:12:36",
+        "password=12345 passwd=123456": "assign:22:28",
+        "secret=token: abcdefgh": "",
+        "ſecret=abcdefgh toKen=abcdefgh": "",
+        "ApiKey:a.b-c_d api_key\t=abcdefgh": "assign:7:14",
+        "AKIA" + "A" * 15 + " AKIA" + "B" * 16: "access:20:40",
+        f"{HEX[1:]} {HEX.upper()}": "",
+        None: "",
+    }
+    pq.write_table(documents_table(enumerate(cases)), tmp_path / "documents.parquet")
+    for row, spans in zip(sorted(secret_report(spark, tmp_path).collect()), cases.values(), strict=True):
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(spans.count, ("assign", "access", "hex")))
+
+
+def test_random_strings_are_found_by_their_many_tokens(spark):
+    draw = random.Random(3)
+    keys = [prefix + "".join(draw.choices(string.ascii_letters + string.digits, k=32)) for prefix in ["", "sk_"] * 100]
+    rows = [(n, f"Él usó {key}, sin más.") for n, key in enumerate(keys)]
+    found = scan_secrets(documents(spark, rows), VOCABULARY).collect()
+    assert sum(row.secrets == [("random", 7, 7 + len(keys[row.doc_id]))] for row in found) >= 198
+
+
+def test_digests_identifiers_and_words_are_not_random(spark):
+    harmless = [
+        "123e4567-e89b-12d3-a456-426614174000", hashlib.sha1(b"x").hexdigest().upper(), "4111111111111111",
+        "sha512-Zm9vYmFyQmF6UXV4MTIzNDU2Nzg5MA==", "getElementsByTagNameNS", "XMLHttpRequestUpload", "MAX_RETRY_COUNT_V2",
+        "org/apache/spark/sql/v2", "Donaudampfschifffahrt", "2024-03-01_backup_0007", "01ARZ3NDEKTSV4RRFFQ69G5FAV",
+    ]
+    assert scan_secrets(documents(spark, [(1, " ".join(harmless))]), VOCABULARY).first().secrets == []
+
+
+def test_odd_rows(spark):
+    for rows in ([*odd_rows(), (1, "a-" * 100_000 + "a")], []):
+        found = collected(scan_secrets(documents(spark, rows, "secrets"), VOCABULARY), rows)
+        assert all(row.secrets == [] for row in found)
