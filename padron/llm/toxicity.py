@@ -35,11 +35,11 @@ class Training:
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
     max_features: int = 500
-    min_precision: float = 0.5
+    min_precision: float = 0.35
     min_evidence: float = 4.0
-    steps: int = 400
+    steps: int = 300
     learning_rate: float = 0.1
-    shrinkage: float = 1e-5
+    shrinkage: float = 1e-6
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,20 +93,16 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def fit_weights(
     design: tuple[np.ndarray, np.ndarray, np.ndarray], positive: np.ndarray, prior: float, training: Training
 ) -> np.ndarray:
-    """Minimise the non-negative risk under the logistic loss, with Adam. A feature can only raise a score."""
+    """Minimise the non-negative risk under the sigmoid loss, with Adam. A feature can only raise a score."""
     rows, columns, values = design
     as_positive, as_unlabelled = positive * prior / positive.sum(), ~positive / (~positive).sum()
     as_negative = as_unlabelled - as_positive
     weights, mean, square = np.zeros((3, columns.max() + 1))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, training.steps + 1):
-        margins = np.bincount(rows, weights[columns] * values)
-        scores = _sigmoid(margins)
-        slopes = as_positive * (scores - 1)
-        if as_negative @ np.logaddexp(0, margins) >= 0:
-            slopes += as_negative * scores
-        else:
-            slopes = -as_negative * scores
+        scores = _sigmoid(np.bincount(rows, weights[columns] * values))
+        overfitted = as_negative @ scores < 0
+        slopes = scores * (1 - scores) * (-as_negative if overfitted else as_negative - as_positive)
         gradient = np.bincount(columns, slopes[rows] * values)
         gradient[:-1] += training.shrinkage * weights[:-1]
         mean += 0.1 * (gradient - mean)
