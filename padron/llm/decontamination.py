@@ -88,7 +88,8 @@ class PassageIndex:
         """The passage and lowest diagonal of each band that meets the bound. Bands are two steps wide."""
         counts = self.gram_counts[numbers]
         hits = ranges(self.gram_starts[numbers], counts)
-        upper = (np.repeat(places, counts) - self.gram_places[hits]) // step * len(self.items) + self.gram_passages[hits]
+        diagonals = np.repeat(places, counts) - self.gram_places[hits]
+        upper = diagonals // step * len(self.items) + self.gram_passages[hits]
         cells, shared = np.unique(np.concatenate([upper, upper - len(self.items)]), return_counts=True)
         bands, passages = np.divmod(cells, len(self.items))
         enough = shared >= self.rules.min_shared(self.lengths[passages])

@@ -83,7 +83,8 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = KEY_PHRASES) -> D
             return reduce(operator.and_, (F.get(words, place + step) == part for step, part in enumerate(parts)))
 
         starts = F.filter(F.sequence(F.lit(0), F.size(words)), stands_at)
-        found = F.transform(starts, lambda place: F.struct(place.cast("long").alias("word"), F.lit(label).alias("label")))
+        named = F.lit(label).alias("label")
+        found = F.transform(starts, lambda place: F.struct(place.cast("long").alias("word"), named))
         return F.when(F.array_contains(words, parts[0]), found).otherwise(F.array())
 
     nothing = F.array().cast("array<struct<word long, label string>>")

@@ -54,7 +54,8 @@ def _targets(queued: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Dat
     sources, corpus = settle_measured(sources, words=total("source_size"))
     budget = corpus["words"] * recipe.budget_share
     level = F.try_divide(budget - F.col("cap_before"), F.col("weight_all") - F.col("weight_before"))
-    filled, found = settle_measured(running_totals(sources, ["cap", "weight"], ["full_at", "queue"]), level=F.max(level))
+    filling = running_totals(sources, ["cap", "weight"], ["full_at", "queue"])
+    filled, found = settle_measured(filling, level=F.max(level))
     target = F.least(F.col("cap").cast("double"), F.col("weight") * (found["level"] or 0.0))
     return filled.select("queue", "source_size", target.alias("target")), budget
 

@@ -147,10 +147,12 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linked = _components(links.where("src != dst")).join(counts, "node")
     firsts = linked.join(nodes, "node").groupBy("group").agg(F.min("doc").alias("first"))
     classes = nodes.join(linked.join(firsts, "group"), "node", "left").select(
-        "digest", F.coalesce("first", "doc").alias("first"), (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        "digest",
+        F.coalesce("first", "doc").alias("first"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
     return sketches.select("doc.key", "digest").distinct().join(classes, "digest").select(
-        "key", F.col("first.doc_id").alias("class_id"), "n_links", (F.col("first.key") == F.col("key")).alias("is_first")
+        "key", F.col("first.doc_id").alias("class_id"), "n_links", F.expr("first.key = key").alias("is_first")
     )
 
 

@@ -80,8 +80,8 @@ def _judge_lines(steps: RowSteps, rules: QualityRules) -> Column:
     def judged(entry: Column, index: Column) -> Column:
         line = entry["line"]
         repeated = line.eqNullSafe(F.get(alike, index - 1)["line"]) & line.rlike(WORD)
-        rule = broken_rule(line, repeated, rules)
-        return F.struct(entry["place"].alias("place"), line.alias("line"), repeated.alias("repeated"), rule.alias("rule"))
+        rule = broken_rule(line, repeated, rules).alias("rule")
+        return F.struct(entry["place"].alias("place"), line.alias("line"), repeated.alias("repeated"), rule)
 
     return steps.let(F.sort_array(F.transform(alike, judged)))
 

@@ -62,7 +62,7 @@ def mix_report(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, when sources weigh 5, 2, 1 in turn."""
     docs = read_corpus(spark, data_dir)
     usage = mix_usage(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
-    return usage.select("doc_id", "size", "source_size", "target", (F.col("uses") * F.col("size")).alias("taken"), "uses")
+    return usage.selectExpr("doc_id", "size", "source_size", "target", "uses * size AS taken", "uses")
 
 
 def repeat_report(spark: SparkSession, data_dir: Location, length: int = 50) -> DataFrame:
@@ -130,7 +130,8 @@ def secret_report(spark: SparkSession, data_dir: Location, vocabulary: str = "by
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", each)
 
     known = ("assign", "access", "hex")
     return scan_secrets(read_corpus(spark, data_dir), vocabulary).select(

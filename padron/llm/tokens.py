@@ -26,7 +26,7 @@ _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_CHARS = 24
 
 # Characters that a tokenizer may merge with a following space: white space, and SentencePiece's sign for it.
-_BLANKS = [char.encode() for char in map(chr, range(0x3001)) if char.isspace() or char in "᠎▁"]
+_BLANKS = [char.encode() for char in map(chr, range(0x3001)) if char.isspace() or char in "\u180e▁"]
 
 # A piece from within a text is encoded after this word, since a tokenizer may treat a text's start specially.
 _CONTEXT = "a"
@@ -54,7 +54,8 @@ class _PieceCounter:
         self._splits = first + self._within_text(pa.array(_PROBE[1:])).sum() == probe
 
     def _alone(self, texts: pa.Array) -> np.ndarray:
-        return np.array([n for _, batch in by_bytes(texts, _ENCODE_BYTES) for n in self._encode(batch.to_pylist())], int)
+        batches = (batch.to_pylist() for _, batch in by_bytes(texts, _ENCODE_BYTES))
+        return np.array([n for batch in batches for n in self._encode(batch)], int)
 
     def _within_text(self, pieces: pa.Array) -> np.ndarray:
         known = self._remembered

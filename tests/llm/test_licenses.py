@@ -34,7 +34,8 @@ def test_the_filters_lose_no_match(as_if_huge, threshold):
         return " ".join(draw.choices("abcdefg", weights=range(7, 0, -1), k=draw.randint(fewest, most)))
 
     templates, rows = [(f"t{n}", noise(4, 12)) for n in range(12)], [(n, noise(0, 120)) for n in range(80)]
-    table = spark.createDataFrame([*templates, templates[0], ("x", None), ("y", "a"), (None, "a b")], "label string, text string")
+    useless = [templates[0], ("x", None), ("y", "a"), (None, "a b")]
+    table = spark.createDataFrame(templates + useless, "label string, text string")
     found = scan_licenses(documents(spark, rows), table, threshold).collect()
     assert all(row.notices == brute_force(row.text, templates, threshold) for row in found)
     assert any(row.notices for row in found)
@@ -43,7 +44,8 @@ def test_the_filters_lose_no_match(as_if_huge, threshold):
 def test_report_by_hand(spark, tmp_path):
     grant = max((text for label, text in NOTICES if label == "mit"), key=len)
     cases = {
-        "Under CC BY-NC 4.0; ALL rights\nreserved, cc by": (11, 3, 1, 9, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1),
+        "Under CC BY-NC 4.0; ALL rights\nreserved, cc by":
+            (11, 3, 1, 9, "cc-by,reserved", "cc-by,cc-by-nc,reserved", 1),
         "GNU General Public License, version 3.": (6, 1, 1, 1, "gpl", "gpl,gpl-3.0", 1),
         "Released under the MIT License.": (5, 0, None, None, "", "mit", 1),
         "cc\xa0by acc by all rİghts reserved, license the under mit": (10, 0, None, None, "", "", 0),

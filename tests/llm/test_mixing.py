@@ -12,7 +12,7 @@ from tests.support import read_rows
 
 pytestmark = pytest.mark.side_by_side
 
-SOURCES = ["hot", "hot", "hot", "B", "a", "é", "😀", "￿", None]
+SOURCES = ["hot", "hot", "hot", "B", "a", "é", "😀", "\uffff", None]
 ROWS = [(n, prose(n, 5 + n % 17), SOURCES[n % 9]) for n in range(900)]
 
 
@@ -49,7 +49,8 @@ def test_report_meets_the_reshared_targets(spark, sample):
 
 
 def test_every_prefix_of_the_mix_is_in_proportion(spark):
-    weights = spark.createDataFrame([("hot", 2.0), ("a", 1.0), (None, 1.0), ("B", None), ("é", -1.0)], "source string, weight double")
+    weights = [("hot", 2.0), ("a", 1.0), (None, 1.0), ("B", None), ("é", -1.0)]
+    weights = spark.createDataFrame(weights, "source string, weight double")
     mix = mix_sources(documents(spark, ROWS), weights, Recipe(budget_share=0.6), numbered=True)
     served = Counter()
     for row in mix.orderBy("position").collect():

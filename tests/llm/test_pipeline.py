@@ -30,7 +30,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert docs.columns == columns
         docs = stash(stage(spark, docs, str(tmp_path)))
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
-    assert kept["quality_rules"] == Counter([*range(90), 102, 103, 104, None, 9006, 9006, 9006, 9007, -(2**63), 2**63 - 1])
+    odd_but_good = [None, 9006, 9006, 9006, 9007, -(2**63), 2**63 - 1]
+    assert kept["quality_rules"] == Counter([*range(90), 102, 103, 104, *odd_but_good])
     assert kept["quality_rules"] - kept["near_duplicates"] == Counter([102, 103, 9006, 2**63 - 1])
     assert kept["near_duplicates"] - kept["decontamination"] == Counter([104])
     assert set(kept["source_mix"]) <= set(kept["decontamination"]) and 2 in kept["source_mix"].values()

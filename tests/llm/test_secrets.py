@@ -22,7 +22,7 @@ def test_known_shapes_by_hand(spark, tmp_path):
         f'😀 TOKEN" : "{HEX}"': "assign:12:36,hex:12:36",
         "password=12345 passwd=123456": "assign:22:28",
         "secret=token: abcdefgh": "",
-        "ſecret=abcdefgh toKen=abcdefgh": "",
+        "ſecret=abcdefgh to\u212aen=abcdefgh": "",
         "ApiKey:a.b-c_d api_key\t=abcdefgh": "assign:7:14",
         "AKIA" + "A" * 15 + " AKIA" + "B" * 16: "access:20:40",
         f"{HEX[1:]} {HEX.upper()}": "",
@@ -45,7 +45,8 @@ def test_random_strings_are_found_by_their_many_tokens(spark):
 def test_digests_identifiers_and_words_are_not_random(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000", hashlib.sha1(b"x").hexdigest().upper(), "4111111111111111",
-        "sha512-Zm9vYmFyQmF6UXV4MTIzNDU2Nzg5MA==", "getElementsByTagNameNS", "XMLHttpRequestUpload", "MAX_RETRY_COUNT_V2",
+        "sha512-Zm9vYmFyQmF6UXV4MTIzNDU2Nzg5MA==",
+        "getElementsByTagNameNS", "XMLHttpRequestUpload", "MAX_RETRY_COUNT_V2",
         "org/apache/spark/sql/v2", "Donaudampfschifffahrt", "2024-03-01_backup_0007", "01ARZ3NDEKTSV4RRFFQ69G5FAV",
     ]
     assert scan_secrets(documents(spark, [(1, " ".join(harmless))]), VOCABULARY).first().secrets == []

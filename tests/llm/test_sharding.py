@@ -22,7 +22,9 @@ def loads_of(rows):
     return loads
 
 
-@pytest.mark.parametrize(("linked", "rounds", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.6))])
+@pytest.mark.parametrize(
+    ("linked", "rounds", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.6))]
+)
 def test_propagation_cuts_fewer_links_and_keeps_shards_even(spark, linked, rounds, cut_share):
     draw = random.Random(6)
     rows = [(n, prose(n, 10)) for n in range(1200)]
@@ -58,7 +60,8 @@ def test_odd_rows_and_reruns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "one")]])
 def test_one_shard(spark, rows):
     docs = documents(spark, rows)
-    assert [(row.shard, row.slot) for row in assign_shards(docs, shared_line_links(docs), 1).collect()] == [(0, 0)] * len(rows)
+    found = assign_shards(docs, shared_line_links(docs), 1).collect()
+    assert [(row.shard, row.slot) for row in found] == [(0, 0)] * len(rows)
 
 
 def test_report(spark, sample):

@@ -52,7 +52,8 @@ def test_the_merge_orders_all_suffixes_and_knows_their_common_prefixes(depth):
 @pytest.mark.parametrize(("length", "task_rows"), [(50, 100_000), (50, 3), (7, 100_000), (2, 5)])
 def test_matches_brute_force_with_and_without_hot_anchors(as_if_huge, length, task_rows):
     draw, passage = random.Random(5), prose("passage", 60)
-    rows = [(100 - n, prose(n, 9) + passage[draw.randrange(200):][:draw.randrange(160)] + prose(-n, 9)) for n in range(90)]
+    quotes = (passage[draw.randrange(200):][:draw.randrange(160)] for _ in range(90))
+    rows = [(100 - n, prose(n, 9) + quote + prose(-n, 9)) for n, quote in enumerate(quotes)]
     rows += [(200 + n, passage) for n in range(40)] + [(None, passage), (1, "q" * 49), (2, "q" * 49), (3, "la " * 17)]
     rows += [(4, "w" * 50), (5, "é" + "w" * 50 + "é"), (6, "k" * 25), (7, "k" * 25), (8, "k" * 50), *odd_rows()]
     expected = brute_force(rows, length)

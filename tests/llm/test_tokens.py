@@ -13,8 +13,8 @@ from tests.support import read_rows
 pytestmark = pytest.mark.side_by_side
 
 PIECES = [
-    " ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", " ", "　", "᠎", "▁", "the", "é", "中",
-    "😀", "'s", "'", "12", ".", "-", "<|endoftext|>", "<|", "<s>", "́", "A", "à", "\x00",
+    " ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "\u180e", "▁", "the", "é", "中",
+    "😀", "'s", "'", "12", ".", "-", "<|endoftext|>", "<|", "<s>", "\u0301", "A", "à", "\x00",
 ]
 
 

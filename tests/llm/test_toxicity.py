@@ -43,7 +43,8 @@ def test_without_positives_every_text_gets_the_prior(spark):
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = data_root / "sf0.1"
-    rows = toxicity_report(spark, folder).where("held_out").join(read_corpus(spark, folder, "labels"), "doc_id").collect()
+    labels = read_corpus(spark, folder, "labels")
+    rows = toxicity_report(spark, folder).where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught >= 0.9 * sum(row.toxic for row in rows) and caught >= 0.9 * sum(row.predicted for row in rows)
 
