@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import posixpath
 import re
@@ -65,23 +66,34 @@ class Folder:
         system, path = self._locate(name)
         return system.get_file_info(path).type != fs.FileType.NotFound
 
-    def as_file(self) -> tuple[Folder, str] | None:
-        """The parent folder and the name, if this path is really that of a file."""
+    def as_file(self) -> tuple[Folder, str, int] | None:
+        """The parent folder, the name and the size, if this path is really that of a file."""
         system, path = self._locate("")
         parent, _, name = self.uri.rpartition("/")
-        return (Folder(parent), name) if system.get_file_info(path).is_file else None
+        info = system.get_file_info(path)
+        return (Folder(parent), name, info.size) if info.is_file else None
 
-    def files(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """The files here by relative name. Unlike Spark's listing, it has the empty and the ``_`` ones."""
+    def entries(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
+        """The files and folders here by relative name. Unlike Spark's listing, it has the empty and the ``_`` ones."""
         system, root = self._locate("")
         found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-        return {info.path[len(root) + 1:]: info for info in found if info.is_file}
+        return {info.path[len(root) + 1:]: info for info in found}
 
     def read(self, name: str) -> bytes:
         system, path = self._locate(name)
         with system.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
+    def read_lines(self, name: str, start: int, stop: int) -> bytes:
+        """The lines of a file that start at a byte from ``start`` up to ``stop``, each to its end."""
+        system, path = self._locate(name)
+        with io.BufferedReader(system.open_input_file(path)) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline(stop - start + 1)
+            lines = stream.read(max(stop - stream.tell(), 0))
+            return lines if not lines or lines.endswith(b"\n") else lines + stream.readline()
+
     def publish(self, name: str, content: bytes) -> None:
         """Write a file under a draft name and then rename it, so that no reader sees half of it.
 

@@ -23,6 +23,7 @@ from padron.functions.text import given_name, surname
 from padron.operators.filters import holds
 from padron.operators.ordered import Blocks, at
 from padron.operators.runs import find_run_ends, mark_runs
+from padron.sources.tables import ROLL_CELLS
 
 # Answers as the rolls spell them.
 FEMALE, MALE = "Female", "Male"
@@ -104,13 +105,19 @@ def _relate(rolls: Rolls, *cells: str) -> DataFrame:
 
 
 def label_families(rolls: Rolls, *keep: str) -> DataFrame:
-    """Each line's ``family``. ``keep`` may name 'name', the numeric 'age' and the flag 'before_wife'."""
-    blocks = rolls.blocks
-    related = _relate(rolls, "name").select(*blocks.keys, *_RUN_COLUMNS, "surname", "near_label", *keep)
+    """Each line's ``family``. ``keep`` may name the flag 'before_wife' and columns; 'age' comes as a number."""
+    blocks, cells = rolls.blocks, [name for name in keep if name in rolls.lines.columns and name != "age"]
+    related = _relate(rolls, *cells).select(*blocks.keys, *_RUN_COLUMNS, "surname", "near_label", *keep)
     family = F.coalesce("near_label", F.when(F.col("in_run"), F.col("surname")), F.lit(UNLABELLED))
     return mark_runs(related, blocks).select(*blocks.by, "row_pos", "line_no", family.alias("family"), *keep)
 
 
+def label_lines(lines: DataFrame) -> DataFrame:
+    """The lines with all their cells as typed, their ``line_no`` and their ``family``."""
+    labelled = label_families(Rolls.of(lines.withColumn("cells", F.struct(*ROLL_CELLS))), "cells")
+    return labelled.select("source", "row_pos", "line_no", "cells.*", "family")
+
+
 def child_spans(rolls: Rolls) -> DataFrame:
     """Each mother with her ``family`` name, the children found after her, and the children she ``declared``."""
     related = _relate(rolls, "children").select(
@@ -132,13 +139,17 @@ def child_spans(rolls: Rolls) -> DataFrame:
     )
 
 
-def family_sizes(rolls: Rolls) -> DataFrame:
-    """People and mean age per source and label. Unrelated families with one surname merge."""
-    return label_families(rolls, "age").groupBy("source", "family").agg(
+def sizes_by_label(labelled: DataFrame) -> DataFrame:
+    """People and mean of the numeric ``age`` per source and label. Unrelated families with one surname merge."""
+    return labelled.groupBy("source", "family").agg(
         F.count("*").alias("people"), F.count("age").alias("ages_counted"), F.avg("age").alias("mean_age")
     )
 
 
+def family_sizes(rolls: Rolls) -> DataFrame:
+    return sizes_by_label(label_families(rolls, "age"))
+
+
 def fertility(rolls: Rolls, last_band: int = 50) -> DataFrame:
     """Children declared against children found, by source and the mother's five-year age band."""
     believable = F.col("age").between(*MOTHER_AGES) & F.col("declared").between(*DECLARED_CHILDREN)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.folders import Folder, Location
+from padron.folders import Location
 from padron.inbox.layouts import report_rejected
 from padron.rolls import families, households, kinship, names, repeats
 from padron.session import output_folder
 from padron.sources.files import read_inbox
-from padron.sources.rolls import ENDING, FOLDER, read_roll, rejected_rolls, scan_rolls
+from padron.sources.rolls import FOLDER, scan_rolls
 from padron.sources.tables import read_table
 
 
@@ -24,14 +24,11 @@ def _rolls(spark: SparkSession, data_dir: Location) -> families.Rolls:
 def roll_csv_scan(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Read CSV rolls, loose or in the table ``roll_files``, without losing the order of their lines.
 
-    Rejected files are listed in ``output_dir``. ``data_dir`` may also be one very large CSV file, which
-    is then read in parallel splits.
+    ``data_dir`` may also be one CSV file, of any size. Rejected files are listed in ``output_dir``.
     """
-    if Folder.at(spark, data_dir).uri.endswith(ENDING):
-        return read_roll(spark, data_dir)
-    files = read_inbox(spark, data_dir, "roll_files", FOLDER)
-    report_rejected(rejected_rolls(files), output_folder(spark, output_dir, "roll_csv_scan"))
-    return scan_rolls(files)
+    scanned = scan_rolls(read_inbox(spark, data_dir, "roll_files", FOLDER, in_pieces=True))
+    report_rejected(scanned.files.dropna(), output_folder(spark, output_dir, "roll_csv_scan"))
+    return scanned.lines
 
 
 def roll_name_split(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -1,22 +1,26 @@
-"""An inbox of raw files as a table with one row per file: ``path``, ``modified_at`` and ``content``."""
+"""An inbox of raw files as a table with one row per file: ``path``, ``modified_at`` and ``content``.
+
+Executors list and read loose files themselves. Spark's binary source would silently skip empty files, names
+that start with '_' or '.' and, if the JVM's locale is not UTF-8, names with accents.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from urllib.parse import unquote, urlsplit
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from padron.folders import Folder, Location
-from padron.functions.numbers import quotient_up, total
+from padron.functions.numbers import quotient, total
 from padron.operators.tables import single_group
-from padron.session import ship_package, task_rows
-from padron.sources.tables import literal_path, read_table
+from padron.session import settle_measured, ship_package, task_count, task_rows
+from padron.sources.tables import read_table
 
 # Whole-cell values that mean "missing" in spreadsheet and CSV files.
 MISSING_MARKS = frozenset({
@@ -26,6 +30,9 @@ MISSING_MARKS = frozenset({
 
 _STORED_BYTES_PER_ROW = 32
 
+# A subfolder has no size.
+_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
+
 
 def directly_in(folder: str | None, ending: str) -> Column:
     """Whether ``path`` is one folder (that one, if named), a slash and a name with exactly that ending."""
@@ -40,68 +47,81 @@ def source_name(ending: str) -> Column:
 
 
 def task_bytes(spark: SparkSession) -> int:
-    """The stored size above which a file is worked on by several tasks."""
+    """About the stored size of the rows that one task handles."""
     return task_rows(spark) * _STORED_BYTES_PER_ROW
 
 
-def oversize_shares(files: DataFrame) -> int:
-    """How many tasks it takes to share out the files above :func:`task_bytes`. Reading costs little beside decoding."""
-    shares = quotient_up(F.octet_length("content").cast("long"), task_bytes(files.sparkSession))
-    return files.agg(total(F.when(shares > 1, shares))).first()[0]
+def _open_folders(batches: Iterator[pa.RecordBatch], root: Folder, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """The listing with each folder replaced by what it holds."""
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid()).cast(_LISTING)
+        for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+            entries = (root / path if path else root).entries(recursive)
+            yield pa.record_batch([
+                [f"{path}/{name}" if path else name for name in entries],
+                [info.mtime for info in entries.values()],
+                [info.size if info.is_file else None for info in entries.values()],
+            ], schema=_LISTING)
 
 
-def _with_content(listing: DataFrame, folder: Folder) -> DataFrame:
-    """Add the bytes of the file that each row names, read on the executors."""
+def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> DataFrame:
+    """The ``path`` within the folder, ``modified_at`` and ``size`` of its files. Subfolders are listed side by side."""
+    if not folder.has():
+        raise FileNotFoundError(f"There is no folder {folder.uri}")
+    ship_package(spark)
+    schema = from_arrow_schema(_LISTING)
+    top = single_group(spark).withColumn("path", F.lit("")).to(schema)
+    listing = top.mapInArrow(partial(_open_folders, root=folder, recursive=False), schema)
+    if recursive:
+        listing = listing.repartition(task_count(spark, 0), "path")
+        listing = listing.mapInArrow(partial(_open_folders, root=folder, recursive=True), schema)
+    return listing.where("size IS NOT NULL")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                yield batch.slice(index, 1).append_column("content", pa.array([folder.read(path)], pa.binary()))
 
-    ship_package(listing.sparkSession)
-    return listing.mapInArrow(fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
+def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False) -> DataFrame:
+    """Add each listed file's ``content``, read by as many tasks as the sizes call for.
 
+    ``in_pieces`` gives a large file as several rows, each with a ``piece`` of whole lines.
+    """
+    spark, piece_bytes = listing.sparkSession, task_bytes(listing.sparkSession)
 
-def read_files(spark: SparkSession, location: Location, names: str = "*") -> DataFrame:
-    """Every file below a folder whose name matches the wildcards in ``names``, with ``path`` relative to it.
+    def read(path: str, piece: int | None = None) -> bytes:
+        if piece is None:
+            return folder.read(path)
+        return folder.read_lines(path, piece * piece_bytes, (piece + 1) * piece_bytes)
 
-    Spark's binary source silently skips empty files, names that start with '_' or '.', and, if the JVM's
-    locale is not UTF-8, names with accents. An inbox has to account for those too, so they are read separately.
-    """
-    folder = Folder.at(spark, location)
-    if not folder.has():
-        raise FileNotFoundError(f"There is no folder {folder.uri}")
-    scan = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
-    relative = F.regexp_replace("path", rf"\A[^:]+:(?://[^/]*)?\Q{folder.path}/\E", "").alias("path")
-    scanned = scan.where("length > 0").select(relative, F.col("modificationTime").alias("modified_at"), "content")
-    seen = {unquote(urlsplit(uri).path) for uri in scan.inputFiles()}
-    skipped = {
-        path: info.mtime
-        for path, info in folder.files(recursive=True).items()
-        if fnmatchcase(info.base_name, names) and (info.size == 0 or f"{folder.path}/{path}" not in seen)
-    }
-    if not skipped:
-        return scanned
-    listing = pa.table({"path": list(skipped), "modified_at": pa.array(skipped.values(), pa.timestamp("us", "UTC"))})
-    return scanned.unionByName(_with_content(spark.createDataFrame(listing), folder))
-
-
-def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None) -> DataFrame:
+    def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, row in enumerate(batch.select(keys).to_pylist()):
+                yield batch.slice(index, 1).append_column("content", pa.array([read(**row)], pa.binary()))
+
+    keys = ["path", "piece"] if in_pieces else ["path"]
+    listing, found = settle_measured(listing, bytes=total("size"))
+    if in_pieces:
+        listing = listing.withColumn("piece", F.explode(F.sequence(F.lit(0), quotient(F.col("size"), piece_bytes))))
+    ship_package(spark)
+    spread = listing.repartition(task_count(spark, found["bytes"] // piece_bytes), *keys)
+    return spread.mapInArrow(with_content, StructType([*listing.schema, StructField("content", BinaryType())]))
+
+
+def read_inbox(
+    spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None, in_pieces: bool = False
+) -> DataFrame:
     """The files of an inbox, or only those of one subfolder, with paths such as 'farms/Norte.xlsx'.
 
     ``input_dir`` holds either the files packed into the Parquet table ``table``, or the loose files in
     their subfolders, or just the files of ``subfolder`` themselves. It may also be a single file. Without
-    a ``subfolder``, loose files that lie in none are put in '.'.
+    a ``subfolder``, loose files that lie in none are put in '.'. Only loose files can come ``in_pieces``.
     """
     root = Folder.at(spark, input_dir)
     if lone := root.as_file():
-        parent, name = lone
-        listing = single_group(spark).withColumns({"path": F.lit(name), "modified_at": F.lit(None).cast("timestamp")})
-        files = _with_content(listing, parent)
+        folder, name, size = lone
+        listing = single_group(spark).withColumns({"path": F.lit(name), "size": F.lit(size)})
     elif root.has(f"{table}.parquet"):
         files = read_table(spark, root, table)
         return files if subfolder is None else files.where(F.col("path").startswith(f"{subfolder}/"))
     else:
-        files = read_files(spark, root / subfolder if subfolder and root.has(subfolder) else root)
+        folder = root / subfolder if subfolder and root.has(subfolder) else root
+        listing = list_files(spark, folder)
     place = F.lit(subfolder) if subfolder else F.when(~F.col("path").contains("/"), ".")
-    return files.withColumn("path", F.concat_ws("/", place, "path"))
+    return fetch(listing, folder, in_pieces).withColumn("path", F.concat_ws("/", place, "path"))

@@ -1,18 +1,23 @@
-"""Census rolls in CSV files, read without losing the order of their lines."""
+"""Census rolls in CSV files, read without losing the order of their lines.
+
+A file comes whole or in pieces of whole lines. A piece after the first starts either with a record or inside
+a quoted field, so it is read both ways. One row of facts per piece then settles which reading holds, and the
+few records that span pieces are joined up. The rules are the same wherever, and whether, a file is cut.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.folders import Folder, Location
 from padron.functions.numbers import quotient
+from padron.operators.filters import holds, pin
 from padron.operators.headings import missing_headings, place_of
 from padron.operators.joins import attach
-from padron.operators.ordered import accumulate
-from padron.session import share_out, stash
-from padron.sources.files import MISSING_MARKS, directly_in, oversize_shares, source_name
-from padron.sources.tables import literal_path
+from padron.session import settle, settle_measured, share_out, task_rows
+from padron.sources.files import MISSING_MARKS, directly_in, source_name
 
 FOLDER = "rolls"
 ENDING = ".csv"
@@ -27,13 +32,14 @@ ROLL_HEADINGS = {
 }
 
 _RECORDS_TOGETHER = 10_000
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 # A field is quoted, with any stray text after the closing quote, or does not start with a quote.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_WELL_FORMED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELD_OR_UNCLOSED = rf'(?>{_FIELD}|"(?s:.*+))'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD_OR_UNCLOSED}(?:,{_FIELD_OR_UNCLOSED})*+)"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 
@@ -50,69 +56,108 @@ def _or_missing(name: str) -> Column:
     return F.when(~F.col(name).isin("", *sorted(MISSING_MARKS)), F.col(name))
 
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Add each file's ``text``, its ``header``, and the ``reason`` why it cannot be loaded, if any."""
-    header = F.col("header")
-    missing = missing_headings(header, list(ROLL_HEADINGS.values()))
-    decoded = F.try_validate_utf8(F.col("content").cast("string"))
-    return (
-        files.withColumn("text", F.regexp_replace(decoded, _BYTE_ORDER_MARK, ""))
-        .withColumn("header", F.transform(_fields(F.regexp_extract("text", _NEXT_RECORD, 1)), _unquote))
-        .withColumn(
-            "reason",
-            F.when(F.col("text").isNull(), "not valid UTF-8")
-            .when(~F.col("text").rlike(_WELL_FORMED), "a quote is never closed")
-            .when(F.size(missing) > 0, F.concat(F.lit("missing headings: "), F.array_join(missing, ", "))),
-        )
+def _readings(files: DataFrame) -> DataFrame:
+    """Each piece's ``records`` if it starts ``inside`` a quoted field or not, and whether the last is ``unclosed``."""
+    pieces = files if "piece" in files.columns else share_out(files).withColumn("piece", F.lit(0))
+    first, decoded = F.col("piece") == 0, F.try_validate_utf8(F.col("content").cast("string"))
+    text = (
+        F.when(first, F.regexp_replace(decoded, _BYTE_ORDER_MARK, ""))
+        .when(F.col("inside"), F.concat(F.lit('"'), decoded))
+        .otherwise(decoded)
     )
+    both_ways = pieces.withColumn("inside", F.explode(F.when(first, F.lit([False])).otherwise(F.lit([False, True]))))
+    records = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    split = both_ways.select("path", "piece", "inside", records.alias("records"))
+    unclosed = holds(~F.try_element_at("records", F.lit(-1)).rlike(_WHOLE_RECORD))
+    return split.withColumns({"decoded": F.col("records").isNotNull(), "unclosed": unclosed})
 
 
-def rejected_rolls(files: DataFrame) -> DataFrame:
-    """The CSV files of the rolls folder that cannot be loaded, with the reason."""
-    rolls = files.where(directly_in(FOLDER, ENDING))
-    return _inspect(rolls).select("path", F.explode(F.array_compact(F.array("reason"))).alias("reason"))
-
+def _true_readings(readings: DataFrame) -> DataFrame:
+    """The facts of the reading that holds for each piece, with the ``first_no`` among its file's records.
 
-def scan_rolls(files: DataFrame) -> DataFrame:
-    """The lines of every loadable CSV file of the rolls folder. Each file may order its columns its own way."""
-    wanted = files.where(directly_in(FOLDER, ENDING))
-    rolls = _inspect(share_out(wanted))
-    split = rolls.select(
-        source_name(ENDING).alias("source"),
-        *(place_of(F.col("header"), heading).alias(name) for name, heading in ROLL_HEADINGS.items()),
-        "text",
-        "reason",
+    A piece either ends the same way under both readings, or passes on the way that it started, or flips it.
+    """
+    facts = settle(readings.withColumn("records", F.array_size("records")))
+    piece, order = Window.partitionBy("path", "piece"), Window.partitionBy("path").orderBy("piece")
+    afresh = F.min("unclosed").over(piece) == F.max("unclosed").over(piece)
+    outside = facts.withColumn("afresh", afresh).where("NOT inside")
+    stretches = outside.withColumn("stretch", F.count_if("afresh").over(order))
+    flips = F.count_if("unclosed").over(Window.partitionBy("path", "stretch").orderBy("piece"))
+    starts = stretches.withColumn("ends_inside", flips % 2 == 1).select(
+        "path", "piece", F.lag("ends_inside", default=False).over(order).alias("inside")
     )
-    records = F.when(F.col("reason").isNull(), F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1))
-    lines = split.select("source", *ROLL_HEADINGS, F.posexplode(records).alias("record_no", "record"))
-    if oversize_shares(wanted):
-        # Splitting a file into records is quick. Splitting those into fields is not, so that is shared out.
-        lines = lines.repartition("source", quotient(F.col("record_no"), _RECORDS_TOGETHER))
-    return (
-        lines.where("record_no > 0")
-        .withColumns({"row_pos": F.col("record_no").cast("long") - 1, "fields": _fields(F.col("record"))})
-        .withColumns({name: _unquote(F.get("fields", F.col(name))) for name in ROLL_HEADINGS})
-        .select("source", "row_pos", *(_or_missing(name).alias(name) for name in ROLL_HEADINGS))
+    begun = F.sum(F.col("records") - F.col("inside").cast("int")).over(order)
+    return settle(facts.join(starts, starts.columns).withColumn("first_no", begun - F.col("records")))
+
+
+def _join_pieces(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts of each file, and its whole records in batches."""
+    facts, key = _true_readings(readings), ["path", "piece", "inside"]
+    pieces = attach(readings, facts.select(*key, "first_no"), key, spread_by=["piece"]).where("decoded")
+    count, carried, unfinished = F.size("records"), F.col("inside").cast("int"), F.col("unclosed").cast("int")
+    whole = pieces.select(
+        "path",
+        (F.col("first_no") + carried).alias("first_no"),
+        F.slice("records", carried + 1, F.greatest(count - carried - unfinished, F.lit(0))).alias("records"),
+    )
+    ends = F.array(F.when(F.col("inside"), 0), F.when(F.col("unclosed"), count - 1))
+    added_quote = F.when(F.col("place") == 0, carried).otherwise(0)
+    parts = F.collect_list(F.struct("piece", F.substr(F.get("records", "place"), added_quote + 1).alias("text")))
+    spanning = (
+        pieces.withColumn("place", F.explode(F.array_distinct(F.array_compact(ends))))
+        .groupBy("path", (F.col("first_no") + F.col("place")).alias("first_no"))
+        .agg(F.array(F.concat_ws("", F.sort_array(parts)["text"])).alias("records"))
+    )
+    batches = whole.unionByName(settle(spanning))
+    headers = batches.where("first_no = 0 AND size(records) > 0").select("path", F.get("records", 0).alias("header"))
+    unclosed = F.max_by("unclosed", "piece").alias("unclosed")
+    files = facts.groupBy("path").agg(F.every("decoded").alias("decoded"), unclosed)
+    files = settle(files.join(headers, "path", "left"))
+    return files, attach(batches, files, ["path"], spread_by=["first_no"])
+
+
+def _judge(files: DataFrame) -> DataFrame:
+    """Split the ``header`` into its headings, and add the ``reason`` why the file cannot be loaded, if any."""
+    missing = missing_headings(F.col("header"), list(ROLL_HEADINGS.values()))
+    return files.withColumn("header", F.transform(_fields(F.coalesce("header", F.lit(""))), _unquote)).withColumn(
+        "reason",
+        F.when(~F.col("decoded"), "not valid UTF-8")
+        .when(F.col("unclosed"), "a quote is never closed")
+        .when(F.size(missing) > 0, F.concat(F.lit("missing headings: "), F.array_join(missing, ", "))),
     )
 
 
-def read_roll(spark: SparkSession, path: Location) -> DataFrame:
-    """The lines of one CSV roll that is too large for a task, read in parallel splits.
+@dataclass(frozen=True, eq=False)
+class ScannedRolls:
+    """The ``path`` of every file with the ``reason`` for rejecting it, if any, and the ``lines`` of the others."""
 
-    A split can start only where a record does, so no quoted field of the file may hold a line break.
-    """
-    file = Folder.at(spark, path)
-    records = spark.read.csv(literal_path(file), header=True, escape='"')
-    # Ids rise by one from line to line within a split. They are stored, so that a retry cannot change them.
-    lines = stash(records.select(
-        *(_or_missing(heading).alias(name) for name, heading in ROLL_HEADINGS.items()),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-    ))
-    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-    placed = attach(lines, accumulate(splits, ["lines"], (), ["split"], ()), ["split"], spread_by=["id"])
-    return placed.withColumn("path", F.lit(file.uri)).select(
+    files: DataFrame
+    lines: DataFrame
+
+
+def scan_rolls(files: DataFrame) -> ScannedRolls:
+    """Read the CSV files of the rolls folder, once. Each file may order its columns its own way."""
+    readings, size = settle_measured(
+        _readings(files.where(directly_in(FOLDER, ENDING))), cuts=F.max("piece"), records=F.max(F.array_size("records"))
+    )
+    if size["cuts"]:
+        facts, batches = _join_pieces(readings)
+    else:
+        facts = batches = readings.withColumns({"first_no": F.lit(0), "header": F.get("records", 0)})
+    placed = pin(_judge(batches), "reason").where("reason IS NULL").select(
         source_name(ENDING).alias("source"),
-        (F.col("lines_before") + F.col("id") - F.col("first_id")).alias("row_pos"),
-        *ROLL_HEADINGS,
+        *(place_of(F.col("header"), heading).alias(name) for name, heading in ROLL_HEADINGS.items()),
+        "first_no",
+        "records",
+    )
+    records = placed.select(*placed.columns[:-1], F.posexplode("records").alias("offset", "record"))
+    records = records.withColumn("row_pos", F.col("first_no").cast("long") + F.col("offset") - 1).where("row_pos >= 0")
+    if not size["cuts"] and (size["records"] or 0) > task_rows(files.sparkSession):
+        # Splitting a whole file into records was quick. Splitting those into fields is not, so that is shared out.
+        records = records.repartition("source", quotient(F.col("row_pos"), _RECORDS_TOGETHER))
+    lines = (
+        records.withColumn("fields", _fields(F.col("record")))
+        .withColumns({name: _unquote(F.get("fields", F.col(name))) for name in ROLL_HEADINGS})
+        .select("source", "row_pos", *(_or_missing(name).alias(name) for name in ROLL_HEADINGS))
     )
+    return ScannedRolls(_judge(facts).select("path", "reason"), lines)

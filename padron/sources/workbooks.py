@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Collection, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from padron.folders import Folder
-from padron.functions.numbers import quotient_up, total
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
-from padron.operators.joins import attach
-from padron.operators.tables import stack_tables
-from padron.session import settle, share_out, ship_package, stash, task_count
-from padron.sources.files import MISSING_MARKS, directly_in, oversize_shares, source_name, task_bytes
+from padron.session import share_out, ship_package
+from padron.sources.files import MISSING_MARKS, directly_in, fetch, source_name
 from padron.sources.xlsx import SheetCells, Workbook
 
 ENDING = ".xlsx"
@@ -32,105 +30,68 @@ _PAGE = pa.schema([
     ("first_pos", pa.int64()),
     ("rows", pa.list_(pa.list_(pa.string()))),
 ])
+_NO_ROWS = pa.array([], pa.list_(pa.string()))
 _PAGE_CELLS = 8_192
 _PAGES_PER_BATCH = 16
 
 
-def _sheet_pages(path: str, number: int, name: str, cells: SheetCells, with_rows: bool = True) -> Iterator[dict]:
-    n_rows = max(cells.lines.stop - 1, 0)
-    about = {"path": path, "sheet_no": number, "sheet": name, "header": cells.row(0), "n_rows": n_rows}
-    wanted, step = cells.lines if with_rows else (), _PAGE_CELLS // (cells.width + 1) + 1
-    for start in range(0, max(len(wanted), 1), step):
-        rows = [cells.row(line, MISSING_MARKS) for line in wanted[start:start + step]]
-        yield {**about, "first_pos": cells.lines.start - 1 + start, "rows": rows}
+def _sheet_pages(cells: SheetCells, with_rows: bool, missing: pa.Array) -> Iterator[tuple[dict, pa.Array]]:
+    """The facts and the rows of each page."""
+    n_rows = max(cells.height - 1, 0)
+    about = {"header": cells.grid(0, 1).to_pylist(), "n_rows": n_rows}
+    wanted, step = n_rows if with_rows else 0, _PAGE_CELLS // (cells.width + 1) + 1
+    for start in range(0, max(wanted, 1), step):
+        count = min(step, wanted - start)
+        values = cells.grid(start + 1, start + 1 + count)
+        values = pc.if_else(pc.is_in(values, missing), None, values)
+        yield {**about, "first_pos": start}, pa.ListArray.from_arrays(np.arange(count + 1) * cells.width, values)
 
 
 def _file_pages(
-    path: str, content: bytes, shares: int = 1, share: int = 0, *, sheet: str | None, first: int, with_rows: bool
-) -> Iterator[dict]:
+    path: str, content: bytes, names: Collection[str], first: int, with_rows: bool, missing: pa.Array
+) -> Iterator[tuple[dict, pa.Array]]:
     try:
         book = Workbook(content)
-        chosen = [
-            (number, name, book.read(name, share / shares, (share + 1) / shares))
-            for number, name in enumerate(book.sheets)
-            if (number < first if sheet is None else name == sheet)
-        ]
+        tabs = enumerate(book.sheets)
+        wanted = [(number, name) for number, name in tabs if (name in names if names else number < first)]
+        chosen = [(number, name, book.read(name)) for number, name in wanted]
     except MemoryError:
         raise
     except Exception as error:
         # Damage can surface from the archive, the decompressor or the XML, each with exceptions of its own.
-        yield {"path": path, "error": f"{type(error).__name__}: {error}", "first_pos": 0}
+        yield {"path": path, "error": f"{type(error).__name__}: {error}", "first_pos": 0}, _NO_ROWS
         return
     for number, name, cells in chosen:
-        yield from _sheet_pages(path, number, name, cells, with_rows)
+        for about, rows in _sheet_pages(cells, with_rows, missing):
+            yield {"path": path, "sheet_no": number, "sheet": name, **about}, rows
 
 
-def _decode(files: DataFrame, pages_of: Callable[..., Iterator[dict]]) -> DataFrame:
-    """The pages that ``pages_of`` makes of the values in each row."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
-        pages = (page for row in rows for page in pages_of(*(value.as_py() for value in row)))
-        while pending := list(islice(pages, _PAGES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(pending, _PAGE)
-
-    ship_package(files.sparkSession)
-    return files.mapInArrow(decode, from_arrow_schema(_PAGE))
-
-
-def _in_shares(files: DataFrame, size: Column, tasks: int) -> DataFrame:
-    """Each file once for every ``share`` of the ``shares`` that its size calls for. The first column names the file."""
-    spark = files.sparkSession
-    return (
-        files.withColumn("shares", quotient_up(size.cast("long"), task_bytes(spark)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(task_count(spark, tasks), files.columns[0], "share")
-    )
-
-
-def _reconcile(pages: DataFrame) -> DataFrame:
-    """Make pages that were decoded in shares agree on their sheet's header and extent, and on their file's error."""
-
-    def padded(cells: Column) -> Column:
-        return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size(cells)))
-
-    has_rows = F.size("rows") > 0
-    extents = settle(
-        pages.groupBy("path", "sheet_no", "sheet")
-        .agg(
-            F.max(F.max("error")).over(Window.partitionBy("path")).alias("error"),
-            F.max(F.size("header")).alias("width"),
-            F.max_by("header", F.size(F.array_compact("header"))).alias("header"),
-            F.max("n_rows").alias("n_rows"),
-            F.count_if(has_rows).alias("filled"),
-        )
-        .withColumn("header", padded(F.col("header")))
-    )
-    readable = extents.where("error IS NULL")
-    filled = pages.where(has_rows).select("path", "sheet_no", "first_pos", "rows")
-    return stack_tables(
-        attach(filled, readable, ["path", "sheet_no"], spread_by=["first_pos"]),
-        readable.where("filled = 0"),
-        extents.where("sheet_no IS NULL"),
-    ).fillna(0, ["first_pos"]).withColumn("rows", F.transform("rows", padded)).select(*pages.columns)
-
-
-def decode_sheets(files: DataFrame, sheet: str | None = None, first: int = 1, with_rows: bool = True) -> DataFrame:
-    """Decode the ``first`` sheets of each file, or the one named ``sheet``, into pages of rows.
+def decode_sheets(
+    files: DataFrame,
+    names: Collection[str] = (),
+    first: int = 1,
+    with_rows: bool = True,
+    missing: Collection[str] = MISSING_MARKS,
+) -> DataFrame:
+    """Decode the sheets with these ``names`` of each file, or else its ``first`` ones, into pages of rows.
 
     A page has the sheet's ``header`` and ``n_rows``, and some of its ``rows`` from ``first_pos`` on, so
     headings cross into the JVM and are matched once per page. Every sheet has a page at ``first_pos`` 0.
     A file that cannot be read has only that page, with an ``error``, and does not stop the others.
-    Several tasks share a large file.
+    Each file is parsed once, by one task; the format's limit on rows bounds that work.
     """
-    files = files.select("path", "content")
-    pages_of = partial(_file_pages, sheet=sheet, first=first, with_rows=with_rows)
-    if not (tasks := oversize_shares(files)):
-        return _decode(share_out(files), pages_of)
-    size = F.octet_length("content")
-    large = size > task_bytes(files.sparkSession)
-    shared = stash(_decode(_in_shares(files.where(large), size, tasks), pages_of))
-    return _decode(share_out(files.where(~large)), pages_of).unionByName(_reconcile(shared))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = pa.array(list(missing), pa.string())
+        each = ((path.as_py(), content.as_py()) for batch in batches for path, content in zip(*batch.columns))
+        pages = (page for file in each for page in _file_pages(*file, names, first, with_rows, marks))
+        while pending := list(islice(pages, _PAGES_PER_BATCH)):
+            facts, rows = zip(*pending)
+            nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), pa.concat_arrays(rows))
+            yield pa.RecordBatch.from_pylist(facts, _PAGE).set_column(len(_PAGE) - 1, "rows", nested)
+
+    ship_package(files.sparkSession)
+    return share_out(files.select("path", "content")).mapInArrow(decode, from_arrow_schema(_PAGE))
 
 
 def intact(pages: DataFrame) -> DataFrame:
@@ -142,16 +103,10 @@ def intact(pages: DataFrame) -> DataFrame:
 def read_written(manifest: DataFrame, folder: Folder, key: str) -> DataFrame:
     """The ``row_pos`` and ``cells`` in the single-sheet workbooks that a manifest lists, each under its ``key``.
 
-    Several tasks share a large file. These files were just written, so damage is an error.
+    These files were just written, so damage is an error.
     """
-
-    def share_pages(file: str, label: str, _: int, shares: int, share: int) -> Iterator[dict]:
-        book = Workbook(folder.read(file))
-        (name,) = book.sheets
-        return _sheet_pages(label, 0, name, book.read(name, share / shares, (share + 1) / shares))
-
-    tasks = manifest.agg(total("bytes")).first()[0] // task_bytes(manifest.sparkSession)
-    pages = _decode(_in_shares(manifest.select("file", key, "bytes"), F.col("bytes"), tasks), share_pages)
+    files = fetch(manifest.select(F.col("file").alias("path"), F.col("bytes").alias("size"), key), folder)
+    pages = intact(decode_sheets(files.withColumn("path", F.col(key))))
     return page_rows(pages.withColumnRenamed("path", key), key)
 
 
@@ -168,7 +123,7 @@ def page_rows(pages: DataFrame, *columns: str) -> DataFrame:
 
 def read_sheet(files: DataFrame, sheet: str | None = None) -> DataFrame:
     """The raw rows of every workbook's first sheet, or of the one with that name."""
-    pages = decode_sheets(workbook_files(files), sheet)
+    pages = decode_sheets(workbook_files(files), () if sheet is None else [sheet])
     return page_rows(pages, "path", "header").select("path", "row_pos", "header", "cells")
 
 

@@ -6,6 +6,7 @@ import io
 import posixpath
 import re
 import zipfile
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -13,11 +14,14 @@ from itertools import repeat
 from typing import BinaryIO
 from xml.etree import ElementTree
 
+import numpy as np
+import pyarrow as pa
+
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 _CHUNK_BYTES = 16_384
-_END_OF_ROWS = re.compile(rb"</(?:\w+:)?sheetData|sheetData\s*/>")
+_VALUES_PER_CHUNK = 65_536
 _UP_TO_LAST_ITEM = re.compile(rb".*</(?:\w+:)?(?:row|si)>", re.DOTALL)
 
 # How the format spells a character that XML cannot hold. Halves of surrogate pairs are no characters.
@@ -26,18 +30,19 @@ _ESCAPE = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 @dataclass(frozen=True)
 class SheetCells:
-    """The stored values of a sheet by row and column, both from 0. ``lines`` are the rows below the header."""
+    """The stored values of a sheet, with their ``places`` in reading order, from 0."""
 
-    values: dict[int, dict[int, str | None]]
-    lines: range
+    values: pa.Array
+    places: np.ndarray
+    height: int
     width: int
 
-    def row(self, number: int, missing: frozenset[str] = frozenset()) -> list[str | None]:
-        cells = [None] * self.width
-        for column, value in self.values.get(number, {}).items():
-            if value not in missing:
-                cells[column] = value
-        return cells
+    def grid(self, start: int, stop: int) -> pa.Array:
+        """Every cell of the rows from ``start`` up to ``stop``, row after row."""
+        low, high = np.searchsorted(self.places, [start * self.width, stop * self.width])
+        found = np.full((stop - start) * self.width, -1)
+        found[self.places[low:high] - start * self.width] = np.arange(low, high)
+        return self.values.take(pa.array(found, mask=found < 0)).cast(pa.string())
 
 
 @cache
@@ -96,36 +101,24 @@ class Workbook:
             for link in links
         }
 
-    def _stream(
-        self, part: str, parent_path: str, start: float = 0
-    ) -> Iterator[tuple[ElementTree.Element, str, float]]:
-        """Each child of one element of a part, with its namespace and about how far into the part it lies.
-
-        The part's whole tree is never held. Most children that lie before ``start`` are not even parsed.
-        """
+    def _stream(self, part: str, parent_path: str) -> Iterator[tuple[ElementTree.Element, str]]:
+        """Each child of one element of a part, with its namespace. The part's whole tree is never held."""
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
-        size, offset = self._archive.getinfo(part).file_size, 0
         with self._archive.open(part) as stream:
             for chunk in _whole_items(stream):
-                place, offset = offset / size, offset + len(chunk)
-                if start and b"sheetData" in chunk and _END_OF_ROWS.search(chunk):
-                    # The rows end here, and the markup after them cannot be skipped piecemeal.
-                    start = 0
-                if 0 < place < start:
-                    continue
                 parser.feed(chunk)
                 if (parent := document.find(parent_path)) is not None:
                     children = parent[:]
                     del parent[:]
-                    yield from zip(children, repeat(parent.tag[:parent.tag.find("}") + 1]), repeat(place))
+                    yield from zip(children, repeat(parent.tag[:parent.tag.find("}") + 1]))
         parser.close()
 
     @cached_property
     def _shared_strings(self) -> list[str]:
         parts = [part for kind, part in self._parts.values() if kind == "sharedStrings"]
-        return [_rich_text(item, space) for part in parts for item, space, _ in self._stream(part, "{*}sst")]
+        return [_rich_text(item, space) for part in parts for item, space in self._stream(part, "{*}sst")]
 
     def _stored_cells(self, row: ElementTree.Element, space: str) -> dict[int, str | None]:
         """The cells of a row that store something. An error counts as stored, but has no value."""
@@ -146,32 +139,23 @@ class Workbook:
                 cells[column] = value
         return cells
 
-    def _numbered_rows(self, sheet: str, start: float) -> Iterator[tuple[int, ElementTree.Element, str, float]]:
-        """The sheet's rows from about ``start`` on, each with its number from 0."""
-        number, lost_count = -1, False
-        for row, space, place in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData", start):
+    def read(self, sheet: str) -> SheetCells:
+        """Parse the sheet in one pass. Its extent is known only at the end, so the values wait in compact arrays."""
+        rows, columns, chunks, values, number = array("i"), array("i"), [], [], -1
+        for row, space in self._stream(self.sheets[sheet], "{*}worksheet/{*}sheetData"):
             stated = row.get("r")
-            if stated is None and lost_count and place >= start:
-                # A row may leave its number to be counted, and then nothing before it can be skipped.
-                yield from self._numbered_rows(sheet, 0)
-                return
-            number, lost_count = number + 1 if stated is None else int(stated) - 1, place < start
-            yield number, row, space, place
-
-    def read(self, sheet: str, start: float = 0, stop: float = 1) -> SheetCells:
-        """The sheet, or the share of it between two fractions of its stored size.
-
-        Like a split of a text file, a share runs from its first filled row up to that of the next share.
-        """
-        values, end = {}, None
-        for number, row, space, place in self._numbered_rows(sheet, start):
-            if place >= start and (cells := self._stored_cells(row, space)):
-                if place >= stop:
-                    end = number
-                    break
-                values.setdefault(number, {}).update(cells)
-        end = max(values, default=-1) + 1 if end is None else end
-        width = max(map(max, values.values()), default=-1) + 1
-        if end > MAX_ROWS or width > MAX_COLUMNS:
+            number = number + 1 if stated is None else int(stated) - 1
+            cells = self._stored_cells(row, space)
+            rows.extend(repeat(number, len(cells)))
+            columns.extend(cells)
+            values.extend(cells.values())
+            if len(values) >= _VALUES_PER_CHUNK:
+                chunks.append(pa.array(values, pa.large_string()))
+                values.clear()
+        rows, columns = np.array(rows, np.int64), np.array(columns, np.int64)
+        height, width = int(rows.max(initial=-1)) + 1, int(columns.max(initial=-1)) + 1
+        if height > MAX_ROWS or width > MAX_COLUMNS or min(rows.min(initial=0), columns.min(initial=0)) < 0:
             raise ValueError(f"sheet {sheet!r} has cells outside the range of a sheet")
-        return SheetCells(values, range(min(values, default=end) if start else 1, end), width)
+        order = np.argsort(places := rows * width + columns, kind="stable")
+        stored = pa.concat_arrays([*chunks, pa.array(values, pa.large_string())])
+        return SheetCells(stored.take(order), places[order], height, width)

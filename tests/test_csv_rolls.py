@@ -2,10 +2,11 @@
 
 import csv
 import io
+import random
 
 import pytest
 
-from padron.plans.queries import family_csv_run
+from padron.plans.queries import family_csv_run, roll_file_run
 from padron.rolls.queries import roll_csv_scan
 from padron.rolls.sql import FAMILY_REPORT_SQL
 from padron.sources.files import MISSING_MARKS
@@ -45,36 +46,55 @@ def test_sample_rolls_are_read_and_reported(spark, sample, tmp_path):
     )
 
 
-@pytest.mark.parametrize("task_rows", [10, 100_000])
-def test_odd_files_are_read_or_reported(as_if_huge, tmp_path, task_rows):
-    spark = as_if_huge(task_rows)
-    quotes = '""' * 20_000
-    good = {
-        "_a.b.csv": f'\ufeff\r\n\n{HEADER}\r\n"Paz, ""La""\r\n\r\nAna", F ,"NA","",2,extra\r\n'
-        '\r\n\n""\n \nO"Brien,,n/a\n,,,,\nfin',
-        "turned.csv": f'Hijos,x,"Edad",Nombre,Estado Civil,Sexo,Nombre\n1,2,3,"{quotes}",5,6,7\n\n\n',
-        "only headings.csv": HEADER,
-    }
-    bad = {
-        "latin.csv": f"{HEADER}\nPeña".encode("latin-1"),
-        "unclosed.csv": f'{HEADER}\nAna\n"Paz,""\n'.encode(),
-        "semicolons.csv": HEADER.replace(",", ";").encode(),
-        "empty.csv": b"",
-    }
-    ignored = dict.fromkeys(["upper.CSV", "old/deep.csv"], f"{HEADER}\nAna".encode())
-    write_files(tmp_path / "in", {**{name: text.encode() for name, text in good.items()}, **bad, **ignored})
-    expected = [row for name, text in good.items() for row in parse(name.removesuffix(".csv"), text.encode())]
-    assert len(expected) == 7
-    assert_same_rows(roll_csv_scan(spark, tmp_path / "in", tmp_path / "out"), expected)
-    rejected = stored(spark, tmp_path / "out", "rejected_files")
-    assert {row["path"] for row in rejected} == {f"rolls/{name}" for name in bad}
-
-
-def test_one_large_roll_keeps_its_order_across_splits(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
-    content = "\n".join(
-        ["Edad,Nombre,Sexo,Estado Civil,Hijos", *(f'{n},"Paz, ""A""", F ,NA' for n in range(5000))]
-    ).encode()
+QUOTES = '""' * 20_000
+GOOD = {
+    "_a.b.csv": f'\ufeff\r\n\n{HEADER}\r\n"Paz, ""La""\r\n\r\nAna", F ,"NA","",2,extra\r\n'
+    '\r\n\n""\n \nO"Brien,,n/a\n,,,,\nfin'.encode(),
+    "turned.csv": f'Hijos,x,"Edad",Nombre,Estado Civil,Sexo,Nombre\n1,2,3,"{QUOTES}",5,6,7\n\n\n'.encode(),
+    "only headings.csv": HEADER.encode(),
+}
+BAD = {
+    "latin.csv": (f"{HEADER}\n{'Ana,,,,\n' * 50}Peña".encode("latin-1"), "not valid UTF-8"),
+    "unclosed.csv": (f'{HEADER}\nAna\n"Paz,""\n{"Ana,,,,\n" * 50}'.encode(), "a quote is never closed"),
+    "lower.csv": (HEADER.replace("Sexo", "sexo").encode() + b"\nAna" * 50, "missing headings: Sexo"),
+    "semicolons.csv": (HEADER.replace(",", ";").encode(), f"missing headings: {HEADER.replace(',', ', ')}"),
+    "empty.csv": (b"", f"missing headings: {HEADER.replace(',', ', ')}"),
+}
+FILES = GOOD | {name: content for name, (content, _) in BAD.items()}
+
+
+@pytest.mark.parametrize("task_rows", [3, 100_000])
+@pytest.mark.parametrize("given", ["", *FILES])
+def test_odd_files_are_read_or_reported_alike_alone_in_a_folder_and_in_pieces(as_if_huge, tmp_path, task_rows, given):
+    spark, names = as_if_huge(task_rows), [given] if given else FILES
+    write_files(tmp_path / "in", FILES | dict.fromkeys(["upper.CSV", "old/deep.csv"], f"{HEADER}\nAna".encode()))
+    expected = [row for name in names for row in parse(name.removesuffix(".csv"), FILES[name])]
+    assert given or len(expected) == 7
+    assert_same_rows(roll_csv_scan(spark, tmp_path / "in" / given, tmp_path / "out"), expected)
+    rejected = {row["path"]: row["reason"] for row in stored(spark, tmp_path / "out", "rejected_files")}
+    assert rejected == {f"rolls/{name}": BAD[name][1] for name in names if name in BAD}
+
+
+def test_quoted_line_breaks_survive_wherever_a_file_is_cut(as_if_huge, tmp_path):
+    draw = random.Random(0)
+    broken = ['"\n"', '"x\r\n""\n,y"', '"\n""\n"', f'"{"long\n" * 40}"', '",\n,"']
+    fields = ["Paz", 'O"Brien', "ñ😀", "", '""', '"a,""b"""', *broken]
+    endings = draw.choices(["\n", "\r\n", "\n\n"], k=800)
+    records = (",".join(draw.choices(fields, k=draw.randint(1, 5))) + ending for ending in endings)
+    content = ("\n" * 150 + f'{HEADER},"{"more\n" * 30}"\n' + "".join(records)).encode()
     write_files(tmp_path, {"Gran año.csv": content})
-    assert_same_rows(roll_csv_scan(session, tmp_path / "Gran año.csv"), parse("Gran año", content))
+    expected = parse("Gran año", content)
+    assert len(expected) > 750
+    assert_same_rows(roll_csv_scan(as_if_huge(task_rows=2), tmp_path / "Gran año.csv"), expected)
+
+
+def test_everyone_in_one_file_gets_a_family(as_if_huge, tmp_path):
+    spark = as_if_huge(task_rows=2)
+    text = f'{HEADER}\n,,,,\nJuan Paz,Male,Married,40\n"Ana\nGil",Female,Married,035,2\nLuis Paz,,,9\nEva Paz,,,NA\n'
+    people = roll_file_run(spark, write_files(tmp_path, {"a.csv": text.encode()}) / "a.csv", tmp_path / "out")
+    assert sorted(people.select("line_no", "name", "age", "family").collect()) == [
+        (0, None, None, ""), (1, "Juan Paz", "40", "Paz"), (2, "Ana\nGil", "035", "Paz"), (3, "Luis Paz", "9", "Paz"),
+        (4, "Eva Paz", None, ""),
+    ]
+    families = sorted(tuple(row.values()) for row in stored(spark, tmp_path / "out", "families"))
+    assert families == [("a", "", 2, 0, None), ("a", "Paz", 3, 3, 28)]
