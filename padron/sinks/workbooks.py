@@ -7,6 +7,7 @@ about a million rows, which bounds that file: a still longer source continues in
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,11 +21,13 @@ from padron.functions.numbers import quotient
 from padron.functions.text import caseless
 from padron.operators.ordered import accumulate
 from padron.operators.tables import single_group, stack_tables
-from padron.session import settle, ship_package, stash, task_count, task_rows
+from padron.session import settle, settle_measured, ship_package, stash, task_count, task_rows
 from padron.sinks.pieces import PIECE_COLUMNS, render_pieces, write_files
 from padron.sinks.tables import store
 from padron.sources.xlsx import MAX_ROWS
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest"
 
 # The rows that a sheet holds below its headings.
@@ -41,6 +44,11 @@ _PAGES_PER_TASK = 4
 # The pages of a workbook are counted up in bands of 2 ** 17.
 _BAND_BITS = 17
 
+# Writing a file at all takes about as long as rendering so many rows.
+_ROWS_PER_FILE = 1_000
+
+_PARTS_NAMED = 100
+
 
 class SheetOverflowError(ValueError):
     """A workbook that has to stay in one file has more rows than a sheet holds."""
@@ -115,41 +123,51 @@ def _cell_arrays(grid: Grid) -> list[Column]:
     ]
 
 
-def _count_rows(grid: Grid, by: Sequence[str]) -> tuple[int, int, dict]:
-    """The grid's rows in all, those of its largest workbook, and that workbook's key."""
-    counts = grid.rows.groupBy(*by).count()
-    rows, largest = counts.agg(F.sum("count"), F.max(F.struct("count", *by))).first()
-    return (rows, largest[0], dict(zip(by, largest[1:]))) if rows else (0, 0, {})
+def _count_rows(rows: DataFrame, keys: Sequence[str], shown: dict[int, Column]) -> DataFrame:
+    """The number ``n`` of rows that each ``_sheet`` shows, per value of the keys."""
+    counts = (F.struct(F.lit(number).alias("_sheet"), F.count_if(test).alias("n")) for number, test in shown.items())
+    return rows.groupBy(*keys).agg(F.array(*counts).alias("counts")).select(*keys, F.inline("counts"))
 
 
-def _paginate(
-    grid: Grid, by: Sequence[str], shown: dict[int, Column], page_bits: int, capacity: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The grid's rows with their ``_page``, and a marker for each page on each sheet that shows it.
+def _extent(counts: DataFrame, by: Sequence[str]) -> tuple[int, int, dict]:
+    """The rows on all sheets, those on the longest one, and the key of its workbook."""
+    sheets = counts.groupBy(*by, "_sheet").agg(F.sum("n").alias("n"))
+    rows, longest = sheets.agg(F.sum("n"), F.max(F.struct("n", *by))).first()
+    return (rows, longest[0], dict(zip(by, longest[1:]))) if rows else (0, 0, {})
 
-    A marker has the page's ``volume`` and the ``_number`` of the sheet row above it. With a ``capacity``,
-    a workbook that has more rows than that is cut into volumes between pages.
-    """
+
+def _paginate(grid: Grid, by: Sequence[str], shown: dict[int, Column], page_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The grid's rows with their ``_page``, and each page's rows on each sheet."""
     rows, position = grid.rows, grid.order_by
     if _is_text(grid, position):
         rows = stash(rows.orderBy(*by, position).withColumn("_place", F.monotonically_increasing_id()))
         position = "_place"
     rows = rows.withColumn("_page", F.shiftright(F.col(position).cast("long"), page_bits))
-    on_sheet = (F.count_if(test).alias(f"on{number}") for number, test in shown.items())
-    pages = rows.groupBy(*by, "_page").agg(F.count("*").alias("n"), *on_sheet)
+    return rows, settle(_count_rows(rows, [*by, "_page"], shown))
 
-    volume = F.lit(0)
+
+def _markers(pages: DataFrame, by: Sequence[str], page_bits: int, capacity: int | None) -> DataFrame:
+    """For each page on each sheet, its ``volume`` and the ``_number`` of the sheet row above it.
+
+    With a ``capacity``, a sheet that has more rows than that is cut into volumes between pages.
+    """
+    volume, sheet = F.lit(0), [*by, "_sheet"]
     if capacity:
-        pages = accumulate(settle(pages), ["n"], by, ["_page"], [lambda page: F.shiftright(page, _BAND_BITS)] * 2)
+        pages = accumulate(pages, ["n"], sheet, ["_page"], [lambda page: F.shiftright(page, _BAND_BITS)] * 2)
         room_for_a_page = capacity - 2**page_bits + 1
         volume = F.when(F.col("n_all") > capacity, quotient(F.col("n_before"), room_for_a_page)).otherwise(0)
-    counts = [f"on{number}" for number in shown]
-    placed = accumulate(pages.withColumn("volume", volume), counts, [*by, "volume"], ["_page"], ())
+    placed = accumulate(pages.where("n > 0").withColumn("volume", volume), ["n"], [*sheet, "volume"], ["_page"], ())
+    number = (F.col("n_before") + 1).alias("_number")
+    return settle(placed.select(*by, "volume", "_page", F.array("_sheet").alias("_sheets"), number))
 
-    def marker(number: int) -> Column:
-        return F.struct(F.lit([number]).alias("_sheets"), (F.col(f"on{number}_before") + 1).alias("_number"))
 
-    return rows, settle(placed.select(*by, "volume", "_page", F.inline(F.array(*map(marker, shown)))))
+def _warn_of_parts(manifest: DataFrame, folder: Folder) -> None:
+    parts = [row["file"] for row in manifest.where("volume > 0").orderBy("file").take(_PARTS_NAMED)]
+    log.warning(
+        "Some workbooks in %s have more rows than a sheet holds, and continue in %s. The manifest lists every part.",
+        folder.uri,
+        ", ".join(parts),
+    )
 
 
 def _volumes(books: DataFrame, by: Sequence[str], markers: Sequence[DataFrame]) -> DataFrame:
@@ -218,38 +236,48 @@ def write_workbooks(
 ) -> DataFrame:
     """Write ``<stem>.xlsx`` for each row of ``books``, from the grid rows that agree with it on ``by``.
 
-    Every workbook has all the sheets, with headings even where it has no rows. One with more rows than
-    ``capacity`` continues in ``<stem>~part2.xlsx`` and so on; without ``split`` it raises
+    Every workbook has all the sheets, with headings even where it has no rows. A sheet with more rows than
+    ``capacity`` continues in ``<stem>~part2.xlsx`` and so on, with a warning; without ``split`` it raises
     :class:`SheetOverflowError` before anything is written. Returns the manifest, which is also stored in
     the folder: the rows of ``books`` with each file's ``volume`` (from 0), ``file`` name and ``bytes``.
     """
     spark = books.sparkSession
     page_bits = max(min(task_rows(spark), capacity) // _PAGES_PER_TASK, 1).bit_length() - 1
-    bodies, markers, all_rows = [], [], 0
+    bodies, markers, all_rows, overflows = [], [], 0, False
     for grid in dict.fromkeys(sheet.grid for sheet in sheets):
         shown = {number: F.lit(sheet.where) for number, sheet in enumerate(sheets) if sheet.grid is grid}
-        n_rows, largest, key = (0, 0, {}) if grid.small else _count_rows(grid, by)
-        all_rows += n_rows * len(shown)
-        if largest > capacity and not split:
+        # Pages of rows in numeric order cost nothing to find, so one count serves for pages and sheets alike.
+        paged = None if grid.small or _is_text(grid, grid.order_by) else _paginate(grid, by, shown, page_bits)
+        n_rows, longest, key = (
+            (0, 0, {}) if grid.small else _extent(paged[1] if paged else _count_rows(grid.rows, by, shown), by)
+        )
+        all_rows, overflows = all_rows + n_rows, overflows or longest > capacity
+        if overflows and not split:
             raise SheetOverflowError(
-                f"{key} has {largest:,} rows, but a sheet holds {capacity + 1:,} with its headings"
+                f"{key} has {longest:,} rows, but a sheet holds {capacity + 1:,} with its headings"
             )
         rows, keys = grid.rows, by
-        if largest > 2**page_bits:
-            rows, page_markers = _paginate(grid, by, shown, page_bits, capacity if largest > capacity else None)
+        if longest > 2**page_bits:
+            rows, pages = paged or _paginate(grid, by, shown, page_bits)
             keys = [*by, "_page"]
-            markers.append(page_markers)
+            markers.append(_markers(pages, by, page_bits, capacity if longest > capacity else None))
         order = F.col(grid.order_by).alias("_label" if _is_text(grid, grid.order_by) else "_position")
         on_sheets = F.array(*(F.when(test, number) for number, test in shown.items())).alias("_sheets")
         bodies.append(rows.select(*keys, order, on_sheets, *_cell_arrays(grid)))
 
+    if by and not all_rows:
+        books, found = settle_measured(books, files=F.count("*"))
+        all_rows = found["files"] * _ROWS_PER_FILE
     ship_package(spark)
     volumes = _volumes(books, by, markers)
     lines = stack_tables(_heading_rows(volumes, sheets), *markers, *bodies)
     sheet_names = [sheet.name for sheet in sheets]
     tasks = task_count(spark, all_rows // SHEET_CAPACITY) if by or markers else 1
     manifest = _encode(lines, by, volumes.columns, sheet_names, folder, tasks, paged=bool(markers))
-    return store(manifest, folder, MANIFEST)
+    manifest = store(manifest, folder, MANIFEST)
+    if overflows:
+        _warn_of_parts(manifest, folder)
+    return manifest
 
 
 def write_report_by(groups: DataFrame, key: str, sheets: Sequence[Sheet], folder: Folder) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 import os
 import zipfile
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -13,6 +14,7 @@ from padron.folders import Folder
 from padron.inbox import queries as inbox
 from padron.inbox.layouts import PARCEL_VARIANTS, PERSON_HEADINGS
 from padron.operators.tables import single_group
+from padron.sinks import workbooks
 from padron.sinks.workbooks import Grid, Sheet, SheetOverflowError, name_files, write_workbooks
 from padron.sources.files import MISSING_MARKS
 from padron.sources.tables import FARM_CELLS
@@ -40,7 +42,7 @@ def test_a_sheet_is_found_by_name(spark, sample, sample_books):
     assert_same_rows(inbox.workbook_named_sheet(spark, sample), expected)
 
 
-def test_large_files_read_in_shares_come_out_as_if_read_whole(spark, as_if_huge, tmp_path):
+def test_sheets_of_many_pages_keep_their_gaps_and_width(spark, tmp_path):
     rows = [["a", "b"], *([f"línea {n}"] if n % 400 < 250 else [] for n in range(1500))]
     rows[1300] = [*[None] * 18, "far"]
     unnumbered = "<row><c><v>1</v></c></row><row/>" * 2000
@@ -52,9 +54,10 @@ def test_large_files_read_in_shares_come_out_as_if_read_whole(spark, as_if_huge,
         "farms/small.xlsx": workbook({"Datos": rows[:3]}),
     }
     write_files(tmp_path, files)
-    for job in (inbox.workbook_scan, inbox.workbook_sheet_catalog, inbox.workbook_ingest_status):
-        whole, shared = (job(session, tmp_path).drop("reason") for session in (spark, as_if_huge(task_rows=400)))
-        assert_same_rows(shared, whole)
+    ones = [["1"], *[[None], ["1"]] * 1999]
+    sheets = {path: read_workbook(files[path], str)["Datos"] for path in ("farms/ragged.xlsx", "farms/small.xlsx")}
+    expected = [row for entry in (sheets | {"farms/unnumbered.xlsx": ones}).items() for row in scanned_rows(*entry)]
+    assert_same_rows(inbox.workbook_scan(spark, tmp_path), expected)
 
 
 def test_every_kind_of_cell_is_read(spark, tmp_path):
@@ -200,6 +203,22 @@ def test_a_source_larger_than_a_sheet_continues_in_further_files(numbers, tmp_pa
     assert books[-1]["all"][1:] == [[25_000]]
 
 
+def test_a_workbook_is_split_only_for_a_sheet_that_overflows_and_then_with_a_warning(numbers, tmp_path):
+    def write(capacity):
+        grid = Grid(numbers, ["letter"], "letter")
+        sheets = [Sheet("low", ["a"], grid, F.col("n") < 12_000), Sheet("high", ["a"], grid, F.col("n") >= 12_000)]
+        books, folder = single_group(numbers.sparkSession).withColumn("stem", F.lit("r")), tmp_path / str(capacity)
+        write_workbooks(books, [], sheets, Folder.at(numbers.sparkSession, folder), capacity=capacity)
+        written = (read_workbook(folder / name) for name in sorted(workbook_names(folder)))
+        return [[len(rows) - 1 for rows in book.values()] for book in written]
+
+    with mock.patch.object(workbooks.log, "warning") as warning:
+        assert write(capacity=14) == [[12, 14]]
+        assert write(capacity=13) == [[12, 12], [0, 2]]
+    warned = [call.args[1:] for call in warning.call_args_list if f"{tmp_path}/" in call.args[1]]
+    assert warned == [(f"file://{tmp_path}/13", "r~part2.xlsx")]
+
+
 def test_a_source_that_just_fills_a_sheet_stays_in_one_file(numbers, tmp_path):
     grid = Grid(numbers, ["n"], "n")
     sheets = [Sheet("all", ["n"], grid), Sheet("some", ["n"], grid, F.col("n") % 3000 == 0)]
