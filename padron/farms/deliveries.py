@@ -6,6 +6,8 @@ current sheet is always worked out from everything received for it, so none of t
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from padron.farms.rules import AREAS, PUBLISHED_RULES, TENURED, FarmRules
 from padron.folders import Folder
 from padron.functions.numbers import total
 from padron.operators.joins import attach
-from padron.session import settle
+from padron.session import settle, settle_measured
 from padron.sinks.tables import StoredTable, near_sources
 from padron.sources.tables import FARM_CELLS, sources_of
 
@@ -49,27 +51,42 @@ def delivery_diff(returns: DataFrame, feed: DataFrame) -> DataFrame:
     return differing.select(*keys, change.alias("change"), fields.alias("fields"))
 
 
-class _DeliveredTable:
+class _DeliveredTable(ABC):
     """A stored table derived from whole sheets, in which a delivery replaces the rows of its source."""
 
     def __init__(self, spark: SparkSession, folder: Folder, name: str):
         self.table = StoredTable(spark, folder, name, key=["source"])
-        self._received = StoredTable(spark, folder, f"{name}_deliveries")
+        self._received = StoredTable(spark, folder, f"{name}_deliveries", by_source=True)
 
+    @abstractmethod
     def _derive(self, sheets: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The table's rows for these whole sheets."""
 
     def start(self, returns: DataFrame) -> None:
         """Store the first transcription, unless this folder has it already."""
         self.table.upsert(self._derive(returns.withColumn("delivery_id", F.lit(None).cast("long"))), version=0)
 
+    def _apply_received(self) -> None:
+        """Replace the sources whose current delivery has lines among the last received, unless that is done."""
+        last = max(self._received.versions(), default=None)
+        if last is None or last + 1 in self.table.versions():
+            return
+        new = self._received.written_in(last)
+        received = self._received.read(where=near_sources(new))
+        keys = ["source", "delivery_id"]
+        changed = current_deliveries(received).join(new.select(*keys).distinct(), keys, "left_semi")
+        self.table.upsert(self._derive(delivered_lines(received, changed)), version=last + 1)
+
     def merge(self, feed: DataFrame) -> None:
-        """Replace the sources that occur in ``feed``, all in one commit. No other source is rewritten."""
-        near = near_sources(feed) if self._received.versions() else True
-        self._received.upsert(feed)
-        received = self._received.read(where=near)
-        current = current_deliveries(received).join(sources_of(feed), "source", "left_semi")
-        self.table.upsert(self._derive(delivered_lines(received, current)))
+        """Keep the lines that are new, and replace in one commit the sources whose current sheet they change."""
+        self._apply_received()
+        line = ["delivery_id", "row_pos"]
+        if self._received.versions():
+            feed = feed.join(self._received.read(where=near_sources(feed)).select(*line), line, "left_anti")
+        unseen, found = settle_measured(feed.select(*_LINE, "saved_at").distinct(), lines=F.count("*"))
+        if found["lines"]:
+            self._received.upsert(unseen)
+            self._apply_received()
 
 
 class StoredReturns(_DeliveredTable):

@@ -11,21 +11,30 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from padron.folders import Folder
 from padron.operators.joins import attach
-from padron.sources.tables import literal_path, sources_of
+from padron.sources.tables import literal_path
 
 _VERSION = "_version"
 
-# After so many partial versions, an upsert writes the whole table, which keeps reading cheap.
+# Tables that grow by upserts are partitioned into so many buckets by source, in Parquet pages of so many rows.
+_BUCKET = "source_bucket"
+_BUCKETS = 16
+_PAGE_ROWS = 1_000
+
+# Once a table lies in so many folders, an upsert merges the newest of them, which keeps reading cheap.
 _COMPACT_AFTER = 16
 
-_MAX_LISTED_SOURCES = 1_000
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("source"), _BUCKETS).cast("int")
 
 
 @dataclass(frozen=True)
@@ -33,13 +42,15 @@ class StoredTable:
     """The table ``name`` in a job's output folder.
 
     With a ``key``, the rows that :meth:`upsert` is given replace all stored rows with their key.
-    Without one, they are appended.
+    Without one, they are appended. A table ``by_source`` is partitioned by a hash of ``source`` and
+    sorted by source and position, so that :func:`near_sources` can skip most of it.
     """
 
     spark: SparkSession
     output: Folder
     name: str
     key: Sequence[str] = ()
+    by_source: bool = False
 
     @property
     def _folder(self) -> Folder:
@@ -47,7 +58,7 @@ class StoredTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions in order, or only those below ``before``."""
-        names = (self._folder / "commits").files()
+        names = (self._folder / "commits").entries()
         numbers = sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
         return [number for number in numbers if before is None or number < before]
 
@@ -55,71 +66,94 @@ class StoredTable:
         return json.loads(self._folder.read(f"commits/{version}.json"))
 
     def _live_commits(self, before: int | None = None) -> list[dict]:
-        """The commits back to the last one that holds the whole table, newest first."""
+        """The commits that make up the table, newest first. Each stands for all versions ``since`` some earlier one."""
         commits = []
         for version in reversed(self.versions(before)):
-            commits.append(self._commit_of(version))
-            if commits[-1]["whole"]:
-                break
+            if not commits or version < commits[-1]["since"]:
+                commits.append(self._commit_of(version))
         return commits
 
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _commit(self, rows: DataFrame, version: int, whole: bool) -> None:
-        data = f"{version}-{uuid.uuid4().hex}"
-        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        rows.write.parquet((self._folder / data).uri)
-        commit = {"data": data, "whole": whole, "schema": rows.schema.jsonValue()}
+    def _commit(self, rows: DataFrame, version: int, since: int) -> None:
+        data, written = f"{version}-{uuid.uuid4().hex}", Observation()
+        if self.by_source:
+            order = [_BUCKET, *(name for name in ("source", "row_pos", "owner") if name in rows.columns)]
+            rows = rows.withColumn(_BUCKET, _bucket()).hint("rebalance", _BUCKET).sortWithinPartitions(*order)
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        if self.by_source:
+            writer = writer.partitionBy(_BUCKET).option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet((self._folder / data).uri)
+        commit = {"data": data, "since": since, "rows": written.get["rows"], "schema": rows.schema.jsonValue()}
         self._folder.publish(f"commits/{version}.json", json.dumps(commit).encode())
 
-    def _scan(self, commits: Sequence[dict]) -> DataFrame:
-        paths = [literal_path(self._folder / commit["data"]) for commit in commits]
-        return self.spark.read.schema(StructType.fromJson(commits[0]["schema"])).parquet(*paths)
+    def _scan(self, commits: Sequence[dict], where: Column | bool = True) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commits[0]["schema"]))
+        scans = (reader.parquet(literal_path(self._folder / commit["data"])) for commit in commits)
+        return reduce(DataFrame.union, scans).where(F.lit(where)).drop(_BUCKET)
+
+    def _newest(self, commits: Sequence[dict], where: Column | bool = True) -> DataFrame:
+        """The rows of the commits that none of them replaces."""
+        rows = self._scan(commits, where)
+        if not self.key or len(commits) == 1:
+            return rows
+        replaced = self._scan(commits[:-1], where).groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
+        marked = attach(rows, replaced, self.key, "left", spread_by=rows.columns)
+        return marked.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION)).select(*rows.columns)
 
     def read(self, before: int | None = None, where: Column | bool = True) -> DataFrame:
         """The table as it stands, or as it stood before that version.
 
         ``where`` is a test on key columns. It reaches the files, so that other keys are not even read.
         """
-        commits, wanted = self._live_commits(before), F.lit(where)
-        if not commits:
+        if not (commits := self._live_commits(before)):
             raise FileNotFoundError(f"No table has been stored in {self._folder.uri}")
-        rows = self._scan(commits).where(wanted)
-        if self.key and len(commits) > 1:
-            later = self._scan(commits[:-1]).where(wanted)
-            replaced = later.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
-            marked = attach(rows, replaced, self.key, "left", spread_by=rows.columns)
-            rows = marked.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION)).select(*rows.columns)
-        return rows.drop(_VERSION)
+        return self._newest(commits, where).drop(_VERSION)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._scan([self._commit_of(version)]).drop(_VERSION)
+        return self._scan([self._commit_of(version)], F.col(_VERSION) == version).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, self._next_version(), whole=True)
+        version = self._next_version()
+        self._commit(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, since=0)
         return self.read()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as the next version, or as ``version`` unless that has been stored already."""
+        """Store ``rows`` as the next version, or as ``version`` unless that has been stored already.
+
+        A folder is merged only with newer ones of at least half its size, so a row is seldom written again.
+        """
         if version is None:
             version = self._next_version()
         elif version in self.versions():
             return
-        compact = bool(self.key) and len(self._live_commits()) >= _COMPACT_AFTER
-        if compact:
-            stored = self.read()
-            kept = attach(stored, rows.select(*self.key).distinct(), self.key, "left_anti", spread_by=stored.columns)
+        rows, live, since = rows.withColumn(_VERSION, F.lit(version).cast("long")), self._live_commits(), version
+        if len(live) >= _COMPACT_AFTER:
+            sizes = [commit["rows"] for commit in live]
+            merged = live[:max((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[:n])), default=0) + 1]
+            kept, since = self._newest(merged), merged[-1]["since"]
+            if self.key:
+                kept = attach(kept, rows.select(*self.key).distinct(), self.key, "left_anti", spread_by=kept.columns)
             rows = rows.unionByName(kept)
-        self._commit(rows, version, whole=compact)
+        self._commit(rows, version, since)
+
 
+def near_sources(changed: DataFrame, *ranges: str) -> Column:
+    """A test for reading a table ``by_source`` that passes at least the sources of the changed rows.
 
-def near_sources(changed: DataFrame) -> Column | bool:
-    """A test for :meth:`StoredTable.read` that passes the changed rows' sources, and all others if those are many."""
-    listed = [row["source"] for row in sources_of(changed).take(_MAX_LISTED_SOURCES + 1)]
-    return F.col("source").isin(listed) if len(listed) <= _MAX_LISTED_SOURCES else True
+    For each bucket that they touch, it spans their sources and their values in the columns ``ranges``.
+    """
+    names = ("source", *ranges)
+    ends = (F.array(F.min(name), F.max(name)).alias(name) for name in names)
+    spans = changed.groupBy(_bucket().alias(_BUCKET)).agg(*ends)
+    tests = (
+        reduce(and_, (F.col(name).between(*span[name]) for name in names), F.col(_BUCKET) == span[_BUCKET])
+        for span in spans.collect()
+    )
+    return reduce(or_, tests, F.lit(False))
 
 
 def store(rows: DataFrame, output: Folder, name: str) -> DataFrame:

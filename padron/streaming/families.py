@@ -7,7 +7,7 @@ the cuts around its lines, and not the whole of a long roll.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
@@ -23,7 +23,7 @@ from padron.streaming.upkeep import BatchHandler
 
 _PAGE = ["source", "page"]
 _PAGE_LINES = 1_000
-_START_OF_ROLL = -(2**63)
+_START_OF_ROLL, _END_OF_ROLL = -(2**63), 2**63 - 1
 
 
 def _first_cuts(paged: DataFrame) -> DataFrame:
@@ -36,13 +36,36 @@ def _first_cuts(paged: DataFrame) -> DataFrame:
     return cuts.groupBy(*_PAGE).agg(F.min("row_pos").alias("cut"))
 
 
+def _page_lines(lines: DataFrame) -> int:
+    return min(_PAGE_LINES, task_rows(lines.sparkSession))
+
+
+def reach_of(lines: StoredTable, arrived: DataFrame) -> Column:
+    """A test for reading the stored lines from the page before the arrived ones to the page after them.
+
+    On a side where that page has no cut, it reaches to the end of the roll.
+    """
+    page_lines = _page_lines(arrived)
+    page = quotient(F.col("row_pos"), page_lines)
+    sides = F.array(
+        F.struct((F.min(page) - 1).alias("page"), F.lit(_START_OF_ROLL).alias("end")),
+        F.struct((F.max(page) + 1).alias("page"), F.lit(_END_OF_ROLL).alias("end")),
+    )
+    beside = settle(arrived.groupBy("source").agg(sides.alias("sides")).select("source", F.inline("sides")))
+    edges = F.array(F.col("page") * page_lines, (F.col("page") + 1) * page_lines - 1)
+    near = lines.read(where=near_sources(beside.withColumn("row_pos", F.explode(edges)), "row_pos"))
+    cuts = _first_cuts(attach(near.withColumn("page", page), beside.select(*_PAGE), _PAGE, "left_semi"))
+    limits = F.when(F.col("cut").isNotNull(), edges).otherwise(F.array("end"))
+    return near_sources(beside.join(cuts, _PAGE, "left").withColumn("row_pos", F.explode(limits)), "row_pos")
+
+
 def sections_around(lines: DataFrame, arrived: DataFrame) -> DataFrame:
     """Those of all ``lines`` whose labels the ``arrived`` ones may have changed, each with its ``section``.
 
     Cuts are sought only on the pages with new lines and next to them. Where there is none, a section
     simply reaches further.
     """
-    page_lines = min(_PAGE_LINES, task_rows(lines.sparkSession))
+    page_lines = _page_lines(lines)
     page = quotient(F.col("row_pos"), page_lines).alias("page")
     touched = settle(arrived.select("source", page).distinct())
     paged = lines.select("*", page)
@@ -71,7 +94,7 @@ def labels_into(labels: StoredTable, lines: StoredTable) -> BatchHandler:
         lines.upsert(arrived, batch_no)
         if lines.versions(before=batch_no):
             new = lines.written_in(batch_no)
-            sections = sections_around(lines.read(where=near_sources(new)), new)
+            sections = sections_around(lines.read(where=reach_of(lines, new)), new)
             rolls = Rolls.of(stash(sections), ["source", "section"])
         else:
             rolls = Rolls.of(lines.read())

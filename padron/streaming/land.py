@@ -25,16 +25,15 @@ def holdings_into(classes: StoredTable, owners: StoredTable) -> BatchHandler:
         grown = settle(owner_totals(kept_parcels(parcels)).drop("parcels"))
         carried = []
         if owners.versions(before=batch_no):
-            near = near_sources(grown)
-            stored = owners.read(before=batch_no, where=near)
+            stored = owners.read(before=batch_no, where=near_sources(grown, "owner"))
             earlier = settle(attach(stored, grown.select(*owners.key), owners.key, "left_semi", spread_by=owners.key))
             grown = settle(owner_totals(stack_tables(earlier, grown)).drop("parcels"))
             carried = [
-                classes.read(before=batch_no, where=near).join(sources_of(grown), "source", "left_semi"),
+                classes.read(before=batch_no, where=near_sources(grown)).join(sources_of(grown), "source", "left_semi"),
                 owner_distribution(earlier).withColumns({name: -F.col(name) for name in ("owners", "ares")}),
             ]
         table = add_tables(owner_distribution(grown), *carried, keys=["source", "class_no"])
-        owners.upsert(grown.sortWithinPartitions("source"), batch_no)
+        owners.upsert(grown, batch_no)
         classes.upsert(table.where("owners > 0"), batch_no)
 
     return handle

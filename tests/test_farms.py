@@ -213,7 +213,12 @@ def test_deliveries_may_come_in_pieces_and_twice(spark, awkward, tmp_path):
     assert_same_rows(returns.table.read(), run_sql(awkward, sql.UPDATED_RETURNS_SQL))
     assert_same_rows(summaries.report(), run_sql(awkward, sql.REFRESHED_REPORT_SQL))
     rewritten = {row.source for row in summaries.table.written_in(2).collect()}
-    assert rewritten == {row["source"] for row in by_age[:40]}
+    current = {row["delivery_id"] for row in run_sql(awkward, sql.UPDATED_RETURNS_SQL)}
+    unseen = [row for row in by_age[:20] if row not in feed[1::2] + by_age[20:]]
+    assert rewritten == {row["source"] for row in unseen if row["delivery_id"] in current}
+    files = set(tmp_path.rglob("*"))
+    returns.merge(frame(spark, "farm_deliveries", feed))
+    assert set(tmp_path.rglob("*")) == files
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

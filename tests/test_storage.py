@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -49,17 +50,27 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path, monk
     assert sorted(table.read(before=2).collect()) == [(1, 12), (2, 20), (3, 30)]
 
 
-def test_reading_around_a_change_skips_other_sources_in_the_files(spark, tmp_path, capsys, monkeypatch):
-    table = StoredTable(spark, Folder.at(spark, tmp_path), "t", key=["source"])
-    for rows in ([("a", 1), ("b", 2), ("c", 3)], [("a", 4), ("c", 5)]):
-        table.upsert(pairs(spark, *rows).toDF("source", "value"))
-    changed = pairs(spark, ("a", 0), ("b", 0)).toDF("source", "value")
-    near = table.read(where=near_sources(changed))
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_COMPACT_AFTER", 3)
+    table = StoredTable(spark, Folder.at(spark, tmp_path), "t")
+    for rows in ([(n, 0) for n in range(100)], *([(n, 1)] for n in range(6))):
+        table.upsert(pairs(spark, *rows))
+    sizes = [len(pq.read_table(part)) for part in tmp_path.glob("tables/t/*-*")]
+    assert sum(size >= 100 for size in sizes) == 1 and len(table._live_commits()) <= 3
+    assert table.read().count() == 106 and table.written_in(5).collect() == [(4, 1)]
+
+
+def test_reading_around_a_change_of_any_size_skips_other_buckets_and_ranges(spark, tmp_path, capsys):
+    table = StoredTable(spark, Folder.at(spark, tmp_path), "t", key=["source"], by_source=True)
+    everything = spark.range(3000).selectExpr("string(id) AS source", "0 AS value")
+    for rows in (everything, pairs(spark, ("7", 1)).toDF("source", "value")):
+        table.upsert(rows)
+    near = table.read(where=near_sources(everything.where("source = '7'")))
     near.explain("formatted")
-    assert "In(source, [a,b])" in capsys.readouterr().out
-    assert sorted(near.collect()) == [("a", 4), ("b", 2)]
-    monkeypatch.setattr(tables, "_MAX_LISTED_SOURCES", 1)
-    assert table.read(where=near_sources(changed)).count() == 3
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(source_bucket" in plan and "LessThanOrEqual(source,7)" in plan
+    assert near.collect() == [("7", 1)]
+    assert 1111 <= table.read(where=near_sources(everything.where("source LIKE '1%'"))).count() < 1200
 
 
 def test_failed_and_repeated_writes_change_nothing(spark, tmp_path):
