@@ -31,3 +31,7 @@ def first_word(words: Column) -> Column:
 
 def last_word(words: Column) -> Column:
     return F.substring_index(words, " ", -1)
+
+
+def without_last_word(words: Column) -> Column:
+    return F.left(words, F.length(words) - F.length(last_word(words)) - 1)

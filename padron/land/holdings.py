@@ -56,8 +56,8 @@ def owner_totals(kept: DataFrame, within: str = "source", sizes: SizeScheme = HO
 
 def district_totals(kept: DataFrame, sizes: SizeScheme = HOLDING_SIZES) -> DataFrame:
     """Owner totals within the folded district where the land lies, whichever file it was typed in."""
-    placed = kept.where("district IS NOT NULL").withColumn("district", fold(F.col("district")))
-    return owner_totals(placed, "district", sizes)
+    as_typed = kept.where("district IS NOT NULL").groupBy("district", "owner").agg(F.sum("ares").alias("ares"))
+    return owner_totals(as_typed.withColumn("district", fold(F.col("district"))), "district", sizes).drop("parcels")
 
 
 def owner_distribution(totals: DataFrame, within: str = "source") -> DataFrame:

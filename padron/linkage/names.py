@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import total
+from padron.functions.numbers import total, totals
 from padron.functions.text import fold
 from padron.functions.units import ares_to_hectares
 from padron.linkage.districts import TENANCIES
@@ -18,20 +18,19 @@ def holders_to_owners(counted: DataFrame, kept: DataFrame) -> DataFrame:
     """Names that hold farms in a district in 1895 and own parcels there in 1914. Namesakes merge."""
     keys = ["district", "name"]
     holders = (
-        counted.withColumns({"district": fold(F.col("source")), "name": fold(F.col("holder"))})
+        counted.groupBy("source", "holder")
+        .agg(F.count("*").alias("farms"), *totals("area"), F.every(F.col("tenure").isin(*TENANCIES)).alias("tenant"))
+        .groupBy(fold(F.col("source")).alias("district"), fold(F.col("holder")).alias("name"))
+        .agg(total("farms").alias("farms_1895"), total("area").alias("area_1895"), F.every("tenant").alias("tenant"))
+        .withColumnRenamed("tenant", "became_owner")
         .where("name != ''")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("farms_1895"),
-            F.sum("area").alias("area_1895"),
-            F.every(F.col("tenure").isin(*TENANCIES)).alias("became_owner"),
-        )
     )
     owners = (
         kept.dropna(subset=["district", "first_name", "last_name"])
-        .withColumns({"district": fold(F.col("district")), "name": fold(F.concat_ws(" ", "first_name", "last_name"))})
-        .groupBy(*keys)
-        .agg(F.count("*").alias("parcels_1914"), ares_to_hectares(F.sum("ares")).alias("hectares_1914"))
+        .groupBy("district", F.concat_ws(" ", "first_name", "last_name").alias("name"))
+        .agg(F.count("*").alias("parcels"), *totals("ares"))
+        .groupBy(*(fold(F.col(key)).alias(key) for key in keys))
+        .agg(F.sum("parcels").alias("parcels_1914"), ares_to_hectares(F.sum("ares")).alias("hectares_1914"))
     )
     return holders.join(owners, keys).select(
         *keys, "farms_1895", "area_1895", "parcels_1914", "hectares_1914", "became_owner"

@@ -6,6 +6,9 @@ explanation are the weight of the people whom it fits over the chance of that na
 rare name counts for more than a common one, and namesakes share their odds. How often each explanation
 holds is learnt from the data by expectation-maximisation. This is the model of Fellegi and Sunter with
 term frequencies, except that no pairs are ever formed: people are pooled per name before owners meet them.
+
+Names are compared with all their words. Two that differ meet only if one is a shorter form of the other,
+so 'J. M. Luro' and 'Jose Luro' both meet 'Jose Maria Luro', and 'Jose Antonio Luro' does not.
 """
 
 from __future__ import annotations
@@ -16,21 +19,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.functions.names import first_word, last_word, with_plain_name
+from padron.functions.names import first_word, last_word, with_plain_name, without_last_word
 from padron.functions.numbers import total
 from padron.functions.text import fold
+from padron.operators.filters import pin
 from padron.operators.joins import attach
 from padron.operators.spelling import standard_spellings
 from padron.operators.tables import spread_over, stack_tables
-from padron.rolls.families import FEMALE
-from padron.rolls.kinship import DITTO_MARKS, lenient_age
-from padron.session import settle, settle_measured, share_out, stash
+from padron.rolls.families import FEMALE, Rolls
+from padron.rolls.kinship import lenient_age, spelt_out_names
+from padron.session import settle, settle_measured, stash
 
 ORIGINS = ("farm", "roll")
-AGREEMENTS = ("exact", "respelled", "initial")
 
-# A word is taken for a slip of another one edit away that is this many times as common.
+# How alike two names are, the closest first.
+AGREEMENTS = ("exact", "respelled", "initial", "partial")
+
+# A word is taken for a slip of another one edit away that is this many times as common. Words in at most
+# so many names are rare, and two rare ones an edit apart are taken for one, whichever is the commoner.
 SLIP_RATIO = 4
+RARE_NAMES = 10
+
+# How often a person's name is written with words left out, beside how often it is written in full.
+PARTIAL_RATE = 0.1
 
 # Prior weights for owning land in 1914: a woman's beside a man's, and the age in 1895 at which half
 # have died by then, with the years over which the odds of that grow e-fold.
@@ -38,146 +49,170 @@ WOMAN_WEIGHT = 0.2
 HALF_SURVIVAL_AGE = 50
 SURVIVAL_SCALE = 10
 
+# The little words between the parts of a name, which are written or left out at will.
+_PARTICLES = r"(?<= )(?:(?:de|del|la|las|los) )++"
+
 # Ratios are tallied by their nearest power of two within this range, which bounds the tally's size.
 _LOG_RATIO_RANGE = (-2, 12)
 _ITERATIONS = 200
 
-_PARTS = ("given", "surname")
 _OWNER = ["district", "last_name", "first_name"]
 _EXPLANATION = ["origin", "agreement", "local"]
 
 
-def _named(rows: DataFrame) -> DataFrame:
-    """The rows whose ``words`` hold both a ``given`` name, or its initial, and a ``surname``."""
-    parsed = rows.where(F.col("words").contains(" "))
-    parts = {"given": first_word(F.col("words")), "surname": last_word(F.col("words"))}
-    return parsed.withColumns(parts).where(~F.col("surname").isin(*DITTO_MARKS)).drop("words")
+def _placed(names: DataFrame, column: str, identity: str) -> DataFrame:
+    """Store the names, each with a number, and add their folded ``place``. Each district is folded once."""
+    names = stash(names.where("words != ''").withColumn(identity, F.monotonically_increasing_id()))
+    places = names.select(column).distinct().withColumn("place", fold(F.col(column)))
+    return attach(names, places, [column], "left", spread_by=[identity]).fillna("", ["place"])
 
 
 def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per roll line, and one per district and holder, since a holder of several farms is one person."""
+    """One row per origin, district and name, with its likeliest line. A holder of several farms is one person."""
     survival = 1 / (1 + F.exp((lenient_age(F.col("age")) - HALF_SURVIVAL_AGE) / SURVIVAL_SCALE))
     weight = F.when(F.col("sex") == FEMALE, WOMAN_WEIGHT).otherwise(1.0) * F.coalesce(survival, F.lit(0.5))
-    lines = share_out(roll_lines.select("source", "row_pos", "name", "sex", "age"))
-    weighed = lines.withColumns({"weight": weight, "origin": F.lit("roll")}).drop("sex", "age")
-    listed = _named(with_plain_name(weighed, "words", F.col("name")))
-    farms = returns.select("source", "row_pos", F.col("holder").alias("name"))
-    holders = (
-        _named(with_plain_name(farms, "words", F.col("name")))
-        .groupBy("source", *_PARTS)
-        .agg(F.min("row_pos").alias("row_pos"), F.min_by("name", "row_pos").alias("name"))
-        .withColumns({"weight": F.lit(1.0), "origin": F.lit("farm")})
+    lines = spelt_out_names(Rolls.of(roll_lines), "name", weight.alias("weight"), F.lit("roll").alias("origin"))
+    farms = returns.selectExpr("source", "row_pos", "holder AS name", "1d AS weight", "'farm' AS origin")
+    on_roll = F.col("origin") == "roll"
+    named = stack_tables(lines, with_plain_name(farms, "words", F.col("name")))
+    people = named.groupBy("origin", "source", "words").agg(
+        F.when(on_roll, F.count("*")).otherwise(1).alias("namesakes"),
+        F.when(on_roll, F.sum("weight")).otherwise(1.0).alias("pool_weight"),
+        F.max(F.struct("weight", (-F.col("row_pos")).alias("earliest"), "row_pos", "name")).alias("line"),
     )
-    people = stack_tables(listed, holders).withColumn("place", fold(F.col("source")))
-    return stash(people.withColumn("person", F.monotonically_increasing_id()))
+    return _placed(people.select("*", "line.weight", "line.row_pos", "line.name").drop("line"), "source", "person")
 
 
 def _owners(parcels: DataFrame) -> DataFrame:
     """One row per district and owner, both as typed."""
-    typed = parcels.dropna(subset=["last_name", "first_name"]).select(*_OWNER).distinct()
+    typed = parcels.where("last_name IS NOT NULL").select(*_OWNER).distinct()
     plain = with_plain_name(with_plain_name(typed, "given", F.col("first_name")), "surname", F.col("last_name"))
-    words = F.trim(F.concat_ws(" ", first_word(F.col("given")), last_word(F.col("surname"))))
-    place = F.coalesce(fold(F.col("district")), F.lit(""))
-    owners = _named(plain.withColumn("words", words)).withColumn("place", place)
-    return stash(owners.withColumn("owner", F.monotonically_increasing_id()))
-
+    words = F.trim(F.concat_ws(" ", "given", "surname"))
+    return _placed(plain.select(*_OWNER, words.alias("words")), "district", "owner")
+
+
+def _respell(names: DataFrame) -> DataFrame:
+    """Each name's ``words`` with their ``usual`` spelling, and the ``share`` of its bearers who spell it this way."""
+    words = names.groupBy("words").count().select("*", F.posexplode(F.split("words", " ")).alias("word_no", "word"))
+    words = stash(words)
+    counts = settle(words.where("length(word) > 2").groupBy("word").agg(F.sum("count").alias("count")))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("standard"))
+    spellings = standard_spellings(counts, "word", "count", SLIP_RATIO, rare=RARE_NAMES)
+    varying = spellings.select("word", "standard", share.alias("share")).where("share < 1 OR standard != word")
+    in_order = F.sort_array(F.collect_list(F.struct("word_no", F.coalesce("standard", "word").alias("word"))))
+    return attach(words, varying, ["word"], "left", spread_by=["words"]).groupBy("words").agg(
+        F.regexp_replace(F.concat_ws(" ", in_order["word"]), _PARTICLES, "").alias("usual"),
+        F.coalesce(F.product("share"), F.lit(1.0)).alias("share"),
+    )
 
-def _respell(people: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add each part's ``usual_`` spelling, and the ``_share`` of that word's bearers who spell it this way."""
-    names = stack_tables(people.select(*_PARTS), owners.select(*_PARTS))
-    in_full = names.unpivot([], list(_PARTS), "part", "word").where("length(word) > 1")
-    words = settle(in_full.groupBy("part", "word").count())
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("part", "standard"))
-    spellings = settle(standard_spellings(words, "word", "count", SLIP_RATIO, ["part"]).withColumn("share", share))
 
-    def respell(rows: DataFrame, identity: str) -> DataFrame:
-        for part in _PARTS:
-            lookup = spellings.where(F.col("part") == part).select(F.col("word").alias(part), "standard", "share")
-            rows = attach(rows, lookup, [part], "left", spread_by=[identity]).withColumns({
-                f"usual_{part}": F.coalesce("standard", part),
-                f"{part}_share": F.coalesce("share", F.lit(1.0)),
-            }).drop("standard", "share")
-        return rows
+def _forms(respelt: DataFrame) -> DataFrame:
+    """The ``given`` names and ``surname`` of each name, ``whole`` and in every shorter form.
 
-    return respell(people, "person"), respell(owners, "owner")
+    A form has initials for some given names or leaves out some words, as 'maria gomez' and 'maria sosa' do
+    of 'maria gomez de sosa'. Its ``shape`` tells which given names are words and which are initials.
+    """
+    def initials(words: Column) -> Column:
+        return F.regexp_replace(words, r"(?<=\S)\S++", "")
+
+    def form(given: Column, surname: Column = F.col("last")) -> Column:
+        return F.struct(given.alias("given"), surname.alias("surname"))
+
+    names, first = F.col("names"), first_word(F.col("names"))
+    forms = F.array_distinct(F.array(
+        form(names),
+        form(first),
+        form(without_last_word(names)),
+        form(initials(names)),
+        form(initials(first)),
+        form(F.concat(first, initials(F.substr(names, F.length(first) + 1)))),
+        F.when(names.contains(" "), form(without_last_word(names), last_word(names))).otherwise(form(names)),
+        form(F.lit("")),
+    ))
+    usual = F.col("usual")
+    parts = pin(respelt.withColumns({"names": without_last_word(usual), "last": last_word(usual)}), "names")
+    shape = F.regexp_replace(F.regexp_replace("form.given", r"\S{2,}+", "**"), r"[^* ]", ".")
+    return parts.select("words", "share", F.posexplode(forms).alias("form_no", "form")).select(
+        "words", "share", (F.col("form_no") == 0).alias("whole"), "form.given", "form.surname", shape.alias("shape")
+    )
 
 
-def _abbreviated(given: str = "given") -> Column:
-    return F.length(given) == 1
+def _abbreviated() -> Column:
+    return F.col("shape").contains(".")
 
 
-def _with_chance(owners: DataFrame, people: DataFrame) -> DataFrame:
-    """Add the ``chance`` of the usual spelling of each owner's name on a newcomer.
+def _with_chance(owners: DataFrame, surnames: DataFrame) -> DataFrame:
+    """Add to each form of an owner's name the ``chance`` that a newcomer's, written in that shape, is the same.
 
     Given names are counted among owners only, who are mostly men. Surnames are far more varied, and are
     counted in both censuses. A district's own surnames count as far as surnames are seen to cluster: by
     how much more often two names of one district share a surname than any two names do.
     """
-    name = ["place", "usual_given", "usual_surname"]
-    both = stack_tables(owners.select(*name, F.lit(True).alias("owns")), people.select(*name))
-    names, size = settle_measured(
-        both.groupBy(*name).agg(F.max("owns").alias("owns")),
-        everyone=F.count("*"),
-        owners=F.count("owns"),
-        initials=F.count_if(F.col("owns") & _abbreviated("usual_given")),
-    )
-    groupings = {
-        "same_given": names.where("owns").groupBy("usual_given"),
-        "same_surname": names.groupBy("usual_surname"),
-        "same_place": names.groupBy("place"),
-        "local_kin": names.groupBy("place", "usual_surname"),
-    }
+    local, size = settle_measured(surnames.groupBy("place", "surname").count(), everyone=total("count"))
     counted, pairs = owners, {}
-    for alike, groups in groupings.items():
+    groupings = {"same_surname": ["surname"], "same_place": ["place"], "local_kin": ["place", "surname"]}
+    for alike, keys in groupings.items():
         n = F.col(alike).cast("double")
-        tally, measured = settle_measured(groups.agg(F.count("*").alias(alike)), pairs=total(n * (n - 1)))
-        counted, pairs[alike] = attach(counted, tally, tally.columns[:-1], spread_by=["owner"]), measured["pairs"]
+        tally = local.groupBy(*keys).agg(F.sum("count").alias(alike))
+        tally, measured = settle_measured(tally, pairs=total(n * (n - 1)))
+        counted, pairs[alike] = attach(counted, tally, keys, spread_by=["owner"]), measured["pairs"]
+    for key in ("given", "shape"):
+        tally = owners.groupBy(key).agg(F.count("*").alias(f"same_{key}"))
+        counted = attach(counted, tally, [key], spread_by=["owner"])
 
     anywhere = pairs["same_surname"] / max(size["everyone"] * (size["everyone"] - 1), 1)
     clustering = max(pairs["local_kin"] / (pairs["same_place"] + 1) - anywhere, 0.0)
-    given = F.col("same_given") / F.when(_abbreviated(), size["initials"]).otherwise(size["owners"] - size["initials"])
     surname = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / size["everyone"] * (1 - clustering)) / (
         (F.col("same_place") - 1) * clustering + (1 - clustering)
     )
-    return counted.select(*owners.columns, (given * surname).alias("chance"))
+    return counted.select(*owners.columns, (F.col("same_given") / F.col("same_shape") * surname).alias("chance"))
 
 
-def _keyed(names: DataFrame) -> DataFrame:
-    """Each name's ``pool`` under every degree of ``agreement``, within its district (``local``) and anywhere."""
-    initial = F.substring("given", 1, 1)
-    spelling = (
-        F.when(F.col("agreement") == "exact", F.concat_ws(" ", *_PARTS))
-        .when(F.col("agreement") == "respelled", F.concat_ws(" ", "usual_given", "usual_surname"))
-        .otherwise(F.concat_ws(" ", initial, "usual_surname"))
+def _keyed(forms: DataFrame, of_owners: bool) -> DataFrame:
+    """Each form's ``pool`` under every ``agreement`` that it can have, within its district (``local``) and anywhere.
+
+    In the pool of a shortened name, the whole names of one census meet the shorter forms of the other.
+    """
+    shortened, agreement = F.when(_abbreviated(), "initial").otherwise("partial"), F.col("agreement")
+    agreements = F.array_append(F.when(F.col("whole"), F.lit(["exact", "respelled"])).otherwise(F.array()), shortened)
+    detail = (
+        F.when(agreement == "exact", F.col("words"))
+        .when(agreement != "respelled", (F.col("whole") == of_owners).cast("string"))
+    )
+    views = spread_over(forms.withColumn("agreement", F.explode(agreements)), local=(True, False))
+    return views.withColumn(
+        "pool", F.xxhash64(*_EXPLANATION, "given", "surname", detail, F.when(F.col("local"), F.col("place")))
     )
-    views = spread_over(names, agreement=AGREEMENTS, local=(True, False))
-    return views.withColumn("pool", F.xxhash64(*_EXPLANATION, spelling, F.when(F.col("local"), F.col("place"))))
 
 
-def _candidates(people: DataFrame, owners: DataFrame) -> DataFrame:
-    """For each owner and explanation that fits someone: its likelihood ``ratio`` and its likeliest ``person``."""
+def _candidates(people: DataFrame, owners: DataFrame, forms: DataFrame) -> DataFrame:
+    """For each owner's form and explanation that fits someone: its likelihood ``ratio`` and likeliest ``person``."""
+    name = ["given", "surname"]
+    sought = owners.groupBy(*name).agg(F.max("whole").alias("owner_whole"))
+    useful = attach(forms, sought, name, spread_by=["words"]).where("whole OR owner_whole").drop("owner_whole")
     # A trace of a hash settles ties between namesakes in the same way on every run.
     preference = F.col("weight") * (1 + F.xxhash64("source", "row_pos") / 2.0**90)
-    pools = _keyed(people).groupBy("pool").agg(
-        F.count("*").alias("namesakes"),
-        F.sum("weight").alias("pool_weight"),
+    pools = _keyed(attach(people, useful, ["words"], spread_by=["person"]), of_owners=False).groupBy("pool").agg(
+        F.sum("namesakes").alias("namesakes"),
+        F.sum("pool_weight").alias("pool_weight"),
         F.max("weight").alias("best_weight"),
         F.max_by("person", preference).alias("person"),
     )
-    wanted = _keyed(spread_over(owners, origin=ORIGINS)).where(_abbreviated() == (F.col("agreement") == "initial"))
     scope = F.when(F.col("local"), F.col("place")).otherwise("")
-    places = people.groupBy("origin", "place").agg(F.sum("weight").alias("weight"))
+    wanted = _keyed(spread_over(owners, origin=ORIGINS), of_owners=True).withColumn("scope", scope)
+    places = people.groupBy("origin", "place").agg(F.sum("pool_weight").alias("weight"))
     scopes = spread_over(places, local=(True, False)).groupBy("origin", "local", scope.alias("scope"))
     matches = attach(
-        wanted.withColumn("scope", scope).join(pools, "pool"),
+        attach(wanted, pools, ["pool"], spread_by=["owner"]),
         scopes.agg(F.sum("weight").alias("scope_weight")),
         ["origin", "local", "scope"],
         spread_by=["owner"],
     )
-    as_spelt = F.when(F.col("agreement") == "exact", F.col("given_share") * F.col("surname_share")).otherwise(1.0)
+    as_spelt = F.when(F.col("agreement") == "exact", F.col("share")).otherwise(1.0)
     return stash(matches.select(
         "owner",
         *_EXPLANATION,
+        _abbreviated().alias("abbreviated"),
         "namesakes",
         "person",
         (F.col("pool_weight") / F.col("scope_weight") / (F.col("chance") * as_spelt)).alias("ratio"),
@@ -196,19 +231,19 @@ def _mixture_weights(ratios: np.ndarray, counts: np.ndarray, n_owners: int) -> n
     return weights
 
 
-def _prior_odds(candidates: DataFrame, owners: DataFrame) -> Column:
+def _prior_odds(candidates: DataFrame, n_owners: int) -> Column:
     """The odds of a candidate's explanation against that of a newcomer, learnt from a tally of the ratios.
 
-    An initial and a surname fit someone somewhere whether or not the owner moved, so they teach nothing.
-    Owners with an initial are taken to stay and move as often as those with a full name.
+    A shortened name fits someone somewhere whether or not the owner moved, so it teaches nothing. Its
+    bearers are taken to stay and move as often as the ``n_owners`` whose names have no initial.
     """
     kinds = list(product(("exact", "respelled"), (True, False)))
     is_kind = [(F.col("agreement") == agreement) & (F.col("local") == local) for agreement, local in kinds]
     low, high = map(F.lit, _LOG_RATIO_RANGE)
     rounded = F.pow(2, F.least(F.greatest(F.rint(F.log2("ratio")), low), high))
     ratios = F.array(*(F.max(F.when(test, rounded).otherwise(0.0)) for test in is_kind))
-    tally = candidates.groupBy("owner", "origin").agg(ratios.alias("ratios")).groupBy("origin", "ratios").count()
-    rows, n_owners = sorted(tally.collect()), owners.where(~_abbreviated()).count()
+    in_full = candidates.where("NOT abbreviated").groupBy("owner", "origin").agg(ratios.alias("ratios"))
+    rows = sorted(in_full.groupBy("origin", "ratios").count().collect())
 
     terms = []
     for origin in ORIGINS:
@@ -217,8 +252,9 @@ def _prior_odds(candidates: DataFrame, owners: DataFrame) -> Column:
         weights = _mixture_weights(table[:, 1:], table[:, 0], n_owners)
         for (agreement, local), odds in zip(kinds, weights / (1 - weights.sum())):
             applies = (F.col("origin") == origin) & (F.col("local") == local)
-            terms.append(F.when(applies & F.col("agreement").isin(agreement, "initial"), float(odds)).otherwise(0.0))
-    return sum(terms)
+            applies &= F.col("agreement").isin(agreement, "initial", "partial")
+            terms.append(F.when(applies, float(odds)).otherwise(0.0))
+    return sum(terms) * F.when(F.col("agreement") == "partial", PARTIAL_RATE).otherwise(1.0)
 
 
 def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -228,32 +264,34 @@ def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -
     how many people the name fits in that way. Unlikely links are returned too; filter them to taste.
     """
     people, owners = _people(roll_lines, returns), _owners(parcels)
-    respelt_people, respelt_owners = _respell(people, owners)
-    candidates = _candidates(respelt_people, _with_chance(respelt_owners, respelt_people))
-
-    rivals = Window.partitionBy("owner", "origin")
-    posterior = F.col("odds") * F.col("person_share") / (1 + F.sum("odds").over(rivals))
+    names = stash(stack_tables(people, owners).select("place", "words").distinct())
+    forms = stash(_forms(_respell(names)))
+    surnames = attach(names, forms.select("words", "surname").distinct(), ["words"], spread_by=["place"])
+    sought = stash(attach(owners.select("owner", "place", "words"), forms, ["words"], spread_by=["owner"]))
+    sought, size = settle_measured(_with_chance(sought, surnames), in_full=F.count_if(F.col("whole") & ~_abbreviated()))
+    candidates = _candidates(people, sought, forms)
+
+    posterior = F.col("odds") * F.col("person_share") / (1 + F.sum("odds").over(Window.partitionBy("owner", "origin")))
+    closest = F.min(F.struct(F.array_position(F.lit(list(AGREEMENTS)), F.col("agreement")), "agreement", "namesakes"))
     best = (
-        candidates.withColumn("odds", _prior_odds(candidates, owners) * F.col("ratio"))
+        candidates.withColumn("odds", _prior_odds(candidates, size["in_full"]) * F.col("ratio"))
         .withColumn("probability", posterior)
         .groupBy("owner", "origin", "person")
-        .agg(F.sum("probability").alias("probability"), F.min(F.struct("agreement", "namesakes")).alias("closest"))
+        .agg(F.sum("probability").alias("probability"), closest.alias("closest"))
         .groupBy("owner", "origin")
-        .agg(F.max(F.struct("probability", "closest.*", "person")).alias("best"))
+        .agg(F.max(F.struct("probability", "closest.agreement", "closest.namesakes", "person")).alias("best"))
         .select("owner", "best.*")
+        .join(owners.select("owner", *_OWNER, F.col("place").alias("place_1914")), "owner")
     )
-    return (
-        best.join(owners.select("owner", *_OWNER, F.col("place").alias("place_1914")), "owner")
-        .join(people, "person")
-        .select(
-            "origin",
-            "source",
-            "row_pos",
-            "name",
-            *_OWNER,
-            "agreement",
-            (F.col("place") != F.nullif("place_1914", F.lit(""))).alias("moved"),
-            "namesakes",
-            "probability",
-        )
+    lines = people.select("person", "origin", "source", "row_pos", "name", "place")
+    return attach(best, lines, ["person"], spread_by=["owner"]).select(
+        "origin",
+        "source",
+        "row_pos",
+        "name",
+        *_OWNER,
+        "agreement",
+        (F.col("place") != F.nullif("place_1914", F.lit(""))).alias("moved"),
+        "namesakes",
+        "probability",
     )

@@ -53,16 +53,19 @@ def one_edit_patterns(texts: DataFrame, column: str, by: Sequence[str] = ()) ->
     )
 
 
-def standard_spellings(counts: DataFrame, column: str, weight: str, ratio: int, by: Sequence[str] = ()) -> DataFrame:
+def standard_spellings(
+    counts: DataFrame, column: str, weight: str, ratio: int, by: Sequence[str] = (), rare: int = 0
+) -> DataFrame:
     """Add ``standard``: the heaviest text one edit away, if it has ``ratio`` times the weight, else the text.
 
-    ``counts`` has one row per text and is read several times. Ties go to the first text by code point.
+    Among texts that all weigh ``rare`` or less, the heaviest needs no such lead. ``counts`` has one row per
+    text and is read several times. Ties go to the first text by code point.
     """
     heaviest = F.min(F.struct((-F.col(weight)).alias("minus"), column)).over(Window.partitionBy("pattern"))
     corrections = (
         one_edit_patterns(counts, column, by)
         .withColumn("_best", heaviest)
-        .where(-F.col("_best.minus") >= F.col(weight) * ratio)
+        .where((-F.col("_best.minus") >= F.col(weight) * ratio) | (-F.col("_best.minus") <= rare))
         .groupBy(*by, column)
         .agg(F.min("_best")[column].alias("standard"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.names import last_word, with_plain_name
+from padron.functions.names import last_word, with_plain_name, without_last_word
 from padron.functions.numbers import decimal_comma, totals
 from padron.operators.filters import holds
 from padron.operators.ordered import at
@@ -29,6 +29,9 @@ GENERATION = 14
 LAST_BIRTH = 50
 SERVANT_AGES = (10, 29)
 
+# From this age on, someone who was never married is taken to keep a house of their own.
+HOUSEHOLDER_AGE = 45
+
 
 def lenient_age(cell: Column) -> Column:
     """The age in years, also from '3 meses', '9 días', '40 años' or '7,5'. An impossible age is null."""
@@ -38,27 +41,37 @@ def lenient_age(cell: Column) -> Column:
     return F.when(amount / per_year <= OLDEST_AGE, amount / per_year)
 
 
-def _read_people(rolls: Rolls) -> DataFrame:
-    """Lenient cells. A wife written as 'Ana Paz de Sosa' has the surname 'paz'."""
+def spelt_out_names(rolls: Rolls, *columns: Column | str) -> DataFrame:
+    """The columns of each line, with the plain ``words`` of its name and its own ``surname``.
+
+    A ditto mark stands for the surname above. A wife written as 'Ana Paz de Sosa' has the surname 'paz'.
+    """
+    plain = with_plain_name(share_out(rolls.lines), "words", F.coalesce("name", F.lit("")))
+    words = F.col("words")
+    ditto = last_word(words).isin(*DITTO_MARKS)
+    own_name = F.when(words.contains(" de "), F.regexp_replace(words, r"\A(\S++ .+?) de \S++\z", "$1")).otherwise(words)
+    surname = F.when(~ditto, last_word(own_name)).alias("surname")
+    people = Rolls(plain, rolls.blocks).numbered("words", surname, *columns)
+    spelt_out = F.when(ditto, F.trim(F.concat_ws(" ", without_last_word(words), "surname"))).otherwise(words)
+    return rolls.blocks.carry_forward(people, "surname").withColumns(
+        {"words": spelt_out, "surname": F.nullif("surname", F.lit(""))}
+    )
+
 
+def _read_people(rolls: Rolls) -> DataFrame:
     def initial(cell: str, codes: str) -> Column:
         letter = F.lower(F.substring(F.trim(cell), 1, 1))
         return F.when(letter.isin(*codes), letter).otherwise("")
 
-    plain = with_plain_name(share_out(rolls.lines), "words", F.col("name"))
-    own_name = F.regexp_replace("words", r"\A(\S++ .+?) de \S++\z", "$1")
-    people = Rolls(plain, rolls.blocks).numbered(
-        last_word(own_name).alias("written"),
+    people = spelt_out_names(
+        rolls,
         initial("sex", "fm").alias("sex"),
         initial("marital_status", "msw").alias("status"),
         lenient_age(F.col("age")).alias("age"),
         F.col("children").isNotNull().alias("asked_children"),
         F.xxhash64(*ROLL_CELLS).alias("cells"),
     )
-    spelt_out = F.when(~F.coalesce("written", F.lit("")).isin(*DITTO_MARKS), F.coalesce("written", F.lit("")))
-    carried = rolls.blocks.carry_forward(people.withColumn("surname", spelt_out).drop("written"), "surname")
-    return carried.withColumns({
-        "surname": F.nullif("surname", F.lit("")),
+    return people.withColumns({
         "woman": F.expr("sex = 'f' OR (sex = '' AND asked_children)"),
         "adult": F.coalesce(F.col("age") > GENERATION, F.col("status").isin("m", "w") | F.col("asked_children")),
     })
@@ -108,6 +121,8 @@ def _find_heads(rolls: Rolls, people: DataFrame) -> DataFrame:
         *rolls.blocks.keys,
         *("row_pos", "line_no", "surname", "status", "age", "woman"),
         F.when((F.col("line_no") == 0) | couple(0) | lone_parent, home).alias("home"),
+        home.alias("own_home"),
+        at("surname", 1).alias("next_surname"),
         couple(-1).alias("wife"),
         (holds(repeated) & F.col("surname").isNotNull()).alias("repeated"),
         holds(after_single_mother).alias("after_single_mother"),
@@ -141,9 +156,21 @@ def _relation() -> Column:
     )
 
 
+def _keeps_own_house() -> Column:
+    """Whether someone who would be the lodger of the household above rather lives apart from it.
+
+    That holds for the widowed and for older single people, unless the household's own surname carries on below.
+    """
+    established = (F.col("status") == "w") | ((F.col("status") == "s") & (F.col("age") >= HOUSEHOLDER_AGE))
+    household_goes_on = F.col("next_surname").isin(F.col("home.head_surname"), F.col("home.child_surname"))
+    return (_relation() == "lodger") & established & ~holds(household_goes_on)
+
+
 def infer_kinship(rolls: Rolls) -> DataFrame:
     """Every line with the ``head_pos`` of its household, its ``relation`` to that head, and its age in years."""
-    placed = rolls.blocks.carry_forward(_find_heads(rolls, _read_people(rolls)), "home")
+    families = rolls.blocks.carry_forward(_find_heads(rolls, _read_people(rolls)), "home")
+    opens = (F.col("row_pos") == F.col("home.head_pos")) | _keeps_own_house()
+    placed = rolls.blocks.carry_forward(families.withColumn("home", F.when(opens, F.col("own_home"))), "home")
     return placed.select(
         "source",
         "row_pos",

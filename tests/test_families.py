@@ -8,13 +8,14 @@ import pytest
 from padron.rolls import queries as rolls
 from padron.rolls import sql
 from padron.rolls.families import Rolls, child_spans, label_families
-from padron.rolls.kinship import infer_kinship
+from padron.rolls.kinship import household_types, infer_kinship
 from tests.awkward import roll
 from tests.support import assert_same_rows, frame, lines, rows_of, run_sql, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
 COLUMNS = "name sex marital_status age children expected"
+SEXES = ("Female", "Male")
 
 LABELLED = lines(
     "norte",
@@ -99,6 +100,43 @@ def test_everyone_is_related_to_a_head(as_if_huge, task_rows):
     assert (found[4].age, found[14].widowed) == (0.25, True)
 
 
+def village(draw, households):
+    """Made-up households of several kinds with everyone's true relation. One age in twenty was not written down."""
+    def person(surname, sex, status, age, relation, children=None):
+        return f"N {surname}", sex, status, str(age) if draw.random() > 0.05 else None, children, relation
+
+    for _ in range(households):
+        his, hers, mothers, servants, lodgers = (f"Apellido{draw.randrange(300)}" for _ in range(5))
+        (kind,) = draw.choices(["couple", "widow", "alone"], [7, 1, 2])
+        age, sex = draw.randint(28, 48), draw.choice(SEXES)
+        if kind == "alone":
+            yield person(his, sex, draw.choice(["Widowed", "Single"]), draw.randint(35, 65), "head")
+            continue
+        if kind == "couple":
+            yield person(his, "Male", "Married", age + draw.randint(0, 8), "head")
+        status, relation = ("Married", "spouse") if kind == "couple" else ("Widowed", "head")
+        yield person(hers, "Female", status, age, relation, "3")
+        for years in sorted(draw.sample(range(age - 18), draw.randint(kind == "widow", 5)), reverse=True):
+            yield person(his, draw.choice(SEXES), "Single", years, "child")
+        others = (
+            person(his, sex, "Single", age + 2, "sibling"),
+            person(mothers, "Female", "Widowed", age + 30, "parent", "5"),
+            person(servants, sex, "Single", draw.randint(12, 28), "servant"),
+            person(lodgers, "Male", "Single", draw.randint(30, 46), "lodger"),
+        )
+        yield from (line for line in others if kind == "couple" and draw.random() < 0.15)
+
+
+def test_relations_are_mostly_right_and_people_who_live_alone_head_their_households(spark):
+    rows = lines("norte", COLUMNS, *village(random.Random(0), 1500))
+    related = infer_kinship(Rolls.of(frame(spark, "roll_lines", rows)))
+    pairs = Counter((rows[row.row_pos]["expected"], row.relation) for row in related.collect())
+    totals = Counter(row["expected"] for row in rows)
+    least = dict(head=0.85, spouse=0.99, child=0.97, sibling=0.85, parent=0.8, servant=0.85, lodger=0.8)
+    assert not {name: share for name in totals if (share := pairs[name, name] / totals[name]) < least[name]}
+    assert household_types(related).where("household_type = 'no_family'").first().households >= 200
+
+
 def test_households_are_typed_by_who_lives_with_the_head(spark, tmp_path):
     young = lines("sur", COLUMNS, ("Leo Sosa", "Male", "Single", "50"), *[("Juan Paz", "Male", "Married", "25")] * 2)
     wife = {**RELATED[1], "source": "sur", "row_pos": 9}
