@@ -33,28 +33,31 @@ def _counted(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def farm_normalize(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Stage 1: drop blank and illegible returns, code the tenure and turn every area into hectares."""
+    """Stage 1: drop blank and illegible returns, code the tenure and turn every area into hectares.
+
+    ``data_dir`` may also be a folder of raw workbooks.
+    """
     folder = output_folder(spark, output_dir, "farm_normalize")
-    return _CENSUS.normalize_stage(_CENSUS.read_raw(spark, data_dir), folder)
+    return _CENSUS.normalize_stage(_CENSUS.raw_in(spark, data_dir, folder), folder)
 
 
 def farm_filter_funnel(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Stage 2: pass the normalised farms through five nested filters, and keep every population on the way.
 
-    ``data_dir`` may also be the output of stage 1.
+    ``data_dir`` may also be the output of stage 1, or a folder of such workbooks.
     """
     folder = output_folder(spark, output_dir, "farm_filter_funnel")
-    funnel, _ = _CENSUS.filter_stage(_CENSUS.farms_in(spark, data_dir), folder)
+    funnel, _ = _CENSUS.filter_stage(_CENSUS.farms_in(spark, data_dir, folder), folder)
     return funnel
 
 
 def farm_district_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Stage 3: farms by tenure, land, crops and machines per district and size class, with and without crops.
 
-    ``data_dir`` may also be the output of stage 1 or 2.
+    ``data_dir`` may also be the output of stage 1 or 2, or a folder of such workbooks.
     """
     folder = output_folder(spark, output_dir, "farm_district_report")
-    summary = _CENSUS.district_stage(_CENSUS.funnel_in(spark, data_dir), folder)
+    summary = _CENSUS.district_stage(_CENSUS.funnel_in(spark, data_dir, folder), folder)
     return summary.select("source", "population", "class_no", "farms", *reports.tenure_names("farms"), *MEASURES)
 
 
@@ -64,7 +67,7 @@ def farm_regional_report(spark: SparkSession, data_dir: Location, output_dir: Lo
     ``data_dir`` may also be the output of stage 1, 2 or 3.
     """
     folder = output_folder(spark, output_dir, "farm_regional_report")
-    return _CENSUS.regional_stage(_CENSUS.summary_in(spark, data_dir), folder)
+    return _CENSUS.regional_stage(_CENSUS.summary_in(spark, data_dir, folder), folder)
 
 
 def farm_funnel_counts(spark: SparkSession, data_dir: Location) -> DataFrame:

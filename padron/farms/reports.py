@@ -52,11 +52,15 @@ def count_steps(funnel: DataFrame, by: Sequence[str] = BY_SOURCE) -> DataFrame:
     return funnel.groupBy(*by, "last_step").agg(F.count("*").alias("farms"))
 
 
+def _first_step(tally: DataFrame) -> Column:
+    """A farm is in every population up to its ``last_step``, unless the tally names a ``first_step``."""
+    return F.col("first_step") if "first_step" in tally.columns else F.lit(0)
+
+
 def funnel_report(tally: DataFrame, sources: DataFrame) -> DataFrame:
     """The audit sheet: for every source and step, the rows left, with the step's sheet and description."""
-    survivors = tally.select(
-        *sources.columns, F.explode(F.sequence(F.lit(0), "last_step")).alias("step"), F.col("farms").alias("n_rows")
-    )
+    steps = F.explode(F.sequence(_first_step(tally), "last_step"))
+    survivors = tally.select(*sources.columns, steps.alias("step"), F.col("farms").alias("n_rows"))
     sheet = F.get(F.lit(list(FUNNEL_SHEETS)), F.col("step"))
     return densify(survivors, sources, step=range(len(FUNNEL_SHEETS))).select(
         *sources.columns, "step", sheet.alias("sheet"), describe_sheet(sheet).alias("description"), "n_rows"
@@ -66,8 +70,8 @@ def funnel_report(tally: DataFrame, sources: DataFrame) -> DataFrame:
 def by_population(tally: DataFrame) -> DataFrame:
     """Repeat the tally's classed rows for each reported ``population`` that they belong to."""
     reported = F.col("class_no").isNotNull() & (F.col("last_step") >= TENURED)
-    populations = F.when(reported, F.sequence(F.lit(TENURED), "last_step"))
-    return tally.withColumn("population", F.explode(populations)).drop("last_step")
+    populations = F.when(reported, F.sequence(F.greatest(_first_step(tally), F.lit(TENURED)), "last_step"))
+    return tally.withColumn("population", F.explode(populations)).drop("first_step", "last_step")
 
 
 def size_class_summary(tally: DataFrame, sources: DataFrame, sizes: SizeScheme = FARM_SIZES) -> DataFrame:

@@ -1,58 +1,146 @@
-"""District summaries read back from finished workbooks, which may have been made elsewhere or corrected by hand."""
+"""Farms and district summaries read back from workbooks, which may have been made elsewhere or corrected by hand."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.farms.reports import tenure_pivot
-from padron.farms.rules import AREAS, FUNNEL_SHEETS, TENURED
-from padron.farms.workbooks import AREA_FRAGMENT, DISTRICT_SHEETS, FARM_HEADINGS, TENURE_FRAGMENT
-from padron.functions.numbers import coerce_numeric
+from padron.farms.reports import split_by_tenure, tenure_names
+from padron.farms.rules import AREAS, FUNNEL_SHEETS, MEASURES, TENURED, TENURES
+from padron.farms.workbooks import (
+    AREA_FRAGMENT,
+    DISTRICT_SHEETS,
+    DISTRICT_SUFFIX,
+    FARM_HEADINGS,
+    FUNNEL_SUFFIX,
+    TENURE_FRAGMENT,
+)
+from padron.functions.numbers import coerce_numeric, decimal_comma
 from padron.functions.sizes import FARM_SIZES, SizeScheme
-from padron.operators.headings import assign_columns, lower_headings, place_like, place_of, trim_headings
-from padron.operators.tables import stack_tables
+from padron.functions.text import fold, tenure_code
+from padron.operators.headings import assign_columns, place_like, place_of
+from padron.operators.tables import densify, stack_tables
+from padron.session import settle
+from padron.sources.finished import Shelf
 from padron.sources.tables import CROPS
-from padron.sources.workbooks import decode_sheets, intact, page_rows
+from padron.sources.workbooks import page_rows
+
+_FIGURES = ("farms", *AREAS)
+
+
+def typed_number(cell: Column) -> Column:
+    """A figure as a person may have typed it, with a decimal comma or point."""
+    return coerce_numeric(decimal_comma(cell))
+
+
+def typed_tenure(cell: Column) -> Column:
+    """The code of a known tenure, however it was typed. Any other cell stays as it is."""
+    return F.when(tenure_code(cell).isin(*TENURES), tenure_code(cell)).otherwise(cell)
 
 
-def _columns(files: DataFrame, sheet: str, places: dict[str, Column | int]) -> DataFrame:
-    """Named cells of one sheet, with the file as ``source``. Places may refer to the cleaned ``headings``."""
-    pages = (
-        intact(decode_sheets(files, sheet))
-        .withColumn("headings", trim_headings(lower_headings(F.col("header"))))
-        .withColumn("places", F.array(*map(F.lit, places.values())))
+def farms_from_cells(lines: DataFrame) -> DataFrame:
+    """Normalised farms from the ``cells`` of their rows in a workbook. No unit is converted again."""
+    named = lines.select("*", *assign_columns(F.col("cells"), list(FARM_HEADINGS)))
+    area, *others = (typed_number(F.col(name)).alias(name) for name in MEASURES)
+    return named.select(
+        *lines.drop("cells").columns,
+        "holder",
+        typed_tenure(F.col("tenure")).alias("tenure"),
+        area,
+        F.when(typed_number(F.col("area")).isNull(), F.col("area")).alias("area_text"),
+        "unit",
+        *others,
     )
+
+
+def _with_headings(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("headings", F.transform("header", lambda heading: fold(heading)))
+
+
+def _columns(pages: DataFrame, places: dict[str, Column | int]) -> DataFrame:
+    """Named cells of the rows that are not blank. Places may refer to the folded ``headings``."""
+    placed = _with_headings(pages).withColumn("places", F.array(*map(F.lit, places.values())))
+    rows = page_rows(placed, "path", "source", "sheet", "places")
     cells = assign_columns(F.col("cells"), list(places), F.col("places"))
-    return page_rows(pages, "path", "places").select(F.col("path").alias("source"), *cells)
+    return rows.select("path", "source", "sheet", "row_pos", *cells).dropna(how="all", subset=list(places))
+
+
+def _row_faults(rows: DataFrame, fault: Column) -> DataFrame:
+    reason = F.format_string("has %s in row %d of %s", fault, F.col("row_pos") + 2, "sheet")
+    return rows.where(fault.isNotNull()).groupBy("path", "source").agg(F.min_by(reason, "row_pos").alias("reason"))
+
+
+def _size_classes(pages: DataFrame, sizes: SizeScheme) -> tuple[DataFrame, DataFrame]:
+    """The figures of the districts' size sheets, and the workbooks in which some cannot be understood."""
+    crops = {crop: place_of(F.col("headings"), fold(F.lit(FARM_HEADINGS[crop]))) for crop in CROPS}
+    rows = _columns(pages, {"size_class": 0, "farms": 1, "area": 2, **crops})
+    labels = F.array(*(fold(F.lit(label)) for label in sizes.labels))
+    rows = settle(rows.withColumn("class_no", place_of(labels, fold(F.col("size_class"))) + 1))
+    unparsed = F.exists(F.array(*_FIGURES), lambda cell: cell.isNotNull() & typed_number(cell).isNull())
+    fault = F.when(F.col("class_no").isNull(), "an unknown size class").when(unparsed, "a figure that is no number")
+    population = F.coalesce(*(F.when(F.col("sheet") == names[0], step) for step, names in DISTRICT_SHEETS.items()))
+    classes = rows.select(
+        "source",
+        population.alias("population"),
+        "class_no",
+        typed_number(F.col("farms")).try_cast("long").alias("farms"),
+        *(typed_number(F.col(name)).alias(name) for name in AREAS),
+    )
+    return classes, _row_faults(rows, fault)
+
+
+def _tenures(pages: DataFrame, sizes: SizeScheme) -> tuple[DataFrame, DataFrame]:
+    """Each classed farm of the funnels under its tenure, and the workbooks in which some cannot be understood."""
+    tenure, area = (place_like(F.col("headings"), fragment) for fragment in (TENURE_FRAGMENT, AREA_FRAGMENT))
+    headless = _with_headings(pages).where(tenure.isNull() | area.isNull()).select(
+        "path", "source", F.lit("has no heading for the tenure or the area").alias("reason")
+    )
+    typed = {"tenure": typed_tenure(F.col("tenure")), "area": typed_number(F.col("area")), "farms": F.lit(1)}
+    farms = _columns(pages, {"tenure": tenure, "area": area}).withColumns(typed).where("area >= 0")
+    unknown = F.when(F.col("tenure").isNull() | ~F.col("tenure").isin(*TENURES), "an unknown tenure")
+    split = farms.withColumns(split_by_tenure("farms", "area")).select(
+        "source",
+        F.lit(TENURED).alias("population"),
+        sizes.classify(F.col("area")).alias("class_no"),
+        *tenure_names("farms", "area"),
+    )
+    return split, headless.distinct().union(_row_faults(farms, unknown))
 
 
 def summary_from_workbooks(
-    district_files: DataFrame, funnel_files: DataFrame, sizes: SizeScheme = FARM_SIZES
-) -> DataFrame:
-    """Rows that the regional report can add up, from workbooks of either layout.
+    shelf: Shelf, populations: Sequence[int] = (TENURED,), sizes: SizeScheme = FARM_SIZES
+) -> tuple[DataFrame, DataFrame]:
+    """The district summaries in workbooks of either layout, and the ``reason`` for each ``path`` that is of no use.
 
-    Farms, land and crops come from the district workbooks. Those do not split land by tenure, so that
-    comes from the farms in the funnel workbooks.
+    Farms, land and crops come from a district's workbook. That does not split land by tenure, which comes
+    from the farms in its funnel workbook. A district counts only if both can be used.
     """
-    headings = F.col("headings")
-    crops = {crop: place_of(headings, FARM_HEADINGS[crop].lower()) for crop in CROPS}
-    size_sheet, _ = DISTRICT_SHEETS[TENURED]
-    classes = (
-        _columns(district_files, size_sheet, {"size_class": 0, "farms": 1, "area": 2, **crops})
-        .where(F.col("size_class").isin(*sizes.labels))
-        .select(
-            "source",
-            F.array_position(F.lit(list(sizes.labels)), F.col("size_class")).cast("int").alias("class_no"),
-            coerce_numeric(F.col("farms")).try_cast("long").alias("farms"),
-            *(coerce_numeric(F.col(name)).alias(name) for name in AREAS),
-        )
+    districts, funnels = shelf.workbooks(DISTRICT_SUFFIX), shelf.workbooks(FUNNEL_SUFFIX)
+    kinds = stack_tables(districts.withColumn("district", F.lit(True)), funnels)
+    copies = kinds.groupBy("district", "source", "volume").agg(F.min("path").alias("path"), F.count("*").alias("n"))
+    if twice := copies.where("n > 1").first():
+        raise ValueError(f"{twice['path']} lies more than once below {shelf.folder.uri}, and would be counted twice")
+
+    district_pages, unreadable_districts = shelf.open(districts, [DISTRICT_SHEETS[step][0] for step in populations])
+    funnel_pages, unreadable_funnels = shelf.open(funnels, [list(FUNNEL_SHEETS)[TENURED]])
+    classes, unclear_districts = _size_classes(district_pages, sizes)
+    tenures, unclear_funnels = _tenures(funnel_pages, sizes)
+    unpaired = (
+        own.join(others, "source", "left_anti").withColumn("reason", F.lit(f"has no {suffix} workbook to go with it"))
+        for own, others, suffix in ((districts, funnels, FUNNEL_SUFFIX), (funnels, districts, DISTRICT_SUFFIX))
     )
-    places = {"tenure": place_like(headings, TENURE_FRAGMENT), "area": place_like(headings, AREA_FRAGMENT)}
-    farms = (
-        _columns(funnel_files, list(FUNNEL_SHEETS)[TENURED], places)
-        .withColumn("area", coerce_numeric(F.col("area")))
-        .withColumn("class_no", sizes.classify(F.col("area")))
-        .where("area >= 0")
+    faults = stack_tables(unreadable_districts, unreadable_funnels, unclear_districts, unclear_funnels, *unpaired)
+    faults = settle(faults.select("path", "source", "reason"))
+    summary = densify(
+        stack_tables(classes, tenures), districts.select("source"), population=populations, class_no=sizes.numbers
     )
-    return stack_tables(classes, tenure_pivot(farms)).withColumn("population", F.lit(TENURED))
+    return settle(summary.join(faults, "source", "left_anti")), faults.drop("source")
+
+
+def disagreements(summary: DataFrame) -> DataFrame:
+    """The size classes for which a district's workbook and its funnel workbook count different farms."""
+    by_tenure = sum(map(F.col, tenure_names("farms")))
+    differing = summary.where((F.col("population") == TENURED) & (F.col("farms") != by_tenure))
+    return differing.select("source", "class_no", "farms", by_tenure.alias("farms_by_tenure"))

@@ -39,7 +39,8 @@ def _folder() -> Column:
     return F.substring_index("path", "/", 1)
 
 
-def _is_expected() -> Column:
+def is_expected() -> Column:
+    """Whether ``path`` is that of a workbook directly in one of the inbox's folders."""
     return _folder().isin(*FOLDERS) & directly_in(None, ENDING)
 
 
@@ -70,12 +71,12 @@ def decoded_status(pages: DataFrame) -> DataFrame:
 def _status(files: DataFrame, pages: DataFrame) -> DataFrame:
     reason = f"not a {ENDING} file directly in one of the folders {', '.join(FOLDERS)}"
     verdict = {"status": F.lit("ignored"), "reason": F.lit(reason)}
-    return stack_tables(decoded_status(pages), files.where(~_is_expected()).select("path").withColumns(verdict))
+    return stack_tables(decoded_status(pages), files.where(~is_expected()).select("path").withColumns(verdict))
 
 
 def ingest_status(files: DataFrame) -> DataFrame:
     """Whether each file is 'ok', 'ignored', 'unreadable' or has a 'bad_layout', with its rows and the reason."""
-    return _status(files, decode_sheets(files.where(_is_expected()), with_rows=False))
+    return _status(files, decode_sheets(files.where(is_expected()), with_rows=False))
 
 
 def report_rejected(rejected: DataFrame, folder: Folder) -> None:
@@ -94,6 +95,6 @@ class Landed:
 
 def land_workbooks(files: DataFrame, folder: Folder) -> Landed:
     """Decode the files once into a stored table, and report those that are left out."""
-    pages = store(decode_sheets(files.where(_is_expected())), folder, "pages")
+    pages = store(decode_sheets(files.where(is_expected())), folder, "pages")
     report_rejected(_status(files, pages).where("status != 'ok'"), folder)
     return Landed(pages, decoded_status(pages).where("status = 'ok'").select(source_name(ENDING).alias("source")))

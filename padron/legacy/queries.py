@@ -2,7 +2,7 @@
 
 Each reads the tables in ``data_dir``. A job that writes does so in ``output_dir``, by default a new
 scratch folder. ``versions`` chooses among the two older rule sets. A stage may also be given the
-output of an earlier stage as its ``data_dir``.
+output or just the workbooks of an earlier stage as its ``data_dir``, and stage 1 a folder of raw workbooks.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def legacy_normalize(
 ) -> DataFrame:
     """Stage 1 for the older sheets: typed farms, written under each sheet's own headings."""
     census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_normalize")
-    return census.normalize_stage(census.read_raw(spark, data_dir), folder)
+    return census.normalize_stage(census.raw_in(spark, data_dir, folder), folder)
 
 
 def legacy_filter_funnel(
@@ -67,7 +67,7 @@ def legacy_filter_funnel(
 ) -> DataFrame:
     """Stage 2 for the older sheets: write the six populations, and return how many rows each keeps."""
     census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_filter_funnel")
-    _, counts = census.filter_stage(census.farms_in(spark, data_dir), folder)
+    _, counts = census.filter_stage(census.farms_in(spark, data_dir, folder), folder)
     return counts.select("version", "source", "step", "n_rows")
 
 
@@ -76,7 +76,7 @@ def legacy_district_report(
 ) -> DataFrame:
     """Stage 3 for the older sheets: per district and size class, the sum of every measure that its sheet has."""
     census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_district_report")
-    return by_column(census.district_stage(census.funnel_in(spark, data_dir), folder))
+    return by_column(census.district_stage(census.funnel_in(spark, data_dir, folder), folder))
 
 
 def legacy_regional_report(
@@ -84,7 +84,7 @@ def legacy_regional_report(
 ) -> DataFrame:
     """All four stages for the older sheets as one plan, which writes only each version's regional workbook."""
     census, folder = LegacyCensus(tuple(versions)), output_folder(spark, output_dir, "legacy_regional_report")
-    return census.regional_stage(census.summary_in(spark, data_dir), folder)
+    return census.regional_stage(census.summary_in(spark, data_dir, folder), folder)
 
 
 def farm_version_comparison(spark: SparkSession, data_dir: Location) -> DataFrame:

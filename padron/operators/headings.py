@@ -22,7 +22,7 @@ def trim_headings(header: Column) -> Column:
     return F.transform(header, lambda heading: F.trim(heading))
 
 
-def place_of(header: Column, heading: str | bool) -> Column:
+def place_of(header: Column, heading: Column | str | bool) -> Column:
     """The place, from 0, of the leftmost entry equal to ``heading``, or null."""
     return F.nullif(F.array_position(header, heading), F.lit(0)).cast("int") - 1
 

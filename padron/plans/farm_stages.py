@@ -1,29 +1,39 @@
 """The four stages of the farm census: normalise, filter, tabulate by district, add up.
 
 Each stage stores its table and writes its workbooks in a folder of its own. Given that folder as its
-input, the next stage runs alone on what is stored there. Given raw tables instead, it does the earlier
-stages' work within its own plan, and writes none of their output.
+input, the next stage runs alone: on the workbooks as they are now, or on the stored table if nobody has
+touched them. Given raw tables instead, it does the earlier stages' work within its own plan, and writes
+none of their output.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from padron.farms.funnel import apply_funnel
 from padron.farms.normalize import normalize_farms
 from padron.farms.reports import count_steps, funnel_report, regional_report, size_class_summary, tally_farms
-from padron.farms.rules import PUBLISHED_RULES, FarmRules
-from padron.farms.workbooks import FarmWorkbooks, current_workbooks
+from padron.farms.reread import farms_from_cells
+from padron.farms.rules import FUNNEL_SHEETS, PUBLISHED_RULES, FarmRules
+from padron.farms.workbooks import DISTRICT_SUFFIX, FUNNEL_SUFFIX, FarmWorkbooks, current_workbooks
 from padron.folders import Folder, Location
+from padron.inbox import layouts
+from padron.operators.headings import place_of
+from padron.operators.joins import attach
 from padron.plans.editions import Edition
-from padron.session import settle
+from padron.session import output_folder, settle
 from padron.sinks.tables import StoredTable, load, store
 from padron.sinks.workbooks import MANIFEST
-from padron.sources.tables import read_table, sources_of
+from padron.sources.files import read_inbox
+from padron.sources.finished import Shelf
+from padron.sources.tables import FARM_CELLS, read_table, sources_of
+from padron.sources.workbooks import lines_by_position, page_rows
 
 # The subfolder of each stage within a whole run, and the table that the stage stores there.
 NORMALIZED, FILTERED, DISTRICTS, REGION = "1_normalized", "2_filtered", "3_districts", "4_region"
@@ -32,15 +42,21 @@ FARMS, FUNNEL, SUMMARY, REPORT = "farms", "funnel", "summary", "report"
 
 @dataclass(frozen=True, eq=False)
 class Districts:
-    """Rows about districts, with the list of all ``sources``, since a district may have no row left."""
+    """Rows about districts, with the list of all ``sources``, since a district may have no row left.
+
+    A funnel that is not ``nested`` lists each population apart, as its sheets do, under its ``last_step``.
+    """
 
     sources: DataFrame
     rows: DataFrame
+    nested: bool = True
 
 
 class FarmCensus(ABC):
     """The stages for one layout of the farm sheets. Subclasses supply what differs between layouts."""
 
+    raw_table: ClassVar[str]
+
     @property
     @abstractmethod
     def workbooks(self) -> FarmWorkbooks:
@@ -50,6 +66,18 @@ class FarmCensus(ABC):
     def read_raw(self, spark: SparkSession, data_dir: Location) -> Districts:
         """The lines as typed, from the tables in a folder."""
 
+    @abstractmethod
+    def land(self, files: DataFrame, folder: Folder) -> Districts:
+        """The lines as typed, from raw workbooks. Those that cannot be used are reported in the folder."""
+
+    @abstractmethod
+    def own_workbooks(self, workbooks: DataFrame) -> DataFrame:
+        """Those of a folder's workbooks that lie where a stage writes them, with their regions."""
+
+    @abstractmethod
+    def reread(self, headers: DataFrame, lines: DataFrame) -> Districts:
+        """Typed farms from each source's ``header`` and the ``cells`` of its rows in a stage's workbook."""
+
     @abstractmethod
     def normalize(self, raw: Districts) -> Districts:
         """Typed farms from raw lines."""
@@ -70,35 +98,92 @@ class FarmCensus(ABC):
     def add_up(self, summary: DataFrame) -> DataFrame:
         """The regional report."""
 
-    def _stored(self, spark: SparkSession, input_dir: Location, name: str) -> Districts | None:
-        """A stage's output, if the folder holds it. The manifest of its workbooks lists its sources."""
-        folder = Folder.at(spark, input_dir)
+    def _stored(self, spark: SparkSession, folder: Folder, name: str) -> Districts | None:
+        """A stage's table, if the folder holds it. The manifest of its workbooks lists its sources."""
         if not StoredTable(spark, folder, name).versions():
             return None
         sources = load(spark, folder, MANIFEST).where("volume = 0").drop("volume", "file", "bytes")
         return Districts(sources, load(spark, folder, name))
 
-    def farms_in(self, spark: SparkSession, input_dir: Location) -> Districts:
+    def _shelf(self, spark: SparkSession, input_dir: Location | Shelf) -> Shelf | None:
+        """The workbooks of a folder, unless it is one of raw tables."""
+        if isinstance(input_dir, Shelf):
+            return input_dir
+        folder = Folder.at(spark, input_dir)
+        return None if folder.has(f"{self.raw_table}.parquet") else Shelf.at(spark, folder)
+
+    def _read_sheets(self, shelf: Shelf, suffix: str, sheets: Sequence[str], report_to: Folder | None) -> Districts:
+        """The farms on some sheets of a stage's workbooks. A source with a faulty one is reported and left out."""
+        keys = [*self.workbooks.regions, "source"]
+        pages, faulty = shelf.open(self.own_workbooks(shelf.workbooks(suffix)), sheets)
+        faulty = settle(faulty)
+        report_to = output_folder(pages.sparkSession, report_to, "rejected")
+        layouts.report_rejected(faulty.select("path", "reason"), report_to)
+        pages = attach(pages, faulty.select(*keys).distinct(), keys, "left_anti", spread_by=["first_pos"])
+        if sheets:
+            pages = pages.withColumn("last_step", place_of(F.lit(list(sheets)), F.col("sheet")))
+        header = F.max_by("header", F.struct(F.size("header"), "header")).alias("header")
+        lines = page_rows(pages, *keys, "last_step") if sheets else page_rows(pages, *keys)
+        return self.reread(pages.groupBy(*keys).agg(header), lines)
+
+    def farms_on(self, shelf: Shelf, report_to: Folder | None = None) -> Districts:
+        """Normalised farms, as the workbooks of stage 1 hold them now."""
+        return self._read_sheets(shelf, "", (), report_to)
+
+    def funnel_on(self, shelf: Shelf, report_to: Folder | None = None) -> Districts:
+        """The six populations, as the workbooks of stage 2 hold them now. No filter is applied again."""
+        return replace(self._read_sheets(shelf, FUNNEL_SUFFIX, list(FUNNEL_SHEETS), report_to), nested=False)
+
+    def raw_in(self, spark: SparkSession, input_dir: Location, report_to: Folder) -> Districts:
+        """The lines as typed, from raw tables or else from raw workbooks."""
+        if Folder.at(spark, input_dir).has(f"{self.raw_table}.parquet"):
+            return self.read_raw(spark, input_dir)
+        return self.land(read_inbox(spark, input_dir, "workbooks", layouts.FARMS), report_to)
+
+    def farms_in(self, spark: SparkSession, input_dir: Location | Shelf, report_to: Folder | None = None) -> Districts:
         """Normalised farms, from the output of stage 1 or from raw tables."""
-        return self._stored(spark, input_dir, FARMS) or self.normalize(self.read_raw(spark, input_dir))
-
-    def funnel_in(self, spark: SparkSession, input_dir: Location) -> Districts:
+        if not (shelf := self._shelf(spark, input_dir)):
+            return self.normalize(self.read_raw(spark, input_dir))
+        if (stored := self._stored(spark, shelf.folder, FARMS)) and shelf.is_untouched():
+            return stored
+        if not stored and self.own_workbooks(shelf.workbooks()).isEmpty():
+            raise FileNotFoundError(f"{shelf.folder.uri} holds neither {self.raw_table}.parquet nor any workbook")
+        return self.farms_on(shelf, report_to)
+
+    def funnel_in(self, spark: SparkSession, input_dir: Location | Shelf, report_to: Folder | None = None) -> Districts:
         """Filtered farms, from the output of stage 2 or from anything earlier."""
-        return self._stored(spark, input_dir, FUNNEL) or self.filter(self.farms_in(spark, input_dir))
-
-    def summary_in(self, spark: SparkSession, input_dir: Location) -> DataFrame:
-        """District summaries, from the output of stage 3 or from anything earlier."""
-        if stored := self._stored(spark, input_dir, SUMMARY):
-            return stored.rows
-        funnel = self.funnel_in(spark, input_dir)
-        return self.summarize(self.tally(funnel.rows), funnel.sources)
+        if shelf := self._shelf(spark, input_dir):
+            if (stored := self._stored(spark, shelf.folder, FUNNEL)) and shelf.is_untouched():
+                return stored
+            if stored or not self.own_workbooks(shelf.workbooks(FUNNEL_SUFFIX)).isEmpty():
+                return self.funnel_on(shelf, report_to)
+        return self.filter(self.farms_in(spark, shelf or input_dir, report_to))
+
+    def summary_in(self, spark: SparkSession, input_dir: Location, report_to: Folder | None = None) -> DataFrame:
+        """District summaries, from the untouched output of stage 3 or from anything earlier."""
+        if shelf := self._shelf(spark, input_dir):
+            if (stored := self._stored(spark, shelf.folder, SUMMARY)) and shelf.is_untouched():
+                return stored.rows
+            if stored or not shelf.workbooks(DISTRICT_SUFFIX).isEmpty():
+                raise ValueError(
+                    f"The district workbooks in {shelf.folder.uri} are not as stage 3 wrote them. "
+                    "Add them up with farm_workbook_totals, from a folder that also holds their funnel workbooks."
+                )
+        funnel = self.funnel_in(spark, shelf or input_dir, report_to)
+        return self.summarize(self._tally_of(funnel, self.tally), funnel.sources)
+
+    @staticmethod
+    def _tally_of(funnel: Districts, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        tally = count(funnel.rows)
+        return tally if funnel.nested else tally.withColumn("first_step", F.col("last_step"))
 
     def _audit(self, tally: DataFrame, sources: DataFrame) -> DataFrame:
         return funnel_report(tally, sources.select(*self.workbooks.regions, "source"))
 
     def audit(self, funnel: Districts) -> DataFrame:
         """The rows that every source has left after each step."""
-        return self._audit(count_steps(funnel.rows, [*self.workbooks.regions, "source"]), funnel.sources)
+        keys = [*self.workbooks.regions, "source"]
+        return self._audit(self._tally_of(funnel, lambda rows: count_steps(rows, keys)), funnel.sources)
 
     def normalize_stage(self, raw: Districts, folder: Folder) -> DataFrame:
         """Stage 1: store the normalised farms and write ``<source>.xlsx``."""
@@ -116,7 +201,7 @@ class FarmCensus(ABC):
 
     def district_stage(self, funnel: Districts, folder: Folder) -> DataFrame:
         """Stage 3: store the district summaries and write ``<source>_tabla_final_calculos.xlsx``."""
-        tally = settle(self.tally(funnel.rows))
+        tally = settle(self._tally_of(funnel, self.tally))
         summary = store(self.summarize(tally, funnel.sources), folder, SUMMARY)
         self.workbooks.write_districts(self._audit(tally, funnel.sources), summary, funnel.sources, folder)
         return summary
@@ -134,9 +219,9 @@ class FarmCensus(ABC):
     def run(self, spark: SparkSession, read_raw: Callable[[Folder], Districts], edition: Edition) -> DataFrame:
         """All four stages, each on the stored output of the one before, resuming at the first unfinished one."""
         farms = edition.run_stage(NORMALIZED, lambda to: self.normalize_stage(read_raw(to), to))
-        funnel = edition.run_stage(FILTERED, lambda to: self.filter_stage(self.farms_in(spark, farms), to))
-        summary = edition.run_stage(DISTRICTS, lambda to: self.district_stage(self.funnel_in(spark, funnel), to))
-        report = edition.run_stage(REGION, lambda to: self.regional_stage(self.summary_in(spark, summary), to))
+        funnel = edition.run_stage(FILTERED, lambda to: self.filter_stage(self._stored(spark, farms, FARMS), to))
+        summary = edition.run_stage(DISTRICTS, lambda to: self.district_stage(self._stored(spark, funnel, FUNNEL), to))
+        report = edition.run_stage(REGION, lambda to: self.regional_stage(load(spark, summary, SUMMARY), to))
         edition.publish()
         return self._in_order(load(spark, report, REPORT))
 
@@ -145,6 +230,8 @@ class FarmCensus(ABC):
 class CurrentCensus(FarmCensus):
     """The stages for the current layout of 17 cells."""
 
+    raw_table: ClassVar[str] = "farm_returns"
+
     rules: FarmRules = PUBLISHED_RULES
 
     @property
@@ -155,6 +242,16 @@ class CurrentCensus(FarmCensus):
         returns = read_table(spark, data_dir, "farm_returns")
         return Districts(sources_of(returns), returns)
 
+    def land(self, files: DataFrame, folder: Folder) -> Districts:
+        landed = layouts.land_workbooks(files, folder)
+        return Districts(landed.sources, lines_by_position(landed.pages, FARM_CELLS))
+
+    def own_workbooks(self, workbooks: DataFrame) -> DataFrame:
+        return workbooks.where("place = ''")
+
+    def reread(self, headers: DataFrame, lines: DataFrame) -> Districts:
+        return Districts(headers.select("source"), farms_from_cells(lines))
+
     def normalize(self, raw: Districts) -> Districts:
         return Districts(raw.sources, normalize_farms(raw.rows, self.rules))
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.farms.reports import regional_report
+from padron.farms.reread import typed_number, typed_tenure
 from padron.farms.workbooks import FARM_HEADINGS, FarmWorkbooks
-from padron.folders import Location
-from padron.legacy.headers import AREA, HOLDER, measures_part, named_measures, sheet_layouts
+from padron.folders import Folder, Location
+from padron.inbox.layouts import decoded_status, report_rejected
+from padron.legacy.headers import AREA, HOLDER, TENURE, UNIT, measures_part, named_measures, sheet_layouts
 from padron.legacy.normalize import (
     LEGACY_RULES,
     VERSIONS,
@@ -24,7 +27,9 @@ from padron.legacy.normalize import (
 from padron.legacy.reports import BY_SHEET, legacy_summary, tally_columns
 from padron.operators.tables import single_group, spread_over
 from padron.plans.farm_stages import Districts, FarmCensus
+from padron.sinks.tables import store
 from padron.sources.tables import CROPS, read_table
+from padron.sources.workbooks import decode_sheets, headers_and_lines, workbook_files
 
 _LINE = ("holder", "tenure", "area", "unit", "measures")
 
@@ -33,6 +38,8 @@ _LINE = ("holder", "tenure", "area", "unit", "measures")
 class LegacyCensus(FarmCensus):
     """Raw input is the sheets' layouts and their lines. Each version writes into a subfolder such as ``v2``."""
 
+    raw_table: ClassVar[str] = "legacy_rows"
+
     versions: tuple[int, ...] = VERSIONS
     rules: LegacyRules = LEGACY_RULES
 
@@ -50,14 +57,34 @@ class LegacyCensus(FarmCensus):
             subfolder=F.format_string("v%d", "version"),
         )
 
-    def _stored(self, spark: SparkSession, input_dir: Location, name: str) -> Districts | None:
-        stored, chosen = super()._stored(spark, input_dir, name), F.col("version").isin(*self.versions)
-        return stored and Districts(stored.sources.where(chosen), stored.rows.where(chosen))
+    def _stored(self, spark: SparkSession, folder: Folder, name: str) -> Districts | None:
+        if not (stored := super()._stored(spark, folder, name)):
+            return None
+        held = stored.sources.agg(F.collect_set("version")).first()[0]
+        if held and (absent := set(self.versions) - set(held)):
+            raise ValueError(f"{folder.uri} holds version {', '.join(map(str, sorted(held)))}, but not {min(absent)}")
+        chosen = F.col("version").isin(*self.versions)
+        return Districts(stored.sources.where(chosen), stored.rows.where(chosen))
 
     def read_raw(self, spark: SparkSession, data_dir: Location) -> Districts:
         layouts = sheet_layouts(read_table(spark, data_dir, "legacy_headers"))
         return Districts(layouts, read_table(spark, data_dir, "legacy_rows"))
 
+    def land(self, files: DataFrame, folder: Folder) -> Districts:
+        pages = store(decode_sheets(workbook_files(files)), folder, "pages")
+        report_rejected(decoded_status(pages).where("status = 'unreadable'"), folder)
+        headers, lines = headers_and_lines(pages)
+        return Districts(sheet_layouts(headers), lines)
+
+    def own_workbooks(self, workbooks: DataFrame) -> DataFrame:
+        return spread_over(workbooks, version=self.versions).where(F.col("place").isin("", self.workbooks.subfolder))
+
+    def reread(self, headers: DataFrame, lines: DataFrame) -> Districts:
+        holder, tenure, area, unit = (F.get("cells", place) for place in (HOLDER, TENURE, AREA, UNIT))
+        measures = F.transform(measures_part(F.col("cells")), typed_number)
+        farms = lines.withColumns(dict(zip(_LINE, (holder, typed_tenure(tenure), typed_number(area), unit, measures))))
+        return Districts(sheet_layouts(headers).select(*BY_SHEET, "headings", "places"), farms.drop("cells"))
+
     def normalize(self, raw: Districts) -> Districts:
         farms = under_versions(normalize_lines(align_cells(raw.rows, raw.sources), self.rules), self.versions)
         sheets = spread_over(raw.sources.select("source", "headings", "places"), version=self.versions)

@@ -7,46 +7,44 @@ into an edition of ``output_dir``, by default a new scratch folder; see :mod:`pa
 
 from __future__ import annotations
 
-from collections import Counter
+import logging
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from padron.farms.reread import summary_from_workbooks
-from padron.farms.rules import PUBLISHED_RULES, FarmRules
-from padron.farms.workbooks import DISTRICT_SUFFIX, FUNNEL_SUFFIX
+from padron.farms.reread import disagreements, summary_from_workbooks
+from padron.farms.rules import CULTIVATED, POPULATIONS, PUBLISHED_RULES, FarmRules
 from padron.folders import Folder, Location
+from padron.functions.numbers import coerce_numeric
 from padron.inbox.layouts import (
     FARMS,
     PARCEL_VARIANTS,
     PARCELS,
     PERSON_HEADINGS,
     POPULATION,
-    decoded_status,
     land_workbooks,
     report_rejected,
 )
 from padron.land.holdings import publish_landholding
-from padron.legacy.headers import sheet_layouts
 from padron.legacy.normalize import VERSIONS
 from padron.plans.editions import CURRENT, Edition, current_edition
-from padron.plans.farm_stages import CurrentCensus, Districts
+from padron.plans.farm_stages import CurrentCensus
 from padron.plans.legacy_stages import LegacyCensus
 from padron.population import reports as demography
-from padron.rolls.families import Rolls, family_sizes
+from padron.rolls.families import Rolls, family_sizes, label_lines, sizes_by_label
 from padron.rolls.queries import roll_csv_scan
 from padron.session import output_folder, settle, stash
 from padron.sinks.tables import store
-from padron.sources.files import read_files, read_inbox
-from padron.sources.tables import FARM_CELLS
-from padron.sources.workbooks import (
-    conform_variants,
-    decode_sheets,
-    headers_and_lines,
-    lines_by_position,
-    workbook_files,
-)
+from padron.sources import rolls
+from padron.sources.files import read_inbox
+from padron.sources.finished import Shelf
+from padron.sources.tables import ROLL_CELLS
+from padron.sources.workbooks import conform_variants, workbook_files
+
+log = logging.getLogger(__name__)
+
+_FAULTS_NAMED = 20
 
 
 def farm_census_run(
@@ -55,12 +53,8 @@ def farm_census_run(
     """Take raw farm workbooks through all four stages to the regional report, resuming after a stop."""
     files = read_inbox(spark, input_dir, "workbooks", FARMS)
     census = CurrentCensus(rules)
-
-    def read_raw(folder: Folder) -> Districts:
-        landed = land_workbooks(files, folder)
-        return Districts(landed.sources, lines_by_position(landed.pages, FARM_CELLS))
-
-    return census.run(spark, read_raw, Edition.of_files(output_folder(spark, output_dir, "farm_census"), files, census))
+    edition = Edition.of_files(output_folder(spark, output_dir, "farm_census"), files, census)
+    return census.run(spark, lambda folder: census.land(files, folder), edition)
 
 
 def legacy_census_run(
@@ -79,34 +73,63 @@ def legacy_census_run(
         return census.run(spark, lambda _: raw, Edition.of(output, raw.sources, raw.rows, settings=census))
 
     files = workbook_files(read_inbox(spark, input_dir, "workbooks", FARMS))
+    return census.run(spark, lambda folder: census.land(files, folder), Edition.of_files(output, files, census))
+
+
+def _finished(spark: SparkSession, input_dir: Location) -> Shelf:
+    """The workbooks below a folder or, given the output of a whole run, those of its current edition."""
+    folder = Folder.at(spark, input_dir)
+    return Shelf.at(spark, current_edition(spark, folder) if folder.has(CURRENT) else folder)
 
-    def read_raw(folder: Folder) -> Districts:
-        pages = store(decode_sheets(files), folder, "pages")
-        report_rejected(decoded_status(pages).where("status = 'unreadable'"), folder)
-        headers, lines = headers_and_lines(pages)
-        return Districts(sheet_layouts(headers), lines)
 
-    return census.run(spark, read_raw, Edition.of_files(output, files, census))
+def _add_up(summary: DataFrame, folder: Folder) -> DataFrame:
+    if not store(disagreements(summary), folder, "disagreements").isEmpty():
+        log.warning("Some district and funnel workbooks count different farms; see disagreements in %s", folder.uri)
+    return CurrentCensus().regional_stage(summary, folder)
 
 
 def farm_workbook_totals(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Rebuild the regional report from finished funnel and district workbooks, wherever they lie below a folder.
 
-    Given the output of a whole run, it reads the current edition. Two workbooks of one name are refused.
+    No total is given that would lack a district: if a workbook is there twice, has no partner, or has a
+    sheet, label or figure that cannot be used, the job fails and says why.
     """
-    folder = Folder.at(spark, input_dir)
-    folder = current_edition(spark, folder) if folder.has(CURRENT) else folder
-    names = Counter(file.base_name for file in folder.files(recursive=True).values())
+    folder = output_folder(spark, output_dir, "farm_workbook_totals")
+    summary, faults = summary_from_workbooks(_finished(spark, input_dir))
+    report_rejected(faults, folder)
+    if found := faults.orderBy("path", "reason").take(_FAULTS_NAMED):
+        raise ValueError("; ".join(f"{path} {reason}" for path, reason in found))
+    return _add_up(summary, folder)
+
 
-    def finished(suffix: str) -> DataFrame:
-        """The workbooks with that suffix and their further parts, but not the lock files of open ones."""
-        pattern = f"[!~]*{suffix}[.~]*xlsx"
-        if twice := next((name for name, count in names.items() if count > 1 and fnmatchcase(name, pattern)), None):
-            raise ValueError(f"{twice} lies more than once below {folder.uri}, and would be counted twice")
-        return read_files(spark, folder, pattern)
+def farm_corrected_rerun(
+    spark: SparkSession, input_dir: Location, output_dir: Location | None = None, stage: int = 1
+) -> DataFrame:
+    """Run one farm stage alone on a folder of workbooks, so that corrections made by hand reach the later stages.
 
-    summary = summary_from_workbooks(finished(DISTRICT_SUFFIX), finished(FUNNEL_SUFFIX))
-    return CurrentCensus().regional_stage(summary, output_folder(spark, output_dir, "farm_workbook_totals"))
+    Stage 1 reads raw workbooks, and stages 2 and 3 those of the stage before. Stage 4 reads those of
+    stages 2 and 3, wherever they lie below the folder, and also counts the cultivated farms. Sheets are
+    taken as they stand. A workbook that cannot be used is reported, and its district is left out.
+    """
+    if stage not in (1, 2, 3, 4):
+        raise ValueError(f"The stages are 1 to 4, not {stage}")
+    census, folder = CurrentCensus(), output_folder(spark, output_dir, "farm_stage")
+    if folder == Folder.at(spark, input_dir):
+        raise ValueError("A stage must not write into the folder that it reads")
+    if stage == 1:
+        return census.normalize_stage(census.land(read_inbox(spark, input_dir, "workbooks", FARMS), folder), folder)
+    shelf = _finished(spark, input_dir)
+    if stage == 2:
+        return census.filter_stage(census.farms_on(shelf, folder), folder)[0]
+    if stage == 3:
+        return census.district_stage(census.funnel_on(shelf, folder), folder)
+    summary, faults = summary_from_workbooks(shelf, POPULATIONS)
+    report_rejected(faults, folder)
+    cultivated = summary.where(F.col("population") == CULTIVATED).groupBy("class_no").agg(
+        F.sum("farms").alias("cultivated_farms")
+    )
+    # One row per size class is small enough to broadcast.
+    return _add_up(summary, folder).join(F.broadcast(cultivated), "class_no", "left").fillna(0, ["cultivated_farms"])
 
 
 def landholding_workbook_run(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:
@@ -135,3 +158,16 @@ def demography_workbook_run(spark: SparkSession, input_dir: Location, output_dir
 def family_csv_run(spark: SparkSession, input_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Read raw CSV rolls in line order, rebuild their families, and report size and mean age per family name."""
     return family_sizes(Rolls.of(stash(roll_csv_scan(spark, input_dir, output_dir))))
+
+
+def roll_file_run(spark: SparkSession, path: Location, output_dir: Location | None = None) -> DataFrame:
+    """Read one CSV roll of any size, and label every person in it with a family.
+
+    The size and mean age per family name are stored as ``families``. A rejected file gives no rows.
+    """
+    file, folder = Folder.at(spark, path), output_folder(spark, output_dir, "roll_file_run")
+    if not (file.as_file() and file.uri.endswith(rolls.ENDING)):
+        raise FileNotFoundError(f"{file.uri} is not a {rolls.ENDING} file")
+    people = store(label_lines(stash(roll_csv_scan(spark, file, folder))), folder, "people")
+    store(sizes_by_label(people.withColumn("age", coerce_numeric(F.col("age")))), folder, "families")
+    return people.select("line_no", *ROLL_CELLS, "family")

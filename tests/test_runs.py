@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.errors import PySparkException
 
 from padron.cli import main
 from padron.farms.sql import REGIONAL_REPORT_SQL
@@ -124,7 +123,7 @@ def test_totals_refuse_a_workbook_that_is_there_twice_or_damaged(spark, tmp_path
     write_files(tmp_path, dict.fromkeys(["v1/a_tabla_final.xlsx", "v2/a_tabla_final.xlsx"], b"PK"))
     with pytest.raises(ValueError, match="counted twice"):
         runs.farm_workbook_totals(spark, tmp_path)
-    with pytest.raises(PySparkException, match="a_tabla_final.xlsx cannot be read"):
+    with pytest.raises(ValueError, match="a_tabla_final.xlsx cannot be read"):
         runs.farm_workbook_totals(spark, tmp_path / "v1")
 
 

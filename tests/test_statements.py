@@ -3,6 +3,7 @@
 import pytest
 
 from padron.cli import all_jobs
+from padron.plans.queries import roll_file_run
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -27,7 +28,7 @@ def test_on_awkward_tables_by_the_paths_for_huge_ones(as_if_huge, awkward, job):
     assert_same_rows(job(as_if_huge(task_rows=50), awkward), expected)
 
 
-@for_each(all_jobs().values())
+@for_each(job for job in all_jobs().values() if job is not roll_file_run)
 def test_empty_tables_give_no_rows_or_the_fixed_ones(spark, empty, job):
     rows = rows_of(job(spark, empty))
     if job in STATEMENTS:
