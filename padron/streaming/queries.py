@@ -7,34 +7,67 @@ The order of arrival and the size of batches never change the result, and nothin
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from padron.folders import Location
+from padron.folders import Folder, Location
 from padron.inbox.layouts import FARMS
 from padron.land.holdings import label_classes
 from padron.population.reports import minors_profile, rural_people
 from padron.session import output_folder
 from padron.sinks.tables import StoredTable
+from padron.sources.files import fetch
 from padron.sources.tables import stream_table
 from padron.sources.workbooks import workbook_files
-from padron.streaming import families, farms, land
+from padron.streaming import families, farms, inbox, land
 from padron.streaming.upkeep import drain, summarize_into, upsert_into
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
-    """Normalise and filter each farm workbook of the inbox once, as it arrives, and list how each fared."""
-    folder = output_folder(spark, output_dir, "stream_workbook_ingest")
+    """Normalise and filter each farm workbook of the inbox once, as it arrives, and list how each fared.
+
+    The workbooks are packed into the table ``workbooks``, or lie loose in ``data_dir`` or its folder ``farms``.
+    """
+    root, folder = Folder.at(spark, data_dir), output_folder(spark, output_dir, "stream_workbook_ingest")
     files = StoredTable(spark, folder, "files")
-    arrivals = workbook_files(stream_table(spark, data_dir, "workbooks"), FARMS)
-    drain(arrivals, farms.ingest_into(StoredTable(spark, folder, "farms"), files), folder)
+    ingest = farms.ingest_into(StoredTable(spark, folder, "farms"), files)
+    if root.has("workbooks.parquet"):
+        drain(workbook_files(stream_table(spark, root, "workbooks"), FARMS), ingest, folder)
+    else:
+        loose, path = root / FARMS if root.has(FARMS) else root, F.concat(F.lit(f"{FARMS}/"), "path")
+        listed = inbox.arrivals(spark, loose, F.col("path").rlike(r"\A[^/]*\.xlsx\z"), folder)
+        drain(listed, lambda new, batch_no: ingest(fetch(new, loose).withColumn("path", path), batch_no), folder)
     return files.read().drop("reason")
 
 
+def stream_inbox_watch(
+    spark: SparkSession,
+    inbox_dir: Location,
+    output_dir: Location | None = None,
+    watch_seconds: int = 0,
+    poll_seconds: int = 60,
+) -> DataFrame:
+    """Validate and load each loose farm, parcel, population and roll file of an inbox once, as it arrives.
+
+    It looks again every ``poll_seconds`` until ``watch_seconds`` have passed. Each file is listed with its
+    rows, and with those of them that the reports of its kind use.
+    """
+    root, folder = Folder.at(spark, inbox_dir), output_folder(spark, output_dir, "stream_inbox_watch")
+    deadline = time.monotonic() + watch_seconds
+    while True:
+        drain(inbox.arrivals(spark, root, inbox.is_loadable(), folder), inbox.load_into(root, folder), folder)
+        if time.monotonic() + poll_seconds > deadline:
+            return StoredTable(spark, folder, inbox.FILES).read().drop("reason")
+        time.sleep(poll_seconds)
+
+
 def stream_delivery_progress(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Follow the transcription feed day by day: lines saved, lines illegible and lines that arrived late."""
     folder = output_folder(spark, output_dir, "stream_delivery_progress")
     days = StoredTable(spark, folder, "days", key=["source", "day"])
-    deliveries = StoredTable(spark, folder, "deliveries", key=["source", "day", "delivery_id"])
+    deliveries = StoredTable(spark, folder, "deliveries", key=["source", "day", "delivery_id"], by_source=True)
     counts = farms.progress_by_delivery(stream_table(spark, data_dir, "farm_deliveries"))
     drain(counts, summarize_into(days, deliveries, farms.daily_progress), folder)
     return days.read()
@@ -46,7 +79,7 @@ def stream_current_farm_summary(
     """Keep each district's size table current while corrected sheets stream in, withdrawing replaced versions."""
     folder = output_folder(spark, output_dir, "stream_current_farm_summary")
     summary = StoredTable(spark, folder, "summary", key=["source"])
-    deliveries = StoredTable(spark, folder, "deliveries", key=["source", "delivery_id", "class_no"])
+    deliveries = StoredTable(spark, folder, "deliveries", key=["source", "delivery_id", "class_no"], by_source=True)
     classes = farms.classes_by_delivery(stream_table(spark, data_dir, "farm_deliveries"))
     drain(classes, summarize_into(summary, deliveries, farms.current_classes), folder)
     return summary.read()
@@ -55,8 +88,8 @@ def stream_current_farm_summary(
 def stream_landholding(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """Keep the landholding table current, moving owners between size classes as their totals grow."""
     folder = output_folder(spark, output_dir, "stream_landholding")
-    classes = StoredTable(spark, folder, "classes", key=["source"])
-    owners = StoredTable(spark, folder, "owners", key=["source", "owner"])
+    classes = StoredTable(spark, folder, "classes", key=["source"], by_source=True)
+    owners = StoredTable(spark, folder, "owners", key=["source", "owner"], by_source=True)
     drain(stream_table(spark, data_dir, "parcels"), land.holdings_into(classes, owners), folder)
     return label_classes(classes.read())
 
@@ -73,6 +106,6 @@ def stream_family_labels(spark: SparkSession, data_dir: Location, output_dir: Lo
     """Label families while roll lines stream in, correcting earlier labels when their neighbours arrive."""
     folder = output_folder(spark, output_dir, "stream_family_labels")
     labels = StoredTable(spark, folder, "labels", key=["source", "row_pos"])
-    lines = StoredTable(spark, folder, "lines")
+    lines = StoredTable(spark, folder, "lines", by_source=True)
     drain(stream_table(spark, data_dir, "roll_lines"), families.labels_into(labels, lines), folder)
     return labels.read()

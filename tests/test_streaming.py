@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from padron.farms.sql import FILTER_FUNNEL_SQL
+from padron.folders import Folder
+from padron.inbox.layouts import PARCEL_VARIANTS, PERSON_HEADINGS
 from padron.rolls.sql import FAMILY_LABELS_SQL
 from padron.sinks.tables import StoredTable
 from padron.sources.tables import FARM_CELLS
 from padron.streaming import queries as streaming
-from padron.streaming.families import sections_around
+from padron.streaming.families import reach_of, sections_around
 from tests.awkward import roll
-from tests.spreadsheets import local, readable_workbooks, scanned_rows
+from tests.spreadsheets import local, readable_workbooks, scanned_rows, workbook, write_files
 from tests.statements import STATEMENTS
 from tests.support import arrow_table, assert_same_rows, frame, read_rows, run_sql, stored, write_tables
 
@@ -22,7 +24,7 @@ pytestmark = pytest.mark.side_by_side
 
 @pytest.fixture(scope="module")
 def feed_in_pieces():
-    """Runs a job after each piece arrives. The last piece's batch crashes once, right after its first commit."""
+    """Runs a job after each piece of a table, or lot of files, arrives. The last crashes after its first commit."""
     commit, doomed = StoredTable._commit, set()
 
     def commit_and_crash(table, *arguments, **options):
@@ -33,9 +35,12 @@ def feed_in_pieces():
 
     def feed(session, job, table, pieces, root):
         inbox = root / "in" / f"{table}.parquet"
-        inbox.mkdir(parents=True)
         for number, piece in enumerate(pieces):
-            pq.write_table(arrow_table(table, piece), inbox / f"{number}.parquet")
+            if table:
+                inbox.mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(table, piece), inbox / f"{number}.parquet")
+            else:
+                write_files(root / "in", piece)
             if piece is pieces[-1]:
                 doomed.add(root / "out")
                 with pytest.raises(StreamingQueryException, match="executor lost"):
@@ -112,3 +117,52 @@ def test_a_late_line_relabels_only_its_surroundings(spark):
     positions = [row.row_pos for row in sections_around(lines, lines.where("row_pos = 10500")).collect()]
     assert 9_000 < min(positions) < 10_000 and 11_000 <= max(positions) < 12_000
     assert len(positions) == max(positions) - min(positions) + 1
+
+
+def test_a_late_line_reads_only_the_pages_around_it(spark, tmp_path):
+    lines = StoredTable(spark, Folder.at(spark, tmp_path), "lines", by_source=True)
+    rows = [row for source in ("norte", "sur") for row in roll(random.Random(0), source, 30_000, gaps=False)]
+    lines.upsert(frame(spark, "roll_lines", rows))
+    near = lines.read(where=reach_of(lines, frame(spark, "roll_lines", [rows[10_500]])))
+    assert len(near.collect()) == 3_000
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 5_000
+
+
+def sheet(*rows):
+    return workbook({"Datos": [list(row) for row in rows]})
+
+
+FARM_SHEET = sheet("abcd", ["1", "Ana", "P", "50"], [], ["1", "Beto", "X", "5"])
+
+
+def test_loose_files_of_every_kind_are_loaded_once(spark, tmp_path, feed_in_pieces):
+    parcel = ["f", "1", "X", "Paz", "Juan"]
+    first = {
+        "farms/_año [1] 50%.xlsx": FARM_SHEET,
+        "farms/empty.xlsx": b"",
+        "farms/old/a.xlsx": FARM_SHEET,
+        "rolls/a.csv": b"Nombre,Sexo,Estado Civil,Edad,Hijos\nJuan Paz,Male,Married\nAna Gil,Female,Married,30,0",
+    }
+    second = {
+        "parcels/a.xlsx": sheet(PARCEL_VARIANTS[1].values(), [*parcel, "20000"], [*parcel, "10000"]),
+        "population/a.xlsx": sheet(PERSON_HEADINGS.values(), ["X", "Rural"], [None, "Rural"]),
+        "population/none.xlsx": sheet(PERSON_HEADINGS.values()),
+        "rolls/b.csv": b"Nombre\nAna",
+    }
+    result = feed_in_pieces(spark, streaming.stream_inbox_watch, None, [first, second], tmp_path)
+    assert sorted(result.collect()) == [
+        ("farms/_año [1] 50%.xlsx", True, 3, 1), ("farms/empty.xlsx", False, None, None),
+        ("parcels/a.xlsx", True, 2, 1),
+        ("population/a.xlsx", True, 2, 1), ("population/none.xlsx", True, 0, 0), ("rolls/a.csv", True, 2, 1),
+        ("rolls/b.csv", False, None, None),
+    ]
+    tables = ("farm_returns", "parcels", "persons", "roll_lines", "rejected_files")
+    assert [len(stored(spark, tmp_path / "out", name)) for name in tables] == [3, 2, 2, 2, 2]
+
+
+def test_loose_farm_workbooks_are_ingested_as_they_arrive(spark, tmp_path, feed_in_pieces):
+    lots = [{"a.xlsx": FARM_SHEET, "notes.txt": b""}, {"_b.xlsx": b"PK"}]
+    result = feed_in_pieces(spark, streaming.stream_workbook_ingest, None, lots, tmp_path)
+    expected = [("farms/_b.xlsx", "unreadable", *[None] * 4), ("farms/a.xlsx", "ok", 3, 2, 1, 0)]
+    assert sorted(result.collect()) == expected
