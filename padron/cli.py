@@ -17,9 +17,9 @@ from padron.sinks.tables import store
 _SUBJECTS = ("plans", "inbox", "farms", "legacy", "land", "population", "rolls", "linkage", "streaming")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(subjects: Sequence[str] = _SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subject's ``queries`` module, by name."""
-    modules = (importlib.import_module(f"padron.{subject}.queries") for subject in _SUBJECTS)
+    modules = (importlib.import_module(f"padron.{subject}.queries") for subject in subjects)
     return {
         name: job
         for module in modules
@@ -28,11 +28,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(subjects: Sequence[str]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
-    parser = argparse.ArgumentParser(prog="padron", description="Clean and tabulate hand-typed census returns.")
+    parser = argparse.ArgumentParser(prog="padron", description="Run a job on a folder of tables or raw files.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(subjects).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -48,8 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, subjects: Sequence[str] = _SUBJECTS) -> None:
+    arguments = _parser(subjects).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("padron").setLevel(logging.INFO)
     spark = build_session()

@@ -14,6 +14,7 @@ from padron.farms.rules import FUNNEL_SHEETS
 from padron.farms.workbooks import DATA_SHEET
 from padron.folders import Location
 from padron.inbox.layouts import PARCEL_VARIANTS, PARCELS, ingest_status, land_workbooks, report_rejected
+from padron.inbox.profile import TRANSCRIBED_TABLES, profile_cells
 from padron.operators.headings import assign_columns
 from padron.session import output_folder
 from padron.sinks.tables import store
@@ -66,3 +67,8 @@ def workbook_export_roundtrip(spark: SparkSession, data_dir: Location, output_di
     manifest = write_workbooks(name_files(sources_of(returns), "source"), ["source"], [sheet], folder, split=False)
     lines = read_written(manifest, folder, "source")
     return lines.select("source", F.col("row_pos").alias("line_no"), *assign_columns(F.col("cells"), FARM_CELLS))
+
+
+def transcription_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Profile every column of every transcribed source, to show which are empty, illegible or mix numbers with text."""
+    return profile_cells({name: read_table(spark, data_dir, name) for name in TRANSCRIBED_TABLES})

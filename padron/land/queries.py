@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.folders import Location
-from padron.land import holdings, inequality, owners
+from padron.land import audits, holdings, inequality, owners
 from padron.land.holdings import hectares
 from padron.session import output_folder
 from padron.sources.tables import read_table, sources_of
@@ -81,3 +81,8 @@ def owner_spelling_clusters(spark: SparkSession, data_dir: Location) -> DataFram
         "spellings",
         hectares("cluster_ares").alias("cluster_hectares"),
     )
+
+
+def parcel_register_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each register file's skipped record numbers and lines typed twice, and how far those distort the report."""
+    return audits.register_audit(read_table(spark, data_dir, "parcels"))

@@ -76,3 +76,22 @@ FROM (
         max(hundredths) / 100 AS largest_file_hectares, first(source ORDER BY hundredths DESC, source) AS main_source
     FROM ({NAME_TOTALS_SQL}) GROUP BY name)
 WHERE files > 1"""
+
+REGISTER_AUDIT_SQL = f"""
+WITH lines AS (
+    SELECT *, if(regexp_full_match(record_no, '[0-9]{{1,18}}'), try_cast(record_no AS BIGINT), NULL) AS number,
+        row_number() OVER (PARTITION BY source, photo, record_no, district, last_name, first_name, surface_m2, prop
+            ORDER BY row_pos) > 1 AS again
+    FROM ({_PARCELS})),
+gaps AS (SELECT *, greatest(number - lag(number) OVER (PARTITION BY source ORDER BY number) - 1, 0) AS gap FROM lines),
+owners AS (
+    SELECT source, sum(hundredths) / 100 AS reported, sum(hundredths) FILTER (NOT again) / 100 AS once
+    FROM lines WHERE kept GROUP BY source, owner),
+fallen AS (
+    SELECT source, count(*) AS owners FROM owners
+    WHERE {size_class("once", HOLDING_EDGES)} < {size_class("reported", HOLDING_EDGES)} GROUP BY source)
+SELECT source, count(*) AS n_rows, count(*) - count(number) AS unnumbered, sum(gap)::BIGINT AS missing_numbers,
+    max(gap) AS longest_gap, count(*) FILTER (again) AS repeats,
+    coalesce(sum(hundredths) FILTER (again AND kept), 0) / 100 AS repeated_hectares,
+    coalesce(max(owners), 0) AS owners_reclassed
+FROM gaps LEFT JOIN fallen USING (source) GROUP BY source"""

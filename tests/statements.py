@@ -2,6 +2,8 @@
 
 from padron.farms import queries as farms
 from padron.farms import sql as farms_sql
+from padron.inbox import queries as inbox
+from padron.inbox import sql as inbox_sql
 from padron.land import queries as land
 from padron.land import sql as land_sql
 from padron.legacy import queries as legacy
@@ -47,7 +49,9 @@ STATEMENTS = {
     legacy.farm_version_comparison: legacy_sql.VERSION_COMPARISON_SQL,
     legacy.farm_layouts_stacked: legacy_sql.STACKED_LAYOUTS_SQL,
     legacy.farm_tenure_tables_added: legacy_sql.ADDED_TENURE_TABLES_SQL,
+    inbox.transcription_profile: inbox_sql.CELL_PROFILE_SQL,
     land.parcel_cleaning: land_sql.CLEAN_PARCELS_SQL,
+    land.parcel_register_audit: land_sql.REGISTER_AUDIT_SQL,
     land.owner_totals: land_sql.OWNER_TOTALS_SQL,
     land.landholding_report: land_sql.LANDHOLDING_SQL,
     land.landholding_by_district: land_sql.DISTRICT_LANDHOLDING_SQL,
