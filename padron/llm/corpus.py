@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
-from padron.operators.joins import attach
+from padron.operators.joins import settle_sized
 from padron.sources.tables import literal_path
 
 # A word is a run of anything but ASCII white space.
@@ -52,7 +52,8 @@ def annotate(
     on, held = spare_name(), {name: spare_name() for name in facts.columns if name != "key"}
     docs = docs.withColumn(on, doc_key() if key is None else key)
     facts = facts.withColumnsRenamed({"key": on, **held})
-    joined = attach(docs, facts, [on], how, spread_by=[on]) if sparse else docs.join(facts, on, how)
+    facts, small = settle_sized(facts) if sparse else (facts, False)
+    joined = docs.join(F.broadcast(facts) if small else facts, on, how)
     return joined.drop(on, *held).withColumnsRenamed({spare: name for name, spare in held.items()})
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from padron.functions.numbers import total
 from padron.llm.corpus import WORD, annotate, doc_key, whole_text
 from padron.llm.totals import running_totals
+from padron.operators.joins import attach
 from padron.session import settle, settle_measured, stash
 
 
@@ -69,7 +70,8 @@ def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFram
     targets, budget = _targets(queued, weights, recipe)
 
     shuffled = queued.withColumn("draw", F.xxhash64("key", F.lit(recipe.seed)))
-    placed = settle(running_totals(shuffled, ["words"], ["draw", "key"], ["queue"]).join(targets, "queue"))
+    in_queues = running_totals(shuffled, ["words"], ["draw", "key"], ["queue"])
+    placed = settle(attach(in_queues, targets, ["queue"], spread_by=["key"]))
     served = F.col("epoch") * F.col("source_size") + F.col("words_before") + F.col("words")
     uses = (
         placed.where(F.col("target") > 0)

@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import quotient_up
+from padron.functions.numbers import quotient_up, total
 from padron.llm.batches import even_slices, ranges, run_starts, utf8
 from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text
 from padron.llm.minhash import Similarity
 from padron.operators.graphs import connected_components, join_roots
+from padron.operators.joins import attach
+from padron.operators.tables import stack_tables
 from padron.session import settle, ship_package, stash, task_rows
 
 # A block holds about so many nodes and, once they carry their texts, so many bytes.
@@ -107,7 +109,7 @@ def _verified_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
 def _components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with its connected ``group``."""
     found = connected_components(edges.select(F.lit(0).alias("graph"), "src", "dst").distinct(), ["graph"])
-    return settle(found.select("node", F.col("component").alias("group")))
+    return found.select("node", F.col("component").alias("group"))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,12 +120,13 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     banded = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
     buckets = banded.groupBy("group").count().where("count > 1")
     buckets = buckets.select("group", quotient_up(F.col("count"), block_nodes).alias("blocks"))
-    candidates = banded.join(buckets, "group").join(nodes.select("node", "signature"), "node")
+    candidates = attach(banded, buckets, ["group"], spread_by=["node"]).join(nodes.select("node", "signature"), "node")
     likely = _map_tiles(candidates, lambda rows: _likely_edges(rows, similarity), "src long, dst long")
 
-    members = _components(likely).join(nodes.select("node", "key", "signature", "copies", "size"), "node")
+    members = settle(_components(likely).join(nodes.select("node", "key", "signature", "copies", "size"), "node"))
     blocks = F.greatest(quotient_up(F.count("*"), block_nodes), quotient_up(F.sum("size"), _BLOCK_BYTES))
-    members = members.join(members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks")), "group")
+    groups = members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks"))
+    members = attach(members, groups, ["group"], spread_by=["node"])
     texts = annotate(docs.select("doc_id", "text"), members.drop("size"), "inner", sparse=True)
     texts = texts.drop("doc_id").dropDuplicates(["node"])
     return settle(_map_tiles(texts, lambda rows: _verified_links(rows, similarity), "src long, dst long, links long"))
@@ -144,16 +147,18 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     links = _links(docs, nodes, similarity)
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    linked = _components(links.where("src != dst")).join(counts, "node")
-    firsts = linked.join(nodes, "node").groupBy("group").agg(F.min("doc").alias("first"))
-    classes = nodes.join(linked.join(firsts, "group"), "node", "left").select(
-        "digest",
-        F.coalesce("first", "doc").alias("first"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
-    return sketches.select("doc.key", "digest").distinct().join(classes, "digest").select(
-        "key", F.col("first.doc_id").alias("class_id"), "n_links", F.expr("first.key = key").alias("is_first")
+    linked = settle(_components(links.where("src != dst")).join(counts, "node").join(nodes.drop("signature"), "node"))
+    linked = attach(linked, linked.groupBy("group").agg(F.min("doc").alias("first")), ["group"], spread_by=["node"])
+    classes = stack_tables(linked, nodes.where("copies > 1")).groupBy("digest").agg(
+        F.min(F.coalesce("first", "doc")).alias("first"), (total("links") + F.max("copies") - 1).alias("n_links")
     )
+    first = F.coalesce("first", "doc")
+    return attach(sketches.select("doc", "digest"), classes, ["digest"], "left", spread_by=["doc"]).select(
+        "doc.key",
+        first["doc_id"].alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+        (first["key"] == F.col("doc.key")).alias("is_first"),
+    ).dropDuplicates(["key"])
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
