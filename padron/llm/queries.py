@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from padron.folders import Location
 from padron.llm.corpus import read_corpus, whole_text
+from padron.llm.credentials import scan_secrets
 from padron.llm.decontamination import find_leaks
 from padron.llm.licenses import scan_licenses
 from padron.llm.mixing import cyclic_weights, mix_usage
 from padron.llm.near_duplicates import jaccard_join
 from padron.llm.quality import assess_quality
-from padron.llm.secrets import scan_secrets
 from padron.llm.sharding import assign_shards, shared_line_links
 from padron.llm.substrings import remove_repeats
 from padron.llm.tokens import count_tokens

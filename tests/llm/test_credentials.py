@@ -7,8 +7,8 @@ import string
 import pyarrow.parquet as pq
 import pytest
 
+from padron.llm.credentials import scan_secrets
 from padron.llm.queries import secret_report
-from padron.llm.secrets import scan_secrets
 from tests.llm.corpora import collected, documents, documents_table, odd_rows
 
 pytestmark = pytest.mark.side_by_side
