@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-Each reads a table in ``data_dir`` as a stream of its files, takes in whatever is new, and returns the
+Each reads an inbox, or a table in ``data_dir``, as a stream of files, takes in what is new, and returns the
 stored result. Call it again with the same ``output_dir`` to carry on from there, also after a crash.
 The order of arrival and the size of batches never change the result, and nothing is dropped for being late.
 """
