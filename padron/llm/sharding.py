@@ -16,6 +16,7 @@ from padron.functions.numbers import total
 from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text
 from padron.llm.totals import running_totals
 from padron.operators.graphs import both_ways
+from padron.operators.joins import attach
 from padron.session import settle, stash
 
 # Equal texts are split into several units beyond this part of a shard.
@@ -33,7 +34,7 @@ def shared_line_links(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= min_chars)
     lines = stash(lines.select(F.col("doc_id").alias("src"), F.xxhash64("line").alias("line")))
     hubs = lines.groupBy("line").agg(F.min("src").alias("dst"), F.max("src").alias("last")).where("dst < last")
-    return lines.join(hubs, "line").where("src != dst").select("src", "dst")
+    return attach(lines, hubs.drop("last"), ["line"], spread_by=["src"]).where("src != dst").select("src", "dst")
 
 
 def _unit_edges(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _propose(labels: DataFrame, edges: DataFrame, turn: int) -> DataFrame:
 
     Moves go only to higher shards in even turns and to lower ones in odd turns, so no two units trade places.
     """
-    neighbours = edges.join(labels.select(F.col("unit").alias("dst"), F.col("shard").alias("target")), "dst")
+    neighbours = attach(edges, labels.selectExpr("unit AS dst", "shard AS target"), ["dst"], spread_by=["src"])
     votes = neighbours.groupBy(F.col("src").alias("unit"), "target").agg(F.sum("weight").alias("votes"))
     allowed = F.col("target") < F.col("shard") if turn % 2 else F.col("target") > F.col("shard")
     choices = labels.join(votes, "unit").groupBy("unit", "size", "shard").agg(
@@ -130,10 +131,11 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
     size = rows.agg(weight).first()[0]
     groups = rows.groupBy("digest").agg(F.ceil(weight / max(size / shards * _LARGEST_UNIT, 1.0)).alias("parts"))
     unit = F.xxhash64("digest", F.pmod(F.xxhash64("key"), "parts"))
-    members = rows.join(groups.where("parts > 1"), "digest", "left").withColumn("unit", unit)
+    # Only four groups per shard can be that large, which is few enough to broadcast.
+    members = rows.join(F.broadcast(groups.where("parts > 1")), "digest", "left").withColumn("unit", unit)
     members = stash(members.drop("digest", "parts"))
 
-    placed = settle(members.join(_place_units(members, links, shards, size, slack, rounds), "unit"))
+    placed = attach(members, _place_units(members, links, shards, size, slack, rounds), ["unit"], spread_by=["key"])
     numbered = running_totals(placed, ["repeats"], ["unit", "key"], ["shard"])
     key = spare_name()
     facts = numbered.select("key", F.col("key").alias(key), "size", "shard", F.col("repeats_before").alias("slot"))
