@@ -2,10 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. The rules
 for null, empty and repeated rows are those of its operator; see :mod:`padron.llm`.
+
+From the command line: ``python corpus_pipeline.py INPUT OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.llm.corpus import read_corpus
@@ -14,8 +19,8 @@ from padron.llm.mixing import cyclic_weights, mix_sources
 from padron.llm.near_duplicates import drop_near_duplicates
 from padron.llm.quality import clean_documents
 from padron.llm.queries import SHARDS, SOURCE_WEIGHTS
-from padron.llm.sharding import assign_shards, shared_line_links
-from padron.session import stash
+from padron.llm.sharding import assign_shards, shared_line_links, write_shards
+from padron.session import build_session, stash
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("input", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session(), arguments.input), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from padron.folders import Folder, Location
 from padron.functions.numbers import total
 from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text
 from padron.llm.totals import running_totals
@@ -141,3 +142,9 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
     facts = numbered.select("key", F.col("key").alias(key), "size", "shard", F.col("repeats_before").alias("slot"))
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return annotate(docs, facts, "inner").withColumn("slot", F.col("slot") + repeat).drop(key)
+
+
+def write_shards(assigned: DataFrame, output_dir: Location) -> None:
+    """Write a new folder with a subfolder ``shard=<n>`` of Parquet files for each shard, in the order of the slots."""
+    folder = Folder.at(assigned.sparkSession, output_dir)
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder.uri)

@@ -44,3 +44,10 @@ def test_no_documents(spark, tmp_path):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == ([*DOCUMENTS.names, "size", "shard", "slot"], 0)
+
+
+def test_the_command_line_writes_each_shard_in_order(spark, tiny, tmp_path):
+    corpus_pipeline.main([str(tiny), str(tmp_path / "shards")])
+    for shard in range(8):
+        slots = pq.read_table(tmp_path / f"shards/shard={shard}")["slot"].to_pylist()
+        assert slots and slots == list(range(len(slots)))
