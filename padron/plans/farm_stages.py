@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.farms.funnel import apply_funnel
@@ -21,10 +21,17 @@ from padron.farms.normalize import normalize_farms
 from padron.farms.reports import count_steps, funnel_report, regional_report, size_class_summary, tally_farms
 from padron.farms.reread import farms_from_cells
 from padron.farms.rules import FUNNEL_SHEETS, PUBLISHED_RULES, FarmRules
-from padron.farms.workbooks import DISTRICT_SUFFIX, FUNNEL_SUFFIX, FarmWorkbooks, current_workbooks
+from padron.farms.workbooks import (
+    AREA_FRAGMENT,
+    DISTRICT_SUFFIX,
+    FARM_HEADINGS,
+    FUNNEL_SUFFIX,
+    FarmWorkbooks,
+    current_workbooks,
+)
 from padron.folders import Folder, Location
 from padron.inbox import layouts
-from padron.operators.headings import place_of
+from padron.operators.headings import lower_headings, place_like, place_of
 from padron.operators.joins import attach
 from padron.plans.editions import Edition
 from padron.session import output_folder, settle
@@ -98,6 +105,10 @@ class FarmCensus(ABC):
     def add_up(self, summary: DataFrame) -> DataFrame:
         """The regional report."""
 
+    def misfit(self, header: Column) -> Column | None:
+        """Why a sheet under that header cannot be one that a stage wrote, if the layout can tell."""
+        return None
+
     def _stored(self, spark: SparkSession, folder: Folder, name: str) -> Districts | None:
         """A stage's table, if the folder holds it. The manifest of its workbooks lists its sources."""
         if not StoredTable(spark, folder, name).versions():
@@ -115,7 +126,7 @@ class FarmCensus(ABC):
     def _read_sheets(self, shelf: Shelf, suffix: str, sheets: Sequence[str], report_to: Folder | None) -> Districts:
         """The farms on some sheets of a stage's workbooks. A source with a faulty one is reported and left out."""
         keys = [*self.workbooks.regions, "source"]
-        pages, faulty = shelf.open(self.own_workbooks(shelf.workbooks(suffix)), sheets)
+        pages, faulty = shelf.open(self.own_workbooks(shelf.workbooks(suffix)), sheets, self.misfit(F.col("header")))
         faulty = settle(faulty)
         report_to = output_folder(pages.sparkSession, report_to, "rejected")
         layouts.report_rejected(faulty.select("path", "reason"), report_to)
@@ -249,6 +260,10 @@ class CurrentCensus(FarmCensus):
     def own_workbooks(self, workbooks: DataFrame) -> DataFrame:
         return workbooks.where("place = ''")
 
+    def misfit(self, header: Column) -> Column:
+        area_in_place = place_like(lower_headings(header), AREA_FRAGMENT).eqNullSafe(list(FARM_HEADINGS).index("area"))
+        return F.when((F.size(header) > len(FARM_HEADINGS)) & ~area_in_place, "has not been through stage 1")
+
     def reread(self, headers: DataFrame, lines: DataFrame) -> Districts:
         return Districts(headers.select("source"), farms_from_cells(lines))
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.folders import Folder
@@ -68,18 +68,21 @@ class Shelf:
             F.zeroifnull(part.try_cast("long") - 1).alias("volume"),
         )
 
-    def open(self, workbooks: DataFrame, sheets: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    def open(
+        self, workbooks: DataFrame, sheets: Sequence[str] = (), misfit: Column | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The pages of the named sheets, or of the first, and the workbooks with a ``reason`` not to use them.
 
-        Cells are taken as they stand, so no text counts as a mark for a missing value.
+        ``misfit`` may give a further reason from a sheet's ``header``. Cells are taken as they stand, so no
+        text counts as a mark for a missing value.
         """
         files = fetch(workbooks.select("path", "size").distinct(), self.folder)
         pages = stash(decode_sheets(files, sheets, missing=()))
-        found = pages.groupBy("path").agg(F.max("error").alias("error"), F.collect_set("sheet").alias("sheets"))
+        fault = F.coalesce(F.concat(F.lit("cannot be read: "), "error"), F.lit(misfit))
+        found = pages.groupBy("path").agg(F.max(fault).alias("fault"), F.collect_set("sheet").alias("sheets"))
         lacking = F.array_except(F.lit(list(sheets)).cast("array<string>"), F.coalesce("sheets", F.array()))
         reason = F.coalesce(
-            F.concat(F.lit("cannot be read: "), "error"),
-            F.when(F.size(lacking) > 0, F.concat(F.lit("has no sheet "), F.array_join(lacking, ", "))),
+            "fault", F.when(F.size(lacking) > 0, F.concat(F.lit("has no sheet "), F.array_join(lacking, ", ")))
         )
         faulty = workbooks.join(found, "path", "left").select(*workbooks.columns, reason.alias("reason"))
         placed = attach(pages.where("error IS NULL"), workbooks, ["path"], spread_by=["first_pos"])

@@ -49,7 +49,9 @@ def test_a_cell_corrected_after_stage_1_reaches_the_regional_report(spark, stage
     shutil.copytree(stages / "1", tmp_path / "1")
     retype(tmp_path / "1/norte.xlsx", "Sheet1", 2, 1, "mediero")
     retype(tmp_path / "1/norte.xlsx", "Sheet1", 2, 2, "7,5")
+    write_files(tmp_path / "1", {"raw.xlsx": workbook({"Datos": [["a"] * 17, ["1", "Paz", "5", "50"]]})})
     funnel = farms.farm_filter_funnel(spark, tmp_path / "1", tmp_path / "2")
+    assert [row["path"] for row in stored(spark, tmp_path / "2", "rejected_files")] == ["raw.xlsx"]
     unparsed = funnel.where("area IS NULL").select("source", "area_text", "last_step")
     assert unparsed.collect() == [("sur: 50%", "poco", 4)]
     report = farms.farm_regional_report(spark, tmp_path / "2")
