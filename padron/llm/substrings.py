@@ -13,7 +13,7 @@ Hashes only route the fragments. What is removed is decided on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,14 +21,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import total
 from padron.llm import bwt
 from padron.llm.batches import SpanHasher, by_bytes, even_slices, ranges, run_starts, scramble, utf8
 from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text, with_fields
-from padron.operators.joins import MAX_HOT_KEYS
+from padron.operators.filters import holds
+from padron.operators.joins import MAX_HOT_KEYS, attach
 from padron.session import ship_package, stash, task_rows
 
 # The text that a task scans at once, the share of the corpus that one bucket answers for, and one merge.
@@ -51,7 +52,7 @@ def _pack(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBat
     starts = np.flatnonzero(run_starts(chosen[order]))
     compressor = zstandard.ZstdCompressor(level=1)
     packed = [compressor.compress(records.take(part).tobytes()) for part in np.split(order, starts)[1:]]
-    return pa.record_batch({"bucket": chosen[order[starts]].astype(np.int64), "records": pa.array(packed, pa.binary())})
+    return pa.record_batch({"bucket": chosen[order[starts]].astype(np.int32), "records": pa.array(packed, pa.binary())})
 
 
 def _unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
@@ -248,24 +249,27 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.xxhash64(text).alias("hash"),
         F.octet_length(text).cast("long").alias("size"),
     ))
-    firsts = heads.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    heads = stash(heads.join(firsts, "digest").select("key", "hash", "size", F.expr("doc_id > first AS copy")).distinct())
-    size = heads.where(~F.col("copy")).agg(total("size")).first()[0]
-    search = _Search(length, max(shuffle_partitions(spark), size // _BUCKET_BYTES))
-
-    packed = "bucket long, records binary"
-    sightings = long_enough.select(F.xxhash64(text).alias("hash"), "text").mapInArrow(search.sight_anchors, packed)
-    shared = stash(sightings.groupBy("bucket").applyInArrow(search.shared_anchors, "hash long, tag int, load long"))
+    copied = heads.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    marked = attach(heads, copied.drop("n"), ["digest"], "left", spread_by=["key"])
+    heads = stash(marked.select("key", "hash", "size", holds(F.expr("doc_id > first")).alias("copy")).distinct())
+    size, tasks = heads.where(~F.col("copy")).agg(total("size")).first()[0], shuffle_partitions(spark)
+    search = _Search(length, tasks * (size // (tasks * _BUCKET_BYTES) + 1))
+
+    def exchange(rows: DataFrame, order: str, pack: Callable) -> GroupedData:
+        """Deal the buckets out to the tasks in turn. In a fixed order, a retried task salts as the first did."""
+        packed = rows.sortWithinPartitions(order).mapInArrow(pack, "bucket int, records binary")
+        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    sightings = exchange(long_enough.select(F.xxhash64(text).alias("hash"), "text"), "hash", search.sight_anchors)
+    shared = stash(sightings.applyInArrow(search.shared_anchors, "hash long, tag int, load long"))
     crowded = shared.where(F.col("load") > task_rows(spark)).groupBy("tag").agg(F.max("load").alias("load"))
     hot = crowded.orderBy(F.desc("load"), "tag").limit(MAX_HOT_KEYS).toArrow()["tag"].to_numpy()
 
     tags = shared.groupBy("hash").agg(F.collect_set("tag").alias("tags"))
     wanted = heads.where(~F.col("copy")).join(tags, "hash").select("key", "tags")
     texts = docs.select("doc_id", "text", doc_key().alias("key")).join(wanted, "key")
-    fragments = texts.mapInArrow(lambda batches: search.cut_fragments(batches, hot), packed)
-    spans = fragments.groupBy("bucket").applyInArrow(
-        lambda bucket: search.repeated_spans(bucket), "key binary, start long, end long"
-    )
+    fragments = exchange(texts, "key", lambda batches: search.cut_fragments(batches, hot))
+    spans = fragments.applyInArrow(lambda bucket: search.repeated_spans(bucket), "key binary, start long, end long")
     return spans.union(heads.where("copy").select("key", F.lit(0), "size"))
 
 
