@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Equal texts move as one *unit*. In each round the linked units ask to move to the shard where most of their
+Equal texts move as one *unit*. In each turn the linked units ask to move to the shard where most of their
 links lead, and each shard admits the most gainful for as long as it has room (after Ugander and Backstrom,
 "Balanced label propagation for partitioning massive graphs", 2013). Units without links are placed last,
 to level the shards. Only one row per shard is ever collected.
@@ -17,7 +17,7 @@ from padron.functions.numbers import total
 from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text
 from padron.llm.totals import running_totals
 from padron.operators.graphs import both_ways
-from padron.operators.joins import attach
+from padron.operators.joins import attach, hot_keys, salted_join, settle_sized
 from padron.session import settle, stash
 
 # Equal texts are split into several units beyond this part of a shard.
@@ -43,7 +43,8 @@ def _unit_edges(members: DataFrame, links: DataFrame) -> DataFrame:
     units = members.groupBy("doc_id").agg(F.min("unit").alias("unit"))
     edges = links.groupBy("src", "dst").agg(F.count("*").alias("weight"))
     for end in ("src", "dst"):
-        edges = edges.join(units.withColumnRenamed("doc_id", end), end).drop(end).withColumnRenamed("unit", end)
+        edges = attach(edges, units.withColumnRenamed("doc_id", end), [end], spread_by=["src", "dst"])
+        edges = edges.drop(end).withColumnRenamed("unit", end)
     return settle(both_ways(edges.where("src != dst")))
 
 
@@ -54,12 +55,17 @@ def _deal(shares: np.ndarray) -> Column:
     return F.size(F.filter(bounds, lambda bound: bound <= middle))
 
 
-def _propose(labels: DataFrame, edges: DataFrame, turn: int) -> DataFrame:
+def _propose(labels: DataFrame, edges: DataFrame, hubs: DataFrame | None, turn: int) -> DataFrame:
     """Each unit with the ``target`` that it would gain most by, and the ``priority`` of that move, if any.
 
     Moves go only to higher shards in even turns and to lower ones in odd turns, so no two units trade places.
+    The labels meet the edges with the ``hubs`` salted or, without those, by broadcast.
     """
-    neighbours = attach(edges, labels.selectExpr("unit AS dst", "shard AS target"), ["dst"], spread_by=["src"])
+    targets = labels.selectExpr("unit AS dst", "shard AS target")
+    if hubs is None:
+        neighbours, labels = edges.join(F.broadcast(targets), "dst"), F.broadcast(labels)
+    else:
+        neighbours = salted_join(edges, targets, hubs, ["dst"], "inner", spread_by=["src"])
     votes = neighbours.groupBy(F.col("src").alias("unit"), "target").agg(F.sum("weight").alias("votes"))
     allowed = F.col("target") < F.col("shard") if turn % 2 else F.col("target") > F.col("shard")
     choices = labels.join(votes, "unit").groupBy("unit", "size", "shard").agg(
@@ -82,11 +88,12 @@ def _quotas(proposals: DataFrame, capacity: float) -> dict[int, int]:
     return dict(fitting.dropna().groupBy("shard").agg(F.min("priority")).collect())
 
 
-def propagate_labels(labels: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int) -> DataFrame:
+def propagate_labels(labels: DataFrame, edges: DataFrame, shards: int, capacity: float, turns: int) -> DataFrame:
     """Move each ``unit`` of a ``size`` from its ``shard`` towards its neighbours. No move overfills a shard."""
-    idle = 0
-    for turn in range(rounds):
-        proposals = settle(_propose(labels, edges, turn))
+    labels, small = settle_sized(labels)
+    hubs, idle = None if small else hot_keys(edges, ["dst"]), 0
+    for turn in range(turns):
+        proposals = settle(_propose(labels, edges, hubs, turn))
         quotas = _quotas(proposals, capacity)
         lowest = F.get(F.lit([quotas.get(shard) for shard in range(shards)]).cast("array<long>"), "target")
         shard = F.when(F.col("priority") >= lowest, F.col("target")).otherwise(F.col("shard"))
@@ -97,7 +104,7 @@ def propagate_labels(labels: DataFrame, edges: DataFrame, shards: int, capacity:
     return labels
 
 
-def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, slack: float, rounds: int) -> DataFrame:
+def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, slack: float, turns: int) -> DataFrame:
     edges = _unit_edges(members, links)
     linked = edges.select(F.col("src").alias("unit"), F.lit(0).alias("size"), F.lit(True).alias("linked"))
     units = members.select("unit", (F.col("size") * F.col("repeats")).alias("size"), F.lit(False).alias("linked"))
@@ -105,7 +112,7 @@ def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, s
     units = settle(running_totals(units, ["size"], ["unit"], ["linked"]))
 
     start = units.where("linked").select("unit", "size", _deal(np.ones(shards)).alias("shard"))
-    labels = propagate_labels(start, edges, shards, size / shards * (1 + slack), rounds)
+    labels = propagate_labels(start, edges, shards, size / shards * (1 + slack), turns)
     found = dict(labels.groupBy("shard").sum("size").collect())
     loads = np.array([found.get(shard, 0) for shard in range(shards)])
     # The free units raise the lowest shards to a common level.
@@ -114,7 +121,7 @@ def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, s
     return labels.drop("size").union(free)
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, rounds: int = 6) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, turns: int = 6) -> DataFrame:
     """Add ``size``, the text's bytes plus 1, a ``shard`` from 0, and a ``slot`` that counts a shard's rows from 0.
 
     ``links`` has the ids ``src`` and ``dst``. Their direction does not matter, a repeated link counts more,
@@ -136,7 +143,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
     members = rows.join(F.broadcast(groups.where("parts > 1")), "digest", "left").withColumn("unit", unit)
     members = stash(members.drop("digest", "parts"))
 
-    placed = attach(members, _place_units(members, links, shards, size, slack, rounds), ["unit"], spread_by=["key"])
+    placed = attach(members, _place_units(members, links, shards, size, slack, turns), ["unit"], spread_by=["key"])
     numbered = running_totals(placed, ["repeats"], ["unit", "key"], ["shard"])
     key = spare_name()
     facts = numbered.select("key", F.col("key").alias(key), "size", "shard", F.col("repeats_before").alias("slot"))

@@ -23,14 +23,14 @@ def loads_of(rows):
 
 
 @pytest.mark.parametrize(
-    ("linked", "rounds", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.6))]
+    ("linked", "turns", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.6))]
 )
-def test_propagation_cuts_fewer_links_and_keeps_shards_even(spark, linked, rounds, cut_share):
+def test_propagation_cuts_fewer_links_and_keeps_shards_even(spark, linked, turns, cut_share):
     draw = random.Random(6)
     rows = [(n, prose(n, 10)) for n in range(1200)]
     links = [(n, other) for n in range(linked) for other in range(n - n % 5, n) if draw.random() < 0.8]
     table = spark.createDataFrame([*links, (1, None), (2, 99_999), (3, 3)], "src long, dst long")
-    found = assign_shards(documents(spark, rows), table, 4, slack=0.05, rounds=rounds).collect()
+    found = assign_shards(documents(spark, rows), table, 4, slack=0.05, turns=turns).collect()
     shard, loads = {row.doc_id: row.shard for row in found}, loads_of(found)
     assert cut_share[0] <= sum(shard[src] != shard[dst] for src, dst in links) / len(links) <= cut_share[1]
     assert sorted(loads) == [0, 1, 2, 3] and max(loads.values()) <= 1.05 * loads.total() / 4
