@@ -50,7 +50,7 @@ HALF_SURVIVAL_AGE = 50
 SURVIVAL_SCALE = 10
 
 # The little words between the parts of a name, which are written or left out at will.
-_PARTICLES = r"(?<= )(?:(?:de|del|la|las|los) )++"
+_PARTICLES = r" ++(?:(?:de|del|la|las|los) )*+"
 
 # Ratios are tallied by their nearest power of two within this range, which bounds the tally's size.
 _LOG_RATIO_RANGE = (-2, 12)
@@ -60,13 +60,6 @@ _OWNER = ["district", "last_name", "first_name"]
 _EXPLANATION = ["origin", "agreement", "local"]
 
 
-def _placed(names: DataFrame, column: str, identity: str) -> DataFrame:
-    """Store the names, each with a number, and add their folded ``place``. Each district is folded once."""
-    names = stash(names.where("words != ''").withColumn(identity, F.monotonically_increasing_id()))
-    places = names.select(column).distinct().withColumn("place", fold(F.col(column)))
-    return attach(names, places, [column], "left", spread_by=[identity]).fillna("", ["place"])
-
-
 def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per origin, district and name, with its likeliest line. A holder of several farms is one person."""
     survival = 1 / (1 + F.exp((lenient_age(F.col("age")) - HALF_SURVIVAL_AGE) / SURVIVAL_SCALE))
@@ -80,7 +73,7 @@ def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
         F.when(on_roll, F.sum("weight")).otherwise(1.0).alias("pool_weight"),
         F.max(F.struct("weight", (-F.col("row_pos")).alias("earliest"), "row_pos", "name")).alias("line"),
     )
-    return _placed(people.select("*", "line.weight", "line.row_pos", "line.name").drop("line"), "source", "person")
+    return people.selectExpr("*", "source AS district", "line.weight", "line.row_pos", "line.name").drop("line")
 
 
 def _owners(parcels: DataFrame) -> DataFrame:
@@ -88,22 +81,26 @@ def _owners(parcels: DataFrame) -> DataFrame:
     typed = parcels.where("last_name IS NOT NULL").select(*_OWNER).distinct()
     plain = with_plain_name(with_plain_name(typed, "given", F.col("first_name")), "surname", F.col("last_name"))
     words = F.trim(F.concat_ws(" ", "given", "surname"))
-    return _placed(plain.select(*_OWNER, words.alias("words")), "district", "owner")
+    return plain.select(*_OWNER, words.alias("words"), F.monotonically_increasing_id().alias("owner"))
 
 
 def _respell(names: DataFrame) -> DataFrame:
-    """Each name's ``words`` with their ``usual`` spelling, and the ``share`` of its bearers who spell it this way."""
-    words = names.groupBy("words").count().select("*", F.posexplode(F.split("words", " ")).alias("word_no", "word"))
-    words = stash(words)
-    counts = settle(words.where("length(word) > 2").groupBy("word").agg(F.sum("count").alias("count")))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("standard"))
+    """Add the ``usual`` spelling of each name's ``words``, and the ``share`` of its bearers who spell it this way."""
+    words = F.col("words")
+    leading = without_last_word(words)
+    middle = F.substr(leading, F.length(first_word(leading)) + 2)
+    parts = {"first": first_word(leading), "middle": middle, "last": last_word(words)}
+    in_full = names.select(F.explode(F.array(*parts.values())).alias("word")).where("length(word) > 2")
+    counts = settle(in_full.groupBy("word").count())
     spellings = standard_spellings(counts, "word", "count", SLIP_RATIO, rare=RARE_NAMES)
-    varying = spellings.select("word", "standard", share.alias("share")).where("share < 1 OR standard != word")
-    in_order = F.sort_array(F.collect_list(F.struct("word_no", F.coalesce("standard", "word").alias("word"))))
-    return attach(words, varying, ["word"], "left", spread_by=["words"]).groupBy("words").agg(
-        F.regexp_replace(F.concat_ws(" ", in_order["word"]), _PARTICLES, "").alias("usual"),
-        F.coalesce(F.product("share"), F.lit(1.0)).alias("share"),
-    )
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("standard"))
+    varying = settle(spellings.select("word", "standard", share.alias("part")).where("part < 1 OR standard != word"))
+    respelt = names.withColumn("share", F.lit(1.0))
+    for name, part in parts.items():
+        respelt = attach(respelt.withColumn("word", part), varying, ["word"], "left", spread_by=["district", "words"])
+        changes = {name: F.coalesce("standard", "word"), "share": F.col("share") * F.coalesce("part", F.lit(1.0))}
+        respelt = respelt.withColumns(changes).drop("word", "standard", "part")
+    return respelt.withColumn("usual", F.trim(F.regexp_replace(F.concat_ws(" ", *parts), _PARTICLES, " "))).drop(*parts)
 
 
 def _forms(respelt: DataFrame) -> DataFrame:
@@ -132,8 +129,8 @@ def _forms(respelt: DataFrame) -> DataFrame:
     usual = F.col("usual")
     parts = pin(respelt.withColumns({"names": without_last_word(usual), "last": last_word(usual)}), "names")
     shape = F.regexp_replace(F.regexp_replace("form.given", r"\S{2,}+", "**"), r"[^* ]", ".")
-    return parts.select("words", "share", F.posexplode(forms).alias("form_no", "form")).select(
-        "words", "share", (F.col("form_no") == 0).alias("whole"), "form.given", "form.surname", shape.alias("shape")
+    return parts.select("*", F.posexplode(forms).alias("form_no", "form")).select(
+        *respelt.columns, (F.col("form_no") == 0).alias("whole"), "form.given", "form.surname", shape.alias("shape")
     )
 
 
@@ -148,24 +145,26 @@ def _with_chance(owners: DataFrame, surnames: DataFrame) -> DataFrame:
     counted in both censuses. A district's own surnames count as far as surnames are seen to cluster: by
     how much more often two names of one district share a surname than any two names do.
     """
-    local, size = settle_measured(surnames.groupBy("place", "surname").count(), everyone=total("count"))
-    counted, pairs = owners, {}
-    groupings = {"same_surname": ["surname"], "same_place": ["place"], "local_kin": ["place", "surname"]}
-    for alike, keys in groupings.items():
-        n = F.col(alike).cast("double")
-        tally = local.groupBy(*keys).agg(F.sum("count").alias(alike))
-        tally, measured = settle_measured(tally, pairs=total(n * (n - 1)))
-        counted, pairs[alike] = attach(counted, tally, keys, spread_by=["owner"]), measured["pairs"]
-    for key in ("given", "shape"):
-        tally = owners.groupBy(key).agg(F.count("*").alias(f"same_{key}"))
-        counted = attach(counted, tally, [key], spread_by=["owner"])
-
-    anywhere = pairs["same_surname"] / max(size["everyone"] * (size["everyone"] - 1), 1)
+    local = settle(surnames.groupBy("place", "surname").agg(F.count("*").alias("local_kin")))
+    kin = F.col("local_kin").cast("double")
+    local, pairs = settle_measured(
+        attach(local, local.groupBy("place").agg(F.sum(kin).alias("same_place")), ["place"], spread_by=["surname"])
+        .withColumn("same_surname", F.sum(kin).over(Window.partitionBy("surname"))),
+        everyone=total(kin),
+        **{alike: total(kin * (F.col(alike) - 1)) for alike in ("same_surname", "same_place", "local_kin")},
+    )
+    given = owners.groupBy("shape", "given").count()
+    given = given.select("given", (F.col("count") / F.sum("count").over(Window.partitionBy("shape"))).alias("chance"))
+    counted = attach(owners, local, ["place", "surname"], spread_by=["owner"])
+    counted = attach(counted, given, ["given"], spread_by=["owner"])
+
+    everyone = pairs["everyone"]
+    anywhere = pairs["same_surname"] / max(everyone * (everyone - 1), 1)
     clustering = max(pairs["local_kin"] / (pairs["same_place"] + 1) - anywhere, 0.0)
-    surname = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / size["everyone"] * (1 - clustering)) / (
+    surname = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / everyone * (1 - clustering)) / (
         (F.col("same_place") - 1) * clustering + (1 - clustering)
     )
-    return counted.select(*owners.columns, (F.col("same_given") / F.col("same_shape") * surname).alias("chance"))
+    return counted.select(*owners.columns, (F.col("chance") * surname).alias("chance"))
 
 
 def _keyed(forms: DataFrame, of_owners: bool) -> DataFrame:
@@ -185,21 +184,23 @@ def _keyed(forms: DataFrame, of_owners: bool) -> DataFrame:
     )
 
 
-def _candidates(people: DataFrame, owners: DataFrame, forms: DataFrame) -> DataFrame:
+def _candidates(people: DataFrame, owners: DataFrame) -> DataFrame:
     """For each owner's form and explanation that fits someone: its likelihood ``ratio`` and likeliest ``person``."""
-    name = ["given", "surname"]
-    sought = owners.groupBy(*name).agg(F.max("whole").alias("owner_whole"))
-    useful = attach(forms, sought, name, spread_by=["words"]).where("whole OR owner_whole").drop("owner_whole")
+    sought = owners.groupBy("given", "surname").agg(F.max("whole").alias("in_full"), F.min("whole").alias("only_so"))
+    # Whole names meet whole ones, and a shortened name of one census meets a whole one of the other.
+    of_use = F.when(F.col("whole") & F.col("agreement").isin("initial", "partial"), ~F.col("only_so"))
+    useful = _keyed(attach(_forms(people), sought, ["given", "surname"]), of_owners=False)
     # A trace of a hash settles ties between namesakes in the same way on every run.
     preference = F.col("weight") * (1 + F.xxhash64("source", "row_pos") / 2.0**90)
-    pools = _keyed(attach(people, useful, ["words"], spread_by=["person"]), of_owners=False).groupBy("pool").agg(
+    pools = settle(useful.where(of_use.otherwise(F.col("in_full"))).groupBy("pool").agg(
         F.sum("namesakes").alias("namesakes"),
         F.sum("pool_weight").alias("pool_weight"),
         F.max("weight").alias("best_weight"),
-        F.max_by("person", preference).alias("person"),
-    )
+        F.max_by(F.struct("source", "row_pos", "name", "place"), preference).alias("person"),
+    ))
     scope = F.when(F.col("local"), F.col("place")).otherwise("")
     wanted = _keyed(spread_over(owners, origin=ORIGINS), of_owners=True).withColumn("scope", scope)
+    wanted = attach(wanted, pools.select("pool"), ["pool"], "left_semi", spread_by=["owner"])
     places = people.groupBy("origin", "place").agg(F.sum("pool_weight").alias("weight"))
     scopes = spread_over(places, local=(True, False)).groupBy("origin", "local", scope.alias("scope"))
     matches = attach(
@@ -263,13 +264,18 @@ def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -
     ``agreement`` tells how alike the names are, ``moved`` whether the districts differ, and ``namesakes``
     how many people the name fits in that way. Unlikely links are returned too; filter them to taste.
     """
-    people, owners = _people(roll_lines, returns), _owners(parcels)
-    names = stash(stack_tables(people, owners).select("place", "words").distinct())
-    forms = stash(_forms(_respell(names)))
-    surnames = attach(names, forms.select("words", "surname").distinct(), ["words"], spread_by=["place"])
-    sought = stash(attach(owners.select("owner", "place", "words"), forms, ["words"], spread_by=["owner"]))
-    sought, size = settle_measured(_with_chance(sought, surnames), in_full=F.count_if(F.col("whole") & ~_abbreviated()))
-    candidates = _candidates(people, sought, forms)
+    names = stash(stack_tables(_people(roll_lines, returns), _owners(parcels)).where("words != ''"))
+    places = names.select("district").distinct().withColumn("place", fold(F.col("district")))
+    names = stash(attach(_respell(names), places, ["district"], "left", spread_by=["words"]).fillna("", ["place"]))
+    people, owners = names.where("owner IS NULL"), names.where("owner IS NOT NULL")
+    forms = _forms(owners.select("owner", "place", "words", "usual", "share"))
+    surnames = stack_tables(
+        forms.select("place", "words", "surname"),
+        people.select("place", "words", last_word(F.col("usual")).alias("surname")),
+    )
+    in_full = F.count_if(F.col("whole") & ~_abbreviated())
+    sought, size = settle_measured(_with_chance(forms, surnames.distinct()), in_full=in_full)
+    candidates = _candidates(people, sought)
 
     posterior = F.col("odds") * F.col("person_share") / (1 + F.sum("odds").over(Window.partitionBy("owner", "origin")))
     closest = F.min(F.struct(F.array_position(F.lit(list(AGREEMENTS)), F.col("agreement")), "agreement", "namesakes"))
@@ -280,18 +286,14 @@ def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -
         .agg(F.sum("probability").alias("probability"), closest.alias("closest"))
         .groupBy("owner", "origin")
         .agg(F.max(F.struct("probability", "closest.agreement", "closest.namesakes", "person")).alias("best"))
-        .select("owner", "best.*")
-        .join(owners.select("owner", *_OWNER, F.col("place").alias("place_1914")), "owner")
+        .select("owner", "origin", "best.*")
     )
-    lines = people.select("person", "origin", "source", "row_pos", "name", "place")
-    return attach(best, lines, ["person"], spread_by=["owner"]).select(
+    return best.join(owners.select("owner", *_OWNER, "place"), "owner").select(
         "origin",
-        "source",
-        "row_pos",
-        "name",
+        *("person.source", "person.row_pos", "person.name"),
         *_OWNER,
         "agreement",
-        (F.col("place") != F.nullif("place_1914", F.lit(""))).alias("moved"),
+        (F.col("person.place") != F.nullif("place", F.lit(""))).alias("moved"),
         "namesakes",
         "probability",
     )
