@@ -212,9 +212,9 @@ class FarmCensus(ABC):
 
     def district_stage(self, funnel: Districts, folder: Folder) -> DataFrame:
         """Stage 3: store the district summaries and write ``<source>_tabla_final_calculos.xlsx``."""
-        tally = settle(self._tally_of(funnel, self.tally))
-        summary = store(self.summarize(tally, funnel.sources), folder, SUMMARY)
-        self.workbooks.write_districts(self._audit(tally, funnel.sources), summary, funnel.sources, folder)
+        tally, sources = settle(self._tally_of(funnel, self.tally)), settle(funnel.sources)
+        summary = store(self.summarize(tally, sources), folder, SUMMARY)
+        self.workbooks.write_districts(self._audit(tally, sources), summary, sources, folder)
         return summary
 
     def regional_stage(self, summary: DataFrame, folder: Folder) -> DataFrame:
