@@ -1,7 +1,7 @@
 """Exact token counts from Arrow functions that return lengths only.
 
-Texts are split where no token can span: before a space that follows a word. A text of any length thus
-becomes short pieces, which are encoded in batches of equal bytes, and each different piece only once.
+Texts are split where no token can span: before a space or line break that follows a word. A text of any length
+thus becomes short pieces, which are encoded in batches of equal bytes, and each different piece only once.
 """
 
 from __future__ import annotations
@@ -30,28 +30,37 @@ _BLANKS = [char.encode() for char in map(chr, range(0x3001)) if char.isspace() o
 
 # A piece from within a text is encoded after this word, since a tokenizer may treat a text's start specially.
 _CONTEXT = "a"
-_PROBE = ("It", " is", " one", " of", " the", " 1,000", " ways,", "  in", " a", " way.\nIt's", " 2", " 3", " ")
 
+# For each byte that texts may be split before, pieces whose lengths must add up to that of their whole.
+_PROBES = {
+    SPACE: ("It", " is", " one", " of", " the", " 1,000", " ways,", "  in", " a", " way.\nIt's", " 2", " 3", " "),
+    ord("\n"): ("It is.", "\nSo,", "\n\nit:", "\n is {", "\nf(1);", "\n}", "\nthe", "\n2", "\n中。", "\n文", "\n"),
+}
 
-def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces in UTF-8 bytes that do not follow a blank."""
-    spaces = np.flatnonzero(data == SPACE)
-    last_bytes = np.zeros(len(spaces), np.uint32)
-    safe = np.ones(len(spaces), bool)
+
+def safe_cuts(data: np.ndarray, separator: int) -> np.ndarray:
+    """The places in UTF-8 bytes where the separator stands and does not follow a blank."""
+    places = np.flatnonzero(data == separator)
+    last_bytes = np.zeros(len(places), np.uint32)
+    safe = np.ones(len(places), bool)
     for width in (1, 2, 3):
-        last_bytes |= data.take(spaces - width, mode="clip").astype(np.uint32) << 8 * (width - 1)
+        last_bytes |= data.take(places - width, mode="clip").astype(np.uint32) << 8 * (width - 1)
         safe &= ~np.isin(last_bytes, [int.from_bytes(blank) for blank in _BLANKS if len(blank) == width])
-    return spaces[safe]
+    return places[safe]
 
 
 class _PieceCounter:
-    """Counts by pieces. A vocabulary that is seen to merge across spaces gets its texts whole."""
+    """Counts by pieces. Texts are not split at a separator that the vocabulary is seen to merge across."""
 
     def __init__(self, path: str) -> None:
         self._encode = length_counter(path)
         self._remembered: dict[str, int] = {}
-        self._context, probe, first = self._encode([_CONTEXT, "".join(_PROBE), _PROBE[0]])
-        self._splits = first + self._within_text(pa.array(_PROBE[1:])).sum() == probe
+        self._context = self._encode([_CONTEXT])[0]
+        self._separators = [separator for separator, pieces in _PROBES.items() if self._adds_up(pieces)]
+
+    def _adds_up(self, pieces: tuple[str, ...]) -> bool:
+        whole, first = self._encode(["".join(pieces), pieces[0]])
+        return first + self._within_text(pa.array(pieces[1:])).sum() == whole
 
     def _alone(self, texts: pa.Array) -> np.ndarray:
         batches = (batch.to_pylist() for _, batch in by_bytes(texts, _ENCODE_BYTES))
@@ -69,11 +78,11 @@ class _PieceCounter:
         return lengths
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        if not self._splits:
+        if not self._separators:
             return self._alone(texts)
         data, offsets = utf8(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[safe_cuts(data)] = cut[offsets] = True
+        cut[np.concatenate([offsets, *(safe_cuts(data, separator) for separator in self._separators)])] = True
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
@@ -100,7 +109,7 @@ def token_lengths(texts: pa.Array, path: str) -> pa.Array:
 def count_tokens(docs: DataFrame, vocabulary: str | os.PathLike) -> DataFrame:
     """Add ``n_tokens``: what the vocabulary's own library gives for the whole text, without added special tokens.
 
-    Null and empty texts have 0. A stretch without a space is encoded in one piece, however long it is.
+    Null and empty texts have 0. A stretch without a space or line break is encoded in one piece, however long.
     Each row is counted by its text alone, so null ids and repeated rows make no difference.
     """
     path = vocabulary_path(vocabulary)

@@ -1,11 +1,12 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
 from padron.llm.queries import token_report
-from padron.llm.tokens import count_tokens, token_lengths
+from padron.llm.tokens import count_tokens, safe_cuts, token_lengths
 from padron.llm.vocabularies import length_counter, vocabulary_path
 from tests.llm.corpora import collected, documents, odd_rows
 from tests.support import read_rows
@@ -34,6 +35,19 @@ def test_a_vocabulary_that_merges_across_spaces_gets_whole_texts(tmp_path):
     assert token_lengths(pa.array(["e oe o", None]), path).to_pylist() == [2, 0]
 
 
+def test_a_vocabulary_that_merges_across_line_breaks_is_not_split_there(tmp_path):
+    tokens = ["a", ".", "\n", " ", ".\n"]
+    merging = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, [(".", "\n")]))
+    merging.save(path := str(tmp_path / "merging.json"))
+    assert token_lengths(pa.array(["a.\na a.\n"]), path).to_pylist() == [6]
+
+
+def test_a_script_without_spaces_is_split_at_its_line_ends():
+    text, path = "中文。\n\n" * 5000, vocabulary_path("byte_bpe_50k.json")
+    assert safe_cuts(np.frombuffer(text.encode(), np.uint8), ord("\n")).tolist() == list(range(9, 55_000, 11))
+    assert token_lengths(pa.array([text]), path).to_pylist() == length_counter(path)([text])
+
+
 def test_odd_rows(spark):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     for rows in (odd_rows(), [(1, None), (2, "")], []):
