@@ -18,7 +18,7 @@ from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text
 from padron.llm.totals import running_totals
 from padron.operators.graphs import both_ways
 from padron.operators.joins import attach, hot_keys, salted_join, settle_sized
-from padron.session import settle, stash
+from padron.session import settle, stash, task_rows
 
 # Equal texts are split into several units beyond this part of a shard.
 _LARGEST_UNIT = 0.25
@@ -121,6 +121,22 @@ def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, s
     return labels.drop("size").union(free)
 
 
+def _fill_slots(docs: DataFrame, places: DataFrame, most_repeats: int) -> DataFrame:
+    """Give each row the place of its ``key``, and the repeats of a row the slots that follow the first.
+
+    Repeats too many for one task are stored with a number that tells them apart, and counted along a range sort.
+    """
+    if most_repeats <= task_rows(docs.sparkSession):
+        key = spare_name()
+        repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+        placed = annotate(docs, places.withColumn(key, F.col("key")), "inner")
+        return placed.withColumn("slot", F.col("slot") + repeat).drop(key)
+    rows = docs.drop("size", "shard", "slot").select(F.struct("*").alias("row"), doc_key().alias("key"))
+    rows = stash(rows.withColumns({"number": F.monotonically_increasing_id(), "repeats": F.lit(1)}))
+    placed = attach(running_totals(rows, ["repeats"], ["number"], ["key"]), places, ["key"], spread_by=["number"])
+    return placed.select("row.*", "size", "shard", (F.col("slot") + F.col("repeats_before")).alias("slot"))
+
+
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, turns: int = 6) -> DataFrame:
     """Add ``size``, the text's bytes plus 1, a ``shard`` from 0, and a ``slot`` that counts a shard's rows from 0.
 
@@ -136,7 +152,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
     rows = docs.select(doc_key().alias("key"), "doc_id", digest(text).alias("digest"), bytes_plus_one.alias("size"))
     rows = stash(rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats")))
     weight = total(F.col("size") * F.col("repeats"))
-    size = rows.agg(weight).first()[0]
+    size, most_repeats = rows.agg(weight, F.zeroifnull(F.max("repeats"))).first()
     groups = rows.groupBy("digest").agg(F.ceil(weight / max(size / shards * _LARGEST_UNIT, 1.0)).alias("parts"))
     unit = F.xxhash64("digest", F.pmod(F.xxhash64("key"), "parts"))
     # Only four groups per shard can be that large, which is few enough to broadcast.
@@ -145,10 +161,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
 
     placed = attach(members, _place_units(members, links, shards, size, slack, turns), ["unit"], spread_by=["key"])
     numbered = running_totals(placed, ["repeats"], ["unit", "key"], ["shard"])
-    key = spare_name()
-    facts = numbered.select("key", F.col("key").alias(key), "size", "shard", F.col("repeats_before").alias("slot"))
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    return annotate(docs, facts, "inner").withColumn("slot", F.col("slot") + repeat).drop(key)
+    return _fill_slots(docs, numbered.selectExpr("key", "size", "shard", "repeats_before AS slot"), most_repeats)
 
 
 def write_shards(assigned: DataFrame, output_dir: Location) -> None:

@@ -46,6 +46,16 @@ def test_neither_a_large_group_of_copies_nor_a_hub_overfills_a_shard(as_if_huge)
     assert len(loads) == 8 and max(loads.values()) <= 1.3 * loads.total() / 8
 
 
+def test_a_row_repeated_beyond_one_task_gets_consecutive_slots(as_if_huge):
+    rows = [(n, prose(n, 10)) if n % 3 else (None, None) for n in range(450)] + [(1, prose(1, 10))]
+    docs = documents(as_if_huge(50), rows, "row", "number", "repeats", "slot")
+    result = assign_shards(docs, shared_line_links(docs), 3, turns=0)
+    found = collected(result, rows)
+    assert result.columns == [*docs.drop("slot").columns, "size", "shard", "slot"] and len(loads_of(found)) == 3
+    places = sorted((row.shard, row.slot) for row in found if row.doc_id is None)
+    assert places == [(places[0][0], places[0][1] + n) for n in range(150)]
+
+
 def test_odd_rows_and_reruns(spark):
     placed = []
     for rows in (odd_rows(), odd_rows()[::-1]):
