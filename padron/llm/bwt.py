@@ -28,23 +28,26 @@ class Transform:
 
 
 def transform(shard: np.ndarray, depth: int) -> Transform:
-    """Sort the suffixes of one shard, eight bytes at a time for as long as they tie."""
+    """Sort the suffixes of one shard, a few bytes at a time for as long as they tie.
+
+    A sort key holds the number of the suffix's group of ties, and as many further bytes as fit beside it.
+    """
     size = len(shard)
     words = np.ndarray(size + depth, ">u8", np.resize(shard, size + depth + 8), strides=(1,)).astype(np.uint64)
     places, common = np.arange(size), np.full(size, depth, np.int32)
     common[:1] = 0
-    rows, groups = np.arange(size), np.zeros(size, np.int64)
-    for done in range(0, depth, 8):
-        tied = places[rows]
-        keys = words[tied + done]
-        order = np.lexsort((keys, groups)) if done else np.argsort(keys)
-        places[rows], keys = tied[order], keys[order]
-        starts = run_starts(groups, keys)
+    rows, groups, done = np.arange(size), np.zeros(size, np.uint64), 0
+    while done < depth and len(rows):
+        tied, width = places[rows], (64 - int(groups[-1]).bit_length()) // 8
+        keys = (groups << 8 * width) | (words[tied + done] >> 64 - 8 * width)
+        order = np.argsort(keys)
+        places[rows], keys, done = tied[order], keys[order], done + width
+        starts = run_starts(keys)
         parted = np.flatnonzero(starts & ~run_starts(groups))
         unequal_bytes = np.searchsorted(_BYTE_STEPS, keys[parted] ^ keys[parted - 1], "right")
-        common[rows[parted]] = np.minimum(done + 8 - unequal_bytes, depth)
+        common[rows[parted]] = np.minimum(done - unequal_bytes, depth)
         still_tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
-        rows, groups = rows[still_tied], np.cumsum(starts)[still_tied]
+        rows, groups = rows[still_tied], np.cumsum(starts[still_tied], dtype=np.uint64)
     return Transform(shard[places - 1], places, common)
 
 
@@ -52,8 +55,9 @@ def merge(shards: Sequence[Transform], depth: int) -> Transform:
     """The transform of the shards laid end to end, from their transforms alone: no suffix is compared again.
 
     The interleave says which shard's row stands at each place of the merged order. Pass h sends its rows
-    through the last-to-first mapping, in order, which leaves them sorted by one byte more. Neighbours that
-    part in that pass share h bytes. A block of rows from one shard is already in order and drops out.
+    twice through the last-to-first mapping, in order, which leaves them sorted by two bytes more. Neighbours
+    that part in that pass share 2h bytes, or one more if they come from blocks that differ only in their
+    last byte. A block of rows from one shard is already in order and drops out.
     """
     sizes = [len(shard.bwt) for shard in shards]
     offsets = np.cumsum([0, *sizes])
@@ -63,23 +67,30 @@ def merge(shards: Sequence[Transform], depth: int) -> Transform:
     one_byte_back = np.empty(size, np.intp)
     for shard, offset in zip(shards, offsets):
         one_byte_back[np.argsort(shard.bwt, kind="stable") + offset] = np.arange(offset, offset + len(shard.bwt))
+    two_bytes_back = one_byte_back.take(one_byte_back)
+    pairs_before = (bwt.take(one_byte_back).astype(np.uint16) << 8) | bwt
 
     interleave, common = np.arange(size), np.full(size, depth, np.int32)
     unsettled, was_start = np.ones(size, bool), np.zeros(size, bool)
     slots, rows, blocks = np.arange(size), np.arange(size), np.zeros(size, np.int32)
-    for shared in range(depth):
+    wider_blocks = np.zeros(1, np.int32)
+    for shared in range(0, depth, 2):
         if not len(slots):
             break
-        longer = one_byte_back.take(rows)
+        longer = two_bytes_back.take(rows)
         wanted = np.flatnonzero(unsettled.take(longer))
-        symbols = bwt.take(rows.take(wanted))
+        symbols = pairs_before.take(rows.take(wanted))
         dealt = np.argsort(symbols, kind="stable")
         wanted = wanted.take(dealt)
         interleave[slots] = rows = longer.take(wanted)
-        starts = run_starts(symbols.take(dealt), blocks.take(wanted))
-        common[slots.take(np.flatnonzero(starts & ~was_start))] = shared
+        symbols, sources = symbols.take(dealt), blocks.take(wanted)
+        starts = run_starts(symbols, sources)
+        parted = np.flatnonzero(starts & ~was_start)
+        one_more = ~run_starts(wider_blocks.take(sources) if shared else symbols >> 8)
+        common[slots.take(parted)] = shared + one_more.take(parted)
 
         blocks = np.cumsum(starts, dtype=np.int32)
+        wider_blocks = np.cumsum(np.append(False, common.take(slots.compress(starts)) <= shared), dtype=np.int32)
         mixed = np.zeros(blocks[-1] + 1, bool)
         mixed[blocks.take(np.flatnonzero(run_starts(shard_of.take(rows)) & ~starts))] = True
         unsettled[rows] = mixed = mixed.take(blocks)

@@ -63,7 +63,8 @@ def _codes(values: np.ndarray) -> tuple[np.ndarray, int]:
     """A number from 0 for each row, equal for rows of equal bytes, and how many numbers there are."""
     flat = np.ascontiguousarray(values)
     width = flat.itemsize * int(np.prod(flat.shape[1:]))
-    coded = pa.Array.from_buffers(pa.binary(width), len(flat), [None, pa.py_buffer(flat.tobytes())]).dictionary_encode()
+    kind = {4: pa.int32(), 8: pa.int64()}.get(width, pa.binary(width))
+    coded = pa.Array.from_buffers(kind, len(flat), [None, pa.py_buffer(flat.tobytes())]).dictionary_encode()
     return coded.indices.to_numpy(), len(coded.dictionary)
 
 

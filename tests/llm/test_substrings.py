@@ -35,7 +35,7 @@ def brute_force(rows, length):
     return results
 
 
-@pytest.mark.parametrize("depth", [1, 5, 8, 21])
+@pytest.mark.parametrize("depth", [1, 2, 5, 8, 21, 50])
 def test_the_merge_orders_all_suffixes_and_knows_their_common_prefixes(depth):
     draw = random.Random(depth)
     for _ in range(30):
