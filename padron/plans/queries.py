@@ -147,8 +147,8 @@ def demography_workbook_run(spark: SparkSession, input_dir: Location, output_dir
     files = read_inbox(spark, input_dir, "workbooks", POPULATION)
     edition = Edition.of_files(output_folder(spark, output_dir, "demography"), files)
     rural = demography.rural_people(conform_variants(land_workbooks(files, edition.folder).pages, [PERSON_HEADINGS]))
-    minors = store(demography.minors_profile(rural), edition.folder, "minors")
-    counts = settle(demography.frequencies(rural))
+    minors, counts = demography.district_tables(rural)
+    minors = store(minors, edition.folder, "minors")
     demography.write_district_workbooks(minors, counts, edition.folder / "districts")
     demography.write_overall_workbook(minors, demography.frequency_rollup(counts), edition.folder)
     edition.publish()

@@ -31,19 +31,18 @@ def demography_district_report(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
     """Each district's rural people by profession and birthplace, and its farmers by birthplace, with its workbook."""
-    rural = _rural(spark, data_dir)
-    counts = settle(reports.frequencies(rural))
+    minors, counts = reports.district_tables(_rural(spark, data_dir))
     folder = output_folder(spark, output_dir, "demography_district_report")
-    reports.write_district_workbooks(settle(reports.minors_profile(rural)), counts, folder)
+    reports.write_district_workbooks(settle(minors), counts, folder)
     return counts
 
 
 def demography_overall_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
     """The districts' counts by profession and birthplace added up, with the workbook of all districts."""
-    rural = _rural(spark, data_dir)
-    counts = settle(reports.frequency_rollup(reports.frequencies(rural)))
+    minors, by_district = reports.district_tables(_rural(spark, data_dir))
+    counts = settle(reports.frequency_rollup(by_district))
     folder = output_folder(spark, output_dir, "demography_overall_report")
-    reports.write_overall_workbook(settle(reports.minors_profile(rural)), counts, folder)
+    reports.write_overall_workbook(settle(minors), counts, folder)
     return counts
 
 

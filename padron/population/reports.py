@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from padron.folders import Folder
 from padron.functions.numbers import coerce_numeric
+from padron.session import settle
 from padron.sinks.workbooks import Grid, Sheet, write_report, write_report_by
 
 # Answers as the census forms spell them. They are matched exactly, so 'Si' and 'sí' are no yes.
@@ -60,20 +61,22 @@ def is_minor() -> Column:
     return F.col("age") < ADULT_AGE
 
 
-def frequencies(rural: DataFrame) -> DataFrame:
-    """Count ``people`` per district by profession, by birthplace, and farmers by birthplace, in one pass."""
-    answers = rural.withColumn("farmer_birthplace", F.when(is_farmer(), F.col("birthplace")))
-    return (
-        answers.unpivot("district", list(CATEGORY_HEADINGS), "report", "category")
-        .where("category IS NOT NULL")
-        .groupBy("district", "report", "category")
-        .agg(F.count("*").alias("people"))
-    )
+def _kinds_of_minor() -> dict[str, Column]:
+    """The minors that a profile counts, as tests on rows that tell who is a ``minor``."""
+    minor = F.col("minor")
+    return {
+        "literate": minor & (F.col("literate") == YES),
+        "school": minor & (F.col("in_school") == YES),
+        "working": minor & F.col("profession").isNotNull(),
+        "minors": minor,
+        "girls": minor & (F.col("sex") == WOMAN),
+        "boys": minor & (F.col("sex") == MAN),
+    }
 
 
-def frequency_rollup(district_counts: DataFrame) -> DataFrame:
-    """The districts' frequency tables added up."""
-    return district_counts.groupBy("report", "category").agg(F.sum("people").alias("people"))
+def _as_profile(counts: DataFrame) -> DataFrame:
+    shares = (F.try_divide(kind, "minors").alias(f"{kind}_share") for kind in ("literate", "school", "working"))
+    return counts.select("district", *shares, "minors", "girls", "boys")
 
 
 def minors_profile(rural: DataFrame) -> DataFrame:
@@ -81,19 +84,32 @@ def minors_profile(rural: DataFrame) -> DataFrame:
 
     Shares divide by all minors, including those without an answer. It also runs on a stream.
     """
-    minors = F.count_if("minor")
-
-    def minors_who(test: Column) -> Column:
-        return F.count_if(F.col("minor") & test)
-
-    return rural.withColumn("minor", is_minor()).groupBy("district").agg(
-        F.try_divide(minors_who(F.col("literate") == YES), minors).alias("literate_share"),
-        F.try_divide(minors_who(F.col("in_school") == YES), minors).alias("school_share"),
-        F.try_divide(minors_who(F.col("profession").isNotNull()), minors).alias("working_share"),
-        minors.alias("minors"),
-        minors_who(F.col("sex") == WOMAN).alias("girls"),
-        minors_who(F.col("sex") == MAN).alias("boys"),
+    counts = (F.count_if(test).alias(kind) for kind, test in _kinds_of_minor().items())
+    return _as_profile(rural.withColumn("minor", is_minor()).groupBy("district").agg(*counts))
+
+
+def district_tables(rural: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`minors_profile` and the frequency tables, from one pass over the people.
+
+    The tables count ``people`` per district by profession, by birthplace, and farmers by birthplace.
+    """
+    kinds = _kinds_of_minor()
+    tally = settle(
+        rural.withColumn("minor", is_minor())
+        .withColumns({**kinds, "farmer_birthplace": F.when(is_farmer(), F.col("birthplace"))})
+        .unpivot(["district", *kinds], list(CATEGORY_HEADINGS), "report", "category")
+        .groupBy("district", "report", "category")
+        .agg(F.count("*").alias("people"), *(F.count_if(kind).alias(kind) for kind in kinds))
     )
+    # With its null category, any one report holds each person once.
+    everyone = tally.where(F.col("report") == "profession")
+    minors = everyone.groupBy("district").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    return _as_profile(minors), tally.where("category IS NOT NULL").drop(*kinds)
+
+
+def frequency_rollup(district_counts: DataFrame) -> DataFrame:
+    """The districts' frequency tables added up."""
+    return district_counts.groupBy("report", "category").agg(F.sum("people").alias("people"))
 
 
 def _sheets(names: tuple[str, ...], minors: Grid, counts: DataFrame) -> list[Sheet]:
