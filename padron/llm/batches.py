@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ import pyarrow.compute as pc
 # So much text at a time keeps the arrays made from it within a processor's cache.
 CACHE_BYTES = 128 * 1024
 
+# A word of :class:`PlainTexts`.
+PLAIN_WORD = r"[^\W_]+"
+
 SPACE = 0x20
 _BASE = 0x9E3779B97F4A7C15
 
@@ -31,6 +35,33 @@ def by_bytes(texts: pa.Array, budget: int = CACHE_BYTES) -> Iterator[tuple[slice
         yield rows, texts[rows]
 
 
+def _overlapping(text: str, word: re.Pattern, overlap: int, chars: int) -> Iterator[tuple[int, str]]:
+    start = 0
+    while len(ends := [match.end() for match in islice(word.finditer(text, start + chars), overlap + 2)]) > overlap + 1:
+        yield start, text[start:ends[overlap]]
+        start = ends[0]
+    yield start, text[start:]
+
+
+def in_pieces(
+    texts: pa.Array, word: str, overlap: int = 0, budget: int = CACHE_BYTES
+) -> Iterator[tuple[np.ndarray, int, pa.Array]]:
+    """Like :func:`by_bytes`, but a long text comes in pieces: the rows, the code point they start at, and the texts.
+
+    A text is cut only where a ``word`` ends. Each piece repeats ``overlap`` words of the one before and has
+    more words than that, so every run of ``overlap`` + 1 words lies in exactly one piece.
+    """
+    for batch, part in by_bytes(texts, budget):
+        rows = np.arange(batch.start, batch.stop)
+        if len(part[-1].as_buffer()) <= budget:
+            yield rows, 0, part
+            continue
+        if len(rows) > 1:
+            yield rows[:-1], 0, part[:-1]
+        for start, piece in _overlapping(part[-1].as_py(), re.compile(word), overlap, budget):
+            yield rows[-1:], start, pa.array([piece])
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the offsets at which each starts and the last ends."""
     texts = texts.cast(pa.large_binary())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
-from padron.llm.batches import SPACE, PlainTexts, SpanHasher, by_bytes, even_slices, ranges, run_starts
+from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, even_slices, in_pieces, ranges, run_starts
 from padron.llm.corpus import annotate, doc_key
 from padron.llm.totals import running_totals
 from padron.session import settle_measured, ship_package
@@ -125,24 +125,35 @@ class PassageIndex:
             found = np.array([texts, passages, ends, costs.min(axis=1)])
             yield found[:, found[3] <= self.rules.max_edits(self.lengths[passages])]
 
+    def _occurrences(self, batch: pa.Array) -> Iterator[np.ndarray]:
+        """Columns of row, passage, edits, and original end and start: each passage's best match in each piece."""
+        longest_match = self.rules.passage_chars + self.rules.max_edits(self.rules.passage_chars)
+        for rows, skipped, part in in_pieces(batch, PLAIN_WORD, longest_match):
+            plain = PlainTexts.of(part)
+            for texts, passages, ends, edits in self._matches(plain):
+                starts = np.maximum(ends - self.lengths[passages], plain.offsets[texts])
+                last, first = plain.origins[np.array([ends - 1, starts])] - plain.original_offsets[texts] + skipped
+                yield _best(np.array([rows[texts], passages, edits, last + 1, first]))
+
     def search(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """Each pair of a text and an item found in it, and the facts of that leak."""
-        plain = PlainTexts.of(batch)
-        found = np.concatenate([np.zeros((4, 0), np.int64), *self._matches(plain)], axis=1)
-        texts, passages, ends, edits = found[:, np.lexsort(found[[2, 3, 1, 0]])]
-        best = run_starts(texts, passages)
-        texts, passages, ends, edits = texts[best], passages[best], ends[best], edits[best]
-        starts = np.maximum(ends - self.lengths[passages], plain.offsets[texts])
+        found = np.concatenate([np.zeros((5, 0), np.int64), *self._occurrences(batch)], axis=1)
+        texts, passages, edits, ends, starts = _best(found)
         leaks = np.flatnonzero(run_starts(texts, self.items[passages]))
-        origin = plain.original_offsets[texts[leaks]]
         return texts[leaks], self.items[passages[leaks]], {
-            "start": plain.origins[np.minimum.reduceat(starts, leaks)] - origin,
-            "end": plain.origins[np.maximum.reduceat(ends, leaks) - 1] + 1 - origin,
+            "start": np.minimum.reduceat(starts, leaks),
+            "end": np.maximum.reduceat(ends, leaks),
             "edits": np.minimum.reduceat(edits, leaks),
             "passages": np.diff(leaks, append=len(texts)),
         }
 
 
+def _best(occurrences: np.ndarray) -> np.ndarray:
+    """For each row and passage, the first of the occurrences with the fewest edits."""
+    ordered = occurrences[:, np.lexsort(occurrences[::-1])]
+    return ordered[:, run_starts(*ordered[:2])]
+
+
 def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     """The different items in blocks, each within ``block_chars`` but for its last item. There is always one."""
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text").distinct()
@@ -160,10 +171,9 @@ def _search_block(texts: DataFrame, block: pa.Table, rules: MatchRules) -> DataF
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, index = shared.value
         for batch in batches:
-            for rows, part in by_bytes(batch["text"]):
-                docs, found, facts = index.search(part)
-                if len(docs):
-                    yield pa.record_batch({"key": batch["key"][rows].take(docs), "item_id": ids.take(found), **facts})
+            docs, found, facts = index.search(batch["text"])
+            if len(docs):
+                yield pa.record_batch({"key": batch["key"].take(docs), "item_id": ids.take(found), **facts})
 
     return texts.mapInArrow(search, _LEAK)
 

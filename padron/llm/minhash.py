@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from padron.llm.batches import SPACE, SpanHasher, by_bytes, ranges, run_starts, scramble, utf8, word_spans
+from padron.llm.batches import SPACE, SpanHasher, in_pieces, ranges, run_starts, scramble, utf8, word_spans
+from padron.llm.corpus import WORD
 
 # Signatures are compared so many values at a time, and exact overlaps summed over so many shingles at a time.
 _VALUES_PER_LOOK = 32
@@ -36,26 +38,36 @@ class Similarity:
     def values(self) -> int:
         return self.bands * self.band_values
 
-    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of all shingles, and how many each text has. A text with fewer words is one shingle."""
-        data, offsets = utf8(pc.utf8_lower(texts))
-        starts, ends = word_spans((data != SPACE) & ((data < 0x09) | (data > 0x0D)), offsets)
-        words = scramble(SpanHasher(data).spans(starts, ends))
-        bounds = np.searchsorted(starts, offsets)
-        counts = np.maximum(np.diff(bounds) - self.shingle_words + 1, 1)
-        firsts = ranges(bounds[:-1], counts)
-        lasts = np.minimum(firsts + self.shingle_words, np.repeat(bounds[1:], counts))
-        return scramble(SpanHasher(words).spans(firsts, lasts)), counts
+    def shingles(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Piece by piece: rows, how many shingles each has, and their 64-bit hashes. Too few words are one shingle."""
+        for rows, _, part in in_pieces(texts, WORD, self.shingle_words - 1):
+            data, offsets = utf8(pc.utf8_lower(part))
+            starts, ends = word_spans((data != SPACE) & ((data < 0x09) | (data > 0x0D)), offsets)
+            words = scramble(SpanHasher(data).spans(starts, ends))
+            bounds = np.searchsorted(starts, offsets)
+            counts = np.maximum(np.diff(bounds) - self.shingle_words + 1, 1)
+            firsts = ranges(bounds[:-1], counts)
+            lasts = np.minimum(firsts + self.shingle_words, np.repeat(bounds[1:], counts))
+            yield rows, counts, scramble(SpanHasher(words).spans(firsts, lasts))
+
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each different pair of a shingle and the row of a text that has it, by shingle."""
+        rows, counts, shingles = map(np.concatenate, zip(*self.shingles(texts)))
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], np.repeat(rows, counts)[order]
+        different = run_starts(shingles, owners)
+        return shingles[different], owners[different]
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """The signature of each text, as bytes."""
         factors = scramble(np.arange(1, self.values + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        found = np.empty((len(texts), self.values), np.uint8)
-        for rows, part in by_bytes(texts):
-            shingles, counts = self.shingles(part)
+        least = np.full((len(texts), self.values), np.iinfo(np.uint32).max, np.uint32)
+        found = np.empty(least.shape, np.uint8)
+        for rows, counts, shingles in self.shingles(texts):
             shingles, starts = shingles.astype(np.uint32) | 1, np.cumsum(counts) - counts
-            least = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in factors], np.uint64)
-            found[rows] = scramble(least).T.astype(np.uint8)
+            in_piece = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in factors])
+            least[rows] = np.minimum(least[rows], in_piece.T)
+            found[rows] = scramble(least[rows].astype(np.uint64)).astype(np.uint8)
         return pa.array([row.tobytes() for row in found], pa.binary())
 
     def chance_of_link(self, agreeing: int, compared: int) -> float:
@@ -85,11 +97,8 @@ class Similarity:
 
     def verify(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that are linked, by their whole sets of shingles."""
-        shingles, counts = map(np.concatenate, zip(*(self.shingles(part) for _, part in by_bytes(texts))))
-        order = np.argsort(shingles, kind="stable")
-        shingles, owners = shingles[order], np.repeat(np.arange(len(texts)), counts)[order]
-        different = run_starts(shingles, owners)
-        starts, owners = run_starts(shingles[different]), owners[different]
+        shingles, owners = self._shingle_sets(texts)
+        starts = run_starts(shingles)
         sizes = np.bincount(owners, minlength=len(texts))
 
         shared = ~(starts & np.roll(starts, -1))

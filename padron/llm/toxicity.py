@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.batches import SPACE, PlainTexts, SpanHasher, by_bytes, run_starts, word_spans
+from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, in_pieces, run_starts, word_spans
 from padron.session import ship_package, stash
 
 _STEM_CHARS = (3, 4, 5, 6, 7)
@@ -58,31 +58,35 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _feature_sets(texts: pa.Array) -> pa.Array:
-    sets = []
-    for _, part in by_bytes(texts):
+    sets = [[] for _ in texts]
+    for owners, _, part in in_pieces(texts, PLAIN_WORD):
         rows, hashes, _ = _features(part)
         order = np.lexsort((hashes, rows))
         order = order[run_starts(rows[order], hashes[order])]
-        sets += np.split(hashes[order], np.searchsorted(rows[order], np.arange(1, len(part))))
-    return pa.array(sets, pa.list_(pa.int64()))
+        for owner, found in zip(owners, np.split(hashes[order], np.searchsorted(rows[order], np.arange(1, len(part))))):
+            sets[owner].append(found)
+    united = [pieces[0] if len(pieces) == 1 else np.unique(np.concatenate(pieces)) for pieces in sets]
+    return pa.array(united, pa.list_(pa.int64()))
 
 
 def _design(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, columns and values of a sparse matrix: each feature's log count, then log length, then 1."""
     maybe = np.zeros(1 << 16, bool)
     maybe[vocabulary >> 48] = True
-    width, entries = len(vocabulary), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for batch, part in by_bytes(texts):
-        rows, hashes, n_words = _features(part)
+    width, each = len(vocabulary), np.arange(len(texts))
+    hits, n_words = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+    for owners, _, part in in_pieces(texts, PLAIN_WORD):
+        rows, hashes, in_piece = _features(part)
         known = np.flatnonzero(maybe[hashes >> 48])
         known = known[np.isin(hashes[known], vocabulary)]
-        cells, counts = np.unique(rows[known] * width + np.searchsorted(vocabulary, hashes[known]), return_counts=True)
-        each = np.arange(batch.start, batch.stop)
-        entries += [
-            (batch.start + cells // max(width, 1), cells % max(width, 1), np.log2(1 + counts)),
-            (each, np.full(len(each), width), np.log10(1 + n_words / 100)),
-            (each, np.full(len(each), width + 1), np.ones(len(each))),
-        ]
+        hits.append(owners[rows[known]] * width + np.searchsorted(vocabulary, hashes[known]))
+        n_words[owners] += in_piece
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
+    entries = (
+        (*np.divmod(cells, max(width, 1)), np.log2(1 + counts)),
+        (each, np.full(len(each), width), np.log10(1 + n_words / 100)),
+        (each, np.full(len(each), width + 1), np.ones(len(each))),
+    )
     return tuple(map(np.concatenate, zip(*entries)))
 
 
