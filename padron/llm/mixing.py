@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import total
-from padron.llm.corpus import WORD, annotate, doc_key, whole_text
+from padron.llm.corpus import WORD, annotate, doc_key, spare_name, whole_text
+from padron.llm.repeated_rows import RepeatedRows
 from padron.llm.totals import running_totals
 from padron.operators.joins import attach
 from padron.session import settle, settle_measured, stash
@@ -48,7 +49,7 @@ def _targets(queued: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Dat
     order of cap over weight, and the level is the highest that capping some first ones leaves for the rest.
     """
     weighted = weights.groupBy(F.array("source").alias("queue")).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = queued.groupBy("queue").agg(F.sum("words").alias("source_size")).join(weighted, "queue", "left")
+    sources = queued.groupBy("queue").agg(F.sum("size").alias("source_size")).join(weighted, "queue", "left")
     sources = sources.withColumn("weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)))
     cap = F.when(F.col("weight") > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
     sources = sources.withColumns({"cap": cap, "full_at": F.try_divide(cap, "weight")})
@@ -61,26 +62,36 @@ def _targets(queued: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Dat
     return filled.select("queue", "source_size", target.alias("target")), budget
 
 
-def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    """The different documents with their sources' targets, and the uses of them that fit the budget."""
+def _different_rows(docs: DataFrame) -> RepeatedRows:
+    """Each different document with its ``queue`` and its ``size`` in words."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     # In an array, a null source is equal to itself.
     rows = docs.select(doc_key("source").alias("key"), "doc_id", F.array("source").alias("queue"), size.alias("size"))
-    queued = stash(rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats"), F.sum("size").alias("words")))
+    counts = stash(rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats")))
+    return RepeatedRows(counts, counts.agg(F.max("repeats")).first()[0] or 0)
+
+
+def _row_key(key: str, repeat: str) -> Column:
+    return F.concat(key, F.col(repeat).cast("string").cast("binary"))
+
+
+def _plan(different: RepeatedRows, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """The rows with their sources' targets, and the uses of them that fit the budget."""
+    queued = different.each().withColumn("key", _row_key("key", "repeat")).drop("repeat")
     targets, budget = _targets(queued, weights, recipe)
 
     shuffled = queued.withColumn("draw", F.xxhash64("key", F.lit(recipe.seed)))
-    in_queues = running_totals(shuffled, ["words"], ["draw", "key"], ["queue"])
+    in_queues = running_totals(shuffled, ["size"], ["draw", "key"], ["queue"])
     placed = settle(attach(in_queues, targets, ["queue"], spread_by=["key"]))
-    served = F.col("epoch") * F.col("source_size") + F.col("words_before") + F.col("words")
+    served = F.col("epoch") * F.col("source_size") + F.col("size_before") + F.col("size")
     uses = (
         placed.where(F.col("target") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .select("key", "epoch", "words", (served / F.col("target")).alias("finish"))
+        .select("key", "epoch", "size", (served / F.col("target")).alias("finish"))
     )
-    in_order = running_totals(uses, ["words"], ["finish", "epoch", "key"])
-    taken = in_order.where(F.col("words_before") + F.col("words") <= budget)
-    return placed, taken.select("key", "epoch", F.col("words_before").alias("position"))
+    in_order = running_totals(uses, ["size"], ["finish", "epoch", "key"])
+    taken = in_order.where(F.col("size_before") + F.col("size") <= budget)
+    return placed, taken.select("key", "epoch", F.col("size_before").alias("position"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), numbered: bool = False) -> DataFrame:
@@ -89,15 +100,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(),
     ``weights`` has a ``source`` and a ``weight``. What a source cannot supply in the allowed epochs is shared
     among the others by weight. Null is a source like any other. A source without words or without a
     positive weight is left out. Null and empty texts cost nothing and are taken when their turn comes.
-    Repeats of a row take their turn together, and ties in finish time go by epoch and digest, so reruns agree.
+    Each repeat of a row has a turn of its own, and ties in finish time go by epoch and digest, so reruns agree.
     """
-    _, taken = _plan(docs, weights, recipe)
-    return annotate(docs, taken if numbered else taken.select("key"), "inner", doc_key("source"))
+    different, key, repeat = _different_rows(docs), spare_name(), spare_name()
+    _, taken = _plan(different, weights, recipe)
+    rows = different.number(docs.withColumn(key, doc_key("source")), key, repeat)
+    return annotate(rows, taken if numbered else taken.select("key"), "inner", _row_key(key, repeat)).drop(key, repeat)
 
 
 def mix_usage(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, and its ``uses`` in the mix."""
-    placed, taken = _plan(docs, weights, recipe)
+    placed, taken = _plan(_different_rows(docs), weights, recipe)
     used = placed.join(taken.groupBy("key").agg(F.count("*").alias("uses")), "key", "left")
-    each_row = used.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    return each_row.select("doc_id", "size", "source_size", "target", F.zeroifnull("uses").alias("uses"))
+    return used.select("doc_id", "size", "source_size", "target", F.zeroifnull("uses").alias("uses"))

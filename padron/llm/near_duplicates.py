@@ -23,10 +23,11 @@ from padron.functions.numbers import quotient_up, total
 from padron.llm.batches import even_slices, ranges, run_starts, utf8
 from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text
 from padron.llm.minhash import Similarity
+from padron.llm.repeated_rows import RepeatedRows
 from padron.operators.graphs import connected_components, join_roots
 from padron.operators.joins import attach
 from padron.operators.tables import stack_tables
-from padron.session import settle, ship_package, stash, task_rows
+from padron.session import settle, settle_measured, ship_package, stash, task_rows
 
 # A block holds about so many nodes and, once they carry their texts, so many bytes.
 _BLOCK_NODES = 512
@@ -132,7 +133,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     return settle(_map_tiles(texts, lambda rows: _verified_links(rows, similarity), "src long, dst long, links long"))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity) -> RepeatedRows:
     """The ``key`` of each document with its ``class_id``, ``n_links`` and whether it ``is_first`` of its class."""
     ship_package(docs.sparkSession)
     text = whole_text()
@@ -153,12 +154,16 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.coalesce("first", "doc")).alias("first"), (total("links") + F.max("copies") - 1).alias("n_links")
     )
     first = F.coalesce("first", "doc")
-    return attach(sketches.select("doc", "digest"), classes, ["digest"], "left", spread_by=["doc"]).select(
+    different = sketches.groupBy("doc", "digest").agg(F.count("*").alias("repeats"))
+    classified = attach(different, classes, ["digest"], "left", spread_by=["doc"]).select(
         "doc.key",
         first["doc_id"].alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
         (first["key"] == F.col("doc.key")).alias("is_first"),
-    ).dropDuplicates(["key"])
+        "repeats",
+    )
+    classified, found = settle_measured(classified, most=F.max("repeats"))
+    return RepeatedRows(classified, found["most"] or 0)
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -168,11 +173,12 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     if it has only null ids. A similarity equal to the threshold is a link. Equal texts are always linked,
     repeats of a row too, and so are all texts without words, null or not. Ties in id go by digest.
     """
-    return annotate(docs, _classify(docs, similarity))
+    classified = _classify(docs, similarity)
+    return classified.annotate(docs, classified.counts.drop("repeats"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each class of :func:`jaccard_join`: that of its first document."""
-    key = spare_name()
-    firsts = _classify(docs, similarity).where("is_first").select(F.col("key").alias(key))
-    return docs.withColumn(key, doc_key()).join(firsts, key, "semi").dropDuplicates([key]).drop(key)
+    key, classified = spare_name(), _classify(docs, similarity)
+    firsts = classified.counts.where("is_first").select(F.col("key").alias(key))
+    return classified.once(docs.withColumn(key, doc_key()), key).join(firsts, key, "semi").drop(key)

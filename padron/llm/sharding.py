@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
 from padron.functions.numbers import total
-from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text
+from padron.llm.corpus import digest, doc_key, spare_name, whole_text
+from padron.llm.repeated_rows import RepeatedRows
 from padron.llm.totals import running_totals
 from padron.operators.graphs import both_ways
 from padron.operators.joins import attach, hot_keys, salted_join, settle_sized
-from padron.session import settle, stash, task_rows
+from padron.session import settle, stash
 
 # Equal texts are split into several units beyond this part of a shard.
 _LARGEST_UNIT = 0.25
@@ -121,20 +122,11 @@ def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, s
     return labels.drop("size").union(free)
 
 
-def _fill_slots(docs: DataFrame, places: DataFrame, most_repeats: int) -> DataFrame:
-    """Give each row the place of its ``key``, and the repeats of a row the slots that follow the first.
-
-    Repeats too many for one task are stored with a number that tells them apart, and counted along a range sort.
-    """
-    if most_repeats <= task_rows(docs.sparkSession):
-        key = spare_name()
-        repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-        placed = annotate(docs, places.withColumn(key, F.col("key")), "inner")
-        return placed.withColumn("slot", F.col("slot") + repeat).drop(key)
-    rows = docs.drop("size", "shard", "slot").select(F.struct("*").alias("row"), doc_key().alias("key"))
-    rows = stash(rows.withColumns({"number": F.monotonically_increasing_id(), "repeats": F.lit(1)}))
-    placed = attach(running_totals(rows, ["repeats"], ["number"], ["key"]), places, ["key"], spread_by=["number"])
-    return placed.select("row.*", "size", "shard", (F.col("slot") + F.col("repeats_before")).alias("slot"))
+def _fill_slots(docs: DataFrame, places: DataFrame, repeated: RepeatedRows) -> DataFrame:
+    """Give each row the place of its ``key``, and the repeats of a row the slots that follow the first."""
+    key, repeat = spare_name(), spare_name()
+    placed = repeated.annotate(repeated.number(docs.withColumn(key, doc_key()), key, repeat), places, F.col(key))
+    return placed.withColumn("slot", F.col("slot") + F.col(repeat)).drop(key, repeat)
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, turns: int = 6) -> DataFrame:
@@ -161,7 +153,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
 
     placed = attach(members, _place_units(members, links, shards, size, slack, turns), ["unit"], spread_by=["key"])
     numbered = running_totals(placed, ["repeats"], ["unit", "key"], ["shard"])
-    return _fill_slots(docs, numbered.selectExpr("key", "size", "shard", "repeats_before AS slot"), most_repeats)
+    places = numbered.selectExpr("key", "size", "shard", "repeats_before AS slot")
+    return _fill_slots(docs, places, RepeatedRows(rows, most_repeats))
 
 
 def write_shards(assigned: DataFrame, output_dir: Location) -> None:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from padron.functions.numbers import total
 from padron.llm import bwt
-from padron.llm.batches import SpanHasher, by_bytes, even_slices, ranges, run_starts, scramble, utf8
-from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text, with_fields
+from padron.llm.batches import CACHE_BYTES, SpanHasher, by_bytes, even_slices, ranges, run_starts, scramble, utf8
+from padron.llm.corpus import digest, doc_key, shuffle_partitions, spare_name, whole_text, with_fields
+from padron.llm.repeated_rows import RepeatedRows
 from padron.operators.filters import holds
 from padron.operators.joins import MAX_HOT_KEYS, attach
 from padron.session import ship_package, stash, task_rows
@@ -91,17 +92,24 @@ class _Search:
         content = [("windows", "<i4"), ("data", "u1", self.reach + self.length - 1)]
         return np.dtype([("key", "V16"), ("doc_id", "<i8"), ("start", "<i4"), ("tag", "<i4"), ("content", content)])
 
+    def _stretches(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Bounded stretches of bytes, with their rows and where those begin. Each window is whole in exactly one."""
+        step = 2 * CACHE_BYTES
+        for rows, part in by_bytes(texts):
+            data, offsets = utf8(part)
+            for low in range(0, max(len(data) - self.length + 1, 1), step):
+                yield rows, data[low:low + step + self.length - 1], offsets - low
+
     def _anchor_runs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The row, start, number of windows and anchor of each run of windows with one anchor."""
         found = []
-        for rows, part in by_bytes(texts):
-            data, offsets = utf8(part)
+        for rows, data, offsets in self._stretches(texts):
             least, covered = SpanHasher(data).grams(self.length // 2), 1
             while covered < self.reach:
                 step = min(covered, self.reach - covered)
                 least, covered = np.minimum(least[:-step], least[step:]), covered + step
             changes = run_starts(least)
-            changes[offsets[offsets < len(least)]] = True
+            changes[offsets[(offsets >= 0) & (offsets < len(least))]] = True
             starts = np.flatnonzero(changes)
             owners = np.searchsorted(offsets, starts, "right") - 1
             stops = np.minimum(np.append(starts, len(least))[1:], offsets[owners + 1] - self.length + 1)
@@ -239,20 +247,29 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(results, pa.struct([("spans", pa.list_(span)), ("kept", pa.binary())]))
 
 
-def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of overlapping spans that together cover what is to be removed."""
-    spark, text = docs.sparkSession, whole_text()
-    long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length(text) >= length))
-    heads = stash(long_enough.select(
+def _different_rows(docs: DataFrame, length: int) -> RepeatedRows:
+    """Each document's ``hash`` and ``size``, and whether it is a ``copy`` of an earlier one that is removed whole."""
+    text = whole_text()
+    heads = stash(docs.select(
         doc_key().alias("key"),
         F.col("doc_id").cast("long"),
         digest(text).alias("digest"),
         F.xxhash64(text).alias("hash"),
         F.octet_length(text).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("serial"),
     ))
-    copied = heads.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    marked = attach(heads, copied.drop("n"), ["digest"], "left", spread_by=["key"])
-    heads = stash(marked.select("key", "hash", "size", holds(F.expr("doc_id > first")).alias("copy")).distinct())
+    texts = heads.where(F.col("size") >= length).groupBy("digest")
+    copied = texts.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    marked = attach(heads, copied.drop("last"), ["digest"], "left", spread_by=["serial"])
+    different = marked.groupBy("key", "hash", "size", holds(F.expr("doc_id > first")).alias("copy"))
+    counts = stash(different.agg(F.count("*").alias("repeats")))
+    return RepeatedRows(counts, counts.agg(F.max("repeats")).first()[0] or 0)
+
+
+def _repeated_spans(docs: DataFrame, different: RepeatedRows, length: int) -> DataFrame:
+    """The ``key``, ``start`` and ``end`` of overlapping spans that together cover what is to be removed."""
+    spark, text, heads = docs.sparkSession, whole_text(), different.counts
+    long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length(text) >= length))
     size, tasks = heads.where(~F.col("copy")).agg(total("size")).first()[0], shuffle_partitions(spark)
     search = _Search(length, tasks * (size // (tasks * _BUCKET_BYTES) + 1))
 
@@ -268,7 +285,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     tags = shared.groupBy("hash").agg(F.collect_set("tag").alias("tags"))
     wanted = heads.where(~F.col("copy")).join(tags, "hash").select("key", "tags")
-    texts = docs.select("doc_id", "text", doc_key().alias("key")).join(wanted, "key")
+    texts = different.once(long_enough.select("doc_id", "text", doc_key().alias("key")), "key").join(wanted, "key")
     fragments = exchange(texts, "key", lambda batches: search.cut_fragments(batches, hot))
     spans = fragments.applyInArrow(lambda bucket: search.repeated_spans(bucket), "key binary, start long, end long")
     return spans.union(heads.where("copy").select("key", F.lit(0), "size"))
@@ -285,12 +302,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < 2:
         raise ValueError(f"A repeat has at least 2 bytes, not {length}")
     ship_package(docs.sparkSession)
-    found = spare_name()
-    spans = _repeated_spans(docs, length).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias(found))
+    found, different = spare_name(), _different_rows(docs, length)
+    by_document = _repeated_spans(docs, different, length).groupBy("key")
+    spans = by_document.agg(F.collect_list(F.struct("start", "end")).alias(found))
     affected = F.when(F.col(found).isNotNull(), F.col("text"))
     cut = F.arrow_udf(_cut_out, f"struct<spans {_SPANS}, kept binary>")(affected, found)
     result = F.struct(
         F.coalesce(cut["spans"], F.array()).alias("removed_spans"),
         F.coalesce(cut["kept"], whole_text().cast("binary")).alias("kept_bytes"),
     )
-    return with_fields(annotate(docs, spans), result).drop(found)
+    return with_fields(different.annotate(docs, spans), result).drop(found)
