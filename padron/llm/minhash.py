@@ -11,12 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from padron.llm.batches import SPACE, SpanHasher, in_pieces, ranges, run_starts, scramble, utf8, word_spans
+from padron.llm.batches import SPACE, SpanHasher, by_bytes, in_pieces, ranges, run_starts, scramble, utf8, word_spans
 from padron.llm.corpus import WORD
 
 # Signatures are compared so many values at a time, and exact overlaps summed over so many shingles at a time.
 _VALUES_PER_LOOK = 32
 _SHINGLES_AT_ONCE = 2048
+_ROUNDING = 1e-9
+
+
+def as_matrix(signatures: pa.Array) -> np.ndarray:
+    return utf8(signatures)[0].reshape(len(signatures), -1)
 
 
 @dataclass(frozen=True)
@@ -111,3 +116,30 @@ class Similarity:
             overlaps += (holds @ holds.T)[left, right].astype(np.int64)
         linked = overlaps / (sizes[left] + sizes[right] - overlaps) >= self.threshold
         return left[linked], right[linked]
+
+    def usual_signature(self, signatures: pa.Array) -> bytes:
+        """The commonest value at each place of the signatures."""
+        return bytes(int(np.bincount(values).argmax()) for values in as_matrix(signatures).T)
+
+    def agree_with(self, signatures: pa.Array, usual: bytes) -> np.ndarray:
+        """Which signatures share at least the threshold's part of their values with a :meth:`usual_signature`."""
+        return (as_matrix(signatures) == np.frombuffer(usual, np.uint8)).mean(axis=1) >= self.threshold
+
+    def usual_shingles(self, texts: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles, holders = np.unique(self._shingle_sets(texts)[0], return_counts=True)
+        return shingles[2 * holders > len(texts)].tobytes()
+
+    def close_to(self, texts: pa.Array, usual: bytes) -> np.ndarray:
+        """Which texts are so close to some :meth:`usual_shingles` that any two of them are certainly linked.
+
+        Two texts that lack m and m' of the c usual shingles, and have e and e' others, share at least c - m - m'
+        out of at most c + e + e'. That reaches the threshold t if m + te is at most (1 - t)c / 2 for each.
+        """
+        usual, close = np.frombuffer(usual, np.uint64), np.zeros(len(texts), bool)
+        for rows, part in by_bytes(texts):
+            shingles, owners = self._shingle_sets(part)
+            held = np.bincount(owners, np.searchsorted(usual, shingles, "right") - np.searchsorted(usual, shingles))
+            drift = len(usual) - held + self.threshold * (np.bincount(owners) - held)
+            close[rows] = 2 * drift < (1 - self.threshold - _ROUNDING) * len(usual)
+        return close

@@ -7,22 +7,27 @@
 
 A large bucket or neighbourhood is cut into blocks, and each pair of blocks is a *tile* for one task. Pairs
 never leave their task: it returns each node's number of links and one edge of a spanning forest.
+
+Tiles grow with the square of a group, so a group of many blocks is first measured against its own centre. The
+nodes close to that are its *core*. They are known to be linked to each other, and meet only the rest in tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient_up, total
 from padron.llm.batches import even_slices, ranges, run_starts, utf8
 from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text
-from padron.llm.minhash import Similarity
+from padron.llm.minhash import Similarity, as_matrix
 from padron.llm.repeated_rows import RepeatedRows
 from padron.operators.graphs import connected_components, join_roots
 from padron.operators.joins import attach
@@ -34,13 +39,35 @@ _BLOCK_NODES = 512
 _BLOCK_BYTES = 4 * 1024 * 1024
 _PAIRS_AT_ONCE = 32_768
 
+# Up to so many blocks, all the tiles of a group cost less than finding its core.
+_FEW_BLOCKS = 4
+
+_LINKS = "src long, dst long, links long"
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """How nodes are compared by a ``column``: to find their centre, with that centre, and in whole tiles."""
+
+    column: str
+    centre: Callable[[pa.Array], bytes]
+    in_core: Callable[[pa.Array, bytes], np.ndarray]
+    in_tiles: Callable[[pa.RecordBatch], pa.RecordBatch]
+
 
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return run_starts(*(rows[name].to_numpy() for name in ("group", "low", "high")))
 
 
-def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles, given each ``node`` with its ``group`` and the group's ``blocks``."""
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Apply ``work`` to batches of whole tiles, given each ``node`` with its ``group`` and whether it is ``core``.
+
+    The group's ``core_blocks`` are numbered after its other ``blocks``, and no tile pairs two of them.
+    """
     def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -51,12 +78,63 @@ def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBat
                 yield work(rows[:last])
         yield from map(work, held)
 
-    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = members.select("*", block.alias("block"), other.alias("other"))
+    core, blocks = F.col("core"), F.col("blocks")
+    block = F.when(core, blocks + _block("core_blocks")).otherwise(_block("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.when(core, blocks).otherwise(blocks + F.col("core_blocks")) - 1))
+    dealt = members.where(blocks > 0).select("*", block.alias("block"), other.alias("other"))
     tiled = dealt.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tiled = tiled.drop("blocks", "core", "core_blocks", "other")
     # A tile costs more than its bytes suggest, so the partitions are not left for Spark to merge.
-    spread = tiled.drop("blocks", "other").repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
-    return spread.sortWithinPartitions("group", "low", "high", "block", "node").mapInArrow(whole_tiles, schema)
+    spread = tiled.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
+    return spread.sortWithinPartitions("group", "low", "high", "block", "node").mapInArrow(whole_tiles, _LINKS)
+
+
+def _count_blocks(size: Column, block_nodes: int) -> Column:
+    """The blocks that a group needs for those of its nodes that have a ``size``."""
+    needed = F.greatest(quotient_up(F.count(size), block_nodes), quotient_up(total(size), _BLOCK_BYTES))
+    return F.least(needed, F.count(size))
+
+
+def _find_cores(members: DataFrame, comparison: _Comparison, block_nodes: int) -> DataFrame:
+    """Mark each group's ``core``, add its least node as ``hub`` and its ``core_copies``, and count the blocks anew.
+
+    The centre comes from the group's first block. Another centre would change the work, but not the links.
+    """
+    def centre(block: pa.Table) -> pa.Table:
+        found = comparison.centre(block[comparison.column].combine_chunks())
+        return pa.table({"group": block["group"][:1], "centre": pa.array([found], pa.binary())})
+
+    def in_core(values: pa.Array, centres: pa.Array) -> pa.Array:
+        coded, core = centres.dictionary_encode(), np.zeros(len(values), bool)
+        codes = coded.indices.fill_null(-1).to_numpy()
+        for code, found in enumerate(coded.dictionary.to_pylist()):
+            rows = np.flatnonzero(codes == code)
+            core[rows] = comparison.in_core(values.take(rows), found)
+        return pa.array(core)
+
+    centres = members.where(_block("blocks") == 0).groupBy("group").applyInArrow(centre, "group long, centre binary")
+    met = attach(members.drop("blocks"), centres, ["group"], "left", spread_by=["node"])
+    marked = stash(met.withColumn("core", F.arrow_udf(in_core, "boolean")(comparison.column, "centre")).drop("centre"))
+    core, size = F.col("core"), F.octet_length(comparison.column)
+    groups = marked.groupBy("group").agg(
+        _count_blocks(F.when(~core, size), block_nodes).alias("blocks"),
+        _count_blocks(F.when(core, size), block_nodes).alias("core_blocks"),
+        F.min(F.when(core, F.col("node"))).alias("hub"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+    )
+    return attach(marked, groups, ["group"], spread_by=["node"])
+
+
+def _link_groups(members: DataFrame, most_blocks: int | None, comparison: _Comparison, block_nodes: int) -> DataFrame:
+    """Edges from ``src`` to ``dst`` that span the links within each group, with parts of the ``links`` of ``src``."""
+    coreless = {"core": F.lit(False), "core_blocks": F.lit(0)}
+    if (most_blocks or 0) <= _FEW_BLOCKS:
+        return _map_tiles(members.withColumns(coreless), comparison.in_tiles)
+    members, large = stash(members), F.col("blocks") > _FEW_BLOCKS
+    marked = _find_cores(members.where(large), comparison, block_nodes)
+    stars = marked.where("core AND core_copies > copies").selectExpr("node", "hub", "core_copies - copies")
+    tiled = members.where(~large).withColumns(coreless).unionByName(marked.drop("hub", "core_copies"))
+    return _map_tiles(tiled, comparison.in_tiles).union(stars)
 
 
 def _partners(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -74,28 +152,24 @@ def _pairs(firsts: np.ndarray, counts: np.ndarray, part: slice) -> tuple[np.ndar
     return np.repeat(np.arange(part.start, part.stop), counts[part]), ranges(firsts[part], counts[part])
 
 
-def _signatures(rows: pa.RecordBatch) -> np.ndarray:
-    return utf8(rows["signature"])[0].reshape(len(rows), -1)
-
-
 def _likely_edges(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """A forest that spans the pairs which survive pruning. A pair that it already joins need not be looked at."""
     nodes, codes = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    signatures, (firsts, counts) = _signatures(rows), _partners(rows)
+    signatures, (firsts, counts) = as_matrix(rows["signature"]), _partners(rows)
     roots = np.arange(len(nodes))
     for part in even_slices(counts, _PAIRS_AT_ONCE):
         left, right = _pairs(firsts, counts, part)
         apart = roots[codes[left]] != roots[codes[right]]
         left, right = similarity.prune(signatures, left[apart], right[apart])
         roots = join_roots(roots, codes[left], codes[right])
-    joined = nodes != nodes[roots]
-    return pa.record_batch({"src": nodes[joined], "dst": nodes[roots[joined]]})
+    edges = pa.record_batch({"src": nodes, "dst": nodes[roots], "links": np.zeros_like(nodes)})
+    return edges.filter(nodes != nodes[roots])
 
 
 def _verified_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """For each linked node of a tile, the documents that it is linked to there, and its root in a spanning forest."""
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    signatures, (firsts, counts) = _signatures(rows), _partners(rows)
+    signatures, (firsts, counts) = as_matrix(rows["signature"]), _partners(rows)
     roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
     for start, stop in pairwise([*np.flatnonzero(_tile_starts(rows)), len(rows)]):
         left, right = similarity.prune(signatures, *_pairs(firsts, counts, slice(start, stop)))
@@ -109,8 +183,8 @@ def _verified_links(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBa
 
 def _components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with its connected ``group``."""
-    found = connected_components(edges.select(F.lit(0).alias("graph"), "src", "dst").distinct(), ["graph"])
-    return found.select("node", F.col("component").alias("group"))
+    different = edges.where("src != dst").select(F.lit(0).alias("graph"), "src", "dst").distinct()
+    return connected_components(different, ["graph"]).select("node", F.col("component").alias("group"))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -121,16 +195,24 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     banded = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
     buckets = banded.groupBy("group").count().where("count > 1")
     buckets = buckets.select("group", quotient_up(F.col("count"), block_nodes).alias("blocks"))
-    candidates = attach(banded, buckets, ["group"], spread_by=["node"]).join(nodes.select("node", "signature"), "node")
-    likely = _map_tiles(candidates, lambda rows: _likely_edges(rows, similarity), "src long, dst long")
+    buckets, largest = settle_measured(buckets, blocks=F.max("blocks"))
+    candidates = attach(banded, buckets, ["group"], spread_by=["node"])
+    candidates = candidates.join(nodes.select("node", "signature", "copies"), "node")
+    pruning = _Comparison(
+        "signature", similarity.usual_signature, similarity.agree_with, partial(_likely_edges, similarity=similarity)
+    )
+    likely = _link_groups(candidates, largest["blocks"], pruning, block_nodes)
 
     members = settle(_components(likely).join(nodes.select("node", "key", "signature", "copies", "size"), "node"))
-    blocks = F.greatest(quotient_up(F.count("*"), block_nodes), quotient_up(F.sum("size"), _BLOCK_BYTES))
-    groups = members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks"))
+    groups = members.groupBy("group").agg(_count_blocks(F.col("size"), block_nodes).alias("blocks"))
+    groups, largest = settle_measured(groups, blocks=F.max("blocks"))
     members = attach(members, groups, ["group"], spread_by=["node"])
     texts = annotate(docs.select("doc_id", "text"), members.drop("size"), "inner", sparse=True)
     texts = texts.drop("doc_id").dropDuplicates(["node"])
-    return settle(_map_tiles(texts, lambda rows: _verified_links(rows, similarity), "src long, dst long, links long"))
+    verifying = _Comparison(
+        "text", similarity.usual_shingles, similarity.close_to, partial(_verified_links, similarity=similarity)
+    )
+    return settle(_link_groups(texts, largest["blocks"], verifying, block_nodes))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> RepeatedRows:
@@ -148,7 +230,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> RepeatedRows:
 
     links = _links(docs, nodes, similarity)
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    linked = settle(_components(links.where("src != dst")).join(counts, "node").join(nodes.drop("signature"), "node"))
+    linked = settle(_components(links).join(counts, "node").join(nodes.drop("signature"), "node"))
     linked = attach(linked, linked.groupBy("group").agg(F.min("doc").alias("first")), ["group"], spread_by=["node"])
     classes = stack_tables(linked, nodes.where("copies > 1")).groupBy("digest").agg(
         F.min(F.coalesce("first", "doc")).alias("first"), (total("links") + F.max("copies") - 1).alias("n_links")

@@ -40,7 +40,7 @@ def planted_rows():
     return [*rows, (600, "two words"), (601, "Two\n words"), (602, "words two"), (None, base), *odd_rows()]
 
 
-@pytest.mark.parametrize("task_rows", [100_000, 25])
+@pytest.mark.parametrize("task_rows", [100_000, 25, 12])
 def test_matches_brute_force_whole_and_in_tiles(as_if_huge, task_rows):
     rows = planted_rows()
     found = collected(jaccard_join(documents(as_if_huge(task_rows), rows, "class_id")), rows)
@@ -48,6 +48,21 @@ def test_matches_brute_force_whole_and_in_tiles(as_if_huge, task_rows):
     assert {row.doc_id: row.class_id for row in found if row.doc_id in (501, 502)} == {501: 500, 502: 502}
 
 
+def test_a_group_that_is_all_core_needs_no_tile(as_if_huge):
+    rows = [(n, f"{prose('form', 100)} page{n // 2}") for n in range(500)]
+    found = collected(jaccard_join(documents(as_if_huge(50), rows)), rows)
+    assert {(row.class_id, row.n_links) for row in found} == {(0, 499)}
+
+
+def test_any_two_texts_close_to_a_centre_are_linked():
+    similarity, base = Similarity(), prose(4, 200)
+    texts = [reworded(base, n, n % 4)[:len(base) - n % 50] + " more" * (n % 3) for n in range(200)]
+    close = similarity.close_to(pa.array(texts), similarity.usual_shingles(pa.array(texts[:20])))
+    core = [(n, texts[n]) for n in np.flatnonzero(close)]
+    assert 80 < len(core) < 160 and {links for _, links in brute_force(core).values()} == {len(core) - 1}
+    assert not similarity.close_to(pa.array(texts), b"").any()
+
+
 def test_one_row_of_each_class_stays(spark):
     text, lone = prose(1, 200), prose(2, 200)
     rows = [(7, text), (3, reworded(text, 1, 1)), (None, text), (5, lone), (5, lone), (5, "other"), (None, "nameless")]
