@@ -1,8 +1,9 @@
 """Finding benchmark passages in documents despite small edits, with the q-gram lemma.
 
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) q-grams with
-the document, on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of
-diagonals, and only the bands that reach the bound are aligned. No match is missed (Rasmussen, Stoye and
+the document, on neighbouring diagonals. If one edit is a changed word, that holds for the rest of the passage.
+Each item's q-grams are indexed once. A window slides along overlapping bands of diagonals, one character at
+a time, and only the passages that reach the bound are aligned. No match is missed (Rasmussen, Stoye and
 Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
 """
 
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient
-from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, even_slices, in_pieces, ranges, run_starts
+from padron.llm.batches import (
+    PLAIN_WORD, SPACE, PlainTexts, SpanHasher, by_bytes, even_slices, in_pieces, ranges, run_starts, word_spans,
+)
 from padron.llm.corpus import annotate, doc_key
 from padron.llm.totals import running_totals
 from padron.session import settle_measured, ship_package
 
 _HITS_AT_ONCE = 500_000
+_CELLS_AT_ONCE = 100_000
 _LEAK = "key binary, item_id long, start long, end long, edits long, passages long"
 
 
@@ -31,15 +35,18 @@ _LEAK = "key binary, item_id long, start long, end long, edits long, passages lo
 class MatchRules:
     """What counts as a leak. Lengths are of plain text, in which case and punctuation play no part.
 
-    An item is cut into passages of ``passage_chars``, one every ``stride`` characters and one at its end. A
-    shorter item is one passage, and one under ``min_chars`` is too short to prove anything.
+    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is one passage, and
+    one under ``min_chars`` is too short to prove anything.
+
+    One of a passage's edits may replace, drop or add a whole word of up to ``max_word_chars``. What remains of
+    the passage must then have ``min_chars``, and the share of edits is taken of that remainder.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     min_chars: int = 32
     max_edit_pct: int = 5
     q: int = 12
+    max_word_chars: int = 32
 
     def __post_init__(self) -> None:
         if self.min_shared(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
@@ -51,101 +58,189 @@ class MatchRules:
     def min_shared(self, lengths: np.ndarray) -> np.ndarray:
         return lengths + 1 - self.q * (self.max_edits(lengths) + 1)
 
+    def word_edits(self, lengths: np.ndarray, word_chars: np.ndarray) -> np.ndarray:
+        """What changing a word takes from a passage's budget: one edit, and those that its characters earned."""
+        rest, budget = lengths - word_chars, self.max_edits(lengths)
+        allowed = (rest >= self.min_chars) & (word_chars <= self.max_word_chars)
+        return 1 + budget - np.where(allowed, self.max_edits(rest), 0)
+
+    @property
+    def drift(self) -> int:
+        """How far apart the diagonals of one match can lie."""
+        return self.max_edits(self.passage_chars) + self.max_word_chars
+
 
 class PassageIndex:
-    """The q-grams of the passages of some benchmark items."""
+    """The q-grams of some benchmark items. A passage is known by the place where it starts in their plain text."""
 
     def __init__(self, items: pa.Array, rules: MatchRules) -> None:
         plain = PlainTexts.of(items)
         self.rules, self.points = rules, np.append(plain.points, np.uint32(SPACE))
+        self.items = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(plain.offsets))
         chars = np.diff(plain.offsets) - (self.points[plain.offsets[1:] - 1] == SPACE)
-        last = np.maximum(chars - rules.passage_chars, 0)
-        counts = np.where(chars >= rules.min_chars, -(-last // rules.stride) + 1, 0)
-        self.items = np.repeat(np.arange(len(items)), counts)
-        self.starts = plain.offsets[self.items] + np.minimum(ranges(0, counts) * rules.stride, last[self.items])
-        self.lengths = np.minimum(chars, rules.passage_chars)[self.items]
-
-        n_grams = self.lengths - rules.q + 1
-        grams = SpanHasher(self.points).grams(rules.q)[ranges(self.starts, n_grams)]
+        self.lengths = np.minimum(chars, rules.passage_chars)
+        self.first_passages = plain.offsets[:-1]
+        self.last_passages = self.first_passages + chars - self.lengths
+
+        starts, ends = word_spans(plain.points != SPACE, plain.offsets)
+        longest_words = np.zeros(len(items), np.int64)
+        np.maximum.at(longest_words, self.items[starts], ends - starts)
+        rests = (self.lengths - np.minimum(longest_words, lost) for lost in range(rules.max_word_chars + 1))
+        self.min_shared = reduce(np.minimum, (rules.min_shared(np.maximum(rest, rules.min_chars)) for rest in rests))
+
+        places = ranges(self.first_passages, np.where(chars >= rules.min_chars, chars - rules.q + 1, 0))
+        grams = SpanHasher(self.points).grams(rules.q)[places]
         order = np.argsort(grams)
-        self.gram_passages = np.repeat(np.arange(len(n_grams), dtype=np.int32), n_grams)[order]
-        self.gram_places = ranges(0, n_grams).astype(np.int32)[order]
+        self.gram_places = places[order]
         self.grams, self.gram_starts, self.gram_counts = np.unique(grams[order], True, return_counts=True)
         # Most q-grams of a document are turned away by one look at this table of leading bits.
         self.shift = 64 - (16 * len(self.grams) + 1).bit_length()
         self.maybe = np.zeros(1 << (64 - self.shift), bool)
         self.maybe[self.grams >> self.shift] = True
 
-    def _shared_grams(self, plain: PlainTexts) -> tuple[np.ndarray, np.ndarray]:
-        """The places in the texts where an indexed q-gram stands, and its number."""
+    def _shared_grams(self, plain: PlainTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text and the place where an indexed q-gram stands, and its number."""
         grams = SpanHasher(plain.points).grams(self.rules.q)
         places = np.flatnonzero(self.maybe.take((grams >> self.shift).view(np.int64)))
         numbers = np.searchsorted(self.grams, grams[places])
+        texts = np.searchsorted(plain.offsets[1:], places, "right")
         found = self.grams.take(numbers, mode="clip") == grams[places]
-        return places[found], numbers[found]
-
-    def _regions(self, places: np.ndarray, numbers: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band that meets the bound. Bands are two steps wide."""
-        counts = self.gram_counts[numbers]
-        hits = ranges(self.gram_starts[numbers], counts)
-        diagonals = np.repeat(places, counts) - self.gram_places[hits]
-        upper = diagonals // step * len(self.items) + self.gram_passages[hits]
-        cells, shared = np.unique(np.concatenate([upper, upper - len(self.items)]), return_counts=True)
-        bands, passages = np.divmod(cells, len(self.items))
-        enough = shared >= self.rules.min_shared(self.lengths[passages])
-        return passages[enough], bands[enough] * step
-
-    def _align(self, plain: PlainTexts, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """For each passage and diagonal of its band, the fewest edits of a match in its text that ends there."""
-        low, high = plain.offsets[texts, None], plain.offsets[texts + 1, None]
-        starts, lengths = self.starts[passages, None], self.lengths[passages, None]
-        across = np.arange(diagonals.shape[1], dtype=np.int32)
-        costs = np.zeros(diagonals.shape, np.int32)
-        for row in range(lengths.max(initial=0)):
-            at = diagonals + row
-            differs = plain.points.take(at, mode="clip") != self.points.take(starts + row, mode="clip")
-            reached = costs + (differs | (at < low) | (at >= high))
-            np.minimum(reached[:, :-1], costs[:, 1:] + 1, out=reached[:, :-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(reached - across, axis=1) + across, costs)
-        return costs
+        found &= places + self.rules.q <= plain.offsets[texts + 1]
+        return texts[found], places[found], numbers[found]
+
+    def _candidates(self, texts: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Columns of text, passage, lowest and highest diagonal, and shared q-grams, wherever a band meets the bound.
+
+        Bands are two steps wide. Their hits are put in one line, by band and then by place in the benchmark.
+        A q-gram of an item counts once in a band, however often the text repeats it.
+        """
+        counts, step, size = self.gram_counts[numbers], self.rules.drift + 1, len(self.points)
+        texts, sources = np.repeat(texts, counts), self.gram_places[ranges(self.gram_starts[numbers], counts)]
+        diagonals = np.repeat(places, counts) - sources
+        # The texts are moved apart, so that no window holds hits of two.
+        upper = (diagonals + texts * (self.rules.passage_chars + 2 * step)) // step * size + sources
+        line = np.concatenate([upper, upper - size])
+        order = np.argsort(line)
+        hits, different = order % len(upper), np.flatnonzero(run_starts(line[order]))
+        lowest, highest = (extreme.reduceat(diagonals[hits], different) for extreme in (np.minimum, np.maximum))
+        line, hits = line[order[different]], hits[different]
+
+        # For each hit, the passages in which it is the first and enough others follow.
+        sources, items = sources[hits], self.items[sources[hits]]
+        bases, reach = line - sources, self.lengths[items] - self.rules.q
+        needed = np.append(line, line[-1] + size).take(np.arange(len(line)) + self.min_shared[items] - 1, mode="clip")
+        previous = np.append(line[0] - size, line[:-1])
+        earliest = np.maximum(np.maximum(previous + 1, needed - reach) - bases, self.first_passages[items])
+        n_passages = np.maximum(np.minimum(sources, self.last_passages[items]) - earliest + 1, 0)
+        firsts, passages = np.repeat(np.arange(len(line)), n_passages), ranges(earliest, n_passages)
+        stops = np.searchsorted(line, bases[firsts] + passages + reach[firsts], "right")
+
+        windows = np.column_stack([firsts, stops]).ravel()
+        lowest = np.minimum.reduceat(np.append(lowest, 0), windows)[::2]
+        highest = np.maximum.reduceat(np.append(highest, 0), windows)[::2]
+        found = np.array([texts[hits[firsts]], passages, lowest, highest, stops - firsts])
+        found = found[:, np.lexsort(found[::-1])]
+        return found[:, run_starts(*found)]
+
+    def _align(self, passages: np.ndarray, points: np.ndarray, word_chars: np.ndarray) -> np.ndarray:
+        """Rows of edits, end and start: each passage's first best match in its row of ``points``.
+
+        ``word_chars`` has the length of a changeable word at its last character. A cost counts whole units for
+        the edits, and its remainder carries the start. ``spelt`` holds the costs without a changed word.
+        """
+        lengths, unit = self.lengths[self.items[passages]], points.shape[1] + 1
+        budget = self.rules.max_edits(self.rules.passage_chars)
+        kind = np.min_scalar_type((self.rules.passage_chars + 2 * budget + 3) * unit).type
+        edit, too_many = kind(unit), kind((budget + 1) * unit)
+        word_starts = np.where(word_chars > 0, np.arange(1, unit) - word_chars, -1)
+
+        def advanced(costs: np.ndarray, differs: np.ndarray) -> np.ndarray:
+            reached = costs + edit
+            np.minimum(reached[:, 1:], costs[:, :-1] + differs, out=reached[:, 1:])
+            return reached
+
+        def allow_insertions(costs: np.ndarray) -> None:
+            for shift in (1 << bit for bit in range(budget.bit_length())):
+                np.minimum(costs[:, shift:], costs[:, :-shift] + shift * edit, out=costs[:, shift:])
+
+        def at(costs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            return np.where(columns >= 0, costs.take(rows[:, None] * unit + columns), too_many)
+
+        spelt = np.tile(np.arange(unit, dtype=kind)[::-1], (len(passages), 1))
+        costs, before_word, final = spelt.copy(), spelt.copy(), spelt.copy()
+        in_word = np.zeros(len(passages), np.int64)
+        for row in range(lengths.max()):
+            chars, following = self.points.take([passages + row, passages + row + 1], mode="clip")
+            differs, letters, last = (points != chars[:, None]) * edit, chars != SPACE, lengths == row + 1
+            spelt, costs = advanced(spelt, differs), advanced(costs, differs)
+            allow_insertions(spelt)
+            in_word += letters
+            change = self.rules.word_edits(lengths, in_word).astype(kind)[:, None] * edit
+            ends, gaps = np.flatnonzero(letters & (last | (following == SPACE))), np.flatnonzero(~letters)
+            replaced = at(before_word, ends, word_starts[ends]) + change[ends]
+            added = at(spelt, ends, word_starts[ends] - 1) + edit
+            costs[ends, 1:] = np.minimum(costs[ends, 1:], np.minimum(replaced, added))
+            costs[gaps] = np.minimum(costs[gaps], before_word[gaps] + change[gaps])
+            allow_insertions(costs)
+            before_word[gaps], in_word[gaps], final[last] = spelt[gaps], 0, costs[last]
+        ends = (final // edit).argmin(axis=1)
+        edits, remainders = np.divmod(final[np.arange(len(ends)), ends].astype(np.int64), unit)
+        return np.array([edits, ends, unit - 1 - remainders])
+
+    def _verified(self, plain: PlainTexts, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        """Columns of text, passage, edits, end and start. A passage with all q-grams on one diagonal is verbatim."""
+        texts, passages, lowest, highest, shared = candidates
+        lengths = self.lengths[self.items[passages]]
+        found = np.array([texts, passages, np.zeros_like(texts), passages + highest + lengths, passages + lowest])
+        verbatim = (lowest == highest) & (shared == lengths - self.rules.q + 1)
+        yield found[:, verbatim]
+        if verbatim.all():
+            return
+        starts, ends = word_spans(plain.points != SPACE, plain.offsets)
+        word_chars = np.zeros(len(plain.points), np.int32)
+        word_chars[ends - 1] = np.where(ends - starts <= self.rules.max_word_chars, ends - starts, 0)
+        (texts, passages, _, ends, starts), budgets = found[:, ~verbatim], self.rules.max_edits(lengths[~verbatim])
+        starts = np.maximum(starts - self.rules.drift, plain.offsets[texts])
+        widths = np.minimum(ends + self.rules.drift, plain.offsets[texts + 1]) - starts
+        for part in even_slices(widths, _CELLS_AT_ONCE):
+            across = np.arange(widths[part].max())
+            places, inside = starts[part, None] + across, across < widths[part, None]
+            around = (values.take(places, mode="clip") * inside for values in (plain.points, word_chars))
+            edits, *span = self._align(passages[part], *around)
+            yield np.array([texts[part], passages[part], edits, *(span + starts[part])])[:, edits <= budgets[part]]
 
     def _matches(self, plain: PlainTexts) -> Iterator[np.ndarray]:
-        """Columns of text, passage, end and edits. Hits are taken in overlapping stretches, to bound memory."""
-        budget = self.rules.max_edits(self.rules.passage_chars)
-        step, reach = budget + 1, self.rules.passage_chars + budget
-        places, numbers = self._shared_grams(plain)
+        """The verified matches. Hits are taken in overlapping stretches, to bound memory."""
+        reach = self.rules.passage_chars + self.rules.drift
+        texts, places, numbers = self._shared_grams(plain)
         for part in even_slices(self.gram_counts[numbers], _HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
-            passages, lowest = self._regions(places[part], numbers[part], step)
-            first, last = np.searchsorted(plain.offsets[1:-1], [lowest, lowest + 2 * step + reach], "right")
-            texts = ranges(first, last - first + 1)
-            passages, lowest = np.repeat([passages, lowest], last - first + 1, axis=1)
-            costs = self._align(plain, texts, passages, lowest[:, None] + np.arange(-budget, 2 * step + budget))
-            ends = np.minimum(lowest - budget + costs.argmin(axis=1) + self.lengths[passages], plain.offsets[texts + 1])
-            found = np.array([texts, passages, ends, costs.min(axis=1)])
-            yield found[:, found[3] <= self.rules.max_edits(self.lengths[passages])]
+            candidates = self._candidates(texts[part], places[part], numbers[part])
+            yield np.concatenate(list(self._verified(plain, candidates)), axis=1)
 
     def _occurrences(self, batch: pa.Array) -> Iterator[np.ndarray]:
         """Columns of row, passage, edits, and original end and start: each passage's best match in each piece."""
-        longest_match = self.rules.passage_chars + self.rules.max_edits(self.rules.passage_chars)
-        for rows, skipped, part in in_pieces(batch, PLAIN_WORD, longest_match):
+        for rows, skipped, part in in_pieces(batch, PLAIN_WORD, self.rules.passage_chars + self.rules.drift):
             plain = PlainTexts.of(part)
-            for texts, passages, ends, edits in self._matches(plain):
-                starts = np.maximum(ends - self.lengths[passages], plain.offsets[texts])
+            for texts, passages, edits, ends, starts in self._matches(plain):
                 last, first = plain.origins[np.array([ends - 1, starts])] - plain.original_offsets[texts] + skipped
                 yield _best(np.array([rows[texts], passages, edits, last + 1, first]))
 
+    def _summaries(self, batch: pa.Array) -> Iterator[np.ndarray]:
+        """Columns of row, item and the facts of a leak. Passages are many, so a few texts are summed up at a time."""
+        for rows, part in by_bytes(batch):
+            found = np.concatenate([np.zeros((5, 0), np.int64), *self._occurrences(part)], axis=1)
+            texts, passages, edits, ends, starts = _best(found)
+            leaks = np.flatnonzero(run_starts(texts, self.items[passages]))
+            yield np.array([
+                rows.start + texts[leaks], self.items[passages[leaks]], np.minimum.reduceat(starts, leaks),
+                np.maximum.reduceat(ends, leaks), np.minimum.reduceat(edits, leaks), np.diff(leaks, append=len(texts)),
+            ])
+
     def search(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """Each pair of a text and an item found in it, and the facts of that leak."""
-        found = np.concatenate([np.zeros((5, 0), np.int64), *self._occurrences(batch)], axis=1)
-        texts, passages, edits, ends, starts = _best(found)
-        leaks = np.flatnonzero(run_starts(texts, self.items[passages]))
-        return texts[leaks], self.items[passages[leaks]], {
-            "start": np.minimum.reduceat(starts, leaks),
-            "end": np.maximum.reduceat(ends, leaks),
-            "edits": np.minimum.reduceat(edits, leaks),
-            "passages": np.diff(leaks, append=len(texts)),
-        }
+        rows, items, *facts = np.concatenate([np.zeros((6, 0), np.int64), *self._summaries(batch)], axis=1)
+        return rows, items, dict(zip(("start", "end", "edits", "passages"), facts))
 
 
 def _best(occurrences: np.ndarray) -> np.ndarray:

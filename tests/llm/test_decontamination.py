@@ -16,13 +16,35 @@ def plain(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage, text):
-    costs = [0] * (len(text) + 1)
+def edit_table(passage, text):
+    """The fewest edits with which each beginning of the passage ends at each place of the text."""
+    table = [[0] * (len(text) + 1)]
     for row, char in enumerate(passage, 1):
-        above, costs = costs, [row]
+        above, costs = table[-1], [row]
         for place, other in enumerate(text):
             costs.append(min(above[place] + (char != other), above[place + 1] + 1, costs[-1] + 1))
-    return min(costs)
+        table.append(costs)
+    return table
+
+
+def fewest_edits(passage, text):
+    return min(edit_table(passage, text)[-1])
+
+
+def fewest_edits_with_a_changed_word(passage, text, rules):
+    """Tries every word of the passage against every word and place of the text."""
+    heads = edit_table(passage, text)
+    tails = [costs[::-1] for costs in edit_table(passage[::-1], text[::-1])[::-1]]
+    others = [word.span() for word in re.finditer(r"\S+", text) if len(word[0]) <= rules.max_word_chars]
+    totals = list(heads[-1])
+    for start, end in (word.span() for word in re.finditer(r"\S+", passage)):
+        totals += [heads[end][low - 1] + 1 + tails[end][high] for low, high in others if low]
+        if end - start <= rules.max_word_chars and (rest := len(passage) - (end - start)) >= rules.min_chars:
+            change = 1 + rules.max_edits(len(passage)) - rules.max_edits(rest)
+            totals += [heads[start][low] + change + tails[end][high] for low, high in others]
+            if end < len(passage):
+                totals += [head + change + tail for head, tail in zip(heads[start], tails[end + 1])]
+    return min(totals)
 
 
 def garbled(text, draw, edits):
@@ -38,7 +60,7 @@ def benchmark(spark, items):
 
 
 def test_the_filter_loses_nothing_that_full_alignment_finds():
-    draw, rules = random.Random(4), MatchRules(passage_chars=24, stride=7, min_chars=12, max_edit_pct=13, q=4)
+    draw, rules = random.Random(4), MatchRules(passage_chars=24, min_chars=12, max_edit_pct=13, q=4)
 
     def noise(most):
         return "".join(draw.choices("abc", k=draw.randrange(most)))
@@ -48,7 +70,7 @@ def test_the_filter_loses_nothing_that_full_alignment_finds():
     expected = {}
     for number, item in enumerate(items):
         last = max(len(item) - 24, 0)
-        passages = [item[start:start + 24] for start in {*range(0, last, 7), last} if len(item) >= 12]
+        passages = [item[start:start + 24] for start in range(last + 1) if len(item) >= 12]
         for row, text in enumerate(texts):
             edits = [n for passage in passages if (n := fewest_edits(passage, text)) <= len(passage) * 13 // 100]
             if edits:
@@ -58,6 +80,46 @@ def test_the_filter_loses_nothing_that_full_alignment_finds():
     assert {edits for edits, _ in expected.values()} == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize(
+    "rules", [MatchRules(), MatchRules(passage_chars=24, min_chars=12, max_edit_pct=13, q=4, max_word_chars=9)]
+)
+def test_changed_words_and_edits_agree_with_full_alignment_at_every_offset(rules):
+    draw, size = random.Random(5), rules.passage_chars
+
+    def word():
+        return "".join(draw.choices("abcd", k=draw.choice([1, 2, 3, 4, 5, 7, size // 3, size // 2 + 1])))
+
+    for _ in range(12):
+        words, texts = [word() for _ in range(draw.randint(3, 10))], []
+        for _ in range(8):
+            place = draw.randrange(len(words))
+            quoted = words[:place] + [word()][:draw.randrange(3)] + words[place + draw.randrange(2):]
+            texts.append(plain(garbled(" ".join([word(), *quoted][draw.randrange(3):] + ["dd"]), draw, place % 3)))
+        item, expected = " ".join(words), {}
+        passages = [item[start:start + size] for start in range(max(len(item) - size, 0) + 1)]
+        for row, text in enumerate(texts if len(item) >= rules.min_chars else []):
+            edits = [fewest_edits_with_a_changed_word(passage, text, rules) for passage in passages]
+            if edits := [n for n in edits if n <= rules.max_edits(len(passages[0]))]:
+                expected[row] = min(edits), len(edits)
+        rows, _, facts = PassageIndex(pa.array([item]), rules).search(pa.array(texts))
+        assert dict(zip(rows, zip(facts["edits"], facts["passages"]))) == expected
+
+
+def test_a_verbatim_passage_is_found_wherever_it_starts():
+    item = plain(prose("item", 60))
+    texts = [f"xx{item[start:start + 64]}xx" for start in range(len(item) - 63)]
+    rows, _, facts = PassageIndex(pa.array([item]), MatchRules()).search(pa.array(texts))
+    assert rows.tolist() == list(range(len(texts))) and not facts["edits"].any()
+
+
+@pytest.mark.parametrize("middle", ["", "x ", "wwxxyyzzwwxxyyzzwwxxyyzz ", "gulomunaperi wwxxyyzz "])
+def test_a_short_item_is_found_with_a_word_dropped_replaced_or_added(middle):
+    head, tail = "bace difo guha jekilo muna peri ", "sotu vaba cedifo hajeki lomu nape"
+    index = PassageIndex(pa.array([f"{head}gulomunaperi {tail}"]), MatchRules())
+    rows, _, facts = index.search(pa.array([f"yy zz {head}{middle}{tail} zz", head + middle, middle + tail]))
+    assert list(zip(rows, facts["start"], facts["end"])) == [(0, 6, 6 + len(head + middle + tail))]
+
+
 @pytest.mark.parametrize("block_chars", [400, 1_000_000])
 def test_planted_passages_are_found_in_any_disguise(as_if_huge, block_chars):
     spark = as_if_huge(10)
