@@ -5,12 +5,13 @@ prior times that of the positives, estimates the loss on clean texts. Training k
 turning negative, which would mean overfitting (Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled
 learning with non-negative risk estimator", 2017).
 
-Features are words and their first letters, so a stem is learnt across its endings. Spark picks the telling
-ones, and only their counts in a bounded sample are collected for the fit.
+Features are words and their first letters, so a stem is learnt across its endings. Spark counts them in all
+training texts and keeps every telling one. Only their counts in a bounded sample are collected for the fit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, in_pieces, run_starts, word_spans
-from padron.session import ship_package, stash
+from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, by_bytes, in_pieces, run_starts, word_spans
+from padron.operators.joins import attach
+from padron.session import settle, settle_measured, ship_package, stash
 
 _STEM_CHARS = (3, 4, 5, 6, 7)
+_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,6 @@ class Training:
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_features: int = 500
     min_precision: float = 0.35
     min_evidence: float = 4.0
     steps: int = 300
@@ -43,24 +45,25 @@ class Training:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of every word and stem, and the number of words in each text."""
+    """The word's number and the hash of every word and stem, and the row of each word."""
     plain = PlainTexts.of(texts)
     starts, ends = word_spans(plain.points != SPACE, plain.offsets)
-    n_words = np.diff(np.searchsorted(starts, plain.offsets))
-    rows, hasher = np.repeat(np.arange(len(texts)), n_words), SpanHasher(plain.points)
-    found = [(rows, ~hasher.spans(starts, ends))]
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, plain.offsets)))
+    words, hasher = np.arange(len(starts)), SpanHasher(plain.points)
+    found = [(words, ~hasher.spans(starts, ends))]
     for chars in _STEM_CHARS:
         long_enough = np.flatnonzero(ends - starts >= chars)
-        rows, starts, ends = rows[long_enough], starts[long_enough], ends[long_enough]
-        found.append((rows, hasher.spans(starts, starts + chars)))
-    rows, hashes = map(np.concatenate, zip(*found))
-    return rows, hashes.view(np.int64), n_words
+        words, starts, ends = words[long_enough], starts[long_enough], ends[long_enough]
+        found.append((words, hasher.spans(starts, starts + chars)))
+    words, hashes = map(np.concatenate, zip(*found))
+    return words, hashes.view(np.int64), rows
 
 
 def _feature_sets(texts: pa.Array) -> pa.Array:
     sets = [[] for _ in texts]
     for owners, _, part in in_pieces(texts, PLAIN_WORD):
-        rows, hashes, _ = _features(part)
+        words, hashes, word_rows = _features(part)
+        rows = word_rows[words]
         order = np.lexsort((hashes, rows))
         order = order[run_starts(rows[order], hashes[order])]
         for owner, found in zip(owners, np.split(hashes[order], np.searchsorted(rows[order], np.arange(1, len(part))))):
@@ -70,18 +73,25 @@ def _feature_sets(texts: pa.Array) -> pa.Array:
 
 
 def _design(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, columns and values of a sparse matrix: each feature's log count, then log length, then 1."""
+    """The rows, columns and values of a sparse matrix: each feature's log count, then log length, then 1.
+
+    A word's known features stand in for its other ones, so that a stem weighs as much under a new ending.
+    """
     maybe = np.zeros(1 << 16, bool)
     maybe[vocabulary >> 48] = True
     width, each = len(vocabulary), np.arange(len(texts))
-    hits, n_words = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+    hits, shares, n_words = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(len(texts), np.int64)
     for owners, _, part in in_pieces(texts, PLAIN_WORD):
-        rows, hashes, in_piece = _features(part)
+        words, hashes, word_rows = _features(part)
         known = np.flatnonzero(maybe[hashes >> 48])
-        known = known[np.isin(hashes[known], vocabulary)]
-        hits.append(owners[rows[known]] * width + np.searchsorted(vocabulary, hashes[known]))
-        n_words[owners] += in_piece
-    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
+        columns = np.searchsorted(vocabulary, hashes[known])
+        found = vocabulary.take(columns, mode="clip") == hashes[known]
+        words = words[known[found]]
+        hits.append(owners[word_rows[words]] * width + columns[found])
+        shares.append((len(_STEM_CHARS) + 1) / np.bincount(words)[words])
+        n_words[owners] += np.bincount(word_rows, minlength=len(part))
+    cells, places = np.unique(np.concatenate(hits), return_inverse=True)
+    counts = np.bincount(places, np.concatenate(shares))
     entries = (
         (*np.divmod(cells, max(width, 1)), np.log2(1 + counts)),
         (each, np.full(len(each), width), np.log10(1 + n_words / 100)),
@@ -136,17 +146,36 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
     return texts.where(draw <= F.lit(last)).distinct()
 
 
-def _vocabulary(sample: DataFrame, sizes: dict[bool, int], prior: float, training: Training) -> np.ndarray:
-    features = sample.select("positive", F.explode(F.arrow_udf(_feature_sets, "array<long>")("text")).alias("feature"))
-    counts = features.groupBy("feature").agg(
-        F.count_if("positive").alias("seen"), F.count_if(~F.col("positive")).alias("elsewhere")
-    )
-    seen, expected = F.col("seen"), (F.col("elsewhere") + 1) * (sizes[True] / sizes[False])
+def _different(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each different text once, and their number. Only the texts that have copies are compared."""
+    texts = docs.select("text", F.xxhash64("text").alias("draw")).dropna()
+    copies, found = settle_measured(texts.groupBy("draw").count(), texts=F.count("*"))
+    repeated = copies.where(F.col("count") > 1).select("draw")
+    single, copied = (attach(texts, repeated, ["draw"], how, ["text"]).select("text") for how in ("anti", "semi"))
+    return single.union(copied.distinct()), found["texts"]
+
+
+def _partial_counts(texts: DataFrame) -> DataFrame:
+    """Rows whose ``texts`` add up, for each ``feature``, to the number of texts that have it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in by_bytes(batch["text"], _BYTES_AT_ONCE):
+                features, counts = np.unique(_feature_sets(part).flatten().to_numpy(), return_counts=True)
+                yield pa.record_batch({"feature": features, "texts": counts})
+
+    return texts.mapInArrow(count, "feature long, texts long")
+
+
+def _vocabulary(positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> np.ndarray:
+    (positives, n_positives), (unlabelled, n_unlabelled) = _different(positives), _different(unlabelled)
+    counts = settle(_partial_counts(positives).groupBy("feature").agg(F.sum("texts").alias("seen")))
+    elsewhere = attach(_partial_counts(unlabelled), counts.select("feature"), ["feature"], "semi", ["texts"])
+    counts = counts.join(elsewhere.groupBy("feature").agg(F.sum("texts").alias("elsewhere")), "feature", "left")
+    seen, expected = F.col("seen"), (F.zeroifnull("elsewhere") + 1) * (n_positives / n_unlabelled)
     evidence = seen * F.log(seen / expected) - (seen - expected)
     precise = (seen > expected) & (prior * seen >= training.min_precision * expected)
     telling = counts.where(precise & (evidence >= training.min_evidence))
-    chosen = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def fit_toxicity(
@@ -167,7 +196,7 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
         return ToxicityModel(np.zeros(0, np.int64), np.array([0, np.log((prior + 1e-12) / (1 - prior + 1e-12))]))
-    vocabulary = _vocabulary(sample, sizes, prior, training)
+    vocabulary = _vocabulary(positives, unlabelled, prior, training)
 
     def entries(texts: pa.Array) -> pa.Array:
         rows, columns, values = _design(texts, vocabulary)

@@ -35,6 +35,26 @@ def test_learns_stems_without_any_negative_label(spark):
     assert sum((row.score >= 0.7) != (row.doc_id in range(2000, 2500, 5)) for row in found) <= 2
 
 
+def test_every_one_of_many_insults_gets_weight(spark):
+    draw = random.Random(1)
+    insults = ["".join(draw.choices("qwxyzkvj", k=8)) for _ in range(600)]
+    toxic = [(n, f"{prose(n, 20)} {insults[n % 600]}") for n in range(4800)]
+    unlabelled = toxic[:1200] + [(n, prose(n, 21)) for n in range(5000, 19_000)]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), 1200 / len(unlabelled))
+    assert min(model.scores(pa.array([f"{prose('new', 20)} {insult}" for insult in insults])).to_pylist()) >= 0.7
+    clean = model.scores(pa.array([prose(f"c{n}", 21) for n in range(500)]))
+    assert sum(score >= 0.7 for score in clean.to_pylist()) <= 5
+
+
+def test_features_are_chosen_from_all_different_texts_whatever_the_sample(as_if_huge, spark):
+    toxic = [(n, rude(n)) for n in range(100)]
+    unlabelled = toxic + [(n, prose(n, 50)) for n in range(100, 600)]
+    whole = fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), 0.2)
+    strained, training = as_if_huge(10), Training(max_positives=5, max_unlabelled=20)
+    copied = (documents(strained, rows + rows[-1:] * 50) for rows in (toxic, unlabelled))
+    assert fit_toxicity(*copied, 0.2, training).vocabulary.tolist() == whole.vocabulary.tolist() != []
+
+
 def test_without_positives_every_text_gets_the_prior(spark):
     model = fit_toxicity(documents(spark, []), documents(spark, odd_rows()), 0.25)
     assert {round(row.score, 6) for row in score_toxicity(documents(spark, odd_rows()), model).collect()} == {0.25}
