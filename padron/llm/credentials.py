@@ -2,6 +2,7 @@
 
 A vocabulary learnt from language covers three to five characters of prose or code with a token, and
 under two of a random string. Digests and identifiers are set aside first: they are no secrets, however random.
+Letters of one case may be words or a key. Their shape does not tell, so their tokens are counted too.
 """
 
 from __future__ import annotations
@@ -29,12 +30,28 @@ _SHAPES = {
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }
 
-# Hexadecimal and labelled digests, UUIDs and ULIDs, numbers and dates, and names or paths that are made of words.
-_DIGEST = r"(?:0x)?(?:[0-9a-f]++|[0-9A-F]++)|(?i:md5|sha-?\d++)[-_].+"
+# Hexadecimal and labelled digests, UUIDs and ULIDs, numbers and dates, and names or paths that are shaped like words.
+_HEX = r"(?:0x)?(?:[0-9a-f]++|[0-9A-F]++)"
+_LABELLED = r"(?i:md5|sha-?\d++)[-_].+"
 _UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|0[0-9A-HJKMNP-TV-Z]{25}"
 _WORDS = r"\d*+(?:[a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+|At|By|Id|If|In|Is|Of|On|Or|To|Up)*+[A-Z]*+)\d*+"
-_PART = rf"(?>(?:{_UUID}|{_DIGEST}|{_WORDS})(?![A-Za-z0-9]))"
-_HARMLESS = re.compile(rf"{_PART}(?:[-_/+=]{_PART})*+", re.ASCII)
+_PART = rf"(?>(?:{_UUID}|{_HEX}|{_LABELLED}|{_WORDS})(?![A-Za-z0-9]))"
+_STRUCTURED = re.compile(rf"{_PART}(?:[-_/+=]{_PART})*+", re.ASCII)
+
+# Its group is a run of letters of one case that lies in no digest or UUID. Shorter runs never compress well.
+_ONE_CASE = re.compile(
+    rf"(?<![A-Za-z0-9])(?:{_UUID}|{_LABELLED}|(?=[A-Za-z0-9]{{7}}){_HEX}|\d*+([a-z]{{3,}}+|[A-Z]{{3,}}+)\d*+)"
+    r"(?![A-Za-z0-9])",
+    re.ASCII,
+)
+
+# Rare words compress badly too, so letters with many vowels and few of j, q, x and z must meet a stricter limit.
+_WORD_VOWELS = 0.3
+_WORD_RARE_LETTERS = 0.1
+_STRICTER = 0.9
+
+# Fewer different letters than this are filler or a pattern.
+_MIN_ALPHABET = 5
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -48,19 +65,27 @@ def known_secrets(text: str) -> Iterator[Span]:
         yield from ((kind, start, end) for start, end in spans if end - start >= min_chars)
 
 
+def _is_random(run: str, count: LengthCounter, min_chars: int, max_chars_per_token: float) -> bool:
+    """A structured run is judged by its letters of one case, without the capitals, digits and marks that cost tokens."""
+    if not _STRUCTURED.fullmatch(run):
+        return len(run) <= max_chars_per_token * count([run])[0]
+    parts = [part.lower() for part in _ONE_CASE.findall(run) if part]
+    letters = "".join(parts)
+    if 2 * len(letters) <= min_chars or len(set(letters)) < _MIN_ALPHABET:
+        return False
+    vowels, rare = (sum(map(letters.count, group)) / len(letters) for group in ("aeiou", "jqxz"))
+    wordlike = vowels >= _WORD_VOWELS and rare <= _WORD_RARE_LETTERS
+    return len(letters) <= max_chars_per_token * (_STRICTER if wordlike else 1) * sum(count(parts))
+
+
 def secret_spans(text: str, count: LengthCounter, min_chars: int, max_chars_per_token: float) -> list[Span]:
     """All secrets of a text, by start and then by kind."""
     spans = list(known_secrets(text))
     known = bytearray(len(text))
     for _, start, end in spans:
         known[start:end] = b"\1" * (end - start)
-    candidates = [
-        match
-        for match in re.finditer(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}", text)
-        if known.find(0, *match.span()) >= 0 and not _HARMLESS.fullmatch(match[0])
-    ]
-    for match, n_tokens in zip(candidates, count([match[0] for match in candidates])):
-        if len(match[0]) <= max_chars_per_token * n_tokens:
+    for match in re.finditer(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}", text):
+        if known.find(0, *match.span()) >= 0 and _is_random(match[0], count, min_chars, max_chars_per_token):
             spans.append(("random", *match.span()))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -42,6 +42,24 @@ def test_random_strings_are_found_by_their_many_tokens(spark):
     assert sum(row.secrets == [("random", 7, 7 + len(keys[row.doc_id]))] for row in found) >= 198
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("form", ["#" * 16, "####-####-####-####", "sk_" + "#" * 24, "7" + "#" * 18 + "42"])
+def test_random_keys_of_one_case_are_found(spark, letters, form):
+    draw = random.Random(3)
+    keys = ["".join(draw.choice(letters) if char == "#" else char for char in form) for _ in range(200)]
+    rows = [(n, f"Él usó {key}, sin más.") for n, key in enumerate(keys)]
+    found = scan_secrets(documents(spark, rows), VOCABULARY).collect()
+    assert sum(row.secrets == [("random", 7, 7 + len(keys[row.doc_id]))] for row in found) >= 190
+
+
+def test_words_and_filler_of_one_case_are_not_random(spark):
+    text = (
+        "electroencefalografista geschwindigkeitsbegrenzung usr/lib/jvm/jdk/bin x86_64-linux-gnu-gcc "
+        "read-only-user-name xxxx-xxxx-xxxx-xxxx qqqqqqqqqqqqqqqq fbcdaefb-cdfb-fcbd-dfcb-bdfcbfdcebfa"
+    )
+    assert scan_secrets(documents(spark, [(1, f"{text} {text.upper()}")]), VOCABULARY).first().secrets == []
+
+
 def test_digests_identifiers_and_words_are_not_random(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000", hashlib.sha1(b"x").hexdigest().upper(), "4111111111111111",
