@@ -1,4 +1,4 @@
-"""Reports on the corpus in a data folder: one row per document, with digests in place of texts."""
+"""Reports on the corpus in a data folder, with digests in place of texts and token ids."""
 
 from __future__ import annotations
 
@@ -10,14 +10,18 @@ from padron.llm.corpus import read_corpus, whole_text
 from padron.llm.credentials import scan_secrets
 from padron.llm.decontamination import find_leaks
 from padron.llm.licenses import scan_licenses
+from padron.llm.manifest import Manifest, audit_documents, build_manifest, summarize_proofs
 from padron.llm.mixing import cyclic_weights, mix_usage
 from padron.llm.near_duplicates import jaccard_join
+from padron.llm.negatives import mine_hard_negatives
+from padron.llm.packing import Packing, pack_sequences, unpack_pieces
 from padron.llm.quality import assess_quality
 from padron.llm.sharding import assign_shards, shared_line_links
 from padron.llm.substrings import remove_repeats
 from padron.llm.tokens import count_tokens
 from padron.llm.toxicity import fit_toxicity, score_toxicity
 from padron.operators.joins import attach
+from padron.session import output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
@@ -141,3 +145,30 @@ def secret_report(spark: SparkSession, data_dir: Location, vocabulary: str = "by
         listed(F.col("secrets")).alias("spans"),
         _count(of_kind("random")).alias("n_random"),
     )
+
+
+def packing_report(
+    spark: SparkSession, data_dir: Location, vocabulary: str = "word_bpe_49k.json", capacity: int = 4096
+) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences, with a checksum of its ids there."""
+    return unpack_pieces(pack_sequences(read_corpus(spark, data_dir), vocabulary, Packing(capacity))).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def hard_negative_report(spark: SparkSession, data_dir: Location, anchor_step: int = 100) -> DataFrame:
+    """Training triplets for the embeddings whose id is a multiple of ``anchor_step``, mined from all embeddings."""
+    return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_step == 0)
+
+
+def manifest_report(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
+    """Write the corpus's Merkle manifest to ``manifest`` in the output folder, and give each document's proof."""
+    manifest = build_manifest(read_corpus(spark, data_dir))
+    manifest.write(output_folder(spark, output_dir, "manifest_report") / "manifest")
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return manifest.prove(manifest.entries).select("name.doc_id", "leaf", "subroot", root, "proof")
+
+
+def audit_report(spark: SparkSession, data_dir: Location, manifest_dir: Location = "manifest") -> DataFrame:
+    """Whether each document is still as the manifest in ``manifest_dir`` vouches for it."""
+    return summarize_proofs(audit_documents(read_corpus(spark, data_dir), Manifest.read(spark, manifest_dir)))

@@ -1,4 +1,4 @@
-"""Exact token counts from Arrow functions that return lengths only.
+"""Exact token counts from Arrow functions that return lengths only, and the ids themselves for packing.
 
 Texts are split where no token can span: before a space or line break that follows a word. A text of any length
 thus becomes short pieces, which are encoded in batches of equal bytes, and each different piece only once.
@@ -7,6 +7,7 @@ thus becomes short pieces, which are encoded in batches of equal bytes, and each
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.batches import SPACE, by_bytes, utf8
-from padron.llm.vocabularies import length_counter, vocabulary_path
+from padron.llm.vocabularies import encoder, length_counter, vocabulary_path
 from padron.session import ship_package
 
+# How ids are stored, one after another.
+TOKEN_ID = np.dtype("<u4")
+
 _SPLIT_BYTES = 4 * 1024 * 1024
 _ENCODE_BYTES = 32 * 1024
 
-# A worker remembers the lengths of so many pieces, of at most so many characters.
+# A worker remembers so many pieces, of at most so many characters.
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_CHARS = 24
 
@@ -49,6 +53,16 @@ def safe_cuts(data: np.ndarray, separator: int) -> np.ndarray:
     return places[safe]
 
 
+def _split(texts: pa.Array, separators: list[int]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all the texts, and the number of pieces before each text and after the last."""
+    data, offsets = utf8(texts)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[np.concatenate([offsets, *(safe_cuts(data, separator) for separator in separators)])] = True
+    bounds = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return pieces, np.searchsorted(bounds, offsets)
+
+
 class _PieceCounter:
     """Counts by pieces. Texts are not split at a separator that the vocabulary is seen to merge across."""
 
@@ -80,22 +94,62 @@ class _PieceCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         if not self._separators:
             return self._alone(texts)
-        data, offsets = utf8(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[np.concatenate([offsets, *(safe_cuts(data, separator) for separator in self._separators)])] = True
-        bounds = np.flatnonzero(cut)
-        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        pieces, firsts = _split(texts, self._separators)
         coded = pieces.dictionary_encode()
         lengths = self._within_text(coded.dictionary)[coded.indices.to_numpy()]
-        firsts = np.searchsorted(bounds, offsets)
         opening = firsts[:-1][np.diff(firsts) > 0]
         lengths[opening] = self._alone(pieces.take(opening))
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[firsts])
 
 
-@lru_cache(maxsize=2)
-def _piece_counter(path: str) -> _PieceCounter:
-    return _PieceCounter(path)
+class _PieceEncoder:
+    """Encodes by pieces, as :class:`_PieceCounter` counts. Ids are held as bytes, which Arrow can put together."""
+
+    def __init__(self, path: str) -> None:
+        self._encode = encoder(path)
+        self._remembered: dict[str, bytes] = {}
+        self._context = len(self._encode([_CONTEXT])[0]) * TOKEN_ID.itemsize
+        self._separators = [separator for separator, pieces in _PROBES.items() if self._adds_up(pieces)]
+
+    def _adds_up(self, pieces: tuple[str, ...]) -> bool:
+        whole, first = self._alone(["".join(pieces), pieces[0]])
+        return b"".join([first, *self._within_text(list(pieces[1:]))]) == whole
+
+    def _alone(self, texts: list[str]) -> list[bytes]:
+        batches = (batch.to_pylist() for _, batch in by_bytes(pa.array(texts, pa.large_string()), _ENCODE_BYTES))
+        return [np.array(ids, TOKEN_ID).tobytes() for batch in batches for ids in self._encode(batch)]
+
+    def _within_text(self, pieces: list[str]) -> list[bytes]:
+        known = self._remembered
+        found = list(map(known.get, pieces))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._alone([_CONTEXT + pieces[place] for place in new])):
+            found[place] = ids[self._context:]
+            if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_CHARS:
+                known[pieces[place]] = found[place]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, firsts = _split(texts, self._separators)
+        opening = np.zeros(len(pieces), bool)
+        opening[firsts[firsts < len(pieces)]] = True
+        later = pieces.filter(~opening).dictionary_encode()
+        encoded = self._within_text(later.dictionary.to_numpy(zero_copy_only=False).tolist())
+        codes = np.cumsum(opening) + (len(encoded) - 1)
+        codes[~opening] = later.indices.to_numpy()
+        encoded += self._alone(pieces.filter(opening).to_pylist())
+        data, offsets = utf8(pa.array(encoded, pa.large_binary()).take(codes))
+        return data.view(TOKEN_ID), offsets[firsts] // TOKEN_ID.itemsize
+
+
+_piece_counter = lru_cache(maxsize=2)(_PieceCounter)
+_piece_encoder = lru_cache(maxsize=2)(_PieceEncoder)
+
+
+def token_ids(texts: pa.Array, path: str) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some rows of a batch at a time: all their ids, and the offsets at which each text's start and the last end."""
+    for rows, batch in by_bytes(texts, _SPLIT_BYTES):
+        yield rows, *_piece_encoder(path).encode(batch)
 
 
 def token_lengths(texts: pa.Array, path: str) -> pa.Array:

@@ -17,6 +17,7 @@ TOKENIZER_DIR = "TOKENIZER_DIR"
 # How byte-level vocabularies cut a text before merging. A file of ranks does not hold it.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+Encoder = Callable[[list[str]], list[list[int]]]
 LengthCounter = Callable[[list[str]], list[int]]
 
 
@@ -31,19 +32,25 @@ def vocabulary_path(vocabulary: str | os.PathLike) -> str:
 
 
 @lru_cache(maxsize=4)
-def length_counter(path: str) -> LengthCounter:
-    """A function from texts to their lengths in tokens, with nothing added, cut off or padded."""
+def encoder(path: str) -> Encoder:
+    """A function from texts to their token ids, with nothing added, cut off or padded."""
     if path.endswith(".json"):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     if path.endswith(".model"):
         processor = sentencepiece.SentencePieceProcessor(model_file=path)
-        return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
+        return lambda texts: processor.encode(texts, num_threads=1)
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding(Path(path).stem, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
+    return lambda texts: list(map(encoding.encode_ordinary, texts))
+
+
+def length_counter(path: str) -> LengthCounter:
+    """A function from texts to their lengths in tokens."""
+    encode = encoder(path)
+    return lambda texts: list(map(len, encode(texts)))
