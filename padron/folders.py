@@ -1,98 +1,147 @@
-"""Plain files on the storage that Spark's tables live on, reachable from any process of the cluster."""
+"""Plain files on the storage that Spark's tables live on, reachable from any process of the cluster.
+
+The driver looks at a folder through Hadoop, as Spark's readers do, so an input may lie wherever Spark can read.
+Python workers have no way to Hadoop. They open files through Arrow, and so does whatever writes one.
+"""
 
 from __future__ import annotations
 
 import io
 import os
-import posixpath
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
+from padron.hadoop import HadoopPath
+
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]+):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class UnreachableFolderError(OSError):
+    """Python cannot open files in a folder, though Spark's readers may."""
+
+
 @lru_cache(maxsize=64)
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _URI.fullmatch(uri).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
+    try:
+        return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
+    except (ArrowException, OSError) as error:
+        raise UnreachableFolderError(
+            f"Arrow cannot open {uri}, so it can hold input only. Put output and checkpoints on a shared mount, "
+            f"HDFS, S3 or GCS, or in a part of a mount table that leads to one of them. ({error})"
+        ) from error
+
+
+def _full_uri(spark: SparkSession, path: str) -> str:
+    if _URI.fullmatch(path):
+        return path.rstrip("/")
+    default = spark.conf.get("fs.defaultFS", None) or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default.startswith("file:"):
+        return f"file://{os.path.abspath(path)}"
+    if not path.startswith("/"):
+        raise ValueError(f"{path!r} must be an absolute path or a URI when the file system is {default}")
+    return default.rstrip("/") + path.rstrip("/")
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder named by a full URI, so that Spark and the Python workers mean the same place."""
+    """A folder named by a full URI, so that Spark and the Python workers mean the same place.
+
+    ``target`` is where a folder of a mount table really lies. ``spark`` stays behind when a folder goes to a worker.
+    """
 
     uri: str
+    target: str | None = field(default=None, compare=False, repr=False)
+    spark: SparkSession | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, path: Location) -> Folder:
         """Resolve ``path`` as Spark would: without a scheme it lies on the cluster's default file system."""
         if isinstance(path, Folder):
             return path
-        path = os.fspath(path)
-        if _URI.fullmatch(path):
-            return cls(path.rstrip("/"))
-        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-        if default.startswith("file:"):
-            return cls(f"file://{os.path.abspath(path)}")
-        if not path.startswith("/"):
-            raise ValueError(f"{path!r} must be an absolute path or a URI when the file system is {default}")
-        return cls(default.rstrip("/") + path.rstrip("/"))
+        uri = _full_uri(spark, os.fspath(path))
+        if uri.startswith("file:"):
+            # Here Arrow sees all that Hadoop does, and also names with accents when the JVM's locale is not UTF-8.
+            return cls(uri)
+        return cls(uri, HadoopPath(spark, uri).mount_target() if uri.startswith("viewfs:") else None, spark)
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(f"{self.uri}/{name}")
+    def __reduce__(self) -> tuple:
+        return type(self), (self.uri, self.target)
 
-    @property
-    def path(self) -> str:
-        """The folder's place within its file system."""
-        return posixpath.normpath(_URI.fullmatch(self.uri)["path"] or "/").rstrip("/")
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(f"{self.uri}/{name}", self.target and f"{self.target}/{name}", self.spark)
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
-        system, root = _connect(self.uri)
+        system, root = _connect(self.target or self.uri)
         return system, f"{root}/{name}" if name else root
 
+    def _in_hadoop(self, name: str = "") -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.uri}/{name}" if name else self.uri)
+
     def has(self, name: str = "") -> bool:
         """Whether a file or folder of that name lies here; without a name, whether this folder exists."""
+        if self.spark:
+            return self._in_hadoop(name).exists()
         system, path = self._locate(name)
         return system.get_file_info(path).type != fs.FileType.NotFound
 
+    def is_open_to_workers(self) -> bool:
+        """Whether Python finds this folder without Hadoop's help."""
+        try:
+            return Folder(self.uri, self.target).has()
+        except OSError:
+            return False
+
     def as_file(self) -> tuple[Folder, str, int] | None:
         """The parent folder, the name and the size, if this path is really that of a file."""
-        system, path = self._locate("")
         parent, _, name = self.uri.rpartition("/")
+        if self.spark:
+            size = self._in_hadoop().file_size()
+            return None if size is None else (Folder.at(self.spark, parent), name, size)
+        system, path = self._locate("")
         info = system.get_file_info(path)
         return (Folder(parent), name, info.size) if info.is_file else None
 
+    def names(self) -> list[str]:
+        """The files and folders directly here, if the folder exists."""
+        return self._in_hadoop().names() if self.spark else list(self.entries())
+
     def entries(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """The files and folders here by relative name. Unlike Spark's listing, it has the empty and the ``_`` ones."""
+        """A worker's listing, by relative name. Unlike Spark's, it has the empty files and the ``_`` ones."""
         system, root = self._locate("")
         found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
         return {info.path[len(root) + 1:]: info for info in found}
 
     def read(self, name: str) -> bytes:
+        if self.spark:
+            return self._in_hadoop(name).read()
         system, path = self._locate(name)
         with system.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
-    def read_lines(self, name: str, start: int, stop: int) -> bytes:
-        """The lines of a file that start at a byte from ``start`` up to ``stop``, each to its end."""
+    def read_lines(self, name: str, start: int, stop: int, longest: int) -> bytes:
+        """The lines of a file that start at a byte from ``start`` up to ``stop``, each to its end.
+
+        The last is broken off once it is seen to have more bytes than the ``longest`` that is allowed.
+        """
         system, path = self._locate(name)
         with io.BufferedReader(system.open_input_file(path)) as stream:
             if start:
                 stream.seek(start - 1)
                 stream.readline(stop - start + 1)
             lines = stream.read(max(stop - stream.tell(), 0))
-            return lines if not lines or lines.endswith(b"\n") else lines + stream.readline()
+            return lines if not lines or lines.endswith(b"\n") else lines + stream.readline(longest + 1)
 
     def publish(self, name: str, content: bytes) -> None:
         """Write a file under a draft name and then rename it, so that no reader sees half of it.

@@ -34,7 +34,7 @@ from padron.plans.legacy_stages import LegacyCensus
 from padron.population import reports as demography
 from padron.rolls.families import Rolls, family_sizes, label_lines, sizes_by_label
 from padron.rolls.queries import roll_csv_scan
-from padron.session import output_folder, settle, stash
+from padron.session import output_folder, stash
 from padron.sinks.tables import store
 from padron.sources import rolls
 from padron.sources.files import read_inbox

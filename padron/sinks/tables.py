@@ -58,7 +58,7 @@ class StoredTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions in order, or only those below ``before``."""
-        names = (self._folder / "commits").entries()
+        names = (self._folder / "commits").names()
         numbers = sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
         return [number for number in numbers if before is None or number < before]
 

@@ -1,7 +1,8 @@
 """An inbox of raw files as a table with one row per file: ``path``, ``modified_at`` and ``content``.
 
 Executors list and read loose files themselves. Spark's binary source would silently skip empty files, names
-that start with '_' or '.' and, if the JVM's locale is not UTF-8, names with accents.
+that start with '_' or '.' and, if the JVM's locale is not UTF-8, names with accents. It serves only
+for stores that Python cannot open, and the files that it would skip there are copied to the shared folder first.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from padron.folders import Folder, Location
 from padron.functions.numbers import quotient, total
-from padron.operators.tables import single_group
-from padron.session import settle_measured, ship_package, task_count, task_rows
+from padron.hadoop import HadoopPath
+from padron.operators.joins import attach
+from padron.operators.tables import single_group, stack_tables
+from padron.session import scratch_folder, settle, settle_measured, ship_package, task_count, task_rows
+from padron.sources import spark_readers
 from padron.sources.tables import read_table
 
 # Whole-cell values that mean "missing" in spreadsheet and CSV files.
@@ -28,6 +32,10 @@ MISSING_MARKS = frozenset({
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 })
 
+# The longest line or record of a text file, in bytes, that a task is asked to hold.
+RECORD_BYTES = "spark.padron.recordBytes"
+DEFAULT_RECORD_BYTES = 64 * 1024 * 1024
+
 _STORED_BYTES_PER_ROW = 32
 
 # A subfolder has no size.
@@ -51,6 +59,10 @@ def task_bytes(spark: SparkSession) -> int:
     return task_rows(spark) * _STORED_BYTES_PER_ROW
 
 
+def record_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(RECORD_BYTES, str(DEFAULT_RECORD_BYTES)))
+
+
 def _open_folders(batches: Iterator[pa.RecordBatch], root: Folder, recursive: bool) -> Iterator[pa.RecordBatch]:
     """The listing with each folder replaced by what it holds."""
     for batch in batches:
@@ -68,6 +80,9 @@ def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> D
     """The ``path`` within the folder, ``modified_at`` and ``size`` of its files. Subfolders are listed side by side."""
     if not folder.has():
         raise FileNotFoundError(f"There is no folder {folder.uri}")
+    if not folder.is_open_to_workers():
+        found = [dict(zip(_LISTING.names, file)) for file in HadoopPath(spark, folder.uri).walk(recursive)]
+        return spark.createDataFrame(pa.Table.from_pylist(found, _LISTING))
     ship_package(spark)
     schema = from_arrow_schema(_LISTING)
     top = single_group(spark).withColumn("path", F.lit("")).to(schema)
@@ -78,17 +93,14 @@ def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> D
     return listing.where("size IS NOT NULL")
 
 
-def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False) -> DataFrame:
-    """Add each listed file's ``content``, read by as many tasks as the sizes call for.
-
-    ``in_pieces`` gives a large file as several rows, each with a ``piece`` of whole lines.
-    """
-    spark, piece_bytes = listing.sparkSession, task_bytes(listing.sparkSession)
+def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool) -> DataFrame:
+    spark = listing.sparkSession
+    piece_bytes, longest = task_bytes(spark), record_bytes(spark)
 
     def read(path: str, piece: int | None = None) -> bytes:
         if piece is None:
             return folder.read(path)
-        return folder.read_lines(path, piece * piece_bytes, (piece + 1) * piece_bytes)
+        return folder.read_lines(path, piece * piece_bytes, (piece + 1) * piece_bytes, longest)
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +116,44 @@ def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False) -> DataFr
     return spread.mapInArrow(with_content, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
+def _fetch_through_spark(listing: DataFrame, folder: Folder, in_pieces: bool) -> DataFrame:
+    spark, listing = listing.sparkSession, settle(listing)
+    overlooked, piece_bytes = spark_readers.is_overlooked(), task_bytes(spark)
+    large = F.lit(in_pieces) & (F.col("size") > piece_bytes)
+    kinds = (overlooked, ~overlooked & ~large, ~overlooked & large)
+    to_copy, to_read, to_cut = listing.agg(*(F.collect_set(F.when(kind, F.col("path"))) for kind in kinds)).first()
+
+    copies = scratch_folder(spark, "copies")
+    for path in to_copy:
+        HadoopPath(spark, (folder / path).uri).copy_to(HadoopPath(spark, (copies / path).uri))
+    files = [_fetch_in_python(listing.where(overlooked), copies, in_pieces)]
+    if to_read:
+        whole = attach(spark_readers.read_whole(spark, folder, to_read), listing, ["path"], spread_by=["path"])
+        files.append(whole.withColumn("piece", F.lit(0)) if in_pieces else whole)
+    if to_cut:
+        pieces = spark_readers.read_in_pieces(spark, folder, to_cut, piece_bytes)
+        files.append(attach(pieces, listing, ["path"], spread_by=["piece"]))
+    return stack_tables(*files)
+
+
+def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False) -> DataFrame:
+    """Add each listed file's ``content``, read by as many tasks as the sizes call for.
+
+    ``in_pieces`` gives a large file as several rows, each with a ``piece`` of whole lines, in ascending numbers
+    from 0. Of a line that is longer than :func:`record_bytes`, only enough may be read to show that it is.
+    """
+    return (_fetch_in_python if folder.is_open_to_workers() else _fetch_through_spark)(listing, folder, in_pieces)
+
+
 def read_inbox(
-    spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None, in_pieces: bool = False
+    spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None, text_ending: str | None = None
 ) -> DataFrame:
     """The files of an inbox, or only those of one subfolder, with paths such as 'farms/Norte.xlsx'.
 
     ``input_dir`` holds either the files packed into the Parquet table ``table``, or the loose files in
-    their subfolders, or just the files of ``subfolder`` themselves. It may also be a single file. Without
-    a ``subfolder``, loose files that lie in none are put in '.'. Only loose files can come ``in_pieces``.
+    their subfolders, or just the files of ``subfolder`` themselves. It may also be a single file, and may lie
+    in any store that Spark can read. Without a ``subfolder``, loose files that lie in none are put in '.'.
+    Given a ``text_ending``, only the loose files that have it are read, and those in pieces; see :func:`fetch`.
     """
     root = Folder.at(spark, input_dir)
     if lone := root.as_file():
@@ -123,5 +165,6 @@ def read_inbox(
     else:
         folder = root / subfolder if subfolder and root.has(subfolder) else root
         listing = list_files(spark, folder)
+    files = fetch(listing.where(F.col("path").endswith(text_ending or "")), folder, in_pieces=bool(text_ending))
     place = F.lit(subfolder) if subfolder else F.when(~F.col("path").contains("/"), ".")
-    return fetch(listing, folder, in_pieces).withColumn("path", F.concat_ws("/", place, "path"))
+    return files.withColumn("path", F.concat_ws("/", place, "path"))
