@@ -1,12 +1,15 @@
 """Census rolls in CSV files, read without losing the order of their lines.
 
 A file comes whole or in pieces of whole lines. A piece after the first starts either with a record or inside
-a quoted field, so it is read both ways. One row of facts per piece then settles which reading holds, and the
-few records that span pieces are joined up. The rules are the same wherever, and whether, a file is cut.
+a quoted field, so it is read both ways. One row of facts per piece then settles which reading holds, and whether
+the file is sound. Only then does any text leave its piece: first the headers of the sound files, and then the few
+records that span pieces of the accepted ones. So a stray quote never sends the rest of a file to one task. The
+rules are the same wherever, and whether, a file is cut.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +19,9 @@ from padron.functions.numbers import quotient
 from padron.operators.filters import holds, pin
 from padron.operators.headings import missing_headings, place_of
 from padron.operators.joins import attach
+from padron.operators.tables import stack_tables
 from padron.session import settle, settle_measured, share_out, task_rows
-from padron.sources.files import MISSING_MARKS, directly_in, source_name
+from padron.sources.files import MISSING_MARKS, RECORD_BYTES, directly_in, record_bytes, source_name
 
 FOLDER = "rolls"
 ENDING = ".csv"
@@ -31,6 +35,8 @@ ROLL_HEADINGS = {
     "children": "Hijos",
 }
 
+_UNCLOSED = "a quote is never closed"
+_READING = ["path", "piece", "inside"]
 _RECORDS_TOGETHER = 10_000
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
@@ -56,20 +62,30 @@ def _or_missing(name: str) -> Column:
     return F.when(~F.col(name).isin("", *sorted(MISSING_MARKS)), F.col(name))
 
 
-def _readings(files: DataFrame) -> DataFrame:
+def _has_long_line(limit: int) -> Column:
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    return (F.length("content") > limit) & F.exists(lines, lambda line: F.length(line) > limit)
+
+
+def _readings(files: DataFrame, limit: int) -> DataFrame:
     """Each piece's ``records`` if it starts ``inside`` a quoted field or not, and whether the last is ``unclosed``."""
     pieces = files if "piece" in files.columns else share_out(files).withColumn("piece", F.lit(0))
     first, decoded = F.col("piece") == 0, F.try_validate_utf8(F.col("content").cast("string"))
     text = (
-        F.when(first, F.regexp_replace(decoded, _BYTE_ORDER_MARK, ""))
+        F.when(F.col("long_line"), None)
+        .when(first, F.regexp_replace(decoded, _BYTE_ORDER_MARK, ""))
         .when(F.col("inside"), F.concat(F.lit('"'), decoded))
         .otherwise(decoded)
     )
+    pieces = pieces.withColumn("long_line", _has_long_line(limit))
     both_ways = pieces.withColumn("inside", F.explode(F.when(first, F.lit([False])).otherwise(F.lit([False, True]))))
-    records = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
-    split = both_ways.select("path", "piece", "inside", records.alias("records"))
-    unclosed = holds(~F.try_element_at("records", F.lit(-1)).rlike(_WHOLE_RECORD))
-    return split.withColumns({"decoded": F.col("records").isNotNull(), "unclosed": unclosed})
+    records = F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1).alias("records")
+    return both_ways.select(*_READING, "long_line", records).withColumns({
+        "decoded": F.col("records").isNotNull(),
+        "unclosed": holds(~F.try_element_at("records", F.lit(-1)).rlike(_WHOLE_RECORD)),
+        "count": F.array_size("records").cast("long"),
+        "longest": F.array_max(F.transform("records", F.octet_length)).cast("long"),
+    })
 
 
 def _true_readings(readings: DataFrame) -> DataFrame:
@@ -77,7 +93,8 @@ def _true_readings(readings: DataFrame) -> DataFrame:
 
     A piece either ends the same way under both readings, or passes on the way that it started, or flips it.
     """
-    facts = settle(readings.withColumn("records", F.array_size("records")))
+    first, last = (F.octet_length(F.try_element_at("records", F.lit(end))) for end in (1, -1))
+    facts = settle(readings.withColumns({"first_bytes": first, "last_bytes": last}).drop("records"))
     piece, order = Window.partitionBy("path", "piece"), Window.partitionBy("path").orderBy("piece")
     afresh = F.min("unclosed").over(piece) == F.max("unclosed").over(piece)
     outside = facts.withColumn("afresh", afresh).where("NOT inside")
@@ -86,70 +103,114 @@ def _true_readings(readings: DataFrame) -> DataFrame:
     starts = stretches.withColumn("ends_inside", flips % 2 == 1).select(
         "path", "piece", F.lag("ends_inside", default=False).over(order).alias("inside")
     )
-    begun = F.sum(F.col("records") - F.col("inside").cast("int")).over(order)
-    return settle(facts.join(starts, starts.columns).withColumn("first_no", begun - F.col("records")))
+    begun = F.sum(F.col("count") - _carried()).over(order)
+    return settle(facts.join(starts, _READING).withColumn("first_no", begun - F.col("count")))
 
 
-def _join_pieces(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The facts of each file, and its whole records in batches."""
-    facts, key = _true_readings(readings), ["path", "piece", "inside"]
-    pieces = attach(readings, facts.select(*key, "first_no"), key, spread_by=["piece"]).where("decoded")
-    count, carried, unfinished = F.size("records"), F.col("inside").cast("int"), F.col("unclosed").cast("int")
-    whole = pieces.select(
-        "path",
-        (F.col("first_no") + carried).alias("first_no"),
-        F.slice("records", carried + 1, F.greatest(count - carried - unfinished, F.lit(0))).alias("records"),
+def _carried() -> Column:
+    """1 if a piece starts within a record, and so with a quote that was added to it, else 0."""
+    return F.col("inside").cast("int")
+
+
+def _loose_ends(pieces: DataFrame) -> DataFrame:
+    """Each piece once for the ``place`` of each of its records that began, or goes on, in another piece."""
+    ends = F.array(F.when(F.col("inside"), 0), F.when(F.col("unclosed"), F.col("count").cast("int") - 1))
+    return pieces.withColumn("place", F.explode(F.array_distinct(F.array_compact(ends))))
+
+
+def _file_facts(facts: DataFrame) -> DataFrame:
+    """What the reading of each file as a whole would have shown, from the facts of its pieces alone."""
+    part = F.when(F.col("place") == 0, F.col("first_bytes") - _carried()).otherwise(F.col("last_bytes"))
+    spanning = _loose_ends(facts).groupBy("path", F.expr("first_no + place")).agg(F.sum(part).alias("longest"))
+    return stack_tables(facts, spanning.select("path", "longest")).groupBy("path").agg(
+        F.some("long_line").alias("long_line"),
+        F.every("decoded").alias("decoded"),
+        F.max_by("unclosed", "piece").alias("unclosed"),
+        F.max(F.col("first_no") + F.col("count")).alias("count"),
+        F.max("longest").alias("longest"),
     )
-    ends = F.array(F.when(F.col("inside"), 0), F.when(F.col("unclosed"), count - 1))
-    added_quote = F.when(F.col("place") == 0, carried).otherwise(0)
-    parts = F.collect_list(F.struct("piece", F.substr(F.get("records", "place"), added_quote + 1).alias("text")))
-    spanning = (
-        pieces.withColumn("place", F.explode(F.array_distinct(F.array_compact(ends))))
-        .groupBy("path", (F.col("first_no") + F.col("place")).alias("first_no"))
-        .agg(F.array(F.concat_ws("", F.sort_array(parts)["text"])).alias("records"))
+
+
+def _fault(limit: int) -> Column:
+    """Why a file cannot even be split into records, if it cannot."""
+    too_long = f"a record has more than {limit:,} bytes; see {RECORD_BYTES}"
+    return (
+        F.when(F.col("long_line"), too_long)
+        .when(~F.col("decoded"), "not valid UTF-8")
+        .when(F.col("unclosed"), _UNCLOSED)
+        .when(F.col("longest") > limit, too_long)
     )
-    batches = whole.unionByName(settle(spanning))
-    headers = batches.where("first_no = 0 AND size(records) > 0").select("path", F.get("records", 0).alias("header"))
-    unclosed = F.max_by("unclosed", "piece").alias("unclosed")
-    files = facts.groupBy("path").agg(F.every("decoded").alias("decoded"), unclosed)
-    files = settle(files.join(headers, "path", "left"))
-    return files, attach(batches, files, ["path"], spread_by=["first_no"])
 
 
-def _judge(files: DataFrame) -> DataFrame:
+def _judge(files: DataFrame, limit: int) -> DataFrame:
     """Split the ``header`` into its headings, and add the ``reason`` why the file cannot be loaded, if any."""
     missing = missing_headings(F.col("header"), list(ROLL_HEADINGS.values()))
-    return files.withColumn("header", F.transform(_fields(F.coalesce("header", F.lit(""))), _unquote)).withColumn(
-        "reason",
-        F.when(~F.col("decoded"), "not valid UTF-8")
-        .when(F.col("unclosed"), "a quote is never closed")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing headings: "), F.array_join(missing, ", "))),
+    lacking = F.when(F.size(missing) > 0, F.concat(F.lit("missing headings: "), F.array_join(missing, ", ")))
+    header = F.coalesce(F.when(_fault(limit).isNull(), F.col("header")), F.lit(""))
+    split = files.withColumn("header", F.transform(_fields(header), _unquote))
+    return split.withColumn("reason", F.coalesce(_fault(limit), lacking))
+
+
+def _accepted(judged: DataFrame, *columns: str) -> DataFrame:
+    """The ``source`` of each file that can be loaded, and under each cell's name its place in a record."""
+    places = (place_of(F.col("header"), heading).alias(name) for name, heading in ROLL_HEADINGS.items())
+    return pin(judged, "reason").where("reason IS NULL").select(source_name(ENDING).alias("source"), *places, *columns)
+
+
+def _join_records(ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``record`` of which the pieces have a part at their ``place``, with its number as ``first_no``."""
+    text = F.substr(F.get("records", "place"), F.when(F.col("place") == 0, _carried()).otherwise(0) + 1)
+    parts = F.sort_array(F.collect_list(F.struct("piece", text.alias("text"))))
+    numbered = ends.groupBy(*by, (F.col("first_no") + F.col("place")).alias("first_no"))
+    return numbered.agg(F.concat_ws("", parts["text"]).alias("record"))
+
+
+def _join_pieces(readings: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each file, and the whole ``records`` of the accepted ones in batches from a ``first_no`` on."""
+    facts = _true_readings(readings)
+    files, placed = settle(_file_facts(facts)), facts.select(*_READING, "first_no")
+
+    opening = placed.where("first_no = 0").join(files.where(_fault(limit).isNull()), "path", "semi")
+    openings = attach(readings, opening, _READING, spread_by=["piece"]).where("count > 0")
+    headers = _join_records(openings.withColumn("place", F.lit(0)), ["path"]).selectExpr("path", "record AS header")
+    judged = settle(_judge(files.join(headers, "path", "left"), limit))
+
+    pieces = attach(readings, placed.join(_accepted(judged, "path"), "path"), _READING, spread_by=["piece"])
+    roll, n_whole = ["source", *ROLL_HEADINGS], F.size("records") - _carried() - F.col("unclosed").cast("int")
+    whole = pieces.select(
+        *roll,
+        (F.col("first_no") + _carried()).alias("first_no"),
+        F.slice("records", _carried() + 1, F.greatest(n_whole, F.lit(0))).alias("records"),
     )
+    spanning = _join_records(_loose_ends(pieces), roll).select(*roll, "first_no", F.array("record"))
+    return judged, whole.union(spanning)
 
 
 @dataclass(frozen=True, eq=False)
 class ScannedRolls:
-    """The ``path`` of every file with the ``reason`` for rejecting it, if any, and the ``lines`` of the others."""
+    """The ``path`` of every file with the ``reason`` for rejecting it, if any, and the ``lines`` of the others.
+
+    For an unclosed quote, ``row_pos`` says in which record it opens; -1 is the header.
+    """
 
     files: DataFrame
     lines: DataFrame
 
 
 def scan_rolls(files: DataFrame) -> ScannedRolls:
-    """Read the CSV files of the rolls folder, once. Each file may order its columns its own way."""
-    readings, size = settle_measured(
-        _readings(files.where(directly_in(FOLDER, ENDING))), cuts=F.max("piece"), records=F.max(F.array_size("records"))
-    )
+    """Read the CSV files of the rolls folder, once. Each file may order its columns its own way.
+
+    A file is rejected whole if it is not UTF-8, leaves a quote open, lacks a heading, or has a single record
+    that is too long for a task to hold, as when its line ends were lost or two stray quotes lie far apart.
+    """
+    limit = record_bytes(files.sparkSession)
+    readings = _readings(files.where(directly_in(FOLDER, ENDING)), limit)
+    readings, size = settle_measured(readings, cuts=F.max("piece"), records=F.max("count"))
     if size["cuts"]:
-        facts, batches = _join_pieces(readings)
+        judged, placed = _join_pieces(readings, limit)
     else:
-        facts = batches = readings.withColumns({"first_no": F.lit(0), "header": F.get("records", 0)})
-    placed = pin(_judge(batches), "reason").where("reason IS NULL").select(
-        source_name(ENDING).alias("source"),
-        *(place_of(F.col("header"), heading).alias(name) for name, heading in ROLL_HEADINGS.items()),
-        "first_no",
-        "records",
-    )
+        judged = _judge(readings.withColumns({"first_no": F.lit(0), "header": F.get("records", 0)}), limit)
+        placed = _accepted(judged, "first_no", "records")
     records = placed.select(*placed.columns[:-1], F.posexplode("records").alias("offset", "record"))
     records = records.withColumn("row_pos", F.col("first_no").cast("long") + F.col("offset") - 1).where("row_pos >= 0")
     if not size["cuts"] and (size["records"] or 0) > task_rows(files.sparkSession):
@@ -160,4 +221,5 @@ def scan_rolls(files: DataFrame) -> ScannedRolls:
         .withColumns({name: _unquote(F.get("fields", F.col(name))) for name in ROLL_HEADINGS})
         .select("source", "row_pos", *(_or_missing(name).alias(name) for name in ROLL_HEADINGS))
     )
-    return ScannedRolls(_judge(facts).select("path", "reason"), lines)
+    opened_at = F.when(F.col("reason") == _UNCLOSED, F.col("count") - 2).alias("row_pos")
+    return ScannedRolls(judged.select("path", "reason", opened_at), lines)

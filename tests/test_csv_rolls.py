@@ -3,13 +3,16 @@
 import csv
 import io
 import random
+from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
 from padron.plans.queries import family_csv_run, roll_file_run
 from padron.rolls.queries import roll_csv_scan
 from padron.rolls.sql import FAMILY_REPORT_SQL
-from padron.sources.files import MISSING_MARKS
+from padron.sources import rolls
+from padron.sources.files import MISSING_MARKS, RECORD_BYTES, read_inbox
 from padron.sources.rolls import ROLL_HEADINGS
 from tests.spreadsheets import write_files
 from tests.support import assert_same_rows, read_rows, run_sql, stored, write_tables
@@ -37,6 +40,20 @@ def parse(source, content):
     ]
 
 
+@pytest.fixture(scope="module")
+def joined_parts():
+    """For each session, the tables of pieces whose text was sent to be joined."""
+    seen, join_records = defaultdict(list), rolls._join_records
+
+    def noting(ends, by):
+        seen[ends.sparkSession].append(ends)
+        return join_records(ends, by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rolls, "_join_records", noting)
+        yield seen
+
+
 def test_sample_rolls_are_read_and_reported(spark, sample, tmp_path):
     files = [file for file in read_rows(sample, "roll_files") if file["path"].endswith(".csv")]
     expected = [row for file in files for row in parse(file["path"][len("rolls/"):-len(".csv")], file["content"])]
@@ -88,6 +105,44 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_cut(as_if_huge, tmp_path)
     assert_same_rows(roll_csv_scan(as_if_huge(task_rows=2), tmp_path / "Gran año.csv"), expected)
 
 
+def test_no_text_of_a_rejected_file_leaves_its_piece(as_if_huge, tmp_path, joined_parts):
+    spark, rest = as_if_huge(task_rows=2), "Ana Paz,Female,Single,30,1\n" * 2_000
+    spanning = f'"{"long\n" * 60}",Male\n'
+    files = {
+        "stray.csv": f'{HEADER}\nAna\nEva\n"Paz,{rest}'.encode(),
+        "stray in header.csv": f'"{HEADER}\n{rest}'.encode(),
+        "latin.csv": f"{HEADER}\n{spanning}{rest}Peña".encode("latin-1"),
+        "lower.csv": f"{HEADER.lower()}\n{spanning}{rest}".encode(),
+        "good.csv": f"{HEADER}\n{spanning}{rest}".encode(),
+    }
+    lines = roll_csv_scan(spark, write_files(tmp_path / "in", files), tmp_path / "out")
+    assert_same_rows(lines, parse("good", files["good.csv"]))
+    assert {row["path"]: row["row_pos"] for row in stored(spark, tmp_path / "out", "rejected_files")} == {
+        "rolls/stray.csv": 2, "rolls/stray in header.csv": -1, "rolls/latin.csv": None, "rolls/lower.csv": None
+    }
+    headers, records = (dict(parts.groupBy("path").count().collect()) for parts in joined_parts[spark])
+    assert headers == {"rolls/good.csv": 1, "rolls/lower.csv": 1} and records == {"rolls/good.csv": 6}
+
+
+@pytest.mark.parametrize(("task_rows", "packed"), [(2, False), (100_000, False), (100_000, True)])
+def test_a_record_too_long_to_hold_rejects_its_file_however_it_is_cut(as_if_huge, tmp_path, task_rows, packed):
+    spark = as_if_huge(task_rows)
+    spark.conf.set(RECORD_BYTES, 500)
+    files = {
+        "rolls/at the limit.csv": f'{HEADER}\n"{"ña\n" * 124}",M\n{"x" * 500}\n'.encode(),
+        "rolls/two strays.csv": f'{HEADER}\n"{"ña\n" * 124}",Ma\nAna\n'.encode(),
+        "rolls/no line feeds.csv": f'{HEADER}\r{'"Peña",,,,\r' * 5_000}'.encode(),
+    }
+    rows = [{"path": path, "modified_at": datetime(2024, 3, 1), "content": content} for path, content in files.items()]
+    inbox = write_tables(tmp_path / "in", roll_files=rows) if packed else write_files(tmp_path / "in", files)
+    lines = roll_csv_scan(spark, inbox, tmp_path / "out")
+    assert_same_rows(lines, parse("at the limit", files["rolls/at the limit.csv"]))
+    rejected = {row["path"]: row["reason"] for row in stored(spark, tmp_path / "out", "rejected_files")}
+    assert rejected == dict.fromkeys(list(files)[1:], f"a record has more than 500 bytes; see {RECORD_BYTES}")
+    if task_rows == 2:
+        assert max(len(row.content) for row in read_inbox(spark, inbox, "roll_files", "rolls", ".csv").collect()) < 600
+
+
 def test_everyone_in_one_file_gets_a_family(as_if_huge, tmp_path):
     spark = as_if_huge(task_rows=2)
     text = f'{HEADER}\n,,,,\nJuan Paz,Male,Married,40\n"Ana\nGil",Female,Married,035,2\nLuis Paz,,,9\nEva Paz,,,NA\n'
