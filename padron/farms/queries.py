@@ -6,15 +6,17 @@ scratch folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.farms import analysis, audits, deliveries, models, reports
+from padron.farms import analysis, audits, deliveries, history, models, reports
 from padron.farms.funnel import counted_farms
 from padron.farms.rules import MEASURES
-from padron.folders import Location
+from padron.folders import Folder, Location
 from padron.plans.farm_stages import CurrentCensus
 from padron.session import output_folder
-from padron.sinks.tables import store
+from padron.sinks.tables import StoredTable, store
 from padron.sources.tables import read_table
 
 _CENSUS = CurrentCensus()
@@ -168,6 +170,22 @@ def farm_report_refresh(spark: SparkSession, data_dir: Location, output_dir: Loc
     return stored.report()
 
 
+def farm_line_history(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
+    """Store every state that each farm line has had, with the times between which it held, as ``history``."""
+    states = history.line_history(_returns(spark, data_dir), read_table(spark, data_dir, "farm_deliveries"))
+    return store(states, output_folder(spark, output_dir, "farm_line_history"), history.HISTORY)
+
+
+def farm_returns_as_of(spark: SparkSession, input_dir: Location, at: str = "") -> DataFrame:
+    """The farm returns as they stood ``at`` an ISO time, in UTC unless it names a zone; by default, the latest.
+
+    ``input_dir`` is the output folder of :func:`farm_line_history`, or else holds the tables that it reads.
+    """
+    moment = datetime.fromisoformat(at) if at else None
+    stored = StoredTable(spark, Folder.at(spark, input_dir), history.HISTORY)
+    return history.returns_as_of(stored.read() if stored.versions() else farm_line_history(spark, input_dir), moment)
+
+
 def farm_tenure_imputation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Predict tenure from land, crops and machines, for the farms that the tenure filter would drop."""
     return models.impute_tenure(_farms(spark, data_dir))

@@ -213,3 +213,22 @@ SELECT source, row_pos, delivery_id, change,
     [mark FOR mark IN marks IF mark IS NOT NULL AND change = 'changed'] AS fields
 FROM compared JOIN (SELECT DISTINCT source, delivery_id FROM latest) USING (source)
 WHERE change <> 'changed' OR list_count(marks) > 0"""
+
+LATEST_RETURNS_SQL = f"SELECT * EXCLUDE (delivery_id) FROM ({UPDATED_RETURNS_SQL})"
+
+LINE_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT *, row_number() OVER (PARTITION BY source ORDER BY saved, delivery_id)::INT AS version_no
+    FROM (SELECT source, delivery_id, max(saved_at) AS saved FROM farm_deliveries GROUP BY ALL)),
+lines AS (
+    SELECT source, row_pos, 0 AS version_no, {_CELLS} FROM farm_returns
+    UNION SELECT source, row_pos, version_no, {_CELLS} FROM farm_deliveries JOIN versions USING (source, delivery_id)),
+runs AS (
+    SELECT source, row_pos, {_CELLS}, run, min(version_no) AS first_no, max(version_no) AS last_no FROM (
+        SELECT *, version_no - row_number() OVER (PARTITION BY source, row_pos, {_CELLS} ORDER BY version_no) AS run
+        FROM lines)
+    GROUP BY ALL)
+SELECT runs.source, row_pos, first_no AS version_no, own.delivery_id, own.saved AS valid_from,
+    later.saved AS valid_to, {_CELLS}
+FROM runs LEFT JOIN versions own ON own.source = runs.source AND own.version_no = first_no
+    LEFT JOIN versions later ON later.source = runs.source AND later.version_no = last_no + 1"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.folders import Location
-from padron.population import analysis, models, reports
+from padron.population import analysis, microdata, models, reports
 from padron.session import output_folder, settle
 from padron.sources.tables import read_table
 
@@ -46,6 +46,11 @@ def demography_overall_report(spark: SparkSession, data_dir: Location, output_di
     return counts
 
 
+def population_microdata_run(spark: SparkSession, data_dir: Location, output_dir: Location | None = None) -> DataFrame:
+    """Publish the population as one coded table, with a codebook and a list of the rows that need another reading."""
+    return microdata.publish_microdata(_persons(spark, data_dir), output_folder(spark, output_dir, "microdata"))
+
+
 def rural_age_pyramid(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The age and sex structure of the rural population, per district and overall."""
     return analysis.age_pyramid(_rural(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from padron.functions.sql import number
+from padron.functions.sql import each, folded, number
+from padron.sources.tables import PERSON_CELLS
 
 TYPED_PERSONS_SQL = f"""
 SELECT *, {number("age")} AS years, lower(profession) IN ('chacarero', 'agricultor', 'estanciero') AS farmer
@@ -52,3 +53,31 @@ WITH adults AS (
 SELECT birthplace, count(*) AS adults, avg(reader) AS literate_share, avg(peers) AS expected_share,
     count(*) FILTER (farmer) / count(*) AS farmer_share
 FROM (SELECT *, avg(reader) OVER (PARTITION BY district, floor(years / 10)) AS peers FROM adults) GROUP BY birthplace"""
+
+_UNREADABLE = "CASE WHEN c_{0} IS NULL AND {0} NOT IN ('', '?', '-') THEN '{0}' END"
+
+MICRODATA_SQL = rf"""
+WITH cells AS (SELECT source, row_pos, {each(folded("{0}") + " AS {0}", PERSON_CELLS)} FROM persons),
+spellings AS (SELECT profession AS word, count(*) AS people FROM cells WHERE profession <> '' GROUP BY ALL),
+standards AS (
+    SELECT a.word AS profession, first(b.word ORDER BY b.people DESC, b.word) AS standard
+    FROM spellings a JOIN spellings b ON b.people >= 10 * a.people AND abs(len(a.word) - len(b.word)) <= 1
+    WHERE list_bool_or([
+        left(a.word, n) = left(b.word, n) AND substr(a.word, n + 1 + (len(a.word) >= len(b.word))::INT)
+            = substr(b.word, n + 1 + (len(b.word) >= len(a.word))::INT) FOR n IN range(len(a.word) + 1)])
+    GROUP BY ALL),
+coded AS (
+    SELECT *, CASE WHEN district NOT IN ('', '?', '-') THEN district END AS c_district,
+        CASE WHEN setting IN ('rural', 'urbana', 'fluvial') THEN setting END AS c_setting,
+        CASE WHEN profession NOT IN ('', '?', '-') THEN coalesce(standard, profession) END AS c_profession,
+        CASE WHEN birthplace NOT IN ('', '?', '-') THEN birthplace END AS c_birthplace,
+        try_cast(replace(regexp_extract(age, '^(\d+([.,]\d+)?) ?(anos?|m|mes|meses|dias?)?$', 1), ',', '.') AS DOUBLE)
+            / CASE WHEN age LIKE '%m%' THEN 12 WHEN age LIKE '%dia%' THEN 365 ELSE 1 END AS years,
+        CASE WHEN years <= 110 THEN years END AS c_age,
+        CASE WHEN sex IN ('mujer', 'm') THEN 'mujer' WHEN sex IN ('varon', 'v') THEN 'varon' END AS c_sex,
+        {each("CASE {0} WHEN 'si' THEN true WHEN 'no' THEN false END AS c_{0}", ("literate", "in_school"))}
+    FROM cells LEFT JOIN standards USING (profession))
+SELECT source, row_pos, {each("c_{0} AS {0}", PERSON_CELLS)}, [
+    name FOR name IN [{each(_UNREADABLE, ("setting", "age", "sex", "literate", "in_school"))}] IF name IS NOT NULL
+] AS unreadable
+FROM coded"""

@@ -39,6 +39,8 @@ STATEMENTS = {
     farms.farm_delivery_diff: farms_sql.DELIVERY_DIFF_SQL,
     farms.farm_delivery_upsert: farms_sql.UPDATED_RETURNS_SQL,
     farms.farm_report_refresh: farms_sql.REFRESHED_REPORT_SQL,
+    farms.farm_line_history: farms_sql.LINE_HISTORY_SQL,
+    farms.farm_returns_as_of: farms_sql.LATEST_RETURNS_SQL,
     plans.legacy_census_run: legacy_sql.LATEST_REGIONAL_REPORT_SQL,
     legacy.legacy_header_resolution: legacy_sql.HEADER_RESOLUTION_SQL,
     legacy.legacy_parse_errors: legacy_sql.PARSE_ERRORS_SQL,
@@ -62,6 +64,7 @@ STATEMENTS = {
     population.rural_minors_profile: population_sql.MINORS_PROFILE_SQL,
     population.demography_district_report: population_sql.DISTRICT_COUNTS_SQL,
     population.demography_overall_report: population_sql.OVERALL_COUNTS_SQL,
+    population.population_microdata_run: population_sql.MICRODATA_SQL,
     population.rural_age_pyramid: population_sql.AGE_PYRAMID_SQL,
     population.age_heaping: population_sql.AGE_HEAPING_SQL,
     population.literacy_by_birthplace: population_sql.LITERACY_BY_BIRTHPLACE_SQL,

@@ -55,6 +55,9 @@ def run_sql(folder, statement):
             if (path := Path(folder) / f"{name}.parquet").exists():
                 database.register(name, pq.read_table(path))
         result = database.sql(statement)
+        # Spark, too, hands over times in the local zone and without naming it.
+        kinds = zip(result.columns, map(str, result.types))
+        result = result.project(", ".join(f'"{name}"::{kind.split(" WITH ")[0]} AS "{name}"' for name, kind in kinds))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
