@@ -25,7 +25,7 @@ from padron.llm.repeated_rows import RepeatedRows
 from padron.llm.totals import running_totals
 from padron.operators.filters import holds
 from padron.operators.tables import single_group, stack_tables
-from padron.session import stash
+from padron.session import settle, stash
 from padron.sources.tables import literal_path
 
 # Equal pages are stored once in each stretch of so many, so that a much-repeated row makes no digest hot.
@@ -137,10 +137,10 @@ def _walk(request: Column, layout: TreeLayout) -> Column:
 def _descend(roots: DataFrame, requests: DataFrame, largest: int, pages: DataFrame, layout: TreeLayout) -> DataFrame:
     """Add to each request for a ``rank`` in a ``tree`` the ``digest`` found there, and the ``path`` down to it.
 
-    ``roots`` has each tree's ``digest``, its ``n_leaves`` and the ``path`` that led to it. The other columns of
+    ``roots`` has each tree's ``n_leaves``, and its root's ``rank`` 0, ``digest`` and ``path``. The other columns of
     both tables are carried along. No two requests are for the same leaf, which bounds those for one page.
     """
-    carried, reached = roots.drop("digest", "path").columns, roots.withColumn("rank", F.lit(0).cast("long"))
+    carried, reached = roots.drop("rank", "digest", "path").columns, roots
     for tier in reversed(range(layout.tiers(largest))):
         ancestor = quotient(F.col("rank"), layout.page_leaves**tier).alias("rank")
         asking = requests.select("tree", ancestor).distinct() if tier else requests
@@ -187,13 +187,13 @@ class Manifest:
 
     def prove(self, requests: DataFrame) -> DataFrame:
         """Add to some of the ``entries`` their ``leaf``, their ``subroot``, and the ``proof`` from leaf to root."""
-        root = single_group(requests.sparkSession).withColumns({
-            "tree": F.lit(0), "n_leaves": F.lit(self.n_groups),
+        root = settle(single_group(requests.sparkSession).withColumns({
+            "tree": F.lit(0), "rank": F.lit(0), "n_leaves": F.lit(self.n_groups),
             "digest": F.lit(self.root).cast("string"), "path": F.array().cast(_PATH),
-        })
+        }))
         groups = self.groups.selectExpr("0 AS tree", "rank", "struct(tree, n_leaves) AS group")
         subroots = _descend(root, groups, self.n_groups, self.pages.where("over_groups"), self.layout)
-        subroots = subroots.selectExpr("group.*", "digest AS subroot", "digest", "path")
+        subroots = subroots.selectExpr("group.*", "0 AS rank", "digest AS subroot", "digest", "path")
         found = _descend(subroots, requests, self.largest_group, self.pages.where("NOT over_groups"), self.layout)
         return found.selectExpr(*requests.columns, "digest AS leaf", "subroot", "reverse(path) AS proof")
 
