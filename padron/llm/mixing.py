@@ -94,8 +94,10 @@ def _plan(different: RepeatedRows, weights: DataFrame, recipe: Recipe) -> tuple[
     return placed, taken.select("key", "epoch", F.col("size_before").alias("position"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), numbered: bool = False) -> DataFrame:
-    """Each document once per use; if ``numbered``, with its ``epoch`` and its ``position``, the words before it.
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Each document once per use, with the ``numbers`` asked for: its ``epoch``, or its ``position`` in words.
 
     ``weights`` has a ``source`` and a ``weight``. What a source cannot supply in the allowed epochs is shared
     among the others by weight. Null is a source like any other. A source without words or without a
@@ -105,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(),
     different, key, repeat = _different_rows(docs), spare_name(), spare_name()
     _, taken = _plan(different, weights, recipe)
     rows = different.number(docs.withColumn(key, doc_key("source")), key, repeat)
-    return annotate(rows, taken if numbered else taken.select("key"), "inner", _row_key(key, repeat)).drop(key, repeat)
+    return annotate(rows, taken.select("key", *numbers), "inner", _row_key(key, repeat)).drop(key, repeat)
 
 
 def mix_usage(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

@@ -1,37 +1,40 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Equal texts move as one *unit*. In each turn the linked units ask to move to the shard where most of their
-links lead, and each shard admits the most gainful for as long as it has room (after Ugander and Backstrom,
-"Balanced label propagation for partitioning massive graphs", 2013). Units without links are placed last,
-to level the shards. Only one row per shard is ever collected.
+Equal texts move as one *unit*. The few large units are placed first, and the other linked ones dealt out by hash.
+Then, turn by turn, linked units move towards their neighbours under the shards' quotas; see
+:mod:`padron.llm.propagation`. Small units without links are placed last, to level the shards.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
 from padron.functions.numbers import total
-from padron.llm.corpus import digest, doc_key, spare_name, whole_text
+from padron.llm.corpus import doc_key, spare_name, whole_text
+from padron.llm.propagation import Quotas, propagate_labels
 from padron.llm.repeated_rows import RepeatedRows
 from padron.llm.totals import running_totals
+from padron.operators.filters import holds
 from padron.operators.graphs import both_ways
-from padron.operators.joins import attach, hot_keys, salted_join, settle_sized
-from padron.session import settle, stash
-
-# Equal texts are split into several units beyond this part of a shard.
-_LARGEST_UNIT = 0.25
+from padron.operators.joins import attach
+from padron.operators.tables import stack_tables
+from padron.session import settle, settle_measured, stash
 
-# Moves of similar gain draw one of so many tickets, so that a shard can admit just some of them.
-_TICKETS = 64
+# A unit is large from this part of a shard on, so there are at most a hundred large ones per shard.
+_LARGE_UNIT = 0.01
 
 
 def shared_line_links(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     """A link from ``src`` to ``dst`` for each long line of a document that another has first.
 
-    Near copies and quotations are thus linked through a hub, and never all to all.
+    Near copies and quotations are thus linked through a hub, and never all to all. First means of the least
+    id. A row with a null id or a null text has no links, and rows with one id are not linked to each other.
     """
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= min_chars)
     lines = stash(lines.select(F.col("doc_id").alias("src"), F.xxhash64("line").alias("line")))
@@ -46,115 +49,107 @@ def _unit_edges(members: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = attach(edges, units.withColumnRenamed("doc_id", end), [end], spread_by=["src", "dst"])
         edges = edges.drop(end).withColumnRenamed("unit", end)
-    return settle(both_ways(edges.where("src != dst")))
+    return both_ways(edges.where("src != dst"))
 
 
-def _deal(shares: np.ndarray) -> Column:
-    """The shard of a unit, when units are laid end to end and the shards take these shares of them in turn."""
-    bounds = F.lit(np.cumsum(shares / shares.sum())[:-1].tolist()).cast("array<double>")
-    middle = (F.col("size_before") + F.col("size") / 2) / F.col("size_all")
-    return F.size(F.filter(bounds, lambda bound: bound <= middle))
+def _deal(loads: np.ndarray, size: int) -> Column:
+    """The shard of a unit, when units of that size in all are laid end to end to raise the lowest shards alike."""
+    level = np.min((max(size, 1) + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1))
+    bounds = F.lit(np.cumsum(np.maximum(level - loads, 0))[:-1].tolist()).cast("array<double>")
+    return F.size(F.filter(bounds, lambda bound: bound <= F.col("size_before") + F.col("size") / 2))
 
 
-def _propose(labels: DataFrame, edges: DataFrame, hubs: DataFrame | None, turn: int) -> DataFrame:
-    """Each unit with the ``target`` that it would gain most by, and the ``priority`` of that move, if any.
+def place_large_units(sizes: dict[int, int], quotas: Quotas) -> dict[int, list[tuple[int, float]]]:
+    """For each unit, its shards with the size that each takes. The largest goes first, into the emptiest shard.
 
-    Moves go only to higher shards in even turns and to lower ones in odd turns, so no two units trade places.
-    The labels meet the edges with the ``hubs`` salted or, without those, by broadcast.
+    Only a unit that even the emptiest shard has no room for is split. It fills that up, and goes on in the next.
     """
-    targets = labels.selectExpr("unit AS dst", "shard AS target")
-    if hubs is None:
-        neighbours, labels = edges.join(F.broadcast(targets), "dst"), F.broadcast(labels)
-    else:
-        neighbours = salted_join(edges, targets, hubs, ["dst"], "inner", spread_by=["src"])
-    votes = neighbours.groupBy(F.col("src").alias("unit"), "target").agg(F.sum("weight").alias("votes"))
-    allowed = F.col("target") < F.col("shard") if turn % 2 else F.col("target") > F.col("shard")
-    choices = labels.join(votes, "unit").groupBy("unit", "size", "shard").agg(
-        F.max(F.when(allowed, F.struct("votes", "target"))).alias("best"),
-        total(F.when(F.col("target") == F.col("shard"), F.col("votes"))).alias("at_home"),
+    loads, parts = np.zeros(quotas.shards), {unit: [] for unit in sizes}
+    for unit, left in sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0])):
+        while left > 0:
+            shard = int(loads.argmin())
+            fits = loads[shard] + left <= quotas.most or loads[shard] >= quotas.even
+            parts[unit].append((shard, taken := float(left if fits else np.ceil(quotas.even - loads[shard]))))
+            loads[shard], left = loads[shard] + taken, left - taken
+    return parts
+
+
+def _form_units(rows: DataFrame, quotas: Quotas) -> DataFrame:
+    """The rows, where those of large units have a first ``shard``, and each part of a split one is a ``unit``."""
+    large = rows.groupBy("unit").agg(F.sum("size").alias("size")).where(F.col("size") > _LARGE_UNIT * quotas.even)
+    placed = place_large_units(dict(large.collect()), quotas)
+    plans = rows.sparkSession.createDataFrame(pa.table({
+        "unit": pa.array(placed, pa.int64()),
+        "shards": pa.array([[shard for shard, _ in parts] for parts in placed.values()], pa.list_(pa.int32())),
+        "cuts": pa.array([np.cumsum(parts, axis=0)[:-1, 1] for parts in placed.values()], pa.list_(pa.float64())),
+    }))
+    planned, split = rows.join(F.broadcast(plans), "unit", "left"), holds(F.size("cuts") > 0)
+    whole = planned.where(~split).select(*rows.columns, F.get("shards", 0).alias("shard"))
+    if all(len(parts) == 1 for parts in placed.values()):
+        return whole
+    part = F.size(F.filter("cuts", lambda cut: cut <= F.col("size_before") + F.col("size") / 2))
+    dealt = running_totals(planned.where(split), ["size"], ["key"], ["unit"])
+    dealt = dealt.withColumns({"unit": F.xxhash64("unit", part), "shard": F.get("shards", part)})
+    return stash(whole.union(dealt.select(*whole.columns)))
+
+
+def _place_units(members: DataFrame, links: DataFrame, quotas: Quotas, turns: int) -> DataFrame:
+    def loads(labels: DataFrame) -> np.ndarray:
+        found = dict(labels.groupBy("shard").sum("size").collect())
+        return np.array([found.get(shard, 0) for shard in range(quotas.shards)])
+
+    edges = settle(_unit_edges(members, links))
+    units = stack_tables(members, edges.selectExpr("src AS unit", "weight")).groupBy("unit").agg(
+        F.sum("size").alias("size"), total("weight").alias("degree"), F.max("shard").alias("shard")
     )
-    gain = F.col("best.votes") - F.col("at_home")
-    priority = F.floor(F.log2(gain / F.col("size"))) * _TICKETS + F.pmod(F.xxhash64("unit", F.lit(turn)), _TICKETS)
-    return choices.select("unit", "size", "shard", "best.target", F.when(gain > 0, priority).alias("priority"))
-
-
-def _quotas(proposals: DataFrame, capacity: float) -> dict[int, int]:
-    """The lowest priority that each shard can admit on top of its present load."""
-    present = F.struct("shard", F.lit(None).cast("long").alias("priority"))
-    claims = proposals.select("size", F.inline(F.when(
-        F.col("priority").isNull(), F.array(present)
-    ).otherwise(F.array(present, F.struct(F.col("target").alias("shard"), "priority")))))
-    filled = F.sum(F.sum("size")).over(Window.partitionBy("shard").orderBy(F.desc_nulls_first("priority")))
-    fitting = claims.groupBy("shard", "priority").agg(filled.alias("filled")).where(F.col("filled") <= capacity)
-    return dict(fitting.dropna().groupBy("shard").agg(F.min("priority")).collect())
-
-
-def propagate_labels(labels: DataFrame, edges: DataFrame, shards: int, capacity: float, turns: int) -> DataFrame:
-    """Move each ``unit`` of a ``size`` from its ``shard`` towards its neighbours. No move overfills a shard."""
-    labels, small = settle_sized(labels)
-    hubs, idle = None if small else hot_keys(edges, ["dst"]), 0
-    for turn in range(turns):
-        proposals = settle(_propose(labels, edges, hubs, turn))
-        quotas = _quotas(proposals, capacity)
-        lowest = F.get(F.lit([quotas.get(shard) for shard in range(shards)]).cast("array<long>"), "target")
-        shard = F.when(F.col("priority") >= lowest, F.col("target")).otherwise(F.col("shard"))
-        labels = proposals.select("unit", "size", shard.alias("shard"))
-        idle = 0 if quotas else idle + 1
-        if idle == 2:
-            break
-    return labels
-
-
-def _place_units(members: DataFrame, links: DataFrame, shards: int, size: int, slack: float, turns: int) -> DataFrame:
-    edges = _unit_edges(members, links)
-    linked = edges.select(F.col("src").alias("unit"), F.lit(0).alias("size"), F.lit(True).alias("linked"))
-    units = members.select("unit", (F.col("size") * F.col("repeats")).alias("size"), F.lit(False).alias("linked"))
-    units = units.union(linked).groupBy("unit").agg(F.sum("size").alias("size"), F.max("linked").alias("linked"))
-    units = settle(running_totals(units, ["size"], ["unit"], ["linked"]))
-
-    start = units.where("linked").select("unit", "size", _deal(np.ones(shards)).alias("shard"))
-    labels = propagate_labels(start, edges, shards, size / shards * (1 + slack), turns)
-    found = dict(labels.groupBy("shard").sum("size").collect())
-    loads = np.array([found.get(shard, 0) for shard in range(shards)])
-    # The free units raise the lowest shards to a common level.
-    level = np.min((max(size - loads.sum(), 1) + np.cumsum(np.sort(loads))) / np.arange(1, shards + 1))
-    free = units.where("NOT linked").select("unit", _deal(np.maximum(level - loads, 0)).alias("shard"))
-    return labels.drop("size").union(free)
-
-
-def _fill_slots(docs: DataFrame, places: DataFrame, repeated: RepeatedRows) -> DataFrame:
-    """Give each row the place of its ``key``, and the repeats of a row the slots that follow the first."""
+    kind = F.when(F.col("shard").isNotNull(), "large").when(F.col("degree") > 0, "linked").otherwise("free")
+    sizes = {name: total(F.when(F.col("kind") == name, F.col("size"))) for name in ("linked", "free")}
+    in_line = running_totals(units.withColumn("kind", kind), ["size"], ["unit"], ["kind"])
+    units, sizes = settle_measured(in_line, **sizes)
+
+    shard = F.coalesce("shard", _deal(loads(units.where("kind = 'large'")), sizes["linked"])).alias("shard")
+    start = units.where("kind != 'free'").select("unit", "size", "degree", shard)
+    labels = propagate_labels(start, edges, replace(quotas, free=sizes["free"]), turns)
+    free = units.where("kind = 'free'").select("unit", _deal(loads(labels), sizes["free"]).alias("shard"))
+    return labels.select("unit", "shard").union(free)
+
+
+def _fill_slots(docs: DataFrame, row_key: Column, places: DataFrame, repeated: RepeatedRows) -> DataFrame:
+    """Give each row the place of its key, and the repeats of a row the slots that follow the first."""
     key, repeat = spare_name(), spare_name()
-    placed = repeated.annotate(repeated.number(docs.withColumn(key, doc_key()), key, repeat), places, F.col(key))
+    placed = repeated.annotate(repeated.number(docs.withColumn(key, row_key), key, repeat), places, F.col(key))
     return placed.withColumn("slot", F.col("slot") + F.col(repeat)).drop(key, repeat)
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, turns: int = 6) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, turns: int = 30, order_by: str | None = None
+) -> DataFrame:
     """Add ``size``, the text's bytes plus 1, a ``shard`` from 0, and a ``slot`` that counts a shard's rows from 0.
 
     ``links`` has the ids ``src`` and ``dst``. Their direction does not matter, a repeated link counts more,
-    and one to a null or unknown id is ignored. Shards come out equal in size to within ``slack`` and one
-    unit. Equal texts, null and empty ones too, share a shard unless they would fill a quarter of it. Repeats
-    of a row share a shard and get consecutive slots. Ties go by digest, so reruns agree.
+    and one to a null or unknown id is ignored. Units move until the cut stops falling, for at most ``turns``.
+    Shards come out equal in size to within ``slack``, give or take a hundredth or one row with its repeats.
+
+    Equal texts, null and empty ones too, share a shard unless none has room for them all. Slots rise with the
+    column ``order_by``, if one is named, and otherwise keep equal texts together. Repeats of a row share a shard
+    and get consecutive slots. Ties go by digest, so reruns agree.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
-    text = whole_text()
-    bytes_plus_one = F.octet_length(text).cast("long") + 1
-    rows = docs.select(doc_key().alias("key"), "doc_id", digest(text).alias("digest"), bytes_plus_one.alias("size"))
-    rows = stash(rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats")))
-    weight = total(F.col("size") * F.col("repeats"))
-    size, most_repeats = rows.agg(weight, F.zeroifnull(F.max("repeats"))).first()
-    groups = rows.groupBy("digest").agg(F.ceil(weight / max(size / shards * _LARGEST_UNIT, 1.0)).alias("parts"))
-    unit = F.xxhash64("digest", F.pmod(F.xxhash64("key"), "parts"))
-    # Only four groups per shard can be that large, which is few enough to broadcast.
-    members = rows.join(F.broadcast(groups.where("parts > 1")), "digest", "left").withColumn("unit", unit)
-    members = stash(members.drop("digest", "parts"))
-
-    placed = attach(members, _place_units(members, links, shards, size, slack, turns), ["unit"], spread_by=["key"])
-    numbered = running_totals(placed, ["repeats"], ["unit", "key"], ["shard"])
-    places = numbered.selectExpr("key", "size", "shard", "repeats_before AS slot")
-    return _fill_slots(docs, places, RepeatedRows(rows, most_repeats))
+    text, (key, order) = whole_text(), (doc_key(order_by), F.col(order_by)) if order_by else (doc_key(), F.lit(0))
+    rows = docs.select(
+        key.alias("key"), "doc_id", order.alias("order"), F.xxhash64(text).alias("unit"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+    )
+    rows = stash(rows.groupBy(*rows.columns[:-1]).agg(F.sum("size").alias("size"), F.count("*").alias("repeats")))
+    size, most_repeats = rows.agg(total("size"), F.zeroifnull(F.max("repeats"))).first()
+    quotas = Quotas(shards, size / shards, slack)
+    members = _form_units(rows, quotas)
+
+    placed = attach(members.drop("shard"), _place_units(members, links, quotas, turns), ["unit"], spread_by=["key"])
+    numbered = running_totals(placed, ["repeats"], ["order", "unit", "key"], ["shard"])
+    places = numbered.selectExpr("key", "size DIV repeats AS size", "shard", "repeats_before AS slot")
+    return _fill_slots(docs, key, places, RepeatedRows(rows, most_repeats))
 
 
 def write_shards(assigned: DataFrame, output_dir: Location) -> None:

@@ -51,7 +51,7 @@ def test_report_meets_the_reshared_targets(spark, sample):
 def test_every_prefix_of_the_mix_is_in_proportion(spark):
     weights = [("hot", 2.0), ("a", 1.0), (None, 1.0), ("B", None), ("é", -1.0)]
     weights = spark.createDataFrame(weights, "source string, weight double")
-    mix = mix_sources(documents(spark, ROWS), weights, Recipe(budget_share=0.6), numbered=True)
+    mix = mix_sources(documents(spark, ROWS), weights, Recipe(budget_share=0.6), numbers=["epoch", "position"])
     served = Counter()
     for row in mix.orderBy("position").collect():
         assert row.position == served.total()

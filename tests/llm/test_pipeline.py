@@ -27,7 +27,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs, kept = documents(spark, clean + planted + odd_rows(), "kept", "class_id", "leaks", "epoch"), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
+        assert docs.columns == columns + ["position"] * ("source_mix" in kept)
         docs = stash(stage(spark, docs, str(tmp_path)))
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
     odd_but_good = [None, 9006, 9006, 9006, 9007, -(2**63), 2**63 - 1]
@@ -37,13 +37,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(kept["source_mix"]) <= set(kept["decontamination"]) and 2 in kept["source_mix"].values()
     assert kept["sharding"] == kept["source_mix"]
     assert docs.select("shard", "slot").distinct().count() == kept["sharding"].total()
+    in_slots = [(shard, position) for shard, _, position in sorted(docs.select("shard", "slot", "position").collect())]
+    assert in_slots == sorted(in_slots)
 
 
 def test_no_documents(spark, tmp_path):
     write_benchmark(tmp_path)
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == ([*DOCUMENTS.names, "size", "shard", "slot"], 0)
+    assert (result.columns, result.count()) == ([*DOCUMENTS.names, "position", "size", "shard", "slot"], 0)
 
 
 def test_the_command_line_writes_each_shard_in_order(spark, tiny, tmp_path):

@@ -34,7 +34,7 @@ def test_a_join_leaves_the_repeats_in_their_own_tasks(as_if_huge):
 def test_each_repeat_has_its_own_turn_in_the_mix(as_if_huge, task_rows):
     spark = as_if_huge(task_rows)
     weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
-    mix = mix_sources(documents(spark, ROWS, "row", "serial"), weights, Recipe(budget_share=0.5), numbered=True)
+    mix = mix_sources(documents(spark, ROWS, "row", "serial"), weights, Recipe(budget_share=0.5), ["epoch", "position"])
     served = Counter()
     for row in mix.orderBy("position").collect():
         assert row.position == 20 * served.total() and abs(served["a"] - served["b"]) <= 1

@@ -1,11 +1,17 @@
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from padron.llm.propagation import MIN_GAIN, Quotas, propagate_labels
 from padron.llm.queries import shard_report
-from padron.llm.sharding import assign_shards, shared_line_links
+from padron.llm.sharding import assign_shards, place_large_units, shared_line_links
 from tests.llm.corpora import collected, documents, odd_rows, prose
 from tests.support import read_rows
 
@@ -23,7 +29,7 @@ def loads_of(rows):
 
 
 @pytest.mark.parametrize(
-    ("linked", "turns", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.6))]
+    ("linked", "turns", "cut_share"), [(600, 0, (0.6, 1)), (600, 6, (0, 0.1)), (1200, 6, (0, 0.1))]
 )
 def test_propagation_cuts_fewer_links_and_keeps_shards_even(spark, linked, turns, cut_share):
     draw = random.Random(6)
@@ -36,6 +42,100 @@ def test_propagation_cuts_fewer_links_and_keeps_shards_even(spark, linked, turns
     assert sorted(loads) == [0, 1, 2, 3] and max(loads.values()) <= 1.05 * loads.total() / 4
 
 
+def test_full_shards_trade_units_until_small_groups_are_whole(spark):
+    rows = [(n, prose(n, 5 + n % 30)) for n in range(4000)]
+    links = [pair for first in range(0, 4000, 5) for pair in combinations(range(first, first + 5), 2)]
+    found = assign_shards(documents(spark, rows), spark.createDataFrame(links, "src long, dst long"), 8).collect()
+    shard, loads = {row.doc_id: row.shard for row in found}, loads_of(found)
+    assert sum(shard[src] != shard[dst] for src, dst in links) < 0.05 * len(links)
+    assert all(abs(loads[n] / loads.total() * 8 - 1) <= 0.02 for n in range(8))
+
+
+def serial_turn(shard, sizes, links, quotas, turn):
+    """The shards after one turn, worked out unit by unit and move by move."""
+    def loads_in(labels):
+        return [sum(size for unit, size in enumerate(sizes) if labels[unit] == n) for n in range(quotas.shards)]
+
+    def shortfalls(loads):
+        return [max(math.ceil(quotas.even * (1 - quotas.slack)) - load, 0) for load in loads]
+
+    draws = [xxhash.xxh64_intdigest(unit.to_bytes(8, "little"), 42) for unit in range(len(sizes))]
+    draws = [xxhash.xxh64_intdigest(turn.to_bytes(4, "little"), draw) for draw in draws]
+    lots = [math.log(((draw >> 32) + 1) / 2**32) / links[unit].total() for unit, draw in enumerate(draws)]
+    moves = defaultdict(list)
+    for unit, home in enumerate(shard):
+        tallies = {home: (0, lots[unit], home)}
+        for other, weight in links[unit].items():
+            votes, lot, _ = tallies.get(shard[other], (0, -math.inf, None))
+            tallies[shard[other]] = votes + weight, max(lot, lots[other]), shard[other]
+        (home_votes, home_lot, _), (votes, lot, target) = tallies.pop(home), max(tallies.values(), default=(-1, 0, 0))
+        if votes >= home_votes and lot > home_lot:
+            grade = math.floor(math.log2((votes - home_votes + 0.3) / sizes[unit]))
+            moves[grade, draws[unit] % quotas.tickets, home, target].append(unit)
+    before = loads_in(shard)
+    while True:
+        moved = dict(enumerate(shard)) | {unit: move[3] for move, units in moves.items() for unit in units}
+        after = loads_in(moved)
+        excess = [new - max(old, quotas.most) for old, new in zip(before, after)]
+        drained = [new - old for old, new in zip(shortfalls(before), shortfalls(after))]
+        if max(excess) > 0:
+            del moves[min(move for move in moves if move[3] == excess.index(max(excess)))]
+        elif sum(shortfalls(after)) > max(quotas.free, sum(shortfalls(before))):
+            del moves[min(move for move in moves if move[2] == drained.index(max(drained)))]
+        else:
+            return list(moved.values())
+
+
+def test_propagation_agrees_with_a_serial_version(as_if_huge):
+    spark, draw, links = as_if_huge(20), random.Random(7), defaultdict(Counter)
+    sizes, shard = [7 * draw.randint(1, 9) for _ in range(150)], [unit % 3 for unit in range(150)]
+    for unit in range(1, 150):
+        for other in (draw.randrange(max(unit - 4, 0), unit), unit - 1 if unit % 5 else 0):
+            links[unit][other] = links[other][unit] = draw.randint(1, 3)
+    labels = [(unit, sizes[unit], links[unit].total(), shard[unit]) for unit in range(150)]
+    edges = [(unit, *link) for unit in links for link in links[unit].items()]
+    found = propagate_labels(
+        spark.createDataFrame(labels, "unit long, size long, degree long, shard int"),
+        spark.createDataFrame(edges, "src long, dst long, weight long"), quotas := Quotas(3, sum(sizes) / 3, 0.03), 30,
+    )
+    history = []
+    while len(history) < 2 or history[-2][0] - history[-1][0] >= MIN_GAIN * sum(edge[2] for edge in edges):
+        history.append((sum(weight for src, dst, weight in edges if shard[src] != shard[dst]), -len(history), shard))
+        shard = serial_turn(shard, sizes, links, quotas, len(history) - 1)
+    assert [row.shard for row in sorted(found.collect())] == min(history)[2] and min(history)[0] < history[0][0] / 2
+
+
+def test_quotas_let_moves_go_round_and_take_back_the_least_wanted():
+    loads, ring = np.full(3, 100.0), (np.array([0, 0, 1, 2]), np.array([1, 1, 2, 0]), np.array([9, 30, 30, 30]))
+    assert Quotas(3, 100, 0.05).admit(loads, *ring).tolist() == [False, True, True, True]
+    draining = np.array([0, 0]), np.array([1, 2]), np.array([5, 5])
+    assert Quotas(3, 100, 0.05).admit(loads, *draining).tolist() == [False, True]
+    assert Quotas(3, 100, 0.05, free=5).admit(loads, *draining).all()
+
+
+def test_only_what_no_shard_has_room_for_is_split():
+    assert place_large_units({1: 102, 2: 60, 3: 150, 4: 41}, Quotas(4, 100, 0.02)) == {
+        3: [(0, 100), (1, 50)], 1: [(2, 102)], 2: [(3, 60)], 4: [(1, 41)]
+    }
+
+
+def test_groups_of_equal_texts_stay_whole_up_to_a_full_shard(spark):
+    groups = {"s" * 50: 120, "l" * 50: 300, "m" * 50: 200}
+    rows = list(enumerate([*Counter(groups).elements(), *(f"{n:050}" for n in range(1780))]))
+    docs = documents(spark, rows)
+    found = assign_shards(docs, shared_line_links(docs), 8).collect()
+    assert len({(row.text, row.shard) for row in found if row.text in groups}) == 3
+    assert all(abs(load / (300 * 51) - 1) <= 0.02 for load in loads_of(found).values())
+
+
+def test_slots_follow_a_given_order(spark):
+    rows = [(n % 100, prose(n % 100, 10), str(n * 37 % 200)) for n in range(200)]
+    docs = documents(spark, rows).withColumn("order", F.col("source").cast("int"))
+    found = collected(assign_shards(docs, shared_line_links(docs), 3, order_by="order"), rows)
+    assert len(loads_of(found)) == 3 and len({(row.doc_id, row.shard) for row in found}) == 100
+    assert sorted(found, key=lambda row: (row.shard, row.slot)) == sorted(found, key=lambda row: (row.shard, row.order))
+
+
 def test_neither_a_large_group_of_copies_nor_a_hub_overfills_a_shard(as_if_huge):
     line = prose("common", 25)
     rows = [(n, [prose("copied", 40), f"{line}\n{prose(n, 15)}", prose(n, 40)][n % 3]) for n in range(1500)]
@@ -43,7 +143,7 @@ def test_neither_a_large_group_of_copies_nor_a_hub_overfills_a_shard(as_if_huge)
     links = shared_line_links(docs)
     loads = loads_of(assign_shards(docs, links, 8).collect())
     assert links.count() == 2 * 499
-    assert len(loads) == 8 and max(loads.values()) <= 1.3 * loads.total() / 8
+    assert len(loads) == 8 and max(loads.values()) <= 1.03 * loads.total() / 8
 
 
 def test_a_row_repeated_beyond_one_task_gets_consecutive_slots(as_if_huge):
