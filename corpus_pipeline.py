@@ -39,13 +39,14 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix uses it: not at all, once or twice."""
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    """Give each document as often as the mix uses it, at most twice, each time with its ``position`` in the mix."""
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), numbers=["position"])
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``."""
-    return assign_shards(docs, shared_line_links(docs), SHARDS)
+    """Add each row's ``size``, ``shard`` and ``slot``. Within a shard, rows keep the order of the mix."""
+    order_by = "position" if "position" in docs.columns else None
+    return assign_shards(docs, shared_line_links(docs), SHARDS, order_by=order_by)
 
 
 STAGES = [
