@@ -35,6 +35,10 @@ _DOCUMENT_BYTES = 64
 # So many repeats of one row may fall into one pool. More are numbered, and go their own ways.
 _REPEATS_TOGETHER = 64
 
+# Ids cross the shuffle in two halves. With most vocabularies the high ones are all 0, and compress to nothing.
+_HALF_ID = np.dtype("<u2")
+
+_CUT = "key long, doc_id long, start long, doc_tokens long, low binary, high binary"
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{' long, '.join(_PIECE)} long>>"
 
@@ -130,6 +134,11 @@ def plan_windows(lengths: np.ndarray, packing: Packing) -> np.ndarray:
     return parts[:, np.lexsort(parts[1::-1])]
 
 
+def _as_bytes(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+
+
 def _cut(batches: Iterator[pa.RecordBatch], path: str, packing: Packing) -> Iterator[pa.RecordBatch]:
     """Encode the documents, and cut each into whole windows and a rest."""
     for batch in batches:
@@ -137,21 +146,21 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, packing: Packing) -> Iter
             ids, sizes = np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1
             counts = -(-sizes // packing.capacity)
             owners, starts = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts) * packing.capacity
-            offsets = np.append(bounds[owners] + owners + starts, len(ids)) * TOKEN_ID.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+            cuts = np.append(bounds[owners] + owners + starts, len(ids))
             yield pa.record_batch({
                 "key": batch["key"][rows].take(owners),
                 "doc_id": batch["doc_id"][rows].take(owners),
                 "start": starts,
                 "doc_tokens": sizes[owners],
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(owners), buffers).cast(pa.binary()),
+                "low": _as_bytes(ids.astype(_HALF_ID), cuts),
+                "high": _as_bytes((ids >> 16).astype(_HALF_ID), cuts),
             })
 
 
 def _pack_pool(pool: pa.Table, pools: int, packing: Packing) -> pa.Table:
     pool = pool.sort_by([("key", "ascending"), ("start", "ascending")]).combine_chunks().to_batches()[0]
-    data, bounds = utf8(pool["ids"])
-    ids, bounds = data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
+    (low, bounds), (high, _) = utf8(pool["low"]), utf8(pool["high"])
+    ids, bounds = high.view(_HALF_ID).astype(TOKEN_ID) << 16 | low.view(_HALF_ID), bounds // _HALF_ID.itemsize
     windows, offsets, pieces, skipped, lengths = plan_windows(np.diff(bounds), packing)
     n_tokens = np.bincount(windows, lengths).astype(np.int64)
     filled = np.full((len(n_tokens), packing.capacity), packing.pad_id, TOKEN_ID)
@@ -193,9 +202,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str | os.PathLike, packing: Pack
 
     ship_package(spark)
     pools = max(round(size / packing.pool_bytes), 1)
-    pieces = rows.mapInArrow(
-        lambda batches: _cut(batches, path, packing), "key long, doc_id long, start long, doc_tokens long, ids binary"
-    )
+    pieces = rows.mapInArrow(lambda batches: _cut(batches, path, packing), _CUT)
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("key", "start"), F.lit(pools)).cast("int"))
     dealt = pooled.repartitionById(min(pools, shuffle_partitions(spark)), "pool").groupBy("pool")
     return dealt.applyInArrow(lambda pool: _pack_pool(pool, pools, packing), _SEQUENCE)

@@ -107,9 +107,13 @@ class _PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self._encode = encoder(path)
-        self._remembered: dict[str, bytes] = {}
-        self._context = len(self._encode([_CONTEXT])[0]) * TOKEN_ID.itemsize
-        self._separators = [separator for separator, pieces in _PROBES.items() if self._adds_up(pieces)]
+        # Encoding a word of context with every piece is costly, and most vocabularies need none.
+        for context in ("", _CONTEXT):
+            self._remembered: dict[str, bytes] = {}
+            self._context, self._skipped = context, len(self._alone([context])[0])
+            self._separators = [separator for separator, pieces in _PROBES.items() if self._adds_up(pieces)]
+            if self._separators:
+                break
 
     def _adds_up(self, pieces: tuple[str, ...]) -> bool:
         whole, first = self._alone(["".join(pieces), pieces[0]])
@@ -123,8 +127,8 @@ class _PieceEncoder:
         known = self._remembered
         found = list(map(known.get, pieces))
         new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._alone([_CONTEXT + pieces[place] for place in new])):
-            found[place] = ids[self._context:]
+        for place, ids in zip(new, self._alone([self._context + pieces[place] for place in new])):
+            found[place] = ids[self._skipped:]
             if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_CHARS:
                 known[pieces[place]] = found[place]
         return found
