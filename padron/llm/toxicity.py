@@ -1,12 +1,8 @@
 """A toxicity classifier learnt from confirmed toxic texts and unlabelled text, without any confirmed clean ones.
 
-The unlabelled texts hold toxic ones at a known rate, the class prior. Their loss as negatives, less the
-prior times that of the positives, estimates the loss on clean texts. Training keeps that estimate from
-turning negative, which would mean overfitting (Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled
-learning with non-negative risk estimator", 2017).
-
 Features are words and their first letters, so a stem is learnt across its endings. Spark counts them in all
-training texts and keeps every telling one. Only their counts in a bounded sample are collected for the fit.
+training texts and keeps every telling one. Texts with the same features and length then collapse into one
+example, and the weights are fitted on all examples; see :mod:`padron.llm.positive_unlabelled`. Nothing is sampled.
 """
 
 from __future__ import annotations
@@ -19,28 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padron.functions.numbers import total
 from padron.llm.batches import PLAIN_WORD, SPACE, PlainTexts, SpanHasher, by_bytes, in_pieces, run_starts, word_spans
+from padron.llm.positive_unlabelled import ENTRIES, SHARES, minimise_risk, sigmoid
 from padron.operators.joins import attach
-from padron.session import settle, settle_measured, ship_package, stash
+from padron.operators.tables import stack_tables
+from padron.session import MAX_TASKS, settle, settle_measured, ship_package, task_rows
 
 _STEM_CHARS = (3, 4, 5, 6, 7)
 _BYTES_AT_ONCE = 2 * 1024 * 1024
 
+# A task sums over so many cells of the design matrix in the time that other work takes for a row.
+_CELLS_PER_ROW = 10
+
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on the sample that is fitted, in different texts, and the settings of the fit.
+    """How features are chosen and weights fitted. Each of the ``steps`` is one pass over the examples.
 
     A feature is used if the texts that have it are estimated to be toxic at ``min_precision`` or more, and
-    if the log-likelihood ratio of its excess among the positives is at least ``min_evidence``.
+    if the log-likelihood ratio of its excess among the positives is at least ``min_evidence``. The model goes
+    to every executor, at 16 bytes a feature, so training fails if more than ``max_features`` qualify.
     """
 
-    max_positives: int = 5_000
-    max_unlabelled: int = 20_000
     min_precision: float = 0.35
     min_evidence: float = 4.0
-    steps: int = 300
-    learning_rate: float = 0.1
+    max_features: int = 4_000_000
+    steps: int = 30
+    learning_rate: float = 0.3
     shrinkage: float = 1e-6
 
 
@@ -100,33 +102,6 @@ def _design(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(map(np.concatenate, zip(*entries)))
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
-
-
-def fit_weights(
-    design: tuple[np.ndarray, np.ndarray, np.ndarray], positive: np.ndarray, prior: float, training: Training
-) -> np.ndarray:
-    """Minimise the non-negative risk under the sigmoid loss, with Adam. A feature can only raise a score."""
-    rows, columns, values = design
-    as_positive, as_unlabelled = positive * prior / positive.sum(), ~positive / (~positive).sum()
-    as_negative = as_unlabelled - as_positive
-    weights, mean, square = np.zeros((3, columns.max() + 1))
-    weights[-1] = np.log(prior / (1 - prior))
-    for step in range(1, training.steps + 1):
-        scores = _sigmoid(np.bincount(rows, weights[columns] * values))
-        overfitted = as_negative @ scores < 0
-        slopes = scores * (1 - scores) * (-as_negative if overfitted else as_negative - as_positive)
-        gradient = np.bincount(columns, slopes[rows] * values)
-        gradient[:-1] += training.shrinkage * weights[:-1]
-        mean += 0.1 * (gradient - mean)
-        square += 0.001 * (gradient**2 - square)
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
-        weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights[:-2] = np.maximum(weights[:-2], 0)
-    return weights
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted hashes of the features, and the weights of the columns of the design matrix."""
@@ -136,14 +111,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         rows, columns, values = _design(texts, self.vocabulary)
-        return pa.array(_sigmoid(np.bincount(rows, self.weights[columns] * values)))
-
-
-def _sample(docs: DataFrame, most: int) -> DataFrame:
-    """The different texts with the least hashes, so that a large group of copies counts once."""
-    texts, draw = docs.select("text").dropna(), F.xxhash64("text")
-    last = texts.select(draw.alias("draw")).distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
-    return texts.where(draw <= F.lit(last)).distinct()
+        return pa.array(sigmoid(np.bincount(rows, self.weights[columns] * values)))
 
 
 def _different(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -166,22 +134,45 @@ def _partial_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "feature long, texts long")
 
 
-def _vocabulary(positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> np.ndarray:
-    (positives, n_positives), (unlabelled, n_unlabelled) = _different(positives), _different(unlabelled)
+def _vocabulary(
+    positives: DataFrame, unlabelled: DataFrame, odds: float, prior: float, training: Training
+) -> np.ndarray:
+    """The telling features, from the different texts of both kinds and the ``odds`` of their numbers."""
     counts = settle(_partial_counts(positives).groupBy("feature").agg(F.sum("texts").alias("seen")))
     elsewhere = attach(_partial_counts(unlabelled), counts.select("feature"), ["feature"], "semi", ["texts"])
     counts = counts.join(elsewhere.groupBy("feature").agg(F.sum("texts").alias("elsewhere")), "feature", "left")
-    seen, expected = F.col("seen"), (F.zeroifnull("elsewhere") + 1) * (n_positives / n_unlabelled)
+    seen, expected = F.col("seen"), (F.zeroifnull("elsewhere") + 1) * odds
     evidence = seen * F.log(seen / expected) - (seen - expected)
     precise = (seen > expected) & (prior * seen >= training.min_precision * expected)
-    telling = counts.where(precise & (evidence >= training.min_evidence))
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    telling = counts.where(precise & (evidence >= training.min_evidence)).select("feature")
+    telling, found = settle_measured(telling, features=F.count("*"))
+    if found["features"] > training.max_features:
+        raise ValueError(f"{found['features']:,} features qualify; raise min_evidence or max_features")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
+
+
+def training_examples(positives: DataFrame, unlabelled: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each different row of the design matrix, with its shares of the different texts of both tables."""
+    def entries(texts: pa.Array) -> pa.Array:
+        rows, columns, values = _design(texts, vocabulary)
+        order = np.argsort(rows, kind="stable")
+        cells = pa.StructArray.from_arrays([columns[order], values[order]], ["column", "value"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(texts) + 1)), cells)
+
+    spark, kinds = positives.sparkSession, zip(SHARES, (positives, unlabelled))
+    ship_package(spark)
+    texts = stack_tables(*(docs.select("text", F.lit(kind).alias("kind")).dropna() for kind, docs in kinds))
+    described = texts.select("kind", F.xxhash64("text"), F.arrow_udf(entries, ENTRIES)("text").alias("entries"))
+    counts = described.distinct().groupBy("entries").agg(*(F.count_if(F.col("kind") == n).alias(n) for n in SHARES))
+    counts, found = settle_measured(counts, cells=total(F.size("entries")), **{name: total(name) for name in SHARES})
+    shares = counts.withColumns({name: F.col(name) / max(found[name], 1) for name in SHARES})
+    return settle(shares.coalesce(min(found["cells"] // (_CELLS_PER_ROW * task_rows(spark)) + 1, MAX_TASKS)))
 
 
 def fit_toxicity(
     positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the ``text`` of two tables. ``prior`` is the share of toxic texts among the unlabelled.
+    """Learn from every ``text`` of two tables. ``prior`` is the share of toxic texts among the unlabelled.
 
     Null texts are left out, and equal texts count once. If either table has no text, or the prior is 0 or 1,
     there is nothing to learn and every text gets the prior as its score.
@@ -189,27 +180,16 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}")
     ship_package(positives.sparkSession)
-    sample = stash(
-        _sample(positives, training.max_positives).withColumn("positive", F.lit(True))
-        .union(_sample(unlabelled, training.max_unlabelled).withColumn("positive", F.lit(False)))
-    )
-    sizes = dict(sample.groupBy("positive").count().collect())
-    if len(sizes) < 2 or prior in (0, 1):
-        return ToxicityModel(np.zeros(0, np.int64), np.array([0, np.log((prior + 1e-12) / (1 - prior + 1e-12))]))
-    vocabulary = _vocabulary(positives, unlabelled, prior, training)
-
-    def entries(texts: pa.Array) -> pa.Array:
-        rows, columns, values = _design(texts, vocabulary)
-        order = np.argsort(rows, kind="stable")
-        cells = pa.StructArray.from_arrays([columns[order], values[order]], ["column", "value"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(texts) + 1)), cells)
-
-    described = F.arrow_udf(entries, "array<struct<column long, value double>>")("text").alias("entries")
-    table = sample.select("positive", F.xxhash64("text").alias("draw"), described).toArrow()
-    table = table.sort_by([("positive", "ascending"), ("draw", "ascending")])
-    cells = table["entries"].combine_chunks()
-    design = tuple(array.to_numpy() for array in (cells.value_parent_indices(), *cells.flatten().flatten()))
-    return ToxicityModel(vocabulary, fit_weights(design, table["positive"].to_numpy(), prior, training))
+    (toxic, n_toxic), (others, n_others) = _different(positives), _different(unlabelled)
+    length_and_bias = np.array([0, np.log((prior + 1e-12) / (1 - prior + 1e-12))])
+    if not (n_toxic and n_others) or prior in (0, 1):
+        return ToxicityModel(np.zeros(0, np.int64), length_and_bias)
+    vocabulary = _vocabulary(toxic, others, n_toxic / n_others, prior, training)
+    # A feature can only raise a score.
+    start, least = (np.append(np.zeros(len(vocabulary)), last) for last in (length_and_bias, [-np.inf, -np.inf]))
+    examples = training_examples(positives, unlabelled, vocabulary)
+    settings = training.steps, training.learning_rate, training.shrinkage
+    return ToxicityModel(vocabulary, minimise_risk(examples, prior, start, least, *settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

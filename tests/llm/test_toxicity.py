@@ -1,16 +1,19 @@
 """The insults here are made up."""
 
 import random
+import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from padron.llm.corpus import read_corpus
+from padron.llm.positive_unlabelled import estimate_risks
 from padron.llm.queries import toxicity_report
-from padron.llm.toxicity import Training, fit_toxicity, score_toxicity
-from tests.llm.corpora import SYLLABLES, collected, documents, odd_rows, prose
+from padron.llm.toxicity import Training, _features, fit_toxicity, score_toxicity, training_examples
+from tests.llm.corpora import SYLLABLES, collected, documents, documents_table, odd_rows, prose
 from tests.support import read_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -28,7 +31,7 @@ def test_learns_stems_without_any_negative_label(spark):
 
     positives = documents(spark, [(n, rude(-n)) for n in range(1, 150)] + [(0, None)])
     unlabelled = documents(spark, corpus(range(1200)) + odd_rows())
-    model = fit_toxicity(positives, unlabelled, 0.2, Training(max_positives=100, max_unlabelled=1000))
+    model = fit_toxicity(positives, unlabelled, 0.2)
     rows = corpus(range(2000, 2500)) + odd_rows()
     found = collected(score_toxicity(documents(spark, rows, "score"), model), rows)
     assert all(0 <= row.score <= 1 for row in found)
@@ -46,13 +49,48 @@ def test_every_one_of_many_insults_gets_weight(spark):
     assert sum(score >= 0.7 for score in clean.to_pylist()) <= 5
 
 
-def test_features_are_chosen_from_all_different_texts_whatever_the_sample(as_if_huge, spark):
-    toxic = [(n, rude(n)) for n in range(100)]
+def test_the_model_is_the_same_however_texts_are_copied_and_partitioned(as_if_huge, spark):
+    toxic, training = [(n, rude(n)) for n in range(100)], Training(steps=4)
     unlabelled = toxic + [(n, prose(n, 50)) for n in range(100, 600)]
-    whole = fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), 0.2)
-    strained, training = as_if_huge(10), Training(max_positives=5, max_unlabelled=20)
-    copied = (documents(strained, rows + rows[-1:] * 50) for rows in (toxic, unlabelled))
-    assert fit_toxicity(*copied, 0.2, training).vocabulary.tolist() == whole.vocabulary.tolist() != []
+    whole = fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), 0.2, training)
+    strained = as_if_huge(10)
+    copied = fit_toxicity(*(documents(strained, rows + rows[-1:] * 50) for rows in (toxic, unlabelled)), 0.2, training)
+    assert copied.vocabulary.tolist() == whole.vocabulary.tolist() != []
+    assert copied.weights.tolist() == whole.weights.tolist()
+    with pytest.raises(ValueError, match="features qualify"):
+        fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), 0.2, Training(max_features=1))
+
+
+def test_risks_and_gradients_are_those_of_a_dense_matrix_of_all_texts(as_if_huge):
+    def dense(text):
+        words = re.findall(r"[^\W_]+", text)
+        known = [np.isin(vocabulary, _features(pa.array([word]))[1]) for word in words]
+        counts = sum((6 * found / max(found.sum(), 1) for found in known), np.zeros(len(vocabulary)))
+        return [*np.log2(1 + counts), np.log10(1 + len(words) / 100), 1]
+
+    def risks(weights):
+        positive, unlabelled = (np.mean(1 / (1 + np.exp(-matrix @ weights))) for matrix in matrices)
+        return np.array([0.3 * (1 - positive), unlabelled - 0.3 * positive])
+
+    spark, vocabulary = as_if_huge(10), np.unique(_features(pa.array(["wyzzqba zorp qwaxce ba"]))[1])
+    toxic = [rude(n) for n in range(20)]
+    tables = toxic, [*toxic[:5], "", *(prose(n, 5 + n % 3) for n in range(200))]
+    matrices = [np.array(list(map(dense, texts))) for texts in tables]
+    with_copies = (documents(spark, enumerate([*texts, texts[0], None])) for texts in tables)
+    examples = training_examples(*with_copies, vocabulary)
+    weights = np.random.default_rng(0).normal(size=len(vocabulary) + 2) / 3
+    found = estimate_risks(examples, weights, 0.3)
+    slopes = [(risks(weights + step) - risks(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    assert np.allclose([risk.value for risk in found], risks(weights), rtol=1e-12) and examples.count() < 50
+    assert np.allclose([risk.gradient for risk in found], np.transpose(slopes), atol=1e-9)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None), (None, None)], [(1, 0), (2, 0)]])
+def test_without_a_toxic_label_nothing_is_toxic(spark, tmp_path, labels):
+    schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+    pq.write_table(pa.table(list(zip(*labels)) or [[], []], schema=schema), tmp_path / "labels.parquet")
+    pq.write_table(documents_table([(1, rude(1)), (2, None), (None, "")]), tmp_path / "documents.parquet")
+    assert [(round(row.score, 6), row.predicted) for row in toxicity_report(spark, tmp_path).collect()] == [(0, 0)] * 3
 
 
 def test_without_positives_every_text_gets_the_prior(spark):
