@@ -1,305 +1,148 @@
-"""Finding benchmark passages in documents despite small edits, with the q-gram lemma.
+"""Finding benchmark passages in documents despite small edits, in one scan however large the benchmark is.
 
-A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) q-grams with
-the document, on neighbouring diagonals. If one edit is a changed word, that holds for the rest of the passage.
-Each item's q-grams are indexed once. A window slides along overlapping bands of diagonals, one character at
-a time, and only the passages that reach the bound are aligned. No match is missed (Rasmussen, Stoye and
-Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
+1. Executors cut the benchmark into blocks, list each block's q-grams, and fill a filter of bounded size with them.
+2. The documents are scanned against that filter. Only the regions that pass it go on; see :mod:`.gram_filter`.
+3. These are joined to the blocks whose q-grams they share. A block with a bounded share of its regions is one
+   task's work, which counts q-grams in diagonal bands and aligns; see :mod:`.passages`.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import quotient
-from padron.llm.batches import (
-    PLAIN_WORD, SPACE, PlainTexts, SpanHasher, by_bytes, even_slices, in_pieces, ranges, run_starts, word_spans,
-)
+from padron.functions.numbers import quotient, quotient_up
 from padron.llm.corpus import annotate, doc_key
+from padron.llm.gram_filter import GramFilter
+from padron.llm.passages import MatchRules, PassageIndex
 from padron.llm.totals import running_totals
-from padron.session import settle_measured, ship_package
+from padron.operators.joins import attach
+from padron.session import settle, settle_measured, ship_package, stash, task_count
 
-_HITS_AT_ONCE = 500_000
-_CELLS_AT_ONCE = 100_000
-_LEAK = "key binary, item_id long, start long, end long, edits long, passages long"
+log = logging.getLogger(__name__)
+
+BLOCK_CHARS = 250_000
+FILTER_BYTES = 256 * 1024 * 1024
 
+# One task searches a block's suspects up to so many q-grams hit.
+_TILE_HITS = 100_000
 
-@dataclass(frozen=True)
-class MatchRules:
-    """What counts as a leak. Lengths are of plain text, in which case and punctuation play no part.
+_LEAK = "key binary, item_id long, start long, end long, edits long, passages long"
 
-    Any ``passage_chars`` consecutive characters of an item are a passage. A shorter item is one passage, and
-    one under ``min_chars`` is too short to prove anything.
 
-    One of a passage's edits may replace, drop or add a whole word of up to ``max_word_chars``. What remains of
-    the passage must then have ``min_chars``, and the share of edits is taken of that remainder.
-    """
+def unsearchable_items(benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The items that are left out for having fewer plain characters than a q-gram, such as 'yes' or null."""
+    plain = F.trim(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))
+    return benchmark.where(F.zeroifnull(F.length(plain)) < rules.q)
 
-    passage_chars: int = 64
-    min_chars: int = 32
-    max_edit_pct: int = 5
-    q: int = 12
-    max_word_chars: int = 32
-
-    def __post_init__(self) -> None:
-        if self.min_shared(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
-            raise ValueError(f"{self.max_edit_pct}% of edits can destroy every {self.q}-gram; choose a smaller q")
-
-    def max_edits(self, lengths: np.ndarray | int) -> np.ndarray | int:
-        return lengths * self.max_edit_pct // 100
-
-    def min_shared(self, lengths: np.ndarray) -> np.ndarray:
-        return lengths + 1 - self.q * (self.max_edits(lengths) + 1)
-
-    def word_edits(self, lengths: np.ndarray, word_chars: np.ndarray) -> np.ndarray:
-        """What changing a word takes from a passage's budget: one edit, and those that its characters earned."""
-        rest, budget = lengths - word_chars, self.max_edits(lengths)
-        allowed = (rest >= self.min_chars) & (word_chars <= self.max_word_chars)
-        return 1 + budget - np.where(allowed, self.max_edits(rest), 0)
-
-    @property
-    def drift(self) -> int:
-        """How far apart the diagonals of one match can lie."""
-        return self.max_edits(self.passage_chars) + self.max_word_chars
-
-
-class PassageIndex:
-    """The q-grams of some benchmark items. A passage is known by the place where it starts in their plain text."""
-
-    def __init__(self, items: pa.Array, rules: MatchRules) -> None:
-        plain = PlainTexts.of(items)
-        self.rules, self.points = rules, np.append(plain.points, np.uint32(SPACE))
-        self.items = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(plain.offsets))
-        chars = np.diff(plain.offsets) - (self.points[plain.offsets[1:] - 1] == SPACE)
-        self.lengths = np.minimum(chars, rules.passage_chars)
-        self.first_passages = plain.offsets[:-1]
-        self.last_passages = self.first_passages + chars - self.lengths
-
-        starts, ends = word_spans(plain.points != SPACE, plain.offsets)
-        longest_words = np.zeros(len(items), np.int64)
-        np.maximum.at(longest_words, self.items[starts], ends - starts)
-        rests = (self.lengths - np.minimum(longest_words, lost) for lost in range(rules.max_word_chars + 1))
-        self.min_shared = reduce(np.minimum, (rules.min_shared(np.maximum(rest, rules.min_chars)) for rest in rests))
-
-        places = ranges(self.first_passages, np.where(chars >= rules.min_chars, chars - rules.q + 1, 0))
-        grams = SpanHasher(self.points).grams(rules.q)[places]
-        order = np.argsort(grams)
-        self.gram_places = places[order]
-        self.grams, self.gram_starts, self.gram_counts = np.unique(grams[order], True, return_counts=True)
-        # Most q-grams of a document are turned away by one look at this table of leading bits.
-        self.shift = 64 - (16 * len(self.grams) + 1).bit_length()
-        self.maybe = np.zeros(1 << (64 - self.shift), bool)
-        self.maybe[self.grams >> self.shift] = True
-
-    def _shared_grams(self, plain: PlainTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and the place where an indexed q-gram stands, and its number."""
-        grams = SpanHasher(plain.points).grams(self.rules.q)
-        places = np.flatnonzero(self.maybe.take((grams >> self.shift).view(np.int64)))
-        numbers = np.searchsorted(self.grams, grams[places])
-        texts = np.searchsorted(plain.offsets[1:], places, "right")
-        found = self.grams.take(numbers, mode="clip") == grams[places]
-        found &= places + self.rules.q <= plain.offsets[texts + 1]
-        return texts[found], places[found], numbers[found]
-
-    def _candidates(self, texts: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Columns of text, passage, lowest and highest diagonal, and shared q-grams, wherever a band meets the bound.
-
-        Bands are two steps wide. Their hits are put in one line, by band and then by place in the benchmark.
-        A q-gram of an item counts once in a band, however often the text repeats it.
-        """
-        counts, step, size = self.gram_counts[numbers], self.rules.drift + 1, len(self.points)
-        texts, sources = np.repeat(texts, counts), self.gram_places[ranges(self.gram_starts[numbers], counts)]
-        diagonals = np.repeat(places, counts) - sources
-        # The texts are moved apart, so that no window holds hits of two.
-        upper = (diagonals + texts * (self.rules.passage_chars + 2 * step)) // step * size + sources
-        line = np.concatenate([upper, upper - size])
-        order = np.argsort(line)
-        hits, different = order % len(upper), np.flatnonzero(run_starts(line[order]))
-        lowest, highest = (extreme.reduceat(diagonals[hits], different) for extreme in (np.minimum, np.maximum))
-        line, hits = line[order[different]], hits[different]
-
-        # For each hit, the passages in which it is the first and enough others follow.
-        sources, items = sources[hits], self.items[sources[hits]]
-        bases, reach = line - sources, self.lengths[items] - self.rules.q
-        needed = np.append(line, line[-1] + size).take(np.arange(len(line)) + self.min_shared[items] - 1, mode="clip")
-        previous = np.append(line[0] - size, line[:-1])
-        earliest = np.maximum(np.maximum(previous + 1, needed - reach) - bases, self.first_passages[items])
-        n_passages = np.maximum(np.minimum(sources, self.last_passages[items]) - earliest + 1, 0)
-        firsts, passages = np.repeat(np.arange(len(line)), n_passages), ranges(earliest, n_passages)
-        stops = np.searchsorted(line, bases[firsts] + passages + reach[firsts], "right")
-
-        windows = np.column_stack([firsts, stops]).ravel()
-        lowest = np.minimum.reduceat(np.append(lowest, 0), windows)[::2]
-        highest = np.maximum.reduceat(np.append(highest, 0), windows)[::2]
-        found = np.array([texts[hits[firsts]], passages, lowest, highest, stops - firsts])
-        found = found[:, np.lexsort(found[::-1])]
-        return found[:, run_starts(*found)]
-
-    def _align(self, passages: np.ndarray, points: np.ndarray, word_chars: np.ndarray) -> np.ndarray:
-        """Rows of edits, end and start: each passage's first best match in its row of ``points``.
-
-        ``word_chars`` has the length of a changeable word at its last character. A cost counts whole units for
-        the edits, and its remainder carries the start. ``spelt`` holds the costs without a changed word.
-        """
-        lengths, unit = self.lengths[self.items[passages]], points.shape[1] + 1
-        budget = self.rules.max_edits(self.rules.passage_chars)
-        kind = np.min_scalar_type((self.rules.passage_chars + 2 * budget + 3) * unit).type
-        edit, too_many = kind(unit), kind((budget + 1) * unit)
-        word_starts = np.where(word_chars > 0, np.arange(1, unit) - word_chars, -1)
-
-        def advanced(costs: np.ndarray, differs: np.ndarray) -> np.ndarray:
-            reached = costs + edit
-            np.minimum(reached[:, 1:], costs[:, :-1] + differs, out=reached[:, 1:])
-            return reached
-
-        def allow_insertions(costs: np.ndarray) -> None:
-            for shift in (1 << bit for bit in range(budget.bit_length())):
-                np.minimum(costs[:, shift:], costs[:, :-shift] + shift * edit, out=costs[:, shift:])
-
-        def at(costs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            return np.where(columns >= 0, costs.take(rows[:, None] * unit + columns), too_many)
-
-        spelt = np.tile(np.arange(unit, dtype=kind)[::-1], (len(passages), 1))
-        costs, before_word, final = spelt.copy(), spelt.copy(), spelt.copy()
-        in_word = np.zeros(len(passages), np.int64)
-        for row in range(lengths.max()):
-            chars, following = self.points.take([passages + row, passages + row + 1], mode="clip")
-            differs, letters, last = (points != chars[:, None]) * edit, chars != SPACE, lengths == row + 1
-            spelt, costs = advanced(spelt, differs), advanced(costs, differs)
-            allow_insertions(spelt)
-            in_word += letters
-            change = self.rules.word_edits(lengths, in_word).astype(kind)[:, None] * edit
-            ends, gaps = np.flatnonzero(letters & (last | (following == SPACE))), np.flatnonzero(~letters)
-            replaced = at(before_word, ends, word_starts[ends]) + change[ends]
-            added = at(spelt, ends, word_starts[ends] - 1) + edit
-            costs[ends, 1:] = np.minimum(costs[ends, 1:], np.minimum(replaced, added))
-            costs[gaps] = np.minimum(costs[gaps], before_word[gaps] + change[gaps])
-            allow_insertions(costs)
-            before_word[gaps], in_word[gaps], final[last] = spelt[gaps], 0, costs[last]
-        ends = (final // edit).argmin(axis=1)
-        edits, remainders = np.divmod(final[np.arange(len(ends)), ends].astype(np.int64), unit)
-        return np.array([edits, ends, unit - 1 - remainders])
-
-    def _verified(self, plain: PlainTexts, candidates: np.ndarray) -> Iterator[np.ndarray]:
-        """Columns of text, passage, edits, end and start. A passage with all q-grams on one diagonal is verbatim."""
-        texts, passages, lowest, highest, shared = candidates
-        lengths = self.lengths[self.items[passages]]
-        found = np.array([texts, passages, np.zeros_like(texts), passages + highest + lengths, passages + lowest])
-        verbatim = (lowest == highest) & (shared == lengths - self.rules.q + 1)
-        yield found[:, verbatim]
-        if verbatim.all():
-            return
-        starts, ends = word_spans(plain.points != SPACE, plain.offsets)
-        word_chars = np.zeros(len(plain.points), np.int32)
-        word_chars[ends - 1] = np.where(ends - starts <= self.rules.max_word_chars, ends - starts, 0)
-        (texts, passages, _, ends, starts), budgets = found[:, ~verbatim], self.rules.max_edits(lengths[~verbatim])
-        starts = np.maximum(starts - self.rules.drift, plain.offsets[texts])
-        widths = np.minimum(ends + self.rules.drift, plain.offsets[texts + 1]) - starts
-        for part in even_slices(widths, _CELLS_AT_ONCE):
-            across = np.arange(widths[part].max())
-            places, inside = starts[part, None] + across, across < widths[part, None]
-            around = (values.take(places, mode="clip") * inside for values in (plain.points, word_chars))
-            edits, *span = self._align(passages[part], *around)
-            yield np.array([texts[part], passages[part], edits, *(span + starts[part])])[:, edits <= budgets[part]]
-
-    def _matches(self, plain: PlainTexts) -> Iterator[np.ndarray]:
-        """The verified matches. Hits are taken in overlapping stretches, to bound memory."""
-        reach = self.rules.passage_chars + self.rules.drift
-        texts, places, numbers = self._shared_grams(plain)
-        for part in even_slices(self.gram_counts[numbers], _HITS_AT_ONCE):
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
-            candidates = self._candidates(texts[part], places[part], numbers[part])
-            yield np.concatenate(list(self._verified(plain, candidates)), axis=1)
-
-    def _occurrences(self, batch: pa.Array) -> Iterator[np.ndarray]:
-        """Columns of row, passage, edits, and original end and start: each passage's best match in each piece."""
-        for rows, skipped, part in in_pieces(batch, PLAIN_WORD, self.rules.passage_chars + self.rules.drift):
-            plain = PlainTexts.of(part)
-            for texts, passages, edits, ends, starts in self._matches(plain):
-                last, first = plain.origins[np.array([ends - 1, starts])] - plain.original_offsets[texts] + skipped
-                yield _best(np.array([rows[texts], passages, edits, last + 1, first]))
-
-    def _summaries(self, batch: pa.Array) -> Iterator[np.ndarray]:
-        """Columns of row, item and the facts of a leak. Passages are many, so a few texts are summed up at a time."""
-        for rows, part in by_bytes(batch):
-            found = np.concatenate([np.zeros((5, 0), np.int64), *self._occurrences(part)], axis=1)
-            texts, passages, edits, ends, starts = _best(found)
-            leaks = np.flatnonzero(run_starts(texts, self.items[passages]))
-            yield np.array([
-                rows.start + texts[leaks], self.items[passages[leaks]], np.minimum.reduceat(starts, leaks),
-                np.maximum.reduceat(ends, leaks), np.minimum.reduceat(edits, leaks), np.diff(leaks, append=len(texts)),
-            ])
-
-    def search(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-        """Each pair of a text and an item found in it, and the facts of that leak."""
-        rows, items, *facts = np.concatenate([np.zeros((6, 0), np.int64), *self._summaries(batch)], axis=1)
-        return rows, items, dict(zip(("start", "end", "edits", "passages"), facts))
-
-
-def _best(occurrences: np.ndarray) -> np.ndarray:
-    """For each row and passage, the first of the occurrences with the fewest edits."""
-    ordered = occurrences[:, np.lexsort(occurrences[::-1])]
-    return ordered[:, run_starts(*ordered[:2])]
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The different items in blocks, each within ``block_chars`` but for its last item. There is always one."""
+
+def _in_blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The different items with their ``block``. They are sorted by text, so a common lead-in is in few blocks."""
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text").distinct()
-    placed = running_totals(items.withColumn("chars", F.length("text")), ["chars"], ["item_id", "text"])
-    placed = placed.select("item_id", "text", quotient(F.col("chars_before"), block_chars).alias("block"))
-    placed, found = settle_measured(placed, blocks=F.collect_set("block"))
-    for block in sorted(found["blocks"]) or [0]:
-        yield placed.where(F.col("block") == block).toArrow()
+    placed = running_totals(items.withColumn("chars", F.length("text")), ["chars"], ["text", "item_id"])
+    return settle(placed.select("item_id", "text", quotient(F.col("chars_before"), block_chars).alias("block")))
+
+
+def _block_grams(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each ``gram`` with its ``holders``: the blocks that have it, each with the ``bound`` of a match there."""
+    def list_grams(block: pa.Table) -> pa.Table:
+        index = PassageIndex(block["text"].combine_chunks(), rules)
+        numbers = np.full(len(index.grams), block["block"][0].as_py())
+        return pa.table({"gram": index.grams.view(np.int64), "block": numbers, "bound": index.gram_bounds()})
+
+    grams = items.groupBy("block").applyInArrow(list_grams, "gram long, block long, bound long")
+    return grams.groupBy("gram").agg(F.collect_list(F.struct("block", "bound")).alias("holders"))
 
 
-def _search_block(texts: DataFrame, block: pa.Table, rules: MatchRules) -> DataFrame:
-    item_ids, items = (block[name].combine_chunks() for name in ("item_id", "text"))
-    shared = texts.sparkSession.sparkContext.broadcast((item_ids, PassageIndex(items, rules)))
+def _suspects(docs: DataFrame, gram_filter: GramFilter) -> DataFrame:
+    """The ``key`` of each document with regions that pass the filter, its blanked ``text``, and the ``grams`` hit."""
+    shared = docs.sparkSession.sparkContext.broadcast(gram_filter)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, index = shared.value
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, found, facts = index.search(batch["text"])
-            if len(docs):
-                yield pa.record_batch({"key": batch["key"].take(docs), "item_id": ids.take(found), **facts})
+            rows, texts, grams = shared.value.screen(batch["text"])
+            if rows:
+                hits = [found.view(np.int64) for found in grams]
+                yield pa.record_batch({"key": batch["key"].take(rows), "text": texts, "grams": hits})
+
+    texts = docs.select(doc_key().alias("key"), "text")
+    return stash(texts.mapInArrow(screen, "key binary, text string, grams array<long>").dropDuplicates(["key"]))
+
+
+def _route(suspects: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each suspect once for every ``block`` of whose q-grams it has some."""
+    hits = attach(suspects.select("key", F.explode("grams").alias("gram")), grams, ["gram"], spread_by=["key"])
+    return suspects.join(hits.select("key", F.explode("holders.block").alias("block")).distinct(), "key")
 
-    return texts.mapInArrow(search, _LEAK)
 
+def _search(routed: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    def search_tile(suspects: pa.Table, block: pa.Table) -> pa.Table:
+        index = PassageIndex(block["text"].combine_chunks(), rules)
+        rows, found, facts = index.search(suspects["text"].combine_chunks())
+        return pa.table({"key": suspects["key"].take(rows), "item_id": block["item_id"].take(found), **facts})
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, block_chars: int) -> DataFrame:
+    cost = F.size("grams").cast("long") + quotient(F.length("text"), 100)
+    shares = routed.groupBy("block").agg(quotient_up(F.sum(cost), _TILE_HITS).alias("tiles"))
+    shares, found = settle_measured(shares, tiles=F.sum("tiles"))
+    suspects = attach(routed.drop("grams"), shares, ["block"], spread_by=["key"])
+    suspects = suspects.withColumn("tile", F.pmod(F.xxhash64("key"), "tiles"))
+    blocks = items.join(shares, "block").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # A tile costs more than its bytes suggest, so the partitions are not left for Spark to merge.
+    tasks, tile = task_count(items.sparkSession, found["tiles"] or 0), ["block", "tile"]
+    suspects, blocks = (side.repartition(tasks, *tile).groupBy(*tile) for side in (suspects, blocks))
+    return suspects.cogroup(blocks).applyInArrow(search_tile, _LEAK)
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, block_chars: int, filter_bytes: int) -> DataFrame:
     ship_package(docs.sparkSession)
-    texts = docs.select(doc_key().alias("key"), "text")
-    searches = (_search_block(texts, block, rules) for block in _benchmark_blocks(benchmark, block_chars))
-    return reduce(DataFrame.union, searches)
+    if left_out := unsearchable_items(benchmark, rules).count():
+        log.warning("%d benchmark items are too short to be searched for; see unsearchable_items", left_out)
+    items = _in_blocks(benchmark, block_chars)
+    grams, found = settle_measured(
+        _block_grams(items, rules), grams=F.count("*"), last_block=F.max(F.array_max("holders.block"))
+    )
+    bounds = grams.select("gram", F.array_min("holders.bound").alias("bound"))
+    suspects = _suspects(docs, GramFilter.build(bounds, found["grams"], filter_bytes, rules))
+    routed = _route(suspects, grams) if found["last_block"] else suspects.withColumn("block", F.lit(0).cast("long"))
+    return _search(routed, items, rules)
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_chars: int = 1_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: MatchRules = MatchRules(),
+    block_chars: int = BLOCK_CHARS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: one entry for each item of the benchmark (``item_id``, ``text``) with a passage in the text.
 
-    An entry counts the item's ``passages`` that were found, gives the fewest ``edits`` of any, and spans the
-    best occurrences of them all from ``start`` to ``end``, in code points; of equal ones the first counts.
-    The benchmark is broadcast in blocks of ``block_chars``, and the documents are scanned once for each.
+    An entry gives the fewest ``edits`` of any passage, counts the ``passages`` that describe the leak, and spans
+    their best occurrences from ``start`` to ``end``, in code points; of equal ones the first counts.
+
+    Only the filter is broadcast. It takes 32 to 64 bytes per character of the benchmark, up to ``filter_bytes``.
+    With under about 4, it turns little away and much text is shuffled; the result stays the same.
 
-    Null and empty texts or items match nothing, and a repeated item counts once. Each row is searched by
-    its text alone, so null ids and repeated rows make no difference.
+    Null and empty texts match nothing, and a repeated item counts once. The :func:`unsearchable_items` are
+    counted in a warning. Each row is searched by its text alone, so null ids and repeated rows make no difference.
     """
-    leaks = _leaks(docs, benchmark, rules, block_chars)
+    leaks = _leaks(docs, benchmark, rules, block_chars, filter_bytes)
     entries = F.sort_array(F.collect_set(F.struct(*leaks.columns[1:]))).alias("leaks")
     found = annotate(docs, leaks.groupBy("key").agg(entries), sparse=True)
     return found.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_chars: int = 1_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: MatchRules = MatchRules(),
+    block_chars: int = BLOCK_CHARS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing."""
-    return annotate(docs, _leaks(docs, benchmark, rules, block_chars).select("key").distinct(), "anti", sparse=True)
+    leaked = _leaks(docs, benchmark, rules, block_chars, filter_bytes).select("key").distinct()
+    return annotate(docs, leaked, "anti", sparse=True)

@@ -1,10 +1,13 @@
 import random
 import re
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from padron.llm.decontamination import MatchRules, PassageIndex, decontaminate, find_leaks
+from padron.llm.decontamination import decontaminate, find_leaks, unsearchable_items
+from padron.llm.passages import MatchRules, PassageIndex
 from padron.llm.queries import contamination_report
 from tests.llm.corpora import collected, documents, odd_rows, prose
 from tests.support import read_rows
@@ -59,6 +62,21 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+def assert_finds(items, texts, rules, expected):
+    """``expected`` has, for each pair of text and item, the edits of every passage that matches."""
+    for every_passage in (True, False):
+        index = PassageIndex(pa.array(items), replace(rules, every_passage=every_passage))
+        rows, numbers, facts = index.search(pa.array(texts))
+        short = {
+            (row, number): (0, 1) for row, text in enumerate(texts) for number, item in enumerate(items)
+            if rules.q <= len(item) < rules.min_chars and f" {item} " in f" {text} "
+        }
+        assert dict(zip(zip(rows, numbers), zip(facts["edits"], facts["passages"]))) == short | {
+            pair: (min(edits), len(edits) if every_passage else edits.count(min(edits)))
+            for pair, edits in expected.items()
+        }
+
+
 def test_the_filter_loses_nothing_that_full_alignment_finds():
     draw, rules = random.Random(4), MatchRules(passage_chars=24, min_chars=12, max_edit_pct=13, q=4)
 
@@ -74,10 +92,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds():
         for row, text in enumerate(texts):
             edits = [n for passage in passages if (n := fewest_edits(passage, text)) <= len(passage) * 13 // 100]
             if edits:
-                expected[row, number] = min(edits), len(edits)
-    rows, numbers, facts = PassageIndex(pa.array(items), rules).search(pa.array(texts))
-    assert dict(zip(zip(rows, numbers), zip(facts["edits"], facts["passages"]))) == expected
-    assert {edits for edits, _ in expected.values()} == {0, 1, 2, 3}
+                expected[row, number] = edits
+    assert_finds(items, texts, rules, expected)
+    assert set(map(min, expected.values())) == {0, 1, 2, 3}
 
 
 @pytest.mark.parametrize(
@@ -100,9 +117,8 @@ def test_changed_words_and_edits_agree_with_full_alignment_at_every_offset(rules
         for row, text in enumerate(texts if len(item) >= rules.min_chars else []):
             edits = [fewest_edits_with_a_changed_word(passage, text, rules) for passage in passages]
             if edits := [n for n in edits if n <= rules.max_edits(len(passages[0]))]:
-                expected[row] = min(edits), len(edits)
-        rows, _, facts = PassageIndex(pa.array([item]), rules).search(pa.array(texts))
-        assert dict(zip(rows, zip(facts["edits"], facts["passages"]))) == expected
+                expected[row, 0] = edits
+        assert_finds([item], texts, rules, expected)
 
 
 def test_a_verbatim_passage_is_found_wherever_it_starts():
@@ -139,6 +155,45 @@ def test_planted_passages_are_found_in_any_disguise(as_if_huge, block_chars):
     collected(decontaminate(documents(spark, rows), items), [row for row in rows if row[1] not in leaks])
 
 
+def test_short_items_are_found_as_whole_words_and_the_shortest_are_reported(spark):
+    question = "Who wrote the novel Moby Dick?"
+    items = benchmark(spark, [(1, question), (2, "Yes, it is!"), (3, None), (4, "la la la la la")])
+    rows = list(enumerate([
+        f"{prose(1, 90)} {question} {prose(2, 90)}", question.upper(), f"x{question} {question}", "la " * 40,
+        "Who wrote the novel Moby Dickens?", "Who wrote the novel Moby Duck?", "Yes, it is!", "Who wrote the", "novel",
+    ]))
+    found = sorted(find_leaks(documents(spark, rows), items).select("doc_id", "leaks.item_id").collect())
+    assert [items for _, items in found] == [[1], [1], [1], [4], [], [], [], [], []]
+    assert sorted(row.item_id for row in unsearchable_items(items).collect()) == [2, 3]
+
+
+@pytest.mark.parametrize(("block_chars", "filter_bytes"), [(300, 2**20), (10**6, 2**20), (2_000, 2**14), (10**6, 1)])
+def test_one_scan_finds_what_a_search_of_whole_texts_does(spark, block_chars, filter_bytes):
+    def quote():
+        return garbled(draw.choice(items)[draw.randrange(9):][:draw.randint(50, 150)], draw, draw.randrange(5))
+
+    def counted(texts):
+        scanned.add(len(texts))
+        return texts
+
+    draw, items = random.Random(6), [prose(f"item {n}", 4 + n) for n in range(30)]
+    texts = [" ".join(prose(5 * n + k, draw.randrange(60)) + quote() for k in range(n % 5)) for n in range(300)]
+    rows, numbers, facts = PassageIndex(pa.array(items), MatchRules()).search(pa.array(texts))
+    scanned = spark.sparkContext.accumulator(0)
+    docs = documents(spark, enumerate(texts)).withColumn("text", F.arrow_udf(counted, "string")("text"))
+    found = find_leaks(docs, benchmark(spark, enumerate(items)), MatchRules(), block_chars, filter_bytes)
+    assert scanned.value == len(texts) and set(facts["edits"]) == {0, 1, 2, 3}
+    assert sorted(found.select("doc_id", F.inline("leaks")).collect()) == list(zip(rows, numbers, *facts.values()))
+
+
+def test_a_lead_in_that_all_items_share_needs_no_alignment():
+    lead_in = prose("instruction", 16)
+    index = PassageIndex(pa.array([f"{lead_in} {prose(n, 20)}" for n in range(2000)]), MatchRules())
+    index._align = None
+    _, numbers, facts = index.search(pa.array([f"{prose('a', 150)} {lead_in} x"]))
+    assert numbers.tolist() == list(range(2000)) and not facts["edits"].any()
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 30))])).collect() == []
     collected(decontaminate(documents(spark, odd_rows()), benchmark(spark, [])), odd_rows())

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from padron.llm.batches import CACHE_BYTES, in_pieces
 from padron.llm.corpus import WORD
-from padron.llm.decontamination import MatchRules, PassageIndex
 from padron.llm.minhash import Similarity
+from padron.llm.passages import MatchRules, PassageIndex
 from padron.llm.toxicity import ToxicityModel
 from tests.llm.corpora import prose
 
