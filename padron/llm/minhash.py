@@ -17,7 +17,9 @@ from padron.llm.corpus import WORD
 # Signatures are compared so many values at a time, and exact overlaps summed over so many shingles at a time.
 _VALUES_PER_LOOK = 32
 _SHINGLES_AT_ONCE = 2048
-_ROUNDING = 1e-9
+
+# Exact bounds leave so much room for the rounding of a threshold.
+ROUNDING = 1e-9
 
 
 def as_matrix(signatures: pa.Array) -> np.ndarray:
@@ -55,7 +57,7 @@ class Similarity:
             lasts = np.minimum(firsts + self.shingle_words, np.repeat(bounds[1:], counts))
             yield rows, counts, scramble(SpanHasher(words).spans(firsts, lasts))
 
-    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each different pair of a shingle and the row of a text that has it, by shingle."""
         rows, counts, shingles = map(np.concatenate, zip(*self.shingles(texts)))
         order = np.argsort(shingles, kind="stable")
@@ -102,7 +104,7 @@ class Similarity:
 
     def verify(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that are linked, by their whole sets of shingles."""
-        shingles, owners = self._shingle_sets(texts)
+        shingles, owners = self.shingle_sets(texts)
         starts = run_starts(shingles)
         sizes = np.bincount(owners, minlength=len(texts))
 
@@ -127,7 +129,7 @@ class Similarity:
 
     def usual_shingles(self, texts: pa.Array) -> bytes:
         """The shingles that most of the texts have."""
-        shingles, holders = np.unique(self._shingle_sets(texts)[0], return_counts=True)
+        shingles, holders = np.unique(self.shingle_sets(texts)[0], return_counts=True)
         return shingles[2 * holders > len(texts)].tobytes()
 
     def close_to(self, texts: pa.Array, usual: bytes) -> np.ndarray:
@@ -138,8 +140,8 @@ class Similarity:
         """
         usual, close = np.frombuffer(usual, np.uint64), np.zeros(len(texts), bool)
         for rows, part in by_bytes(texts):
-            shingles, owners = self._shingle_sets(part)
+            shingles, owners = self.shingle_sets(part)
             held = np.bincount(owners, np.searchsorted(usual, shingles, "right") - np.searchsorted(usual, shingles))
             drift = len(usual) - held + self.threshold * (np.bincount(owners) - held)
-            close[rows] = 2 * drift < (1 - self.threshold - _ROUNDING) * len(usual)
+            close[rows] = 2 * drift < (1 - self.threshold - ROUNDING) * len(usual)
         return close

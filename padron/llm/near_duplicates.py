@@ -10,6 +10,8 @@ never leave their task: it returns each node's number of links and one edge of a
 
 Tiles grow with the square of a group, so a group of many blocks is first measured against its own centre. The
 nodes close to that are its *core*. They are known to be linked to each other, and meet only the rest in tiles.
+Nodes that share no more than a template are *aloof*, and likewise meet only the others. Among themselves they are
+compared as *shadows*, in the groups of an exact prefix filter; see :mod:`padron.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.numbers import quotient_up, total
-from padron.llm.batches import even_slices, ranges, run_starts, utf8
+from padron.llm.batches import even_slices, ranges, run_starts
 from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text
+from padron.llm.crowds import thin_crowd
 from padron.llm.minhash import Similarity, as_matrix
 from padron.llm.repeated_rows import RepeatedRows
 from padron.operators.graphs import connected_components, join_roots
@@ -64,9 +67,9 @@ def _block(blocks: str) -> Column:
 
 
 def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles, given each ``node`` with its ``group`` and whether it is ``core``.
+    """Apply ``work`` to whole tiles, given each ``node`` of a ``group`` as ``core``, ``aloof`` or neither.
 
-    The group's ``core_blocks`` are numbered after its other ``blocks``, and no tile pairs two of them.
+    The group's ``core_blocks`` and ``aloof_blocks`` follow its other ``blocks``. No tile pairs two of either kind.
     """
     def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -78,12 +81,19 @@ def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBat
                 yield work(rows[:last])
         yield from map(work, held)
 
-    core, blocks = F.col("core"), F.col("blocks")
-    block = F.when(core, blocks + _block("core_blocks")).otherwise(_block("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.when(core, blocks).otherwise(blocks + F.col("core_blocks")) - 1))
-    dealt = members.where(blocks > 0).select("*", block.alias("block"), other.alias("other"))
+    def between(first: Column, stop: Column) -> Column:
+        return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
+
+    core, aloof, first_core = F.col("core"), F.col("aloof"), F.col("blocks")
+    first_aloof = first_core + F.col("core_blocks")
+    block = F.when(core, first_core + _block("core_blocks")).when(aloof, first_aloof + _block("aloof_blocks"))
+    others = F.concat(
+        between(F.lit(0), F.when(core, first_core).otherwise(first_aloof)),
+        between(first_aloof, first_aloof + F.when(aloof, 0).otherwise(F.col("aloof_blocks"))),
+    )
+    dealt = members.select("*", block.otherwise(_block("blocks")).alias("block"), F.explode(others).alias("other"))
     tiled = dealt.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    tiled = tiled.drop("blocks", "core", "core_blocks", "other")
+    tiled = tiled.drop("blocks", "core", "core_blocks", "aloof", "aloof_blocks", "other")
     # A tile costs more than its bytes suggest, so the partitions are not left for Spark to merge.
     spread = tiled.repartition(shuffle_partitions(members.sparkSession), "group", "low", "high")
     return spread.sortWithinPartitions("group", "low", "high", "block", "node").mapInArrow(whole_tiles, _LINKS)
@@ -112,12 +122,14 @@ def _find_cores(members: DataFrame, comparison: _Comparison, block_nodes: int) -
             core[rows] = comparison.in_core(values.take(rows), found)
         return pa.array(core)
 
-    centres = members.where(_block("blocks") == 0).groupBy("group").applyInArrow(centre, "group long, centre binary")
+    first_blocks = members.where(~F.col("aloof") & (_block("blocks") == 0)).groupBy("group")
+    centres = first_blocks.applyInArrow(centre, "group long, centre binary")
     met = attach(members.drop("blocks"), centres, ["group"], "left", spread_by=["node"])
-    marked = stash(met.withColumn("core", F.arrow_udf(in_core, "boolean")(comparison.column, "centre")).drop("centre"))
+    close = F.arrow_udf(in_core, "boolean")(comparison.column, F.when(~F.col("aloof"), F.col("centre")))
+    marked = stash(met.withColumn("core", close).drop("centre"))
     core, size = F.col("core"), F.octet_length(comparison.column)
     groups = marked.groupBy("group").agg(
-        _count_blocks(F.when(~core, size), block_nodes).alias("blocks"),
+        _count_blocks(F.when(~core & ~F.col("aloof"), size), block_nodes).alias("blocks"),
         _count_blocks(F.when(core, size), block_nodes).alias("core_blocks"),
         F.min(F.when(core, F.col("node"))).alias("hub"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
@@ -125,10 +137,10 @@ def _find_cores(members: DataFrame, comparison: _Comparison, block_nodes: int) -
     return attach(marked, groups, ["group"], spread_by=["node"])
 
 
-def _link_groups(members: DataFrame, most_blocks: int | None, comparison: _Comparison, block_nodes: int) -> DataFrame:
+def _link_groups(members: DataFrame, most_blocks: int, comparison: _Comparison, block_nodes: int) -> DataFrame:
     """Edges from ``src`` to ``dst`` that span the links within each group, with parts of the ``links`` of ``src``."""
     coreless = {"core": F.lit(False), "core_blocks": F.lit(0)}
-    if (most_blocks or 0) <= _FEW_BLOCKS:
+    if most_blocks <= _FEW_BLOCKS:
         return _map_tiles(members.withColumns(coreless), comparison.in_tiles)
     members, large = stash(members), F.col("blocks") > _FEW_BLOCKS
     marked = _find_cores(members.where(large), comparison, block_nodes)
@@ -187,32 +199,77 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(different, ["graph"]).select("node", F.col("component").alias("group"))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of :func:`_verified_links` for the whole corpus."""
-    block_nodes = min(_BLOCK_NODES, task_rows(docs.sparkSession))
+def _unshadowed(node: str) -> Column:
+    """A shadow's number is the complement of its node's."""
+    return F.greatest(node, F.bitwise_not(node))
+
+
+def _with_facts(members: DataFrame, nodes: DataFrame, *facts: str) -> DataFrame:
+    known = nodes.select(F.col("node").alias("own"), *facts)
+    return members.withColumn("own", _unshadowed("node")).join(known, "own").drop("own")
+
+
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = annotate(docs.select("doc_id", "text"), members, "inner", sparse=True)
+    return texts.drop("doc_id").dropDuplicates(["node"])
+
+
+def _neighbourhoods(members: DataFrame, block_nodes: int) -> tuple[DataFrame, int]:
+    """Each ``group`` with its numbers of blocks, and the most ``blocks`` of any."""
+    groups = members.groupBy("group").agg(
+        _count_blocks(F.when(~F.col("aloof"), F.col("size")), block_nodes).alias("blocks"),
+        _count_blocks(F.when(F.col("aloof"), F.col("size")), block_nodes).alias("aloof_blocks"),
+    )
+    groups, largest = settle_measured(groups, blocks=F.max("blocks"))
+    return groups, largest["blocks"] or 0
+
+
+def _buckets(members: DataFrame, block_nodes: int) -> tuple[DataFrame, int]:
+    """The same for those buckets in which there is a pair to compare."""
+    counts = members.groupBy("group").agg(F.count("*").alias("nodes"), F.count_if("aloof").alias("aloof"))
+    buckets = counts.where("nodes > greatest(aloof, 1)").select(
+        "group",
+        quotient_up(F.col("nodes") - F.col("aloof"), block_nodes).alias("blocks"),
+        quotient_up(F.col("aloof"), block_nodes).alias("aloof_blocks"),
+    )
+    buckets, largest = settle_measured(buckets, blocks=F.max("blocks"))
+    return buckets, largest["blocks"] or 0
+
+
+def _banded(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     width = similarity.band_values
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
-    banded = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
-    buckets = banded.groupBy("group").count().where("count > 1")
-    buckets = buckets.select("group", quotient_up(F.col("count"), block_nodes).alias("blocks"))
-    buckets, largest = settle_measured(buckets, blocks=F.max("blocks"))
-    candidates = attach(banded, buckets, ["group"], spread_by=["node"])
-    candidates = candidates.join(nodes.select("node", "signature", "copies"), "node")
+    return nodes.select("node", "aloof", F.explode(F.array(*bands)).alias("group"))
+
+
+def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of :func:`_verified_links` for the whole corpus."""
+    block_nodes, nodes = min(_BLOCK_NODES, task_rows(docs.sparkSession)), nodes.withColumn("aloof", F.lit(False))
+    buckets, most_blocks = _buckets(banded := _banded(nodes, similarity), block_nodes)
+    if most_blocks > _FEW_BLOCKS:
+        crowded = attach(banded, buckets.where(F.col("blocks") > _FEW_BLOCKS), ["group"], "semi", spread_by=["node"])
+        crowd = _with_texts(_with_facts(crowded.select("node").distinct(), nodes, "key"), docs)
+        aloof, shadows = thin_crowd(crowd, similarity, block_nodes)
+        nodes = attach(nodes.drop("aloof"), aloof.withColumn("aloof", F.lit(True)), ["node"], "left", ["key"])
+        nodes = nodes.fillna(False, ["aloof"])
+        banded = _banded(nodes, similarity).unionByName(settle(shadows.withColumn("node", F.bitwise_not("node"))))
+        buckets, most_blocks = _buckets(banded, block_nodes)
+
+    candidates = _with_facts(attach(banded, buckets, ["group"], spread_by=["node"]), nodes, "signature", "copies")
     pruning = _Comparison(
         "signature", similarity.usual_signature, similarity.agree_with, partial(_likely_edges, similarity=similarity)
     )
-    likely = _link_groups(candidates, largest["blocks"], pruning, block_nodes)
+    likely = _link_groups(candidates, most_blocks, pruning, block_nodes)
 
-    members = settle(_components(likely).join(nodes.select("node", "key", "signature", "copies", "size"), "node"))
-    groups = members.groupBy("group").agg(_count_blocks(F.col("size"), block_nodes).alias("blocks"))
-    groups, largest = settle_measured(groups, blocks=F.max("blocks"))
-    members = attach(members, groups, ["group"], spread_by=["node"])
-    texts = annotate(docs.select("doc_id", "text"), members.drop("size"), "inner", sparse=True)
-    texts = texts.drop("doc_id").dropDuplicates(["node"])
+    members = _with_facts(_components(likely), nodes, "key", "signature", "copies", "size", "aloof")
+    members = settle(members.withColumn("aloof", F.col("aloof") & (F.col("node") >= 0)))
+    groups, most_blocks = _neighbourhoods(members, block_nodes)
+    texts = _with_texts(attach(members, groups, ["group"], spread_by=["node"]).drop("size"), docs)
     verifying = _Comparison(
         "text", similarity.usual_shingles, similarity.close_to, partial(_verified_links, similarity=similarity)
     )
-    return settle(_link_groups(texts, largest["blocks"], verifying, block_nodes))
+    links = _link_groups(texts, most_blocks, verifying, block_nodes)
+    return settle(links.withColumns({end: _unshadowed(end) for end in ("src", "dst")}))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> RepeatedRows:

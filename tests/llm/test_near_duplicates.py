@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from padron.llm.crowds import thin_crowd
 from padron.llm.minhash import Similarity
 from padron.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from padron.llm.queries import near_duplicate_report
+from padron.session import ship_package
 from tests.llm.corpora import collected, documents, odd_rows, prose, reworded, words_of
 from tests.support import components_of, read_rows
 
@@ -54,6 +56,26 @@ def test_a_group_that_is_all_core_needs_no_tile(as_if_huge):
     assert {(row.class_id, row.n_links) for row in found} == {(0, 499)}
 
 
+def page(seed, own_words):
+    return f"{prose('template', 160)} {prose(seed, own_words)}"
+
+
+def test_pages_of_one_template_match_brute_force(as_if_huge):
+    texts = [page(n, 30) for n in range(200)] + [page(f"varied {n}", n) for n in range(1, 60)]
+    texts += [page(n, 30) + " more" * (1 + n % 3) for n in range(20)] + [page(n, n - 15) for n in range(20, 60)]
+    rows = list(enumerate([*texts, *texts[:3], *(page("long", 39 + n) for n in range(3))]))
+    found = collected(jaccard_join(documents(as_if_huge(25), rows, "aloof")), rows)
+    assert {(row.doc_id, row.text): (row.class_id, row.n_links) for row in found} == brute_force(rows)
+
+
+def test_pages_of_one_template_meet_only_on_what_is_their_own(spark):
+    texts = [*(page(n, 30) for n in range(1000)), page(7, 30) + " more", page("nearly bare", 5)]
+    ship_package(spark)
+    aloof, groups = thin_crowd(spark.createDataFrame(enumerate(texts), "node long, text string"), Similarity(), 100)
+    assert sorted(row.node for row in aloof.collect()) == list(range(1001))
+    assert {row.node for row in groups.collect()} == {7, 1000}
+
+
 def test_any_two_texts_close_to_a_centre_are_linked():
     similarity, base = Similarity(), prose(4, 200)
     texts = [reworded(base, n, n % 4)[:len(base) - n % 50] + " more" * (n % 3) for n in range(200)]
