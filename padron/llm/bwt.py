@@ -27,6 +27,11 @@ class Transform:
     common: np.ndarray
 
 
+def _unequal_bytes(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For some rows, the bytes of the key from the first in which it differs from the key before."""
+    return np.searchsorted(_BYTE_STEPS, keys[rows] ^ keys[rows - 1], "right")
+
+
 def transform(shard: np.ndarray, depth: int) -> Transform:
     """Sort the suffixes of one shard, a few bytes at a time for as long as they tie.
 
@@ -44,8 +49,7 @@ def transform(shard: np.ndarray, depth: int) -> Transform:
         places[rows], keys, done = tied[order], keys[order], done + width
         starts = run_starts(keys)
         parted = np.flatnonzero(starts & ~run_starts(groups))
-        unequal_bytes = np.searchsorted(_BYTE_STEPS, keys[parted] ^ keys[parted - 1], "right")
-        common[rows[parted]] = np.minimum(done - unequal_bytes, depth)
+        common[rows[parted]] = np.minimum(done - _unequal_bytes(keys, parted), depth)
         still_tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
         rows, groups = rows[still_tied], np.cumsum(starts[still_tied], dtype=np.uint64)
     return Transform(shard[places - 1], places, common)
@@ -54,46 +58,48 @@ def transform(shard: np.ndarray, depth: int) -> Transform:
 def merge(shards: Sequence[Transform], depth: int) -> Transform:
     """The transform of the shards laid end to end, from their transforms alone: no suffix is compared again.
 
-    The interleave says which shard's row stands at each place of the merged order. Pass h sends its rows
-    twice through the last-to-first mapping, in order, which leaves them sorted by two bytes more. Neighbours
-    that part in that pass share 2h bytes, or one more if they come from blocks that differ only in their
-    last byte. A block of rows from one shard is already in order and drops out.
+    The interleave says which shard's row stands at each place of the merged order. Each pass sends its rows
+    several times through the last-to-first mapping, in order, which leaves them sorted by as many bytes more.
+    A row hands on the last of the bytes that it is sorted by, its *tail*. Neighbours part in the pass in which
+    their tails differ, and that gives their common prefix. A block of rows from one shard is already in order
+    and drops out.
     """
     sizes = [len(shard.bwt) for shard in shards]
     offsets = np.cumsum([0, *sizes])
-    size = offsets[-1]
+    size = int(offsets[-1])
     shard_of = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
     bwt = np.concatenate([shard.bwt for shard in shards])
     one_byte_back = np.empty(size, np.intp)
     for shard, offset in zip(shards, offsets):
         one_byte_back[np.argsort(shard.bwt, kind="stable") + offset] = np.arange(offset, offset + len(shard.bwt))
-    two_bytes_back = one_byte_back.take(one_byte_back)
-    pairs_before = (bwt.take(one_byte_back).astype(np.uint16) << 8) | bwt
-
-    interleave, common = np.arange(size), np.full(size, depth, np.int32)
-    unsettled, was_start = np.ones(size, bool), np.zeros(size, bool)
-    slots, rows, blocks = np.arange(size), np.arange(size), np.zeros(size, np.int32)
-    wider_blocks = np.zeros(1, np.int32)
-    for shared in range(0, depth, 2):
+    # A pass takes as many bytes as fit into one number beside a place.
+    place_bits = size.bit_length()
+    width, further_back, bytes_before = (64 - place_bits) // 8, np.arange(size), np.zeros(size, np.uint64)
+    for step in range(width):
+        bytes_before |= bwt.take(further_back).astype(np.uint64) << place_bits + 8 * step
+        further_back = one_byte_back.take(further_back)
+
+    interleave, common, unsettled = np.arange(size), np.full(size, depth, np.int32), np.ones(size, bool)
+    slots, rows, tails, was_start = np.arange(size), np.arange(size), None, np.arange(size) == 0
+    common[:1] = 0
+    for done in range(width, depth + width, width):
         if not len(slots):
             break
-        longer = two_bytes_back.take(rows)
+        longer = further_back.take(rows)
         wanted = np.flatnonzero(unsettled.take(longer))
-        symbols = pairs_before.take(rows.take(wanted))
-        dealt = np.argsort(symbols, kind="stable")
-        wanted = wanted.take(dealt)
+        dealt = np.sort(bytes_before.take(rows.take(wanted)) | wanted.view(np.uint64))
+        wanted = (dealt & (1 << place_bits) - 1).view(np.intp)
         interleave[slots] = rows = longer.take(wanted)
-        symbols, sources = symbols.take(dealt), blocks.take(wanted)
-        starts = run_starts(symbols, sources)
+        tails = dealt >> place_bits if tails is None else tails.take(wanted)
+        starts = run_starts(tails) | was_start
         parted = np.flatnonzero(starts & ~was_start)
-        one_more = ~run_starts(wider_blocks.take(sources) if shared else symbols >> 8)
-        common[slots.take(parted)] = shared + one_more.take(parted)
+        common[slots.take(parted)] = np.minimum(done - _unequal_bytes(tails, parted), depth)
 
-        blocks = np.cumsum(starts, dtype=np.int32)
-        wider_blocks = np.cumsum(np.append(False, common.take(slots.compress(starts)) <= shared), dtype=np.int32)
+        blocks = np.cumsum(starts)
         mixed = np.zeros(blocks[-1] + 1, bool)
         mixed[blocks.take(np.flatnonzero(run_starts(shard_of.take(rows)) & ~starts))] = True
-        unsettled[rows] = mixed = mixed.take(blocks)
+        mixed = mixed.take(blocks)
+        unsettled[rows.compress(~mixed)] = False
         stay = np.flatnonzero(mixed)
         slots, was_start = slots.take(stay), starts.take(stay)
 

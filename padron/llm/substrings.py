@@ -1,225 +1,105 @@
 """Removing every stretch of bytes that an earlier document already has.
 
-A *window* is a string of the shortest length that counts as a repeat. Its *anchor* is the least hash among
-its half-length substrings, so equal windows have equal anchors, and consecutive windows mostly share one.
-
-1. Anchors are exchanged, to learn which occur in two different texts. No other window can be a repeat.
-2. The *fragments* of text under those anchors are exchanged by anchor, so equal windows meet in one task.
-3. There the fragments form shards, whose Burrows-Wheeler transforms are merged. The intervals of the merged
-   order that share a whole window are the repeats, and each is kept only in its first document.
-
-Hashes only route the fragments. What is removed is decided on the bytes.
+1. Whole copies of a text collapse into the first. All other removals are decided by the merge of step 3.
+2. The stretches that can hold a repeat go to their homes, where equal windows meet; see :mod:`padron.llm.anchors`.
+3. The stretches of some homes are dealt into shards, whose Burrows-Wheeler transforms are merged. The intervals of
+   the merged order that share a whole window are the repeats, and each is kept only in its first document.
+4. A home that is too large for one merge is split into *lanes*. The windows that survive their lanes go through
+   step 3 again, each with its own hash as its home.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import total
+from padron.functions.numbers import quotient_up, total
 from padron.llm import bwt
-from padron.llm.batches import SpanHasher, by_bytes, even_slices, ranges, run_starts, scramble, utf8
-from padron.llm.corpus import annotate, digest, doc_key, shuffle_partitions, spare_name, whole_text, with_fields
+from padron.llm.anchors import Anchors
+from padron.llm.batches import even_slices, ranges, run_starts, utf8, word_spans
+from padron.llm.corpus import annotate, digest, doc_key, spare_name, whole_text, with_fields
 from padron.operators.filters import holds
-from padron.operators.joins import MAX_HOT_KEYS, attach
-from padron.session import ship_package, stash, task_rows
-
-# The text that a task scans at once, the share of the corpus that one bucket answers for, and one merge.
-_SCAN_BYTES = 8 * 1024 * 1024
-_BUCKET_BYTES = 8 * 1024 * 1024
-_MERGE_BYTES = 64 * 1024
-_SHARDS_PER_MERGE = 2
-
-_NOBODY = np.iinfo(np.int64).max
-
-# An anchor's low half is its tag, and its high half picks the bucket.
-_SIGHTING = np.dtype([("tag", "<i4"), ("texts", "<i4"), ("text", "<i8")])
+from padron.operators.joins import attach
+from padron.operators.tables import stack_tables
+from padron.session import settle_measured, ship_package, stash, task_count
+
+# Of the bytes that a task scans at once, a lane has this part. Small homes are merged so many bytes at a time.
+_LANES_PER_SCAN = 8
+_LANES_PER_BUCKET = 4
+_MIN_LANE_WINDOWS = 32
+_MERGE_BYTES = 256 * 1024
+_SHARDS_PER_MERGE = 4
+
+_STRETCH = "key binary, doc_id long, start long, home long, data binary"
+_OUTCOME = "key binary, doc_id long, start long, end long, data binary"
 _SPANS = "array<struct<start long, end long>>"
 
 
-def _pack(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The records as one compressed row per bucket, which costs a shuffle far less than a row each."""
-    chosen = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(chosen, kind="stable")
-    starts = np.flatnonzero(run_starts(chosen[order]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = [compressor.compress(records.take(part).tobytes()) for part in np.split(order, starts)[1:]]
-    return pa.record_batch({"bucket": chosen[order[starts]].astype(np.int32), "records": pa.array(packed, pa.binary())})
-
-
-def _unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rows["records"].to_pylist())), dtype)
-
-
-def _codes(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """A number from 0 for each row, equal for rows of equal bytes, and how many numbers there are."""
-    flat = np.ascontiguousarray(values)
-    width = flat.itemsize * int(np.prod(flat.shape[1:]))
-    kind = {4: pa.int32(), 8: pa.int64()}.get(width, pa.binary(width))
-    coded = pa.Array.from_buffers(kind, len(flat), [None, pa.py_buffer(flat.tobytes())]).dictionary_encode()
-    return coded.indices.to_numpy(), len(coded.dictionary)
-
-
-def _least_by(codes: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
-    least = np.full(count, _NOBODY)
-    np.minimum.at(least, codes, np.ascontiguousarray(values))
-    return least
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The executors' steps, for windows of ``length`` bytes and exchanges over so many ``buckets``."""
-
-    length: int
-    buckets: int
-
-    @property
-    def reach(self) -> int:
-        """The number of anchor candidates in a window, which is also the most windows in a fragment."""
-        return self.length - self.length // 2 + 1
-
-    @property
-    def fragment(self) -> np.dtype:
-        content = [("windows", "<i4"), ("data", "u1", self.reach + self.length - 1)]
-        return np.dtype([("key", "V16"), ("doc_id", "<i8"), ("start", "<i4"), ("tag", "<i4"), ("content", content)])
-
-    def _anchor_runs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The row, start, number of windows and anchor of each run of windows with one anchor."""
-        found = []
-        for rows, part in by_bytes(texts):
-            data, offsets = utf8(part)
-            least, covered = SpanHasher(data).grams(self.length // 2), 1
-            while covered < self.reach:
-                step = min(covered, self.reach - covered)
-                least, covered = np.minimum(least[:-step], least[step:]), covered + step
-            changes = run_starts(least)
-            changes[offsets[offsets < len(least)]] = True
-            starts = np.flatnonzero(changes)
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            stops = np.minimum(np.append(starts, len(least))[1:], offsets[owners + 1] - self.length + 1)
-            runs = owners + rows.start, starts - offsets[owners], stops - starts, scramble(least[starts])
-            found.append([column[stops > starts] for column in runs])
-        return tuple(map(np.concatenate, zip(*found)))
+def _judge(stretches: pa.Table, length: int) -> pa.Table:
+    """The spans that some stretches lose to each other and, with their ``data``, those that other lanes may take.
 
-    def sight_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tell each anchor's bucket of one text per scan that has it, and of how many do.
-
-        Texts of one scan that share an anchor go together to a salted bucket, so a common anchor swamps none.
-        """
-        for batch in batches:
-            for rows, texts in by_bytes(batch["text"], _SCAN_BYTES):
-                hashes, different = np.unique(batch["hash"][rows].to_numpy(), return_index=True)
-                owners, _, _, anchors = self._anchor_runs(texts.take(different))
-                codes, count = _codes(anchors)
-                firsts = _least_by(codes, count, np.arange(len(codes)))
-                elsewhere = np.bincount(codes[owners != owners[firsts][codes]], minlength=count)
-                together = np.flatnonzero(elsewhere[codes])
-                sent = np.concatenate([firsts, together])
-                sightings = np.zeros(len(sent), _SIGHTING)
-                sightings["tag"], sightings["text"] = anchors[sent].astype(np.int32), hashes[owners[sent]]
-                sightings["texts"][:count] = elsewhere + 1
-                salted = scramble(anchors[together] ^ hashes[:1].view(np.uint64))
-                yield _pack(sightings, np.concatenate([anchors[firsts], salted]), self.buckets)
-
-    @staticmethod
-    def shared_anchors(bucket: pa.Table) -> pa.Table:
-        """The texts and tags of the anchors that two different texts have, with the number of sightings."""
-        sightings = _unpack(bucket, _SIGHTING)
-        codes, count = _codes(sightings["tag"])
-        shared = np.zeros(count, bool)
-        shared[codes[sightings["text"] != _least_by(codes, count, sightings["text"])[codes]]] = True
-        load = np.bincount(codes, sightings["texts"]).astype(np.int64)
-        sightings, codes = sightings[shared[codes]], codes[shared[codes]]
-        return pa.table({"hash": sightings["text"].copy(), "tag": sightings["tag"].copy(), "load": load[codes]})
-
-    def _fragments(self, docs: pa.RecordBatch, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fragments under shared anchors, and their routes. A hot anchor's windows each go their own way."""
-        runs = self._anchor_runs(docs["text"])
-        wanted = np.isin(runs[3].astype(np.int32), docs["tags"].flatten().to_numpy())
-        owners, starts, windows, anchors = (column[wanted] for column in runs)
-        most = np.where(np.isin(anchors.astype(np.int32), hot), 1, self.reach)
-        pieces = -(-windows // most)
-        run = np.repeat(np.arange(len(pieces)), pieces)
-        skipped = ranges(0, pieces) * most[run]
-        owners, starts, routes = owners[run], starts[run] + skipped, anchors[run]
-        windows = np.minimum(windows[run] - skipped, most[run])
-
-        data, offsets = utf8(docs["text"])
-        width = self.reach + self.length - 1
-        content = sliding_window_view(np.pad(data, (0, width)), width)[offsets[owners] + starts]
-        content *= np.arange(width) < (windows + self.length - 1)[:, None]
-        single = most[run] == 1
-        factors = scramble(np.arange(1, width + 1, dtype=np.uint64))
-        routes[single] = scramble(np.einsum("ij,j->i", content[single], factors))
-
-        fragments = np.zeros(len(run), self.fragment)
-        fragments["key"] = utf8(docs["key"])[0].view("V16")[owners]
-        fragments["doc_id"], fragments["start"] = docs["doc_id"].to_numpy()[owners], starts
-        fragments["tag"] = routes.astype(np.int32)
-        fragments["content"]["windows"], fragments["content"]["data"] = windows, content
-        return fragments, routes
-
-    def cut_fragments(self, batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Send each fragment to its bucket, unless an earlier document of the same scan has the very same.
-
-        Such a copy is removed whole. It is marked by a negative number of windows, and goes to a salted bucket.
-        """
-        for batch in batches:
-            for rows, _ in by_bytes(batch["text"], _SCAN_BYTES // 2):
-                fragments, routes = self._fragments(batch[rows], hot)
-                codes, count = _codes(fragments["content"])
-                copies = fragments["doc_id"] > _least_by(codes, count, fragments["doc_id"])[codes]
-                fragments["content"]["windows"][copies] *= -1
-                fragments["content"]["data"][copies] = fragments["tag"][copies] = 0
-                routes[copies] = scramble(fragments["doc_id"][copies].view(np.uint64))
-                yield _pack(fragments, routes, self.buckets)
-
-    def _first_holders(self, content: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """For each window of some different fragments, the first of their documents that has it."""
-        columns = np.arange(self.reach + self.length - 1)
-        is_window = columns < content["windows"][:, None]
-        is_byte = columns < content["windows"][:, None] + self.length - 1
-        data = content["data"][is_byte]
-        ends = np.cumsum(is_byte.sum(axis=1))
-        bounds = [0, *(part[-1] for part in np.array_split(ends, _SHARDS_PER_MERGE) if len(part))]
-        merged = bwt.merge([bwt.transform(data[low:high], self.length) for low, high in pairwise(bounds)], self.length)
-        firsts = np.where(is_window, holders[:, None], _NOBODY)
-        firsts[is_byte] = bwt.least_in_repeat(merged, firsts[is_byte], self.length)
-        return np.where(is_window, firsts, _NOBODY)[:, :self.reach]
-
-    def repeated_spans(self, bucket: pa.Table) -> pa.Table:
-        """What each fragment loses. Its windows all overlap or touch, so that is one span at most."""
-        fragments = _unpack(bucket, self.fragment)
-        windows = fragments["content"]["windows"]
-        lost = np.arange(self.reach) < -windows[:, None]
-        undecided = np.flatnonzero(windows > 0)
-        codes, count = _codes(fragments["content"][undecided])
-        doc_ids = fragments["doc_id"][undecided]
-        different, holders = fragments[_least_by(codes, count, undecided)], _least_by(codes, count, doc_ids)
-
-        by_tag = np.argsort(different["tag"])
-        tags = np.append(np.flatnonzero(run_starts(different["tag"][by_tag])), count)
-        firsts = np.empty((count, self.reach), np.int64)
-        for cell in even_slices(np.diff(tags) * self.length, _MERGE_BYTES):
-            members = by_tag[tags[cell.start]:tags[cell.stop]]
-            members = members[np.argsort(holders[members])]
-            firsts[members] = self._first_holders(different["content"][members], holders[members])
-        lost[undecided] = firsts[codes] < doc_ids[:, None]
-
-        fragments, lost = fragments[lost.any(axis=1)], lost[lost.any(axis=1)]
-        return pa.table({
-            "key": pa.array(fragments["key"].tolist(), pa.binary()),
-            "start": fragments["start"] + lost.argmax(axis=1),
-            "end": fragments["start"] + (self.reach - 1 - lost[:, ::-1].argmax(axis=1)) + self.length,
-        })
+    Neighbours are likely copies, and go to different shards, so that sorting a shard meets few long ties.
+    """
+    dealt = [np.arange(shard, len(stretches), _SHARDS_PER_MERGE) for shard in range(_SHARDS_PER_MERGE)]
+    stretches = stretches.take(np.concatenate(dealt))
+    data, offsets = utf8(stretches["data"].combine_chunks())
+    shards = np.split(data, offsets[np.cumsum(list(map(len, dealt)))])
+    merged = bwt.merge([bwt.transform(shard, length) for shard in shards if len(shard)], length)
+
+    sizes = np.diff(offsets)
+    is_window, holders = ranges(-sizes, sizes) <= -length, np.repeat(stretches["doc_id"].to_numpy(), sizes)
+    firsts = bwt.least_in_repeat(merged, np.where(is_window, holders, np.iinfo(np.int64).max), length)
+    lost = word_spans(is_window & (firsts < holders), offsets)
+    in_lane = np.repeat(stretches["lanes"].to_numpy() > 1, sizes)
+    undecided = word_spans(is_window & in_lane & (firsts == holders), offsets)
+    spans = np.concatenate([lost, undecided], axis=1) + [[0], [length - 1]]
+    contents = [None] * len(lost[0]) + [data[start:end].tobytes() for start, end in spans.T[len(lost[0]):]]
+    rows = np.searchsorted(offsets, spans[0], "right") - 1
+    start, end = spans - offsets[rows] + stretches["start"].to_numpy()[rows]
+    owners = {name: stretches[name].take(rows) for name in ("key", "doc_id")}
+    return pa.table({**owners, "start": start, "end": end, "data": pa.array(contents, pa.binary())})
+
+
+def _judge_bucket(stretches: pa.Table, length: int) -> pa.Table:
+    stretches = stretches.sort_by([("home", "ascending"), ("data", "ascending")])
+    homes = np.append(np.flatnonzero(run_starts(stretches["home"].to_numpy())), len(stretches))
+    cells = even_slices(np.diff(utf8(stretches["data"].combine_chunks())[1][homes]), _MERGE_BYTES)
+    return pa.concat_tables(_judge(stretches[homes[cell.start]:homes[cell.stop]], length) for cell in cells)
+
+
+def _lost_spans(stretches: DataFrame, length: int, lane_bytes: int) -> DataFrame:
+    """The ``key``, ``doc_id``, ``start`` and ``end`` of what the stretches lose, within their lanes and across them."""
+    spark, stretches = stretches.sparkSession, stash(stretches)
+    homes = stretches.groupBy("home").agg(
+        total(F.octet_length("data")).alias("size"), (F.min("doc_id") < F.max("doc_id")).alias("contested")
+    )
+    homes = homes.where("contested").withColumn("lanes", quotient_up(F.col("size"), lane_bytes))
+    homes, found = settle_measured(homes, size=total("size"), lanes=F.zeroifnull(F.max("lanes")))
+    buckets = max(found["size"] // (_LANES_PER_BUCKET * lane_bytes), task_count(spark, 0))
+    lane = F.pmod(F.xxhash64("key", "doc_id", "start", F.lit(found["size"])), "lanes")
+    dealt = attach(stretches, homes.select("home", "lanes"), ["home"], spread_by=["doc_id", "start"])
+    dealt = dealt.withColumn("home", F.xxhash64("home", lane))
+    dealt = dealt.withColumn("bucket", F.pmod("home", F.lit(buckets)).cast("int"))
+    by_bucket = dealt.repartitionById(task_count(spark, buckets), "bucket").groupBy("bucket")
+    outcome = by_bucket.applyInArrow(lambda bucket: _judge_bucket(bucket, length), _OUTCOME)
+    if found["lanes"] <= 1:
+        return outcome.drop("data")
+
+    outcome, place = stash(outcome), F.explode(F.sequence(F.lit(0), F.octet_length("data") - length))
+    windows = outcome.withColumn("place", place).selectExpr(
+        "key", "doc_id", "start + place AS start", f"start + place + {length} AS end",
+        f"substring(data, place + 1, {length}) AS data",
+    )
+    # A document's window is judged once, however often it has it, so each lane leaves just one of it.
+    different = windows.select("data", "doc_id").distinct()
+    singly = different.selectExpr("*", "data AS key", "0 AS start", "xxhash64(data) AS home")
+    lost = _lost_spans(singly, length, lane_bytes)
+    across = attach(windows, lost.selectExpr("key AS data", "doc_id"), ["data", "doc_id"], "semi", ["start"])
+    return outcome.where("data IS NULL").unionByName(across).drop("data")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -241,7 +121,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """The ``key``, ``start`` and ``end`` of overlapping spans that together cover what is to be removed."""
-    spark, text = docs.sparkSession, whole_text()
+    text = whole_text()
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length(text) >= length))
     heads = stash(long_enough.select(
         doc_key().alias("key"),
@@ -253,25 +133,15 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     copied = heads.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     marked = attach(heads, copied.drop("n"), ["digest"], "left", spread_by=["key"])
     heads = stash(marked.select("key", "hash", "size", holds(F.expr("doc_id > first")).alias("copy")).distinct())
-    size, tasks = heads.where(~F.col("copy")).agg(total("size")).first()[0], shuffle_partitions(spark)
-    search = _Search(length, tasks * (size // (tasks * _BUCKET_BYTES) + 1))
-
-    def exchange(rows: DataFrame, order: str, pack: Callable) -> GroupedData:
-        """Deal the buckets out to the tasks in turn. In a fixed order, a retried task salts as the first did."""
-        packed = rows.sortWithinPartitions(order).mapInArrow(pack, "bucket int, records binary")
-        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
-
-    sightings = exchange(long_enough.select(F.xxhash64(text).alias("hash"), "text"), "hash", search.sight_anchors)
-    shared = stash(sightings.applyInArrow(search.shared_anchors, "hash long, tag int, load long"))
-    crowded = shared.where(F.col("load") > task_rows(spark)).groupBy("tag").agg(F.max("load").alias("load"))
-    hot = crowded.orderBy(F.desc("load"), "tag").limit(MAX_HOT_KEYS).toArrow()["tag"].to_numpy()
+    anchors = Anchors.for_corpus(docs.sparkSession, heads.agg(total("size")).first()[0], length)
 
-    tags = shared.groupBy("hash").agg(F.collect_set("tag").alias("tags"))
-    wanted = heads.where(~F.col("copy")).join(tags, "hash").select("key", "tags")
+    homes = anchors.homes(long_enough.select(F.xxhash64(text).alias("hash"), "text"))
+    wanted = heads.where(~F.col("copy")).join(homes, "hash").select("key", "homes")
     texts = docs.select("doc_id", "text", doc_key().alias("key")).join(wanted, "key")
-    fragments = exchange(texts, "key", lambda batches: search.cut_fragments(batches, hot))
-    spans = fragments.applyInArrow(lambda bucket: search.repeated_spans(bucket), "key binary, start long, end long")
-    return spans.union(heads.where("copy").select("key", F.lit(0), "size"))
+    stretches = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(anchors.stretches, _STRETCH)
+    copies = heads.where("copy").selectExpr("key", "0L AS start", "size AS end")
+    lane_bytes = max(anchors.scan_bytes // _LANES_PER_SCAN, _MIN_LANE_WINDOWS * length)
+    return stack_tables(copies, _lost_spans(stretches, length, lane_bytes).drop("doc_id"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -280,7 +150,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Earlier means a smaller ``doc_id``. Strings are judged on the input, and spans are maximal runs of UTF-8
     bytes with an exclusive ``end``. A span may end within a character, so decode what is kept with
     ``make_valid_utf8``. Repeats within one document stay, and so do those between rows with the same id. A
-    row with a null id loses nothing and takes nothing from others. Null and empty texts keep no bytes.
+    row with a null id loses nothing and takes nothing from others. Null and empty texts keep no bytes. A long
+    text is searched and merged in overlapping pieces, and needs a few times its size in memory.
     """
     if length < 2:
         raise ValueError(f"A repeat has at least 2 bytes, not {length}")

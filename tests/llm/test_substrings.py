@@ -4,11 +4,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from padron.llm import bwt
+from padron.llm.anchors import Anchors
 from padron.llm.queries import repeat_report
 from padron.llm.substrings import remove_repeats
+from padron.session import ship_package
 from tests.llm.corpora import collected, documents, odd_rows, prose
 from tests.support import read_rows
 
@@ -67,6 +71,24 @@ def test_nothing_to_remove(spark, rows):
     assert all((row.removed_spans, row.kept_bytes) == ([], (row.text or "").encode()) for row in found)
 
 
+def test_a_copied_passage_travels_as_one_stretch_to_one_home(spark):
+    passage, search = prose("passage", 300), Anchors(50, scan_bytes=2**20, fan_out=3, digits=2)
+    rows = [(n, f"{'x' * n}|{passage}|{n}") for n in range(20)] + [(20, prose("other", 300))]
+    texts = documents(spark, rows).coalesce(1).select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    ship_package(spark)
+    placed = texts.join(search.homes(texts), "hash").withColumn("key", F.lit(b"")).toArrow().combine_chunks()
+    stretches = pa.Table.from_batches(search.stretches(placed.to_batches())).to_pylist()
+    whole = [stretch for stretch in stretches if passage.encode() in stretch["data"]]
+    assert sorted(stretch["doc_id"] for stretch in whole) == list(range(20))
+    assert len({stretch["home"] for stretch in whole}) == 1 and all(stretch["doc_id"] < 20 for stretch in stretches)
+
+
+@pytest.mark.parametrize(("size", "digits"), [(0, 1), (10**9, 1), (10**12, 2), (10**14, 3)])
+def test_a_larger_corpus_takes_more_hops_and_not_smaller_packs(spark, size, digits):
+    search = Anchors.for_corpus(spark, size, 50)
+    assert search.digits == digits and size / search.scan_bytes <= search.fan_out**digits <= 512**digits
+
+
 def test_report(spark, sample):
     results = brute_force([(doc["doc_id"], doc["text"]) for doc in read_rows(sample, "documents")], 50)
     assert sorted(map(tuple, repeat_report(spark, sample).collect())) == sorted(
