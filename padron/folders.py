@@ -10,6 +10,7 @@ import io
 import os
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from urllib.parse import quote
@@ -43,6 +44,15 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
         ) from error
 
 
+def _list_folder(system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """One entry at a time from a mounted folder. Of any other, Arrow gives them only all at once."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(path))
+
+
 def _full_uri(spark: SparkSession, path: str) -> str:
     if _URI.fullmatch(path):
         return path.rstrip("/")
@@ -115,13 +125,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The files and folders directly here, if the folder exists."""
-        return self._in_hadoop().names() if self.spark else list(self.entries())
+        return self._in_hadoop().names() if self.spark else [name for name, _ in self.walk()]
 
-    def entries(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
+    def walk(self, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """A worker's listing, by relative name. Unlike Spark's, it has the empty files and the ``_`` ones."""
         system, root = self._locate("")
-        found = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-        return {info.path[len(root) + 1:]: info for info in found}
+        folders = [root] if system.get_file_info(root).type == fs.FileType.Directory else []
+        while folders:
+            for info in _list_folder(system, folders.pop()):
+                yield info.path[len(root) + 1:], info
+                if recursive and info.type == fs.FileType.Directory:
+                    folders.append(info.path)
 
     def read(self, name: str) -> bytes:
         if self.spark:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from padron.functions.numbers import quotient, total
 from padron.hadoop import HadoopPath
 from padron.operators.joins import attach
 from padron.operators.tables import single_group, stack_tables
-from padron.session import scratch_folder, settle, settle_measured, ship_package, task_count, task_rows
+from padron.session import scratch_folder, settle_measured, ship_package, task_count, task_rows
 from padron.sources import spark_readers
 from padron.sources.tables import read_table
 
@@ -36,7 +37,14 @@ MISSING_MARKS = frozenset({
 RECORD_BYTES = "spark.padron.recordBytes"
 DEFAULT_RECORD_BYTES = 64 * 1024 * 1024
 
+# The largest file that is read whole, which is about what one cell of a table holds.
+MAX_FILE_BYTES = 2_000_000_000
+
+# The ending of the files that each kind of inbox is for, and whether they are read in pieces.
+_INBOX_FILES = {"workbooks": (".xlsx", False), "roll_files": (".csv", True)}
+
 _STORED_BYTES_PER_ROW = 32
+_ENTRIES_AT_ONCE = 10_000
 
 # A subfolder has no size.
 _LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
@@ -68,12 +76,12 @@ def _open_folders(batches: Iterator[pa.RecordBatch], root: Folder, recursive: bo
     for batch in batches:
         yield batch.filter(batch["size"].is_valid()).cast(_LISTING)
         for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
-            entries = (root / path if path else root).entries(recursive)
-            yield pa.record_batch([
-                [f"{path}/{name}" if path else name for name in entries],
-                [info.mtime for info in entries.values()],
-                [info.size if info.is_file else None for info in entries.values()],
-            ], schema=_LISTING)
+            for entries in batched((root / path if path else root).walk(recursive), _ENTRIES_AT_ONCE):
+                yield pa.record_batch([
+                    [f"{path}/{name}" if path else name for name, _ in entries],
+                    [info.mtime for _, info in entries],
+                    [info.size if info.is_file else None for _, info in entries],
+                ], schema=_LISTING)
 
 
 def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> DataFrame:
@@ -93,7 +101,7 @@ def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> D
     return listing.where("size IS NOT NULL")
 
 
-def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool) -> DataFrame:
+def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool, size: int) -> DataFrame:
     spark = listing.sparkSession
     piece_bytes, longest = task_bytes(spark), record_bytes(spark)
 
@@ -108,16 +116,15 @@ def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool) -> Dat
                 yield batch.slice(index, 1).append_column("content", pa.array([read(**row)], pa.binary()))
 
     keys = ["path", "piece"] if in_pieces else ["path"]
-    listing, found = settle_measured(listing, bytes=total("size"))
     if in_pieces:
         listing = listing.withColumn("piece", F.explode(F.sequence(F.lit(0), quotient(F.col("size"), piece_bytes))))
     ship_package(spark)
-    spread = listing.repartition(task_count(spark, found["bytes"] // piece_bytes), *keys)
+    spread = listing.repartition(task_count(spark, size // piece_bytes), *keys)
     return spread.mapInArrow(with_content, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
 def _fetch_through_spark(listing: DataFrame, folder: Folder, in_pieces: bool) -> DataFrame:
-    spark, listing = listing.sparkSession, settle(listing)
+    spark = listing.sparkSession
     overlooked, piece_bytes = spark_readers.is_overlooked(), task_bytes(spark)
     large = F.lit(in_pieces) & (F.col("size") > piece_bytes)
     kinds = (overlooked, ~overlooked & ~large, ~overlooked & large)
@@ -126,7 +133,7 @@ def _fetch_through_spark(listing: DataFrame, folder: Folder, in_pieces: bool) ->
     copies = scratch_folder(spark, "copies")
     for path in to_copy:
         HadoopPath(spark, (folder / path).uri).copy_to(HadoopPath(spark, (copies / path).uri))
-    files = [_fetch_in_python(listing.where(overlooked), copies, in_pieces)]
+    files = [_fetch_in_python(listing.where(overlooked), copies, in_pieces, 0)]
     if to_read:
         whole = attach(spark_readers.read_whole(spark, folder, to_read), listing, ["path"], spread_by=["path"])
         files.append(whole.withColumn("piece", F.lit(0)) if in_pieces else whole)
@@ -136,24 +143,29 @@ def _fetch_through_spark(listing: DataFrame, folder: Folder, in_pieces: bool) ->
     return stack_tables(*files)
 
 
-def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False) -> DataFrame:
+def fetch(listing: DataFrame, folder: Folder, in_pieces: bool = False, ending: str = "") -> DataFrame:
     """Add each listed file's ``content``, read by as many tasks as the sizes call for.
 
-    ``in_pieces`` gives a large file as several rows, each with a ``piece`` of whole lines, in ascending numbers
-    from 0. Of a line that is longer than :func:`record_bytes`, only enough may be read to show that it is.
+    A file without the ``ending``, or too large to be read whole, is not opened and has null. ``in_pieces`` gives
+    a file of any size as rows that each have a ``piece`` of whole lines, in ascending numbers from 0. Of a line
+    that is longer than :func:`record_bytes`, only enough may be read to show that it is.
     """
-    return (_fetch_in_python if folder.is_open_to_workers() else _fetch_through_spark)(listing, folder, in_pieces)
+    wanted = F.col("path").endswith(ending) & (F.lit(in_pieces) | (F.col("size") <= MAX_FILE_BYTES))
+    listing, found = settle_measured(listing, size=total(F.when(wanted, F.col("size"))), unread=F.count_if(~wanted))
+    if folder.is_open_to_workers():
+        files = _fetch_in_python(listing.where(wanted), folder, in_pieces, found["size"])
+    else:
+        files = _fetch_through_spark(listing.where(wanted), folder, in_pieces)
+    return stack_tables(files, listing.where(~wanted)) if found["unread"] else files
 
 
-def read_inbox(
-    spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None, text_ending: str | None = None
-) -> DataFrame:
+def read_inbox(spark: SparkSession, input_dir: Location, table: str, subfolder: str | None = None) -> DataFrame:
     """The files of an inbox, or only those of one subfolder, with paths such as 'farms/Norte.xlsx'.
 
     ``input_dir`` holds either the files packed into the Parquet table ``table``, or the loose files in
     their subfolders, or just the files of ``subfolder`` themselves. It may also be a single file, and may lie
     in any store that Spark can read. Without a ``subfolder``, loose files that lie in none are put in '.'.
-    Given a ``text_ending``, only the loose files that have it are read, and those in pieces; see :func:`fetch`.
+    Loose files of another kind are listed but not opened, and loose rolls come in pieces; see :func:`fetch`.
     """
     root = Folder.at(spark, input_dir)
     if lone := root.as_file():
@@ -165,6 +177,6 @@ def read_inbox(
     else:
         folder = root / subfolder if subfolder and root.has(subfolder) else root
         listing = list_files(spark, folder)
-    files = fetch(listing.where(F.col("path").endswith(text_ending or "")), folder, in_pieces=bool(text_ending))
+    ending, in_pieces = _INBOX_FILES[table]
     place = F.lit(subfolder) if subfolder else F.when(~F.col("path").contains("/"), ".")
-    return files.withColumn("path", F.concat_ws("/", place, "path"))
+    return fetch(listing, folder, in_pieces, ending).withColumn("path", F.concat_ws("/", place, "path"))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from padron.folders import Folder
 from padron.operators.headings import HeadingSet, assign_columns, variant_places
 from padron.session import share_out, ship_package
-from padron.sources.files import MISSING_MARKS, directly_in, fetch, source_name
+from padron.sources.files import MAX_FILE_BYTES, MISSING_MARKS, directly_in, fetch, source_name
 from padron.sources.xlsx import SheetCells, Workbook
 
 ENDING = ".xlsx"
@@ -48,8 +48,11 @@ def _sheet_pages(cells: SheetCells, with_rows: bool, missing: pa.Array) -> Itera
 
 
 def _file_pages(
-    path: str, content: bytes, names: Collection[str], first: int, with_rows: bool, missing: pa.Array
+    path: str, content: bytes | None, names: Collection[str], first: int, with_rows: bool, missing: pa.Array
 ) -> Iterator[tuple[dict, pa.Array]]:
+    if content is None:
+        yield {"path": path, "error": f"it has more than {MAX_FILE_BYTES:,} bytes", "first_pos": 0}, _NO_ROWS
+        return
     try:
         book = Workbook(content)
         tabs = enumerate(book.sheets)

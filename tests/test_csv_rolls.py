@@ -140,7 +140,7 @@ def test_a_record_too_long_to_hold_rejects_its_file_however_it_is_cut(as_if_huge
     rejected = {row["path"]: row["reason"] for row in stored(spark, tmp_path / "out", "rejected_files")}
     assert rejected == dict.fromkeys(list(files)[1:], f"a record has more than 500 bytes; see {RECORD_BYTES}")
     if task_rows == 2:
-        assert max(len(row.content) for row in read_inbox(spark, inbox, "roll_files", "rolls", ".csv").collect()) < 600
+        assert max(len(row.content) for row in read_inbox(spark, inbox, "roll_files", "rolls").collect()) < 600
 
 
 def test_everyone_in_one_file_gets_a_family(as_if_huge, tmp_path):

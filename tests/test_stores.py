@@ -1,5 +1,6 @@
 """Jobs give the same rows wherever their input lies. The damaged files here are made up for the tests."""
 
+import os
 import pickle
 import shutil
 
@@ -8,7 +9,7 @@ import pytest
 from padron.cli import all_jobs
 from padron.folders import Folder, UnreachableFolderError
 from padron.session import CHECKPOINT_DIR
-from padron.sources.files import read_inbox
+from padron.sources.files import fetch, list_files
 from tests.spreadsheets import read_workbook, workbook, workbook_names, write_files
 from tests.stores import archived, mount_table, mounted, scattered
 from tests.support import assert_same_rows, read_rows, rows_of, stored
@@ -47,7 +48,8 @@ def test_tables_on_a_mount(spark, tiny, name):
 @in_every_store
 def test_loose_files_arrive_whole_under_their_own_names(spark, loose, tmp_path, store):
     session = spark.newSession()
-    files = read_inbox(session, store(session, loose, tmp_path), "workbooks").collect()
+    folder = Folder.at(session, store(session, loose, tmp_path))
+    files = fetch(list_files(session, folder), folder).collect()
     assert sorted((file.path, file.content, int(file.modified_at.timestamp())) for file in files) == sorted(
         (str(path.relative_to(loose)), path.read_bytes(), int(path.stat().st_mtime))
         for path in loose.rglob("*") if path.is_file()
@@ -63,6 +65,18 @@ def test_jobs_on_loose_files(spark, loose, tmp_path, name, store):
     assert_same_rows(JOBS[name](session, store(session, loose, tmp_path)), JOBS[name](spark, loose))
 
 
+@pytest.mark.parametrize("store", [mounted, scattered])
+def test_a_huge_file_in_an_inbox_is_reported_without_being_read(spark, tmp_path, store):
+    session, huge = spark.newSession(), ["farms/film.mp4", "farms/film.xlsx", "rolls/all.csv"]
+    inbox = write_files(tmp_path / "in", dict.fromkeys(["farms/a.xlsx", *huge], farm_sheet("5")))
+    for path in huge:
+        # Such a file is one long hole, and takes no room on the disk.
+        os.truncate(inbox / path, 3 * 2**30)
+    status = sorted(JOBS["workbook_ingest_status"](session, store(session, inbox, tmp_path)).collect())
+    assert [row.status for row in status] == ["ok", "ignored", "unreadable", "ignored"]
+    assert status[2].reason == "not a readable workbook: it has more than 2,000,000,000 bytes"
+
+
 @in_every_store
 def test_rolls_are_read_in_pieces_by_the_same_rules(as_if_huge, tmp_path, store):
     session, files = as_if_huge(task_rows=3), FILES | {"Gran año.csv": (HEADER + '\r\n"a\n\nb",ñ,"c"' * 500).encode()}
