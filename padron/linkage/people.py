@@ -23,7 +23,7 @@ from padron.functions.names import first_word, last_word, with_plain_name, witho
 from padron.functions.numbers import total
 from padron.functions.text import fold
 from padron.operators.filters import pin
-from padron.operators.joins import attach
+from padron.operators.joins import attach, attach_sized, settle_sized
 from padron.operators.spelling import standard_spellings
 from padron.operators.tables import spread_over, stack_tables
 from padron.rolls.families import FEMALE, Rolls
@@ -94,10 +94,11 @@ def _respell(names: DataFrame) -> DataFrame:
     counts = settle(in_full.groupBy("word").count())
     spellings = standard_spellings(counts, "word", "count", SLIP_RATIO, rare=RARE_NAMES)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("standard"))
-    varying = settle(spellings.select("word", "standard", share.alias("part")).where("part < 1 OR standard != word"))
+    shares = spellings.select("word", "standard", share.alias("part"))
+    varying = settle_sized(shares.where("part < 1 OR standard != word"))
     respelt = names.withColumn("share", F.lit(1.0))
     for name, part in parts.items():
-        respelt = attach(respelt.withColumn("word", part), varying, ["word"], "left", spread_by=["district", "words"])
+        respelt = attach_sized(respelt.withColumn("word", part), varying, ["word"], "left", ["district", "words"])
         changes = {name: F.coalesce("standard", "word"), "share": F.col("share") * F.coalesce("part", F.lit(1.0))}
         respelt = respelt.withColumns(changes).drop("word", "standard", "part")
     return respelt.withColumn("usual", F.trim(F.regexp_replace(F.concat_ws(" ", *parts), _PARTICLES, " "))).drop(*parts)
@@ -154,7 +155,8 @@ def _with_chance(owners: DataFrame, surnames: DataFrame) -> DataFrame:
         **{alike: total(kin * (F.col(alike) - 1)) for alike in ("same_surname", "same_place", "local_kin")},
     )
     given = owners.groupBy("shape", "given").count()
-    given = given.select("given", (F.col("count") / F.sum("count").over(Window.partitionBy("shape"))).alias("chance"))
+    shapes = owners.groupBy("shape").agg(F.count("*").alias("in_shape"))
+    given = attach(given, shapes, ["shape"], spread_by=["given"]).selectExpr("given", "count / in_shape AS chance")
     counted = attach(owners, local, ["place", "surname"], spread_by=["owner"])
     counted = attach(counted, given, ["given"], spread_by=["owner"])
 

@@ -62,7 +62,14 @@ def attach(
     tell apart the rows of one key; the salt is their hash, and so is the same when a task is retried.
     ``how`` is an inner join or any kind of left join.
     """
-    lookup, small = settle_sized(lookup)
+    return attach_sized(rows, settle_sized(lookup), on, how, spread_by)
+
+
+def attach_sized(
+    rows: DataFrame, sized: tuple[DataFrame, bool], on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`attach`, for a lookup from :func:`settle_sized` that serves several joins."""
+    lookup, small = sized
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, hot_keys(rows, on), on, how, spread_by)
