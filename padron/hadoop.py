@@ -64,6 +64,10 @@ class HadoopPath:
     def copy_to(self, target: HadoopPath) -> None:
         self._hadoop.fs.FileUtil.copy(self._system, self._path, target._system, target._path, False, self._settings)
 
+    def remove(self) -> None:
+        """Only for scratch folders that this run made itself."""
+        self._system.delete(self._path, True)
+
     def mount_target(self) -> str | None:
         """Where a path of a mount table really lies, existing or not, unless its parts lie in several places."""
         place = self._path.toUri().getPath().rstrip("/")

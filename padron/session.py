@@ -6,7 +6,8 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from padron.folders import Folder, Location
+from padron.hadoop import HadoopPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,6 +41,7 @@ _SESSION_DEFAULTS = {
 }
 
 _shipped_to: set[str] = set()
+_stashed: ContextVar[list[str]] = ContextVar("stashed")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -101,9 +104,26 @@ def stash(df: DataFrame) -> DataFrame:
     """Compute a row-level table once, as Parquet in the shared folder, so that readers can prune it."""
     path = scratch_folder(df.sparkSession, "stash").uri
     df.write.parquet(path)
+    _stashed.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stash_each(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the stashed result of the one before, and keep only the last result.
+
+    Once a step's result is stored, whatever else the steps have stashed so far is removed.
+    """
+    token = _stashed.set(own := [])
+    try:
+        for step in steps:
+            df = stash(step(df))
+            while len(own) > 1:
+                HadoopPath(df.sparkSession, own.pop(0)).remove()
+        return df
+    finally:
+        _stashed.reset(token)
+
+
 def share_out(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan whose rows are costly. Spark splits by stored size, and may use too few."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

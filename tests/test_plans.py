@@ -36,6 +36,7 @@ def explain(capsys, monkeypatch):
         farms.farm_tenure_table,
         farms.farm_threshold_sensitivity,
         farms.farm_incomplete_allocation,
+        farms.farm_line_history,
         land.land_concentration,
         legacy.farm_tenure_tables_added,
         linkage.holder_owner_links,

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from padron.folders import Folder
-from padron.session import CHECKPOINT_DIR, scratch_folder
+from padron.session import CHECKPOINT_DIR, scratch_folder, stash, stash_each
 from padron.sinks import tables
 from padron.sinks.tables import StoredTable, near_sources
 
@@ -31,6 +31,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(cluster(None), "job")
 
 
+def test_a_chain_of_steps_clears_away_only_what_it_stashed_itself(spark):
+    def doubled(rows):
+        seen.extend([rows, stash(rows.selectExpr("id * 2 AS id"))])
+        return seen[-1]
+
+    seen = []
+    result = stash_each(stash(spark.range(3)), [doubled, doubled])
+    assert sorted(result.collect()) == [(0,), (4,), (8,)]
+    assert [Folder.at(spark, rows.inputFiles()[0]).has() for rows in seen] == [True, False, False, False]
+
+
 def test_a_file_appears_whole_or_not_at_all(spark, tmp_path):
     folder = Folder.at(spark, tmp_path / "año 50% [a]")
     folder.publish("report.gz", b"first")
