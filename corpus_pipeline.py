@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from padron.llm.near_duplicates import drop_near_duplicates
 from padron.llm.quality import clean_documents
 from padron.llm.queries import SHARDS, SOURCE_WEIGHTS
 from padron.llm.sharding import assign_shards, shared_line_links, write_shards
-from padron.session import build_session, stash
+from padron.session import build_session, stash_each
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    return stash_each(read_corpus(spark, sf_dir), (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
