@@ -1,10 +1,10 @@
-"""Preparing a text corpus for the training of language models: cleaning, scanning, deduplicating, mixing, sharding.
+"""Preparing a text corpus for the training of language models: from cleaning it to packing it and vouching for it.
 
-Every operator takes a table of documents with an integer ``doc_id`` and a ``text``, and shares these rules:
+Every operator on documents takes a table with an integer ``doc_id`` and a ``text``, and shares these rules:
 
 * A null text is an empty text. Texts of any length are processed whole.
 * Rows that agree in ``doc_id`` and ``text`` are repeats of one document, and each gets that document's result.
   A null ``doc_id`` is allowed, and comes after every other.
-* Other columns are carried along untouched, except that a result replaces a column of its own name.
+* An operator that adds columns carries the others along untouched, and replaces one of a result's own name.
 * An empty table gives an empty result with the usual columns.
 """

@@ -17,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: Location, name: str = "documents") -> DataFrame:
-    """``documents``, ``benchmark`` or ``labels``, from ``<name>.parquet`` in the folder."""
+    """``documents``, ``benchmark``, ``labels`` or ``embeddings``, from ``<name>.parquet`` in the folder."""
     return spark.read.parquet(literal_path(Folder.at(spark, data_dir) / f"{name}.parquet"))
 
 

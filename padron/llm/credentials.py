@@ -66,7 +66,7 @@ def known_secrets(text: str) -> Iterator[Span]:
 
 
 def _is_random(run: str, count: LengthCounter, min_chars: int, max_chars_per_token: float) -> bool:
-    """A structured run is judged by its letters of one case, without the capitals, digits and marks that cost tokens."""
+    """A structured run is judged by its letters of one case, without capitals, digits and marks that cost tokens."""
     if not _STRUCTURED.fullmatch(run):
         return len(run) <= max_chars_per_token * count([run])[0]
     parts = [part.lower() for part in _ONE_CASE.findall(run) if part]

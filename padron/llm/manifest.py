@@ -208,7 +208,7 @@ class Manifest:
     @classmethod
     def read(cls, spark: SparkSession, input_dir: Location) -> Manifest:
         folder = Folder.at(spark, input_dir)
-        summary = json.loads(spark.read.text(literal_path(folder / _SUMMARY)).first()[0])
+        summary = json.loads(folder.read(_SUMMARY))
         layout = TreeLayout(**summary["layout"] | {"fields": tuple(summary["layout"]["fields"])})
         tables = {name: spark.read.parquet(literal_path(folder / name)) for name in _TABLES}
         return cls(**summary | {"layout": layout}, **tables)

@@ -310,7 +310,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     A class holds the documents that chains of links connect, and is named by its least ``doc_id``, or null
     if it has only null ids. A similarity equal to the threshold is a link. Equal texts are always linked,
-    repeats of a row too, and so are all texts without words, null or not. Ties in id go by digest.
+    repeats of a row too, and so are all texts without words, null or not. Ties in id go by digest. A long
+    text is signed in pieces. The exact check holds two blocks of 4 MB, or two longer texts, at about 10 times that.
     """
     classified = _classify(docs, similarity)
     return classified.annotate(docs, classified.counts.drop("repeats"))

@@ -133,7 +133,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A document is ``base_failed`` if it has too few words or too many of them in repeated windows of three,
     both counted on the original. It is kept if it is not, and if cleaning loses no more than the allowed
     share of its characters; a tie is kept. Null and empty texts have no words, and so are not kept. Each
-    row is judged by its text alone, so null ids and repeated rows make no difference.
+    row is judged by its text alone, so null ids and repeated rows make no difference. A task holds and sorts the
+    word windows of one text, which take about 60 times its size in the JVM.
     """
     steps = RowSteps(docs)
     return steps.finish(_assess(steps, rules))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+from itertools import takewhile
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,6 +35,45 @@ def test_known_shapes_by_hand(spark, tmp_path):
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(spans.count, ("assign", "access", "hex")))
 
 
+def known_spans(text):
+    """The spans of the known shapes, from a walk through the text without any pattern."""
+    def run_end(start, alphabet, most=None):
+        return start + len(list(takewhile(alphabet.__contains__, text[start:][:most])))
+
+    def assignment(place):
+        names = ("password", "passwd", "secret", "token", "api_key", "apikey")
+        name = next((name for name in names if text[place:].encode().lower().startswith(name.encode())), None)
+        sign = run_end(run_end(place + len(name or ""), "\"'", 1), " ")
+        start = run_end(run_end(sign + 1, " "), "\"'", 1)
+        value = string.ascii_letters + string.digits + "+/_.=-"
+        return start, run_end(start, value if name and text[sign:sign + 1] in (":", "=") else "")
+
+    def access(place):
+        return place, run_end(place, string.ascii_uppercase + string.digits if text.startswith("AKIA", place) else "")
+
+    shapes = ("assign", assignment, 6), ("access", access, 20), ("hex", lambda at: (at, run_end(at, HEX)), 24)
+    spans = []
+    for order, (kind, match, fewest) in enumerate(shapes):
+        place = 0
+        while place < len(text):
+            start, end = match(place)
+            spans += [(start, order, f"{kind}:{start}:{end}")] if end - start >= fewest else []
+            place = end if end > start else place + 1
+    return [span for *_, span in sorted(spans)]
+
+
+def test_known_shapes_match_brute_force_on_random_text(spark, tmp_path):
+    draw = random.Random(9)
+    pieces = ["Token", "passwd=", "API_KEY :", "secret", "AKIA", "Q7" * 4, "0a1b2c3d" * 2, *"=:'\" é😀.x"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(600)]
+    pq.write_table(documents_table(enumerate(texts)), tmp_path / "documents.parquet")
+    found = sorted(secret_report(spark, tmp_path).collect())
+    for row, spans in zip(found, map(known_spans, texts), strict=True):
+        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == spans
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert all(any(row[name] for row in found) for name in ("n_assign", "n_access", "n_hex"))
+
+
 def test_random_strings_are_found_by_their_many_tokens(spark):
     draw = random.Random(3)
     keys = [prefix + "".join(draw.choices(string.ascii_letters + string.digits, k=32)) for prefix in ["", "sk_"] * 100]

@@ -1,7 +1,9 @@
 from collections import Counter
+from hashlib import md5
 from itertools import accumulate, cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from padron.llm.mixing import Recipe, cyclic_weights, mix_sources, mix_usage
@@ -48,6 +50,27 @@ def test_report_meets_the_reshared_targets(spark, sample):
     assert len(rows) == len(docs) and not runs_python(report)
 
 
+def test_the_mix_is_that_of_a_serial_fair_queue(spark):
+    def shuffled(row):
+        doc_id, text, source = row
+        key = md5(f"{doc_id}:{md5(source.encode()).hexdigest() if source else ''}:{text}".encode()).digest() + b"0"
+        return xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(key, 42)) ^ 2**63, key
+
+    sizes, served, turns = Counter(), Counter(), []
+    for _, text, source in ROWS:
+        sizes[source] += len(words_of(text))
+    targets = reshared_targets(sizes)
+    for epoch in range(2):
+        for row in sorted(ROWS, key=shuffled):
+            served[row[2]] += (size := len(words_of(row[1])))
+            turns.append((served[row[2]] / targets[row[2]], epoch, shuffled(row)[1], row[0], size))
+    ends = accumulate(turn[-1] for turn in sorted(turns))
+    expected = [(end - turn[4], turn[3]) for turn, end in zip(sorted(turns), ends) if end <= 1.5 * sizes.total()]
+    docs = documents(spark, ROWS)
+    mix = mix_sources(docs, cyclic_weights(docs, (5, 2, 1)), numbers=["position"])
+    assert sorted(mix.select("position", "doc_id").collect()) == expected
+
+
 def test_every_prefix_of_the_mix_is_in_proportion(spark):
     weights = [("hot", 2.0), ("a", 1.0), (None, 1.0), ("B", None), ("é", -1.0)]
     weights = spark.createDataFrame(weights, "source string, weight double")

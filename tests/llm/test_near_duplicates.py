@@ -100,6 +100,13 @@ def test_pruning_drops_distant_pairs_and_keeps_close_ones():
     assert similarity.chance_of_link(10, 32) < 1e-6 < similarity.chance_of_link(20, 32) < 0.5
 
 
+def test_texts_of_megabytes_are_judged_whole(spark):
+    head, tail = prose("head", 350_000), prose("tail", 100_000)
+    rows = [(1, f"{head} {tail}"), (2, f"{head} {reworded(tail, 1, 2_000)}"), (3, f"{head} {prose('other', 10_000)}")]
+    found = jaccard_join(documents(spark, rows)).select("doc_id", "class_id", "n_links")
+    assert sorted(found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
+
+
 def test_no_documents(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 

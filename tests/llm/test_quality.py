@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from padron.llm.corpus import read_corpus
-from padron.llm.quality import QualityRules, assess_quality, clean_documents
+from padron.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_LABELS, QualityRules, assess_quality, clean_documents
 from padron.llm.queries import quality_report
 from tests.llm.corpora import collected, documents, odd_rows, prose, runs_python, words_of
 
@@ -37,6 +37,39 @@ def test_measures_match_brute_force(spark):
         assert not (row.kept and row.base_failed)
 
 
+def cleaned(text):
+    """The text without the lines that break a rule, judged one after another."""
+    kept, earlier = [], set()
+    for line in text.split("\n"):
+        entries = len(re.split(r" [|»›>·•/] ", line))
+        doubled = sum(map(len, re.findall("[!?]{2,}", line)))
+        broken = (
+            entries >= 3 and len(words_of(line)) - (entries - 1) <= 4 * entries,
+            len(line) <= 200 and re.sub(r"(?a)\A\W+|\W+\Z", "", line).lower() in NAVIGATION_LABELS,
+            not any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…:")) for word in words_of(line)),
+            100 * (sum(map(line.count, "#*$%&<>{}^~")) + doubled) > 15 * len(line),
+            line in earlier or len(line) <= 200 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES),
+        )
+        kept += [] if words_of(line) and any(broken) else [line]
+        earlier.add(line)
+    return "\n".join(kept)
+
+
+def test_verdicts_match_brute_force_also_on_a_text_of_megabytes(spark):
+    def line():
+        return draw.choice(["", " ", " | "]).join(draw.choices([prose(draw.random(), 8), *bits], k=draw.randrange(4)))
+
+    draw = random.Random(2)
+    bits = [prose(1, 12), prose(2, 9)[:-1], "Home", "READ MORE.", "Terms of use.", "!?", "$$$", "«so?»", " "]
+    rows = [(n, "\n".join(line() for _ in range(draw.randrange(25)))) for n in range(300)] + [(300, prose(3, 500_000))]
+    found = collected(assess_quality(documents(spark, rows)), rows)
+    for row in found:
+        expected = measures(row.text) | {"clean_text": cleaned(row.text)}
+        expected["kept"] = not expected["base_failed"] and 2 * len(expected["clean_text"]) >= len(row.text)
+        assert {name: row[name] for name in expected} == expected
+    assert {(row.base_failed, row.kept) for row in found} == {(True, False), (False, False), (False, True)}
+
+
 def test_each_rule_removes_its_lines_and_the_rest_stays(spark):
     first, second = prose(1, 60, 100), prose(2, 60, 100) + " Call +1 555 0100"
     lines = [
