@@ -9,7 +9,7 @@ from padron.inbox.layouts import report_rejected
 from padron.rolls import families, households, kinship, names, repeats
 from padron.session import output_folder
 from padron.sources.files import read_inbox
-from padron.sources.rolls import ENDING, FOLDER, scan_rolls
+from padron.sources.rolls import FOLDER, scan_rolls
 from padron.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def roll_csv_scan(spark: SparkSession, data_dir: Location, output_dir: Location
 
     ``data_dir`` may also be one CSV file, of any size. Rejected files are listed in ``output_dir``.
     """
-    scanned = scan_rolls(read_inbox(spark, data_dir, "roll_files", FOLDER, ENDING))
+    scanned = scan_rolls(read_inbox(spark, data_dir, "roll_files", FOLDER))
     report_rejected(scanned.files.where("reason IS NOT NULL"), output_folder(spark, output_dir, "roll_csv_scan"))
     return scanned.lines
 
