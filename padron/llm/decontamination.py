@@ -71,13 +71,13 @@ def _suspects(docs: DataFrame, gram_filter: GramFilter) -> DataFrame:
                 yield pa.record_batch({"key": batch["key"].take(rows), "text": texts, "grams": hits})
 
     texts = docs.select(doc_key().alias("key"), "text")
-    return stash(texts.mapInArrow(screen, "key binary, text string, grams array<long>").dropDuplicates(["key"]))
+    return texts.mapInArrow(screen, "key binary, text string, grams array<long>").dropDuplicates(["key"])
 
 
 def _route(suspects: DataFrame, grams: DataFrame) -> DataFrame:
     """Each suspect once for every ``block`` of whose q-grams it has some."""
     hits = attach(suspects.select("key", F.explode("grams").alias("gram")), grams, ["gram"], spread_by=["key"])
-    return suspects.join(hits.select("key", F.explode("holders.block").alias("block")).distinct(), "key")
+    return suspects.join(stash(hits.select("key", F.explode("holders.block").alias("block")).distinct()), "key")
 
 
 def _search(routed: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
@@ -108,8 +108,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, block_chars
     )
     bounds = grams.select("gram", F.array_min("holders.bound").alias("bound"))
     suspects = _suspects(docs, GramFilter.build(bounds, found["grams"], filter_bytes, rules))
-    routed = _route(suspects, grams) if found["last_block"] else suspects.withColumn("block", F.lit(0).cast("long"))
-    return _search(routed, items, rules)
+    if found["last_block"]:
+        return _search(_route(stash(suspects), grams), items, rules)
+    return _search(stash(suspects.withColumn("block", F.lit(0).cast("long"))), items, rules)
 
 
 def find_leaks(
