@@ -187,7 +187,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str | os.PathLike, packing: Pack
 
     A null or empty text is just the id that ends a document, and a long one fills whole windows first. Each
     repeat of a row is packed, a null id stays null, and other columns are ignored. Ties go by hash, so reruns
-    agree. An empty table gives no sequences. Encoding a text takes about 15 times its size in memory.
+    agree. An empty table gives no sequences. Encoding a text takes about 10 times its size in memory.
     """
     spark, path = docs.sparkSession, vocabulary_path(vocabulary)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.batches import SPACE, by_bytes, utf8
+from padron.llm.batches import SPACE, by_bytes, even_slices, utf8
 from padron.llm.vocabularies import encoder, length_counter, vocabulary_path
 from padron.session import ship_package
 
@@ -30,11 +31,15 @@ _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_CHARS = 24
 
 # Characters that a tokenizer may merge with a following space: white space, and SentencePiece's sign for it.
-_BLANKS = [char.encode() for char in map(chr, range(0x3001)) if char.isspace() or char in "\u180e▁"]
+_BLANK_CHARS = {char for char in map(chr, range(0x3001)) if char.isspace() or char in "\u180e▁"}
+_BLANKS = [char.encode() for char in _BLANK_CHARS]
 
 # A piece from within a text is encoded after this word, since a tokenizer may treat a text's start specially.
 _CONTEXT = "a"
 
+# A rare word, which shows where one piece's ids end and the next one's begin.
+_MARK = " ~"
+
 # For each byte that texts may be split before, pieces whose lengths must add up to that of their whole.
 _PROBES = {
     SPACE: ("It", " is", " one", " of", " the", " 1,000", " ways,", "  in", " a", " way.\nIt's", " 2", " 3", " "),
@@ -107,30 +112,43 @@ class _PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self._encode = encoder(path)
-        # Encoding a word of context with every piece is costly, and most vocabularies need none.
-        for context in ("", _CONTEXT):
-            self._remembered: dict[str, bytes] = {}
-            self._context, self._skipped = context, len(self._alone([context])[0])
-            self._separators = [separator for separator, pieces in _PROBES.items() if self._adds_up(pieces)]
-            if self._separators:
-                break
+        self._remembered: dict[str, bytes] = {}
+        context, self._lead = self._encode([_CONTEXT, _CONTEXT + _MARK])
+        self._mark_ids = len(self._lead) - len(context)
+        self._separators = list(takewhile(lambda separator: self._adds_up(_PROBES[separator]), _PROBES))
 
     def _adds_up(self, pieces: tuple[str, ...]) -> bool:
-        whole, first = self._alone(["".join(pieces), pieces[0]])
+        whole, first = self._alone(pa.array(["".join(pieces), pieces[0]]))
         return b"".join([first, *self._within_text(list(pieces[1:]))]) == whole
 
-    def _alone(self, texts: list[str]) -> list[bytes]:
-        batches = (batch.to_pylist() for _, batch in by_bytes(pa.array(texts, pa.large_string()), _ENCODE_BYTES))
+    def _alone(self, texts: pa.Array) -> list[bytes]:
+        batches = (batch.to_pylist() for _, batch in by_bytes(texts, _ENCODE_BYTES))
         return [np.array(ids, TOKEN_ID).tobytes() for batch in batches for ids in self._encode(batch)]
 
+    def _strung_together(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces as one text, each after a mark, which takes half as long as encoding them one by one."""
+        ids = np.array(self._encode([_MARK.join([_CONTEXT, *pieces])])[0], TOKEN_ID)
+        if len(pieces) == 1:
+            return [ids[len(self._lead):].tobytes()]
+        starts = (np.flatnonzero(np.isin(ids, self._lead[-1:])) + 1) * TOKEN_ID.itemsize
+        if len(starts) != len(pieces):
+            return [self._strung_together([piece])[0] for piece in pieces]
+        content, stops = ids.tobytes(), starts[1:] - self._mark_ids * TOKEN_ID.itemsize
+        return [content[start:stop] for start, stop in zip(starts.tolist(), [*stops.tolist(), None])]
+
     def _within_text(self, pieces: list[str]) -> list[bytes]:
         known = self._remembered
         found = list(map(known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._alone([self._context + pieces[place] for place in new])):
-            found[place] = ids[self._skipped:]
-            if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_CHARS:
-                known[pieces[place]] = found[place]
+        new = np.array([place for place, ids in enumerate(found) if ids is None], int)
+        # A blank at the end of a piece could merge with the mark that follows it.
+        apart = np.array([pieces[place][-1] in _BLANK_CHARS or _MARK[-1] in pieces[place] for place in new], bool)
+        together = new[~apart]
+        parts = even_slices(np.array([len(pieces[place]) for place in together], int), _ENCODE_BYTES)
+        for places in (*(together[part].tolist() for part in parts), *new[apart, None].tolist()):
+            for place, ids in zip(places, self._strung_together([pieces[place] for place in places])):
+                found[place] = ids
+                if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _REMEMBERED_CHARS:
+                    known[pieces[place]] = ids
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +159,7 @@ class _PieceEncoder:
         encoded = self._within_text(later.dictionary.to_numpy(zero_copy_only=False).tolist())
         codes = np.cumsum(opening) + (len(encoded) - 1)
         codes[~opening] = later.indices.to_numpy()
-        encoded += self._alone(pieces.filter(opening).to_pylist())
+        encoded += self._alone(pieces.filter(opening))
         data, offsets = utf8(pa.array(encoded, pa.large_binary()).take(codes))
         return data.view(TOKEN_ID), offsets[firsts] // TOKEN_ID.itemsize
 
