@@ -135,8 +135,8 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     homes = anchors.homes(long_enough.select(F.xxhash64(text).alias("hash"), "text"))
     wanted = heads.where(~F.col("copy")).join(homes, "hash").select("key", "homes")
-    texts = docs.select("doc_id", "text", doc_key().alias("key")).join(wanted, "key")
-    stretches = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(anchors.stretches, _STRETCH)
+    texts = long_enough.select(F.col("doc_id").cast("long"), "text", doc_key().alias("key")).dropDuplicates(["key"])
+    stretches = texts.join(wanted, "key").mapInArrow(anchors.stretches, _STRETCH)
     copies = heads.where("copy").selectExpr("key", "0L AS start", "size AS end")
     lane_bytes = max(anchors.scan_bytes // _LANES_PER_SCAN, _MIN_LANE_WINDOWS * length)
     return stack_tables(copies, _lost_spans(stretches, length, lane_bytes).drop("doc_id"))
