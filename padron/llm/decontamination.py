@@ -49,14 +49,14 @@ def _in_blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
 
 
 def _block_grams(items: DataFrame, rules: MatchRules) -> DataFrame:
-    """Each ``gram`` with its ``holders``: the blocks that have it, each with the ``bound`` of a match there."""
+    """Each ``gram`` with its ``holders``: the blocks that have it, each with its ``bound`` and ``share`` there."""
     def list_grams(block: pa.Table) -> pa.Table:
         index = PassageIndex(block["text"].combine_chunks(), rules)
-        numbers = np.full(len(index.grams), block["block"][0].as_py())
-        return pa.table({"gram": index.grams.view(np.int64), "block": numbers, "bound": index.gram_bounds()})
+        numbers, (bounds, shares) = np.full(len(index.grams), block["block"][0].as_py()), index.gram_bounds()
+        return pa.table({"gram": index.grams.view(np.int64), "block": numbers, "bound": bounds, "share": shares})
 
-    grams = items.groupBy("block").applyInArrow(list_grams, "gram long, block long, bound long")
-    return grams.groupBy("gram").agg(F.collect_list(F.struct("block", "bound")).alias("holders"))
+    grams = items.groupBy("block").applyInArrow(list_grams, "gram long, block long, bound long, share double")
+    return grams.groupBy("gram").agg(F.collect_list(F.struct("block", "bound", "share")).alias("holders"))
 
 
 def _suspects(docs: DataFrame, gram_filter: GramFilter) -> DataFrame:
@@ -75,9 +75,10 @@ def _suspects(docs: DataFrame, gram_filter: GramFilter) -> DataFrame:
 
 
 def _route(suspects: DataFrame, grams: DataFrame) -> DataFrame:
-    """Each suspect once for every ``block`` of whose q-grams it has some."""
+    """Each suspect once for every ``block`` of whose q-grams it has enough for a match."""
     hits = attach(suspects.select("key", F.explode("grams").alias("gram")), grams, ["gram"], spread_by=["key"])
-    return suspects.join(stash(hits.select("key", F.explode("holders.block").alias("block")).distinct()), "key")
+    shares = hits.select("key", F.inline("holders")).groupBy("key", "block").agg(F.sum("share").alias("share"))
+    return suspects.join(stash(shares.where(F.round("share", 6) >= 1).drop("share")), "key")
 
 
 def _search(routed: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:

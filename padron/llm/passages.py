@@ -114,9 +114,15 @@ class PassageIndex:
         self.maybe = np.zeros(1 << (64 - self.shift), bool)
         self.maybe[self.grams >> self.shift] = True
 
-    def gram_bounds(self) -> np.ndarray:
-        """For each of the ``grams``, the fewest q-grams that a match shares if it has this one."""
-        return np.minimum.reduceat(self.min_shared[self.items[self.gram_places]], self.gram_starts)
+    def gram_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the ``grams``, the fewest that a match shares if it has this one, and the most it is of those.
+
+        That share is more than one over the bound where an item repeats the q-gram.
+        """
+        items, numbers = self.items[self.gram_places], np.repeat(np.arange(len(self.grams)), self.gram_counts)
+        _, pairs, repeats = np.unique(numbers * len(self.lengths) + items, return_inverse=True, return_counts=True)
+        bounds, starts = self.min_shared[items], self.gram_starts
+        return np.minimum.reduceat(bounds, starts), np.maximum.reduceat(repeats[pairs] / bounds, starts)
 
     def _shared_grams(self, plain: PlainTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text and the place where an indexed q-gram stands, and its number."""

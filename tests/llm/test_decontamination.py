@@ -176,7 +176,7 @@ def test_one_scan_finds_what_a_search_of_whole_texts_does(spark, block_chars, fi
         scanned.add(len(texts))
         return texts
 
-    draw, items = random.Random(6), [prose(f"item {n}", 4 + n) for n in range(30)]
+    draw, items = random.Random(6), [*(prose(f"item {n}", 4 + n) for n in range(30)), "tu va " * 30]
     texts = [" ".join(prose(5 * n + k, draw.randrange(60)) + quote() for k in range(n % 5)) for n in range(300)]
     rows, numbers, facts = PassageIndex(pa.array(items), MatchRules()).search(pa.array(texts))
     scanned = spark.sparkContext.accumulator(0)
