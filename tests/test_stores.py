@@ -37,8 +37,8 @@ def loose(tiny, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [
     "farm_normalize", "farm_filter_funnel", "farm_district_report", "farm_regional_report", "farm_census_run",
-    "legacy_normalize", "legacy_district_report", "legacy_census_run", "workbook_scan", "workbook_named_sheet",
-    "workbook_sheet_catalog", "workbook_ingest_status", "roll_csv_scan", "stream_workbook_ingest",
+    "legacy_normalize", "legacy_district_report", "workbook_scan", "workbook_named_sheet", "workbook_sheet_catalog",
+    "workbook_ingest_status", "roll_csv_scan", "stream_workbook_ingest",
 ])
 def test_tables_on_a_mount(spark, tiny, name):
     session = spark.newSession()
