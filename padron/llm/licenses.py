@@ -22,8 +22,9 @@ from padron.llm.corpus import RowSteps, annotate, doc_key, whole_text
 from padron.operators.joins import attach
 from padron.session import settle, settle_measured, stash
 
-# Once A to Z are lowered, a word is a run of ASCII letters, digits and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. Only A to Z are lowered.
+LICENSE_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 # Phrases that name a licence outright, and their labels.
 KEY_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -75,8 +76,10 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = KEY_PHRASES) -> D
     The phrases are given in lower case.
     """
     steps = RowSteps(docs)
-    words = steps.let(_words())
-    wanted = [(re.findall(LICENSE_WORD, phrase), label) for phrase, label in phrases.items()]
+    wanted = [(list(filter(None, re.split(_BETWEEN_WORDS, phrase))), label) for phrase, label in phrases.items()]
+    # Few texts hold a phrase at all, and only those are lowered and split into words.
+    anywhere = "|".join(f"{_BETWEEN_WORDS}++".join(parts) for parts, _ in wanted)
+    words = steps.let(F.when(whole_text().rlike(f"(?i){anywhere}"), _words()))
 
     def places(parts: list[str], label: str) -> Column:
         def stands_at(place: Column) -> Column:
@@ -89,7 +92,8 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = KEY_PHRASES) -> D
 
     nothing = F.array().cast("array<struct<word long, label string>>")
     found = F.concat(nothing, *(places(parts, label) for parts, label in wanted if parts))
-    return steps.finish({"n_words": F.size(words).cast("long"), "phrases": F.sort_array(found)})
+    n_words = F.regexp_count(whole_text(), F.lit(LICENSE_WORD)).cast("long")
+    return steps.finish({"n_words": n_words, "phrases": F.sort_array(found)})
 
 
 def _tokens(texts: DataFrame, owner: Column) -> DataFrame:
@@ -158,7 +162,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, threshold
 
     ``templates`` has a ``label`` and a ``text``; one without a label or with under two words is ignored. A
     containment equal to the threshold matches. Null and empty texts have no words, phrases or notices. Each
-    row is scanned by its text alone, so null ids and repeated rows make no difference.
+    row is scanned by its text alone, so null ids and repeated rows make no difference. A task holds all words
+    of one text, which take about 25 times its size in the JVM.
     """
     matches = match_templates(docs, common_notices(docs.sparkSession) if templates is None else templates, threshold)
     notices = matches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*matches.columns[1:]))).alias("notices"))

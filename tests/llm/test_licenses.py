@@ -1,10 +1,11 @@
 import math
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from padron.llm.licenses import NOTICES, scan_licenses
+from padron.llm.licenses import KEY_PHRASES, NOTICES, find_phrases, scan_licenses
 from padron.llm.queries import license_report
 from tests.llm.corpora import collected, documents, documents_table, odd_rows, prose
 
@@ -41,6 +42,26 @@ def test_the_filters_lose_no_match(as_if_huge, threshold):
     assert any(row.notices for row in found)
 
 
+def test_phrases_match_brute_force(spark):
+    draw = random.Random(8)
+    pieces = ["cc", "CC", " by", "-By", "all rights", " Reserved", "general\npublic_license", *"  .é@[`1\u212a😀\xa0"]
+    rows = [(n, "".join(draw.choices(pieces, k=draw.randrange(40)))) for n in range(500)]
+    found = collected(find_phrases(documents(spark, rows)), rows)
+    for row in found:
+        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.text.encode().lower())
+        assert (row.n_words, row.phrases) == (len(words), [
+            (place, label) for place in range(len(words)) for phrase, label in KEY_PHRASES.items()
+            if words[place:place + len(phrase.split())] == phrase.encode().split()
+        ])
+    assert {label for row in found for _, label in row.phrases} == set(KEY_PHRASES.values())
+
+
+def test_a_notice_at_the_end_of_a_text_of_megabytes(spark):
+    row = scan_licenses(documents(spark, [(1, f"{prose(1, 500_000)} CC BY-SA")])).first()
+    assert (row.n_words, row.phrases) == (500_003, [(500_000, "cc-by")])
+    assert row.notices == [("cc-by-sa", 1, 500_000, 500_002)]
+
+
 def test_report_by_hand(spark, tmp_path):
     grant = max((text for label, text in NOTICES if label == "mit"), key=len)
     cases = {
