@@ -20,8 +20,8 @@ from padron.llm.batches import even_slices, ranges, run_starts
 # Each level's covering radius is that of the level above, divided by this.
 BASE = 1.3
 
-# Doubles hold the inner products of two vectors exactly if their norms multiply to less than this.
-_EXACT_IN_DOUBLES = 2.0**52
+# Each type, fastest first, holds the inner product of two vectors exactly if their norms multiply to less than this.
+_EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: math.inf}
 
 # Bounds on the unit sphere are widened by so much, which is far more than rounding can move them.
 _MARGIN = 1e-5
@@ -78,15 +78,21 @@ class Search:
         self.n_verified = 0
         self._hits, self._n_new = [np.zeros((4, 0), np.int64)], 0
 
+    def concerned(self, labels: np.ndarray) -> np.ndarray:
+        """The queries that a row with one of these labels could match."""
+        own = np.isin(self.labels, labels)
+        return np.flatnonzero(own if self.same_label else ~own | (labels.min() < labels.max()))
+
     def offer(self, queries: np.ndarray, ids: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> None:
         """Take in the exact scores of some queries, by row, with some candidates, by column."""
         floors, highs = self.floors[queries], self.highs[queries]
-        wanted = (self.labels[queries, None] == labels) == self.same_label
-        wanted &= (scores >= floors.min(axis=1, keepdims=True)) & (scores <= highs.max(axis=1, keepdims=True))
-        rows, columns = np.nonzero(wanted)
-        found, other = scores[rows, columns, None], self.ids[queries[rows]] != ids[columns]
-        hits, windows = np.nonzero((found >= floors[rows]) & (found <= highs[rows]) & other[:, None])
-        self._hits.append(np.array([queries[rows[hits]], windows, found[hits, 0], ids[columns[hits]]]))
+        # A bound that the scores' type has to round lies beyond every score, and stays there.
+        least, most = (bound.astype(scores.dtype)[:, None] for bound in (floors.min(axis=1), highs.max(axis=1)))
+        rows, columns = np.divmod(np.flatnonzero((scores >= least) & (scores <= most)), len(ids))
+        asking, found = queries[rows], scores[rows, columns, None].astype(np.int64)
+        wanted = ((self.labels[asking] == labels[columns]) == self.same_label) & (self.ids[asking] != ids[columns])
+        hits, windows = np.nonzero((found >= floors[rows]) & (found <= highs[rows]) & wanted[:, None])
+        self._hits.append(np.array([asking[hits], windows, found[hits, 0], ids[columns[hits]]]))
         self._n_new, self.n_verified = self._n_new + len(hits), self.n_verified + scores.size
         if self._n_new >= self.floors.size * self.k:
             self.best()
@@ -154,7 +160,7 @@ class CoverTree:
         """
         longest = _norms(self.vectors).max(initial=1.0)
         scales = search.norms * longest
-        kind = np.float64 if scales.max() < _EXACT_IN_DOUBLES else np.int64
+        kind = next(kind for kind, limit in _EXACT_BELOW.items() if scales.max() < limit)
         width = min(self.vectors.shape[1], search.vectors.shape[1])
         candidates, asking = self.vectors[:, :width].astype(kind), search.vectors[:, :width].astype(kind)
 
@@ -170,15 +176,14 @@ class CoverTree:
             meets = ((most * scale >= floors) & (least * scale <= highs) & (floors <= highs)).any(axis=0)
             return most[meets].max(initial=-1), nodes[meets.any(axis=0)], queries[meets.any(axis=1)]
 
-        waiting = [(-1.0, 0, np.zeros(1, np.int64), np.arange(len(asking)))]
+        waiting = [(-1.0, 0, np.zeros(1, np.int64), search.concerned(self.labels))]
         while waiting:
             # Floors may have risen since these nodes were queued.
             _, nodes, queries = promising(*heappop(waiting)[2:])
             if len(nodes) and not self.n_children[nodes[0]]:
                 rows = ranges(self.starts[nodes], self.sizes[nodes])
                 for part in np.array_split(rows, len(rows) // (2 * _POINTS_AT_ONCE) + 1):
-                    scores = (asking[queries] @ candidates[part].T).astype(np.int64)
-                    search.offer(queries, self.ids[part], self.labels[part], scores)
+                    search.offer(queries, self.ids[part], self.labels[part], asking[queries] @ candidates[part].T)
             elif len(nodes):
                 for bundle in self._bundles(nodes[0]):
                     bound, bundle, interested = promising(bundle, queries)

@@ -1,9 +1,12 @@
 """Mining hard negatives for contrastive training: rows of another label that score almost as well as a positive.
 
-The vectors are dealt by hash into cover trees of bounded size, which are built once and stored. Some trees make
-a *grove*, and one grove with one block of anchors is a *tile* for one task. There each anchor goes down one tree
-after another and carries its best matches along, so that it skips ever more nodes. Only those matches leave the
-tile. The search is exact, and runs twice: for the positives, and for the negatives in each positive's window.
+The vectors are lined up by label and cut into cover trees of bounded size, which are built once and stored. A large
+label fills many trees, by hash, and small labels share one. Some consecutive trees make a *grove*, and one grove
+with one block of anchors is a *tile* for one task. There each anchor goes down one tree after another and carries
+its best matches along, so that it skips ever more nodes. Only those matches leave the tile.
+
+The search is exact, and runs twice. For its positives an anchor meets only the groves that hold its label. For
+the negatives in each positive's window it meets them all.
 """
 
 from __future__ import annotations
@@ -16,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.functions.numbers import total
+from padron.functions.numbers import quotient, total
 from padron.llm.batches import ranges
 from padron.llm.cover_tree import CoverTree, Search
+from padron.llm.totals import running_totals
+from padron.operators.joins import attach
 from padron.session import MAX_TASKS, settle_measured, ship_package, stash, task_rows
 
 # The rows of a tree, the stored bytes of a grove, and the components in a block of anchors.
@@ -30,6 +35,7 @@ _ANCHORS_AT_ONCE = 512
 # No score is further from 0 than this, as long as no vector's squared norm is.
 _MAX_SCORE = 2**62
 
+_TREE = "tree int, first_block long, last_block long, content binary"
 _MATCH = "anchor_id long, window long, vec_id long, score long"
 
 
@@ -80,11 +86,17 @@ def _grow(rows: pa.Table) -> pa.Table:
     vectors = _padded(rows["vector"])
     narrowest = np.min_scalar_type(-1 - np.abs(vectors).max(initial=0))
     tree = CoverTree.build(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), vectors.astype(narrowest))
-    return pa.table({"tree": rows["tree"][:1], "content": pa.array([tree.to_bytes()], pa.binary())})
+    return pa.table({
+        "tree": rows["tree"][:1],
+        "first_block": [rows["first_block"].to_numpy().min()],
+        "last_block": [rows["last_block"].to_numpy().max()],
+        "content": pa.array([tree.to_bytes()], pa.binary()),
+    })
 
 
 def _search_tile(trees: pa.Table, anchors: pa.Table, k: int, same_label: bool) -> pa.Table:
     """The best matches of a block of anchors in a grove. An anchor with fewer windows than others gets empty ones."""
+    anchors = anchors.sort_by("label")
     searches = [
         Search(
             part["vec_id"].to_numpy(), part["label"].to_numpy(), _padded(part["vector"]),
@@ -103,11 +115,20 @@ def _search_tile(trees: pa.Table, anchors: pa.Table, k: int, same_label: bool) -
     return pa.table(list(np.concatenate(found, axis=1)), ["anchor_id", "window", "vec_id", "score"])
 
 
+def _places(part: str, counted: str, size: int) -> dict[str, Column]:
+    """A row's part, and the first and last of its label, when what is counted is lined up and cut to that size."""
+    before, count = F.col(f"{counted}_before"), F.greatest(counted, F.lit(1))
+    within = {part: F.pmod(F.xxhash64("vec_id"), count), f"first_{part}": 0, f"last_{part}": count - 1}
+    return {name: quotient(before + place, size) for name, place in within.items()}
+
+
 @dataclass(frozen=True)
 class _Forest:
-    """The stored trees, and into how many groves they and how many blocks the anchors are dealt."""
+    """The stored trees, the anchors with their blocks and their labels' trees, and the shape of the grid of tiles."""
 
     trees: DataFrame
+    anchors: DataFrame
+    grove_trees: int
     groves: int
     blocks: int
 
@@ -115,35 +136,51 @@ class _Forest:
     def over(cls, vectors: DataFrame) -> _Forest:
         spark, is_anchor = vectors.sparkSession, F.col("is_anchor")
         capacity, cores = task_rows(spark), spark.sparkContext.defaultParallelism
-        n_rows, n_anchors, components = vectors.agg(
-            F.count("*"), F.count_if(is_anchor), total(F.when(is_anchor, F.size("vector")))
-        ).first()
-        n_trees = n_rows // min(_TREE_ROWS, capacity) + 1
+        labels = vectors.groupBy("label").agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_anchor).alias("anchors"),
+            total(F.when(is_anchor, F.size("vector"))).alias("components"),
+        )
+        labels, size = settle_measured(labels, **{name: total(name) for name in ("rows", "anchors", "components")})
+        n_trees = size["rows"] // min(_TREE_ROWS, capacity) + 1
+        blocks = max(size["components"] // _BLOCK_COMPONENTS, size["anchors"] // capacity) + 1
+        labels = running_totals(labels.drop("components"), ["rows", "anchors"], ["label"])
+        placed = attach(vectors, labels, ["label"], spread_by=["vec_id"]).withColumns(
+            _places("tree", "rows", size["rows"] // n_trees + 1)
+            | _places("block", "anchors", size["anchors"] // blocks + 1)
+        )
+
         ship_package(spark)
-        dealt = vectors.drop("is_anchor").withColumn("tree", F.pmod(F.xxhash64("vec_id"), F.lit(n_trees)).cast("int"))
-        trees = dealt.repartitionById(min(n_trees, MAX_TASKS), "tree").groupBy("tree")
-        trees, size = settle_measured(
-            trees.applyInArrow(_grow, "tree int, content binary"), bytes=total(F.octet_length("content"))
+        dealt = placed.select("vec_id", "label", "vector", "first_block", "last_block", F.col("tree").cast("int"))
+        trees = dealt.repartitionById(min(n_trees, MAX_TASKS), "tree").groupBy("tree").applyInArrow(_grow, _TREE)
+        trees, stored = settle_measured(trees, bytes=total(F.octet_length("content")))
+        grove_trees = math.ceil(n_trees / max(stored["bytes"] // _GROVE_BYTES + 1, math.ceil(cores / blocks)))
+        anchors = placed.where(is_anchor).select("vec_id", "label", "vector", "block", "first_tree", "last_tree")
+        return cls(trees, anchors, grove_trees, math.ceil(n_trees / grove_trees), blocks)
+
+    def tiled(self, anchors: DataFrame, same_label: bool) -> tuple[DataFrame, DataFrame]:
+        """Each tree and each anchor once for every ``grove`` and ``block`` in which it can be part of a match."""
+        def grove(tree: str) -> Column:
+            return quotient(F.col(tree), self.grove_trees)
+
+        def each(count: int, first: Column, last: Column) -> Column:
+            return F.explode(F.sequence(first, last) if same_label else F.sequence(F.lit(0), F.lit(count - 1)))
+
+        blocks = each(self.blocks, F.col("first_block"), F.col("last_block"))
+        groves = each(self.groves, grove("first_tree"), grove("last_tree"))
+        return (
+            self.trees.select("content", grove("tree").alias("grove"), blocks.alias("block")),
+            anchors.select("vec_id", "label", "vector", "lows", "highs", "block", groves.alias("grove")),
         )
-        blocks = max(components // _BLOCK_COMPONENTS, n_anchors // capacity) + 1
-        return cls(trees, min(max(size["bytes"] // _GROVE_BYTES + 1, math.ceil(cores / blocks)), n_trees), blocks)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """Each anchor's ``k`` best matches, by ``rank``, in each ``window`` between its ``lows`` and ``highs``."""
-        def each(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        trees = self.trees.withColumn("grove", F.col("tree") % self.groves).withColumn("block", each(self.blocks))
-        anchors = anchors.select(
-            "vec_id", "label", "vector", "lows", "highs",
-            F.pmod(F.xxhash64("vec_id"), F.lit(self.blocks)).alias("block"), each(self.groves).alias("grove"),
-        )
         # A tile costs far more than its bytes suggest, so the tiles are dealt out in turn and not left to be merged.
         tile = F.col("block").cast("long") * self.groves + F.col("grove")
         tasks = min(self.groves * self.blocks, MAX_TASKS)
         trees, anchors = (
             side.withColumns({"tile": tile, "task": (tile % tasks).cast("int")}).repartitionById(tasks, "task")
-            for side in (trees, anchors)
+            for side in self.tiled(anchors, same_label)
         )
         tiles = trees.groupBy("task", "tile").cogroup(anchors.groupBy("task", "tile"))
         matches = tiles.applyInArrow(lambda grove, block: _search_tile(grove, block, k, same_label), _MATCH)
@@ -163,17 +200,16 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     scaled norm reaches 2**31, beyond which scores overflow. Rows with one id count once, as the least by label
     and vector. A shorter vector counts as ending in zeros. A table without rows or anchors gives no triplets.
     """
-    vectors = stash(_usable(embeddings, is_anchor, mining.scale))
-    forest, anchors = _Forest.over(vectors), vectors.where("is_anchor")
+    forest = _Forest.over(stash(_usable(embeddings, is_anchor, mining.scale)))
     anything = {"lows": F.lit([-_MAX_SCORE]), "highs": F.lit([_MAX_SCORE])}
-    best = forest.search(anchors.withColumns(anything), mining.positives, same_label=True)
+    best = forest.search(forest.anchors.withColumns(anything), mining.positives, same_label=True)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
     positives = stash(best.groupBy("anchor_id").agg(in_order.alias("positives")))
 
     def percent(score: Column, share: int) -> Column:
         return score.cast("decimal(20, 0)") * share / 100
 
-    windows = anchors.join(positives.withColumnRenamed("anchor_id", "vec_id"), "vec_id").withColumns({
+    windows = forest.anchors.join(positives.withColumnRenamed("anchor_id", "vec_id"), "vec_id").withColumns({
         "lows": F.transform("positives.score", lambda score: F.ceil(percent(score, mining.min_pct)).cast("long")),
         "highs": F.transform("positives.score", lambda score: F.floor(percent(score, mining.max_pct)).cast("long")),
     })

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron.llm.cover_tree import BASE, CoverTree, Search, augment
-from padron.llm.negatives import Mining, mine_hard_negatives
+from padron.llm.negatives import Mining, _Forest, mine_hard_negatives
 from padron.llm.queries import hard_negative_report
 from tests.support import read_rows
 
@@ -89,6 +89,44 @@ def test_matches_brute_force_in_one_tree_and_in_many_tiles(as_if_huge, width, ta
     assert mined(as_if_huge(task_rows), rows, 25) == expected and len(expected) > 2000
 
 
+def test_one_label_with_a_third_of_the_rows_among_many_small_ones(as_if_huge):
+    draw = np.random.default_rng(4)
+    labels = np.where(draw.random(600) < 1 / 3, 7, draw.integers(-60, 60, 600)).tolist()
+    rows = list(zip(range(600), clustered(draw, 600, 4).tolist(), labels))
+    expected = brute_force(rows, lambda n: n % 4 == 0)
+    assert mined(as_if_huge(60), rows, 4) == expected and len(expected) > 2000
+
+
+def test_the_search_for_positives_copies_trees_and_anchors_only_within_their_labels(as_if_huge):
+    vectors = as_if_huge(50).range(500).selectExpr(
+        "id AS vec_id", "id % 100 AS label", "array(id % 7, id % 11) AS vector", "true AS is_anchor"
+    )
+    forest = _Forest.over(vectors)
+    anchors = forest.anchors.withColumns(dict.fromkeys(["lows", "highs"], F.lit([0])))
+    n_trees, n_anchors = (side.count() for side in forest.tiled(anchors, same_label=True))
+    assert forest.blocks > 10 and n_trees <= 3 * forest.trees.count() and 500 <= n_anchors <= 550
+
+
+@pytest.mark.parametrize("same_label", [True, False])
+def test_a_tree_of_one_label_is_skipped_by_the_queries_that_it_cannot_match(same_label):
+    vectors, ids = np.random.default_rng(5).integers(-99, 99, (50, 8)), np.arange(50)
+    highs = np.full((3, 1), 2**62)
+    search = Search(ids[:3], np.array([0, 1, 1]), vectors[:3], -highs, highs, 50, same_label)
+    CoverTree.build(ids, np.zeros_like(ids), vectors).descend(search)
+    assert set(search.best()[0]) == ({0} if same_label else {1, 2}) and search.n_verified == (50 if same_label else 100)
+
+
+@pytest.mark.parametrize("largest", [1_670, 1_675, 2_400, 38_000_000, 39_000_000])
+def test_scores_are_exact_on_both_sides_of_each_number_type(largest):
+    vectors, ids = np.random.default_rng(largest).integers(largest - 9, largest, (300, 3)), np.arange(300)
+    scores = vectors @ vectors[0]
+    low, high = np.sort(scores)[[100, 200]]
+    search = Search(ids[:1], np.array([1]), vectors[:1], np.array([[low]]), np.array([[high]]), 300, same_label=False)
+    CoverTree.build(ids, np.zeros_like(ids), vectors).descend(search)
+    expected = sorted((-scores[n], n) for n in ids[1:] if low <= scores[n] <= high)
+    assert [(-score, n) for score, n in search.best()[2:].T] == expected
+
+
 def test_ties_copies_and_the_ends_of_the_window(as_if_huge):
     draw, mining = np.random.default_rng(2), Mining(positives=3, negatives=70, min_pct=50, max_pct=75, scale=1)
     rows = [(n, [1.0, 1.0] if n % 3 else draw.integers(-2, 3, 2).astype(float).tolist(), n % 4) for n in range(600)]
