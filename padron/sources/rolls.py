@@ -41,16 +41,20 @@ _RECORDS_TOGETHER = 10_000
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
 # A field is quoted, with any stray text after the closing quote, or does not start with a quote.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"((?:[^"]+|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD_OR_UNCLOSED = rf'(?>{_FIELD}|"(?s:.*+))'
+_FIELD_OR_UNCLOSED = rf'(?>{_FIELD}|"(?s:.*))'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD_OR_UNCLOSED}(?:,{_FIELD_OR_UNCLOSED})*+)"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
+# A line without quotes is a record, whatever its commas. Java has a tight loop for this form, but none for "++".
+_PLAIN_LINE = r'(?>[^"\r\n]+)(?=\r?\n|\z)'
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_FIELD_OR_UNCLOSED}(?:,{_FIELD_OR_UNCLOSED})*+)"
+
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
