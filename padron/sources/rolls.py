@@ -58,8 +58,9 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """Two quotes stand for one only between a field's own quotes. Stray text after those stays as typed."""
+    inner = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
 
 
 def _or_missing(name: str) -> Column:

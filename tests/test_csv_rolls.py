@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -105,6 +106,44 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_cut(as_if_huge, tmp_path)
     assert_same_rows(roll_csv_scan(as_if_huge(task_rows=2), tmp_path / "Gran año.csv"), expected)
 
 
+def records_by_hand(text):
+    """The records of a text, read one character at a time, and whether the last leaves a quote open."""
+    records, state = [], "between"
+    for char in re.findall(r"(?s)\r\n|.", text):
+        if state != "quoted" and char.endswith("\n"):
+            state = "between"
+            continue
+        if state == "between":
+            records.append([""])
+        if char == '"' and state in ("between", "start", "quoted"):
+            state = "closed" if state == "quoted" else "quoted"
+        elif char == "," and state != "quoted":
+            records[-1].append("")
+            state = "start"
+        else:
+            records[-1][-1] += char
+            state = "quoted" if state == "quoted" or (state, char) == ("closed", '"') else "plain"
+    return records, state == "quoted"
+
+
+@pytest.mark.parametrize("task_rows", [2, 100_000])
+def test_any_jumble_of_quotes_and_line_ends_is_read_as_by_hand(as_if_huge, tmp_path, task_rows):
+    spark, draw, marks = as_if_huge(task_rows), random.Random(1), ["a", "ñ😀", " ", ",", "\n", "\r", "\r\n", '"']
+    files, expected, opened_at = {}, [], {}
+    for number in range(120):
+        text = "".join(draw.choices(marks, [8, 2, 1, 6, 2, 1, 1, number % 4], k=draw.randrange(400)))
+        files[f"{number}.csv"] = f"{HEADER}\n{text}".encode()
+        records, unclosed = records_by_hand(text)
+        if unclosed:
+            opened_at[f"rolls/{number}.csv"] = len(records) - 1
+            continue
+        cells = ({name: cell or None for name, cell in zip(ROLL_HEADINGS, record + [""] * 4)} for record in records)
+        expected += [{"source": str(number), "row_pos": pos, **row} for pos, row in enumerate(cells)]
+    assert len(opened_at) > 10 and len(expected) > 1_000
+    assert_same_rows(roll_csv_scan(spark, write_files(tmp_path / "in", files), tmp_path / "out"), expected)
+    assert {row["path"]: row["row_pos"] for row in stored(spark, tmp_path / "out", "rejected_files")} == opened_at
+
+
 def test_no_text_of_a_rejected_file_leaves_its_piece(as_if_huge, tmp_path, joined_parts):
     spark, rest = as_if_huge(task_rows=2), "Ana Paz,Female,Single,30,1\n" * 2_000
     spanning = f'"{"long\n" * 60}",Male\n'
