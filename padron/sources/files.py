@@ -46,6 +46,9 @@ _INBOX_FILES = {"workbooks": (".xlsx", False), "roll_files": (".csv", True)}
 _STORED_BYTES_PER_ROW = 32
 _ENTRIES_AT_ONCE = 10_000
 
+# A piece of text is too little work for a task of its own. A task takes so many, and holds one at a time.
+_PIECES_PER_TASK = 10
+
 # A subfolder has no size.
 _LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
@@ -119,7 +122,8 @@ def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool, size:
     if in_pieces:
         listing = listing.withColumn("piece", F.explode(F.sequence(F.lit(0), quotient(F.col("size"), piece_bytes))))
     ship_package(spark)
-    spread = listing.repartition(task_count(spark, size // piece_bytes), *keys)
+    tasks = task_count(spark, size // piece_bytes // (_PIECES_PER_TASK if in_pieces else 1))
+    spread = listing.repartition(tasks, *keys)
     return spread.mapInArrow(with_content, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
