@@ -59,10 +59,12 @@ Span = tuple[str, int, int]
 
 
 def known_secrets(text: str) -> Iterator[Span]:
-    """The leftmost matches of each known shape that do not overlap and are long enough."""
+    """The leftmost matches of each known shape that do not overlap and whose secret is long enough.
+
+    A span is the whole match, so that of an assignment starts at its keyword.
+    """
     for kind, (shape, min_chars) in _SHAPES.items():
-        spans = (match.span(shape.groups) for match in shape.finditer(text))
-        yield from ((kind, start, end) for start, end in spans if end - start >= min_chars)
+        yield from ((kind, *match.span()) for match in shape.finditer(text) if len(match[shape.groups]) >= min_chars)
 
 
 def _is_random(run: str, count: LengthCounter, min_chars: int, max_chars_per_token: float) -> bool:

@@ -20,11 +20,11 @@ HEX = "0123456789abcdef01234567"
 
 def test_known_shapes_by_hand(spark, tmp_path):
     cases = {
-        f'😀 TOKEN" : "{HEX}"': "assign:12:36,hex:12:36",
-        "password=12345 passwd=123456": "assign:22:28",
+        f'😀 TOKEN" : "{HEX}"': "assign:2:36,hex:12:36",
+        "password=12345 passwd=123456": "assign:15:28",
         "secret=token: abcdefgh": "",
         "ſecret=abcdefgh to\u212aen=abcdefgh": "",
-        "ApiKey:a.b-c_d api_key\t=abcdefgh": "assign:7:14",
+        "ApiKey:a.b-c_d api_key\t=abcdefgh": "assign:0:14",
         "AKIA" + "A" * 15 + " AKIA" + "B" * 16: "access:20:40",
         f"{HEX[1:]} {HEX.upper()}": "",
         None: "",
@@ -35,6 +35,12 @@ def test_known_shapes_by_hand(spark, tmp_path):
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(spans.count, ("assign", "access", "hex")))
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    rows = [(1, "my api_key = AKIA" + "B" * 16), (2, "password = 'abcde'")]
+    found = {row.doc_id: row.secrets for row in scan_secrets(documents(spark, rows), VOCABULARY).collect()}
+    assert found == {1: [("assign", 3, 33), ("access", 13, 33)], 2: []}
+
+
 def known_spans(text):
     """The spans of the known shapes, from a walk through the text without any pattern."""
     def run_end(start, alphabet, most=None):
@@ -57,7 +63,7 @@ def known_spans(text):
         place = 0
         while place < len(text):
             start, end = match(place)
-            spans += [(start, order, f"{kind}:{start}:{end}")] if end - start >= fewest else []
+            spans += [(place, order, f"{kind}:{place}:{end}")] if end - start >= fewest else []
             place = end if end > start else place + 1
     return [span for *_, span in sorted(spans)]
 
