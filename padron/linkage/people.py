@@ -9,10 +9,14 @@ term frequencies, except that no pairs are ever formed: people are pooled per na
 
 Names are compared with all their words. Two that differ meet only if one is a shorter form of the other,
 so 'J. M. Luro' and 'Jose Luro' both meet 'Jose Maria Luro', and 'Jose Antonio Luro' does not.
+
+A name has many forms, and each form lies in several pools. These are never shuffled or stored. A name
+travels to the bucket of its surname and first letter, and is multiplied and pooled only there.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -22,13 +26,14 @@ from pyspark.sql import functions as F
 from padron.functions.names import first_word, last_word, with_plain_name, without_last_word
 from padron.functions.numbers import total
 from padron.functions.text import fold
+from padron.linkage.pools import MATCH_COLUMNS, meet_pools
 from padron.operators.filters import pin
 from padron.operators.joins import attach, attach_sized, settle_sized
 from padron.operators.spelling import standard_spellings
 from padron.operators.tables import spread_over, stack_tables
 from padron.rolls.families import FEMALE, Rolls
-from padron.rolls.kinship import lenient_age, spelt_out_names
-from padron.session import settle, settle_measured, stash
+from padron.rolls.kinship import lenient_age, spelt_out_words
+from padron.session import settle, settle_measured, ship_package, stash, stash_each, task_count, task_rows
 
 ORIGINS = ("farm", "roll")
 
@@ -56,171 +61,274 @@ _PARTICLES = r" ++(?:(?:de|del|la|las|los) )*+"
 _LOG_RATIO_RANGE = (-2, 12)
 _ITERATIONS = 200
 
+# A task takes so many buckets of names, and holds one at a time.
+_BUCKETS_PER_TASK = 3
+
 _OWNER = ["district", "last_name", "first_name"]
-_EXPLANATION = ["origin", "agreement", "local"]
+_LINE = ["on_roll", "district_no", "row_pos"]
+
+# A lookup table, and whether it may be broadcast.
+_Sized = tuple[DataFrame, bool]
+
+
+def _districts(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -> _Sized:
+    """Each district as typed, with a ``district_no`` that sorts as it does and the ``place`` of all its spellings."""
+    sources = (lines.selectExpr("source AS district") for lines in (roll_lines, returns))
+    typed = stack_tables(*sources, parcels.select("district")).dropna().distinct().orderBy("district")
+    numbers = {"district_no": F.monotonically_increasing_id(), "place": F.xxhash64(fold(F.col("district")))}
+    return settle_sized(typed.withColumns(numbers))
+
+
+def _no_place() -> Column:
+    return F.xxhash64(F.lit(""))
+
+
+def _placed(rows: DataFrame, districts: _Sized, spread_by: str) -> DataFrame:
+    placed = attach_sized(rows, districts, ["district"], "left", [spread_by])
+    return placed.withColumn("place", F.coalesce("place", _no_place()))
+
+
+def _in_district(lines: DataFrame, districts: _Sized) -> DataFrame:
+    """Add the ``district`` and ``place`` that each line's ``district_no`` stands for."""
+    placed = attach_sized(lines, districts, ["district_no"], "left", ["row_pos"])
+    return placed.withColumn("place", F.coalesce("place", _no_place()))
+
+
+def _owners(parcels: DataFrame, districts: _Sized) -> DataFrame:
+    """One row per district and owner, both as typed."""
+    typed = _placed(parcels.where("last_name IS NOT NULL").select(*_OWNER).distinct(), districts, "last_name")
+    return stash(typed.select(*_OWNER, "place", F.monotonically_increasing_id().alias("owner")))
+
 
+def _names(roll_lines: DataFrame, returns: DataFrame, owners: DataFrame, districts: _Sized, tasks: int) -> DataFrame:
+    """One row per owner, and one per origin, district and name of 1895, with its likeliest line.
 
-def _people(roll_lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per origin, district and name, with its likeliest line. A holder of several farms is one person."""
+    A holder of several farms is one person. Of the rows with one name in one place, only one is ``counted``.
+    """
     survival = 1 / (1 + F.exp((lenient_age(F.col("age")) - HALF_SURVIVAL_AGE) / SURVIVAL_SCALE))
     weight = F.when(F.col("sex") == FEMALE, WOMAN_WEIGHT).otherwise(1.0) * F.coalesce(survival, F.lit(0.5))
-    lines = spelt_out_names(Rolls.of(roll_lines), "name", weight.alias("weight"), F.lit("roll").alias("origin"))
-    farms = returns.selectExpr("source", "row_pos", "holder AS name", "1d AS weight", "'farm' AS origin")
-    on_roll = F.col("origin") == "roll"
-    named = stack_tables(lines, with_plain_name(farms, "words", F.col("name")))
-    people = named.groupBy("origin", "source", "words").agg(
+    lines = spelt_out_words(Rolls.of(roll_lines), weight.alias("weight")).withColumn("on_roll", F.lit(True))
+    farms = with_plain_name(returns, "words", F.col("holder")).selectExpr(
+        "source", "row_pos", "words", "1d AS weight", "false AS on_roll"
+    )
+    people = stack_tables(lines, pin(farms, "words")).withColumnRenamed("source", "district")
+    plain = with_plain_name(with_plain_name(owners, "given", F.col("first_name")), "surname", F.col("last_name"))
+    plain = pin(plain.select("owner", "place", F.trim(F.concat_ws(" ", "given", "surname")).alias("words")), "words")
+    named = stack_tables(_placed(people, districts, "row_pos"), plain).where("words != ''")
+
+    # A district's bearers of one surname stay together, so later totals by surname shrink before their shuffles.
+    lot = F.pmod(F.xxhash64("place", last_word(F.col("words"))), F.lit(tasks * 100))
+    on_roll = F.col("on_roll")
+    dealt = named.withColumn("lot", lot).repartition(tasks, "lot")
+    names = dealt.groupBy("lot", "place", "words", "owner", "on_roll", "district_no").agg(
         F.when(on_roll, F.count("*")).otherwise(1).alias("namesakes"),
         F.when(on_roll, F.sum("weight")).otherwise(1.0).alias("pool_weight"),
-        F.max(F.struct("weight", (-F.col("row_pos")).alias("earliest"), "row_pos", "name")).alias("line"),
+        F.max(F.struct("weight", (-F.col("row_pos")).alias("earliest"))).alias("line"),
     )
-    return people.selectExpr("*", "source AS district", "line.weight", "line.row_pos", "line.name").drop("line")
+    # Owners sort last, so an owner is the one that is counted if there is any.
+    following = F.lead("place").over(Window.partitionBy("lot", "place", "words").orderBy("owner"))
+    chosen = {"weight": F.col("line.weight"), "row_pos": -F.col("line.earliest"), "counted": following.isNull()}
+    return names.withColumns(chosen).drop("lot", "line")
 
 
-def _owners(parcels: DataFrame) -> DataFrame:
-    """One row per district and owner, both as typed."""
-    typed = parcels.where("last_name IS NOT NULL").select(*_OWNER).distinct()
-    plain = with_plain_name(with_plain_name(typed, "given", F.col("first_name")), "surname", F.col("last_name"))
-    words = F.trim(F.concat_ws(" ", "given", "surname"))
-    return plain.select(*_OWNER, words.alias("words"), F.monotonically_increasing_id().alias("owner"))
-
-
-def _respell(names: DataFrame) -> DataFrame:
-    """Add the ``usual`` spelling of each name's ``words``, and the ``share`` of its bearers who spell it this way."""
+def _name_parts() -> dict[str, Column]:
     words = F.col("words")
     leading = without_last_word(words)
     middle = F.substr(leading, F.length(first_word(leading)) + 2)
-    parts = {"first": first_word(leading), "middle": middle, "last": last_word(words)}
+    return {"first": first_word(leading), "middle": middle, "last": last_word(words)}
+
+
+def _with_usual(names: DataFrame, varying: _Sized) -> DataFrame:
+    parts = _name_parts()
+    respelt = names.withColumn("share", F.when(F.col("owner").isNotNull(), 1.0))
+    for name, part in parts.items():
+        respelt = attach_sized(respelt.withColumn("word", part), varying, ["word"], "left", ["place", "words"])
+        changes = {name: F.coalesce("standard", "word"), "share": F.col("share") * F.coalesce("part", F.lit(1.0))}
+        respelt = respelt.withColumns(changes).drop("word", "standard", "part")
+    respelt = respelt.withColumn("usual", F.trim(F.regexp_replace(F.concat_ws(" ", *parts), _PARTICLES, " ")))
+    return respelt.withColumn("variant", F.nullif("words", "usual")).drop("words", *parts)
+
+
+def _respell(names: DataFrame) -> DataFrame:
+    """Replace each name's ``words`` by their ``usual`` spelling, and keep them as a ``variant`` if they differ.
+
+    An owner also gets the ``share`` of the name's bearers who spell it this way.
+    """
+    parts = _name_parts()
     in_full = names.select(F.explode(F.array(*parts.values())).alias("word")).where("length(word) > 2")
     counts = settle(in_full.groupBy("word").count())
     spellings = standard_spellings(counts, "word", "count", SLIP_RATIO, rare=RARE_NAMES)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("standard"))
     shares = spellings.select("word", "standard", share.alias("part"))
-    varying = settle_sized(shares.where("part < 1 OR standard != word"))
-    respelt = names.withColumn("share", F.lit(1.0))
-    for name, part in parts.items():
-        respelt = attach_sized(respelt.withColumn("word", part), varying, ["word"], "left", ["district", "words"])
-        changes = {name: F.coalesce("standard", "word"), "share": F.col("share") * F.coalesce("part", F.lit(1.0))}
-        respelt = respelt.withColumns(changes).drop("word", "standard", "part")
-    return respelt.withColumn("usual", F.trim(F.regexp_replace(F.concat_ws(" ", *parts), _PARTICLES, " "))).drop(*parts)
+    varying, small = settle_sized(shares.where("part < 1 OR standard != word"))
+    if small:
+        return _with_usual(names, (varying, True))
+
+    # Most names are made of the commonest words, whose spellings can be broadcast. Only the others are shuffled.
+    common = settle(counts.orderBy(F.desc("count"), "word").limit(task_rows(names.sparkSession)).select("word"))
+    marked = names.withColumn("rare", F.lit(False))
+    for part in parts.values():
+        marked = marked.withColumn("word", part).join(F.broadcast(common.withColumn("found", F.lit(1))), "word", "left")
+        marked = marked.withColumn("rare", F.expr("rare OR (found IS NULL AND length(word) > 2)")).drop("word", "found")
+    return stack_tables(
+        _with_usual(marked.where("NOT rare"), (varying.join(F.broadcast(common), "word", "left_semi"), True)),
+        _with_usual(stash(marked.where("rare")), (varying, False)),
+    ).drop("rare")
+
+
+def _surnames() -> Column:
+    """The last word of the ``usual`` name and, if it has three or more, the one before."""
+    names, last = without_last_word(F.col("usual")), last_word(F.col("usual"))
+    two = names.contains(" ") & (last_word(names) != last)
+    return F.when(two, F.array(last, last_word(names))).otherwise(F.array(last))
 
 
-def _forms(respelt: DataFrame) -> DataFrame:
-    """The ``given`` names and ``surname`` of each name, ``whole`` and in every shorter form.
+def _forms(rows: DataFrame) -> DataFrame:
+    """The ``given`` names that go with one ``surname`` of a name, ``whole`` and in every shorter form.
 
     A form has initials for some given names or leaves out some words, as 'maria gomez' and 'maria sosa' do
-    of 'maria gomez de sosa'. Its ``shape`` tells which given names are words and which are initials.
+    of 'maria gomez de sosa'.
     """
     def initials(words: Column) -> Column:
         return F.regexp_replace(words, r"(?<=\S)\S++", "")
 
-    def form(given: Column, surname: Column = F.col("last")) -> Column:
-        return F.struct(given.alias("given"), surname.alias("surname"))
-
-    names, first = F.col("names"), first_word(F.col("names"))
-    forms = F.array_distinct(F.array(
-        form(names),
-        form(first),
-        form(without_last_word(names)),
-        form(initials(names)),
-        form(initials(first)),
-        form(F.concat(first, initials(F.substr(names, F.length(first) + 1)))),
-        F.when(names.contains(" "), form(without_last_word(names), last_word(names))).otherwise(form(names)),
-        form(F.lit("")),
-    ))
-    usual = F.col("usual")
-    parts = pin(respelt.withColumns({"names": without_last_word(usual), "last": last_word(usual)}), "names")
-    shape = F.regexp_replace(F.regexp_replace("form.given", r"\S{2,}+", "**"), r"[^* ]", ".")
-    return parts.select("*", F.posexplode(forms).alias("form_no", "form")).select(
-        *respelt.columns, (F.col("form_no") == 0).alias("whole"), "form.given", "form.surname", shape.alias("shape")
+    names, first, is_last = F.col("names"), first_word(F.col("names")), F.col("is_last")
+    initial = F.substring(names, 1, 1)
+    middle_initials = F.concat(first, initials(F.substr(names, F.length(first) + 1)))
+    of_several = F.array(names, first, without_last_word(names), initials(names), initial, middle_initials, F.lit(""))
+    forms = (
+        F.when(~is_last, F.array(without_last_word(names)))
+        .when(names.contains(" "), F.array_distinct(of_several))
+        .when(names != initial, F.array(names, initial, F.lit("")))
+        .otherwise(F.array_distinct(F.array(names, F.lit(""))))
     )
+    usual = F.col("usual")
+    parts = rows.withColumns({"names": without_last_word(usual), "is_last": last_word(usual) == F.col("surname")})
+    whole = is_last & (F.col("given") == names)
+    return parts.withColumn("given", F.explode(forms)).select(*rows.columns, "given", whole.alias("whole"))
 
 
-def _abbreviated() -> Column:
-    return F.col("shape").contains(".")
-
-
-def _with_chance(owners: DataFrame, surnames: DataFrame) -> DataFrame:
-    """Add to each form of an owner's name the ``chance`` that a newcomer's, written in that shape, is the same.
+def _with_surname_chance(owners: DataFrame, names: DataFrame) -> DataFrame:
+    """Repeat owners for each ``surname``, with the ``surname_chance`` that a newcomer to their district bears it.
 
-    Given names are counted among owners only, who are mostly men. Surnames are far more varied, and are
-    counted in both censuses. A district's own surnames count as far as surnames are seen to cluster: by
+    Surnames are counted in both censuses. A district's own count as far as surnames are seen to cluster: by
     how much more often two names of one district share a surname than any two names do.
     """
-    local = settle(surnames.groupBy("place", "surname").agg(F.count("*").alias("local_kin")))
-    kin = F.col("local_kin").cast("double")
-    local, pairs = settle_measured(
-        attach(local, local.groupBy("place").agg(F.sum(kin).alias("same_place")), ["place"], spread_by=["surname"])
-        .withColumn("same_surname", F.sum(kin).over(Window.partitionBy("surname"))),
-        everyone=total(kin),
-        **{alike: total(kin * (F.col(alike) - 1)) for alike in ("same_surname", "same_place", "local_kin")},
-    )
-    given = owners.groupBy("shape", "given").count()
-    shapes = owners.groupBy("shape").agg(F.count("*").alias("in_shape"))
-    given = attach(given, shapes, ["shape"], spread_by=["given"]).selectExpr("given", "count / in_shape AS chance")
-    counted = attach(owners, local, ["place", "surname"], spread_by=["owner"])
-    counted = attach(counted, given, ["given"], spread_by=["owner"])
-
-    everyone = pairs["everyone"]
-    anywhere = pairs["same_surname"] / max(everyone * (everyone - 1), 1)
-    clustering = max(pairs["local_kin"] / (pairs["same_place"] + 1) - anywhere, 0.0)
-    surname = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / everyone * (1 - clustering)) / (
+    own = F.when(F.col("owner").isNull(), F.array(last_word(F.col("usual")))).otherwise(_surnames())
+    surnames = names.where("counted").select("place", F.explode(own).alias("surname"))
+    local = stash(surnames.groupBy("place", "surname").agg(F.count("*").cast("double").alias("local_kin")))
+
+    def pairs(count: str) -> Column:
+        return total(F.col(count) * (F.col(count) - 1))
+
+    def added_up(key: str) -> tuple[DataFrame, dict]:
+        same = f"same_{key}"
+        return settle_measured(local.groupBy(key).agg(F.sum("local_kin").alias(same)), pairs=pairs(same))
+
+    (by_surname, of_surname), (by_place, of_place) = added_up("surname"), added_up("place")
+    everyone, local_pairs = local.agg(total("local_kin"), pairs("local_kin")).first()
+    counted = owners.withColumn("surname", F.explode(_surnames())).join(local, ["place", "surname"])
+    counted = attach(counted, by_surname, ["surname"], spread_by=["owner"])
+    counted = attach(counted, by_place, ["place"], spread_by=["owner"])
+
+    anywhere = of_surname["pairs"] / max(everyone * (everyone - 1), 1)
+    clustering = max(local_pairs / (of_place["pairs"] + 1) - anywhere, 0.0)
+    chance = ((F.col("local_kin") - 1) * clustering + F.col("same_surname") / everyone * (1 - clustering)) / (
         (F.col("same_place") - 1) * clustering + (1 - clustering)
     )
-    return counted.select(*owners.columns, (F.col("chance") * surname).alias("chance"))
+    return counted.select(*owners.columns, "surname", chance.alias("surname_chance"))
 
 
-def _keyed(forms: DataFrame, of_owners: bool) -> DataFrame:
-    """Each form's ``pool`` under every ``agreement`` that it can have, within its district (``local``) and anywhere.
+def _given_chances(owners: DataFrame) -> tuple[DataFrame, int]:
+    """The chance that a newcomer's ``given`` names, written in the same shape, are these; and the owners named in full.
 
-    In the pool of a shortened name, the whole names of one census meet the shorter forms of the other.
+    Given names are counted among owners only, who are mostly men. A shape tells which are words and which initials.
     """
-    shortened, agreement = F.when(_abbreviated(), "initial").otherwise("partial"), F.col("agreement")
-    agreements = F.array_append(F.when(F.col("whole"), F.lit(["exact", "respelled"])).otherwise(F.array()), shortened)
-    detail = (
-        F.when(agreement == "exact", F.col("words"))
-        .when(agreement != "respelled", (F.col("whole") == of_owners).cast("string"))
+    forms = _forms(owners.select("usual", F.explode(_surnames()).alias("surname")))
+    shape = F.regexp_replace(F.regexp_replace("given", r"\S{2,}+", "**"), r"[^* ]", ".")
+    abbreviated = F.col("shape").contains(".")
+    given = forms.groupBy("given").agg(F.count("*").alias("count"), F.count_if("whole").alias("whole_names"))
+    given, found = settle_measured(
+        given.withColumn("shape", shape), in_full=total(F.when(~abbreviated, F.col("whole_names")))
     )
-    views = spread_over(forms.withColumn("agreement", F.explode(agreements)), local=(True, False))
-    return views.withColumn(
-        "pool", F.xxhash64(*_EXPLANATION, "given", "surname", detail, F.when(F.col("local"), F.col("place")))
+    shapes = given.groupBy("shape").agg(F.sum("count").alias("in_shape"))
+    chances = attach(given, shapes, ["shape"], spread_by=["given"]).select(
+        "given", abbreviated.alias("abbreviated"), F.expr("count / in_shape AS given_chance")
     )
+    return chances, found["in_full"]
+
+
+def _preference() -> Column:
+    """A trace of a hash settles ties between namesakes in the same way on every run."""
+    return F.col("weight") * (1 + F.xxhash64("district", "row_pos") / 2.0**90)
 
 
-def _candidates(people: DataFrame, owners: DataFrame) -> DataFrame:
-    """For each owner's form and explanation that fits someone: its likelihood ``ratio`` and likeliest ``person``."""
-    sought = owners.groupBy("given", "surname").agg(F.max("whole").alias("in_full"), F.min("whole").alias("only_so"))
-    # Whole names meet whole ones, and a shortened name of one census meets a whole one of the other.
-    of_use = F.when(F.col("whole") & F.col("agreement").isin("initial", "partial"), ~F.col("only_so"))
-    useful = _keyed(attach(_forms(people), sought, ["given", "surname"]), of_owners=False)
-    # A trace of a hash settles ties between namesakes in the same way on every run.
-    preference = F.col("weight") * (1 + F.xxhash64("source", "row_pos") / 2.0**90)
-    pools = settle(useful.where(of_use.otherwise(F.col("in_full"))).groupBy("pool").agg(
+def _dealt(rows: DataFrame, surname: Column, initial: Column, tasks: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(surname, initial), F.lit(tasks * _BUCKETS_PER_TASK))
+    return rows.withColumn("bucket", bucket).repartition(tasks, "bucket")
+
+
+def _offered_forms(people: DataFrame, districts: _Sized, tasks: int) -> DataFrame:
+    """Every form of the people's names, made in the ``bucket`` of its surname and first letter.
+
+    Anyone may be written by the surname alone. For that ``bare`` form, a district's bearers travel as one row.
+    """
+    usual = F.col("usual")
+    with_given = _in_district(people.where(usual.contains(" ")), districts)
+    bare = with_given.groupBy("on_roll", "district_no", last_word(usual).alias("usual")).agg(
         F.sum("namesakes").alias("namesakes"),
         F.sum("pool_weight").alias("pool_weight"),
-        F.max("weight").alias("best_weight"),
-        F.max_by(F.struct("source", "row_pos", "name", "place"), preference).alias("person"),
-    ))
-    scope = F.when(F.col("local"), F.col("place")).otherwise("")
-    wanted = _keyed(spread_over(owners, origin=ORIGINS), of_owners=True).withColumn("scope", scope)
-    wanted = attach(wanted, pools.select("pool"), ["pool"], "left_semi", spread_by=["owner"])
-    places = people.groupBy("origin", "place").agg(F.sum("pool_weight").alias("weight"))
-    scopes = spread_over(places, local=(True, False)).groupBy("origin", "local", scope.alias("scope"))
-    matches = attach(
-        attach(wanted, pools, ["pool"], spread_by=["owner"]),
-        scopes.agg(F.sum("weight").alias("scope_weight")),
-        ["origin", "local", "scope"],
-        spread_by=["owner"],
+        F.max("weight").alias("weight"),
+        F.max_by("row_pos", _preference()).alias("row_pos"),
     )
-    as_spelt = F.when(F.col("agreement") == "exact", F.col("share")).otherwise(1.0)
-    return stash(matches.select(
+    bearers = stack_tables(people.withColumn("bare", F.lit(False)), bare.withColumn("bare", F.lit(True)))
+    bearers = bearers.withColumn("surname_no", F.explode(F.sequence(F.lit(0), F.size(_surnames()) - 1)))
+    surname = F.get(_surnames(), "surname_no")
+    initial = F.when(usual.contains(" "), F.substring(usual, 1, 1)).otherwise("")
+    arrived = _in_district(_dealt(bearers, surname, initial, tasks), districts)
+    forms = _forms(arrived.withColumns({"surname": surname, "initial": initial, "preference": _preference()}))
+    return forms.where("left(given, 1) = initial").withColumn("whole", F.expr("whole AND NOT bare"))
+
+
+def _candidates(people: DataFrame, sought: DataFrame, districts: _Sized, tasks: int) -> DataFrame:
+    """For each owner's form and explanation that fits someone: its likelihood ``ratio`` and likeliest person."""
+    form = (F.xxhash64("given", "surname").alias("form"), F.xxhash64("variant").alias("spelling"), "whole", "place")
+    offered = _offered_forms(people.drop("place"), districts, tasks)
+    offered = offered.select("bucket", *form, *_LINE, "namesakes", "pool_weight", "weight", "preference")
+    sought = _dealt(sought, F.col("surname"), F.substring("given", 1, 1), tasks)
+    sought = sought.select("bucket", *form, "owner", "abbreviated", "share", "chance")
+    ship_package(people.sparkSession)
+    schema = ", ".join(map(" ".join, MATCH_COLUMNS.items()))
+    matches = offered.groupBy("bucket").cogroup(sought.groupBy("bucket")).applyInArrow(meet_pools, schema)
+
+    scope = F.when(F.col("local"), F.col("place")).otherwise(0)
+    places = people.groupBy("on_roll", "place").agg(F.sum("pool_weight").alias("weight"))
+    scopes = spread_over(places, local=(True, False)).groupBy("on_roll", "local", scope.alias("scope"))
+    scopes = scopes.agg(F.sum("weight").alias("scope_weight"))
+    matches = attach(matches.withColumn("scope", scope), scopes, ["on_roll", "local", "scope"], spread_by=["owner"])
+    alike = F.col("alike")
+    agreement = F.when(alike != "shortened", alike).when(F.col("abbreviated"), "initial").otherwise("partial")
+    as_spelt = F.when(alike == "exact", F.col("share")).otherwise(1.0)
+    candidates = matches.select(
         "owner",
-        *_EXPLANATION,
-        _abbreviated().alias("abbreviated"),
+        *_LINE,
+        F.array_position(F.lit(list(AGREEMENTS)), agreement).alias("agreement"),
+        "local",
+        "abbreviated",
         "namesakes",
-        "person",
         (F.col("pool_weight") / F.col("scope_weight") / (F.col("chance") * as_spelt)).alias("ratio"),
-        (F.col("best_weight") / F.col("pool_weight")).alias("person_share"),
-    ))
+        (F.col("weight") / F.col("pool_weight")).alias("person_share"),
+    )
+    return stash(candidates.sortWithinPartitions("owner"))
+
+
+def _agrees(*agreements: str) -> Column:
+    """A candidate's ``agreement`` is its place in :data:`AGREEMENTS`, from 1."""
+    return F.col("agreement").isin([AGREEMENTS.index(name) + 1 for name in agreements])
+
+
+def _origin() -> Column:
+    return F.when(F.col("on_roll"), "roll").otherwise("farm")
 
 
 def _mixture_weights(ratios: np.ndarray, counts: np.ndarray, n_owners: int) -> np.ndarray:
@@ -241,12 +349,12 @@ def _prior_odds(candidates: DataFrame, n_owners: int) -> Column:
     bearers are taken to stay and move as often as the ``n_owners`` whose names have no initial.
     """
     kinds = list(product(("exact", "respelled"), (True, False)))
-    is_kind = [(F.col("agreement") == agreement) & (F.col("local") == local) for agreement, local in kinds]
+    is_kind = [_agrees(agreement) & (F.col("local") == local) for agreement, local in kinds]
     low, high = map(F.lit, _LOG_RATIO_RANGE)
     rounded = F.pow(2, F.least(F.greatest(F.rint(F.log2("ratio")), low), high))
     ratios = F.array(*(F.max(F.when(test, rounded).otherwise(0.0)) for test in is_kind))
-    in_full = candidates.where("NOT abbreviated").groupBy("owner", "origin").agg(ratios.alias("ratios"))
-    rows = sorted(in_full.groupBy("origin", "ratios").count().collect())
+    in_full = candidates.where("NOT abbreviated").groupBy("owner", "on_roll").agg(ratios.alias("ratios"))
+    rows = sorted(in_full.groupBy(_origin().alias("origin"), "ratios").count().collect())
 
     terms = []
     for origin in ORIGINS:
@@ -254,10 +362,24 @@ def _prior_odds(candidates: DataFrame, n_owners: int) -> Column:
         table = table.reshape(-1, len(kinds) + 1)
         weights = _mixture_weights(table[:, 1:], table[:, 0], n_owners)
         for (agreement, local), odds in zip(kinds, weights / (1 - weights.sum())):
-            applies = (F.col("origin") == origin) & (F.col("local") == local)
-            applies &= F.col("agreement").isin(agreement, "initial", "partial")
+            applies = (_origin() == origin) & (F.col("local") == local) & _agrees(agreement, "initial", "partial")
             terms.append(F.when(applies, float(odds)).otherwise(0.0))
-    return sum(terms) * F.when(F.col("agreement") == "partial", PARTIAL_RATE).otherwise(1.0)
+    return sum(terms) * F.when(_agrees("partial"), PARTIAL_RATE).otherwise(1.0)
+
+
+def _likeliest(candidates: DataFrame, n_owners: int, tasks: int) -> DataFrame:
+    """The person of each origin who has the greatest ``probability`` of being the owner."""
+    odds = _prior_odds(candidates, n_owners) * F.col("ratio")
+    weighed = candidates.select("owner", *_LINE, "agreement", "namesakes", "person_share", odds.alias("odds"))
+    persons = weighed.repartition(tasks, "owner").groupBy("owner", *_LINE).agg(
+        F.sum("odds").alias("odds"),
+        F.sum(F.col("odds") * F.col("person_share")).alias("own_odds"),
+        F.min(F.struct("agreement", "namesakes")).alias("closest"),
+    )
+    agreement = F.get(F.lit(list(AGREEMENTS)), F.col("closest.agreement").cast("int") - 1).alias("agreement")
+    best = F.max(F.struct("own_odds", agreement, "closest.namesakes", "district_no", "row_pos"))
+    chosen = persons.groupBy("owner", "on_roll").agg(best.alias("best"), F.sum("odds").alias("odds"))
+    return chosen.selectExpr("owner", "on_roll", "best.*", "best.own_odds / (1 + odds) AS probability")
 
 
 def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -266,36 +388,39 @@ def link_owners(roll_lines: DataFrame, returns: DataFrame, parcels: DataFrame) -
     ``agreement`` tells how alike the names are, ``moved`` whether the districts differ, and ``namesakes``
     how many people the name fits in that way. Unlikely links are returned too; filter them to taste.
     """
-    names = stash(stack_tables(_people(roll_lines, returns), _owners(parcels)).where("words != ''"))
-    places = names.select("district").distinct().withColumn("place", fold(F.col("district")))
-    names = stash(attach(_respell(names), places, ["district"], "left", spread_by=["words"]).fillna("", ["place"]))
-    people, owners = names.where("owner IS NULL"), names.where("owner IS NOT NULL")
-    forms = _forms(owners.select("owner", "place", "words", "usual", "share"))
-    surnames = stack_tables(
-        forms.select("place", "words", "surname"),
-        people.select("place", "words", last_word(F.col("usual")).alias("surname")),
-    )
-    in_full = F.count_if(F.col("whole") & ~_abbreviated())
-    sought, size = settle_measured(_with_chance(forms, surnames.distinct()), in_full=in_full)
-    candidates = _candidates(people, sought)
-
-    posterior = F.col("odds") * F.col("person_share") / (1 + F.sum("odds").over(Window.partitionBy("owner", "origin")))
-    closest = F.min(F.struct(F.array_position(F.lit(list(AGREEMENTS)), F.col("agreement")), "agreement", "namesakes"))
-    best = (
-        candidates.withColumn("odds", _prior_odds(candidates, size["in_full"]) * F.col("ratio"))
-        .withColumn("probability", posterior)
-        .groupBy("owner", "origin", "person")
-        .agg(F.sum("probability").alias("probability"), closest.alias("closest"))
-        .groupBy("owner", "origin")
-        .agg(F.max(F.struct("probability", "closest.agreement", "closest.namesakes", "person")).alias("best"))
-        .select("owner", "origin", "best.*")
+    spark = roll_lines.sparkSession
+    rows = sum(table.count() for table in (roll_lines, returns, parcels))
+    tasks = task_count(spark, rows // (task_rows(spark) * _BUCKETS_PER_TASK))
+    districts = _districts(roll_lines, returns, parcels)
+    typed = _owners(parcels, districts)
+    with_others = partial(_names, returns=returns, owners=typed, districts=districts, tasks=tasks)
+    names = stash_each(roll_lines, [with_others, _respell])
+    people = names.where("owner IS NULL").drop("owner", "share", "counted")
+    owners = names.where("owner IS NOT NULL").select("owner", "place", "usual", "variant", "share")
+
+    given, in_full = _given_chances(owners)
+    sought = attach(_forms(_with_surname_chance(owners, names)), given, ["given"], spread_by=["owner"])
+    sought = sought.withColumn("chance", F.col("given_chance") * F.col("surname_chance"))
+    best = _likeliest(_candidates(people, sought, districts, tasks), in_full, tasks)
+
+    # Names as typed are looked up only now, for the lines that were chosen.
+    lines = stack_tables(
+        roll_lines.selectExpr("true AS on_roll", "source AS district", "row_pos", "name"),
+        returns.selectExpr("false AS on_roll", "source AS district", "row_pos", "holder AS name"),
     )
-    return best.join(owners.select("owner", *_OWNER, "place"), "owner").select(
-        "origin",
-        *("person.source", "person.row_pos", "person.name"),
-        *_OWNER,
+    lines = _placed(lines, districts, "row_pos").select(*_LINE, "name").repartition(tasks, *_LINE)
+    links = best.join(typed.withColumnsRenamed({"district": "owned_in", "place": "owner_place"}), "owner")
+    links = links.drop("own_odds").repartition(tasks, *_LINE).join(lines, _LINE, "left").distinct()
+    return _in_district(links, districts).select(
+        _origin().alias("origin"),
+        F.col("district").alias("source"),
+        "row_pos",
+        "name",
+        F.col("owned_in").alias("district"),
+        "last_name",
+        "first_name",
         "agreement",
-        (F.col("person.place") != F.nullif("place", F.lit(""))).alias("moved"),
+        (F.col("place") != F.nullif("owner_place", _no_place())).alias("moved"),
         "namesakes",
         "probability",
     )

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from padron.functions.names import last_word, with_plain_name, without_last_word
 from padron.functions.numbers import decimal_comma, totals
 from padron.operators.filters import holds
+from padron.operators.joins import settle_sized
 from padron.operators.ordered import at
+from padron.operators.tables import stack_tables
 from padron.population.analysis import OLDEST_AGE
 from padron.rolls.families import Rolls
-from padron.session import share_out
+from padron.session import share_out, stash
 from padron.sources.tables import ROLL_CELLS
 
 # How transcribers write "the same surname as above", once punctuation is gone.
@@ -38,7 +40,29 @@ def lenient_age(cell: Column) -> Column:
     text = F.lower(decimal_comma(cell))
     amount = F.regexp_substr(text, F.lit(r"\A\s*\d+(?:\.\d+)?")).try_cast("double")
     per_year = F.when(text.rlike(r"\d\s*m(?:es|\b)"), 12).when(text.rlike(r"\d\s*d[ií]"), 365).otherwise(1)
-    return F.when(amount / per_year <= OLDEST_AGE, amount / per_year)
+    # Nearly all cells are just a digit or two, and need none of those searches.
+    whole_years = F.when(cell.rlike(r"\A\d\d?\z"), cell.try_cast("double"))
+    return whole_years.when(amount / per_year <= OLDEST_AGE, amount / per_year)
+
+
+def _is_ditto() -> Column:
+    return last_word(F.col("words")).isin(*DITTO_MARKS)
+
+
+def _own_surname() -> Column:
+    words = F.col("words")
+    own_name = F.when(words.contains(" de "), F.regexp_replace(words, r"\A(\S++ .+?) de \S++\z", "$1")).otherwise(words)
+    return F.when(~_is_ditto(), last_word(own_name)).alias("surname")
+
+
+def _spelt_out() -> Column:
+    words = F.col("words")
+    return F.when(_is_ditto(), F.trim(F.concat_ws(" ", without_last_word(words), "surname"))).otherwise(words)
+
+
+def _plain_lines(rolls: Rolls, *columns: Column | str) -> DataFrame:
+    plain = with_plain_name(rolls.lines, "words", F.coalesce("name", F.lit("")))
+    return Rolls(plain, rolls.blocks).numbered("words", *columns)
 
 
 def spelt_out_names(rolls: Rolls, *columns: Column | str) -> DataFrame:
@@ -46,18 +70,28 @@ def spelt_out_names(rolls: Rolls, *columns: Column | str) -> DataFrame:
 
     A ditto mark stands for the surname above. A wife written as 'Ana Paz de Sosa' has the surname 'paz'.
     """
-    plain = with_plain_name(share_out(rolls.lines), "words", F.coalesce("name", F.lit("")))
-    words = F.col("words")
-    ditto = last_word(words).isin(*DITTO_MARKS)
-    own_name = F.when(words.contains(" de "), F.regexp_replace(words, r"\A(\S++ .+?) de \S++\z", "$1")).otherwise(words)
-    surname = F.when(~ditto, last_word(own_name)).alias("surname")
-    people = Rolls(plain, rolls.blocks).numbered("words", surname, *columns)
-    spelt_out = F.when(ditto, F.trim(F.concat_ws(" ", without_last_word(words), "surname"))).otherwise(words)
+    people = _plain_lines(Rolls(share_out(rolls.lines), rolls.blocks), _own_surname(), *columns)
     return rolls.blocks.carry_forward(people, "surname").withColumns(
-        {"words": spelt_out, "surname": F.nullif("surname", F.lit(""))}
+        {"words": _spelt_out(), "surname": F.nullif("surname", F.lit(""))}
     )
 
 
+def spelt_out_words(rolls: Rolls, *columns: Column | str) -> DataFrame:
+    """The ``words`` of :func:`spelt_out_names`, for jobs that have no further use for the order of the lines.
+
+    Only the lines with a ditto mark and those straight above them are put in order.
+    """
+    lines = stash(_plain_lines(rolls, *columns))
+    dittos, others = lines.where(_is_ditto()), lines.where(~_is_ditto())
+    # A line that shares a wanted one's hash does no harm: the nearest line above is still among those kept.
+    wanted, small = settle_sized(dittos.select(F.hash(*rolls.blocks.by, F.col("line_no") - 1).alias("_line")))
+    surnames = others.select(*rolls.blocks.by, "line_no", _own_surname())
+    is_wanted = F.hash(*rolls.blocks.by, "line_no") == F.col("_line")
+    above = surnames.join(F.broadcast(wanted) if small else wanted, is_wanted, "left_semi")
+    carried = rolls.blocks.carry_forward(stack_tables(dittos, above), "surname").where("words IS NOT NULL")
+    return stack_tables(others, carried.withColumn("words", _spelt_out())).drop("line_no", "surname")
+
+
 def _read_people(rolls: Rolls) -> DataFrame:
     def initial(cell: str, codes: str) -> Column:
         letter = F.lower(F.substring(F.trim(cell), 1, 1))

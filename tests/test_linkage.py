@@ -1,7 +1,12 @@
 """Owners of 1914 whose names were written another way in 1895. All the people are made up."""
 
+import random
+
 from padron.linkage.queries import census_record_linkage
-from tests.support import lines, write_tables
+from padron.rolls.families import Rolls
+from padron.rolls.kinship import spelt_out_names, spelt_out_words
+from padron.session import CHECKPOINT_DIR
+from tests.support import assert_same_rows, frame, lines, write_tables
 
 ROLL = (
     "Jose Antonio Luro", "Jose Maria Luro", "E. Zubiaurre", "Pedro Etcheverry", "Tomas Iraola", "Ramiro id.",
@@ -34,3 +39,35 @@ def test_every_way_of_writing_a_name_finds_its_own_line(as_if_huge, tmp_path):
         owner: line for owner, line in OWNERS.items() if line
     }
     assert not any(link.moved for link in links)
+
+
+def test_ditto_marks_are_spelt_out_alike_without_ordering_every_line(as_if_huge):
+    draw = random.Random(1)
+    names = ["Ana id.", "idem", "Luis Id", "Ana Paz de Sosa", "Tomás Iraola", "Anchorena", "", None]
+    rows = [
+        {"source": source, "row_pos": row_pos, "name": draw.choice(names)}
+        for source in ("Azul", "Tandil")
+        for row_pos in draw.sample(range(90), 60)
+    ]
+    rolls = Rolls.of(frame(as_if_huge(task_rows=10), "roll_lines", rows))
+    assert_same_rows(spelt_out_words(rolls), spelt_out_names(rolls).select("source", "row_pos", "words"))
+
+
+def test_scratch_tables_stay_near_the_size_of_the_input(spark, tmp_path):
+    def size(folder):
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefghilmnoprstuz", k=9)).title() for _ in range(300)]
+    people = [draw.sample(words, 3) for _ in range(20_000)]
+    tables = write_tables(
+        tmp_path / "tables",
+        roll_lines=lines("Azul", "name age", *((" ".join(name), "30") for name in people)),
+        farm_returns=[],
+        parcels=lines("f", "first_name last_name district", *((name[0], name[2], "Azul") for name in people[:2000])),
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path / "scratch"))
+    assert census_record_linkage(session, tables).count() == len({(name[0], name[2]) for name in people[:2000]})
+    assert 0 < size(tmp_path / "scratch") < 1.8 * size(tables)
