@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from padron.functions.numbers import coerce_numeric, decimal_comma
 from padron.functions.sizes import FARM_SIZES, SizeScheme
 from padron.functions.text import fold, tenure_code
 from padron.operators.headings import assign_columns, place_like, place_of
-from padron.operators.tables import densify, stack_tables
+from padron.operators.tables import densify, single_group, stack_tables
 from padron.session import settle
 from padron.sources.finished import Shelf
 from padron.sources.tables import CROPS
@@ -74,19 +76,27 @@ def _row_faults(rows: DataFrame, fault: Column) -> DataFrame:
 
 def _size_classes(pages: DataFrame, sizes: SizeScheme) -> tuple[DataFrame, DataFrame]:
     """The figures of the districts' size sheets, and the workbooks in which some cannot be understood."""
-    crops = {crop: place_of(F.col("headings"), fold(F.lit(FARM_HEADINGS[crop]))) for crop in CROPS}
+    # Spark does not take a folded constant for a constant, and would fold it again for every row.
+    fixed = (F.transform(F.lit(list(texts)), fold) for texts in (map(FARM_HEADINGS.get, CROPS), sizes.labels))
+    headings, labels = single_group(pages.sparkSession).select(*fixed).first()
+    crops = {crop: place_of(F.col("headings"), F.lit(heading)) for crop, heading in zip(CROPS, headings)}
     rows = _columns(pages, {"size_class": 0, "farms": 1, "area": 2, **crops})
-    labels = F.array(*(fold(F.lit(label)) for label in sizes.labels))
-    rows = settle(rows.withColumn("class_no", place_of(labels, fold(F.col("size_class"))) + 1))
-    unparsed = F.exists(F.array(*_FIGURES), lambda cell: cell.isNotNull() & typed_number(cell).isNull())
+    no_number = (F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in _FIGURES)
+    rows = settle(rows.withColumns({f"_{name}": typed_number(F.col(name)) for name in _FIGURES}).select(
+        *("path", "source", "sheet", "row_pos"),
+        (place_of(F.lit(labels), fold(F.col("size_class"))) + 1).alias("class_no"),
+        reduce(or_, no_number).alias("unparsed"),
+        *(F.col(f"_{name}").alias(name) for name in _FIGURES),
+    ))
+    unparsed = F.col("unparsed")
     fault = F.when(F.col("class_no").isNull(), "an unknown size class").when(unparsed, "a figure that is no number")
     population = F.coalesce(*(F.when(F.col("sheet") == names[0], step) for step, names in DISTRICT_SHEETS.items()))
     classes = rows.select(
         "source",
         population.alias("population"),
         "class_no",
-        typed_number(F.col("farms")).try_cast("long").alias("farms"),
-        *(typed_number(F.col(name)).alias(name) for name in AREAS),
+        F.col("farms").try_cast("long").alias("farms"),
+        *AREAS,
     )
     return classes, _row_faults(rows, fault)
 

@@ -69,18 +69,27 @@ def write_files(
 ) -> Iterator[pa.RecordBatch]:
     """Join sorted pieces into files. Each file starts with a heading, which carries its name and manifest row."""
 
-    def publish(book: pa.RecordBatch, sheets: list[list[Piece]]) -> pa.RecordBatch:
+    def publish() -> None:
         content = pack_workbook(sheet_names, sheets)
-        folder.publish(book["file"][0].as_py(), content)
-        return book.append_column("bytes", pa.array([len(content)]))
+        folder.publish(file, content)
+        books.append(book)
+        sizes.append(len(content))
 
-    file, book, sheets = None, None, []
+    def manifest() -> Iterator[pa.RecordBatch]:
+        if books:
+            yield from pa.Table.from_batches(books).combine_chunks().append_column("bytes", [sizes]).to_batches()
+
+    file, book, sheets, books, sizes = None, None, [], [], []
     for batch in batches:
+        labels = batch.select(book_columns)
         for index, row in enumerate(batch.select(["file", *PIECE_COLUMNS]).to_pylist()):
             if row["file"] not in (None, file):
                 if file:
-                    yield publish(book, sheets)
-                file, book, sheets = row["file"], batch.select(book_columns).slice(index, 1), [[] for _ in sheet_names]
+                    publish()
+                file, book, sheets = row["file"], labels.slice(index, 1), [[] for _ in sheet_names]
             sheets[row["_sheet"]].append(Piece(row["_data"], row["_crc"], row["_size"]))
+        yield from manifest()
+        books, sizes = [], []
     if file:
-        yield publish(book, sheets)
+        publish()
+    yield from manifest()

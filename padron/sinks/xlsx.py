@@ -11,6 +11,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 from xml.sax.saxutils import quoteattr
 
@@ -129,14 +130,22 @@ def _joined_crc(pieces: Iterable[Piece]) -> int:
     return crc
 
 
-def pack_workbook(sheet_names: Sequence[str], sheets: Iterable[Iterable[Piece]]) -> bytes:
-    """A workbook from each sheet's compressed rows, in order."""
-    opening = compress(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-    closing = compress(b"</sheetData></worksheet>")
+@lru_cache(maxsize=16)
+def _shell(sheet_names: tuple[str, ...]) -> tuple[bytes, Piece, Piece]:
+    """What all workbooks with these sheets share: an archive of the index parts, and how a sheet opens and closes."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in _index_parts(sheet_names).items():
             archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml, zipfile.ZIP_DEFLATED)
+    opening = compress(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+    return content.getvalue(), opening, compress(b"</sheetData></worksheet>")
+
+
+def pack_workbook(sheet_names: Sequence[str], sheets: Iterable[Iterable[Piece]]) -> bytes:
+    """A workbook from each sheet's compressed rows, in order."""
+    index, opening, closing = _shell(tuple(sheet_names))
+    content = io.BytesIO(index)
+    with zipfile.ZipFile(content, "a") as archive:
         for number, rows in enumerate(sheets, start=1):
             entry, pieces = zipfile.ZipInfo(f"xl/worksheets/sheet{number}.xml"), [opening, *rows, closing]
             size = sum(piece.size for piece in pieces)

@@ -46,6 +46,9 @@ _INBOX_FILES = {"workbooks": (".xlsx", False), "roll_files": (".csv", True)}
 _STORED_BYTES_PER_ROW = 32
 _ENTRIES_AT_ONCE = 10_000
 
+# Small files cross into the JVM together, as soon as they have so many bytes.
+_BATCH_BYTES = 1024 * 1024
+
 # A piece of text is too little work for a task of its own. A task takes so many, and holds one at a time.
 _PIECES_PER_TASK = 10
 
@@ -115,8 +118,13 @@ def _fetch_in_python(listing: DataFrame, folder: Folder, in_pieces: bool, size:
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, row in enumerate(batch.select(keys).to_pylist()):
-                yield batch.slice(index, 1).append_column("content", pa.array([read(**row)], pa.binary()))
+            contents, held = [], 0
+            for stop, row in enumerate(batch.select(keys).to_pylist(), 1):
+                contents.append(read(**row))
+                held += len(contents[-1])
+                if held >= _BATCH_BYTES or stop == len(batch):
+                    yield batch[stop - len(contents):stop].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
 
     keys = ["path", "piece"] if in_pieces else ["path"]
     if in_pieces:

@@ -31,6 +31,7 @@ _PAGE = pa.schema([
     ("rows", pa.list_(pa.list_(pa.string()))),
 ])
 _NO_ROWS = pa.array([], pa.list_(pa.string()))
+_NO_TEXT = pa.scalar(None, pa.string())
 _PAGE_CELLS = 8_192
 _PAGES_PER_BATCH = 16
 
@@ -38,13 +39,15 @@ _PAGES_PER_BATCH = 16
 def _sheet_pages(cells: SheetCells, with_rows: bool, missing: pa.Array) -> Iterator[tuple[dict, pa.Array]]:
     """The facts and the rows of each page."""
     n_rows = max(cells.height - 1, 0)
-    about = {"header": cells.grid(0, 1).to_pylist(), "n_rows": n_rows}
+    about = {"header": cells.header(), "n_rows": n_rows}
     wanted, step = n_rows if with_rows else 0, _PAGE_CELLS // (cells.width + 1) + 1
     for start in range(0, max(wanted, 1), step):
         count = min(step, wanted - start)
         values = cells.grid(start + 1, start + 1 + count)
-        values = pc.if_else(pc.is_in(values, missing), None, values)
-        yield {**about, "first_pos": start}, pa.ListArray.from_arrays(np.arange(count + 1) * cells.width, values)
+        if len(missing):
+            values = pc.if_else(pc.is_in(values, missing), _NO_TEXT, values)
+        offsets = pa.array(np.arange(count + 1, dtype=np.int32) * cells.width)
+        yield {**about, "first_pos": start}, pa.ListArray.from_arrays(offsets, values)
 
 
 def _file_pages(
